@@ -1,0 +1,349 @@
+"""Replay every kind of request to the shop's tables in one global order.
+
+The result equals handling the requests one at a time, yet nothing runs through a single loop, because the
+effects form layers that each depend only on earlier ones:
+
+1. When customers, orders and stored lines are deleted. Nothing can refuse that, so it is an aggregation.
+2. The state of an order at each request, from that order's earlier requests.
+3. Stock and product deletions, as ledger entries per pool of products linked by transfers.
+4. Prices, per product.
+5. Order totals and the audit log, per order.
+
+The rules are those of the single-kind jobs, with these additions for their interplay. A line gives its units
+back once: when its order is next cancelled by a ``cancelar`` request, or when it is deleted, alone or with
+its order. Deleted rows are unknown to later requests. New lines get their ids at the end, so the same replay
+cannot remove them by id.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from mostrador.domain import CANCELLED, DELIVERED
+from mostrador.functions.logic import first_reason, is_true, or_zero
+from mostrador.functions.money import AMOUNT, line_amount
+from mostrador.operators import ledger
+from mostrador.operators.components import connected_components
+from mostrador.operators.dml import add_stock, delete_cascading, last_per_key, update_from
+from mostrador.operators.ids import with_new_ids
+from mostrador.operators.joins import flag_known, lookup, union_all
+from mostrador.operators.price_guard import drops_too_far, follow_prices
+from mostrador.operators.ranking import number_rows
+from mostrador.operators.sequences import look_back
+from mostrador.plans import audit
+from mostrador.plans.common import unknown_state
+from mostrador.plans.requests.lines import closed, summed_lines
+from mostrador.session import checkpoint
+from mostrador.sources import feed
+from mostrador.sources.shop import Revision, Shop
+
+APPLIED = "applied"
+
+_STATE_KINDS = ("estado", "editar_pedido", "cancelar")
+_LINE_KINDS = ("agregar_item", "insertar_item")
+SHOP_KINDS = tuple(kind for kind in feed.REQUEST_FIELDS if not kind.startswith("doc_"))
+
+# The ledger's books. Per product: its stock, the lines that refer to it, and 1 while it exists.
+# Per request for a new line: 1 once it is served.
+_STOCK, _LINES, _LISTED, _SERVED = range(4)
+
+# What happens within one turn: the request itself, then its effect on new lines and on stored lines.
+_REQUEST, _NEW_LINE, _STORED_LINES = range(3)
+_LEDGER_ORDER = ("turn", "part", "subject")
+
+
+class _Deletions(NamedTuple):
+    """The turn at which each deleted customer, order and singly removed line goes."""
+
+    customers: DataFrame
+    orders: DataFrame
+    lines: DataFrame
+
+
+def replay_request_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all pending requests to the shop's tables in issue order, and tell each request's outcome.
+
+    The changed tables and the audit log are published together. Catalogue requests touch none of these tables
+    and stay pending for ``catalog_apply_changes``.
+    """
+    shop = Shop(spark, data_dir)
+    requests = number_rows(feed.pending(shop, *SHOP_KINDS), feed.ISSUE_ORDER, "turn")
+    deletions = _deletions(shop, requests)
+    order_steps = _order_steps(shop, requests, deletions)
+    products = _products(shop, requests)
+    stock_requests = _stock_requests(requests, order_steps, products)
+    legs = checkpoint(ledger.post(_legs(shop, stock_requests, order_steps, deletions, products), "pool", _LEDGER_ORDER))
+    stock_steps = checkpoint(_stock_steps(stock_requests, legs))
+    price_steps = checkpoint(_price_steps(requests, stock_steps, products))
+    new_lines = _new_lines(stock_steps, price_steps)
+
+    verdicts = union_all(
+        steps.where(_is(*kinds)).select("turn", "outcome")
+        for steps, kinds in (
+            (_applied_deletions(requests, deletions), ("borrar_cliente", "borrar_pedido", "quitar_item")),
+            (order_steps, _STATE_KINDS),
+            (stock_steps, (*_LINE_KINDS, "transferir", "borrar_producto")),
+            (price_steps, ("precio",)),
+        )
+    )
+    decided = checkpoint(requests.join(verdicts, "turn", "left").fillna({"outcome": "not_found"}))
+    with shop.revise(out_dir) as revision:
+        feed.record(revision, decided, APPLIED)
+        changes = checkpoint(_order_changes(shop, order_steps, new_lines))
+        retired = stock_steps.where(_applied("borrar_producto")).select("producto_id")
+        remaining = _remaining(shop, deletions, retired)
+        remaining["productos"] = _updated_products(remaining["productos"], legs, price_steps)
+        remaining["pedidos"] = _updated_orders(remaining["pedidos"], changes)
+        _publish(shop, revision, remaining, new_lines, changes)
+    return decided.select("turn", "solicitud_id", "tipo", "emitida_en", "outcome")
+
+
+def _is(*kinds: str) -> Column:
+    return F.col("tipo").isin(*kinds)
+
+
+def _applied(*kinds: str) -> Column:
+    return _is(*kinds) & (F.col("outcome") == APPLIED)
+
+
+def _not_yet(gone_at: str) -> Column:
+    return ~is_true(F.col(gone_at) < F.col("turn"))
+
+
+def _deletions(shop: Shop, requests: DataFrame) -> _Deletions:
+    def first_request(kind: str, key: str) -> DataFrame:
+        return requests.where(_is(kind)).groupBy(key).agg(F.min("turn").alias("turn"))
+
+    customers = first_request("borrar_cliente", "cliente_id").join(shop["clientes"], "cliente_id", "left_semi")
+    customers = checkpoint(customers)
+    orders = union_all(
+        [
+            first_request("borrar_pedido", "pedido_id").join(shop["pedidos"], "pedido_id", "left_semi"),
+            lookup(shop["pedidos"], customers, "cliente_id", "inner").select("pedido_id", "turn"),
+        ]
+    )
+    orders = checkpoint(orders.groupBy("pedido_id").agg(F.min("turn").alias("order_gone_at")))
+    lines = lookup(first_request("quitar_item", "item_id").join(shop["items_pedido"], "item_id"), orders, "pedido_id")
+    return _Deletions(customers, orders, checkpoint(lines.where(_not_yet("order_gone_at")).drop("order_gone_at")))
+
+
+def _applied_deletions(requests: DataFrame, deletions: _Deletions) -> DataFrame:
+    orders = deletions.orders.select(F.col("order_gone_at").alias("turn"))
+    turns = union_all(rows.select("turn") for rows in (deletions.customers, orders, deletions.lines)).distinct()
+    return requests.join(turns, "turn", "left_semi").withColumn("outcome", F.lit(APPLIED))
+
+
+def _order_steps(shop: Shop, requests: DataFrame, deletions: _Deletions) -> DataFrame:
+    """The requests that touch an order, with its state before and after each; state requests get their outcome."""
+    removals = deletions.lines.select("turn", "pedido_id", (-F.col("subtotal")).alias("amount"))
+    steps = union_all([requests.where(_is(*_STATE_KINDS, *_LINE_KINDS)), requests.drop("pedido_id").join(removals, "turn")])
+    orders = flag_known(shop["pedidos"], shop["clientes"], "cliente_id", "has_customer")
+    stored = orders.select("pedido_id", F.struct("estado", "total", "has_customer").alias("stored"))
+    steps = lookup(lookup(steps, stored, "pedido_id"), deletions.orders, "pedido_id")
+
+    asked, editing, cancelling = F.col("estado"), _is("editar_pedido"), _is("cancelar")
+    found = F.col("stored").isNotNull() & _not_yet("order_gone_at") & (~_is("estado") | F.col("stored.has_customer"))
+    bad_total = editing & ~is_true(F.col("importe") >= 0)
+    sets_state = _is("estado", "editar_pedido") & found & ~bad_total & ~unknown_state()
+
+    # While an order is not cancelled, every valid request applies, so its state is the last one asked for.
+    steps = look_back(steps, "pedido_id", ["turn"], last={"last_set": F.when(sets_state, F.struct("estado"))})
+    unless_cancelled = F.when(F.col("last_set").isNull(), F.col("stored.estado")).otherwise(F.col("last_set.estado"))
+    cancels = (sets_state & (asked == CANCELLED)) | (cancelling & ~unless_cancelled.eqNullSafe(DELIVERED))
+    reopens = sets_state & editing & asked.isNull()
+    steps = look_back(steps, "pedido_id", ["turn"], last={"cancelled": F.when(cancels, True).when(reopens, False)})
+
+    cancelled = F.coalesce("cancelled", F.col("stored.estado") == CANCELLED)
+    state = F.when(cancelled, CANCELLED).otherwise(unless_cancelled)
+    outcome = first_reason(
+        APPLIED,
+        not_found=~found,
+        bad_total=bad_total,
+        bad_state=unknown_state(),
+        order_cancelled=(_is("estado") & cancelled) | (editing & audit.reactivates(state, asked)),
+        delivered=cancelling & (state == DELIVERED),
+        already_cancelled=cancelling & cancelled,
+        order_closed=_is("agregar_item") & closed(state),
+    )
+    new_state = F.when(_applied("cancelar"), CANCELLED).when(_applied("estado", "editar_pedido"), asked)
+    steps = steps.withColumns({"outcome": outcome, "estado_anterior": state}).drop("last_set", "cancelled")
+    return checkpoint(steps.withColumn("estado_nuevo", new_state.otherwise(F.col("estado_anterior"))))
+
+
+def _products(shop: Shop, requests: DataFrame) -> DataFrame:
+    """``producto_id`` and ``product``: its price, pool and opening balances.
+
+    Lines and existence are tracked only for the products that someone asks to delete.
+    """
+    doomed = requests.where(_is("borrar_producto")).select("producto_id").distinct()
+    referring = lookup(shop["items_pedido"], doomed, "producto_id", "left_semi").groupBy("producto_id").count()
+    watched = doomed.join(referring, "producto_id", "left").select(
+        "producto_id", or_zero("count").alias("lines"), F.lit(1).alias("listed")
+    )
+    links = requests.where(_is("transferir") & (F.col("cantidad") > 0)).select("producto_id", "destino_id")
+    for end in links.columns:
+        links = lookup(links, shop["productos"].select(F.col("producto_id").alias(end)), end, "left_semi")
+    pools = connected_components(links).toDF("producto_id", "pool")
+    products = shop["productos"].join(watched, "producto_id", "left").join(pools, "producto_id", "left")
+    pool = F.coalesce("pool", "producto_id").alias("pool")
+    product = F.struct(F.col("producto_id").alias("id"), "precio", "activo", "stock", "lines", "listed", pool)
+    return checkpoint(products.select("producto_id", product.alias("product")))
+
+
+def _stock_requests(requests: DataFrame, order_steps: DataFrame, products: DataFrame) -> DataFrame:
+    """New lines, transfers and product deletions, with a ``refusal`` if they fail whatever the stock is."""
+    lines_and_cancels = order_steps.where(_is(*_LINE_KINDS) | _applied("cancelar")).withColumn("backwards", -F.col("turn"))
+    next_cancel = {"cancelled_at": F.when(_is("cancelar"), F.col("turn"))}
+    lines = look_back(lines_and_cancels, "pedido_id", ["backwards"], last=next_cancel).where(_is(*_LINE_KINDS))
+    steps = union_all([lines, requests.where(_is("transferir", "borrar_producto"))])
+    steps = lookup(lookup(steps, products, "producto_id"), products.toDF("destino_id", "target"), "destino_id")
+    refusal = first_reason(
+        not_found=F.col("product").isNull() | (_is("transferir") & F.col("target").isNull()),
+        product_unavailable=_is("agregar_item") & ~is_true("product.activo"),
+        bad_quantity=~_is("borrar_producto") & ~is_true(F.col("cantidad") > 0),
+        bad_price=_is("insertar_item") & ~is_true(F.col("importe") >= 0),
+    )
+    return checkpoint(steps.withColumn("refusal", F.coalesce(F.nullif("outcome", F.lit(APPLIED)), refusal)))
+
+
+def _stock_leg(product: Column, change: Column, at_least: Column | None = None) -> Column:
+    return ledger.leg(product["id"], product["stock"], change, book=_STOCK, at_least=at_least)
+
+
+def _lines_leg(product: Column, change: Column | int, at_most: int | None = None) -> Column:
+    return ledger.leg(product["id"], product["lines"], change, book=_LINES, at_most=at_most)
+
+
+def _listed_leg(product: Column, change: int = 0) -> Column:
+    return ledger.leg(product["id"], product["listed"], change, book=_LISTED, at_least=1)
+
+
+def _entries(rows: DataFrame, turn: Column, part: int, subject: Column, *legs: Column) -> DataFrame:
+    """An entry at ``turn`` for each row that has one. Legs on untracked accounts are left out."""
+    entries = rows.where(turn.isNotNull()).select(
+        F.col("product.pool").alias("pool"),
+        turn.alias("turn"),
+        F.lit(part).cast("bigint").alias("part"),
+        subject.alias("subject"),
+        F.explode(F.array(*legs)).alias("leg"),
+    )
+    return entries.where(F.col("leg.opening").isNotNull())
+
+
+def _legs(
+    shop: Shop, stock_requests: DataFrame, order_steps: DataFrame, deletions: _Deletions, products: DataFrame
+) -> DataFrame:
+    product, target, units, turn = F.col("product"), F.col("target"), F.col("cantidad"), F.col("turn")
+    valid = stock_requests.where(F.col("refusal").isNull())
+    new_lines = valid.where(_is(*_LINE_KINDS))
+    gone_at = F.col("order_gone_at")
+    returned_at = F.least("cancelled_at", gone_at)
+    serve = ledger.leg(turn, F.when(returned_at.isNotNull(), 0), 1, book=_SERVED)
+    if_served = ledger.leg(turn, 0, 0, book=_SERVED, at_least=1)
+    take = _stock_leg(product, -units, at_least=units), _listed_leg(product)
+
+    def ending(stored_lines: DataFrame, when: Column) -> DataFrame:
+        summed = stored_lines.groupBy(when.alias("turn"), "producto_id")
+        summed = summed.agg(F.sum("cantidad").alias("cantidad"), F.count("*").alias("count"))
+        return lookup(summed, products, "producto_id", "inner")
+
+    stored = _ending_lines(shop, order_steps, deletions)
+    stored_gone_at = F.least("removed_at", gone_at)
+    return union_all(
+        [
+            _entries(new_lines, turn, _REQUEST, turn, *take, _lines_leg(product, 1), serve),
+            _entries(valid.where(_is("transferir")), turn, _REQUEST, turn, *take, _stock_leg(target, units), _listed_leg(target)),
+            _entries(valid.where(_is("borrar_producto")), turn, _REQUEST, turn, _listed_leg(product, -1), _lines_leg(product, 0, at_most=0)),
+            _entries(new_lines, returned_at, _NEW_LINE, turn, if_served, _stock_leg(product, units)),
+            _entries(new_lines, gone_at, _NEW_LINE, turn, if_served, _lines_leg(product, -1)),
+            _entries(ending(stored, F.least("cancelled_at", stored_gone_at)), turn, _STORED_LINES, product["id"], _stock_leg(product, units)),
+            _entries(ending(stored, stored_gone_at), turn, _STORED_LINES, product["id"], _lines_leg(product, -F.col("count"))),
+        ]
+    )
+
+
+def _ending_lines(shop: Shop, order_steps: DataFrame, deletions: _Deletions) -> DataFrame:
+    """The stored lines that are removed, or whose order is cancelled or deleted, with the turns of each."""
+    cancellations = order_steps.where(_applied("cancelar")).groupBy("pedido_id").agg(F.min("turn").alias("cancelled_at"))
+    fates = cancellations.join(deletions.orders, "pedido_id", "full")
+    removals = deletions.lines.select("item_id", F.col("turn").alias("removed_at"))
+    lines = lookup(shop["items_pedido"], fates, "pedido_id").join(removals, "item_id", "left")
+    turns = ["cancelled_at", "order_gone_at", "removed_at"]
+    return checkpoint(lines.dropna("all", subset=turns).select("producto_id", "cantidad", *turns))
+
+
+def _stock_steps(stock_requests: DataFrame, legs: DataFrame) -> DataFrame:
+    verdicts = (
+        legs.where((F.col("part") == _REQUEST) & ~F.col("posted"))
+        .groupBy("turn")
+        .agg(F.bool_or((F.col("leg.book") == _LISTED) & (F.col("balance") < 1)).alias("unlisted"))
+    )
+    refused = F.col("unlisted").isNotNull()
+    outcome = first_reason(APPLIED, not_found=F.col("unlisted"), restricted=refused & _is("borrar_producto"), no_stock=refused)
+    return stock_requests.join(verdicts, "turn", "left").withColumn("outcome", F.coalesce("refusal", outcome))
+
+
+def _price_steps(requests: DataFrame, stock_steps: DataFrame, products: DataFrame) -> DataFrame:
+    """The price requests for existing products, and the lines that take the price of their moment."""
+    retired = stock_steps.where(_applied("borrar_producto")).select("producto_id", F.col("turn").alias("retired_at"))
+    offers = lookup(lookup(requests.where(_is("precio")), products, "producto_id", "inner"), retired, "producto_id")
+    offer = F.when(_is("precio"), F.col("importe"))
+    steps = union_all(
+        rows.select("turn", "tipo", "producto_id", "importe", "product.precio")
+        for rows in (offers.where(_not_yet("retired_at")), stock_steps.where(_applied("agregar_item")))
+    )
+    outcome = first_reason(APPLIED, drop_too_large=drops_too_far(F.col("precio_anterior"), offer), bad_price=~is_true(offer > 0))
+    return follow_prices(steps, offer, ["turn"]).withColumn("outcome", outcome)
+
+
+def _new_lines(stock_steps: DataFrame, price_steps: DataFrame) -> DataFrame:
+    priced = stock_steps.where(_applied(*_LINE_KINDS)).join(price_steps.select("turn", "precio_nuevo"), "turn", "left")
+    return priced.withColumn("precio_unitario", F.coalesce("precio_nuevo", "importe"))
+
+
+def _order_changes(shop: Shop, order_steps: DataFrame, new_lines: DataFrame) -> DataFrame:
+    """Every applied change of an order, with its state and total before and after."""
+    kept = ["turn", *feed.ISSUE_ORDER, "tipo", "pedido_id", "stored", "importe", "amount", "estado_anterior", "estado_nuevo"]
+    additions = new_lines.withColumn("amount", line_amount("cantidad", "precio_unitario"))
+    changes = order_steps.where(_applied(*_STATE_KINDS, "quitar_item")).select(*kept).union(additions.select(*kept))
+    relined = order_steps.where(_applied(*_LINE_KINDS, "quitar_item"))
+    changes = lookup(changes, summed_lines(relined, shop["items_pedido"]), "pedido_id")
+    changes = look_back(changes, "pedido_id", ["turn"], total={"earlier_amounts": F.col("amount")})
+    of_lines = (F.col("ingresos") + or_zero("earlier_amounts") + F.col("amount")).cast(AMOUNT)
+    new_total = F.when(_is("editar_pedido"), F.col("importe")).otherwise(of_lines)
+    changes = look_back(changes, "pedido_id", ["turn"], last={"last_total": new_total})
+    old_total = F.coalesce("last_total", "stored.total")
+    return changes.withColumns({"total_anterior": old_total, "total_nuevo": F.coalesce(new_total, old_total)})
+
+
+def _remaining(shop: Shop, deletions: _Deletions, retired: DataFrame) -> dict[str, DataFrame]:
+    ids = {
+        "clientes": deletions.customers.select("cliente_id"),
+        "pedidos": deletions.orders.select("pedido_id"),
+        "items_pedido": deletions.lines.select("item_id"),
+        "productos": retired,
+    }
+    return delete_cascading(shop, ids)
+
+
+def _updated_products(products: DataFrame, legs: DataFrame, price_steps: DataFrame) -> DataFrame:
+    movements = legs.where(F.col("posted") & (F.col("leg.book") == _STOCK)).withColumn("producto_id", F.col("leg.account"))
+    prices = price_steps.groupBy("producto_id").agg(F.max_by("precio_nuevo", "turn").alias("precio"))
+    return update_from(add_stock(products, movements, F.col("leg.change")), prices, "producto_id")
+
+
+def _updated_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
+    values = changes.select("pedido_id", "turn", F.col("estado_nuevo").alias("estado"), F.col("total_nuevo").alias("total"))
+    return update_from(orders, last_per_key(values, ["pedido_id"], "turn").drop("turn"), "pedido_id")
+
+
+def _publish(shop: Shop, revision: Revision, tables: dict[str, DataFrame], new_lines: DataFrame, changes: DataFrame) -> None:
+    for name, rows in tables.items():
+        revision.replace(name, rows)
+    lasting = new_lines.where(F.col("order_gone_at").isNull())
+    lasting = lasting.select("turn", "pedido_id", "producto_id", "cantidad", "precio_unitario")
+    revision.append("items_pedido", with_new_ids(lasting, shop, "items_pedido", ["turn"]))
+    audit.log_changes(revision, changes)
