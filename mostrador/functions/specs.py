@@ -20,7 +20,8 @@ _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _SCALAR = rf'"({_STRING_BODY})"|({_NUMBER})(?!\s*:)'
 _MARKED_SCALAR = rf'(")\|({_STRING_BODY}")|"({_NUMBER})\|"'
-_ESCAPE_OR_TEXT = r"\\uD[89AB]\w\w\\u\w{4}|\\.|[^\\]+"
+_SURROGATE_PAIR = r"\\uD[89AB]\w\w\\uD[C-F]\w\w"
+_ESCAPE_OR_TEXT = rf"{_SURROGATE_PAIR}|\\u\w{{4}}|\\.|[^\\]+"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -138,21 +139,32 @@ def matches(token: Column, test: Callable[[Column], Column]) -> Column:
     return F.exists(elements(token), test)
 
 
-def _compact_json(token: Column) -> Column:
-    """An array or object without its marks, and with the emoji that Spark escaped spelled out again."""
-    pieces = F.regexp_extract_all(F.regexp_replace(token, _MARKED_SCALAR, "$1$2$3"), F.lit(_ESCAPE_OR_TEXT), 0)
+def _respelled(json_text: Column) -> Column:
+    """JSON as most writers spell it. Spark's escapes emoji in nested values and uses upper-case hex digits."""
 
-    def spelled_out(piece: Column) -> Column:
+    def respell(piece: Column) -> Column:
         character = F.decode(F.unhex(F.replace(piece, F.lit("\\u"))), "UTF-16BE")
-        return F.when(piece.rlike(r"\A\\uD[89AB]..\\uD[C-F]"), character).otherwise(piece)
+        return F.when(piece.rlike(_SURROGATE_PAIR), character).when(piece.startswith("\\u"), F.lower(piece)).otherwise(piece)
 
-    return F.array_join(F.transform(pieces, spelled_out), "")
+    def if_escaped(whole: Column) -> Column:
+        pieces = F.regexp_extract_all(whole, F.lit(_ESCAPE_OR_TEXT), 0)
+        return F.when(whole.contains("\\u"), F.array_join(F.transform(pieces, respell), "")).otherwise(whole)
+
+    return _once(json_text, if_escaped)
+
+
+def _is_nested(token: Column) -> Column:
+    return F.substring(token, 1, 1).isin("[", "{")
+
+
+def _nested_json(token: Column) -> Column:
+    return F.regexp_replace(token, _MARKED_SCALAR, "$1$2$3")
 
 
 def text(token: Column) -> Column:
     """Any value as text: strings unquoted, numbers as written, the rest as compact JSON. Null stays null."""
-    nested = F.substring(token, 1, 1).isin("[", "{")
-    return F.coalesce(string(token), _spelled_number(token), F.when(nested, _compact_json(token)), token)
+    nested = F.when(_is_nested(token), _respelled(_nested_json(token)))
+    return F.coalesce(string(token), _spelled_number(token), nested, token)
 
 
 def token_of(value: Column, sql_type: str) -> Column:
@@ -170,7 +182,8 @@ def to_json(specs: Column) -> Column:
     """The object as compact JSON text; the inverse of ``parse``."""
 
     def member(key: Column, token: Column) -> Column:
-        value = F.when(token.startswith("|"), _quoted(_unmarked(token))).otherwise(text(token))
-        return F.concat(_quoted(key), F.lit(":"), F.coalesce(value, F.lit("null")))
+        value = F.when(token.startswith("|"), _quoted(_unmarked(token))).when(_is_nested(token), _nested_json(token))
+        return F.concat(_quoted(key), F.lit(":"), F.coalesce(value, _spelled_number(token), token, F.lit("null")))
 
-    return F.concat(F.lit("{"), F.array_join(F.map_values(F.transform_values(specs, member)), ","), F.lit("}"))
+    members = F.array_join(F.map_values(F.transform_values(specs, member)), ",")
+    return _respelled(F.concat(F.lit("{"), members, F.lit("}")))

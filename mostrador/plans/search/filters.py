@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from collections.abc import Callable
+from datetime import date
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.domain import LAPTOPS_CATEGORY_ID
+from mostrador.domain import LAPTOPS_CATEGORY_ID, NOW, TODAY
 from mostrador.functions.dates import days_before
 from mostrador.plans.common import placed_within
 from mostrador.plans.search.substring import GAMING_IN_NAME, LAPTOP_ANYWHERE
-from mostrador.sources.shop import Shop
 
 MONTH = "order_month"
 
@@ -32,18 +32,12 @@ def recent(orders: DataFrame, days: int, until: date) -> DataFrame:
     return orders.where(placed_within(days, until))
 
 
-def standard_filters(shop: Shop, now: datetime, days: int, tables: dict[str, str] | None = None) -> dict[str, DataFrame]:
-    """The matching rows of each standard filter. ``tables`` names copies to read in place of the originals."""
-
-    def read(name: str) -> DataFrame:
-        return shop[(tables or {}).get(name, name)]
-
-    products = read("productos")
-    return {
-        "text_search": products.where(LAPTOP_ANYWHERE.condition()),
-        "name_search": products.where(GAMING_IN_NAME.condition()),
-        "price_range": products.where(in_price_range()),
-        "category_stock": products.where(stocked_in()),
-        "recent_legacy_orders": recent(read("pedidos_completos"), days, now.date()),
-        "recent_orders": recent(read("pedidos"), days, now),
-    }
+# Per name: the table that the filter reads, and how it picks rows from that table or from a copy of it.
+STANDARD_FILTERS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
+    "text_search": ("productos", lambda rows: rows.where(LAPTOP_ANYWHERE.condition())),
+    "name_search": ("productos", lambda rows: rows.where(GAMING_IN_NAME.condition())),
+    "price_range": ("productos", lambda rows: rows.where(in_price_range())),
+    "category_stock": ("productos", lambda rows: rows.where(stocked_in())),
+    "recent_legacy_orders": ("pedidos_completos", lambda rows: recent(rows, 30, TODAY)),
+    "recent_orders": ("pedidos", lambda rows: recent(rows, 30, NOW)),
+}

@@ -1,5 +1,7 @@
 WITH texts AS (
-    SELECT producto_id AS id, nombre || ' ' || descripcion AS body FROM productos
+    -- DuckDB's lower() lacks Unicode's rule for a sigma at the end of a word.
+    SELECT producto_id AS id, regexp_replace(nombre || ' ' || descripcion, '(\pL)Σ(\PL|$)', '\1ς\2', 'g') AS body
+    FROM productos
 ), words AS (
     SELECT id, unnest(regexp_extract_all(strip_accents(lower(body)), '[\p{L}\p{Nd}]+')) AS word
     FROM texts

@@ -6,14 +6,14 @@ A copy is a snapshot: run its job again after the table has changed.
 from __future__ import annotations
 
 import time
-from datetime import date, datetime
+from datetime import date
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.domain import NOW, PENDING, TODAY
+from mostrador.domain import PENDING, TODAY
 from mostrador.functions.dates import month_start
 from mostrador.operators.joins import lookup, union_all
 from mostrador.operators.layout import clustered
@@ -139,9 +139,7 @@ def partial_copy_search(spark: SparkSession, data_dir: str, out_dir: str | None
     )
 
 
-def benchmark_counts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, now: datetime = NOW, days: int = 30
-) -> DataFrame:
+def benchmark_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the standard filters' matches on the plain tables and on tuned copies; fail if the two disagree.
 
     The time that each count took on each layout is kept in ``benchmark_timings``.
@@ -150,13 +148,11 @@ def benchmark_counts(
         _store_by_price(revision)
         _store_by_date(revision, "pedidos")
         _store_by_date(revision, "pedidos_completos")
-        layouts = {
-            "plain": filters.standard_filters(revision, now, days),
-            "tuned": filters.standard_filters(revision, now, days, TUNED_COPIES),
-        }
+        copies = {table: revision[copy] for table, copy in TUNED_COPIES.items()}
         timings = []
-        for name in layouts["plain"]:
-            plain, tuned = (_timed_count(name, layout, queries[name]) for layout, queries in layouts.items())
+        for name, (table, select) in filters.STANDARD_FILTERS.items():
+            plain = _timed_count(name, "plain", select(revision[table]))
+            tuned = _timed_count(name, "tuned", select(copies[table]))
             if plain["matches"] != tuned["matches"]:
                 raise IntegrityError(f"The layouts disagree: {plain} and {tuned}")
             timings += [plain, tuned]

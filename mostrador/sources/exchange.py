@@ -12,7 +12,8 @@ _CSV = {"header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ig
 FULL_PRECISION = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 _READ_OPTIONS = {
-    "csv": {**_CSV, "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"},
+    # Under the default null value, Spark would also read a quoted empty field as null.
+    "csv": {**_CSV, "nullValue": "\0", "multiLine": "true", "enforceSchema": "false", "mode": "FAILFAST"},
     "json": {"mode": "FAILFAST"},
     "orc": {},
     "parquet": {},
