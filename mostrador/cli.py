@@ -44,11 +44,13 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         hint, required = hints[parameter.name], parameter.default is parameter.empty
         kind = (get_args(hint) or (hint,))[0]
         flag = "--" + parameter.name.replace("_", "-")
-        shared = dict(required=required, default=argparse.SUPPRESS, help=None if required else f"default: {parameter.default}")
+        shared = dict(
+            required=required, default=argparse.SUPPRESS, help=None if required else f"default: {parameter.default}"
+        )
         if kind is bool:
             command.add_argument(flag, action=argparse.BooleanOptionalAction, **shared)
         elif kind in _PARSERS:
-            several = get_origin(hint) in (Sequence, tuple)
+            several = get_origin(hint) is Sequence
             command.add_argument(flag, type=_PARSERS[kind], nargs="+" if several else None, **shared)
 
 

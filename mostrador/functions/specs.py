@@ -139,12 +139,21 @@ def matches(token: Column, test: Callable[[Column], Column]) -> Column:
     return F.exists(elements(token), test)
 
 
+def equals_or_holds(token: Column, wanted: Column) -> Column:
+    """Whether the value is ``wanted`` or has it as a direct element. Numbers are equal however they are spelled."""
+    return token.eqNullSafe(wanted) | matches(token, lambda item: (item == wanted) | (number(item) == number(wanted)))
+
+
 def _respelled(json_text: Column) -> Column:
     """JSON as most writers spell it. Spark's escapes emoji in nested values and uses upper-case hex digits."""
 
     def respell(piece: Column) -> Column:
         character = F.decode(F.unhex(F.replace(piece, F.lit("\\u"))), "UTF-16BE")
-        return F.when(piece.rlike(_SURROGATE_PAIR), character).when(piece.startswith("\\u"), F.lower(piece)).otherwise(piece)
+        return (
+            F.when(piece.rlike(_SURROGATE_PAIR), character)
+            .when(piece.startswith("\\u"), F.lower(piece))
+            .otherwise(piece)
+        )
 
     def if_escaped(whole: Column) -> Column:
         pieces = F.regexp_extract_all(whole, F.lit(_ESCAPE_OR_TEXT), 0)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -26,19 +27,34 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{Nd}]+"), 0)
 
 
-def term(word: Column) -> Column:
-    """A word without its plural ``s`` and gender vowel, as far as three characters remain."""
-    return F.regexp_replace(word, r"\A(.{3,}?)[aeo]?s?\z", "$1")
+def terms(text: Column) -> Column:
+    """The words of ``text`` that are worth searching by.
+
+    Each loses its plural ``s`` and then its gender vowel, as far as three characters remain.
+    """
+    meaningful = F.filter(words(text), lambda word: ~word.isin(STOP_WORDS))
+    return F.transform(meaningful, lambda word: F.regexp_replace(word, r"\A(.{3,}?)[aeo]?s?\z", "$1"))
+
+
+def caseless(text: Column) -> Column:
+    """Lower case in which a substring stays a substring.
+
+    For that the two lower-case sigmas count as one letter, since lower-casing picks between them by context.
+    """
+    return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
 
 
-def trigrams(text: Column) -> Column:
-    """The distinct three-character pieces of ``text``, ignoring case.
+def trigrams(texts: pa.Array) -> pa.Array:
+    """Per text, all runs of three characters, each as one number made of their 21-bit code points.
 
-    A substring's trigrams are always among those of the whole text. For that the two lower-case sigmas
-    count as one letter, since lower-casing picks between them by what follows.
+    This works on an Arrow batch because a string object for every position of every text is several times slower.
     """
-    folded = F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
-    return F.array_distinct(F.regexp_extract_all(folded, F.lit(r"(?=(\P{Cs}{3}))"), 1))
+    texts = texts.fill_null("")
+    lengths = pc.utf8_length(texts).to_numpy()
+    points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), np.uint32).astype(np.int64)
+    row = np.repeat(np.arange(len(texts)), lengths)
+    codes = (points[:-2] << 42 | points[1:-1] << 21 | points[2:])[row[:-2] == row[2:]]
+    return pa.LargeListArray.from_arrays(np.append(0, np.maximum(lengths - 2, 0).cumsum()), codes)
 
 
 def looks_whole(text: Column) -> Column:

@@ -12,42 +12,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.operators.joins import lookup
+from mostrador.operators.joins import broadcast_if_small, lookup
 from mostrador.session import checkpoint
 
 
 def repeated_pairs(memberships: DataFrame) -> DataFrame:
     """From (basket, item) rows: items ``a < b``, their ``baskets_both``, ``baskets_a`` and ``baskets_b``."""
-    members = checkpoint(_sized(memberships.toDF("basket", "item").distinct()))
-    popular = F.col("item.baskets") >= F.col("size")
-    rarer = F.col("partner") < F.col("item")
+    members = checkpoint(_sized(memberships.toDF("basket", "item").dropna()))
+    as_partner = {"item": "partner", "baskets": "partner_baskets"}
+    pair = ["item", "baskets", "partner", "partner_baskets"]
+    # A pair is found from its more popular item, and so exactly once for each basket that holds it.
+    rarer = "partner_baskets < baskets OR (partner_baskets = baskets AND partner < item)"
 
-    partners = members.select("basket", F.col("item").alias("partner"))
-    in_small = lookup(partners, members.where(popular), "basket", "inner").where(rarer)
+    partners = members.drop("size").withColumnsRenamed(as_partner)
+    in_small = lookup(partners, members.where("size <= baskets"), "basket", "inner").where(rarer)
 
     elsewhere = members.select("item", F.col("basket").alias("other"))
-    common = lookup(elsewhere, members.where(~popular), "item", "inner").where("other != basket").drop("size")
-    in_large = lookup(common, common.withColumnRenamed("item", "partner"), ["basket", "other"], "inner")
-    in_large = in_large.where(rarer).select("item", "partner", "basket").distinct()
-
-    pairs = in_small.select("item", "partner").union(in_large.select("item", "partner"))
-    counted = pairs.groupBy("item", "partner").count().where("count >= 2")
-    swapped = F.col("partner.id") < F.col("item.id")
-    a = F.when(swapped, F.col("partner")).otherwise(F.col("item"))
-    b = F.when(swapped, F.col("item")).otherwise(F.col("partner"))
-    return counted.select(
-        a["id"].alias("a"),
-        b["id"].alias("b"),
-        F.col("count").alias("baskets_both"),
-        a["baskets"].alias("baskets_a"),
-        b["baskets"].alias("baskets_b"),
+    in_large = broadcast_if_small(members.where("size > baskets").drop("size"))
+    common = lookup(elsewhere, in_large, "item", "inner").where("other != basket")
+    in_common = lookup(common, common.withColumnsRenamed(as_partner), ["other", "basket"], "inner").where(rarer)
+
+    pairs = in_small.select(*pair).union(in_common.select(*pair, "basket").distinct().drop("basket"))
+    return (
+        pairs.groupBy(*pair)
+        .count()
+        .where("count >= 2")
+        .selectExpr(
+            "least(item, partner) AS a",
+            "greatest(item, partner) AS b",
+            "count AS baskets_both",
+            "if(item < partner, baskets, partner_baskets) AS baskets_a",
+            "if(item < partner, partner_baskets, baskets) AS baskets_b",
+        )
     )
 
 
-def _sized(members: DataFrame) -> DataFrame:
-    """The memberships that can be part of a repeated pair; ``item`` becomes a struct that sorts by popularity."""
+def _sized(memberships: DataFrame) -> DataFrame:
+    """The memberships that can be part of a repeated pair, with the basket's ``size`` and the item's ``baskets``."""
+    sizes = memberships.groupBy("basket").agg(F.count("*").alias("size"))
+    members = checkpoint(lookup(memberships.distinct(), sizes, "basket", "inner"))
     repeated = members.groupBy("item").agg(F.count("*").alias("baskets")).where("baskets >= 2")
-    members = lookup(members, repeated, "item", "inner")
-    shared = members.groupBy("basket").agg(F.count("*").alias("size")).where("size >= 2")
-    item = F.struct("baskets", F.col("item").alias("id"))
-    return lookup(members, shared, "basket", "inner").select("basket", "size", item.alias("item"))
+    return lookup(members.where("size >= 2"), broadcast_if_small(repeated), "item", "inner")

@@ -5,13 +5,13 @@ Nothing here writes; hand the result to ``Revision.replace`` or ``Revision.appen
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.functions.logic import is_true, or_zero
-from mostrador.operators.joins import lookup
+from mostrador.operators.joins import broadcast_if_small, lookup
 from mostrador.sources.shop import Shop
 from mostrador.sources.tables import Rule
 
@@ -29,7 +29,9 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Column | str, *meas
     return _one_per_key(rows, key, F.max_by, order, measures)
 
 
-def _one_per_key(rows, key, choose, order, measures) -> DataFrame:
+def _one_per_key(
+    rows: DataFrame, key: Sequence[str], choose: Callable, order: Column | str, measures: Sequence[Column]
+) -> DataFrame:
     rest = F.struct(*(name for name in rows.columns if name not in key))
     return rows.groupBy(*key).agg(choose(rest, order).alias("_row"), *measures).select("*", "_row.*").drop("_row")
 
@@ -41,7 +43,8 @@ def new_rows(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataF
 
 def upsert(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
     """``stored`` with ``rows`` added, replacing the stored rows that have one of their keys."""
-    return stored.join(rows, key, "left_anti").select(*stored.columns).unionByName(rows.select(*stored.columns))
+    untouched = lookup(stored, broadcast_if_small(rows.select(key)), key, "left_anti")
+    return untouched.unionByName(rows.select(*stored.columns))
 
 
 def update_where(stored: DataFrame, condition: Column, **values: Column) -> DataFrame:
@@ -52,7 +55,7 @@ def update_where(stored: DataFrame, condition: Column, **values: Column) -> Data
 def update_from(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Give the rows that ``changes`` names, once each, its other columns, nulls included."""
     names = [name for name in changes.columns if name != key]
-    matched = stored.join(changes.select(key, F.struct(*names).alias("_new")), key, "left")
+    matched = stored.join(broadcast_if_small(changes).select(key, F.struct(*names).alias("_new")), key, "left")
     new = F.col("_new")
     return update_where(matched, new.isNotNull(), **{name: new[name] for name in names}).select(*stored.columns)
 
@@ -60,7 +63,7 @@ def update_from(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
 def add_stock(products: DataFrame, movements: DataFrame, units: Column) -> DataFrame:
     """Add the summed ``units`` of each product's movements to its stock. Null stock stays null."""
     net = movements.groupBy("producto_id").agg(F.sum(units).alias("_net"))
-    moved = products.join(net, "producto_id", "left")
+    moved = products.join(broadcast_if_small(net), "producto_id", "left")
     return moved.withColumn("stock", F.col("stock") + or_zero("_net")).select(*products.columns)
 
 
@@ -84,13 +87,16 @@ def delete_cascading(
     remaining: dict[str, DataFrame] = {}
 
     def delete(name: str, column: str, values: DataFrame) -> None:
-        values = values.toDF(column)
-        remaining[name] = lookup(remaining.get(name, shop[name]), values, column, "left_anti")
-        id_column = shop.declared(name).id_column
-        deleted = lookup(shop[name], values, column, "left_semi").select(id_column)
-        for child, rule in dependants(shop, name):
-            if rule.cascades or (child, rule.column) in also:
-                delete(child, rule.column, deleted)
+        rows, values = shop[name], values.toDF(column)
+        remaining[name] = lookup(remaining.get(name, rows), values, column, "left_anti")
+        links = [(child, rule.column, rule.cascades) for child, rule in dependants(shop, name)]
+        followed = [(child, link) for child, link, cascades in links if cascades or (child, link) in also]
+        if followed:
+            id_column = shop.declared(name).id_column
+            if column != id_column:
+                values = broadcast_if_small(lookup(rows, values, column, "left_semi").select(id_column))
+            for child, link in followed:
+                delete(child, link, values)
 
     for table, values in ids.items():
         delete(table, shop.declared(table).id_column, values)

@@ -1,42 +1,90 @@
-"""An inverted index as a plain table of postings, split into shards by the hash of the token.
+"""An inverted index over the products' texts, as a plain table.
 
-A lookup opens only the shards of its tokens, and within them only the Parquet pages that can hold them.
+A row lists the ``holders`` of a ``token`` among one batch of products. Packing each batch before the shuffle
+leaves few rows to move and sort, and keeps every list short however common its token is. The table is split
+into shards by the token's hash and sorted, so a lookup reads a few Parquet pages of a few shards.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.sources.shop import Revision, Shop
+from mostrador.operators.layout import spread
+from mostrador.sources.shop import Shop
 
-_MOST_SHARDS = 1024
-
-
-def shards_for(source: DataFrame) -> int:
-    """A number of shards that grows with the scanned table and keeps all cores busy."""
-    cores = source.sparkSession.sparkContext.defaultParallelism
-    return min(_MOST_SHARDS, max(cores, source.rdd.getNumPartitions()))
+_MOST_SHARDS = 4096
+_BYTES_PER_BATCH = 4 << 20
 
 
 def _shard(token: Column, shards: int) -> Column:
-    return F.pmod(F.xxhash64(token), F.lit(shards)).cast("int")
-
-
-def write_index(revision: Revision, name: str, postings: DataFrame, shards: int) -> None:
-    """Store ``postings``, whose first column is ``token``. Rebalancing splits the shard of a very common token."""
-    sharded = postings.withColumn("shard", _shard(F.col("token"), shards)).hint("rebalance", "shard")
-    revision.replace(name, sharded.sortWithinPartitions("shard", *postings.columns), partition_by=["shard"])
-    revision.notes[f"{name}_shards"] = shards
-
-
-def having_all(shop: Shop, name: str, tokens: Sequence[str], holder: Sequence[str]) -> DataFrame:
-    """The values of the ``holder`` columns that have a posting for every one of the distinct ``tokens``."""
-    shards = [_shard(F.lit(token), shop.notes[f"{name}_shards"]) for token in tokens]
-    postings = shop[name].where(F.col("shard").isin(shards) & F.col("token").isin(list(tokens)))
-    return postings.groupBy(*holder).count().where(F.col("count") == len(tokens)).drop("count")
+    # Spark partitions by this same expression, so each writing task holds whole shards.
+    return F.pmod(F.hash(token), F.lit(shards))
+
+
+def build_index(
+    shop: Shop,
+    name: str,
+    fields: Sequence[Column],
+    out_dir: str | None,
+    *,
+    tokenise: Callable[[pa.Array], pa.Array] | None = None,
+    token_type: str = "string",
+) -> Shop:
+    """Publish an index, replacing any of that name. Rebalancing splits the shard of a very common token.
+
+    Each of ``fields`` is an expression over a product: an array of tokens, or what ``tokenise`` makes one of.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            size = max(1, batch.num_rows * _BYTES_PER_BATCH // max(1, batch.nbytes))
+            for start in range(0, batch.num_rows, size):
+                ids, *values = batch.slice(start, size).columns
+                for field, value in enumerate(values):
+                    yield from _postings(ids, tokenise(value) if tokenise else value, field).to_batches()
+
+    products = shop["productos"]
+    shards = min(_MOST_SHARDS, max(shop.spark.sparkContext.defaultParallelism, products.rdd.getNumPartitions()))
+    postings = (
+        spread(products)
+        .select("producto_id", *(value.alias(f"field{field}") for field, value in enumerate(fields)))
+        .mapInArrow(pack, f"token {token_type}, holders array<bigint>, occurrences bigint, field bigint")
+        .hint("rebalance", shards, "token")
+        .withColumn("shard", _shard(F.col("token"), shards))
+        .sortWithinPartitions("shard", "token")
+    )
+    with shop.revise(out_dir) as revision:
+        revision.derive(name, postings, source="productos", partition_by=["shard"])
+        revision.notes[f"{name}_shards"] = shards
+    return revision
+
+
+def _postings(ids: pa.Array, tokens: pa.Array, field: int) -> pa.Table:
+    occurrences = pa.table({"token": pc.list_flatten(tokens), "id": ids.take(pc.list_parent_indices(tokens))})
+    packed = occurrences.group_by("token", use_threads=False).aggregate([("id", "distinct"), ("id", "count")])
+    return pa.table(
+        {
+            "token": packed["token"],
+            "holders": packed["id_distinct"],
+            "occurrences": packed["id_count"],
+            "field": pa.repeat(field, packed.num_rows),
+        }
+    )
+
+
+def products_having(shop: Shop, name: str, tokens: Collection, fields: Sequence[int] = (0,)) -> DataFrame:
+    """The products that have all ``tokens`` within one of the numbered ``fields``."""
+    index = shop[name]
+    wanted = [F.lit(token).cast(index.schema["token"].dataType) for token in set(tokens)]
+    shards = [_shard(token, shop.notes[f"{name}_shards"]) for token in wanted]
+    postings = index.where(F.col("shard").isin(shards) & F.col("token").isin(wanted) & F.col("field").isin(*fields))
+    found = postings.select("field", F.explode("holders").alias("producto_id")).groupBy("producto_id", "field").count()
+    return shop["productos"].join(found.where(F.col("count") == len(wanted)), "producto_id", "left_semi")
 
 
 def evaluate(spark: SparkSession, constant: Column):

@@ -7,24 +7,48 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DataType, DateType, IntegralType, NumericType, StringType, TimestampNTZType
 
 _ROUTE = "_route"
+_FIELD_BYTES = 16
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to ``table`` so that a hot key of ``rows`` is split over many tasks.
 
-    Spark broadcasts ``table`` if it measures small. Otherwise adaptive execution splits oversized
-    partitions, but only when both sides are shuffled for this very join and no later step counts on that
-    shuffle, which fails as soon as an aggregation on the same key is next to the join. Joining on the key's
-    hash as well makes both conditions always hold.
+    Spark broadcasts ``table`` if it measures small. Otherwise adaptive execution splits oversized partitions,
+    but only when both sides are shuffled for this very join and no later step counts on that shuffle, which
+    fails as soon as an aggregation on the same key is next to the join. Joining on a one-to-one function of the
+    key instead makes both conditions always hold. As usual, a null in the key matches nothing.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    route = F.hash(*keys)
-    joined = rows.withColumn(_ROUTE, route).join(table.withColumn(_ROUTE, route), [*keys, _ROUTE], how)
-    if how in ("left_semi", "left_anti"):
-        return joined.select(*rows.columns)
-    return joined.drop(_ROUTE)
+    first, *others = [on] if isinstance(on, str) else on
+    route = _one_to_one(first, rows.schema[first].dataType)
+    routed_table = table.dropna(subset=first).withColumn(_ROUTE, route).drop(first)
+    joined = rows.withColumn(_ROUTE, route).join(routed_table, [_ROUTE, *others], how).drop(_ROUTE)
+    return joined.select(*dict.fromkeys(rows.columns + joined.columns)) if others else joined
+
+
+def _one_to_one(key: str, data_type: DataType) -> Column:
+    """A value that identifies the key and is as cheap to hash and sort."""
+    if isinstance(data_type, IntegralType):
+        return F.bitwise_not(key)
+    return F.col(key).cast("binary") if isinstance(data_type, StringType) else F.struct(key)
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure ``rows`` now, and mark them for broadcast if they fit ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Spark grossly overestimates anything derived from a join, and would shuffle a whole table before noticing
+    that the few changes to it could have been broadcast. Larger ``rows`` are returned as they are.
+    """
+    fixed_width = (NumericType, BooleanType, DateType, TimestampNTZType)
+    texts = [field.name for field in rows.schema if not isinstance(field.dataType, fixed_width)]
+    text_bytes = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in texts)))
+    size = rows.agg(F.sum(text_bytes + _FIELD_BYTES * len(rows.columns))).first()[0]
+    if size is None:
+        return rows.limit(0)
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return F.broadcast(rows) if size <= threshold else rows
 
 
 def flag_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 
-def clustered(rows: DataFrame, *columns: str) -> DataFrame:
+def clustered(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Sort into ranges, so that Parquet's min/max statistics let filters on ``columns`` skip row groups.
 
     End ``columns`` with the row id: a hot value is then spread over as many files as it needs.

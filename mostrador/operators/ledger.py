@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mostrador.functions.logic import is_true
-from mostrador.operators.joins import lookup, union_all
+from mostrador.operators.joins import broadcast_if_small, lookup
 from mostrador.operators.sequences import SLICE, earlier_rows, split_crowded, walk
 from mostrador.session import checkpoint
 
@@ -26,7 +26,7 @@ def leg(
     opening: Column | int,
     change: Column | int,
     *,
-    book: int = 0,
+    book: Column | int = 0,
     at_least: Column | int | None = None,
     at_most: Column | int | None = None,
 ) -> Column:
@@ -61,10 +61,10 @@ def allocate_stock(requests: DataFrame, wanted: Column, order: Sequence[str]) ->
     """
     stock, wanted = F.col("stock"), is_true(wanted)
     units = F.when(wanted, F.col("cantidad")).otherwise(0)
-    taking = leg(F.col("producto_id"), stock, -units, at_least=units)
-    tracked = post(requests.where(stock.isNotNull()).withColumn("leg", taking), "producto_id", order)
-    untracked = requests.where(stock.isNull()).withColumn("posted", F.lit(True))
-    return union_all([tracked, untracked]).select(
+    # Requests without stock to track do not depend on each other, so each gets an account of its own.
+    account = F.when(stock.isNotNull(), F.col("producto_id")).otherwise(F.xxhash64(*order))
+    taking = leg(account, stock, -units, book=stock.isNull(), at_least=units)
+    return post(requests.withColumns({"leg": taking, "_group": account}), "_group", order).select(
         *requests.columns,
         (wanted & F.col("posted")).alias("served"),
         (F.col("balance") - F.when(F.col("posted"), units).otherwise(0)).alias("stock_left"),
@@ -110,7 +110,8 @@ def _post_slices(legs: DataFrame, group: str, order: Sequence[str]) -> DataFrame
         starts = checkpoint(_corrected_starts(settled.withColumn("_account", account)))
         if starts.where("mismatch != 0").isEmpty():
             return settled
-        guessed = lookup(legs.withColumn("_account", account), starts.select(*run, "corrected"), run)
+        corrections = broadcast_if_small(starts.select(*run, "corrected"))
+        guessed = lookup(legs.withColumn("_account", account), corrections, run)
         guessed = guessed.withColumn("_start", F.coalesce("corrected", "_start")).select(*legs.columns)
 
 

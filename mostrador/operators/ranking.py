@@ -8,7 +8,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mostrador.operators.joins import lookup
+from mostrador.operators.joins import broadcast_if_small, lookup
+from mostrador.operators.layout import clustered
 from mostrador.session import checkpoint
 
 # monotonically_increasing_id keeps a row's position within its partition in the low 33 bits.
@@ -31,13 +32,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after
     The rows are sorted in ranges, and each range counts on from the sizes of the ranges before it, so only
     one number per range is collected. The checkpoint pins the ranges, which Spark picks by sampling.
     """
-    ranged = checkpoint(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns(
-            {"_range": F.spark_partition_id(), name: F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)}
-        )
-    )
+    position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
+    ranged = checkpoint(clustered(rows, *order).withColumns({"_range": F.spark_partition_id(), name: position}))
     ranges = ranged.rdd.getNumPartitions()
     sizes = dict(ranged.groupBy("_range").count().collect()) if ranges > 1 else {}
     firsts = accumulate((sizes.get(index, 0) for index in range(ranges - 1)), initial=after + 1)
@@ -48,5 +44,5 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after
 def number_within(rows: DataFrame, group: str, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each non-null ``group`` from 1, however large a group is."""
     numbered = number_rows(rows, [group, *order], name)
-    firsts = numbered.groupBy(group).agg(F.min(name).alias("_first"))
+    firsts = broadcast_if_small(numbered.groupBy(group).agg(F.min(name).alias("_first")))
     return lookup(numbered, firsts, group).withColumn(name, F.col(name) - F.col("_first") + 1).drop("_first")

@@ -48,7 +48,9 @@ class AddColumn:
         if self.column in old.columns:
             return None
         value = f"CAST({self.default} AS {self.sql_type})"
-        declared = Table({**old.columns, self.column: self.sql_type}, old.rules + self.rules, {**old.defaults, self.column: value})
+        declared = Table(
+            {**old.columns, self.column: self.sql_type}, old.rules + self.rules, {**old.defaults, self.column: value}
+        )
         rows = draft.rows.withColumn(self.column, F.expr(value))
         return Proposal(Draft(declared, rows), self.rules, rows)
 

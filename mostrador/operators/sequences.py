@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from mostrador.operators.joins import lookup
+from mostrador.operators.joins import broadcast_if_small, lookup
 from mostrador.session import checkpoint, rows_per_task
 
 SLICE = "_slice"
@@ -26,19 +26,24 @@ SLICE = "_slice"
 Step = Callable[[Iterable[tuple[int, ...]]], Iterator[tuple[int, ...]]]
 
 
-def split_crowded(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_crowded(
+    rows: DataFrame, key: str, order: Sequence[str], counted: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """Return the rows of ordinary keys, and those of crowded keys (``None`` if there are none).
 
     The latter get a ``SLICE`` number that rises with ``order``; rows that tie in ``order`` share a slice.
+    Keys are counted in ``counted`` if that is given, and else in ``rows``, which are checkpointed for it.
     """
     limit = rows_per_task(rows.sparkSession)
-    rows = checkpoint(rows)
+    if counted is None:
+        rows = counted = checkpoint(rows)
     # Hashing lets the null key be crowded like any other; a collision merely slices one key too many.
-    hashed = rows.withColumn("_crowd", F.xxhash64(key))
-    crowds = hashed.groupBy("_crowd").count().where(F.col("count") > limit)
+    crowd = F.xxhash64(key).alias("_crowd")
+    crowds = counted.groupBy(crowd).count().where(F.col("count") > limit)
     crowded_rows = crowds.agg(F.sum("count")).first()[0]
     if not crowded_rows:
         return rows, None
+    hashed, crowds = rows.select("*", crowd), broadcast_if_small(checkpoint(crowds))
     sliced = (
         lookup(hashed, crowds, "_crowd", "left_semi")
         .repartitionByRange(math.ceil(crowded_rows / limit), key, *order)
@@ -47,6 +52,24 @@ def split_crowded(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[Data
     return lookup(hashed, crowds, "_crowd", "left_anti").drop("_crowd"), checkpoint(sliced.drop("_crowd"))
 
 
+def join_texts(
+    rows: DataFrame, key: str, order: Sequence[str], text: str, separator: str, counted: DataFrame | None = None
+) -> DataFrame:
+    """Per key, the column ``text`` of all its rows, joined in order.
+
+    A crowded key is sorted and joined slice by slice, so its last task only strings a few pieces together.
+    """
+
+    def joined(parts: DataFrame, group: Sequence[str], by: Sequence[str]) -> DataFrame:
+        in_order = F.sort_array(F.collect_list(F.struct(*by, text)))[text]
+        # Partial lists would be no smaller than the rows, only costlier to shuffle.
+        return parts.repartition(*group).groupBy(*group).agg(F.array_join(in_order, separator).alias(text))
+
+    ordinary, crowded = split_crowded(rows, key, order, counted)
+    texts = joined(ordinary, [key], order)
+    return texts if crowded is None else texts.union(joined(joined(crowded, [key, SLICE], order), [key], [SLICE]))
+
+
 def earlier_rows(group: Sequence[str], order: Sequence[str]) -> WindowSpec:
     """The window of the rows of a group that come strictly before the current one."""
     return Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
@@ -87,7 +110,7 @@ def look_back(
     carries = summaries.select(run, F.struct(*(value.alias(name) for name, value in handed_on.items())).alias("_carry"))
     carry = F.col("_carry")
     within_slice = crowded.withColumns(over(earlier_rows([key, SLICE], order), wanted))
-    across_slices = lookup(within_slice.select("*", run), carries, "_run").withColumns(
+    across_slices = lookup(within_slice.select("*", run), broadcast_if_small(checkpoint(carries)), "_run").withColumns(
         {name: F.coalesce(name, carry[name]) for name in last}
         | {name: F.coalesce(F.col(name) + carry[name], name, carry[name]) for name in total}
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.operators.joins import lookup, union_all
+from mostrador.operators.joins import broadcast_if_small, lookup, union_all
 from mostrador.sources.shop import Shop
 from mostrador.sources.tables import Rule
 
@@ -90,4 +90,4 @@ def _sharing(rows: DataFrame, expressions: Sequence[str]) -> DataFrame:
     values = _unique_values(expressions)
     keyed = rows.withColumns(values)
     shared = keyed.groupBy(*values).count().where("count > 1").drop("count")
-    return lookup(keyed, shared, list(values), "left_semi").drop(*values)
+    return lookup(keyed, broadcast_if_small(shared), list(values), "left_semi").drop(*values)

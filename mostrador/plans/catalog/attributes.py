@@ -74,7 +74,10 @@ def backfill_component_attributes(spark: SparkSession, data_dir: str, out_dir: s
     offers = _components(shop).select("producto_id", F.explode(defaults).alias("atributo", "offered"))
     stored = shop["producto_atributos"].where(F.col("atributo").isin(*COMPONENT_DEFAULTS))
     merged = offers.join(stored, ["producto_id", "atributo"], "left").select(
-        "producto_id", "atributo", F.coalesce("valor", "offered").alias("valor"), F.col("valor").isNull().alias("inserted")
+        "producto_id",
+        "atributo",
+        F.coalesce("valor", "offered").alias("valor"),
+        F.col("valor").isNull().alias("inserted"),
     )
     with shop.revise(out_dir) as revision:
         revision.append("producto_atributos", merged.where("inserted"))

@@ -5,15 +5,17 @@ Specs that are no valid JSON object count as having no keys, and no value is con
 
 from __future__ import annotations
 
+import json
+from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mostrador.functions import specs
 from mostrador.functions.logic import first_reason, matching_names
 from mostrador.functions.money import finite
-from mostrador.operators.documents import attribute_rows, of_kind, spec, with_specs
+from mostrador.operators.documents import SPEC, attribute_rows, has_spec, of_kind, spec, with_specs
 from mostrador.operators.joins import lookup
 from mostrador.operators.layout import spread
 from mostrador.operators.ranking import number_within, top
@@ -36,6 +38,30 @@ PAGES = {
 }
 
 
+def find_documents(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    where: str = "categoria = 'Laptops'",
+    having: Sequence[str] = (),
+    equal_to: str = "{}",
+    keys: Sequence[str] = ("ram_gb",),
+) -> DataFrame:
+    """Find documents, and show them with only the named spec ``keys`` (all of them if none is named).
+
+    ``where`` is a SQL condition on the flat fields. The specs must have every key of ``having``, and agree with
+    every key of the JSON object ``equal_to``, in the value itself or in an element of it.
+    """
+    documents = with_specs(Shop(spark, data_dir)["catalogo"].where(where))
+    for key in having:
+        documents = documents.where(has_spec(key))
+    wanted = specs.parse(F.lit(equal_to))
+    for key in json.loads(equal_to):
+        documents = documents.where(has_spec(key) & specs.equals_or_holds(spec(key), wanted[key]))
+    shown = F.map_filter(SPEC, lambda key, _: key.isin(*keys)) if keys else F.col(SPEC)
+    return documents.select("_id", "nombre", "categoria", "precio", specs.to_json(shown).alias("specs"))
+
+
 def catalog_spec_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shop's standard searches by price and by specs, answered in one pass.
 
@@ -44,12 +70,14 @@ def catalog_spec_search(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = with_specs(spread(Shop(spark, data_dir)["catalogo"]))
     active = F.col("activo")
 
-    def says(key: str, text: str):
+    def says(key: str, text: str) -> Column:
         return specs.matches(spec(key), lambda token: specs.string(token) == text)
 
     searches = matching_names(
         under_200=active & (finite(F.col("precio")) < 200),
-        big_laptops=of_kind("Laptops") & active & specs.matches(spec("ram_gb"), lambda token: specs.number(token) >= 32),
+        big_laptops=of_kind("Laptops") & active & specs.matches(
+            spec("ram_gb"), lambda token: specs.number(token) >= 32
+        ),
         ips_4k=of_kind("Monitores") & says("resolution", "3840x2160") & says("panel_type", "IPS"),
         usb_c=says("ports", "USB-C"),
         wireless=active & specs.matches(spec("wireless"), specs.boolean),
@@ -155,7 +183,7 @@ def catalog_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_by_spec(
-    spark: SparkSession, data_dir: str, *, keys: tuple[str, ...] = ("ram_gb", "panel_type", "wireless")
+    spark: SparkSession, data_dir: str, *, keys: Sequence[str] = ("ram_gb", "panel_type", "wireless")
 ) -> DataFrame:
     """Products, lines, units and revenue per plain value of some specs.
 
@@ -165,4 +193,6 @@ def sales_by_spec(
     sales = line_totals(shop["items_pedido"], F.col("producto_id").alias("_id"))
     values = attribute_rows(with_specs(shop["catalogo"].join(sales, "_id")), *sales.columns)
     plain = values.where(F.col("atributo").isin(*keys) & F.col("json_type").isin("string", "number", "boolean"))
-    return plain.groupBy("atributo", "json_type", "valor").agg(F.count("*").alias("product_count"), *summed_line_totals())
+    return plain.groupBy("atributo", "json_type", "valor").agg(
+        F.count("*").alias("product_count"), *summed_line_totals()
+    )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions import specs
 from mostrador.functions.logic import first_reason, is_true, or_zero
-from mostrador.operators.dml import update_where
+from mostrador.operators.dml import update_where, upsert
 from mostrador.operators.documents import SPEC, has_spec, of_kind, spec, with_specs
 from mostrador.operators.joins import flag_known, lookup, union_all
 from mostrador.operators.layout import spread
@@ -32,8 +32,12 @@ def catalog_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     shop = Shop(spark, data_dir)
     raw = F.col("specs")
-    outcome = first_reason("malformed", no_specs=raw.isNull(), loaded=F.col(SPEC).isNotNull(), not_object=specs.is_json(raw))
-    judged = checkpoint(with_specs(spread(shop["catalogo"]), specs.parse_object).withColumn("outcome", outcome).drop(SPEC))
+    outcome = first_reason(
+        "malformed", no_specs=raw.isNull(), loaded=F.col(SPEC).isNotNull(), not_object=specs.is_json(raw)
+    )
+    judged = checkpoint(
+        with_specs(spread(shop["catalogo"]), specs.parse_object).withColumn("outcome", outcome).drop(SPEC)
+    )
     good = F.col("outcome").isin("loaded", "no_specs")
     with shop.revise(out_dir) as revision:
         revision.replace("catalogo_rechazado", judged.where(~good))
@@ -71,7 +75,10 @@ def set_specs(
         updated = update_where(parsed, matched & modified, specs=specs.to_json(new_specs))
         revision.replace("catalogo", updated.select(*documents.columns))
     return parsed.where(of_kind(category) & matched).select(
-        "_id", modified.alias("modified"), specs.key_list(new_specs).alias("spec_keys"), specs.to_json(new_specs).alias("specs")
+        "_id",
+        modified.alias("modified"),
+        specs.key_list(new_specs).alias("spec_keys"),
+        specs.to_json(new_specs).alias("specs"),
     )
 
 
@@ -86,14 +93,16 @@ def catalog_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     paired = documents.withColumn("stored", F.lit(True)).join(wanted, "_id", "full")
     product = F.col("product")
 
-    def differs(field: str):
+    def differs(field: str) -> Column:
         if field == "precio":
             return ~is_true(F.abs(F.col(field) - product[field]) < 0.005)
         return ~F.col(field).eqNullSafe(product[field])
 
     drifted = F.concat_ws(",", *(F.when(differs(field), field) for field in SYNCED_FIELDS))
     kind = first_reason(insert=F.col("stored").isNull(), delete=product.isNull(), update=drifted != "")
-    synced = paired.where(product.isNotNull()).withColumn("specs", F.when(F.col("stored"), F.col("specs")).otherwise("{}"))
+    synced = paired.where(product.isNotNull()).withColumn(
+        "specs", F.when(F.col("stored"), F.col("specs")).otherwise("{}")
+    )
     synced = update_where(synced, kind.isNotNull(), **{field: product[field] for field in SYNCED_FIELDS})
     with shop.revise(out_dir) as revision:
         revision.replace("catalogo", synced.select(*documents.columns))
@@ -112,9 +121,9 @@ def catalog_apply_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     decided = checkpoint(_decide_changes(feed.pending(shop, INSERT, UPDATE, DELETE), documents))
     final = checkpoint(_final_documents(decided.dropna(subset="_id"), documents))
     with shop.revise(out_dir) as revision:
-        untouched = documents.join(final, "_id", "left_anti")
-        revision.replace("catalogo", untouched.unionByName(final.where("present").select(*documents.columns)))
         feed.record(revision, decided, "applied")
+        merged = upsert(documents.withColumn("present", F.lit(True)), final, "_id")
+        revision.replace("catalogo", merged.where("present").drop("present"))
     return with_specs(final).select(
         "_id",
         "applied",
@@ -135,7 +144,10 @@ def _decide_changes(requests: DataFrame, documents: DataFrame) -> DataFrame:
     traced = look_back(addressed, "_id", ISSUE_ORDER, last={"left_present": F.when(kind != UPDATE, kind == INSERT)})
     present = F.coalesce("left_present", "stored")
     outcome = first_reason(
-        "applied", no_id=F.col("_id").isNull(), already_exists=(kind == INSERT) & present, not_found=(kind != INSERT) & ~present
+        "applied",
+        no_id=F.col("_id").isNull(),
+        already_exists=(kind == INSERT) & present,
+        not_found=(kind != INSERT) & ~present,
     )
     return traced.withColumn("outcome", outcome)
 
@@ -145,10 +157,13 @@ def _final_documents(decided: DataFrame, documents: DataFrame) -> DataFrame:
     kind, applied, position = F.col("tipo"), F.col("outcome") == "applied", F.struct(*ISSUE_ORDER)
     fields = [field for field in documents.schema if field.name != "_id"]
     given = {"nombre": "nombre", "precio": "importe", "stock": "cantidad", "categoria": "categoria", "specs": "specs"}
-    inserted = F.struct(*(F.expr(given.get(field.name, "NULL")).cast(field.dataType).alias(field.name) for field in fields))
+    inserted = F.struct(
+        *(F.expr(given.get(field.name, "NULL")).cast(field.dataType).alias(field.name) for field in fields)
+    )
     reset = F.struct(position.alias("position"), F.when(kind == INSERT, inserted).alias("document"))
     requested = decided.groupBy("_id").agg(
-        F.count_if(applied).alias("applied"), F.max_by(reset, F.when(applied & (kind != UPDATE), position)).alias("reset")
+        F.count_if(applied).alias("applied"),
+        F.max_by(reset, F.when(applied & (kind != UPDATE), position)).alias("reset"),
     )
 
     updates = lookup(decided.where(applied & (kind == UPDATE)), requested.select("_id", "reset.position"), "_id")

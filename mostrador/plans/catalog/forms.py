@@ -62,7 +62,13 @@ FORMS = {
     "Periféricos": (
         Form(
             "mouse",
-            dict(dpi=(1000, 2400, 8000, 20000), wireless=_EITHER, sensor_type=("Óptico", "Láser"), buttons=range(2, 10), rgb=_EITHER),
+            dict(
+                dpi=(1000, 2400, 8000, 20000),
+                wireless=_EITHER,
+                sensor_type=("Óptico", "Láser"),
+                buttons=range(2, 10),
+                rgb=_EITHER,
+            ),
             keywords=("ratón",),
         ),
         Form(
@@ -76,21 +82,42 @@ FORMS = {
             ),
             keywords=("keyboard",),
         ),
-        Form("webcam", dict(resolution=("1280x720", "1920x1080", "3840x2160"), fps=(24, 30, 60, 90), autofocus=_EITHER, mic=_EITHER)),
+        Form(
+            "webcam",
+            dict(
+                resolution=("1280x720", "1920x1080", "3840x2160"), fps=(24, 30, 60, 90), autofocus=_EITHER, mic=_EITHER
+            ),
+        ),
         Form("accesorio", dict(tipo=("Accesorio",), wireless=_EITHER)),
     ),
     "Almacenamiento": (
         Form(
             "ssd",
-            dict(tipo=("SSD",), capacity_gb=(240, 480, 960, 1920), interface=("SATA", "M.2"), read_mbps=range(2000, 9001), write_mbps=range(350, 2001)),
+            dict(
+                tipo=("SSD",),
+                capacity_gb=(240, 480, 960, 1920),
+                interface=("SATA", "M.2"),
+                read_mbps=range(2000, 9001),
+                write_mbps=range(350, 2001),
+            ),
+        ),
+        Form(
+            "hdd",
+            dict(
+                tipo=("HDD",), capacity_gb=(1000, 3000, 6000, 12000), rpm=(5400, 5900, 7200), interface=("SATA", "SAS")
+            ),
         ),
-        Form("hdd", dict(tipo=("HDD",), capacity_gb=(1000, 3000, 6000, 12000), rpm=(5400, 5900, 7200), interface=("SATA", "SAS"))),
         Form("flash", dict(tipo=("Flash",), capacity_gb=(16, 64, 256, 1024), interface=("USB-A", "USB-C", "microSD"))),
     ),
     "Redes": (
         Form(
             "router",
-            dict(wifi_standard=("802.11ac", "802.11ax", "802.11be"), max_mbps=(750, 1800, 5400, 9300), ports=range(1, 7), bands=("2.4 GHz", "2.4 y 5 GHz")),
+            dict(
+                wifi_standard=("802.11ac", "802.11ax", "802.11be"),
+                max_mbps=(750, 1800, 5400, 9300),
+                ports=range(1, 7),
+                bands=("2.4 GHz", "2.4 y 5 GHz"),
+            ),
             keywords=("access", "repetidor"),
         ),
         Form("switch", dict(ports=(4, 8, 12, 28, 52), speed=_LINK_SPEEDS, managed=_EITHER, poe=_EITHER)),
@@ -99,28 +126,61 @@ FORMS = {
     "Audio": (
         Form(
             "auricular",
-            dict(tipo=("Auriculares",), wireless=_EITHER, noise_cancel=_EITHER, freq_hz=("20-20000", "12-28000", "5-35000"), mic=_EITHER),
+            dict(
+                tipo=("Auriculares",),
+                wireless=_EITHER,
+                noise_cancel=_EITHER,
+                freq_hz=("20-20000", "12-28000", "5-35000"),
+                mic=_EITHER,
+            ),
             keywords=("headphone",),
         ),
         Form(
             "bocina",
-            dict(tipo=("Bocina",), watts=(5, 15, 60, 120, 300), bluetooth=_EITHER, channels=("1.0", "2.0", "3.1", "5.1")),
+            dict(
+                tipo=("Bocina",), watts=(5, 15, 60, 120, 300), bluetooth=_EITHER, channels=("1.0", "2.0", "3.1", "5.1")
+            ),
             keywords=("soundbar", "speaker"),
         ),
         Form(
             "microfono",
-            dict(tipo=("Micrófono",), pattern=("Cardioide", "Supercardioide", "Estéreo"), connection=("USB-C", "XLR", "Jack"), sample_hz=(48000, 96000, 192000)),
+            dict(
+                tipo=("Micrófono",),
+                pattern=("Cardioide", "Supercardioide", "Estéreo"),
+                connection=("USB-C", "XLR", "Jack"),
+                sample_hz=(48000, 96000, 192000),
+            ),
         ),
     ),
     "Impresión": (
-        Form("toner", dict(tipo=("Consumible",), color=("Negro", "Tricolor"), pages=range(200, 12001)), keywords=("tóner", "cartucho")),
+        Form(
+            "toner",
+            dict(tipo=("Consumible",), color=("Negro", "Tricolor"), pages=range(200, 12001)),
+            keywords=("tóner", "cartucho"),
+        ),
         Form(
             "impresora",
-            dict(tipo=("Inyección", "Láser", "Térmica"), pages_per_min=range(8, 51), color_print=_EITHER, duplex=_EITHER, wifi=_EITHER, scan=_EITHER),
+            dict(
+                tipo=("Inyección", "Láser", "Térmica"),
+                pages_per_min=range(8, 51),
+                color_print=_EITHER,
+                duplex=_EITHER,
+                wifi=_EITHER,
+                scan=_EITHER,
+            ),
         ),
     ),
     "Componentes": (
-        Form("gpu", dict(tipo=("GPU",), vram_gb=(6, 8, 10, 16, 20), tdp_watts=range(70, 421), connector=("PCIe x8", "PCIe x16"), outputs=_VIDEO_PORTS)),
+        Form(
+            "gpu",
+            dict(
+                tipo=("GPU",),
+                vram_gb=(6, 8, 10, 16, 20),
+                tdp_watts=range(70, 421),
+                connector=("PCIe x8", "PCIe x16"),
+                outputs=_VIDEO_PORTS,
+            ),
+        ),
         Form(
             "cpu",
             dict(
@@ -133,10 +193,25 @@ FORMS = {
                 tdp_watts=range(28, 171),
             ),
         ),
-        Form("ram", dict(tipo=("RAM",), capacity_gb=(8, 16, 24, 48), speed_mhz=(2666, 4000, 5200, 6400), type=("DIMM", "SO-DIMM"), modules=(1, 2, 4))),
+        Form(
+            "ram",
+            dict(
+                tipo=("RAM",),
+                capacity_gb=(8, 16, 24, 48),
+                speed_mhz=(2666, 4000, 5200, 6400),
+                type=("DIMM", "SO-DIMM"),
+                modules=(1, 2, 4),
+            ),
+        ),
         Form(
             "placa",
-            dict(tipo=("Placa base",), socket=_SOCKETS, chipset=("C-10", "C-30", "C-70"), form=("Grande", "Mediana", "Mini"), ram_slots=(2, 4, 8)),
+            dict(
+                tipo=("Placa base",),
+                socket=_SOCKETS,
+                chipset=("C-10", "C-30", "C-70"),
+                form=("Grande", "Mediana", "Mini"),
+                ram_slots=(2, 4, 8),
+            ),
         ),
         Form("componente", dict(tipo=("Componente",))),
     ),

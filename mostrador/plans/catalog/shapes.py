@@ -75,7 +75,9 @@ def category_spec_tables(
     documents = with_specs(shop["catalogo"].withColumnRenamed("_id", "producto_id"))
     with shop.revise(out_dir) as revision:
         for name, table in SPEC_TABLES.items():
-            rows = documents.where(of_kind(table.category, table.marker)).select("producto_id", *typed_specs(table.columns))
+            rows = documents.where(of_kind(table.category, table.marker)).select(
+                "producto_id", *typed_specs(table.columns)
+            )
             known = rows.join(products, "producto_id", "left_semi")
             revision.replace(f"specs_{name}", known, declared=Table(dict(rows.dtypes), _ONE_PER_PRODUCT))
     written = union_all(revision[f"specs_{name}"].select(F.lit(name).alias("spec_table"), "*") for name in SPEC_TABLES)
@@ -94,7 +96,9 @@ def consolidate_product_specs(spark: SparkSession, data_dir: str, out_dir: str |
         F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("attributes")
     )
     sources = shop["productos"].select("producto_id", _spec_columns_as_tokens().alias("columns"))
-    sources = sources.join(attributes, "producto_id", "left").withColumn("attributes", F.coalesce("attributes", specs.empty()))
+    sources = sources.join(attributes, "producto_id", "left").withColumn(
+        "attributes", F.coalesce("attributes", specs.empty())
+    )
     from_attributes = F.size(SPEC) - F.size("columns")
     documents = sources.withColumn(SPEC, specs.merged(F.col("attributes"), F.col("columns"))).select(
         "producto_id",

@@ -71,7 +71,10 @@ def product_slots(wide_orders: DataFrame, *kept: Column | str) -> DataFrame:
 def product_outcome() -> Column:
     """Why a legacy product does not fit the normalised table, or ``migrated``."""
     return first_reason(
-        MIGRATED, no_name=F.col("nombre").isNull(), bad_price=~is_true(F.col("precio") > 0), bad_stock=F.col("stock") < 0
+        MIGRATED,
+        no_name=F.col("nombre").isNull(),
+        bad_price=~is_true(F.col("precio") > 0),
+        bad_stock=F.col("stock") < 0,
     )
 
 

@@ -24,7 +24,9 @@ LOADED = "loaded"
 
 def _customers_by_email(shop: Shop) -> DataFrame:
     """The live customer that stands for each lower-cased email: the one with the lowest id."""
-    customers = shop["clientes"].select(F.lower("email").alias("email_key"), "cliente_id", "email", "nombre", "telefono")
+    customers = shop["clientes"].select(
+        F.lower("email").alias("email_key"), "cliente_id", "email", "nombre", "telefono"
+    )
     return first_per_key(customers, ["email_key"], "cliente_id")
 
 
@@ -63,7 +65,9 @@ def upsert_legacy_products(spark: SparkSession, data_dir: str, out_dir: str | No
     )
     unmatched = lookup(without_children(source, live, "nombre").drop("categoria_id"), category_ids, "categoria_nombre")
     last_id = highest_id(live, "producto_id")
-    inserted = number_rows(unmatched.fillna({"stock": 0, "activo": True}), ["producto_id"], "producto_id", after=last_id)
+    inserted = number_rows(
+        unmatched.fillna({"stock": 0, "activo": True}), ["producto_id"], "producto_id", after=last_id
+    )
 
     with shop.revise(out_dir) as revision:
         revision.replace("productos", updated.select(*live.columns).union(shop.declared("productos").conform(inserted)))
@@ -177,7 +181,9 @@ def _add_addresses(shop: Shop, revision: Revision, orders: DataFrame, now: datet
         .groupBy("cliente_id", F.struct("calle", "ciudad", "codigo_postal").alias("address"))
         .agg(F.min("direccion_id").alias("direccion_id"))
     )
-    used = orders.groupBy(*key).agg(F.min("pedido_id").alias("first_use"), F.bool_or("opens_account").alias("es_principal"))
+    used = orders.groupBy(*key).agg(
+        F.min("pedido_id").alias("first_use"), F.bool_or("opens_account").alias("es_principal")
+    )
     added = with_new_ids(new_rows(stored, used, key), shop, "direcciones", ["first_use"])
     revision.append("direcciones", added.select("*", "address.*", moment(now).alias("fecha_creacion")))
     return lookup(orders, stored.union(added.select(*stored.columns)), key)

@@ -17,7 +17,7 @@ from mostrador.functions.dates import moment
 from mostrador.functions.logic import first_reason, is_true, or_zero
 from mostrador.functions.money import line_amount, sum_amount
 from mostrador.operators.dml import first_per_key
-from mostrador.operators.joins import lookup, union_all
+from mostrador.operators.joins import broadcast_if_small, lookup, union_all
 from mostrador.operators.ranking import number_rows
 from mostrador.operators.validation import require_none
 from mostrador.plans.common import with_category
@@ -111,7 +111,7 @@ def _write_products(revision: Revision, legacy_products: DataFrame) -> None:
     categories = number_rows(names, ["categoria_nombre"], "categoria_id")
     revision.append("categorias", categories.withColumnRenamed("categoria_nombre", "nombre"))
     products = extraction.valid_products(legacy_products).drop("categoria_id")
-    revision.append("productos", lookup(products, categories, "categoria_nombre"))
+    revision.append("productos", lookup(products, broadcast_if_small(categories), "categoria_nombre"))
 
 
 def _numbered_customers(wide_orders: DataFrame) -> DataFrame:
@@ -154,7 +154,9 @@ def _with_delivery_address(wide_orders: DataFrame, addresses: DataFrame) -> Data
 def _write_orders(revision: Revision, wide_orders: DataFrame, customers: DataFrame) -> None:
     judged = wide_orders.withColumn("outcome", extraction.order_outcome())
     source_columns = revision.declared("pedidos_completos").columns
-    revision.replace(QUARANTINES["pedidos"], judged.where(F.col("outcome") != MIGRATED).select(*source_columns, "outcome"))
+    revision.replace(
+        QUARANTINES["pedidos"], judged.where(F.col("outcome") != MIGRATED).select(*source_columns, "outcome")
+    )
     ids = customers.select(F.col("email").alias("cliente_email"), "cliente_id")
     revision.append("pedidos", lookup(judged.where(F.col("outcome") == MIGRATED), ids, "cliente_email"))
 

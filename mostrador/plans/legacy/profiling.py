@@ -66,9 +66,13 @@ TARGET_RULES = {
 
 def legacy_redundancy(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """The most repeated emails, each beside the whole table's rows, distinct emails and redundant rows."""
-    per_email = Shop(spark, data_dir)["pedidos_completos"].groupBy("cliente_email").agg(F.count("*").alias("num_pedidos"))
+    per_email = (
+        Shop(spark, data_dir)["pedidos_completos"].groupBy("cliente_email").agg(F.count("*").alias("num_pedidos"))
+    )
     rows, emails = F.sum("num_pedidos"), F.count("cliente_email")
-    figures = F.struct(rows.alias("total_filas"), emails.alias("clientes_unicos"), (rows - emails).alias("filas_redundantes"))
+    figures = F.struct(
+        rows.alias("total_filas"), emails.alias("clientes_unicos"), (rows - emails).alias("filas_redundantes")
+    )
     leaders = top(per_email.dropna(), count, F.desc("num_pedidos"), "cliente_email")
     return leaders.withColumn("table", per_email.agg(figures).scalar()).select(
         "place", "cliente_email", "num_pedidos", "table.*"
@@ -86,7 +90,9 @@ def approx_legacy_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         for name in names
     )
-    return Shop(spark, data_dir)["pedidos_completos"].agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
+    return (
+        Shop(spark, data_dir)["pedidos_completos"].agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
+    )
 
 
 def legacy_anomaly_impact(spark: SparkSession, data_dir: str, *, today: date = TODAY, days: int = 90) -> DataFrame:
@@ -102,7 +108,9 @@ def legacy_resent_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide orders that repeat an earlier one in everything but the id; migrating would count them twice."""
     wide_orders = Shop(spark, data_dir)["pedidos_completos"]
     content = F.sha2(F.to_json(F.struct(*wide_orders.drop("pedido_id").columns), FULL_PRECISION), 256)
-    orders = wide_orders.select("pedido_id", "cliente_email", "fecha_pedido", "total", F.unhex(content).alias("content"))
+    orders = wide_orders.select(
+        "pedido_id", "cliente_email", "fecha_pedido", "total", F.unhex(content).alias("content")
+    )
     orders = checkpoint(orders)
     repeated = orders.groupBy("content").agg(F.min("pedido_id").alias("first_pedido_id"), F.count("*").alias("copies"))
     copies = lookup(orders, repeated.where("copies > 1"), "content", "inner").where("pedido_id != first_pedido_id")

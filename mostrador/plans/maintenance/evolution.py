@@ -56,7 +56,9 @@ def evolve_store_schema(
     return union_all(report)
 
 
-def _describe(spark: SparkSession, step: int, change: Change, outcome: str, broken: int, draft: Draft | None) -> DataFrame:
+def _describe(
+    spark: SparkSession, step: int, change: Change, outcome: str, broken: int, draft: Draft | None
+) -> DataFrame:
     rows = draft.rows if draft else spark.range(0)
     return rows.agg(
         F.lit(step).alias("step"),

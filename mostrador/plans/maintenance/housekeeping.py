@@ -41,7 +41,9 @@ def recompute_order_totals(
     total = F.col("total_zeroing" if zero_empty else "total_matched")
     with shop.revise(out_dir) as revision:
         revision.replace("pedidos", update_from(orders, wrong.select("pedido_id", total.alias("total")), "pedido_id"))
-        changes = wrong.withColumns({"estado_anterior": F.col("estado"), "estado_nuevo": F.col("estado"), "total_nuevo": total})
+        changes = wrong.withColumns(
+            {"estado_anterior": F.col("estado"), "estado_nuevo": F.col("estado"), "total_nuevo": total}
+        )
         audit.log_changes(revision, changes, at=moment(now), order=["pedido_id"])
     return wrong.drop("estado")
 

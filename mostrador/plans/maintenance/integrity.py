@@ -59,7 +59,9 @@ def unique_rule_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count("*").alias("row_count"), F.min(row_id).alias("lowest_id"), F.max(row_id).alias("highest_id")
         ).where("row_count > 1")
 
-    return conflicts("email", "clientes", F.lower("email")).union(conflicts("product_name", "productos", F.col("nombre")))
+    return conflicts("email", "clientes", F.lower("email")).union(
+        conflicts("product_name", "productos", F.col("nombre"))
+    )
 
 
 def table_statistics(
@@ -72,7 +74,9 @@ def table_statistics(
         files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(shop.paths(table))
         rows_and_files = union_all([shop[table].select(F.lit(1).alias("row")), files.select("length")])
         return rows_and_files.agg(
-            F.lit(table).alias("table_name"), F.count("row").alias("row_count"), or_zero(F.sum("length")).alias("size_bytes")
+            F.lit(table).alias("table_name"),
+            F.count("row").alias("row_count"),
+            or_zero(F.sum("length")).alias("size_bytes"),
         )
 
     return union_all(map(measure, tables))

@@ -25,7 +25,9 @@ def order_changes_between(spark: SparkSession, data_dir: str, *, later_dir: str)
     """The orders whose state or total differs in the later version, flagging those ``reactivated`` once cancelled."""
     orders = _side_by_side(spark, data_dir, later_dir, "pedidos", "estado", "total")
     reactivated = audit.reactivates(F.col("estado_anterior"), F.col("estado_nuevo"))
-    return orders.where(audit.worth_logging()).select("pedido_id", *audit.CHANGE_COLUMNS, reactivated.alias("reactivated"))
+    return orders.where(audit.worth_logging()).select(
+        "pedido_id", *audit.CHANGE_COLUMNS, reactivated.alias("reactivated")
+    )
 
 
 def price_drops_between(spark: SparkSession, data_dir: str, *, later_dir: str) -> DataFrame:

@@ -44,7 +44,9 @@ def predict_missing_categories(
         revision.replace("category_predictions", _predict(examples.where(trains), examples.where(~trains)))
         predictions = revision["category_predictions"]
         right = F.col("predicted_categoria_id") == F.col("actual_categoria_id")
-        quality = predictions.where("held_out").agg(F.count("*").alias("held_out"), F.avg(right.cast("int")).alias("accuracy"))
+        quality = predictions.where("held_out").agg(
+            F.count("*").alias("held_out"), F.avg(right.cast("int")).alias("accuracy")
+        )
         revision.replace("category_model_quality", quality)
     return predictions
 

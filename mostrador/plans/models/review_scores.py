@@ -40,7 +40,11 @@ def predict_review_scores(
     for feature, damping in _DAMPING.items():
         effect = F.sum(F.col("puntuacion") - F.col("predicted")) / (F.count("*") + damping)
         effects = checkpoint(scored.where(trains).groupBy(feature).agg(effect.alias("effect")))
-        scored = lookup(scored, effects, feature).withColumn("predicted", F.col("predicted") + or_zero("effect")).drop("effect")
+        scored = (
+            lookup(scored, effects, feature)
+            .withColumn("predicted", F.col("predicted") + or_zero("effect"))
+            .drop("effect")
+        )
 
     predicted = F.least(F.greatest("predicted", F.lit(LOWEST_SCORE)), F.lit(HIGHEST_SCORE)).alias("predicted")
     with shop.revise(out_dir) as revision:
@@ -48,7 +52,9 @@ def predict_review_scores(
         revision.replace("review_predictions", held_out)
         predictions = revision["review_predictions"]
         quality = predictions.agg(
-            F.count("*").alias("held_out"), _rmse(F.col("predicted")).alias("model_rmse"), _rmse(F.lit(mean)).alias("mean_rmse")
+            F.count("*").alias("held_out"),
+            _rmse(F.col("predicted")).alias("model_rmse"),
+            _rmse(F.lit(mean)).alias("mean_rmse"),
         )
         revision.replace("review_model_quality", quality)
     return predictions

@@ -20,7 +20,9 @@ def approx_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category and month: the exact number of lines, and estimates of the distinct orders and buyers."""
     shop = Shop(spark, data_dir)
     products = shop["productos"].select("producto_id", "categoria_id").dropna()
-    orders = shop["pedidos"].select("pedido_id", "cliente_id", month_start("fecha_pedido").alias("order_month")).dropna()
+    orders = (
+        shop["pedidos"].select("pedido_id", "cliente_id", month_start("fecha_pedido").alias("order_month")).dropna()
+    )
     lines = lookup(lookup(shop["items_pedido"], products, "producto_id", "inner"), orders, "pedido_id", "inner")
     return lines.groupBy("categoria_id", "order_month").agg(
         F.count("*").alias("line_count"),
@@ -39,4 +41,6 @@ def approx_price_quantiles(
         F.percentile_approx("precio", [pct / 100 for pct in percentiles], _RANK_ACCURACY).alias("prices"),
     )
     rows = sketched.select("*", F.posexplode("prices").alias("position", "precio"))
-    return rows.select("categoria_id", F.get(F.lit(list(percentiles)), "position").alias("pct"), "product_count", "precio")
+    return rows.select(
+        "categoria_id", F.get(F.lit(list(percentiles)), "position").alias("pct"), "product_count", "precio"
+    )

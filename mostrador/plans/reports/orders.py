@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from mostrador.domain import CANCELLED, DELIVERED
 from mostrador.functions.text import fill
 from mostrador.operators.joins import lookup
+from mostrador.operators.sequences import join_texts
 from mostrador.operators.views import as_view
 from mostrador.plans.common import with_category, with_customer, with_line_totals
 from mostrador.plans.reports import sql_functions
@@ -27,7 +28,9 @@ def order_line_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     shop = Shop(spark, data_dir)
     orders = with_customer(shop["pedidos"], shop).select("pedido_id", "cliente")
-    products = with_category(shop["productos"], shop).select("producto_id", "categoria", F.col("nombre").alias("producto"))
+    products = with_category(shop["productos"], shop).select(
+        "producto_id", "categoria", F.col("nombre").alias("producto")
+    )
     lines = lookup(lookup(shop["items_pedido"], orders, "pedido_id", "inner"), products, "producto_id", "inner")
     return lines.select(
         "item_id", "pedido_id", "cliente", "categoria", "producto", "cantidad", "precio_unitario", "subtotal"
@@ -62,9 +65,10 @@ def order_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     Offered as the view ``v_pedido_detalle`` and, by customer id, as the table function ``reporte_cliente``.
     """
     shop = Shop(spark, data_dir)
-    lines = lookup(shop["items_pedido"], shop["productos"].select("producto_id", "nombre"), "producto_id", "inner")
-    listed = "listagg(concat(nombre, ' x', cantidad), ', ') WITHIN GROUP (ORDER BY nombre, item_id)"
-    texts = lines.groupBy("pedido_id").agg(F.expr(listed).alias("productos"))
+    lines = shop["items_pedido"]
+    named = lookup(lines, shop["productos"].select("producto_id", "nombre"), "producto_id", "inner")
+    entries = named.select("pedido_id", "nombre", "item_id", fill("{} x{}", "nombre", "cantidad").alias("productos"))
+    texts = join_texts(entries, "pedido_id", ["nombre", "item_id"], "productos", ", ", counted=lines)
     described = with_customer(shop["pedidos"], shop).join(texts, "pedido_id")
     lists = described.select("pedido_id", "cliente_id", "cliente", "fecha_pedido", "estado", "total", "productos")
     as_view(lists, "v_pedido_detalle")

@@ -73,9 +73,15 @@ def stock_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products whose stock does not cover the pending requests for new lines, and by how many units."""
     shop = Shop(spark, data_dir)
     requests = feed.pending(shop, "agregar_item", "insertar_item").where("cantidad > 0")
-    demand = requests.groupBy("producto_id").agg(F.count("*").alias("requests"), F.sum("cantidad").alias("units_wanted"))
-    short = demand.join(shop["productos"], "producto_id").withColumn("units_short", F.col("units_wanted") - F.col("stock"))
-    return short.where("units_short > 0").select("producto_id", "nombre", "stock", "requests", "units_wanted", "units_short")
+    demand = requests.groupBy("producto_id").agg(
+        F.count("*").alias("requests"), F.sum("cantidad").alias("units_wanted")
+    )
+    short = demand.join(shop["productos"], "producto_id").withColumn(
+        "units_short", F.col("units_wanted") - F.col("stock")
+    )
+    return short.where("units_short > 0").select(
+        "producto_id", "nombre", "stock", "requests", "units_wanted", "units_short"
+    )
 
 
 def discounted_prices(spark: SparkSession, data_dir: str, *, percent: Decimal = Decimal(15)) -> DataFrame:

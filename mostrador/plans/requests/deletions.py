@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.logic import first_reason, or_zero, zero_filled
 from mostrador.operators.dml import delete_cascading
-from mostrador.operators.joins import flag_known, lookup, union_all
+from mostrador.operators.joins import broadcast_if_small, flag_known, lookup, union_all
 from mostrador.operators.validation import IntegrityError, orphans, require_none
 from mostrador.plans.common import with_line_totals
 from mostrador.session import checkpoint
@@ -22,11 +22,12 @@ CUSTOMER_ORDERS = ("pedidos", "cliente_id")
 
 def _targets(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """Each requested id once, with whether it is ``known``."""
-    return flag_known(requests.select(key).dropna().distinct(), table, key, "known")
+    return checkpoint(flag_known(requests.select(key).dropna().distinct(), table, key, "known"))
 
 
 def _count_children(children: DataFrame, parents: DataFrame, key: str, name: str) -> DataFrame:
-    return lookup(children, parents, key, "left_semi").groupBy(key).agg(F.count("*").alias(name))
+    """How many children each of ``parents`` has, if any. They are counted before the join, which tames a hot parent."""
+    return children.groupBy(key).agg(F.count("*").alias(name)).join(parents.select(key), key)
 
 
 def _publish(revision: Revision, remaining: dict[str, DataFrame], requests: DataFrame, verdicts: DataFrame) -> None:
@@ -41,11 +42,18 @@ def delete_orders_cascade(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Delete the requested orders with all their lines. Fails, publishing nothing, if new orphans appear."""
     shop = Shop(spark, data_dir)
     requests, lines = feed.pending(shop, "borrar_pedido"), shop["items_pedido"]
-    targets = checkpoint(_targets(requests, shop["pedidos"], "pedido_id"))
-    deleted = targets.where("known").select("pedido_id")
+    targets = _targets(requests, shop["pedidos"], "pedido_id")
+    deleted = broadcast_if_small(targets.where("known").select("pedido_id"))
     with shop.revise(out_dir) as revision:
-        _publish(revision, delete_cascading(shop, {"pedidos": deleted}), requests, deleted.withColumn("outcome", F.lit(DELETED)))
-        before, after = (orphans(tables["items_pedido"], "pedido_id", tables, "pedidos").count() for tables in (shop, revision))
+        _publish(
+            revision,
+            delete_cascading(shop, {"pedidos": deleted}),
+            requests,
+            deleted.withColumn("outcome", F.lit(DELETED)),
+        )
+        before, after = (
+            orphans(tables["items_pedido"], "pedido_id", tables, "pedidos").count() for tables in (shop, revision)
+        )
         if after > before:
             raise IntegrityError(f"The deletion would leave {after - before} more lines without an order.")
     return with_line_totals(targets, lookup(lines, deleted, "pedido_id", "left_semi")).select(
@@ -64,9 +72,14 @@ def delete_products_restricted(spark: SparkSession, data_dir: str, out_dir: str
     blocking = _count_children(shop["items_pedido"], targets.where("known"), "producto_id", "blocking_lines")
     outcome = first_reason(DELETED, not_found=~F.col("known"), restricted=F.col("blocking_lines") > 0)
     verdicts = checkpoint(targets.join(blocking, "producto_id", "left").withColumn("outcome", outcome))
-    deleted = verdicts.where(F.col("outcome") == DELETED).select("producto_id")
+    deleted = broadcast_if_small(verdicts.where(F.col("outcome") == DELETED).select("producto_id"))
     with shop.revise(out_dir) as revision:
-        _publish(revision, delete_cascading(shop, {"productos": deleted}), requests, verdicts.select("producto_id", "outcome"))
+        _publish(
+            revision,
+            delete_cascading(shop, {"productos": deleted}),
+            requests,
+            verdicts.select("producto_id", "outcome"),
+        )
     attributes = _count_children(shop["producto_atributos"], deleted, "producto_id", "attributes_deleted")
     return verdicts.join(attributes, "producto_id", "left").select(
         "producto_id", "outcome", *zero_filled("blocking_lines", "attributes_deleted")
@@ -81,21 +94,26 @@ def erase_customers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     shop = Shop(spark, data_dir)
     requests = feed.pending(shop, "borrar_cliente")
-    targets = checkpoint(_targets(requests, shop["clientes"], "cliente_id"))
-    erased = targets.where("known").select("cliente_id")
+    targets = _targets(requests, shop["clientes"], "cliente_id")
+    erased = broadcast_if_small(targets.where("known").select("cliente_id"))
     with shop.revise(out_dir) as revision:
         remaining = delete_cascading(shop, {"clientes": erased}, also=[CUSTOMER_ORDERS])
         _publish(revision, remaining, requests, erased.withColumn("outcome", F.lit(DELETED)))
-        orders = checkpoint(lookup(shop["pedidos"].select("pedido_id", "cliente_id"), erased, "cliente_id", "left_semi"))
-        require_none(_leftovers(revision, erased, orders), "Rows of erased customers remain")
+        orders = checkpoint(
+            lookup(shop["pedidos"].select("pedido_id", "cliente_id"), erased, "cliente_id", "left_semi")
+        )
+        order_ids = broadcast_if_small(orders.select("pedido_id"))
+        require_none(_leftovers(revision, erased, order_ids), "Rows of erased customers remain")
 
-    lines = lookup(shop["items_pedido"], orders, "pedido_id", "left_semi")
+    lines = lookup(shop["items_pedido"], order_ids, "pedido_id", "left_semi")
     purchases = with_line_totals(orders, lines).groupBy("cliente_id").agg(
         F.count("*").alias("orders_deleted"), or_zero(F.sum("line_count")).alias("lines_deleted")
     )
     addresses = _count_children(shop["direcciones"], erased, "cliente_id", "addresses_deleted")
     return targets.join(purchases, "cliente_id", "left").join(addresses, "cliente_id", "left").select(
-        "cliente_id", F.col("known").alias("erased"), *zero_filled("orders_deleted", "lines_deleted", "addresses_deleted")
+        "cliente_id",
+        F.col("known").alias("erased"),
+        *zero_filled("orders_deleted", "lines_deleted", "addresses_deleted"),
     )
 
 

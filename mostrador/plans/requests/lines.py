@@ -10,7 +10,7 @@ from mostrador.functions.logic import first_reason, is_true, or_zero
 from mostrador.functions.money import AMOUNT, line_amount
 from mostrador.operators.dml import add_stock, last_per_key, update_from
 from mostrador.operators.ids import with_new_ids
-from mostrador.operators.joins import flag_known, lookup, union_all
+from mostrador.operators.joins import broadcast_if_small, flag_known, lookup, union_all
 from mostrador.operators.ledger import allocate_stock
 from mostrador.operators.sequences import look_back
 from mostrador.operators.validation import require_none
@@ -44,7 +44,8 @@ def with_references(requests: DataFrame, shop: Shop) -> DataFrame:
 def summed_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """``ingresos``, the sum of ``lines``, for each distinct order of ``orders``; other lines are not shuffled."""
     ids = orders.select("pedido_id").distinct()
-    return with_line_totals(ids, lookup(lines, ids, "pedido_id", "left_semi")).select("pedido_id", "ingresos")
+    their_lines = lookup(lines, broadcast_if_small(ids), "pedido_id", "left_semi")
+    return with_line_totals(ids, their_lines).select("pedido_id", "ingresos")
 
 
 def add_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -162,15 +163,17 @@ def remove_order_items(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     shop = Shop(spark, data_dir)
     lines, requests = shop["items_pedido"], feed.pending(shop, "quitar_item")
-    removed = checkpoint(lines.join(requests.select("item_id").distinct(), "item_id", "left_semi"))
-    remaining = lines.join(removed, "item_id", "left_anti")
-    totals = summed_lines(removed, remaining).withColumnRenamed("ingresos", "total")
-    decided = flag_known(requests, removed, "item_id", "found")
+    requested = broadcast_if_small(requests.select("item_id").distinct())
+    removed = checkpoint(lines.join(requested, "item_id", "left_semi"))
+    remaining = lines.join(requested, "item_id", "left_anti")
+    outcome = first_reason("not_found", removed=F.col("found"))
+    decided = flag_known(requests, removed, "item_id", "found").withColumn("outcome", outcome)
     with shop.revise(out_dir) as revision:
         revision.replace("items_pedido", remaining)
-        revision.replace("pedidos", update_from(shop["pedidos"], totals, "pedido_id"))
+        feed.record(revision, decided, "removed")
         revision.replace("productos", add_stock(shop["productos"], removed, F.col("cantidad")))
-        feed.record(revision, decided.withColumn("outcome", first_reason("not_found", removed=F.col("found"))), "removed")
+        totals = checkpoint(summed_lines(removed, remaining).withColumnRenamed("ingresos", "total"))
+        revision.replace("pedidos", update_from(shop["pedidos"], totals, "pedido_id"))
     stocks = revision["productos"].select("producto_id", F.col("stock").alias("stock_after"))
     new_totals = revision["pedidos"].select("pedido_id", F.col("total").alias("total_after"))
     return lookup(lookup(removed, stocks, "producto_id"), new_totals, "pedido_id").select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mostrador.domain import CANCELLED, DELIVERED
 from mostrador.functions.logic import first_reason, is_true, zero_filled
 from mostrador.operators.dml import add_stock, last_per_key, update_from
-from mostrador.operators.joins import lookup
+from mostrador.operators.joins import broadcast_if_small, lookup
 from mostrador.operators.sequences import look_back
 from mostrador.operators.views import editable_rows
 from mostrador.plans import audit
@@ -49,7 +49,10 @@ def change_order_states(spark: SparkSession, data_dir: str, out_dir: str | None
     orders = shop["pedidos"]
     requests = _with_stored_order(feed.pending(shop, "estado"), with_customer(orders, shop))
     asked, found = F.col("estado"), F.col("stored").isNotNull()
-    earlier = {"last_valid": F.when(~unknown_state(), F.struct("estado")), "was_cancelled": F.when(asked == CANCELLED, True)}
+    earlier = {
+        "last_valid": F.when(~unknown_state(), F.struct("estado")),
+        "was_cancelled": F.when(asked == CANCELLED, True),
+    }
     state = (
         F.when(F.col("was_cancelled") | (F.col("stored.estado") == CANCELLED), CANCELLED)
         .when(F.col("last_valid").isNotNull(), F.col("last_valid.estado"))
@@ -67,17 +70,18 @@ def change_order_states(spark: SparkSession, data_dir: str, out_dir: str | None
     return decided.select("solicitud_id", "pedido_id", "outcome", "estado_anterior", new_state.alias("estado_nuevo"))
 
 
-def trace_edits(edits: DataFrame, orders: DataFrame) -> DataFrame:
+def trace_edits(edits: DataFrame) -> DataFrame:
     """Decide direct edits in order: add ``outcome`` and the order's state and total before and after each.
 
-    Edits to a cancelled or a null state always go through, and the last of them tells whether the order is
-    cancelled. If it is, nothing has applied since; if not, the last valid edit has.
+    Each edit carries its order's ``stored`` state and total. Edits to a cancelled or a null state always go
+    through, and the last of them tells whether the order is cancelled. If it is, nothing has applied since;
+    if not, the last valid edit has.
     """
     new = F.struct("estado", F.col("importe").alias("total"))
     valid = _edit_refusal().isNull()
     unblockable = F.coalesce("estado", F.lit(CANCELLED)) == CANCELLED
     earlier = {"last_valid": F.when(valid, new), "last_unblockable": F.when(valid & unblockable, new)}
-    traced = look_back(_with_stored_order(edits, orders), "pedido_id", ISSUE_ORDER, last=earlier)
+    traced = look_back(edits, "pedido_id", ISSUE_ORDER, last=earlier)
 
     turning_point = F.coalesce("last_unblockable", "stored")
     before = F.when(turning_point["estado"] == CANCELLED, turning_point).otherwise(F.coalesce("last_valid", "stored"))
@@ -108,7 +112,7 @@ def audit_order_updates(
     orders = reachable = shop["pedidos"]
     if through_view:
         reachable = editable_rows(through_view, orders)
-    decided = checkpoint(trace_edits(feed.pending(shop, "editar_pedido"), reachable))
+    decided = checkpoint(trace_edits(_with_stored_order(feed.pending(shop, "editar_pedido"), reachable)))
     applied = decided.where(F.col("outcome") == APPLIED)
     with shop.revise(out_dir) as revision:
         final = _latest(applied, "estado", F.col("importe").alias("total"))
@@ -167,9 +171,11 @@ def cancel_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
     )
     decided = checkpoint(lookup(requests, targets, "pedido_id").withColumn("outcome", outcome))
     cancelled = decided.where("outcome = 'cancelled'").select("pedido_id", "solicitud_id")
-    lines = lookup(shop["items_pedido"], cancelled, "pedido_id", "inner")
+    lines = lookup(shop["items_pedido"], broadcast_if_small(cancelled), "pedido_id", "inner")
     counted = products.where(F.col("stock").isNotNull())
-    restored = checkpoint(lookup(lines.select("solicitud_id", "producto_id", "cantidad"), counted, "producto_id", "left_semi"))
+    restored = checkpoint(
+        lookup(lines.select("solicitud_id", "producto_id", "cantidad"), counted, "producto_id", "left_semi")
+    )
 
     with shop.revise(out_dir) as revision:
         new_states = cancelled.select("pedido_id", F.lit(CANCELLED).alias("estado"))

@@ -34,7 +34,11 @@ def guard_price_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     )
     followed = union_all([follow_prices(requests.where(known), offer, ISSUE_ORDER), requests.where(~known)])
     decided = checkpoint(followed.withColumn("outcome", outcome))
-    final = decided.where(known).groupBy("producto_id").agg(F.max_by("precio_nuevo", F.struct(*ISSUE_ORDER)).alias("precio"))
+    final = (
+        decided.where(known)
+        .groupBy("producto_id")
+        .agg(F.max_by("precio_nuevo", F.struct(*ISSUE_ORDER)).alias("precio"))
+    )
     with shop.revise(out_dir) as revision:
         revision.replace("productos", update_from(products, final, "producto_id"))
         feed.record(revision, decided, "applied")
@@ -59,7 +63,9 @@ def transfer_stock(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     found = lookup(requests, stocks.toDF("producto_id", "source"), "producto_id")
     found = lookup(found, stocks.toDF("destino_id", "target"), "destino_id")
     units, source, target = F.col("cantidad"), F.col("source.stock"), F.col("target.stock")
-    refusal = first_reason(not_found=F.col("source").isNull() | F.col("target").isNull(), bad_quantity=~is_true(units > 0))
+    refusal = first_reason(
+        not_found=F.col("source").isNull() | F.col("target").isNull(), bad_quantity=~is_true(units > 0)
+    )
     judged = checkpoint(found.withColumn("outcome", refusal))
     valid = judged.where(F.col("outcome").isNull())
 

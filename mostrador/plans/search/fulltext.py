@@ -7,10 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.functions.text import STOP_WORDS, fill, term, words
+from mostrador.functions.text import fill, terms
 from mostrador.operators import inverted_index
 from mostrador.operators.joins import union_all
-from mostrador.operators.layout import spread
 from mostrador.sources.shop import Shop
 
 WORD_INDEX = "indice_palabras"
@@ -18,30 +17,20 @@ WORD_INDEX = "indice_palabras"
 
 def build_word_index(shop: Shop, out_dir: str | None = None) -> Shop:
     """Publish the word index. A product without a description has no text, and so no terms."""
-    products = shop["productos"].select("producto_id", fill("{} {}", "nombre", "descripcion").alias("text"))
-    found = spread(products).select("producto_id", F.explode(words(F.col("text"))).alias("word"))
-    postings = (
-        found.where(~F.col("word").isin(STOP_WORDS))
-        .groupBy(term(F.col("word")).alias("token"), "producto_id")
-        .agg(F.count("*").alias("occurrences"))
-    )
-    with shop.revise(out_dir) as revision:
-        inverted_index.write_index(revision, WORD_INDEX, postings, inverted_index.shards_for(products))
-    return revision
+    return inverted_index.build_index(shop, WORD_INDEX, [terms(fill("{} {}", "nombre", "descripcion"))], out_dir)
 
 
 def search_words(indexed: Shop, search_text: str) -> DataFrame:
-    """The ids of the products that have all terms of ``search_text``; none if it has only stop words."""
-    meaningful = F.filter(words(F.lit(search_text)), lambda word: ~word.isin(STOP_WORDS))
-    terms = inverted_index.evaluate(indexed.spark, F.array_distinct(F.transform(meaningful, term)))
-    return inverted_index.having_all(indexed, WORD_INDEX, terms, ["producto_id"])
+    """The products that have all terms of ``search_text``; none if it has only stop words."""
+    wanted = inverted_index.evaluate(indexed.spark, terms(F.lit(search_text)))
+    return inverted_index.products_having(indexed, WORD_INDEX, wanted)
 
 
 def fulltext_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the word index, and report from it each term's number of products and of uses."""
     postings = build_word_index(Shop(spark, data_dir), out_dir)[WORD_INDEX]
     return postings.groupBy(F.col("token").alias("term")).agg(
-        F.count("*").alias("product_count"), F.sum("occurrences").alias("occurrences")
+        F.sum(F.size("holders")).alias("product_count"), F.sum("occurrences").alias("occurrences")
     )
 
 
@@ -54,5 +43,7 @@ def fulltext_search(
 ) -> DataFrame:
     """Build the word index and answer ``searches`` from it. Use ``search_words`` for further searches."""
     indexed = build_word_index(Shop(spark, data_dir), out_dir)
-    hits = union_all(search_words(indexed, text).withColumn("search_text", F.lit(text)) for text in searches)
-    return indexed["productos"].join(hits, "producto_id").select("search_text", "producto_id", "nombre", "precio")
+    return union_all(
+        search_words(indexed, text).select(F.lit(text).alias("search_text"), "producto_id", "nombre", "precio")
+        for text in searches
+    )

@@ -1,6 +1,6 @@
 """Copies of the tables arranged for one kind of access, in the role that indexes have in a database.
 
-A copy is a snapshot: run its job again after the table has changed.
+A copy is never stale: a version that changes the table drops it, until its job is run again.
 """
 
 from __future__ import annotations
@@ -34,14 +34,14 @@ TUNED_COPIES = {
 def _store_by_price(revision: Revision) -> None:
     """One folder per category, sorted by price within."""
     products = clustered(revision["productos"], "categoria_id", "precio", "producto_id")
-    revision.replace(TUNED_COPIES["productos"], products, partition_by=["categoria_id"])
+    revision.derive(TUNED_COPIES["productos"], products, source="productos", partition_by=["categoria_id"])
 
 
 def _store_by_date(revision: Revision, table: str) -> None:
     """One folder per month, sorted by date within."""
     orders = revision[table].withColumn(filters.MONTH, month_start("fecha_pedido"))
     orders = clustered(orders, filters.MONTH, "fecha_pedido", "pedido_id")
-    revision.replace(TUNED_COPIES[table], orders, partition_by=[filters.MONTH])
+    revision.derive(TUNED_COPIES[table], orders, source=table, partition_by=[filters.MONTH])
 
 
 def product_price_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -58,7 +58,13 @@ def product_price_layout(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def recent_orders_layout(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = TODAY, days: int = 30, count: int = 100
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    today: date = TODAY,
+    days: int = 30,
+    count: int = 100,
 ) -> DataFrame:
     """Store the orders by date, and list from that copy the latest recent orders with their customers."""
     with Shop(spark, data_dir).revise(out_dir) as revision:
@@ -126,7 +132,7 @@ def partial_copy_search(spark: SparkSession, data_dir: str, out_dir: str | None
     """Keep small copies of the available products and the pending orders, and run three searches beside them."""
     with Shop(spark, data_dir).revise(out_dir) as revision:
         for name, copy in PARTIAL_COPIES.items():
-            revision.replace(name, copy.rows(revision[copy.table]))
+            revision.derive(name, copy.rows(revision[copy.table]), source=copy.table)
     searches = {
         "available_under_200": Selection("productos", ("activo", "stock > 0", "precio < 200")),
         "all_under_200": Selection("productos", ("precio < 200",)),

@@ -62,7 +62,9 @@ def recent_orders(spark: SparkSession, data_dir: str, *, now: datetime = NOW, da
 def latest_orders(spark: SparkSession, data_dir: str, *, count: int = 10) -> DataFrame:
     """The latest orders of known customers, with name and email. Undated orders come last."""
     shop = Shop(spark, data_dir)
-    orders = with_customer(shop["pedidos"], shop).select("pedido_id", "cliente", "email", "fecha_pedido", "total", "estado")
+    orders = with_customer(shop["pedidos"], shop).select(
+        "pedido_id", "cliente", "email", "fecha_pedido", "total", "estado"
+    )
     return orders.orderBy(F.desc_nulls_last("fecha_pedido"), F.desc("pedido_id")).limit(count)
 
 

@@ -7,13 +7,13 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.functions.text import trigrams
+from mostrador.functions.text import caseless, trigrams
 from mostrador.operators import inverted_index
 from mostrador.operators.joins import union_all
-from mostrador.operators.layout import spread
 from mostrador.sources.shop import Shop
 
 TRIGRAM_INDEX = "indice_trigramas"
@@ -38,12 +38,8 @@ GAMING_IN_NAME = Substring("gaming", ("nombre",), ignore_case=True)
 
 def build_trigram_index(shop: Shop, out_dir: str | None = None) -> Shop:
     """Publish the trigram index. It ignores case, so it serves both kinds of search."""
-    products = shop["productos"].select("producto_id", *INDEXED_COLUMNS)
-    texts = spread(products).select("producto_id", F.posexplode(F.array(*INDEXED_COLUMNS)).alias("field", "text"))
-    postings = texts.select(F.explode(trigrams(F.col("text"))).alias("token"), "field", "producto_id")
-    with shop.revise(out_dir) as revision:
-        inverted_index.write_index(revision, TRIGRAM_INDEX, postings, inverted_index.shards_for(products))
-    return revision
+    texts = [caseless(F.col(name)) for name in INDEXED_COLUMNS]
+    return inverted_index.build_index(shop, TRIGRAM_INDEX, texts, out_dir, tokenise=trigrams, token_type="bigint")
 
 
 def search_substring(indexed: Shop, search: Substring) -> DataFrame:
@@ -51,13 +47,12 @@ def search_substring(indexed: Shop, search: Substring) -> DataFrame:
 
     A search text shorter than three characters has no trigrams and checks every product.
     """
-    products = indexed["productos"]
-    pieces = inverted_index.evaluate(indexed.spark, trigrams(F.lit(search.text)))
-    if pieces:
-        candidates = inverted_index.having_all(indexed, TRIGRAM_INDEX, pieces, ["producto_id", "field"])
-        searched = F.col("field").isin([INDEXED_COLUMNS.index(name) for name in search.columns])
-        products = products.join(candidates.where(searched), "producto_id", "left_semi")
-    return products.where(search.condition())
+    text = inverted_index.evaluate(indexed.spark, caseless(F.lit(search.text)))
+    (pieces,) = trigrams(pa.array([text])).to_pylist()
+    if not pieces:
+        return indexed["productos"].where(search.condition())
+    fields = [INDEXED_COLUMNS.index(name) for name in search.columns]
+    return inverted_index.products_having(indexed, TRIGRAM_INDEX, pieces, fields).where(search.condition())
 
 
 def substring_search(

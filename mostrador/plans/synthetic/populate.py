@@ -17,8 +17,9 @@ from mostrador.functions.dates import days_before
 from mostrador.functions.draws import Draws
 from mostrador.functions.logic import or_zero
 from mostrador.functions.money import AMOUNT, MONEY, line_amount, sum_amount
+from mostrador.operators.ids import with_new_ids
 from mostrador.operators.joins import lookup, union_all
-from mostrador.plans.synthetic.vocabulary import named_products, numbered, person
+from mostrador.plans.synthetic.vocabulary import named_products, numbered, person, with_random_row
 from mostrador.sources.schemas import BUYER_COLUMNS
 from mostrador.sources.shop import Shop
 
@@ -64,7 +65,12 @@ def populate_normalized_store(
     )
     people = numbered(shop, customers, "cliente_id").withColumns(
         person(F.col("cliente_id"), seed)
-        | {"fecha_registro": opened, "direccion_id": F.col("cliente_id"), "es_principal": F.lit(True), "fecha_creacion": opened}
+        | {
+            "fecha_registro": opened,
+            "direccion_id": F.col("cliente_id"),
+            "es_principal": F.lit(True),
+            "fecha_creacion": opened,
+        }
     )
     lines = _lines(numbered(shop, orders, "pedido_id"), products, seed)
     order = Draws(seed, "pedido_id")
@@ -122,7 +128,9 @@ def populate_legacy_store(
             "fecha_pedido": order.time_before("placed", now, LEGACY_HISTORY_DAYS),
         }
     )
-    simple_orders = headers.withColumns({"total": order.price("total", 20, 2000), "estado": order.pick("state", ORDER_STATES)})
+    simple_orders = headers.withColumns(
+        {"total": order.price("total", 20, 2000), "estado": order.pick("state", ORDER_STATES)}
+    )
     with shop.revise(out_dir, inherit=False) as revision:
         revision.append("productos_bad", product_rows)
         revision.append("pedidos_bad", simple_orders)
@@ -130,6 +138,24 @@ def populate_legacy_store(
     return _summary(revision)
 
 
+def pad_order(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, order_id: int, lines: int = 500, seed: int = 42
+) -> DataFrame:
+    """Append lines for random active products to one order, to try the other jobs on a huge order.
+
+    As in a bulk load, nothing is checked, and stock and the order's total stay. Returns the new lines.
+    """
+    shop = Shop(spark, data_dir)
+    active = shop["productos"].where("activo").select("producto_id", F.col("precio").alias("precio_unitario"))
+    picked = with_random_row(numbered(shop, lines, "line"), active, Draws(seed, "line"))
+    rows = with_new_ids(
+        picked.withColumns({"pedido_id": F.lit(order_id), "cantidad": F.lit(1)}), shop, "items_pedido", ["line"]
+    )
+    with shop.revise(out_dir) as revision:
+        revision.append("items_pedido", rows)
+    return shop.declared("items_pedido").conform(rows)
+
+
 def _size(shop: Shop, table: str, chosen: int | None) -> int:
     if chosen is not None and chosen < 1:
         raise ValueError(f"A synthetic shop needs at least one row in {table}.")
@@ -187,6 +213,8 @@ def _summary(shop: Shop) -> DataFrame:
     def measure(table: str) -> DataFrame:
         rows = shop[table]
         amount = next((F.col(name) for name in _REVENUE_COLUMNS if name in rows.columns), F.lit(None).cast(AMOUNT))
-        return rows.agg(F.lit(table).alias("table_name"), F.count("*").alias("row_count"), sum_amount(amount).alias("revenue"))
+        return rows.agg(
+            F.lit(table).alias("table_name"), F.count("*").alias("row_count"), sum_amount(amount).alias("revenue")
+        )
 
     return union_all(map(measure, shop))

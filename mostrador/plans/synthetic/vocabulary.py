@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.draws import Draws
 from mostrador.functions.text import fill
-from mostrador.operators.joins import lookup
+from mostrador.operators.joins import broadcast_if_small, lookup
 from mostrador.operators.ranking import number_rows
 from mostrador.sources.shop import Shop
 
@@ -39,20 +39,27 @@ def numbered(shop: Shop, count: int, id_column: str) -> DataFrame:
     return shop.spark.range(1, count + 1, numPartitions=partitions).toDF(id_column)
 
 
+def with_random_row(rows: DataFrame, choices: DataFrame, draws: Draws) -> DataFrame:
+    """Join each of ``rows`` with a random one of ``choices``, whose first column is their id."""
+    id_column = choices.columns[0]
+    positioned = number_rows(choices, [id_column], "position", after=-1)
+    count = positioned.count()
+    if not count:
+        raise ValueError(f"There is no {id_column} to choose from.")
+    drawn = rows.withColumn("position", draws.below(id_column, count))
+    return lookup(drawn, broadcast_if_small(positioned), "position").drop("position")
+
+
 def named_products(shop: Shop, count: int, seed: int) -> DataFrame:
     """``count`` products spread evenly over the shop's categories, with a name and description to match."""
-    categories = shop["categorias"].select("categoria_id", F.col("nombre").alias("categoria_nombre"))
-    categories = number_rows(categories, ["categoria_id"], "position", after=-1)
-    category_count = categories.count()
-    if not category_count:
-        raise ValueError("A synthetic shop needs at least one category to start from.")
-    category = F.col("categoria_nombre")
-    nouns = F.coalesce(*(F.when(category == name, F.lit(list(words))) for name, words in PRODUCT_NOUNS.items()), F.array(category))
-
+    name = F.col("nombre")
+    listed = (F.when(name == category, F.lit(list(nouns))) for category, nouns in PRODUCT_NOUNS.items())
+    categories = shop["categorias"].select(
+        "categoria_id", name.alias("categoria_nombre"), F.coalesce(*listed, F.array(name)).alias("nouns")
+    )
     draws = Draws(seed, "producto_id")
-    placed = numbered(shop, count, "producto_id").withColumn("position", draws.below("category", category_count))
     brand, noun = draws.pick("brand", BRANDS), draws.pick("noun", F.col("nouns"))
-    return lookup(placed, categories.withColumn("nouns", nouns), "position").select(
+    return with_random_row(numbered(shop, count, "producto_id"), categories, draws).select(
         "producto_id",
         fill("{} {} {} M-{}", brand, noun, draws.pick("edition", EDITIONS), "producto_id").alias("nombre"),
         fill("{} de {}, para {}.", noun, brand, draws.pick("use", USES)).alias("descripcion"),

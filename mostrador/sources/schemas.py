@@ -194,6 +194,8 @@ TABLES = {
         defaults={"modificado_en": INSERT_TIME},
     ),
     "pedidos_importados": Table(dict(source_pedido_id=ID, pedido_id=ID), rules=(key("source_pedido_id"),)),
-    "pedidos_historico": Table(_ORDER, rules=(key("pedido_id"),)),
-    "items_pedido_historico": Table(_LINE, rules=(key("item_id"),)),
+    "pedidos_historico": Table(_ORDER, rules=(key("pedido_id"), references("cliente_id", "clientes", cascades=True))),
+    "items_pedido_historico": Table(
+        _LINE, rules=(key("item_id"), references("pedido_id", "pedidos_historico", cascades=True))
+    ),
 }

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, replace
+from functools import cached_property
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,7 @@ class Shop:
         self._declared = TABLES | {table: Table.from_dict(entry) for table, entry in manifest["tables"].items()}
 
     def __contains__(self, name: str) -> bool:
-        return name in self._paths if self.version else f"{name}.parquet" in self.folder
+        return name in (self._paths if self.version else self._exported)
 
     def __iter__(self) -> Iterator[str]:
         return (name for name in list(self._declared) if name in self)
@@ -59,6 +60,10 @@ class Shop:
         # Spark moves partition columns to the end.
         return rows if rows.columns == list(table.columns) else rows.select(*table.columns)
 
+    @cached_property
+    def _exported(self) -> set[str]:
+        return {name for name in TABLES if f"{name}.parquet" in self.folder}
+
     def get(self, name: str) -> DataFrame:
         """Like ``shop[name]``, but a declared table that no job has written yet is simply empty."""
         return self[name] if name in self else self.declared(name).empty(self.spark)
@@ -117,13 +122,13 @@ class Revision(Shop):
         """A path inside this version that nothing has written to."""
         return f"{self.folder.uri}/v{self.version}/{name}-{uuid.uuid4().hex[:12]}"
 
-    def replace(
-        self, name: str, rows: DataFrame, *, partition_by: Sequence[str] = (), declared: Table | None = None
-    ) -> None:
+    def replace(self, name: str, rows: DataFrame, *, declared: Table | None = None) -> None:
         """Make ``rows`` the whole table. It keeps its rules and defaults unless ``declared`` gives others."""
-        table = declared or self._declared.get(name, Table({}))
-        self._declared[name] = replace(table, columns=dict(rows.dtypes))
-        self._paths[name] = [self._write(name, rows.write.partitionBy(*partition_by).parquet)]
+        self._write(name, declared or self._declared.get(name, Table({})), rows, rows.write.parquet)
+
+    def derive(self, name: str, rows: DataFrame, *, source: str, partition_by: Sequence[str] = ()) -> None:
+        """Store a copy or an index of the table ``source``. It is dropped as soon as that table changes."""
+        self._write(name, Table({}, source=source), rows, rows.write.partitionBy(*partition_by).parquet)
 
     def replace_bucketed(self, name: str, rows: DataFrame, key: str, buckets: int) -> str:
         """Make ``rows`` the whole table, bucketed by ``key``; return its name in the session's catalog.
@@ -132,24 +137,30 @@ class Revision(Shop):
         """
         catalog_name = f"{name}_by_{key}_{uuid.uuid4().hex[:12]}"
         writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-        self._declared[name] = replace(self.declared(name), columns=dict(rows.dtypes))
-        self._paths[name] = [self._write(name, lambda path: writer.saveAsTable(catalog_name, "parquet", path=path))]
+        self._write(
+            name, self.declared(name), rows, lambda path: writer.saveAsTable(catalog_name, "parquet", path=path)
+        )
         return catalog_name
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a declared table without rewriting it. Omitted columns take their defaults."""
         rows = self.declared(name).conform(rows)
-        self._declared[name] = replace(self.declared(name), columns=dict(rows.dtypes))
-        self._paths[name] = [*self._paths.get(name, []), self._write(name, rows.write.parquet)]
+        self._write(name, self.declared(name), rows, rows.write.parquet, kept=self._paths.get(name, ()))
 
     def drop(self, name: str) -> None:
-        """Leave a table out of this version. Earlier versions keep it."""
-        self._paths.pop(name, None)
+        """Leave a table, with its copies and indexes, out of this version. Earlier versions keep them."""
+        self._paths = {
+            table: paths for table, paths in self._paths.items() if name not in (table, self._declared[table].source)
+        }
 
-    def _write(self, name: str, save: Callable[[str], None]) -> str:
+    def _write(
+        self, name: str, declared: Table, rows: DataFrame, save: Callable[[str], None], kept: Sequence[str] = ()
+    ) -> None:
         path = self.new_path(name)
+        self.drop(name)
+        self._declared[name] = replace(declared, columns=dict(rows.dtypes))
+        self._paths[name] = [*kept, path]
         self._writes.append((name, self._writers.submit(inheritable_thread_target(self.spark)(save), path)))
-        return path
 
     def _publish(self) -> None:
         for _, write in self._writes:

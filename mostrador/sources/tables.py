@@ -9,7 +9,6 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -62,17 +61,21 @@ def references(column: str, parent: str, cascades: bool = False) -> Rule:
 
 @dataclass(frozen=True)
 class Table:
-    """Column names with SQL types, the rules rows must keep, and SQL defaults for omitted columns."""
+    """Column names with SQL types, the rules rows must keep, and SQL defaults for omitted columns.
+
+    A copy or an index names its ``source`` table, and is dropped when that changes.
+    """
 
     columns: Mapping[str, str]
     rules: tuple[Rule, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
+    source: str | None = None
 
     @classmethod
     def from_dict(cls, described: Mapping) -> Table:
         """The inverse of ``dataclasses.asdict``, also after a trip through JSON."""
         rules = tuple(Rule(**{**rule, "unique_on": tuple(rule["unique_on"])}) for rule in described["rules"])
-        return cls(described["columns"], rules, described["defaults"])
+        return cls(described["columns"], rules, described["defaults"], described["source"])
 
     @property
     def id_column(self) -> str:

@@ -1,16 +1,11 @@
-"""Streams of write requests, where order matters and a request may arrive any time after it was issued.
-
-A late request can overturn decisions made since, so requests are kept in a journal, and each batch decides
-anew the history of just the orders or products that it touches.
-"""
+"""Streams of write requests, whose effect depends on the order in which they were issued."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.functions.logic import first_reason, or_zero
-from mostrador.operators.dml import new_rows
+from mostrador.functions.logic import first_reason
 from mostrador.operators.joins import lookup
 from mostrador.operators.ledger import allocate_stock
 from mostrador.plans import audit
@@ -18,81 +13,90 @@ from mostrador.plans.requests.lines import malformed_line, with_references
 from mostrador.plans.requests.orders import APPLIED, trace_edits
 from mostrador.session import checkpoint
 from mostrador.sources import feed
-from mostrador.sources.feed import ISSUE_ORDER
 from mostrador.sources.shop import Revision, Shop
+from mostrador.streaming import journal
+from mostrador.streaming.journal import KeyedState
 from mostrador.streaming.runner import catch_up
 
-EDIT_JOURNAL, EDITED_ORDERS, EDIT_LOG = "ediciones", "pedidos_editados", "ediciones_log"
-LINE_JOURNAL, INVALID_LINES, STOCK_LEVELS = "lineas_nuevas", "lineas_rechazadas", "existencias"
+EDITED_ORDERS = KeyedState(
+    journal="ediciones",
+    table="pedidos_editados",
+    key="pedido_id",
+    state=("estado", "total"),
+    counters=("applied", "refused", "logged"),
+)
+EDIT_LOG = "ediciones_log"
+
+STOCK_LEVELS = KeyedState(
+    journal="lineas_nuevas",
+    table="existencias",
+    key="producto_id",
+    state=("stock",),
+    counters=("accepted", "refused", "units_taken"),
+)
+INVALID_LINES = "lineas_rechazadas"
 
 
 def stream_order_audit(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep the edited orders' state and total, and the log of their changes, current from the stream of edits."""
+    """Keep the edited orders' state and total, and the log of their changes, current from the stream of edits.
+
+    The rules are those of ``audit_order_updates``. A late edit also corrects the log entries that follow it.
+    """
     shop = Shop(spark, data_dir)
 
     def update(requests: DataFrame, stored: Revision) -> None:
-        arrivals = _record(stored, EDIT_JOURNAL, feed.of_kind(requests, "editar_pedido"))
-        touched = arrivals.select("pedido_id").distinct()
-        history = lookup(stored[EDIT_JOURNAL], touched, "pedido_id", "left_semi")
-        decided = checkpoint(trace_edits(history, shop["pedidos"]).where("outcome != 'not_found'"))
-        applied, position = F.col("outcome") == APPLIED, F.struct(*ISSUE_ORDER)
-        orders = decided.groupBy("pedido_id").agg(
-            F.max_by("estado_nuevo", position).alias("estado"),
-            F.max_by("total_nuevo", position).alias("total"),
-            F.count_if(applied).alias("applied"),
-            F.count_if(~applied).alias("refused"),
-            F.count_if(audit.worth_logging()).alias("logged"),
-        )
-        entries = decided.where(audit.worth_logging()).select(
-            "solicitud_id", "pedido_id", *audit.CHANGE_COLUMNS, F.col("emitida_en").alias("modificado_en")
+        arrivals = journal.record(stored, EDITED_ORDERS.journal, feed.of_kind(requests, "editar_pedido"))
+        points = EDITED_ORDERS.restart_points(stored, arrivals, shop["pedidos"])
+        edits = EDITED_ORDERS.history(stored, points).withColumn("stored", F.struct("start.estado", "start.total"))
+        decided = checkpoint(trace_edits(edits))
+        _rewrite_log(stored, decided, points)
+        applied = F.col("outcome") == APPLIED
+        after = dict(estado=F.col("estado_nuevo"), total=F.col("total_nuevo"))
+        EDITED_ORDERS.store(
+            stored, decided, dict(after, applied=applied, refused=~applied, logged=audit.worth_logging())
         )
-        _replace_keys(stored, EDITED_ORDERS, orders, touched)
-        _replace_keys(stored, EDIT_LOG, entries, touched)
 
-    return catch_up("order_audit", shop, "solicitudes", update, out_dir, files_per_batch)[EDITED_ORDERS]
+    stored = catch_up("order_audit", shop, "solicitudes", update, out_dir, files_per_batch)
+    return stored[EDITED_ORDERS.table].drop("settled")
 
 
 def stream_stock_levels(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep product stock current from the stream of new order lines, refusing lines that exceed what is left."""
+    """Keep product stock current from the stream of new order lines, refusing lines that exceed what is left.
+
+    Lines that are malformed or name an unknown order or product are set aside in ``lineas_rechazadas``.
+    """
     shop = Shop(spark, data_dir)
+    products = shop["productos"].withColumn("stock", F.col("stock").cast("bigint"))
 
     def update(requests: DataFrame, stored: Revision) -> None:
         refusal = first_reason(bad_value=malformed_line(), unknown_reference=F.col("orphan"))
         judged = with_references(feed.of_kind(requests, "insertar_item"), shop).withColumn("outcome", refusal)
         judged = checkpoint(judged.drop("stock", "orphan"))
-        _record(stored, INVALID_LINES, judged.where("outcome IS NOT NULL"))
-        arrivals = _record(stored, LINE_JOURNAL, judged.where("outcome IS NULL").drop("outcome"))
-        touched = arrivals.select("producto_id").distinct()
-        opening = shop["productos"].select("producto_id", "stock").join(touched, "producto_id", "left_semi")
-        decided = allocate_stock(lookup(stored[LINE_JOURNAL], opening, "producto_id", "inner"), F.lit(True), ISSUE_ORDER)
+        arrivals = journal.record(stored, STOCK_LEVELS.journal, judged.where("outcome IS NULL").drop("outcome"))
+        points = STOCK_LEVELS.restart_points(stored, arrivals, products)
+        lines = STOCK_LEVELS.history(stored, points).withColumn("stock", F.col("start.stock"))
         served = F.col("served")
-        levels = decided.groupBy("producto_id", F.col("stock").cast("bigint").alias("stock_before")).agg(
-            F.count_if(served).alias("accepted"),
-            F.count_if(~served).alias("refused"),
-            or_zero(F.sum(F.when(served, F.col("cantidad")))).alias("units_taken"),
-        )
-        levels = levels.withColumn("stock_after", F.col("stock_before") - F.col("units_taken"))
-        _replace_keys(stored, STOCK_LEVELS, levels, touched)
-
-    return catch_up("stock_levels", shop, "solicitudes", update, out_dir, files_per_batch)[STOCK_LEVELS]
-
-
-def _record(stored: Revision, journal: str, requests: DataFrame) -> DataFrame:
-    """Append to ``journal`` the requests that no earlier batch delivered, and return them."""
-    if journal not in stored:
-        stored.replace(journal, requests)
-        return stored[journal]
-    arrivals = checkpoint(new_rows(stored[journal], requests, ["solicitud_id"]))
-    stored.append(journal, arrivals)
-    return arrivals
-
-
-def _replace_keys(stored: Revision, table: str, rows: DataFrame, keys: DataFrame) -> None:
-    """Swap the stored rows of these keys for ``rows``."""
-    if table in stored:
-        rows = rows.unionByName(lookup(stored[table], keys, keys.columns, "left_anti"))
-    stored.replace(table, rows)
+        counts = dict(accepted=served, refused=~served, units_taken=F.when(served, F.col("cantidad")))
+        decided = allocate_stock(lines, F.lit(True), feed.ISSUE_ORDER)
+        STOCK_LEVELS.store(stored, decided, dict(counts, stock=F.col("stock_left")))
+        journal.record(stored, INVALID_LINES, judged.where("outcome IS NOT NULL"))
+
+    levels = catch_up("stock_levels", shop, "solicitudes", update, out_dir, files_per_batch)[STOCK_LEVELS.table]
+    return levels.selectExpr(
+        "producto_id", "stock + units_taken AS stock_before", *STOCK_LEVELS.counters, "stock AS stock_after"
+    )
+
+
+def _rewrite_log(stored: Revision, decided: DataFrame, points: DataFrame) -> None:
+    """Swap the log entries of the reopened part of each order's history for the newly decided ones."""
+    entries = decided.where(audit.worth_logging()).select(
+        "solicitud_id", "pedido_id", *audit.CHANGE_COLUMNS, F.col("emitida_en").alias("modificado_en")
+    )
+    if EDIT_LOG in stored:
+        final = F.col("start").isNull() | ~journal.reopened("modificado_en")
+        entries = entries.union(lookup(stored[EDIT_LOG], points, "pedido_id").where(final).select(*entries.columns))
+    stored.replace(EDIT_LOG, entries)

@@ -20,10 +20,6 @@ DAILY_SALES = "ventas_por_categoria"
 LEGACY_CUSTOMERS = "clientes_migrados"
 
 
-def _with_stored(rows: DataFrame, stored: Shop, table: str) -> DataFrame:
-    return rows.unionByName(stored[table]) if table in stored else rows
-
-
 def stream_category_sales(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -35,7 +31,9 @@ def stream_category_sales(
 
     def update(lines: DataFrame, stored: Revision) -> None:
         placed = lookup(lookup(lines, orders, "pedido_id", "inner"), products, "producto_id", "inner")
-        sales = _with_stored(line_totals(placed, *key), stored, DAILY_SALES)
+        sales = line_totals(placed, *key)
+        if DAILY_SALES in stored:
+            sales = sales.unionByName(stored[DAILY_SALES])
         stored.replace(DAILY_SALES, sales.groupBy(*key).agg(*summed_line_totals()))
 
     return catch_up("category_sales", shop, "items_pedido", update, out_dir, files_per_batch)[DAILY_SALES]
@@ -47,7 +45,9 @@ def stream_legacy_customers(
     """Keep one customer per email current while wide orders arrive; a back-dated order takes over the details."""
 
     def update(wide_orders: DataFrame, stored: Revision) -> None:
-        arrivals = extraction.buyer_details(wide_orders).withColumns({"orders": F.lit(1), "latest": F.col("fecha_pedido")})
+        arrivals = extraction.buyer_details(wide_orders).withColumns(
+            {"orders": F.lit(1), "latest": F.col("fecha_pedido")}
+        )
         figures = F.sum("orders").alias("order_count"), F.max("latest").alias("ultimo_pedido")
         if LEGACY_CUSTOMERS in stored:
             known = stored[LEGACY_CUSTOMERS].withColumnsRenamed({"order_count": "orders", "ultimo_pedido": "latest"})

@@ -33,14 +33,16 @@ def catch_up(
     stopped before noting it as done, and the number then tells whether it has to be applied or skipped.
     """
     spark, folder = shop.spark, output_folder(shop.spark, out_dir)
-    progress = f"{name}_batch"
+    progress, sources = f"{name}_batch", f"{name}_paths"
+    if not set(Shop(spark, folder).notes.get(sources, ())) <= set(shop.paths(table)):
+        raise ValueError(f"{table} was rewritten since the last run, so its rows would count again. Use a new out_dir.")
 
     def apply(batch: DataFrame, number: int) -> None:
         stored = Shop(spark, folder)
         if progress not in stored.notes or stored.notes[progress] < number:
             with stored.revise(folder) as revision:
                 update(batch, revision)
-                revision.notes[progress] = number
+                revision.notes |= {progress: number, sources: shop.paths(table)}
 
     writer = read_stream(shop, table, files_per_batch).writeStream.foreachBatch(apply)
     writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/_streams/{name}").awaitTermination()

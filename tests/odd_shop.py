@@ -54,7 +54,20 @@ JSON_KEYS = (
     "ram_gb cpu screen_inch resolution panel_type refresh_hz ports ports dpi wireless vram_gb tdp_watts tipo "
     "switch_type backlit pages_per_min color_print capacity_gb Wireless rev.placa garant\\u00eda"
 ).split() + ["uso previsto", ""]
-NOT_OBJECTS = [None, "", "null", "[]", "7", '"x"', '[{"dpi":1}]', '{"dpi":', '{"dpi":1} x', "{}{}", "{'dpi':1}", '{"dpi":NaN}']
+NOT_OBJECTS = [
+    None,
+    "",
+    "null",
+    "[]",
+    "7",
+    '"x"',
+    '[{"dpi":1}]',
+    '{"dpi":',
+    '{"dpi":1} x',
+    "{}{}",
+    "{'dpi':1}",
+    '{"dpi":NaN}',
+]
 
 
 class _Maker(random.Random):
@@ -73,7 +86,9 @@ class _Maker(random.Random):
         return Decimal(self.choice(extremes)) if extremes and self.random() < 0.2 else usual
 
     def moment(self):
-        on_an_edge = self.pick(datetime(2025, 10, 3), datetime(2025, 12, 2), datetime(2025, 12, 2, 12), datetime(2025, 9, 7))
+        on_an_edge = self.pick(
+            datetime(2025, 10, 3), datetime(2025, 12, 2), datetime(2025, 12, 2, 12), datetime(2025, 9, 7)
+        )
         anywhere = datetime(2026, 1, 5) - timedelta(microseconds=self.randrange(200 * 86400 * 10**6))
         return self.maybe(self.pick(on_an_edge, anywhere, anywhere))
 
@@ -118,13 +133,22 @@ class _Maker(random.Random):
         product = self.product(document_id)
         price = self.pick(*[float(product["precio"])] * 6, 20.0, None, float("nan"), float("inf"), float("-inf"))
         category = self.pick(*CATEGORIES, *CATEGORIES[:3] * 3, "laptops ", "Otros", None)
-        return dict(product, _id=document_id, nombre=self.maybe(product["nombre"]), precio=price, categoria=category, specs=self.specs())
+        return dict(
+            product,
+            _id=document_id,
+            nombre=self.maybe(product["nombre"]),
+            precio=price,
+            categoria=category,
+            specs=self.specs(),
+        )
 
     def wide_order(self, order_id):
         order = dict(
             cliente_nombre=self.choice(PEOPLE),
             cliente_email=self.pick(EMAILS[50], self.choice(EMAILS), self.choice(EMAILS)),
-            cliente_telefono=self.pick(f"555 0{self.randrange(150):03}", f"tel. (555)0{self.randrange(150):03}" + " " * 9, "555", "n/d"),
+            cliente_telefono=self.pick(
+                f"555 0{self.randrange(150):03}", f"tel. (555)0{self.randrange(150):03}" + " " * 9, "555", "n/d"
+            ),
             cliente_direccion=self.pick("Calle 1", "calle 1", "Calle 2"),
             cliente_ciudad=self.pick("Altamar", "Río Seco"),
             cliente_codigo_postal=self.pick("01000", "", None, "0" * 11),
@@ -135,11 +159,15 @@ class _Maker(random.Random):
             order[f"producto{slot}_nombre"] = self.product_name()
             order[f"producto{slot}_precio"] = self.money("0", "-1", "99999999.99")
             order[f"producto{slot}_cantidad"] = self.pick(1, 1, 2, 2, 3, 4, 5, 0, INT_MAX)
-        return {name: self.maybe(value) for name, value in order.items()} | dict(pedido_id=order_id, fecha_pedido=self.moment())
+        return {name: self.maybe(value) for name, value in order.items()} | dict(
+            pedido_id=order_id, fecha_pedido=self.moment()
+        )
 
     def request(self, request_id):
         frequent = ["agregar_item"] * 5 + ["insertar_item", "transferir", "precio", "editar_pedido", "estado"] * 3
-        kind = self.choice([*frequent * 5, *["doc_actualizar"] * 8, *["doc_insertar", "doc_borrar", "cancelar"] * 3, *REQUEST_FIELDS])
+        kind = self.choice(
+            [*frequent * 5, *["doc_actualizar"] * 8, *["doc_insertar", "doc_borrar", "cancelar"] * 3, *REQUEST_FIELDS]
+        )
         # Deletions spare the hot rows, so that those stay busy to the end.
         choose = (lambda ids: self.choice([*ids[1:], 777])) if kind.startswith("borrar") else self.reference
         values = dict(
@@ -157,7 +185,9 @@ class _Maker(random.Random):
         )
         issued = datetime(2026, 1, 1) + timedelta(hours=self.randrange(300))
         filled = {name: self.maybe(values[name]) for name in REQUEST_FIELDS[kind]}
-        return dict(filled, solicitud_id=request_id, tipo=kind, emitida_en=issued, recibida_en=issued + timedelta(days=1))
+        return dict(
+            filled, solicitud_id=request_id, tipo=kind, emitida_en=issued, recibida_en=issued + timedelta(days=1)
+        )
 
     def with_repeats(self, rows):
         rows = rows + self.sample(rows, len(rows) // 10)
@@ -182,7 +212,9 @@ def tables(seed=7):
     ]
     orders[0] |= dict(cliente_id=1, estado="pendiente", fecha_pedido=datetime(2025, 12, 24))
     in_sync = [
-        dict(product, _id=product["producto_id"], precio=float(product["precio"]) + 0.004, categoria="Otros", specs="{}")
+        dict(
+            product, _id=product["producto_id"], precio=float(product["precio"]) + 0.004, categoria="Otros", specs="{}"
+        )
         for product in products[120:150]
     ]
     wide_orders = [make.wide_order(order_id) for order_id in range(1, 300)]
@@ -190,7 +222,13 @@ def tables(seed=7):
     return dict(
         categorias=[dict(categoria_id=number, nombre=name) for number, name in enumerate(CATEGORIES, start=1)],
         clientes=[
-            dict(cliente_id=customer_id, nombre=make.choice(PEOPLE), email=email, telefono=make.pick(None, "555", "5" * 31), fecha_registro=make.moment())
+            dict(
+                cliente_id=customer_id,
+                nombre=make.choice(PEOPLE),
+                email=email,
+                telefono=make.pick(None, "555", "5" * 31),
+                fecha_registro=make.moment(),
+            )
             for customer_id, email in zip(CUSTOMERS, ["BUYER1@example.com", "Ñ@example.com", *EMAILS])
         ],
         direcciones=[
@@ -212,8 +250,10 @@ def tables(seed=7):
             for product_id in [*PRODUCTS[:-5], 777]
             for name in make.sample(attribute_names, 6)
         ],
-        catalogo=[make.document(document_id) for document_id in [*PRODUCTS[:80], *range(700, 778), *range(900, 1100)]] + in_sync,
-        pedidos_completos=wide_orders + [dict(order, pedido_id=BIG + order["pedido_id"]) for order in wide_orders[::30]],
+        catalogo=[*map(make.document, [*PRODUCTS[:80], *range(700, 778), *range(900, 1100)]), *in_sync],
+        pedidos_completos=wide_orders + [
+            dict(order, pedido_id=BIG + order["pedido_id"]) for order in wide_orders[::30]
+        ],
         productos_bad=[
             {name: make.maybe(value) for name, value in make.product(0).items()}
             | dict(producto_id=product_id, categoria_nombre=make.pick(*CATEGORIES, "laptops", "", "😀", "～", None))

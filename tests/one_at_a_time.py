@@ -63,9 +63,14 @@ def change_order_states(tables):
             outcome, before, after = "not_found", None, None
         else:
             before = order["estado"]
-            outcome = "order_cancelled" if before == "cancelado" else "applied" if request["estado"] in STATES else "bad_state"
+            if before == "cancelado":
+                outcome = "order_cancelled"
+            else:
+                outcome = "applied" if request["estado"] in STATES else "bad_state"
             after = order["estado"] = request["estado"] if outcome == "applied" else before
-        yield dict(pick(request, "solicitud_id", "pedido_id"), outcome=outcome, estado_anterior=before, estado_nuevo=after)
+        yield dict(
+            pick(request, "solicitud_id", "pedido_id"), outcome=outcome, estado_anterior=before, estado_nuevo=after
+        )
 
 
 def edit(order, request, log):
@@ -92,7 +97,12 @@ def stream_order_audit(tables):
         if (key := request["pedido_id"]) in orders:
             verdicts[key][edit(orders[key], request, logs[key])] += 1
     for key, counts in verdicts.items():
-        yield dict(pick(orders[key], "pedido_id", "estado", "total"), applied=counts[True], refused=counts[False], logged=len(logs[key]))
+        yield dict(
+            pick(orders[key], "pedido_id", "estado", "total"),
+            applied=counts[True],
+            refused=counts[False],
+            logged=len(logs[key]),
+        )
 
 
 def new_line(request, price):
@@ -106,7 +116,9 @@ def add_order_items(tables):
     for line in tables["items_pedido"]:
         sums[line["pedido_id"]] += line["subtotal"]
     for request in in_order(tables, "agregar_item"):
-        order, product, units = orders.get(request["pedido_id"]), products.get(request["producto_id"]), request["cantidad"]
+        order, product, units = orders.get(request["pedido_id"]), products.get(
+            request["producto_id"]
+        ), request["cantidad"]
         row = dict(pick(request, "solicitud_id", "pedido_id", "producto_id"))
         row |= dict.fromkeys(["precio_unitario", "subtotal", "stock_after", "total_after"])
         if not order:
@@ -133,9 +145,10 @@ def insert_items_checked(tables):
     orders, products = tables.by_id("pedidos"), tables.by_id("productos")
     for request in in_order(tables, "insertar_item"):
         product, units = products.get(request["producto_id"]), request["cantidad"]
+        ids = request["pedido_id"], request["producto_id"]
         if product and units is not None and lacks(product, units):
             outcome = "no_stock"
-        elif None in (request["pedido_id"], request["producto_id"]) or not positive(units) or not not_negative(request["importe"]):
+        elif None in ids or not positive(units) or not not_negative(request["importe"]):
             outcome = "bad_value"
         elif not product or request["pedido_id"] not in orders:
             outcome = "unknown_reference"
@@ -143,7 +156,9 @@ def insert_items_checked(tables):
             outcome = "inserted"
             tables["items_pedido"].append(new_line(request, request["importe"]))
             move(product, -units)
-        yield dict(pick(request, "solicitud_id", "producto_id"), outcome=outcome, stock_after=product and product["stock"])
+        yield dict(
+            pick(request, "solicitud_id", "producto_id"), outcome=outcome, stock_after=product and product["stock"]
+        )
 
 
 def stream_stock_levels(tables):
@@ -152,7 +167,9 @@ def stream_stock_levels(tables):
         key, units = request["producto_id"], request["cantidad"]
         if request["pedido_id"] in orders and key in products and positive(units) and not_negative(request["importe"]):
             product = products[key]
-            level = levels.setdefault(key, dict(producto_id=key, stock_before=product["stock"], accepted=0, refused=0, units_taken=0))
+            level = levels.setdefault(
+                key, dict(producto_id=key, stock_before=product["stock"], accepted=0, refused=0, units_taken=0)
+            )
             if lacks(product, units):
                 level["refused"] += 1
             else:
@@ -216,7 +233,10 @@ class Replay:
             self._attach(item_id, line)
 
     def run(self, kinds):
-        return {request["solicitud_id"]: bool(getattr(self, request["tipo"])(request)) for request in in_order(self.tables, *kinds)}
+        return {
+            request["solicitud_id"]: bool(getattr(self, request["tipo"])(request))
+            for request in in_order(self.tables, *kinds)
+        }
 
     def final_tables(self):
         return dict(
@@ -224,7 +244,9 @@ class Replay:
             direcciones=[row for row in self.tables["direcciones"] if row["cliente_id"] not in self.erased],
             pedidos=self.orders.values(),
             productos=self.products.values(),
-            producto_atributos=[row for row in self.tables["producto_atributos"] if row["producto_id"] not in self.retired],
+            producto_atributos=[
+                row for row in self.tables["producto_atributos"] if row["producto_id"] not in self.retired
+            ],
             items_pedido=[line for lines in self.lines_of.values() for line in lines.values()],
             pedidos_log=self.log,
         )
@@ -257,7 +279,8 @@ class Replay:
 
     def estado(self, request):
         order = self.orders.get(request["pedido_id"])
-        if order and order["cliente_id"] in self.customers and order["estado"] != "cancelado" and request["estado"] in STATES:
+        found = order and order["cliente_id"] in self.customers
+        if found and order["estado"] != "cancelado" and request["estado"] in STATES:
             set_order(order, request, self.log, estado=request["estado"])
             return True
 
@@ -274,11 +297,15 @@ class Replay:
 
     def agregar_item(self, request):
         order, product = self.orders.get(request["pedido_id"]), self.products.get(request["producto_id"])
-        return order and order["estado"] in OPEN and product and product["activo"] and self._sell(request, product, product["precio"])
+        return order and order["estado"] in OPEN and product and product["activo"] and self._sell(
+            request, product, product["precio"]
+        )
 
     def insertar_item(self, request):
         product, price = self.products.get(request["producto_id"]), request["importe"]
-        return request["pedido_id"] in self.orders and product and not_negative(price) and self._sell(request, product, price)
+        return request["pedido_id"] in self.orders and product and not_negative(price) and self._sell(
+            request, product, price
+        )
 
     def quitar_item(self, request):
         line = self.stored_lines.get(request["item_id"])

@@ -92,6 +92,13 @@ def grouped(rows, name):
     return groups
 
 
+def find_documents(tables):
+    for doc in documents(tables):
+        if doc["categoria"] == "Laptops":
+            shown = {key: value for key, value in doc["spec"].items() if key == "ram_gb"}
+            yield dict(pick(doc, "_id", "nombre", "categoria", "precio"), specs=compact(shown))
+
+
 def catalog_spec_search(tables):
     for doc in documents(tables):
         values = defaultdict(list, {key: entries(value) for key, value in doc["spec"].items()})
@@ -99,11 +106,15 @@ def catalog_spec_search(tables):
         found = dict(
             under_200=doc["activo"] and priced(doc) and doc["precio"] < 200,
             big_laptops=doc["categoria"] == "Laptops" and doc["activo"] and max(memory, default=0) >= 32,
-            ips_4k=doc["categoria"] == "Monitores" and "3840x2160" in values["resolution"] and "IPS" in values["panel_type"],
+            ips_4k=doc["categoria"] == "Monitores"
+            and "3840x2160" in values["resolution"]
+            and "IPS" in values["panel_type"],
             usb_c="USB-C" in values["ports"],
             wireless=doc["activo"] and any(value is True for value in values["wireless"]),
         )
-        yield from (dict(pick(doc, "_id", "nombre", "categoria", "precio"), search_name=name) for name in found if found[name])
+        yield from (
+            dict(pick(doc, "_id", "nombre", "categoria", "precio"), search_name=name) for name in found if found[name]
+        )
 
 
 def page_of(doc):
@@ -144,7 +155,12 @@ def catalog_discounted_laptops(tables):
     laptops = [doc for doc in documents(tables) if doc["categoria"] == "Laptops" and doc["activo"] and priced(doc)]
     for place, doc in enumerate(sorted(laptops, key=lambda doc: (doc["precio"], doc["_id"]))[:3], start=1):
         memory = typed(doc["spec"].get("ram_gb"), "double")
-        yield dict(pick(doc, "_id", "nombre", "precio"), place=place, precio_con_10pct=cents(doc["precio"] * 0.9), ram_gb=memory)
+        yield dict(
+            pick(doc, "_id", "nombre", "precio"),
+            place=place,
+            precio_con_10pct=cents(doc["precio"] * 0.9),
+            ram_gb=memory,
+        )
 
 
 def catalog_port_counts(tables):
@@ -172,7 +188,14 @@ def catalog_shape_profile(tables):
         counts = Counter((key, json_type(value)) for doc in docs for key, value in doc["spec"].items())
         types = Counter(key for key, kind in counts if kind != "null")
         for (key, kind), count in counts.items():
-            yield dict(categoria=category, spec_key=key, json_type=kind, document_count=count, share=count / len(docs), mixed=types[key] > 1)
+            yield dict(
+                categoria=category,
+                spec_key=key,
+                json_type=kind,
+                document_count=count,
+                share=count / len(docs),
+                mixed=types[key] > 1,
+            )
 
 
 def sales_by_spec(tables):
@@ -193,7 +216,10 @@ def sales_by_spec(tables):
 
 
 def spec_summary(doc):
-    printed = {key: str(value) if value is None or isinstance(value, bool) else as_text(value) for key, value in doc["spec"].items()}
+    printed = {
+        key: str(value) if value is None or isinstance(value, bool) else as_text(value)
+        for key, value in doc["spec"].items()
+    }
     template = {
         "Laptops": '{ram_gb}GB RAM · {cpu} · {screen_inch}"',
         "Monitores": "{resolution} · {panel_type} · {refresh_hz}Hz",
@@ -209,7 +235,8 @@ def receipt_orders(tables):
     """(order, customer, lines) for every order that has a receipt."""
     customers, lines = tables.by_id("clientes"), grouped(tables["items_pedido"], "pedido_id")
     for order in tables["pedidos"]:
-        if order["estado"] in ("enviado", "entregado") and order["cliente_id"] in customers and 2 <= len(lines[order["pedido_id"]]) <= 4:
+        sent = order["estado"] in ("enviado", "entregado")
+        if sent and order["cliente_id"] in customers and 2 <= len(lines[order["pedido_id"]]) <= 4:
             yield order, customers[order["cliente_id"]], lines[order["pedido_id"]]
 
 
@@ -247,7 +274,11 @@ def catalog_load(tables):
 def catalog_set_backlit(tables):
     for doc in documents(tables):
         if doc["categoria"] == "Periféricos" and "switch_type" in doc["spec"]:
-            yield dict(described(doc["spec"] | {"backlit": True}), _id=doc["_id"], modified=doc["spec"].get("backlit") is not True)
+            yield dict(
+                described(doc["spec"] | {"backlit": True}),
+                _id=doc["_id"],
+                modified=doc["spec"].get("backlit") is not True,
+            )
 
 
 def catalog_apply_changes(tables):
@@ -258,7 +289,9 @@ def catalog_apply_changes(tables):
         applies = (key in catalogue) != (kind == "doc_insertar")
         applied[key] += applies
         if applies and kind == "doc_insertar":
-            catalogue[key] = dict(pick(request, "nombre", "categoria"), precio=price, stock=units, spec=specs_of(request["specs"]))
+            catalogue[key] = dict(
+                pick(request, "nombre", "categoria"), precio=price, stock=units, spec=specs_of(request["specs"])
+            )
         elif applies and kind == "doc_borrar":
             del catalogue[key]
         elif applies:
@@ -286,7 +319,9 @@ def catalog_to_spec_columns(tables):
         values = {name: typed(spec.get(name), sql_type) for name, sql_type in SPEC_COLUMNS.items()}
         if isinstance(spec.get("ports"), list) and set(map(json_type, spec["ports"])) == {"string"}:
             values["ports"] = ", ".join(spec["ports"])
-        yield dict(values, _id=doc["_id"], left_over=sum(spec[key] is not None and values.get(key) is None for key in spec))
+        yield dict(
+            values, _id=doc["_id"], left_over=sum(spec[key] is not None and values.get(key) is None for key in spec)
+        )
 
 
 def category_spec_tables(tables):
@@ -295,7 +330,11 @@ def category_spec_tables(tables):
         "Monitores": ("monitores", None, dict(resolution="string", refresh_hz="int")),
         "Periféricos": ("ratones", "dpi", dict(dpi="int", wireless="boolean")),
         "Componentes": ("gpus", "vram_gb", dict(vram_gb="int", tdp_watts="int")),
-        "Impresión": ("impresoras", "pages_per_min", dict(pages_per_min="int", color_print="boolean", cartridge_type="string")),
+        "Impresión": (
+            "impresoras",
+            "pages_per_min",
+            dict(pages_per_min="int", color_print="boolean", cartridge_type="string"),
+        ),
     }
     blank = dict({key: None for _, _, types in kinds.values() for key in types}, spec_table=None)
     found = {}
@@ -304,7 +343,10 @@ def category_spec_tables(tables):
         if marker is None or marker in doc["spec"]:
             found[doc["_id"]] = dict({key: typed(doc["spec"].get(key), types[key]) for key in types}, spec_table=name)
     cheap = (product for product in tables["productos"] if product["precio"] < 300)
-    return [pick(product, "producto_id", "nombre", "precio") | blank | found.get(product["producto_id"], {}) for product in cheap]
+    return [
+        pick(product, "producto_id", "nombre", "precio") | blank | found.get(product["producto_id"], {})
+        for product in cheap
+    ]
 
 
 def consolidate_product_specs(tables):
@@ -312,7 +354,9 @@ def consolidate_product_specs(tables):
     for product in tables["productos"]:
         attributes = {row["atributo"]: row["valor"] for row in rows[product["producto_id"]]}
         filled = {name: product[name] for name in SPEC_COLUMNS if product[name] is not None}
-        columns = {name: value if isinstance(value, str | bool) else Number(str(value)) for name, value in filled.items()}
+        columns = {
+            name: value if isinstance(value, str | bool) else Number(str(value)) for name, value in filled.items()
+        }
         yield dict(
             described(attributes | columns),
             producto_id=product["producto_id"],

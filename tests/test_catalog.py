@@ -9,7 +9,7 @@ import pytest
 from mostrador import Shop
 from mostrador.cli import jobs
 from mostrador.operators.validation import IntegrityError
-from mostrador.plans.catalog import attributes, changes, receipts, shapes
+from mostrador.plans.catalog import attributes, browsing, changes, receipts, shapes
 from mostrador.plans.catalog.export import catalog_export
 from tests import plain_documents
 from tests.helpers import Tables, assert_same_rows, column, records, stored, write_tables
@@ -56,7 +56,10 @@ EXPECTED_FORMS = {
 
 def with_sorted_specs(rows):
     """The key order of a rewritten object is open."""
-    return [dict(row, specs=plain_documents.canonical(plain_documents.load(row["specs"]))) if row.get("specs") else row for row in rows]
+    return [
+        dict(row, specs=plain_documents.canonical(plain_documents.load(row["specs"]))) if row.get("specs") else row
+        for row in rows
+    ]
 
 
 @pytest.mark.parametrize("name", MODELLED)
@@ -78,7 +81,8 @@ def test_export_gives_each_product_the_keys_of_its_form(spark, odd_dir, make_sho
     assert_same_rows(documents, first_run)
     for document, (category, name, form, keys) in zip(documents, cases, strict=True):
         specs = json.loads(document["specs"])
-        assert (document["nombre"], document["precio"], document["forma"], list(specs)) == (name, 19.99, form, keys.split())
+        assert (document["nombre"], document["precio"], document["forma"]) == (name, 19.99, form)
+        assert list(specs) == keys.split()
         assert (document["categoria"] == "Otros") == (category == 99)
         assert None not in specs.values()
         assert specs.get("threads", 0) == 2 * specs.get("cores", 0)
@@ -118,8 +122,14 @@ def test_document_changes_are_published_once(spark, odd_dir, out_dir):
     report = {row["_id"]: row for row in records(changes.catalog_apply_changes(spark, odd_dir, out_dir))}
     assert changes.catalog_apply_changes(spark, out_dir, out_dir).isEmpty()
     written = stored(spark, out_dir, "catalogo")
-    assert_same_rows(*([row for row in rows if row["_id"] not in report] for rows in (written, Tables(odd_dir)["catalogo"])))
-    touched = [row | plain_documents.described(plain_documents.specs_of(row["specs"])) for row in written if row["_id"] in report]
+    assert_same_rows(
+        *([row for row in rows if row["_id"] not in report] for rows in (written, Tables(odd_dir)["catalogo"]))
+    )
+    touched = [
+        row | plain_documents.described(plain_documents.specs_of(row["specs"]))
+        for row in written
+        if row["_id"] in report
+    ]
     present = with_sorted_specs(row for row in report.values() if row["present"])
     assert_same_rows(touched, present, ignore=["descripcion", "activo", "applied", "present"])
 
@@ -127,7 +137,8 @@ def test_document_changes_are_published_once(spark, odd_dir, out_dir):
 def test_spec_tables_hold_known_products_of_any_price(spark, odd_dir, out_dir):
     shapes.category_spec_tables(spark, odd_dir, out_dir)
     tables = Tables(odd_dir)
-    laptops = {row["_id"] for row in tables["catalogo"] if row["categoria"] == "Laptops"} & tables.by_id("productos").keys()
+    known = tables.by_id("productos")
+    laptops = [row["_id"] for row in tables["catalogo"] if row["categoria"] == "Laptops" and row["_id"] in known]
     assert sorted(column(Shop(spark, out_dir)["specs_laptops"], "producto_id")) == sorted(laptops)
 
 
@@ -140,7 +151,13 @@ def test_receipts_can_take_the_catalogue_from_elsewhere(spark, odd_dir, tmp_path
 def test_the_sampled_receipt_depends_on_the_seed_but_not_on_row_order(spark, odd_dir, make_shop):
     tables = Tables(odd_dir)
     eligible = [
-        dict(pedido_id=order["pedido_id"], cliente=customer["nombre"], estado=order["estado"], total=order["total"], line_count=len(lines))
+        dict(
+            pedido_id=order["pedido_id"],
+            cliente=customer["nombre"],
+            estado=order["estado"],
+            total=order["total"],
+            line_count=len(lines),
+        )
         for order, customer, lines in plain_documents.receipt_orders(tables)
     ]
     draws = [records(receipts.sample_receipt_order(spark, odd_dir, seed=seed)) for seed in range(3)]
@@ -160,3 +177,22 @@ def test_backfill_inserts_each_attribute_once(spark, odd_dir, out_dir):
     assert attributes.backfill_component_attributes(spark, out_dir, out_dir).where("inserted").isEmpty()
     expected = Tables(odd_dir)["producto_atributos"] + inserted
     assert_same_rows(stored(spark, out_dir, "producto_atributos"), expected, ignore=["inserted"])
+
+
+def test_finding_documents_by_presence_and_value(spark, make_shop):
+    specs = [
+        '{"ram_gb":16.0,"os":null}',
+        '{"os":"x","ram_gb":[8,16]}',
+        '{"ram_gb":"16","os":"x"}',
+        '{"ram_gb":16}',
+        "{",
+    ]
+    folder = make_shop(
+        catalogo=[dict(_id=number, categoria="Laptops", specs=text) for number, text in enumerate(specs)]
+    )
+
+    def found(**options):
+        return dict(browsing.find_documents(spark, folder, **options).select("_id", "specs").collect())
+
+    assert found(having=["os"], equal_to='{"ram_gb": 16}', keys=["os"]) == {0: '{"os":null}', 1: '{"os":"x"}'}
+    assert found(where="_id IN (1, 4)", keys=[]) == {1: specs[1], 4: "{}"}

@@ -7,6 +7,7 @@ from datetime import datetime
 from decimal import Decimal
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,52 +25,81 @@ def evaluate(spark, values, expression):
 def damaged(source, rng):
     """Deliberately corrupt a made-up JSON text: cut it off, drop a character or slip one in."""
     at = rng.randrange(len(source) + 1)
-    return rng.choice([source[:at], source[:at] + source[at + 1 :], source[:at] + rng.choice('"\\{}[],:0-e.| \n') + source[at:]])
+    return rng.choice(
+        [source[:at], source[:at] + source[at + 1 :], source[:at] + rng.choice('"\\{}[],:0-e.| \n') + source[at:]]
+    )
 
 
 def test_json_is_read_like_the_standard_library_reads_it(spark):
     rng = random.Random(4)
     sound = [row["specs"] for row in odd_shop.tables()["catalogo"] if row["specs"]]
-    tricky = ['{"a":1},{"end":true}]', '1,"end"]', "{1:2}", '{"a":01}', '{"a":"\\x}', '{"a":"x\n}', '{"a":"' + "\\n" * 50_000 + '"}']
+    tricky = [
+        '{"a":1},{"end":true}]',
+        '1,"end"]',
+        "{1:2}",
+        '{"a":01}',
+        '{"a":"\\x}',
+        '{"a":"x\n}',
+        '{"a":"' + "\\n" * 50_000 + '"}',
+    ]
     texts = sound + tricky + [damaged(source, rng) for source in sound * 20]
 
     def expected(source):
         outcome = plain_documents.load_outcome(source)
-        return dict(valid=outcome != "malformed", json=plain_documents.compact(plain_documents.load(source)) if outcome == "loaded" else None)
+        return dict(
+            valid=outcome != "malformed",
+            json=plain_documents.compact(plain_documents.load(source)) if outcome == "loaded" else None,
+        )
 
     def read(source):
         return F.struct(specs.is_json(source).alias("valid"), specs.to_json(specs.parse_object(source)).alias("json"))
 
-    assert [(source, result) for source, result in zip(texts, evaluate(spark, texts, read)) if result != expected(source)] == []
+    results = dict(zip(texts, evaluate(spark, texts, read)))
+    assert {source: result for source, result in results.items() if result != expected(source)} == {}
 
 
 def test_words_lose_case_and_all_marks(spark):
     def plain_words(source):
         kept = [char for char in unicodedata.normalize("NFD", source.lower()) if unicodedata.category(char)[0] != "M"]
-        return ["".join(run) for in_word, run in groupby(kept, lambda char: char.isalpha() or char.isdecimal()) if in_word]
+        return [
+            "".join(run) for in_word, run in groupby(kept, lambda char: char.isalpha() or char.isdecimal()) if in_word
+        ]
 
     sources = ["ÑANDÚ_pingüino", "inalámbrico x²", "İSTANBUL ΟΔΌΣ", "한국어 ٣ ﬁn 😀", "हिन्दी", ""]
     assert evaluate(spark, [*sources, None], text.words) == [*map(plain_words, sources), None]
 
 
 def test_terms_keep_at_least_three_characters(spark):
-    stems = {"teclados": "teclad", "usos": "uso", "dos": "dos", "os": "os", "classe": "class", "aereas": "aere", "gass": "gas"}
-    assert evaluate(spark, stems, text.term) == list(stems.values())
+    stems = {
+        "teclados": "teclad",
+        "usos": "uso",
+        "dos": "dos",
+        "os": "os",
+        "classe": "class",
+        "aereas": "aere",
+        "gass": "gas",
+    }
+    assert evaluate(spark, [" de ".join(stems)], text.terms) == [list(stems.values())]
 
 
-def test_trigrams_count_code_points(spark):
-    assert evaluate(spark, ["A😀b\nA😀b", "ab"], text.trigrams) == [["a😀b", "😀b\n", "b\na", "\na😀"], []]
+def test_trigrams_count_code_points_and_stay_within_one_text():
+    found = text.trigrams(pa.array(["a😀b\n", "ab", None, "", "cde"])).to_pylist()
+    spelled = [["".join(chr(code >> shift & 0x1FFFFF) for shift in (42, 21, 0)) for code in codes] for codes in found]
+    assert spelled == [["a😀b", "😀b\n"], [], [], [], ["cde"]]
 
 
 def test_the_mean_is_rounded_only_once(spark):
     half = 1_000_000
-    cents = spark.range(2 * half + 1).select(F.when(F.col("id") < half, 0.01).otherwise(0).cast(money.MONEY).alias("total"))
+    cents = spark.range(2 * half + 1).select(
+        F.when(F.col("id") < half, 0.01).otherwise(0).cast(money.MONEY).alias("total")
+    )
     assert cents.agg(F.round(money.exact_mean("total"), 2), F.round(F.avg("total"), 2)).first() == (0, Decimal("0.01"))
 
 
 def test_discounts_round_halves_away_from_zero_and_stay_in_range(spark):
     price = F.lit(Decimal("0.10"))
-    assert spark.range(1).select(*(money.discounted(price, pct) for pct in (0, 15, 100))).first() == (Decimal("0.10"), Decimal("0.09"), 0)
+    prices = spark.range(1).select(*(money.discounted(price, pct) for pct in (0, 15, 100)))
+    assert prices.first() == (Decimal("0.10"), Decimal("0.09"), 0)
     with pytest.raises(ValueError, match="between 0 and 100"):
         money.discounted(price, Decimal(150))
 

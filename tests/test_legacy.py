@@ -42,12 +42,17 @@ def test_the_migrated_store_keeps_every_rule_and_joins_back_to_the_wide_orders(s
             address = addresses[order["direccion_entrega_id"]]
             assert (address["calle"], address["ciudad"], address["codigo_postal"]) == address_of(wide)
             assert address["cliente_id"] == order["cliente_id"]
-        bought = ((products[line["producto_id"]]["nombre"], line["cantidad"], line["precio_unitario"]) for line in lines[order["pedido_id"]])
+        bought = (
+            (products[line["producto_id"]]["nombre"], line["cantidad"], line["precio_unitario"])
+            for line in lines[order["pedido_id"]]
+        )
         assert Counter(bought) <= slots_of(wide, "cantidad", "precio")
 
 
 def test_merging_customers_twice_inserts_nobody_twice(spark, odd_dir, out_dir):
-    inserted = records(merging.merge_legacy_customers(spark, odd_dir, out_dir).where("inserted").drop("email_key", "inserted"))
+    inserted = records(
+        merging.merge_legacy_customers(spark, odd_dir, out_dir).where("inserted").drop("email_key", "inserted")
+    )
     assert merging.merge_legacy_customers(spark, out_dir, out_dir).where("inserted").isEmpty()
     expected = Tables(odd_dir)["clientes"] + [dict(row, fecha_registro=NOW) for row in inserted]
     assert_same_rows(stored(spark, out_dir, "clientes"), expected)
@@ -56,7 +61,9 @@ def test_merging_customers_twice_inserts_nobody_twice(spark, odd_dir, out_dir):
 def test_upserting_products_spares_the_unmatched_and_is_idempotent(spark, odd_dir, out_dir):
     touched = {row["producto_id"] for row in records(merging.upsert_legacy_products(spark, odd_dir, out_dir))}
     once = stored(spark, out_dir, "productos")
-    assert_same_rows(*([row for row in rows if row["producto_id"] not in touched] for rows in (once, Tables(odd_dir)["productos"])))
+    assert_same_rows(
+        *([row for row in rows if row["producto_id"] not in touched] for rows in (once, Tables(odd_dir)["productos"]))
+    )
     merging.upsert_legacy_products(spark, out_dir, out_dir)
     assert_same_rows(stored(spark, out_dir, "productos"), once)
 
@@ -76,10 +83,14 @@ def test_an_order_is_imported_whole_or_not_at_all_and_only_once(spark, odd_dir,
         wide, order = old.by_id("pedidos_completos")[link["source_pedido_id"]], orders[link["pedido_id"]]
         address, own_lines = addresses[order["direccion_entrega_id"]], lines[order["pedido_id"]]
         assert customers[order["cliente_id"]]["email"].lower() == wide["cliente_email"].lower()
-        assert (address["cliente_id"], address["calle"], address["ciudad"], address["codigo_postal"]) == (order["cliente_id"], *address_of(wide))
+        assert (address["calle"], address["ciudad"], address["codigo_postal"]) == address_of(wide)
+        assert address["cliente_id"] == order["cliente_id"]
         assert (order["estado"], order["total"]) == ("pendiente", sum(line["subtotal"] for line in own_lines))
-        assert Counter((products[line["producto_id"]]["nombre"], line["cantidad"]) for line in own_lines) == slots_of(wide, "cantidad")
-        ids = [order["cliente_id"]], [address["direccion_id"]], [order["pedido_id"]], [line["item_id"] for line in own_lines]
+        bought = ((products[line["producto_id"]]["nombre"], line["cantidad"]) for line in own_lines)
+        assert Counter(bought) == slots_of(wide, "cantidad")
+        ids = [order["cliente_id"]], [address["direccion_id"]], [order["pedido_id"]], [
+            line["item_id"] for line in own_lines
+        ]
         for name, values in zip(changed, ids):
             used[name].update(values)
     for name in changed:
@@ -107,4 +118,5 @@ def test_identity_groups_follow_chains_of_shared_phones(spark, shop_dir):
 
 def test_rule_violations_are_counted_per_column_and_rule(spark, odd_dir, out_dir):
     found = Counter(profiling.legacy_rule_violations(spark, odd_dir, out_dir).drop("row_id").collect())
-    assert {tuple(row[:3]): row.violations for row in Shop(spark, out_dir)["legacy_violation_counts"].collect()} == found
+    counts = Shop(spark, out_dir)["legacy_violation_counts"].collect()
+    assert {tuple(row[:3]): row.violations for row in counts} == found

@@ -22,7 +22,9 @@ from tests.helpers import Tables, assert_same_rows, column, records, stored, wri
 def test_totals_are_repaired_and_logged_under_either_policy(spark, odd_dir, out_dir, zero_empty):
     report = records(housekeeping.recompute_order_totals(spark, odd_dir, out_dir, zero_empty=zero_empty))
     repairs = {row["pedido_id"]: row["total_zeroing"] for row in report if zero_empty or row["line_count"]}
-    expected = [dict(order, total=repairs.get(order["pedido_id"], order["total"])) for order in Tables(odd_dir)["pedidos"]]
+    expected = [
+        dict(order, total=repairs.get(order["pedido_id"], order["total"])) for order in Tables(odd_dir)["pedidos"]
+    ]
     assert_same_rows(stored(spark, out_dir, "pedidos"), expected)
     assert {entry["pedido_id"]: entry["total_nuevo"] for entry in stored(spark, out_dir, "pedidos_log")} == repairs
 
@@ -35,7 +37,9 @@ def test_only_sold_out_products_are_deactivated(spark, odd_dir, out_dir):
 
 def test_purged_and_remaining_orders_are_all_orders(spark, odd_dir, out_dir):
     purged = column(housekeeping.purge_empty_cancelled_orders(spark, odd_dir, out_dir), "pedido_id")
-    assert_same_rows(stored(spark, out_dir, "pedidos"), [row for row in Tables(odd_dir)["pedidos"] if row["pedido_id"] not in purged])
+    assert_same_rows(
+        stored(spark, out_dir, "pedidos"), [row for row in Tables(odd_dir)["pedidos"] if row["pedido_id"] not in purged]
+    )
 
 
 def test_history_grows_from_run_to_run_and_no_row_is_lost_or_doubled(spark, odd_dir, out_dir):
@@ -44,7 +48,9 @@ def test_history_grows_from_run_to_run_and_no_row_is_lost_or_doubled(spark, odd_
     assert first and second
     for name in ("pedidos", "items_pedido"):
         rows = Tables(odd_dir)[name]
-        assert_same_rows(stored(spark, out_dir, f"{name}_historico"), [row for row in rows if row["pedido_id"] in first + second])
+        assert_same_rows(
+            stored(spark, out_dir, f"{name}_historico"), [row for row in rows if row["pedido_id"] in first + second]
+        )
         assert_same_rows(stored(spark, out_dir, name), [row for row in rows if row["pedido_id"] not in first + second])
 
 
@@ -66,7 +72,9 @@ def test_table_statistics_count_rows_and_bytes(spark, odd_dir):
 def test_a_later_load_skips_seen_reviews_and_respects_stored_ones(spark, odd_dir, out_dir):
     report = records(load_reviews(spark, odd_dir, out_dir))
     accepted = stored(spark, out_dir, "resenas")
-    assert_same_rows(accepted, [row for row in report if row["outcome"] == "accepted"], ignore=["comentario", "outcome"])
+    assert_same_rows(
+        accepted, [row for row in report if row["outcome"] == "accepted"], ignore=["comentario", "outcome"]
+    )
     assert "Muy bien" in {row["comentario"] for row in accepted}
     shop = Shop(spark, out_dir)
     with shop.revise(out_dir) as revision:
@@ -95,7 +103,9 @@ def test_schema_changes_are_published_with_their_rules(spark, odd_dir, out_dir):
     shop = Shop(spark, out_dir)
     assert shop.declared("clientes").rules == (positive,)
     assert shop["clientes"].dtypes[-1] == ("puntos", "bigint") and "email" not in shop["clientes"].columns
-    assert_same_rows(records(shop["clientes"]), [dict(row, puntos=5) for row in Tables(odd_dir)["clientes"]], ignore=["email"])
+    assert_same_rows(
+        records(shop["clientes"]), [dict(row, puntos=5) for row in Tables(odd_dir)["clientes"]], ignore=["email"]
+    )
     assert shop["cupones"].isEmpty() and "catalogo" not in shop
 
 
@@ -106,9 +116,12 @@ def test_a_batch_is_inserted_whole_or_not_at_all(spark, odd_dir, out_dir):
     with pytest.raises(IntegrityError, match="rules of pedidos"):
         loading.insert_rows(Shop(spark, odd_dir), {"clientes": customer, "pedidos": order}, out_dir)
     assert Shop(spark, out_dir).version == 0
-    shop = loading.insert_rows(Shop(spark, odd_dir), {"clientes": customer, "pedidos": order.withColumn("total", F.lit(0))}, out_dir)
+    shop = loading.insert_rows(
+        Shop(spark, odd_dir), {"clientes": customer, "pedidos": order.withColumn("total", F.lit(0))}, out_dir
+    )
     (inserted,) = records(shop["pedidos"].where("cliente_id = 5000"))
-    assert (inserted["pedido_id"], inserted["estado"], inserted["fecha_pedido"] is None) == (2**40 + 1, "pendiente", False)
+    assert (inserted["pedido_id"], inserted["estado"]) == (2**40 + 1, "pendiente")
+    assert inserted["fecha_pedido"] is not None
 
 
 def test_quarantine_keeps_the_good_rows_and_the_first_of_a_clash(spark, out_dir):
@@ -119,7 +132,12 @@ def test_quarantine_keeps_the_good_rows_and_the_first_of_a_clash(spark, out_dir)
     offered = coupons((2, "A", 5), (3, "B", 101), (4, "B", 5), (5, "B", 6), (6, None, 5))
     shop = loading.insert_rows(shop, offered, out_dir, on_violation="quarantine")
     assert sorted(column(shop["cupones"], "cupon_id")) == [1, 4]
-    assert dict(shop["cupones_cuarentena"].select("cupon_id", "rule_name").collect()) == {2: "unique", 3: "check", 5: "unique", 6: "required"}
+    assert dict(shop["cupones_cuarentena"].select("cupon_id", "rule_name").collect()) == {
+        2: "unique",
+        3: "check",
+        5: "unique",
+        6: "required",
+    }
 
 
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc"])
@@ -141,5 +159,6 @@ def test_changes_between_two_versions(spark, tmp_path):
 
     earlier = version("earlier", ["cancelado", "pendiente", None, "enviado"], ["10", "10"])
     later = version("later", ["enviado", "enviado", "enviado", "enviado"], ["5", "4.99"])
-    assert dict(versions.order_changes_between(spark, earlier, later_dir=later).select("pedido_id", "reactivated").collect()) == {0: True, 1: False}
+    changes = versions.order_changes_between(spark, earlier, later_dir=later)
+    assert dict(changes.select("pedido_id", "reactivated").collect()) == {0: True, 1: False}
     assert column(versions.price_drops_between(spark, earlier, later_dir=later), "producto_id") == [1]

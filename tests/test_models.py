@@ -13,14 +13,24 @@ from tests.helpers import Tables, assert_same_rows, query, records, stored
 
 def test_categories_are_mostly_right_and_ignore_held_out_labels(spark, sample_dir, make_shop, out_dir):
     tables = Tables(sample_dir)
-    labelled = {row["producto_id"]: row for row in tables["productos"] if row["categoria_id"] in tables.by_id("categorias")}
+    labelled = {
+        row["producto_id"]: row for row in tables["productos"] if row["categoria_id"] in tables.by_id("categorias")
+    }
     recent = {key for key, row in labelled.items() if row["fecha_creacion"] and row["fecha_creacion"].year >= 2025}
     report = records(predict_missing_categories(spark, sample_dir, out_dir))
-    assert sorted(row["producto_id"] for row in report) == sorted(recent | (tables.by_id("productos").keys() - labelled))
+    assert sorted(row["producto_id"] for row in report) == sorted(
+        recent | (tables.by_id("productos").keys() - labelled)
+    )
     assert all(0 <= row["confidence"] <= 1 and row["held_out"] == (row["producto_id"] in recent) for row in report)
-    accuracy = fmean(row["predicted_categoria_id"] == labelled[row["producto_id"]]["categoria_id"] for row in report if row["held_out"])
+    accuracy = fmean(
+        row["predicted_categoria_id"] == labelled[row["producto_id"]]["categoria_id"]
+        for row in report
+        if row["held_out"]
+    )
     assert accuracy >= 0.8
-    assert stored(spark, out_dir, "category_model_quality") == [dict(held_out=len(recent), accuracy=pytest.approx(accuracy))]
+    assert stored(spark, out_dir, "category_model_quality") == [
+        dict(held_out=len(recent), accuracy=pytest.approx(accuracy))
+    ]
 
     relabelled = [dict(row, categoria_id=1) if row["producto_id"] in recent else row for row in tables["productos"]]
     again = predict_missing_categories(spark, make_shop(productos=relabelled[::-1], categorias=tables["categorias"]))
@@ -40,7 +50,9 @@ def test_scores_beat_the_mean_and_ignore_held_out_scores(spark, sample_dir, make
            QUALIFY row_number() OVER (PARTITION BY producto_id, cliente_id ORDER BY resena_id) = 1""",
     )
     report = records(predict_review_scores(spark, sample_dir, out_dir))
-    assert_same_rows(report, [row for row in kept if row["held_out"]], ignore=["predicted", "comentario", "fecha", "held_out"])
+    assert_same_rows(
+        report, [row for row in kept if row["held_out"]], ignore=["predicted", "comentario", "fecha", "held_out"]
+    )
     assert all(1 <= row["predicted"] <= 5 for row in report)
     mean = fmean(row["puntuacion"] for row in kept if not row["held_out"])
     model_error = math.sqrt(fmean((row["predicted"] - row["puntuacion"]) ** 2 for row in report))
@@ -50,8 +62,12 @@ def test_scores_beat_the_mean_and_ignore_held_out_scores(spark, sample_dir, make
     assert stored(spark, out_dir, "review_model_quality") == [pytest.approx(quality)]
 
     rescored = [dict(row, puntuacion=1) if row["held_out"] else row for row in kept]
-    again = records(predict_review_scores(spark, make_shop(resenas_recibidas=rescored, productos=Tables(sample_dir)["productos"])))
-    assert {row["resena_id"]: row["predicted"] for row in again} == pytest.approx({row["resena_id"]: row["predicted"] for row in report})
+    again = records(
+        predict_review_scores(spark, make_shop(resenas_recibidas=rescored, productos=Tables(sample_dir)["productos"]))
+    )
+    assert {row["resena_id"]: row["predicted"] for row in again} == pytest.approx(
+        {row["resena_id"]: row["predicted"] for row in report}
+    )
 
 
 def test_without_training_reviews_the_score_is_neutral(spark, make_shop):

@@ -14,7 +14,7 @@ from mostrador.operators.cooccurrence import repeated_pairs
 from mostrador.operators.joins import lookup
 from mostrador.operators.price_guard import follow_prices
 from mostrador.operators.ranking import number_rows, number_within
-from mostrador.operators.sequences import SLICE, look_back, split_crowded
+from mostrador.operators.sequences import SLICE, join_texts, look_back, split_crowded
 from tests.helpers import column, final_plan, settings
 
 
@@ -47,6 +47,12 @@ def test_looking_back_crosses_slices(spark, small_tasks):
     assert sorted(look_back(frame, "key", ["turn"], last={"last": value}, total={"total": value}).collect()) == expected
 
 
+def test_texts_of_a_hot_key_are_joined_in_order(spark, small_tasks):
+    rows = spark.range(300).selectExpr("if(id < 5, 1, 2) AS key", "-id AS rank", "string(id) AS text")
+    texts = dict(join_texts(rows, "key", ["rank"], "text", "+").collect())
+    assert texts == {1: "4+3+2+1+0", 2: "+".join(map(str, range(299, 4, -1)))}
+
+
 def test_a_hot_product_that_runs_out_settles_in_few_passes(spark, small_tasks, monkeypatch):
     rng, passes, correct = random.Random(2), [], ledger._corrected_starts
     monkeypatch.setattr(ledger, "_corrected_starts", lambda settled: passes.append(1) or correct(settled))
@@ -55,7 +61,10 @@ def test_a_hot_product_that_runs_out_settles_in_few_passes(spark, small_tasks, m
     for units in wanted:
         stock -= units if units <= stock else 0
         expected.append(stock)
-    requests = spark.createDataFrame([(turn, 1, 2001, units) for turn, units in enumerate(wanted)], "turn long, producto_id long, stock int, cantidad int")
+    requests = spark.createDataFrame(
+        [(turn, 1, 2001, units) for turn, units in enumerate(wanted)],
+        "turn long, producto_id long, stock int, cantidad int",
+    )
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
         assert column(ledger.allocate_stock(requests, F.lit(True), ["turn"]).orderBy("turn"), "stock_left") == expected
     assert len(passes) <= 6
@@ -70,7 +79,8 @@ def test_one_high_price_blocks_cuts_in_all_later_slices(spark, small_tasks):
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark, small_tasks):
-    edges = [(node, node + 1) for node in range(300)] + [(1000, leaf) for leaf in range(1001, 1200)] + [(5000, 5000), (6000, None)]
+    chain, star = [(node, node + 1) for node in range(300)], [(1000, leaf) for leaf in range(1001, 1200)]
+    edges = [*chain, *star, (5000, 5000), (6000, None)]
     members = defaultdict(set)
     for node, component in connected_components(spark.createDataFrame(edges, "a long, b long")).collect():
         members[component].add(node)
@@ -104,7 +114,9 @@ def test_a_lookup_between_aggregations_lets_spark_split_the_hot_key(spark, how):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     }
-    rows = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 999) AS key", "xxhash64(id) AS value")
+    rows = spark.range(0, 60_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 0, id % 999) AS key", "xxhash64(id) AS value"
+    )
     joined = lookup(rows, rows.groupBy("key").agg(F.min("value").alias("lowest")), "key", how)
     with settings(spark, as_if_huge):
         assert "skew=true" in final_plan(joined.groupBy("key").max())
@@ -114,7 +126,8 @@ def test_updates_and_deletes_treat_a_null_condition_as_false(spark):
     rows = spark.createDataFrame([(1, 0, "a"), (2, None, "b"), (3, 5, "c")], "id long, stock int, name string")
     empty = F.col("stock") == 0
     assert column(dml.delete_where(rows, empty), "id") == [2, 3]
-    assert column(dml.update_where(rows, empty, stock=F.lit(9), name=F.col("stock").cast("string")), "name") == ["0", "b", "c"]
+    updated = dml.update_where(rows, empty, stock=F.lit(9), name=F.col("stock").cast("string"))
+    assert column(updated, "name") == ["0", "b", "c"]
 
 
 def test_updates_from_another_table_can_set_null_and_upserts_can_add(spark):

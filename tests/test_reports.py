@@ -26,7 +26,10 @@ def sql(spark, odd_dir):
     [
         ("SELECT * FROM v_clientes_stats", customers.customer_stats),
         ("SELECT * FROM v_ingresos_por_categoria", sales.category_sales),
-        ("SELECT * EXCEPT (resumen), resumen_pedido(pedido_id) AS resumen FROM v_resumen_pedidos", orders.order_summaries),
+        (
+            "SELECT * EXCEPT (resumen), resumen_pedido(pedido_id) AS resumen FROM v_resumen_pedidos",
+            orders.order_summaries,
+        ),
         (
             """SELECT *, 'disponible' AS availability FROM v_productos_disponibles
                UNION ALL SELECT *, 'agotado' FROM v_productos_agotados""",
@@ -54,16 +57,21 @@ def test_views_and_functions_agree_with_their_reports(sql, odd_dir, statement, j
 
 @pytest.mark.parametrize(
     ("function", "job", "date_column"),
-    [("pedidos_activos_cliente", orders.open_orders_by_customer, "fecha"), ("reporte_cliente", orders.order_product_lists, "fecha_pedido")],
+    [
+        ("pedidos_activos_cliente", orders.open_orders_by_customer, "fecha"),
+        ("reporte_cliente", orders.order_product_lists, "fecha_pedido"),
+    ],
 )
 def test_table_functions_list_one_customer_newest_first(sql, odd_dir, function, job, date_column):
-    newest_first = f"FROM ({equivalent_sql(job)}) WHERE cliente_id = 1 ORDER BY {date_column} DESC NULLS LAST, pedido_id DESC"
-    assert sql(f"SELECT * FROM {function}(1)") == query(odd_dir, newest_first)
+    newest_first = f"ORDER BY {date_column} DESC NULLS LAST, pedido_id DESC"
+    expected = query(odd_dir, f"FROM ({equivalent_sql(job)}) WHERE cliente_id = 1 {newest_first}")
+    assert sql(f"SELECT * FROM {function}(1)") == expected
 
 
 def test_stock_check_by_id(sql):
-    statement = "SELECT stock_suficiente(1, 150) AS fits, stock_suficiente(1, 151) AS exceeds, stock_suficiente(777, 1) AS missing"
-    assert sql(statement) == [dict(fits=True, exceeds=False, missing=None)]
+    asked = "VALUES (1, 150), (1, 151), (777, 152) AS asked (product, wanted)"
+    answers = sql(f"SELECT wanted, stock_suficiente(product, wanted) AS enough FROM {asked} ORDER BY wanted")
+    assert [answer["enough"] for answer in answers] == [True, False, None]
 
 
 def test_a_discount_out_of_range_fails_in_sql_too(sql):
@@ -72,7 +80,8 @@ def test_a_discount_out_of_range_fails_in_sql_too(sql):
 
 
 def test_each_refresh_replaces_the_stored_report(spark, odd_dir, out_dir):
-    assert records(sales.refresh_hot_products(spark, odd_dir, out_dir)) == stored(spark, out_dir, "productos_populares") != []
+    report = records(sales.refresh_hot_products(spark, odd_dir, out_dir))
+    assert report and report == stored(spark, out_dir, "productos_populares")
     sales.refresh_hot_products(spark, odd_dir, out_dir, today=date(2030, 1, 1))
     assert stored(spark, out_dir, "productos_populares") == []
 

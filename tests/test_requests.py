@@ -6,9 +6,10 @@ import pytest
 
 from mostrador import Shop
 from mostrador.operators.validation import IntegrityError
+from mostrador.plans.replay.job import replay_request_log
+from mostrador.plans.replay.turns import SHOP_KINDS
 from mostrador.plans.reports.orders import order_summaries, simple_orders
 from mostrador.plans.requests import deletions, lines, orders, products
-from mostrador.plans.requests.replay import SHOP_KINDS, replay_request_log
 from tests import one_at_a_time
 from tests.helpers import Tables, assert_same_rows, column, records, stored
 
@@ -150,7 +151,22 @@ def test_only_unsold_products_are_deleted_with_their_attributes(spark, odd_dir,
     report = deletions.delete_products_restricted(spark, odd_dir, out_dir)
     deleted = column(report.where("outcome = 'deleted'"), "producto_id")
     assert deleted
-    assert_published(spark, out_dir, without(Tables(odd_dir), "producto_id", deleted, "productos", "producto_atributos"))
+    assert_published(
+        spark, out_dir, without(Tables(odd_dir), "producto_id", deleted, "productos", "producto_atributos")
+    )
+
+
+def test_erasing_reaches_archived_orders_and_reviews(spark, odd_dir, out_dir):
+    shop = Shop(spark, odd_dir)
+    copies = {"pedidos_historico": "pedidos", "items_pedido_historico": "items_pedido", "resenas": "resenas_recibidas"}
+    with shop.revise(out_dir) as revision:
+        for copy, table in copies.items():
+            revision.append(copy, shop[table])
+    erased = column(deletions.erase_customers(spark, out_dir, out_dir).where("erased"), "cliente_id")
+    assert_published(
+        spark, out_dir, {f"{name}_historico": stored(spark, out_dir, name) for name in ("pedidos", "items_pedido")}
+    )
+    assert set(erased).isdisjoint(column(Shop(spark, out_dir)["resenas"], "cliente_id"))
 
 
 def test_erased_customers_leave_nothing_and_others_lose_nothing(spark, odd_dir, out_dir):

@@ -47,7 +47,9 @@ def test_the_trigram_index_misses_nothing_and_invents_nothing(indexed, odd_dir,
 
 def test_the_word_index_answers_from_the_shards_of_the_terms(indexed, odd_dir):
     hits = fulltext.search_words(indexed, "la COSA de Clase")
-    expected = [row["producto_id"] for row in Tables(odd_dir)["productos"] if "clases de cosas" in (row["descripcion"] or "")]
+    expected = [
+        row["producto_id"] for row in Tables(odd_dir)["productos"] if "clases de cosas" in (row["descripcion"] or "")
+    ]
     assert sorted(column(hits, "producto_id")) == expected
     assert prunes_by(hits, "shard")
     assert fulltext.search_words(indexed, "de la").isEmpty()
@@ -100,3 +102,11 @@ def test_listings_come_in_price_order(spark, odd_dir):
 def test_customers_are_found_by_email_in_any_case(spark, odd_dir):
     found = listings.customers_by_email(spark, odd_dir, emails=["Buyer1@Example.com"])
     assert sorted(column(found, "email")) == ["BUYER1@example.com", "buyer1@example.com"]
+
+
+def test_changing_a_table_drops_its_indexes_and_no_others(indexed, out_dir):
+    with indexed.revise(out_dir) as revision:
+        revision.replace("categorias", indexed["categorias"])
+        assert fulltext.WORD_INDEX in revision
+        revision.append("productos", indexed["productos"].limit(1))
+    assert {fulltext.WORD_INDEX, substring.TRIGRAM_INDEX}.isdisjoint(Shop(indexed.spark, out_dir))

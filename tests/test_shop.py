@@ -64,7 +64,9 @@ def test_appending_fills_defaults_and_widens_amounts(spark, odd_dir, out_dir):
 
 def test_unnamed_outputs_go_to_the_shared_folder(spark):
     shared_folder(spark)
-    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": "hdfs://shared/"}):
+    with settings(
+        spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false", "spark.checkpoint.dir": "hdfs://shared/"}
+    ):
         assert output_folder(spark, None).startswith("hdfs://shared/output-")
 
 

@@ -17,8 +17,17 @@ def row_counts(report):
 
 
 def test_a_normalised_shop_is_consistent(spark, odd_dir, out_dir):
-    counts = row_counts(populate.populate_normalized_store(spark, odd_dir, out_dir, products=60, customers=40, orders=3000))
-    assert counts == dict(categorias=10, productos=60, clientes=40, direcciones=40, pedidos=3000, items_pedido=pytest.approx(6750, rel=0.05))
+    counts = row_counts(
+        populate.populate_normalized_store(spark, odd_dir, out_dir, products=60, customers=40, orders=3000)
+    )
+    assert counts == dict(
+        categorias=10,
+        productos=60,
+        clientes=40,
+        direcciones=40,
+        pedidos=3000,
+        items_pedido=pytest.approx(6750, rel=0.05),
+    )
     assert records(store_integrity_audit(spark, out_dir).where("violations > 0")) == []
 
     prices = {row["producto_id"]: row["precio"] for row in stored(spark, out_dir, "productos")}
@@ -39,7 +48,9 @@ def test_a_legacy_shop_mirrors_the_source_size_repeats_exactly_and_migrates_with
     assert counts == dict(productos_bad=products, pedidos_completos=orders, pedidos_bad=orders)
     wide_orders = stored(spark, out_dir, "pedidos_completos")
     for row in wide_orders:
-        assert row["total"] == sum(row[f"producto{n}_precio"] * row[f"producto{n}_cantidad"] for n in (1, 2, 3) if row[f"producto{n}_nombre"])
+        assert row["total"] == sum(
+            row[f"producto{n}_precio"] * row[f"producto{n}_cantidad"] for n in (1, 2, 3) if row[f"producto{n}_nombre"]
+        )
     assert len(grouped(wide_orders, "cliente_email")) <= orders / 10
 
     populate.populate_legacy_store(spark, odd_dir, out_dir)
@@ -50,3 +61,10 @@ def test_a_legacy_shop_mirrors_the_source_size_repeats_exactly_and_migrates_with
 def test_impossible_sizes_are_refused(spark, odd_dir):
     with pytest.raises(ValueError, match="at least one row in clientes"):
         populate.populate_normalized_store(spark, odd_dir, products=1, customers=0)
+
+
+def test_an_order_is_padded_with_active_products(spark, odd_dir, out_dir):
+    added, tables = records(populate.pad_order(spark, odd_dir, out_dir, order_id=2, lines=300)), Tables(odd_dir)
+    assert len(grouped(added, "item_id").keys() - tables.by_id("items_pedido")) == 300
+    assert all(line["pedido_id"] == 2 and tables.by_id("productos")[line["producto_id"]]["activo"] for line in added)
+    assert_same_rows(stored(spark, out_dir, "items_pedido"), tables["items_pedido"] + added)
