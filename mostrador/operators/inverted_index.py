@@ -14,10 +14,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.operators.layout import spread
+from mostrador.operators.layout import shard_count, spread
 from mostrador.sources.shop import Shop
 
-_MOST_SHARDS = 4096
 _BYTES_PER_BATCH = 4 << 20
 
 
@@ -49,7 +48,7 @@ def build_index(
                     yield from _postings(ids, tokenise(value) if tokenise else value, field).to_batches()
 
     products = shop["productos"]
-    shards = min(_MOST_SHARDS, max(shop.spark.sparkContext.defaultParallelism, products.rdd.getNumPartitions()))
+    shards = shard_count(products)
     postings = (
         spread(products)
         .select("producto_id", *(value.alias(f"field{field}") for field, value in enumerate(fields)))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 
+_MOST_SHARDS = 32_768
+
 
 def clustered(rows: DataFrame, *columns: Column | str) -> DataFrame:
     """Sort into ranges, so that Parquet's min/max statistics let filters on ``columns`` skip row groups.
@@ -17,3 +19,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """Use every core for costly per-row work on a scan, even if the table is only a few small files."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def shard_count(scan: DataFrame) -> int:
+    """Into how many buckets or shards to hash a table: about one per input split, and no fewer than cores."""
+    return min(_MOST_SHARDS, max(scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()))

@@ -20,6 +20,9 @@ from mostrador.session import checkpoint
 
 _UNBOUNDED = 2**62
 
+# A run is the legs of one account within one slice.
+_RUN = ("_account", SLICE)
+
 
 def leg(
     account: Column,
@@ -99,42 +102,52 @@ def _post_in_order(legs: DataFrame, group: Sequence[str], order: Sequence[str])
 def _post_slices(legs: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """Post all slices at once from guessed balances, and correct the guesses until they agree.
 
-    When every slice starts where the one before it ended, the result is exactly the sequential one. Each
-    pass makes at least one more slice final; a handful of passes is usual, whatever the number of slices.
+    When every slice starts where the one before it ended, the result is exactly the sequential one. Each pass
+    makes at least one more slice final, and tries again only the slices whose guess changed. Selling off a hot
+    product takes a handful of passes however many slices it has; long chains of dependent transfers take more.
     """
-    run = ["_account", SLICE]
-    account = F.struct("leg.book", "leg.account")
-    guessed = legs
-    while True:
-        settled = checkpoint(_post_in_order(guessed, [group, SLICE], order))
-        starts = checkpoint(_corrected_starts(settled.withColumn("_account", account)))
-        if starts.where("mismatch != 0").isEmpty():
-            return settled
-        corrections = broadcast_if_small(starts.select(*run, "corrected"))
-        guessed = lookup(legs.withColumn("_account", account), corrections, run)
-        guessed = guessed.withColumn("_start", F.coalesce("corrected", "_start")).select(*legs.columns)
+    legs = legs.withColumn("_account", F.struct("leg.book", "leg.account"))
+    bare = legs.select(group, *order, "leg", "_start", *_RUN)
 
+    def post_from(guesses: DataFrame, rows: DataFrame) -> DataFrame:
+        started = lookup(rows, broadcast_if_small(guesses.select(*_RUN, "corrected")), _RUN)
+        started = started.withColumn("_start", F.coalesce("corrected", "_start")).drop("corrected")
+        return _post_in_order(started, [group, SLICE], order)
 
-def _corrected_starts(settled: DataFrame) -> DataFrame:
-    """Per account and slice: by how much its start missed the previous slice's end, and a better guess.
+    runs = _runs(_post_in_order(bare, [group, SLICE], order))
+    while True:
+        guesses = checkpoint(_corrected_starts(runs))
+        if guesses.where("mismatch != 0").isEmpty():
+            return post_from(guesses, legs).drop("_account")
+        stale = broadcast_if_small(guesses.where("corrected != start").select(SLICE).distinct())
+        retried = _runs(post_from(guesses, lookup(bare, stale, SLICE, "left_semi")))
+        runs = retried.union(lookup(guesses, stale, SLICE, "left_anti").select(*retried.columns))
 
-    A miss is passed on to the later slices, up to one that ran the account dry: that one is likely to end
-    the same wherever it starts.
-    """
+
+def _runs(settled: DataFrame) -> DataFrame:
+    """Per tracked account and slice: the balance at its ``start`` and ``end``, and whether it ``ran_dry``."""
     change = F.when(F.col("posted"), F.col("leg.change")).otherwise(0)
-    runs = (
+    return (
         settled.where(F.col("leg.opening").isNotNull())
-        .groupBy("_account", SLICE)
+        .groupBy(*_RUN)
         .agg(
             F.min("_start").alias("start"),
             (F.min("_start") + F.sum(change)).alias("end"),
             F.bool_or((change < 0) & (F.col("balance") + change == 0)).alias("ran_dry"),
         )
     )
+
+
+def _corrected_starts(runs: DataFrame) -> DataFrame:
+    """Add by how much each run's start missed the previous run's end, and a ``corrected`` guess.
+
+    A miss is passed on to the later runs, up to one that ran the account dry: that one is likely to end the
+    same wherever it starts. No guess overdraws an account further than it was handed on.
+    """
     earlier = earlier_rows(["_account"], [SLICE])
-    runs = runs.withColumns(
+    compared = runs.withColumns(
         {"handed": F.coalesce(F.last("end").over(earlier), "start"), "stretch": F.count_if("ran_dry").over(earlier)}
     ).withColumn("mismatch", F.col("handed") - F.col("start"))
     shifted = F.col("start") + F.sum("mismatch").over(Window.partitionBy("_account", "stretch").orderBy(SLICE))
     corrected = F.greatest(shifted, F.least("handed", F.lit(0)))
-    return runs.select("_account", SLICE, "mismatch", corrected.alias("corrected"))
+    return compared.select(*runs.columns, "mismatch", corrected.alias("corrected"))

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from mostrador.domain import PENDING, TODAY
 from mostrador.functions.dates import month_start
-from mostrador.operators.joins import lookup, union_all
-from mostrador.operators.layout import clustered
+from mostrador.operators.joins import broadcast_if_small, lookup, union_all
+from mostrador.operators.layout import clustered, shard_count
 from mostrador.operators.ranking import number_within, top
 from mostrador.operators.validation import IntegrityError
 from mostrador.plans.common import line_totals, summed_line_totals, with_customer, with_line_totals
@@ -84,8 +84,9 @@ def order_join_layout(
     """
     shop = Shop(spark, data_dir)
     lines = shop["items_pedido"]
-    buckets = buckets or min(lines.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions"))) or 1
-    huge_orders = checkpoint(lines.groupBy("pedido_id").count().where(F.col("count") > rows_per_task(spark)))
+    buckets = buckets or shard_count(lines)
+    sizes = lines.groupBy("pedido_id").count()
+    huge_orders = broadcast_if_small(checkpoint(sizes.where(F.col("count") > rows_per_task(spark))))
     overflows = not huge_orders.isEmpty()
     with shop.revise(out_dir) as revision:
         orders_name = revision.replace_bucketed("pedidos", shop["pedidos"], "pedido_id", buckets)

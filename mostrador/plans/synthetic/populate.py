@@ -19,7 +19,7 @@ from mostrador.functions.logic import or_zero
 from mostrador.functions.money import AMOUNT, MONEY, line_amount, sum_amount
 from mostrador.operators.ids import with_new_ids
 from mostrador.operators.joins import lookup, union_all
-from mostrador.plans.synthetic.vocabulary import named_products, numbered, person, with_random_row
+from mostrador.plans.synthetic.vocabulary import category_list, named_products, numbered, person, with_random_row
 from mostrador.sources.schemas import BUYER_COLUMNS
 from mostrador.sources.shop import Shop
 
@@ -54,8 +54,8 @@ def populate_normalized_store(
     orders = _size(shop, "pedidos", orders)
     opened = days_before(now, HISTORY_DAYS)
 
-    product = Draws(seed, "producto_id")
-    product_rows = named_products(shop, products, seed).withColumns(
+    categories, product = category_list(shop), Draws(seed, "producto_id")
+    product_rows = named_products(numbered(shop, products, "producto_id"), categories, seed).withColumns(
         {
             "precio": _list_price(seed),
             "stock": product.between("stock", 0, 500),
@@ -84,7 +84,7 @@ def populate_normalized_store(
         }
     )
     tables = dict(
-        categorias=shop["categorias"],
+        categorias=categories,
         clientes=people,
         direcciones=people,
         productos=product_rows,
@@ -114,7 +114,7 @@ def populate_legacy_store(
     shop = Shop(spark, data_dir)
     products, orders = _size(shop, "productos_bad", products), _size(shop, "pedidos_completos", orders)
     product, order = Draws(seed, "producto_id"), Draws(seed, "pedido_id")
-    product_rows = named_products(shop, products, seed).withColumns(
+    product_rows = named_products(numbered(shop, products, "producto_id"), category_list(shop), seed).withColumns(
         {
             "precio": product.price("price", 10, 2000),
             "stock": product.between("stock", 0, 500),

@@ -15,7 +15,7 @@ BRANDS = ("Alcor", "Brisana", "Cobalta", "Duero", "Estela", "Faral", "Guadix", "
 EDITIONS = ("Aire", "Base", "Compacto", "Estudio", "Gaming", "Hogar", "Oficina", "Viaje")
 USES = ("el trabajo diario", "viajes largos", "estudiar en casa", "sesiones de juego", "equipos pequeños")
 
-# What products are called in the categories that have spec forms; elsewhere they take the category's name.
+# The standard categories and what their products are called; elsewhere products take the category's name.
 PRODUCT_NOUNS = {
     "Laptops": ("Laptop", "Portátil", "Convertible"),
     "Periféricos": ("Ratón", "Teclado", "Webcam", "Alfombrilla"),
@@ -39,6 +39,14 @@ def numbered(shop: Shop, count: int, id_column: str) -> DataFrame:
     return shop.spark.range(1, count + 1, numPartitions=partitions).toDF(id_column)
 
 
+def category_list(shop: Shop) -> DataFrame:
+    """The shop's categories, or the standard ones if it has none."""
+    if not shop.get("categorias").isEmpty():
+        return shop["categorias"]
+    name = F.element_at(F.lit(list(PRODUCT_NOUNS)), F.col("categoria_id").cast("int"))
+    return numbered(shop, len(PRODUCT_NOUNS), "categoria_id").withColumn("nombre", name)
+
+
 def with_random_row(rows: DataFrame, choices: DataFrame, draws: Draws) -> DataFrame:
     """Join each of ``rows`` with a random one of ``choices``, whose first column is their id."""
     id_column = choices.columns[0]
@@ -50,16 +58,16 @@ def with_random_row(rows: DataFrame, choices: DataFrame, draws: Draws) -> DataFr
     return lookup(drawn, broadcast_if_small(positioned), "position").drop("position")
 
 
-def named_products(shop: Shop, count: int, seed: int) -> DataFrame:
-    """``count`` products spread evenly over the shop's categories, with a name and description to match."""
+def named_products(ids: DataFrame, categories: DataFrame, seed: int) -> DataFrame:
+    """A product for each id, spread evenly over the categories, with a name and description to match."""
     name = F.col("nombre")
     listed = (F.when(name == category, F.lit(list(nouns))) for category, nouns in PRODUCT_NOUNS.items())
-    categories = shop["categorias"].select(
+    categories = categories.select(
         "categoria_id", name.alias("categoria_nombre"), F.coalesce(*listed, F.array(name)).alias("nouns")
     )
     draws = Draws(seed, "producto_id")
     brand, noun = draws.pick("brand", BRANDS), draws.pick("noun", F.col("nouns"))
-    return with_random_row(numbered(shop, count, "producto_id"), categories, draws).select(
+    return with_random_row(ids, categories, draws).select(
         "producto_id",
         fill("{} {} {} M-{}", brand, noun, draws.pick("edition", EDITIONS), "producto_id").alias("nombre"),
         fill("{} de {}, para {}.", noun, brand, draws.pick("use", USES)).alias("descripcion"),

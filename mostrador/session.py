@@ -18,7 +18,9 @@ _SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression triples the time spent building plans.
+    # A job can generate more classes than the default cache holds, and passes and stream batches reuse them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site costs several extra calls into the JVM for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

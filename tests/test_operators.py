@@ -55,7 +55,7 @@ def test_texts_of_a_hot_key_are_joined_in_order(spark, small_tasks):
 
 def test_a_hot_product_that_runs_out_settles_in_few_passes(spark, small_tasks, monkeypatch):
     rng, passes, correct = random.Random(2), [], ledger._corrected_starts
-    monkeypatch.setattr(ledger, "_corrected_starts", lambda settled: passes.append(1) or correct(settled))
+    monkeypatch.setattr(ledger, "_corrected_starts", lambda runs: passes.append(1) or correct(runs))
     wanted = [rng.choice([2, 3, 5, 9, 4000]) for _ in range(1200)]
     stock, expected = 2001, []
     for units in wanted:

@@ -58,6 +58,11 @@ def test_a_legacy_shop_mirrors_the_source_size_repeats_exactly_and_migrates_with
     assert records(migrate_legacy_store(spark, out_dir).where("rejected > 0")) == []
 
 
+def test_an_empty_folder_gets_the_standard_categories(spark, out_dir):
+    counts = row_counts(populate.populate_normalized_store(spark, out_dir, out_dir, orders=5))
+    assert counts == dict(categorias=8, productos=1, clientes=1, direcciones=1, pedidos=5, items_pedido=5)
+
+
 def test_impossible_sizes_are_refused(spark, odd_dir):
     with pytest.raises(ValueError, match="at least one row in clientes"):
         populate.populate_normalized_store(spark, odd_dir, products=1, customers=0)
