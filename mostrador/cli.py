@@ -8,6 +8,7 @@ from __future__ import annotations
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -71,6 +72,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, report_dir, shown = arguments.pop("job"), arguments.pop("report_dir"), arguments.pop("show")
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("mostrador").setLevel(logging.INFO)
     report = job(build_session(), **arguments)
     if report_dir:
         report.write.parquet(report_dir)

@@ -81,7 +81,7 @@ def order_receipt_texts(
         F.array_join("lines.text", "\n"),
         dollars("total"),
     )
-    receipts = lines.groupBy(*orders.columns).agg(printed.alias("lines"))
+    receipts = lines.repartition("pedido_id").groupBy(*orders.columns).agg(printed.alias("lines"))
     with shop.revise(out_dir) as revision:
         revision.replace("recibos", receipts.select("pedido_id", "line_count", receipt.alias("receipt")))
     return revision["recibos"]

@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions import specs
+from mostrador.functions.logic import first_reason
 from mostrador.operators.documents import SPEC, attribute_rows, of_kind, spec, typed_specs, with_specs
 from mostrador.operators.joins import union_all
 from mostrador.operators.layout import spread
+from mostrador.session import checkpoint
 from mostrador.sources.schemas import SPEC_COLUMNS
 from mostrador.sources.shop import Shop
 from mostrador.sources.tables import Table, key, references
@@ -72,14 +74,17 @@ def category_spec_tables(
     """
     shop = Shop(spark, data_dir)
     products = shop["productos"]
-    documents = with_specs(shop["catalogo"].withColumnRenamed("_id", "producto_id"))
+    kind = first_reason(**{name: of_kind(table.category, table.marker) for name, table in SPEC_TABLES.items()})
+    columns = {name: sql_type for table in SPEC_TABLES.values() for name, sql_type in table.columns.items()}
+    documents = shop["catalogo"].where(F.col("categoria").isin([table.category for table in SPEC_TABLES.values()]))
+    typed = with_specs(spread(documents)).select(
+        F.col("_id").alias("producto_id"), kind.alias("kind"), *typed_specs(columns)
+    )
+    known = checkpoint(typed.dropna(subset="kind").join(products, "producto_id", "left_semi"))
     with shop.revise(out_dir) as revision:
         for name, table in SPEC_TABLES.items():
-            rows = documents.where(of_kind(table.category, table.marker)).select(
-                "producto_id", *typed_specs(table.columns)
-            )
-            known = rows.join(products, "producto_id", "left_semi")
-            revision.replace(f"specs_{name}", known, declared=Table(dict(rows.dtypes), _ONE_PER_PRODUCT))
+            rows = known.where(F.col("kind") == name).select("producto_id", *table.columns)
+            revision.replace(f"specs_{name}", rows, declared=Table(dict(rows.dtypes), _ONE_PER_PRODUCT))
     written = union_all(revision[f"specs_{name}"].select(F.lit(name).alias("spec_table"), "*") for name in SPEC_TABLES)
     cheap = products.where(F.col("precio") < below).select("producto_id", "nombre", "precio")
     return cheap.join(written, "producto_id", "left")
@@ -95,7 +100,7 @@ def consolidate_product_specs(spark: SparkSession, data_dir: str, out_dir: str |
     attributes = shop["producto_atributos"].groupBy("producto_id").agg(
         F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("attributes")
     )
-    sources = shop["productos"].select("producto_id", _spec_columns_as_tokens().alias("columns"))
+    sources = spread(shop["productos"]).select("producto_id", _spec_columns_as_tokens().alias("columns"))
     sources = sources.join(attributes, "producto_id", "left").withColumn(
         "attributes", F.coalesce("attributes", specs.empty())
     )

@@ -13,7 +13,7 @@ from mostrador.functions.logic import first_reason, is_true, or_zero
 from mostrador.functions.money import line_amount, sum_amount
 from mostrador.operators.dml import first_per_key, last_per_key, new_rows
 from mostrador.operators.ids import with_new_ids
-from mostrador.operators.joins import lookup, union_all, with_children, without_children
+from mostrador.operators.joins import broadcast_if_small, lookup, union_all, with_children, without_children
 from mostrador.operators.ranking import highest_id, number_rows
 from mostrador.plans.legacy import extraction
 from mostrador.session import checkpoint
@@ -100,7 +100,7 @@ def import_orders_atomic(
     loaded = F.col("outcome") == LOADED
 
     with shop.revise(out_dir) as revision:
-        refusals = judged.where(~loaded).select("pedido_id", "outcome")
+        refusals = broadcast_if_small(judged.where(~loaded).select("pedido_id", "outcome"))
         revision.replace("pedidos_rechazados", wide_orders.join(refusals, "pedido_id"))
         orders = _add_customers(shop, revision, judged.where(loaded), now)
         orders = _add_addresses(shop, revision, orders, now).select(

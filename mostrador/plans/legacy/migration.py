@@ -1,8 +1,9 @@
 """Normalise the legacy shop: two wide tables become six related ones.
 
-Each stage can run alone, and ``migrate_legacy_store`` runs them all. Orders and products keep their legacy
-ids, so lines find their order by id and never by a date and total that two orders may share. Text is compared
-exactly. Rows that break the new rules go to ``*_rechazados`` tables with the reason.
+Each stage can run alone and replaces only its own tables in ``out_dir``; ``migrate_legacy_store`` runs them all.
+Orders and products keep their legacy ids, so lines find their order by id and never by a date and total that two
+orders may share. Text is compared exactly. Rows that break the new rules go to ``*_rechazados`` tables with the
+reason.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from mostrador.plans.legacy import extraction
 from mostrador.plans.legacy.extraction import MIGRATED
 from mostrador.session import checkpoint
 from mostrador.sources.schemas import NORMALIZED
-from mostrador.sources.shop import Revision, Shop
+from mostrador.sources.shop import Revision, Shop, revise_output
 
 QUARANTINES = {"productos": "productos_rechazados", "pedidos": "pedidos_rechazados", "items_pedido": "items_rechazados"}
 
@@ -39,7 +40,7 @@ def migrate_legacy_store(
     """
     shop = Shop(spark, data_dir)
     wide_orders, legacy_products = shop["pedidos_completos"], shop["productos_bad"]
-    with shop.revise(out_dir, inherit=False) as revision:
+    with revise_output(spark, out_dir) as revision:
         _write_products(revision, legacy_products)
         customers = _numbered_customers(wide_orders)
         _write_customers(revision, customers, now)
@@ -54,7 +55,7 @@ def migrate_products(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Number the legacy category names, and migrate the valid products with these new category ids."""
     shop = Shop(spark, data_dir)
     legacy_products = shop["productos_bad"]
-    with shop.revise(out_dir, inherit=False) as revision:
+    with revise_output(spark, out_dir) as revision:
         _write_products(revision, legacy_products)
     named = with_category(revision["productos"], revision).withColumnRenamed("categoria", "categoria_nombre")
     return named.select(*legacy_products.columns)
@@ -66,7 +67,7 @@ def migrate_customers(
     """Make one numbered customer of each email; their earliest order supplies name and phone."""
     shop = Shop(spark, data_dir)
     customers = _numbered_customers(shop["pedidos_completos"])
-    with shop.revise(out_dir, inherit=False) as revision:
+    with revise_output(spark, out_dir) as revision:
         _write_customers(revision, customers, now)
     return customers.select("cliente_id", "email", "nombre", "telefono", F.col("pedido_id").alias("source_pedido_id"))
 
@@ -77,7 +78,7 @@ def migrate_addresses(
     """Extract each customer's distinct addresses; the one they used first is their only main address."""
     shop = Shop(spark, data_dir)
     wide_orders = shop["pedidos_completos"]
-    with shop.revise(out_dir, inherit=False) as revision:
+    with revise_output(spark, out_dir) as revision:
         addresses = _write_addresses(revision, wide_orders, _numbered_customers(wide_orders), now)
     return addresses.select(
         F.col("direccion_id").alias("source_pedido_id"), "email", "address.*", "es_principal", "times_used"
@@ -88,7 +89,7 @@ def migrate_orders(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Turn wide orders into headers that refer to the migrated customers, and tell each one's outcome."""
     shop = Shop(spark, data_dir)
     wide_orders = shop["pedidos_completos"]
-    with shop.revise(out_dir, inherit=False) as revision:
+    with revise_output(spark, out_dir) as revision:
         _write_orders(revision, wide_orders, _numbered_customers(wide_orders))
     orders = union_all([revision["pedidos"].withColumn("outcome", F.lit(MIGRATED)), revision[QUARANTINES["pedidos"]]])
     return orders.select("pedido_id", "outcome", "cliente_id", "fecha_pedido", "total", "estado")
@@ -100,7 +101,7 @@ def migrate_order_items(spark: SparkSession, data_dir: str, out_dir: str | None
     A name that several products share means the one with the lowest id, so no line is ever multiplied.
     """
     shop = Shop(spark, data_dir)
-    with shop.revise(out_dir, inherit=False) as revision:
+    with revise_output(spark, out_dir) as revision:
         slots = _write_lines(revision, shop["pedidos_completos"], shop["productos_bad"])
     return slots.select("pedido_id", "slot", "outcome", "producto_id", "cantidad", "precio_unitario", "subtotal")
 
@@ -109,9 +110,9 @@ def _write_products(revision: Revision, legacy_products: DataFrame) -> None:
     revision.replace(QUARANTINES["productos"], extraction.rejected_products(legacy_products))
     names = legacy_products.select("categoria_nombre").dropna().distinct()
     categories = number_rows(names, ["categoria_nombre"], "categoria_id")
-    revision.append("categorias", categories.withColumnRenamed("categoria_nombre", "nombre"))
+    revision.fill("categorias", categories.withColumnRenamed("categoria_nombre", "nombre"))
     products = extraction.valid_products(legacy_products).drop("categoria_id")
-    revision.append("productos", lookup(products, broadcast_if_small(categories), "categoria_nombre"))
+    revision.fill("productos", lookup(products, broadcast_if_small(categories), "categoria_nombre"))
 
 
 def _numbered_customers(wide_orders: DataFrame) -> DataFrame:
@@ -120,7 +121,7 @@ def _numbered_customers(wide_orders: DataFrame) -> DataFrame:
 
 
 def _write_customers(revision: Revision, customers: DataFrame, now: datetime) -> None:
-    revision.append("clientes", customers.withColumn("fecha_registro", moment(now)))
+    revision.fill("clientes", customers.withColumn("fecha_registro", moment(now)))
 
 
 def _write_addresses(revision: Revision, wide_orders: DataFrame, customers: DataFrame, now: datetime) -> DataFrame:
@@ -142,7 +143,7 @@ def _write_addresses(revision: Revision, wide_orders: DataFrame, customers: Data
             "times_used",
         )
     )
-    revision.append("direcciones", addresses.select("*", "address.*", moment(now).alias("fecha_creacion")))
+    revision.fill("direcciones", addresses.select("*", "address.*", moment(now).alias("fecha_creacion")))
     return addresses
 
 
@@ -158,7 +159,7 @@ def _write_orders(revision: Revision, wide_orders: DataFrame, customers: DataFra
         QUARANTINES["pedidos"], judged.where(F.col("outcome") != MIGRATED).select(*source_columns, "outcome")
     )
     ids = customers.select(F.col("email").alias("cliente_email"), "cliente_id")
-    revision.append("pedidos", lookup(judged.where(F.col("outcome") == MIGRATED), ids, "cliente_email"))
+    revision.fill("pedidos", lookup(judged.where(F.col("outcome") == MIGRATED), ids, "cliente_email"))
 
 
 def _write_lines(revision: Revision, wide_orders: DataFrame, legacy_products: DataFrame) -> DataFrame:
@@ -179,7 +180,7 @@ def _write_lines(revision: Revision, wide_orders: DataFrame, legacy_products: Da
     )
     revision.replace(QUARANTINES["items_pedido"], judged.where(~migrated).drop("producto_id", "subtotal"))
     lines = judged.where(migrated).drop("nombre", "outcome")
-    revision.append("items_pedido", number_rows(lines, ["pedido_id", "slot"], "item_id"))
+    revision.fill("items_pedido", number_rows(lines, ["pedido_id", "slot"], "item_id"))
     return judged
 
 

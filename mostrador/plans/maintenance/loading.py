@@ -15,7 +15,7 @@ from mostrador.session import checkpoint
 from mostrador.sources import exchange
 from mostrador.sources.files import Folder
 from mostrador.sources.schemas import TABLES
-from mostrador.sources.shop import Revision, Shop
+from mostrador.sources.shop import Revision, Shop, revise_output
 
 OnViolation = Literal["fail", "quarantine", "ignore"]
 
@@ -70,7 +70,7 @@ def import_tables(
     names = [name for name in TABLES if f"{name}.{file_format}" in dumps]
     if not names:
         raise FileNotFoundError(f"{dumps.uri} holds no {file_format} dump of a known table.")
-    with Shop(spark, data_dir).revise(out_dir, inherit=False) as revision:
+    with revise_output(spark, out_dir) as revision:
         for name in names:
             revision.replace(name, exchange.read(spark, f"{dumps.uri}/{name}.{file_format}", file_format, TABLES[name]))
     return table_statistics(spark, revision.folder.uri, tables=names)

@@ -162,7 +162,7 @@ def remove_order_items(spark: SparkSession, data_dir: str, out_dir: str | None =
     Returns the removed lines with the stock and the total as they stand after all removals.
     """
     shop = Shop(spark, data_dir)
-    lines, requests = shop["items_pedido"], feed.pending(shop, "quitar_item")
+    lines, requests = shop["items_pedido"], checkpoint(feed.pending(shop, "quitar_item"))
     requested = broadcast_if_small(requests.select("item_id").distinct())
     removed = checkpoint(lines.join(requested, "item_id", "left_semi"))
     remaining = lines.join(requested, "item_id", "left_anti")

@@ -29,6 +29,7 @@ TUNED_COPIES = {
     "pedidos": "pedidos_por_fecha",
     "pedidos_completos": "pedidos_completos_por_fecha",
 }
+BUCKETED_ORDERS, BUCKETED_LINES, OVERFLOW_LINES = "pedidos_por_id", "items_por_pedido", "items_de_pedidos_enormes"
 
 
 def _store_by_price(revision: Revision) -> None:
@@ -84,22 +85,26 @@ def order_join_layout(
     """
     shop = Shop(spark, data_dir)
     lines = shop["items_pedido"]
-    buckets = buckets or shard_count(lines)
-    sizes = lines.groupBy("pedido_id").count()
-    huge_orders = broadcast_if_small(checkpoint(sizes.where(F.col("count") > rows_per_task(spark))))
-    overflows = not huge_orders.isEmpty()
+    alike = "pedido_id", buckets or shard_count(lines)
     with shop.revise(out_dir) as revision:
-        orders_name = revision.replace_bucketed("pedidos", shop["pedidos"], "pedido_id", buckets)
-        regular = lookup(lines, huge_orders, "pedido_id", "left_anti") if overflows else lines
-        lines_name = revision.replace_bucketed("items_pedido", regular, "pedido_id", buckets)
-        if overflows:
-            revision.append("items_pedido", lookup(lines, huge_orders, "pedido_id", "left_semi"))
-
-    orders = spark.table(orders_name).withColumn(filters.MONTH, month_start("fecha_pedido"))
-    sales = with_line_totals(orders, spark.table(lines_name)).withColumn("counted", F.lit(True))
-    if overflows:
-        overflow = spark.read.schema(lines.schema).parquet(revision.paths("items_pedido")[-1])
-        sales = union_all([sales, orders.join(line_totals(overflow, "pedido_id"), "pedido_id")])
+        revision.derive(BUCKETED_ORDERS, shop["pedidos"], source="pedidos", buckets=alike)
+        huge_orders = checkpoint(lines.groupBy("pedido_id").count().where(F.col("count") > rows_per_task(spark)))
+        if huge_orders.isEmpty():
+            revision.drop(OVERFLOW_LINES)
+        else:
+            huge_orders = broadcast_if_small(huge_orders)
+            revision.derive(OVERFLOW_LINES, lookup(lines, huge_orders, "pedido_id", "left_semi"), source="items_pedido")
+            lines = lookup(lines, huge_orders, "pedido_id", "left_anti")
+        revision.derive(BUCKETED_LINES, lines, source="items_pedido", buckets=alike)
+    return monthly_sales(revision)
+
+
+def monthly_sales(bucketed: Shop) -> DataFrame:
+    """Orders, lines, units and revenue per month and state, from the copies that ``order_join_layout`` made."""
+    orders = bucketed[BUCKETED_ORDERS].withColumn(filters.MONTH, month_start("fecha_pedido"))
+    sales = with_line_totals(orders, bucketed[BUCKETED_LINES]).withColumn("counted", F.lit(True))
+    if OVERFLOW_LINES in bucketed:
+        sales = union_all([sales, orders.join(line_totals(bucketed[OVERFLOW_LINES], "pedido_id"), "pedido_id")])
     return sales.groupBy(filters.MONTH, "estado").agg(F.count("counted").alias("order_count"), *summed_line_totals())
 
 

@@ -21,7 +21,7 @@ from mostrador.operators.ids import with_new_ids
 from mostrador.operators.joins import lookup, union_all
 from mostrador.plans.synthetic.vocabulary import category_list, named_products, numbered, person, with_random_row
 from mostrador.sources.schemas import BUYER_COLUMNS
-from mostrador.sources.shop import Shop
+from mostrador.sources.shop import Shop, revise_output
 
 # Percent of the orders in each state, and with each number of lines.
 STATE_SHARES = {PENDING: 15, PROCESSING: 10, SHIPPED: 15, DELIVERED: 50, CANCELLED: 10}
@@ -91,10 +91,10 @@ def populate_normalized_store(
         pedidos=order_rows,
         items_pedido=lines,
     )
-    with shop.revise(out_dir, inherit=False) as revision:
+    with revise_output(spark, out_dir) as revision:
         for name, rows in tables.items():
-            revision.append(name, rows)
-    return _summary(revision)
+            revision.fill(name, rows)
+    return _summary(revision, *tables)
 
 
 def populate_legacy_store(
@@ -131,11 +131,11 @@ def populate_legacy_store(
     simple_orders = headers.withColumns(
         {"total": order.price("total", 20, 2000), "estado": order.pick("state", ORDER_STATES)}
     )
-    with shop.revise(out_dir, inherit=False) as revision:
-        revision.append("productos_bad", product_rows)
-        revision.append("pedidos_bad", simple_orders)
-        revision.append("pedidos_completos", _wide_orders(headers, revision["productos_bad"], products, seed))
-    return _summary(revision)
+    with revise_output(spark, out_dir) as revision:
+        revision.fill("productos_bad", product_rows)
+        revision.fill("pedidos_bad", simple_orders)
+        revision.fill("pedidos_completos", _wide_orders(headers, revision["productos_bad"], products, seed))
+    return _summary(revision, "productos_bad", "pedidos_completos", "pedidos_bad")
 
 
 def pad_order(
@@ -207,7 +207,7 @@ def _wide_orders(headers: DataFrame, product_rows: DataFrame, products: int, see
     return wide.withColumns(buyer | {"total": sum(amounts).cast(MONEY), "estado": state})
 
 
-def _summary(shop: Shop) -> DataFrame:
+def _summary(shop: Shop, *tables: str) -> DataFrame:
     """Rows and, where it has any, revenue of each written table."""
 
     def measure(table: str) -> DataFrame:
@@ -217,4 +217,4 @@ def _summary(shop: Shop) -> DataFrame:
             F.lit(table).alias("table_name"), F.count("*").alias("row_count"), sum_amount(amount).alias("revenue")
         )
 
-    return union_all(map(measure, shop))
+    return union_all(map(measure, tables))

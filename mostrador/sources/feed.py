@@ -34,15 +34,15 @@ REQUEST_FIELDS = {
 
 
 def of_kind(feed: DataFrame, *kinds: str) -> DataFrame:
-    """The requests of these kinds with the columns they fill, once each however often they were delivered."""
+    """The deliveries of these kinds of request, with the columns they fill."""
     fields = dict.fromkeys(field for kind in kinds for field in REQUEST_FIELDS[kind])
     chosen = feed.where(F.col("tipo").isin(*kinds))
-    return chosen.select("solicitud_id", "tipo", "emitida_en", "recibida_en", *fields).distinct()
+    return chosen.select("solicitud_id", "tipo", "emitida_en", "recibida_en", *fields)
 
 
 def pending(shop: Shop, *kinds: str) -> DataFrame:
-    """The requests of these kinds that the shop's tables do not reflect yet."""
-    requests = of_kind(shop["solicitudes"], *kinds)
+    """The requests of these kinds that the shop's tables do not reflect yet, once each however often delivered."""
+    requests = of_kind(shop["solicitudes"], *kinds).distinct()
     if "solicitudes_atendidas" not in shop:
         return requests
     handled = shop["solicitudes_atendidas"].where(F.col("tipo").isin(*kinds))

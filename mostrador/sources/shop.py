@@ -9,10 +9,11 @@ and the old rows of an appended table are listed where they already lie, and cos
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, replace
 from functools import cached_property
 
@@ -25,16 +26,24 @@ from mostrador.sources.schemas import TABLES
 from mostrador.sources.tables import Table
 
 _CONCURRENT_WRITES = 6
+_PLAIN_EXPORT = {"version": 0, "notes": {}, "tables": {}}
+
+_log = logging.getLogger(__name__)
 
 
 def _manifests(spark: SparkSession, folder: str) -> Folder:
     return Folder(spark, f"{folder}/_versions")
 
 
+def _catalog_name(path: str) -> str:
+    """Spark knows about buckets only through its catalog, where each bucketed folder has a table of this name."""
+    return path.rpartition("/")[2].replace("-", "_")
+
+
 class Shop:
     """The tables of one folder, at its latest version unless ``version`` names an earlier one.
 
-    ``shop["pedidos"]`` reads a table with its declared schema.
+    ``shop["pedidos"]`` reads a table with its declared schema. Version 0 is the plain export in the folder.
     """
 
     def __init__(self, spark: SparkSession, folder: str, version: int | None = None):
@@ -42,11 +51,12 @@ class Shop:
         self.folder = Folder(spark, folder)
         manifests = _manifests(spark, folder)
         name = manifests.last_name("*.json") if version is None else f"{version:010d}.json"
-        manifest = json.loads(manifests.read_text(name)) if name else {"version": 0, "notes": {}, "tables": {}}
+        manifest = json.loads(manifests.read_text(name)) if name and version != 0 else _PLAIN_EXPORT
         self.version: int = manifest["version"]
-        self.notes: dict = manifest["notes"]
-        self._paths = {table: entry["paths"] for table, entry in manifest["tables"].items()}
-        self._declared = TABLES | {table: Table.from_dict(entry) for table, entry in manifest["tables"].items()}
+        self.notes = dict(manifest["notes"])
+        entries = manifest["tables"].items()
+        self._paths = {table: entry["paths"] for table, entry in entries}
+        self._declared = TABLES | {table: Table.from_dict(entry["declared"]) for table, entry in entries}
 
     def __contains__(self, name: str) -> bool:
         return name in (self._paths if self.version else self._exported)
@@ -55,11 +65,21 @@ class Shop:
         return (name for name in list(self._declared) if name in self)
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self.declared(name)
-        rows = self.spark.read.schema(table.ddl).parquet(*self.paths(name))
+        table, paths = self.declared(name), self.paths(name)
+        if table.buckets:
+            return self._read_bucketed(table, *paths)
+        rows = self.spark.read.schema(table.ddl).parquet(*paths)
         # Spark moves partition columns to the end.
         return rows if rows.columns == list(table.columns) else rows.select(*table.columns)
 
+    def _read_bucketed(self, table: Table, path: str) -> DataFrame:
+        key, count = table.buckets
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {_catalog_name(path)} ({table.ddl}) USING parquet"
+            f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {count} BUCKETS LOCATION {path!r}"
+        )
+        return self.spark.table(_catalog_name(path))
+
     @cached_property
     def _exported(self) -> set[str]:
         return {name for name in TABLES if f"{name}.parquet" in self.folder}
@@ -87,28 +107,34 @@ class Shop:
         return self._paths[name]
 
     @contextmanager
-    def revise(self, out_dir: str | None = None, *, inherit: bool = True) -> Iterator[Revision]:
+    def revise(self, out_dir: str | None = None) -> Iterator[Revision]:
         """Collect changes in a ``with`` block and publish them to ``out_dir`` if it ends without an error.
 
-        The new version holds this shop's tables (none without ``inherit``) plus the changes, and supersedes
-        whatever ``out_dir`` held, which makes a rerun harmless. ``out_dir`` may be this shop's own folder.
+        The new version holds this shop's tables plus the changes, and supersedes whatever ``out_dir`` held,
+        which makes a rerun harmless. ``out_dir`` may be this shop's own folder.
         """
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as writers:
-            revision = Revision(self, output_folder(self.spark, out_dir), inherit, writers)
+            revision = Revision(self, output_folder(self.spark, out_dir), writers)
             yield revision
             revision._publish()
 
 
+def revise_output(spark: SparkSession, out_dir: str | None) -> AbstractContextManager[Revision]:
+    """Revise whatever ``out_dir`` holds, for jobs that build another shop instead of changing their input."""
+    folder = output_folder(spark, out_dir)
+    return Shop(spark, folder).revise(folder)
+
+
 class Revision(Shop):
     """A shop with changes. Tables are written side by side; reading one waits until it is written."""
 
-    def __init__(self, base: Shop, out_dir: str, inherit: bool, writers: ThreadPoolExecutor):
+    def __init__(self, base: Shop, out_dir: str, writers: ThreadPoolExecutor):
         super().__init__(base.spark, out_dir)
         # In place, the next number after the base is taken if another job published since it was read.
         self.version = (base.version if self.folder.uri == base.folder.uri else self.version) + 1
-        self.notes = dict(base.notes) if inherit else {}
-        self._paths = {name: base.paths(name) for name in base} if inherit else {}
-        self._declared = dict(base._declared if inherit else TABLES)
+        self.notes = dict(base.notes)
+        self._paths = {name: base.paths(name) for name in base}
+        self._declared = dict(base._declared)
         self._writers = writers
         self._writes: list[tuple[str, Future]] = []
 
@@ -126,21 +152,30 @@ class Revision(Shop):
         """Make ``rows`` the whole table. It keeps its rules and defaults unless ``declared`` gives others."""
         self._write(name, declared or self._declared.get(name, Table({})), rows, rows.write.parquet)
 
-    def derive(self, name: str, rows: DataFrame, *, source: str, partition_by: Sequence[str] = ()) -> None:
+    def fill(self, name: str, rows: DataFrame) -> None:
+        """Empty a declared table and insert ``rows``. Omitted columns take their defaults."""
+        self.replace(name, self.declared(name).conform(rows))
+
+    def derive(
+        self,
+        name: str,
+        rows: DataFrame,
+        *,
+        source: str,
+        partition_by: Sequence[str] = (),
+        buckets: tuple[str, int] | None = None,
+    ) -> None:
         """Store a copy or an index of the table ``source``. It is dropped as soon as that table changes."""
-        self._write(name, Table({}, source=source), rows, rows.write.partitionBy(*partition_by).parquet)
 
-    def replace_bucketed(self, name: str, rows: DataFrame, key: str, buckets: int) -> str:
-        """Make ``rows`` the whole table, bucketed by ``key``; return its name in the session's catalog.
+        def save(path: str) -> None:
+            if buckets:
+                key, count = buckets
+                writer = rows.repartition(count, key).write.bucketBy(count, key).sortBy(key)
+                writer.saveAsTable(_catalog_name(path), "parquet", path=path)
+            else:
+                rows.write.partitionBy(*partition_by).parquet(path)
 
-        Read under that name, tables with equally many buckets join and aggregate on ``key`` without a shuffle.
-        """
-        catalog_name = f"{name}_by_{key}_{uuid.uuid4().hex[:12]}"
-        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
-        self._write(
-            name, self.declared(name), rows, lambda path: writer.saveAsTable(catalog_name, "parquet", path=path)
-        )
-        return catalog_name
+        self._write(name, Table({}, source=source, buckets=buckets), rows, save)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a declared table without rewriting it. Omitted columns take their defaults."""
@@ -165,6 +200,10 @@ class Revision(Shop):
     def _publish(self) -> None:
         for _, write in self._writes:
             write.result()
-        tables = {name: {"paths": paths, **asdict(self._declared[name])} for name, paths in self._paths.items()}
+        tables = {
+            name: {"paths": paths, "declared": asdict(self._declared[name])} for name, paths in self._paths.items()
+        }
         manifest = json.dumps({"version": self.version, "notes": self.notes, "tables": tables}, indent=1)
         _manifests(self.spark, self.folder.uri).create_text(f"{self.version:010d}.json", manifest)
+        written = ", ".join(dict.fromkeys(name for name, _ in self._writes))
+        _log.info("Published version %d of %s, writing %s.", self.version, self.folder.uri, written or "no table")

@@ -63,19 +63,22 @@ def references(column: str, parent: str, cascades: bool = False) -> Rule:
 class Table:
     """Column names with SQL types, the rules rows must keep, and SQL defaults for omitted columns.
 
-    A copy or an index names its ``source`` table, and is dropped when that changes.
+    A copy or an index names its ``source`` table, and is dropped when that changes. Copies with the same
+    ``buckets``, a key and a number, join and aggregate on that key without a shuffle.
     """
 
     columns: Mapping[str, str]
     rules: tuple[Rule, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
     source: str | None = None
+    buckets: tuple[str, int] | None = None
 
     @classmethod
     def from_dict(cls, described: Mapping) -> Table:
         """The inverse of ``dataclasses.asdict``, also after a trip through JSON."""
         rules = tuple(Rule(**{**rule, "unique_on": tuple(rule["unique_on"])}) for rule in described["rules"])
-        return cls(described["columns"], rules, described["defaults"], described["source"])
+        buckets = described["buckets"] and tuple(described["buckets"])
+        return cls(**{**described, "rules": rules, "buckets": buckets})
 
     @property
     def id_column(self) -> str:

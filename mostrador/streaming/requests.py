@@ -16,7 +16,7 @@ from mostrador.sources import feed
 from mostrador.sources.shop import Revision, Shop
 from mostrador.streaming import journal
 from mostrador.streaming.journal import KeyedState
-from mostrador.streaming.runner import catch_up
+from mostrador.streaming.runner import Update, catch_up
 
 EDITED_ORDERS = KeyedState(
     journal="ediciones",
@@ -47,7 +47,7 @@ def stream_order_audit(
     shop = Shop(spark, data_dir)
 
     def update(requests: DataFrame, stored: Revision) -> None:
-        arrivals = journal.record(stored, EDITED_ORDERS.journal, feed.of_kind(requests, "editar_pedido"))
+        arrivals = journal.record(stored, EDITED_ORDERS.journal, requests.distinct())
         points = EDITED_ORDERS.restart_points(stored, arrivals, shop["pedidos"])
         edits = EDITED_ORDERS.history(stored, points).withColumn("stored", F.struct("start.estado", "start.total"))
         decided = checkpoint(trace_edits(edits))
@@ -58,7 +58,7 @@ def stream_order_audit(
             stored, decided, dict(after, applied=applied, refused=~applied, logged=audit.worth_logging())
         )
 
-    stored = catch_up("order_audit", shop, "solicitudes", update, out_dir, files_per_batch)
+    stored = _follow("order_audit", shop, "editar_pedido", update, out_dir, files_per_batch)
     return stored[EDITED_ORDERS.table].drop("settled")
 
 
@@ -74,7 +74,7 @@ def stream_stock_levels(
 
     def update(requests: DataFrame, stored: Revision) -> None:
         refusal = first_reason(bad_value=malformed_line(), unknown_reference=F.col("orphan"))
-        judged = with_references(feed.of_kind(requests, "insertar_item"), shop).withColumn("outcome", refusal)
+        judged = with_references(requests.distinct(), shop).withColumn("outcome", refusal)
         judged = checkpoint(judged.drop("stock", "orphan"))
         arrivals = journal.record(stored, STOCK_LEVELS.journal, judged.where("outcome IS NULL").drop("outcome"))
         points = STOCK_LEVELS.restart_points(stored, arrivals, products)
@@ -85,12 +85,19 @@ def stream_stock_levels(
         STOCK_LEVELS.store(stored, decided, dict(counts, stock=F.col("stock_left")))
         journal.record(stored, INVALID_LINES, judged.where("outcome IS NOT NULL"))
 
-    levels = catch_up("stock_levels", shop, "solicitudes", update, out_dir, files_per_batch)[STOCK_LEVELS.table]
+    levels = _follow("stock_levels", shop, "insertar_item", update, out_dir, files_per_batch)[STOCK_LEVELS.table]
     return levels.selectExpr(
         "producto_id", "stock + units_taken AS stock_before", *STOCK_LEVELS.counters, "stock AS stock_after"
     )
 
 
+def _follow(name: str, shop: Shop, kind: str, update: Update, out_dir: str | None, files_per_batch: int | None) -> Shop:
+    def narrow(requests: DataFrame) -> DataFrame:
+        return feed.of_kind(requests, kind)
+
+    return catch_up(name, shop, "solicitudes", update, out_dir, narrow=narrow, files_per_batch=files_per_batch)
+
+
 def _rewrite_log(stored: Revision, decided: DataFrame, points: DataFrame) -> None:
     """Swap the log entries of the reopened part of each order's history for the newly decided ones."""
     entries = decided.where(audit.worth_logging()).select(

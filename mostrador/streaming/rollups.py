@@ -29,6 +29,9 @@ def stream_category_sales(
     products = with_category(shop["productos"], shop, "inner").select("producto_id", "categoria_id", "categoria")
     orders = shop["pedidos"].select("pedido_id", F.col("fecha_pedido").cast("date").alias("order_day")).dropna()
 
+    def narrow(lines: DataFrame) -> DataFrame:
+        return lines.select("pedido_id", "producto_id", "cantidad", "subtotal")
+
     def update(lines: DataFrame, stored: Revision) -> None:
         placed = lookup(lookup(lines, orders, "pedido_id", "inner"), products, "producto_id", "inner")
         sales = line_totals(placed, *key)
@@ -36,7 +39,10 @@ def stream_category_sales(
             sales = sales.unionByName(stored[DAILY_SALES])
         stored.replace(DAILY_SALES, sales.groupBy(*key).agg(*summed_line_totals()))
 
-    return catch_up("category_sales", shop, "items_pedido", update, out_dir, files_per_batch)[DAILY_SALES]
+    stored = catch_up(
+        "category_sales", shop, "items_pedido", update, out_dir, narrow=narrow, files_per_batch=files_per_batch
+    )
+    return stored[DAILY_SALES]
 
 
 def stream_legacy_customers(
@@ -44,10 +50,8 @@ def stream_legacy_customers(
 ) -> DataFrame:
     """Keep one customer per email current while wide orders arrive; a back-dated order takes over the details."""
 
-    def update(wide_orders: DataFrame, stored: Revision) -> None:
-        arrivals = extraction.buyer_details(wide_orders).withColumns(
-            {"orders": F.lit(1), "latest": F.col("fecha_pedido")}
-        )
+    def update(buyers: DataFrame, stored: Revision) -> None:
+        arrivals = buyers.withColumns({"orders": F.lit(1), "latest": F.col("fecha_pedido")})
         figures = F.sum("orders").alias("order_count"), F.max("latest").alias("ultimo_pedido")
         if LEGACY_CUSTOMERS in stored:
             known = stored[LEGACY_CUSTOMERS].withColumnsRenamed({"order_count": "orders", "ultimo_pedido": "latest"})
@@ -55,7 +59,15 @@ def stream_legacy_customers(
         customers = first_per_key(arrivals, ["email"], extraction.chronology(), *figures)
         stored.replace(LEGACY_CUSTOMERS, customers.drop("orders", "latest"))
 
-    stored = catch_up("legacy_customers", Shop(spark, data_dir), "pedidos_completos", update, out_dir, files_per_batch)
+    stored = catch_up(
+        "legacy_customers",
+        Shop(spark, data_dir),
+        "pedidos_completos",
+        update,
+        out_dir,
+        narrow=extraction.buyer_details,
+        files_per_batch=files_per_batch,
+    )
     return stored[LEGACY_CUSTOMERS].select(
         "email", "nombre", "telefono", F.col("pedido_id").alias("first_pedido_id"), "order_count", "ultimo_pedido"
     )

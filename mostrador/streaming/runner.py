@@ -25,16 +25,26 @@ def read_stream(shop: Shop, table: str, files_per_batch: int | None = None) -> D
 
 
 def catch_up(
-    name: str, shop: Shop, table: str, update: Update, out_dir: str | None, files_per_batch: int | None = None
+    name: str,
+    shop: Shop,
+    table: str,
+    update: Update,
+    out_dir: str | None,
+    *,
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    files_per_batch: int | None = None,
 ) -> Shop:
     """Pass every new batch of ``table`` to ``update``, with the stored tables to change; return those tables.
 
+    ``narrow`` picks rows and columns while they are still a stream, since only there they are pushed into the scan.
+
     A batch's number is published in the same version as its effects. Spark offers a batch again if a run
     stopped before noting it as done, and the number then tells whether it has to be applied or skipped.
     """
     spark, folder = shop.spark, output_folder(shop.spark, out_dir)
     progress, sources = f"{name}_batch", f"{name}_paths"
-    if not set(Shop(spark, folder).notes.get(sources, ())) <= set(shop.paths(table)):
+    notes = Shop(spark, folder).notes
+    if not set(notes.get(sources, ())) <= set(shop.paths(table)):
         raise ValueError(f"{table} was rewritten since the last run, so its rows would count again. Use a new out_dir.")
 
     def apply(batch: DataFrame, number: int) -> None:
@@ -44,8 +54,8 @@ def catch_up(
                 update(batch, revision)
                 revision.notes |= {progress: number, sources: shop.paths(table)}
 
-    writer = read_stream(shop, table, files_per_batch).writeStream.foreachBatch(apply)
+    writer = narrow(read_stream(shop, table, files_per_batch)).writeStream.foreachBatch(apply)
     writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/_streams/{name}").awaitTermination()
     # If no file has arrived yet, this creates the stored tables empty.
-    apply(shop.declared(table).empty(spark), -1)
+    apply(narrow(shop.declared(table).empty(spark)), -1)
     return Shop(spark, folder)

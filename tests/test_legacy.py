@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 from mostrador import Shop
 from mostrador.domain import NOW
+from mostrador.operators.validation import orphans
 from mostrador.plans.legacy import merging, migration, profiling
 from mostrador.plans.maintenance.integrity import store_integrity_audit
 from mostrador.sources.schemas import NORMALIZED
@@ -49,6 +50,16 @@ def test_the_migrated_store_keeps_every_rule_and_joins_back_to_the_wide_orders(s
         assert Counter(bought) <= slots_of(wide, "cantidad", "precio")
 
 
+def test_single_stages_add_up_in_one_folder_and_can_be_repeated(spark, odd_dir, out_dir):
+    customers = migration.migrate_customers(spark, odd_dir, out_dir).count()
+    migration.migrate_orders(spark, odd_dir, out_dir)
+    migration.migrate_customers(spark, odd_dir, out_dir)
+    shop = Shop(spark, out_dir)
+    assert set(shop) == {"clientes", "pedidos", "pedidos_rechazados"}
+    assert shop["clientes"].count() == customers
+    assert orphans(shop["pedidos"], "cliente_id", shop, "clientes").isEmpty()
+
+
 def test_merging_customers_twice_inserts_nobody_twice(spark, odd_dir, out_dir):
     inserted = records(
         merging.merge_legacy_customers(spark, odd_dir, out_dir).where("inserted").drop("email_key", "inserted")

@@ -69,18 +69,24 @@ def test_tuned_copies_are_complete_and_read_in_part(spark, odd_dir, out_dir):
     assert len(stored(spark, out_dir, "benchmark_timings")) == 12
 
 
-def test_bucketed_copies_join_without_a_shuffle(spark, odd_dir):
+def test_bucketed_copies_join_without_a_shuffle_also_from_an_empty_catalog(spark, odd_dir, out_dir):
+    expected = records(layouts.order_join_layout(spark, odd_dir, out_dir, buckets=4))
+    for table in spark.catalog.listTables(pattern=f"{layouts.BUCKETED_ORDERS}*|{layouts.BUCKETED_LINES}*"):
+        spark.sql(f"DROP TABLE {table.name}")
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        plan = final_plan(layouts.order_join_layout(spark, odd_dir, buckets=4))
+        report = layouts.monthly_sales(Shop(spark, out_dir))
+        plan = final_plan(report)
+    assert_same_rows(records(report), expected)
     assert "SortMergeJoin" in plan
     assert "hashpartitioning(pedido_id" not in plan
 
 
 def test_a_huge_order_overflows_its_bucket_without_changing_the_report(spark, odd_dir, out_dir, small_tasks):
     report = layouts.order_join_layout(spark, odd_dir, out_dir, buckets=4)
-    assert len(Shop(spark, out_dir).paths("items_pedido")) == 2
     assert_same_rows(records(report), query(odd_dir, equivalent_sql(layouts.order_join_layout)))
-    assert_same_rows(stored(spark, out_dir, "items_pedido"), Tables(odd_dir)["items_pedido"])
+    overflow = stored(spark, out_dir, layouts.OVERFLOW_LINES)
+    assert {line["pedido_id"] for line in overflow} == {1}
+    assert_same_rows(stored(spark, out_dir, layouts.BUCKETED_LINES) + overflow, Tables(odd_dir)["items_pedido"])
 
 
 def test_a_partial_copy_serves_only_the_searches_it_covers(spark, odd_dir, out_dir):
