@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from mostrador.functions import specs
 SPEC = "spec"
 
 
-def with_specs(documents: DataFrame, parse=specs.parse) -> DataFrame:
+def with_specs(documents: DataFrame, parse: Callable[[Column], Column] = specs.parse) -> DataFrame:
     """Add ``spec``, the parsed specs.
 
     It comes out of a one-row generator, which keeps the optimiser from copying the parsing into every filter

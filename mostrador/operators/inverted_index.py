@@ -8,6 +8,7 @@ into shards by the token's hash and sorted, so a lookup reads a few Parquet page
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator, Sequence
+from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -86,6 +87,6 @@ def products_having(shop: Shop, name: str, tokens: Collection, fields: Sequence[
     return shop["productos"].join(found.where(F.col("count") == len(wanted)), "producto_id", "left_semi")
 
 
-def evaluate(spark: SparkSession, constant: Column):
+def evaluate(spark: SparkSession, constant: Column) -> Any:
     """The value of a constant expression, so that a search is tokenised exactly as the index was."""
     return spark.range(1, numPartitions=1).select(constant).first()[0]

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.operators.joins import broadcast_if_small, lookup, union_all
+from mostrador.session import checkpoint
 from mostrador.sources.shop import Shop
 from mostrador.sources.tables import Rule
 
@@ -37,6 +38,17 @@ def violations(rows: DataFrame, rules: Sequence[Rule], shop: Shop) -> DataFrame:
     return union_all(found)
 
 
+def count_violations(rows: DataFrame, rule: Rule, shop: Shop) -> int:
+    """How many rows ``violations`` would list for one rule. Values are counted first, so no rows are shuffled."""
+    counts = [rows.where(f"NOT ({rule.condition or 'true'})").groupBy().count()]
+    if rule.unique_on:
+        counts.append(_shared_values(rows, rule.unique_on))
+    if rule.parent:
+        # Without the checkpoint the optimiser would move the join in front of the counting.
+        counts.append(orphans(checkpoint(rows.groupBy(rule.column).count()), rule.column, shop, rule.parent))
+    return union_all(part.select("count") for part in counts).agg(F.sum("count")).first()[0]
+
+
 def orphans(rows: DataFrame, column: str, shop: Shop, parent: str) -> DataFrame:
     """The rows whose non-null ``column`` is no id of the table ``parent``."""
     ids = shop[parent].select(F.col(shop.declared(parent).id_column).alias(column))
@@ -86,8 +98,12 @@ def _unique_values(expressions: Sequence[str]) -> dict[str, Column]:
     return {f"_value{index}": F.expr(expression) for index, expression in enumerate(expressions)}
 
 
+def _shared_values(rows: DataFrame, expressions: Sequence[str]) -> DataFrame:
+    values = _unique_values(expressions)
+    return rows.withColumns(values).groupBy(*values).count().dropna().where("count > 1")
+
+
 def _sharing(rows: DataFrame, expressions: Sequence[str]) -> DataFrame:
     values = _unique_values(expressions)
-    keyed = rows.withColumns(values)
-    shared = keyed.groupBy(*values).count().where("count > 1").drop("count")
-    return lookup(keyed, broadcast_if_small(shared), list(values), "left_semi").drop(*values)
+    shared = broadcast_if_small(_shared_values(rows, expressions))
+    return lookup(rows.withColumns(values), shared, list(values), "left_semi").drop(*values)

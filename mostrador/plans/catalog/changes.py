@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,9 @@ from mostrador.sources.shop import Shop
 
 INSERT, UPDATE, DELETE = "doc_insertar", "doc_actualizar", "doc_borrar"
 
+# The request column that fills each field of an inserted document; its other fields are null.
+INSERTED_FROM = dict(nombre="nombre", precio="importe", stock="cantidad", categoria="categoria", specs="specs")
+
 SYNCED_FIELDS = ("nombre", "descripcion", "precio", "stock", "activo", "categoria")
 
 
@@ -65,6 +70,8 @@ def set_specs(
 
     Returns the matched documents and whether each was ``modified``. Only the category's specs are parsed.
     """
+    if not isinstance(json.loads(values), dict):
+        raise ValueError(f"The specs to set must be a JSON object, not {values}.")
     shop = Shop(spark, data_dir)
     documents, changes = shop["catalogo"], specs.parse(F.lit(values))
     parsed = with_specs(documents, lambda text: F.when(of_kind(category), specs.parse(text)))
@@ -154,19 +161,40 @@ def _decide_changes(requests: DataFrame, documents: DataFrame) -> DataFrame:
 
 def _final_documents(decided: DataFrame, documents: DataFrame) -> DataFrame:
     """Per requested id: how many requests ``applied``, whether it is ``present``, and the document's columns."""
-    kind, applied, position = F.col("tipo"), F.col("outcome") == "applied", F.struct(*ISSUE_ORDER)
-    fields = [field for field in documents.schema if field.name != "_id"]
-    given = {"nombre": "nombre", "precio": "importe", "stock": "cantidad", "categoria": "categoria", "specs": "specs"}
-    inserted = F.struct(
-        *(F.expr(given.get(field.name, "NULL")).cast(field.dataType).alias(field.name) for field in fields)
+    fields = dict(documents.drop("_id").dtypes)
+    requested = _last_resets(decided, fields)
+    stored = documents.select("_id", F.struct(*fields).alias("document"))
+    base = F.when(F.col("reset").isNull(), F.col("document")).otherwise(F.col("reset.document"))
+    based = requested.join(stored, "_id", "left").withColumn("document", base)
+    based = based.select("_id", "applied", F.col("document").isNotNull().alias("present"), "document.*")
+
+    patched = specs.to_json(specs.merged(specs.parse(F.col("specs")), F.col("patch")))
+    updated = based.join(_combined_updates(decided, requested), "_id", "left").withColumns(
+        {
+            "precio": F.coalesce(F.col("new_price").cast("double"), "precio"),
+            "stock": F.coalesce(or_zero("stock") + F.col("stock_change"), "stock"),
+            "specs": F.when(F.col("patch").isNotNull(), patched).otherwise(F.col("specs")),
+        }
     )
-    reset = F.struct(position.alias("position"), F.when(kind == INSERT, inserted).alias("document"))
-    requested = decided.groupBy("_id").agg(
+    return updated.select(*based.columns)
+
+
+def _last_resets(decided: DataFrame, fields: dict[str, str]) -> DataFrame:
+    """Per id: the number of ``applied`` requests, and the ``reset`` by its last applied insert or delete, if any."""
+    kind, applied, position = F.col("tipo"), F.col("outcome") == "applied", F.struct(*ISSUE_ORDER)
+    values = (F.expr(INSERTED_FROM.get(name, "NULL")).cast(sql_type).alias(name) for name, sql_type in fields.items())
+    reset = F.struct(position.alias("position"), F.when(kind == INSERT, F.struct(*values)).alias("document"))
+    return decided.groupBy("_id").agg(
         F.count_if(applied).alias("applied"),
         F.max_by(reset, F.when(applied & (kind != UPDATE), position)).alias("reset"),
     )
 
-    updates = lookup(decided.where(applied & (kind == UPDATE)), requested.select("_id", "reset.position"), "_id")
+
+def _combined_updates(decided: DataFrame, resets: DataFrame) -> DataFrame:
+    """Per id, the applied updates since its reset as one: ``new_price``, ``stock_change`` and a ``patch`` of specs."""
+    position = F.struct(*ISSUE_ORDER)
+    updates = decided.where((F.col("outcome") == "applied") & (F.col("tipo") == UPDATE))
+    updates = lookup(updates, resets.select("_id", "reset.position"), "_id")
     updates = updates.where(~is_true(position < F.col("position")))
     amounts = updates.groupBy("_id").agg(
         F.max_by("importe", F.when(F.col("importe").isNotNull(), position)).alias("new_price"),
@@ -179,17 +207,4 @@ def _final_documents(decided: DataFrame, documents: DataFrame) -> DataFrame:
         .groupBy("_id")
         .agg(F.map_from_entries(F.sort_array(F.collect_list(F.struct("key", "value")))).alias("patch"))
     )
-
-    stored = documents.select("_id", F.struct(*(field.name for field in fields)).alias("document"))
-    base = F.when(F.col("reset").isNull(), F.col("document")).otherwise(F.col("reset.document"))
-    based = requested.join(stored, "_id", "left").withColumn("document", base)
-    based = based.select("_id", "applied", F.col("document").isNotNull().alias("present"), "document.*")
-    patched = specs.to_json(specs.merged(specs.parse(F.col("specs")), F.col("patch")))
-    updated = based.join(amounts, "_id", "left").join(patches, "_id", "left").withColumns(
-        {
-            "precio": F.coalesce(F.col("new_price").cast("double"), "precio"),
-            "stock": F.coalesce(or_zero("stock") + F.col("stock_change"), "stock"),
-            "specs": F.when(F.col("patch").isNotNull(), patched).otherwise(F.col("specs")),
-        }
-    )
-    return updated.select(*based.columns)
+    return amounts.join(patches, "_id", "left")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mostrador.operators.joins import union_all
 from mostrador.operators.schema_changes import AddColumn, AddRule, Change, CreateTable, Draft, DropColumn, DropTable
-from mostrador.operators.validation import violations
+from mostrador.operators.validation import count_violations
 from mostrador.sources.schemas import TABLES
 from mostrador.sources.shop import Shop
 from mostrador.sources.tables import check, max_length, unique
@@ -40,7 +40,7 @@ def evolve_store_schema(
         if drafts[change.table] is None and not isinstance(change, CreateTable | DropTable):
             raise KeyError(f"Step {step} changes the table {change.table}, which does not exist.")
         proposal = change.propose(spark, drafts[change.table])
-        broken = violations(proposal.tested, proposal.rules, shop).count() if proposal and proposal.rules else 0
+        broken = sum(count_violations(proposal.tested, rule, shop) for rule in proposal.rules) if proposal else 0
         outcome = "skipped" if proposal is None else "refused" if broken else "applied"
         if outcome == "applied":
             drafts[change.table] = proposal.result

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mostrador.domain import NOW
 from mostrador.plans.reports import customers, orders, products, sales, sql_functions
+from mostrador.sources.schemas import NORMALIZED
 from mostrador.sources.shop import Shop
 
 _REPORTS_WITH_VIEWS = (
@@ -22,9 +23,14 @@ _REPORTS_WITH_VIEWS = (
 
 
 def register_sql(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> None:
-    """Make the shop's tables, views and functions available to ``spark.sql``. No data is read yet."""
+    """Make the shop's tables, views and functions available to ``spark.sql``. No data is read yet.
+
+    The views and functions are left out if the folder lacks one of the six live tables.
+    """
     shop = Shop(spark, data_dir)
     shop.expose(*shop)
+    if not set(NORMALIZED) <= set(shop):
+        return
     for report in _REPORTS_WITH_VIEWS:
         report(spark, data_dir)
     sql_functions.define_customer_measures(shop, now)

@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.functions.logic import first_reason, or_zero, zero_filled
+from mostrador.functions.logic import first_reason, zero_filled
 from mostrador.operators.dml import delete_cascading
 from mostrador.operators.joins import broadcast_if_small, flag_known, lookup, union_all
-from mostrador.operators.validation import IntegrityError, orphans, require_none
+from mostrador.operators.validation import IntegrityError, count_violations, require_none
 from mostrador.plans.common import with_line_totals
 from mostrador.session import checkpoint
 from mostrador.sources import feed
 from mostrador.sources.shop import Revision, Shop
+from mostrador.sources.tables import references
 
 DELETED = "deleted"
 
@@ -45,15 +46,10 @@ def delete_orders_cascade(spark: SparkSession, data_dir: str, out_dir: str | Non
     targets = _targets(requests, shop["pedidos"], "pedido_id")
     deleted = broadcast_if_small(targets.where("known").select("pedido_id"))
     with shop.revise(out_dir) as revision:
-        _publish(
-            revision,
-            delete_cascading(shop, {"pedidos": deleted}),
-            requests,
-            deleted.withColumn("outcome", F.lit(DELETED)),
-        )
-        before, after = (
-            orphans(tables["items_pedido"], "pedido_id", tables, "pedidos").count() for tables in (shop, revision)
-        )
+        remaining = delete_cascading(shop, {"pedidos": deleted})
+        _publish(revision, remaining, requests, deleted.withColumn("outcome", F.lit(DELETED)))
+        has_order = references("pedido_id", "pedidos")
+        before, after = (count_violations(tables["items_pedido"], has_order, tables) for tables in (shop, revision))
         if after > before:
             raise IntegrityError(f"The deletion would leave {after - before} more lines without an order.")
     return with_line_totals(targets, lookup(lines, deleted, "pedido_id", "left_semi")).select(
@@ -74,12 +70,8 @@ def delete_products_restricted(spark: SparkSession, data_dir: str, out_dir: str
     verdicts = checkpoint(targets.join(blocking, "producto_id", "left").withColumn("outcome", outcome))
     deleted = broadcast_if_small(verdicts.where(F.col("outcome") == DELETED).select("producto_id"))
     with shop.revise(out_dir) as revision:
-        _publish(
-            revision,
-            delete_cascading(shop, {"productos": deleted}),
-            requests,
-            verdicts.select("producto_id", "outcome"),
-        )
+        remaining = delete_cascading(shop, {"productos": deleted})
+        _publish(revision, remaining, requests, verdicts.select("producto_id", "outcome"))
     attributes = _count_children(shop["producto_atributos"], deleted, "producto_id", "attributes_deleted")
     return verdicts.join(attributes, "producto_id", "left").select(
         "producto_id", "outcome", *zero_filled("blocking_lines", "attributes_deleted")
@@ -105,9 +97,10 @@ def erase_customers(spark: SparkSession, data_dir: str, out_dir: str | None = No
         order_ids = broadcast_if_small(orders.select("pedido_id"))
         require_none(_leftovers(revision, erased, order_ids), "Rows of erased customers remain")
 
-    lines = lookup(shop["items_pedido"], order_ids, "pedido_id", "left_semi")
-    purchases = with_line_totals(orders, lines).groupBy("cliente_id").agg(
-        F.count("*").alias("orders_deleted"), or_zero(F.sum("line_count")).alias("lines_deleted")
+    purchases = (
+        with_line_totals(orders, shop["items_pedido"])
+        .groupBy("cliente_id")
+        .agg(F.count("*").alias("orders_deleted"), F.sum("line_count").alias("lines_deleted"))
     )
     addresses = _count_children(shop["direcciones"], erased, "cliente_id", "addresses_deleted")
     return targets.join(purchases, "cliente_id", "left").join(addresses, "cliente_id", "left").select(
@@ -121,6 +114,6 @@ def _leftovers(revision: Revision, customers: DataFrame, orders: DataFrame) -> D
     checks = [(table, "cliente_id", customers) for table in ("clientes", "direcciones", "pedidos")]
     checks.append(("items_pedido", "pedido_id", orders))
     return union_all(
-        lookup(revision[table], ids, key, "left_semi").select(F.lit(table).alias("table_name"), key)
+        _count_children(revision[table], ids, key, "rows").withColumn("table_name", F.lit(table))
         for table, key, ids in checks
     )

@@ -171,7 +171,7 @@ def _lines(orders: DataFrame, products: int, seed: int) -> DataFrame:
     most = max(LINE_COUNT_SHARES)
     order, line, position = Draws(seed, "pedido_id"), Draws(seed, "pedido_id", "position"), F.col("position")
     count = F.least(order.weighted("lines", LINE_COUNT_SHARES), F.lit(products))
-    # A stride this short cannot come round to the same product within one order.
+    # A stride this short cannot reach the same product twice within one order.
     stride = order.below("stride", max(1, products // most)) + 1
     price = F.round(_list_price(seed) * line.between("price per mille", 900, 1100) / 1000, 2)
     return (

@@ -7,6 +7,9 @@ from mostrador.session import ROWS_PER_TASK
 from tests import odd_shop
 from tests.helpers import settings, write_tables
 
+# Thousands of tiny jobs finish sooner without the optimising compiler.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
+
 
 def pytest_addoption(parser):
     parser.addoption("--shop", help="run the whole-shop tests on this folder of TEST_DATA_DIR, not on the odd shop")
@@ -19,8 +22,7 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Thousands of tiny jobs finish sooner without the optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             # No result may depend on the session's zone, so the tests run in one that has daylight saving time.

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from mostrador import Shop, cli
+from tests.helpers import write_tables
 
 
 @pytest.fixture
@@ -32,6 +33,12 @@ def test_ad_hoc_sql_is_printed(run, odd_dir, capsys):
     assert "Monitores" in capsys.readouterr().out
 
 
+def test_ad_hoc_sql_works_on_a_folder_without_the_live_tables(run, tmp_path, capsys):
+    folder = write_tables(tmp_path, productos_bad=[dict(producto_id=1, nombre="Cable")])
+    run("run_sql", folder, "--statement", "SELECT nombre FROM productos_bad")
+    assert "Cable" in capsys.readouterr().out
+
+
 def test_the_readme_lists_every_job():
     readme = (Path(__file__).parent.parent / "README.md").read_text(encoding="utf-8")
     assert [name for name in cli.jobs() if f"`{name}`" not in readme] == []

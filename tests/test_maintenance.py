@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from mostrador import Shop
 from mostrador.operators import schema_changes as change
-from mostrador.operators.validation import IntegrityError
+from mostrador.operators.validation import IntegrityError, count_violations, violations
 from mostrador.plans.maintenance import housekeeping, integrity, loading, versions
 from mostrador.plans.maintenance.evolution import evolve_store_schema
 from mostrador.plans.maintenance.reviews import load_reviews
 from mostrador.sources.schemas import TABLES
-from mostrador.sources.tables import check, key, unique
+from mostrador.sources.tables import check, key, references, unique
 from tests.helpers import Tables, assert_same_rows, column, records, stored, write_tables
 
 
@@ -62,6 +62,12 @@ def test_the_audit_finds_null_and_shared_keys_and_keeps_the_rows(spark, make_sho
     assert Counter(row["row_id"] for row in stored(spark, out_dir, "integrity_violations")) == {1: 2, None: 2}
 
 
+@pytest.mark.parametrize("rule", [key("stock"), unique("ram_gb", "cpu"), references("categoria_id", "categorias")])
+def test_counting_violations_agrees_with_listing_them(spark, odd_dir, rule):
+    shop = Shop(spark, odd_dir)
+    assert count_violations(shop["productos"], rule, shop) == violations(shop["productos"], [rule], shop).count() > 0
+
+
 def test_table_statistics_count_rows_and_bytes(spark, odd_dir):
     report = records(integrity.table_statistics(spark, odd_dir))
     assert len(report) == 8
@@ -97,6 +103,7 @@ def test_schema_changes_are_published_with_their_rules(spark, odd_dir, out_dir):
         (change.CreateTable("cupones", TABLES["cupones"]), "applied"),
         (change.CreateTable("pedidos", TABLES["pedidos"]), "skipped"),
         (change.DropTable("catalogo"), "applied"),
+        (change.AddRule("productos_bad", references("categoria_id", "categorias")), "refused"),
     ]
     report = evolve_store_schema(spark, odd_dir, out_dir, changes=[step for step, _ in steps])
     assert column(report.orderBy("step"), "outcome") == [outcome for _, outcome in steps]
