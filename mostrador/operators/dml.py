@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.logic import is_true, or_zero
 from mostrador.operators.joins import broadcast_if_small, lookup
+from mostrador.session import checkpoint
 from mostrador.sources.shop import Shop
 from mostrador.sources.tables import Rule
 
@@ -94,7 +95,7 @@ def delete_cascading(
         if followed:
             id_column = shop.declared(name).id_column
             if column != id_column:
-                values = broadcast_if_small(lookup(rows, values, column, "left_semi").select(id_column))
+                values = broadcast_if_small(checkpoint(lookup(rows, values, column, "left_semi").select(id_column)))
             for child, link in followed:
                 delete(child, link, values)
 
