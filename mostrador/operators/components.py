@@ -2,7 +2,7 @@
 
 Every pass merges each node into the luckiest node near it, which removes a constant share of the nodes on
 average, so even a long chain needs only a logarithmic number of passes. No step groups the edges of a node,
-so a node with a third of all edges costs nothing extra.
+so a node with a third of all edges costs nothing extra. The passes end when the edges left fit in one task.
 """
 
 from __future__ import annotations
@@ -24,14 +24,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = checkpoint(edges.toDF("a", "b").dropna().distinct())
     merges = []
     for attempt in count():
-        merges.append(checkpoint(_merge_neighbours(edges, attempt)))
+        tasks = edges.count() // rows_per_task(edges.sparkSession) + 1
+        merges.append(checkpoint(_merge_neighbours(edges.coalesce(tasks), attempt)))
+        if tasks == 1:
+            break
         for end in ("a", "b"):
             edges = lookup(edges, merges[-1].toDF(end, "component"), end).withColumn(end, F.col("component"))
             edges = edges.drop("component")
         edges = edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         edges = checkpoint(edges.distinct())
-        if edges.isEmpty():
-            break
     labels = merges.pop()
     for merged in reversed(merges):
         followed = lookup(merged, labels.toDF("component", "final"), "component")
@@ -66,10 +67,16 @@ def _local_winners(edges: pa.Table) -> pa.RecordBatch:
     tickets[ends.indices.to_numpy()] = np.concatenate([edges["ticket_a"], edges["ticket_b"]])
     by_ticket = np.argsort(tickets)
     left, right = np.argsort(by_ticket)[ends.indices.to_numpy()].reshape(2, -1)
-    root = np.arange(len(tickets))
+    root = lowest_linked(left, right, len(tickets))
+    nodes = ends.dictionary.take(by_ticket)
+    return pa.record_batch({"node": nodes, "winner": nodes.take(root), "ticket": tickets[by_ticket][root]})
+
+
+def lowest_linked(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each of the nodes 0 to ``size - 1``, the lowest node that the edges ``left[i] - right[i]`` lead to."""
+    root = np.arange(size)
     while (root[left] != root[right]).any():
         np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
         while (root[root] != root).any():
             root = root[root]
-    nodes = ends.dictionary.take(by_ticket)
-    return pa.record_batch({"node": nodes, "winner": nodes.take(root), "ticket": tickets[by_ticket][root]})
+    return root
