@@ -1,6 +1,7 @@
 """Inserts, updates and deletes as functions from old rows to new rows.
 
-Nothing here writes; hand the result to ``Revision.replace`` or ``Revision.append`` to keep it.
+Nothing here publishes; hand the result to ``Revision.replace`` or ``Revision.append`` to keep it. Changes are
+computed once into a checkpoint and, if they are few, broadcast, so that the stored table is not shuffled.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.logic import is_true, or_zero
 from mostrador.operators.joins import broadcast_if_small, lookup
-from mostrador.session import checkpoint
 from mostrador.sources.shop import Shop
 from mostrador.sources.tables import Rule
 
@@ -95,7 +95,7 @@ def delete_cascading(
         if followed:
             id_column = shop.declared(name).id_column
             if column != id_column:
-                values = broadcast_if_small(checkpoint(lookup(rows, values, column, "left_semi").select(id_column)))
+                values = broadcast_if_small(lookup(rows, values, column, "left_semi").select(id_column))
             for child, link in followed:
                 delete(child, link, values)
 

@@ -14,13 +14,14 @@ from mostrador.sources.shop import Shop
 
 
 def with_new_ids(rows: DataFrame, shop: Shop, table: str, order: Sequence[Column | str]) -> DataFrame:
-    """Give ``rows`` consecutive ids of ``table``, in ``order``.
+    """Give ``rows`` consecutive unused ids of ``table``, in ``order``."""
+    return number_rows(rows, order, shop.declared(table).id_column, after=last_used_id(shop, table))
 
-    They start above every id that is stored, archived or merely referred to, so a new row never inherits
-    the orphans of a missing one.
-    """
+
+def last_used_id(shop: Shop, table: str) -> int:
+    """The highest id that is stored, archived or merely referred to; a row above it inherits no orphans."""
     id_column = shop.declared(table).id_column
     columns = [(name, id_column) for name in (table, f"{table}_historico") if name in shop]
     columns += [(name, rule.column) for name, rule in dependants(shop, table)]
     used = [shop[name].select(F.col(column).alias("id")) for name, column in columns]
-    return number_rows(rows, order, id_column, after=highest_id(union_all(used), "id") if used else 0)
+    return highest_id(union_all(used), "id") if used else 0

@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, DateType, IntegralType, NumericType, StringType, TimestampNTZType
 
+from mostrador.session import measured_checkpoint
+
 _ROUTE = "_route"
 _FIELD_BYTES = 16
 
@@ -36,16 +38,16 @@ def _one_to_one(key: str, data_type: DataType) -> Column:
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Measure ``rows`` now, and mark them for broadcast if they fit ``spark.sql.autoBroadcastJoinThreshold``.
+    """Checkpoint ``rows``, and mark them for broadcast if they fit ``spark.sql.autoBroadcastJoinThreshold``.
 
     Spark grossly overestimates anything derived from a join, and would shuffle a whole table before noticing
-    that the few changes to it could have been broadcast. Larger ``rows`` are returned as they are.
+    that the few changes to it could have been broadcast. The size is taken while the checkpoint is written.
     """
     fixed_width = (NumericType, BooleanType, DateType, TimestampNTZType)
     texts = [field.name for field in rows.schema if not isinstance(field.dataType, fixed_width)]
     text_bytes = F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in texts)))
-    size = rows.agg(F.sum(text_bytes + _FIELD_BYTES * len(rows.columns))).first()[0]
-    if size is None:
+    rows, size = measured_checkpoint(rows, F.sum(text_bytes + _FIELD_BYTES * len(rows.columns)))
+    if not size:
         return rows.limit(0)
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return F.broadcast(rows) if size <= threshold else rows

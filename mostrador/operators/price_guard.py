@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from mostrador.functions.money import MONEY
 from mostrador.operators.joins import broadcast_if_small, lookup
 from mostrador.operators.sequences import SLICE, split_crowded, walk
-from mostrador.session import checkpoint
 
 
 def drops_too_far(old_price: Column, new_price: Column) -> Column:
@@ -28,7 +27,7 @@ def follow_prices(requests: DataFrame, offer: Column, order: Sequence[str]) -> D
     followed = _follow(ordinary, ["producto_id"], order)
     if crowded is not None:
         run = ["producto_id", SLICE]
-        starts = broadcast_if_small(checkpoint(_slice_starts(crowded, order)))
+        starts = broadcast_if_small(_slice_starts(crowded, order))
         restarted = lookup(crowded.drop("_start"), starts, run)
         followed = followed.unionByName(_follow(restarted, run, order).drop(SLICE))
     return followed.select(

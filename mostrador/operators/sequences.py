@@ -11,6 +11,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import chain, groupby, islice, tee
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,41 +20,60 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from mostrador.operators.joins import broadcast_if_small, lookup
-from mostrador.session import checkpoint, rows_per_task
+from mostrador.session import checkpoint, measured_checkpoint, rows_per_task
 
 SLICE = "_slice"
 
 Step = Callable[[Iterable[tuple[int, ...]]], Iterator[tuple[int, ...]]]
 
 
+class Crowds(NamedTuple):
+    """The hashes of the crowded keys, and how many rows those keys have together."""
+
+    hashes: DataFrame | None
+    rows: int
+
+
+NO_CROWDS = Crowds(None, 0)
+
+
+def find_crowds(rows: DataFrame, key: str) -> Crowds:
+    """Count the keys now. The answer serves for all steps over these rows or a part of them."""
+    counts = rows.groupBy(_crowd(key)).count().where(F.col("count") > rows_per_task(rows.sparkSession))
+    counts, crowded_rows = measured_checkpoint(counts, F.sum("count"))
+    return Crowds(broadcast_if_small(counts), crowded_rows) if crowded_rows else NO_CROWDS
+
+
+def _crowd(key: str) -> Column:
+    """Hashing lets the null key be crowded like any other; a collision merely slices one key too many."""
+    return F.xxhash64(key).alias("_crowd")
+
+
 def split_crowded(
-    rows: DataFrame, key: str, order: Sequence[str], counted: DataFrame | None = None
+    rows: DataFrame, key: str, order: Sequence[str], crowds: Crowds | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Return the rows of ordinary keys, and those of crowded keys (``None`` if there are none).
 
     The latter get a ``SLICE`` number that rises with ``order``; rows that tie in ``order`` share a slice.
-    Keys are counted in ``counted`` if that is given, and else in ``rows``, which are checkpointed for it.
+    Unless ``crowds`` are known already, ``rows`` are checkpointed to find them.
     """
     limit = rows_per_task(rows.sparkSession)
-    if counted is None:
-        rows = counted = checkpoint(rows)
-    # Hashing lets the null key be crowded like any other; a collision merely slices one key too many.
-    crowd = F.xxhash64(key).alias("_crowd")
-    crowds = counted.groupBy(crowd).count().where(F.col("count") > limit)
-    crowded_rows = crowds.agg(F.sum("count")).first()[0]
-    if not crowded_rows:
+    if crowds is None or crowds.rows:
+        rows, count = measured_checkpoint(rows, F.count("*"))
+        crowds = (crowds or find_crowds(rows, key)) if count > limit else NO_CROWDS
+    if not crowds.rows:
         return rows, None
-    hashed, crowds = rows.select("*", crowd), broadcast_if_small(checkpoint(crowds))
+    hashed = rows.select("*", _crowd(key))
     sliced = (
-        lookup(hashed, crowds, "_crowd", "left_semi")
-        .repartitionByRange(math.ceil(crowded_rows / limit), key, *order)
+        lookup(hashed, crowds.hashes, "_crowd", "left_semi")
+        .repartitionByRange(math.ceil(crowds.rows / limit), key, *order)
         .withColumn(SLICE, F.spark_partition_id())
     )
-    return lookup(hashed, crowds, "_crowd", "left_anti").drop("_crowd"), checkpoint(sliced.drop("_crowd"))
+    return lookup(hashed, crowds.hashes, "_crowd", "left_anti").drop("_crowd"), checkpoint(sliced.drop("_crowd"))
 
 
 def join_texts(
-    rows: DataFrame, key: str, order: Sequence[str], text: str, separator: str, counted: DataFrame | None = None
+    rows: DataFrame, key: str, order: Sequence[str], text: str, separator: str, crowds: Crowds | None = None
 ) -> DataFrame:
     """Per key, the column ``text`` of all its rows, joined in order.
 
@@ -65,7 +85,7 @@ def join_texts(
         # Partial lists would be no smaller than the rows, only costlier to shuffle.
         return parts.repartition(*group).groupBy(*group).agg(F.array_join(in_order, separator).alias(text))
 
-    ordinary, crowded = split_crowded(rows, key, order, counted)
+    ordinary, crowded = split_crowded(rows, key, order, crowds)
     texts = joined(ordinary, [key], order)
     return texts if crowded is None else texts.union(joined(joined(crowded, [key, SLICE], order), [key], [SLICE]))
 
@@ -82,6 +102,7 @@ def look_back(
     *,
     last: Mapping[str, Column] | None = None,
     total: Mapping[str, Column] | None = None,
+    crowds: Crowds | None = None,
 ) -> DataFrame:
     """Add columns that sum up the earlier rows of the same key; they are null if there is nothing to tell.
 
@@ -96,7 +117,7 @@ def look_back(
         }
 
     wanted = {**last, **total}
-    ordinary, crowded = split_crowded(rows, key, order)
+    ordinary, crowded = split_crowded(rows, key, order, crowds)
     result = ordinary.withColumns(over(earlier_rows([key], order), wanted))
     if crowded is None:
         return result
@@ -110,7 +131,7 @@ def look_back(
     carries = summaries.select(run, F.struct(*(value.alias(name) for name, value in handed_on.items())).alias("_carry"))
     carry = F.col("_carry")
     within_slice = crowded.withColumns(over(earlier_rows([key, SLICE], order), wanted))
-    across_slices = lookup(within_slice.select("*", run), broadcast_if_small(checkpoint(carries)), "_run").withColumns(
+    across_slices = lookup(within_slice.select("*", run), broadcast_if_small(carries), "_run").withColumns(
         {name: F.coalesce(name, carry[name]) for name in last}
         | {name: F.coalesce(F.col(name) + carry[name], name, carry[name]) for name in total}
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mostrador.domain import CANCELLED
 from mostrador.functions.logic import is_true
-from mostrador.operators.ids import with_new_ids
+from mostrador.operators.ids import last_used_id, with_new_ids
 from mostrador.sources.feed import ISSUE_ORDER
 from mostrador.sources.shop import Revision
 
@@ -29,8 +29,14 @@ def reactivates(old_state: Column, new_state: Column) -> Column:
 def log_changes(
     revision: Revision, changes: DataFrame, at: Column | None = None, order: Sequence[str] = ISSUE_ORDER
 ) -> DataFrame:
-    """Append the ``changes`` that are worth logging, stamped ``at`` (default: when requested), and return them."""
+    """Append the ``changes`` that are worth logging, stamped ``at`` (default: when requested), and return them.
+
+    Log ids rise in ``order``. Changes that a column ``turn`` already numbers from 1 are not sorted again.
+    """
     stamped = changes.where(worth_logging()).withColumn("modificado_en", F.col("emitida_en") if at is None else at)
-    entries = with_new_ids(stamped, revision, "pedidos_log", order)
+    if "turn" in changes.columns:
+        entries = stamped.withColumn("log_id", F.col("turn") + last_used_id(revision, "pedidos_log"))
+    else:
+        entries = with_new_ids(stamped, revision, "pedidos_log", order)
     revision.append("pedidos_log", entries)
     return entries

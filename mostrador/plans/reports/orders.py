@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mostrador.domain import CANCELLED, DELIVERED
 from mostrador.functions.text import fill
 from mostrador.operators.joins import lookup
-from mostrador.operators.sequences import join_texts
+from mostrador.operators.sequences import NO_CROWDS, Crowds, find_crowds, join_texts
 from mostrador.operators.views import as_view
 from mostrador.plans.common import with_category, with_customer, with_line_totals
 from mostrador.plans.reports import sql_functions
@@ -65,14 +65,18 @@ def order_product_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     Offered as the view ``v_pedido_detalle`` and, by customer id, as the table function ``reporte_cliente``.
     """
     shop = Shop(spark, data_dir)
-    lines = shop["items_pedido"]
-    named = lookup(lines, shop["productos"].select("producto_id", "nombre"), "producto_id", "inner")
+    return define_product_lists(shop, find_crowds(shop["items_pedido"], "pedido_id"))
+
+
+def define_product_lists(shop: Shop, huge_orders: Crowds = NO_CROWDS) -> DataFrame:
+    """Define the view and the function without reading data. The lists of ``huge_orders`` are built in slices."""
+    named = lookup(shop["items_pedido"], shop["productos"].select("producto_id", "nombre"), "producto_id", "inner")
     entries = named.select("pedido_id", "nombre", "item_id", fill("{} x{}", "nombre", "cantidad").alias("productos"))
-    texts = join_texts(entries, "pedido_id", ["nombre", "item_id"], "productos", ", ", counted=lines)
+    texts = join_texts(entries, "pedido_id", ["nombre", "item_id"], "productos", ", ", huge_orders)
     described = with_customer(shop["pedidos"], shop).join(texts, "pedido_id")
     lists = described.select("pedido_id", "cliente_id", "cliente", "fecha_pedido", "estado", "total", "productos")
     as_view(lists, "v_pedido_detalle")
-    sql_functions.define_customer_report(spark, "reporte_cliente", "v_pedido_detalle", "fecha_pedido")
+    sql_functions.define_customer_report(shop.spark, "reporte_cliente", "v_pedido_detalle", "fecha_pedido")
     return lists
 
 

@@ -15,7 +15,6 @@ _REPORTS_WITH_VIEWS = (
     customers.customer_stats,
     orders.simple_orders,
     orders.order_summaries,
-    orders.order_product_lists,
     orders.open_orders_by_customer,
     products.product_availability,
     sales.category_sales,
@@ -33,6 +32,7 @@ def register_sql(spark: SparkSession, data_dir: str, *, now: datetime = NOW) ->
         return
     for report in _REPORTS_WITH_VIEWS:
         report(spark, data_dir)
+    orders.define_product_lists(shop)
     sql_functions.define_customer_measures(shop, now)
     sql_functions.define_product_lookups(shop)
     sql_functions.define_discount(spark)

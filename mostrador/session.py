@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 ROWS_PER_TASK = "spark.mostrador.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
@@ -55,7 +55,23 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return out_dir.rstrip("/") if out_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder inside the shared one for intermediate tables. It is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+    system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    system.mkdirs(path)
+    system.deleteOnExit(path)
+    return folder
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def measured_checkpoint(rows: DataFrame, total: Column) -> tuple[DataFrame, int]:
+    """Checkpoint ``rows`` and, in the same job, take a count or sum over them. Retried tasks may add to it."""
+    observation = Observation()
+    return checkpoint(rows.observe(observation, total.alias("total"))), observation.get["total"] or 0

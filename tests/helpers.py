@@ -1,6 +1,7 @@
 """Write small shops, read tables back, and compare rows."""
 
 import math
+import uuid
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -105,3 +106,20 @@ def settings(spark, values):
     finally:
         for key, value in reversed(previous.items()):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+@contextmanager
+def started_jobs(spark):
+    """Gives a list that, after the block, holds the ids of the Spark jobs that the block started."""
+    context, group, ids = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield ids
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    ids += context.statusTracker().getJobIdsForGroup(group)
+
+
+def data_files(folder):
+    return set(Path(folder).rglob("part-*.parquet"))

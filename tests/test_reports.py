@@ -10,7 +10,7 @@ from mostrador.plans.legacy.profiling import approx_legacy_cardinality
 from mostrador.plans.reports import customers, estimates, orders, products, sales
 from mostrador.plans.reports.sql_access import register_sql
 from mostrador.plans.statements import equivalent_sql
-from tests.helpers import Tables, assert_same_rows, query, records, stored
+from tests.helpers import Tables, assert_same_rows, query, records, started_jobs, stored
 from tests.plain_documents import grouped
 
 
@@ -68,6 +68,14 @@ def test_table_functions_list_one_customer_newest_first(sql, odd_dir, function,
     assert sql(f"SELECT * FROM {function}(1)") == expected
 
 
+def test_registering_reads_no_data(spark, odd_dir):
+    with started_jobs(spark) as registering:
+        register_sql(session := spark.newSession(), odd_dir)
+    with started_jobs(spark) as querying:
+        session.table("v_pedido_detalle").collect()
+    assert not registering and querying
+
+
 def test_stock_check_by_id(sql):
     asked = "VALUES (1, 150), (1, 151), (777, 152) AS asked (product, wanted)"
     answers = sql(f"SELECT wanted, stock_suficiente(product, wanted) AS enough FROM {asked} ORDER BY wanted")
