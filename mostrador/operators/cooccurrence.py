@@ -1,40 +1,52 @@
-"""Count the pairs of items that share at least two baskets, without listing each basket's pairs.
+"""Count the pairs of items that share at least two baskets, by the cheaper of two exact routes for each basket.
 
-Two items in two baskets form a four-cycle, so the degree ordering of Chiba and Nishizeki (1985) applies:
-each membership is followed only through its smaller side. A popular item is paired with the rest of its small
-baskets; a large basket is instead intersected with the few other baskets of its items, and only items
-that two baskets have in common are paired, each such pair being a result. A basket or an item that holds a
-third of all rows is thus never expanded against itself.
+The direct route lists a basket's pairs, which is quadratic in its size. But a pair only matters if another basket
+has it too, so a large basket can instead be intersected with the other baskets of its rarer items, and only the
+items in common be paired (after Chiba and Nishizeki, 1985). That saves one huge basket from being expanded
+against itself, and is wasteful when many large baskets overlap. The intersections tell what it would cost, so no
+basket ever costs more than twice its own pairs.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.operators.joins import broadcast_if_small, lookup
+from mostrador.operators.joins import lookup, union_all
 from mostrador.session import checkpoint
 
+_SMALL_BASKET = 32
+_BLOCK_ITEMS = 256
+_PAIR = ("item", "baskets", "partner", "partner_baskets")
+
 
 def repeated_pairs(memberships: DataFrame) -> DataFrame:
     """From (basket, item) rows: items ``a < b``, their ``baskets_both``, ``baskets_a`` and ``baskets_b``."""
     members = checkpoint(_sized(memberships.toDF("basket", "item").dropna()))
-    as_partner = {"item": "partner", "baskets": "partner_baskets"}
-    pair = ["item", "baskets", "partner", "partner_baskets"]
-    # A pair is found from its more popular item, and so exactly once for each basket that holds it.
-    rarer = "partner_baskets < baskets OR (partner_baskets = baskets AND partner < item)"
-
-    partners = members.drop("size").withColumnsRenamed(as_partner)
-    in_small = lookup(partners, members.where("size <= baskets"), "basket", "inner").where(rarer)
+    small, large = members.where(F.col("size") <= _SMALL_BASKET), members.where(F.col("size") > _SMALL_BASKET)
+    rare = F.col("baskets") < F.col("size")
 
     elsewhere = members.select("item", F.col("basket").alias("other"))
-    in_large = broadcast_if_small(members.where("size > baskets").drop("size"))
-    common = lookup(elsewhere, in_large, "item", "inner").where("other != basket")
-    in_common = lookup(common, common.withColumnsRenamed(as_partner), ["other", "basket"], "inner").where(rarer)
+    common = lookup(elsewhere, large.where(rare), "item", "inner").where("other != basket")
+    overlaps = checkpoint(common.groupBy("basket", "other").count().where("count >= 2"))
+    detours = overlaps.groupBy("basket").agg(F.sum(F.col("count") ** 2).alias("detour"))
+    counts = large.groupBy("basket").agg(F.count("*").alias("items"), F.count_if(rare).alias("rare"))
+    direct = F.coalesce("detour", F.lit(0)) >= F.col("rare") ** 2
+    leaders = F.when(direct, F.col("items")).otherwise(F.col("items") - F.col("rare"))
+    routes = counts.join(detours, "basket", "left").select("basket", direct.alias("direct"), _blocks(leaders))
+    routes = checkpoint(routes)
 
-    pairs = in_small.select(*pair).union(in_common.select(*pair, "basket").distinct().drop("basket"))
+    chosen = lookup(overlaps, routes.where("NOT direct"), "basket", "left_semi")
+    shared = lookup(common, chosen.select("basket", "other", _blocks(F.col("count"))), ["basket", "other"], "inner")
+    pairs = union_all(
+        [
+            _pairs(small.withColumn("blocks", F.lit(1)), F.lit(True), "basket"),
+            _pairs(lookup(large, routes.where("blocks > 0"), "basket", "inner"), F.col("direct") | ~rare, "basket"),
+            _pairs(shared, F.lit(True), "basket", "other").distinct(),
+        ]
+    )
     return (
-        pairs.groupBy(*pair)
+        pairs.groupBy(*_PAIR)
         .count()
         .where("count >= 2")
         .selectExpr(
@@ -47,9 +59,25 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
     )
 
 
+def _blocks(items: Column) -> Column:
+    return F.ceil(items / _BLOCK_ITEMS).alias("blocks")
+
+
+def _pairs(members: DataFrame, leads: Column, *group: str) -> DataFrame:
+    """Pair each item that ``leads`` with the rarer items of its group, so that a pair comes up once.
+
+    The leading items are dealt into the group's ``blocks``, which spreads a large group's pairs over tasks.
+    """
+    leaders = members.where(leads).selectExpr(*group, "item", "baskets", "pmod(xxhash64(item), blocks) AS block")
+    every_block = "explode(sequence(0, blocks - 1)) AS block"
+    partners = members.selectExpr(*group, "item AS partner", "baskets AS partner_baskets", every_block)
+    rarer = "partner_baskets < baskets OR (partner_baskets = baskets AND partner < item)"
+    return lookup(partners, leaders, [*group, "block"], "inner").where(rarer).select("basket", *_PAIR)
+
+
 def _sized(memberships: DataFrame) -> DataFrame:
     """The memberships that can be part of a repeated pair, with the basket's ``size`` and the item's ``baskets``."""
-    sizes = memberships.groupBy("basket").agg(F.count("*").alias("size"))
-    members = checkpoint(lookup(memberships.distinct(), sizes, "basket", "inner"))
+    members = checkpoint(memberships.distinct())
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size >= 2")
     repeated = members.groupBy("item").agg(F.count("*").alias("baskets")).where("baskets >= 2")
-    return lookup(members.where("size >= 2"), broadcast_if_small(repeated), "item", "inner")
+    return lookup(lookup(members, sizes, "basket", "inner"), repeated, "item", "inner")

@@ -7,7 +7,7 @@ Taking stock is an entry with one leg; a transfer has a leg for each of its two
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby
+from itertools import count, groupby
 from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 from mostrador.functions.logic import is_true
 from mostrador.operators.joins import broadcast_if_small, lookup
 from mostrador.operators.sequences import SLICE, earlier_rows, split_crowded, walk
-from mostrador.session import checkpoint
+from mostrador.session import checkpoint, scratch_folder
 
 _UNBOUNDED = 2**62
+_FEWEST_GUESSES, _MOST_GUESSES = 3, 8
 
 # A run is the legs of one account within one slice.
 _RUN = ("_account", SLICE)
@@ -46,7 +47,8 @@ def post(legs: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """Add ``posted``, whether the leg's entry went through, and the account's ``balance`` before that entry.
 
     ``legs`` has a column ``leg`` made by :func:`leg`. The bigint columns of ``order`` identify the entry.
-    Entries that share an account must share ``group``, a whole number; groups are settled independently.
+    Groups, named by a whole number, are settled independently. So the legs of one account must share ``group``,
+    and so must the legs of an entry that can be refused.
     """
     ordinary, crowded = split_crowded(legs.withColumn("_start", F.coalesce("leg.opening", F.lit(0))), group, order)
     settled = _post_in_order(ordinary, [group], order)
@@ -102,34 +104,67 @@ def _post_in_order(legs: DataFrame, group: Sequence[str], order: Sequence[str])
 def _post_slices(legs: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
     """Post all slices at once from guessed balances, and correct the guesses until they agree.
 
-    When every slice starts where the one before it ended, the result is exactly the sequential one. Each pass
-    makes at least one more slice final, and tries again only the slices whose guess changed. Selling off a hot
-    product takes a handful of passes however many slices it has; long chains of dependent transfers take more.
+    When every slice starts where the one before it ended, the result is exactly the sequential one. A pass tries
+    again only the slices whose guess changed, and selling off a hot product takes a handful of passes however
+    many slices it has. Where decisions keep overturning each other, guessing stops and exact balances are carried
+    forward instead. Either way a leg is walked a bounded number of times.
     """
     legs = legs.withColumn("_account", F.struct("leg.book", "leg.account"))
     bare = legs.select(group, *order, "leg", "_start", *_RUN)
-
-    def post_from(guesses: DataFrame, rows: DataFrame) -> DataFrame:
-        started = lookup(rows, broadcast_if_small(guesses.select(*_RUN, "corrected")), _RUN)
-        started = started.withColumn("_start", F.coalesce("corrected", "_start")).drop("corrected")
-        return _post_in_order(started, [group, SLICE], order)
-
-    runs = _runs(_post_in_order(bare, [group, SLICE], order))
-    while True:
-        guesses = checkpoint(_corrected_starts(runs))
-        if guesses.where("mismatch != 0").isEmpty():
-            return post_from(guesses, legs).drop("_account")
-        stale = broadcast_if_small(guesses.where("corrected != start").select(SLICE).distinct())
-        retried = _runs(post_from(guesses, lookup(bare, stale, SLICE, "left_semi")))
-        runs = retried.union(lookup(guesses, stale, SLICE, "left_anti").select(*retried.columns))
-
-
-def _runs(settled: DataFrame) -> DataFrame:
+    runs = _runs(_post_in_order(bare, [group, SLICE], order), group)
+    unsettled = []
+    for attempt in count(1):
+        starts = checkpoint(_corrected_starts(runs))
+        unsettled.append(starts.where("mismatch != 0").select(SLICE).distinct().count())
+        if not unsettled[-1]:
+            break
+        if attempt == _MOST_GUESSES or (attempt >= _FEWEST_GUESSES and 2 * unsettled[-1] > unsettled[0]):
+            starts = _carried_starts(bare, starts, group, order)
+            break
+        stale = broadcast_if_small(starts.where("corrected != start").select(SLICE).distinct())
+        retried = _runs(_post_from(starts, lookup(bare, stale, SLICE, "left_semi"), group, order), group)
+        runs = retried.union(lookup(starts, stale, SLICE, "left_anti").select(*retried.columns))
+    return _post_from(starts, legs, group, order).drop("_account")
+
+
+def _post_from(starts: DataFrame, legs: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    started = lookup(legs, starts.select(*_RUN, "corrected"), _RUN)
+    started = started.withColumn("_start", F.coalesce("corrected", "_start")).drop("corrected")
+    return _post_in_order(started, [group, SLICE], order)
+
+
+def _carried_starts(legs: DataFrame, guesses: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
+    """The exact start of every run, found by walking each unsettled slice once, after the one before it.
+
+    A step reads one slice of every unsettled group, and hands each account's balance straight to its next run.
+    """
+    spark, folder = legs.sparkSession, scratch_folder(legs.sparkSession)
+    firsts = broadcast_if_small(guesses.where("mismatch != 0").groupBy(group).agg(F.min(SLICE).alias("_first")))
+    step, history = F.col("_step"), Window.partitionBy("_account").orderBy(SLICE)
+
+    def with_step(rows: DataFrame) -> DataFrame:
+        return lookup(rows, firsts, group).withColumn("_step", F.col(SLICE) - F.col("_first"))
+
+    following = F.lead(F.struct(SLICE, step)).over(history)
+    runs = checkpoint(with_step(guesses).withColumns({"_before": F.lag(step).over(history), "_next": following}))
+    exact = runs.where(~is_true(F.col("_before") >= 0)).selectExpr(*_RUN, "_step", "start + mismatch AS corrected")
+    exact.write.parquet(f"{folder}/starts")
+    waiting = lookup(with_step(legs).where(step >= 0), runs.select(*_RUN, "_next"), _RUN)
+    waiting.repartition(SLICE).write.partitionBy("_step").parquet(f"{folder}/legs")
+    waiting, starts = spark.read.schema(waiting.schema).parquet(f"{folder}/legs"), spark.read.schema(exact.schema)
+    for number in range(runs.agg(F.max(step)).first()[0]):
+        known = starts.parquet(f"{folder}/starts").where(step == number)
+        ended = _runs(_post_from(known, waiting.where(step == number), group, order).dropna(subset="_next"), "_next")
+        ended.selectExpr("_account", "_next.*", "end AS corrected").write.parquet(f"{folder}/starts", mode="append")
+    return starts.parquet(f"{folder}/starts")
+
+
+def _runs(settled: DataFrame, kept: str) -> DataFrame:
     """Per tracked account and slice: the balance at its ``start`` and ``end``, and whether it ``ran_dry``."""
     change = F.when(F.col("posted"), F.col("leg.change")).otherwise(0)
     return (
         settled.where(F.col("leg.opening").isNotNull())
-        .groupBy(*_RUN)
+        .groupBy(*_RUN, kept)
         .agg(
             F.min("_start").alias("start"),
             (F.min("_start") + F.sum(change)).alias("end"),

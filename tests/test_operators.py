@@ -8,10 +8,10 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from mostrador.operators import dml, ledger
+from mostrador.operators import cooccurrence, dml, ledger
 from mostrador.operators.components import connected_components
 from mostrador.operators.cooccurrence import repeated_pairs
-from mostrador.operators.joins import lookup
+from mostrador.operators.joins import broadcast_if_small, lookup
 from mostrador.operators.price_guard import follow_prices
 from mostrador.operators.ranking import number_rows, number_within
 from mostrador.operators.sequences import SLICE, join_texts, look_back, split_crowded
@@ -70,6 +70,28 @@ def test_a_hot_product_that_runs_out_settles_in_few_passes(spark, small_tasks, m
     assert len(passes) <= 6
 
 
+def test_a_pool_of_entangled_transfers_walks_each_leg_a_few_times(spark, small_tasks, monkeypatch):
+    rng, walked, post_entries = random.Random(4), spark.sparkContext.accumulator(0), ledger._post_entries
+
+    def counting(rows):
+        for answer in post_entries(rows):
+            walked.add(1)
+            yield answer
+
+    monkeypatch.setattr(ledger, "_post_entries", counting)
+    transfers = [(turn, *rng.sample(range(30), 2), rng.randint(1, 9)) for turn in range(700)]
+    stock, expected = [10] * 30, []
+    for _, source, target, units in transfers:
+        expected.append(stock[source])
+        if units <= stock[source]:
+            stock[source], stock[target] = stock[source] - units, stock[target] + units
+    rows, units = spark.createDataFrame(transfers, "turn long, source long, target long, units long"), F.col("units")
+    sides = F.array(ledger.leg(F.col("source"), 10, -units, at_least=units), ledger.leg(F.col("target"), 10, units))
+    posted = ledger.post(rows.select("turn", F.lit(0).alias("pool"), F.explode(sides).alias("leg")), "pool", ["turn"])
+    assert [row.balance for row in sorted(posted.collect()) if row.leg.change < 0] == expected
+    assert walked.value <= 5 * 2 * len(transfers)
+
+
 def test_one_high_price_blocks_cuts_in_all_later_slices(spark, small_tasks):
     offers = [*[60, 40, 70] * 30, 1000, *[60, 499] * 100, 500, 250, 124, 125]
     rows = [(turn, 1, Decimal(100), Decimal(offer)) for turn, offer in enumerate(offers)]
@@ -105,6 +127,25 @@ def test_a_basket_with_a_third_of_all_rows_is_not_expanded(spark):
     assert repeated_pairs(memberships).collect() == [(0, 1, 2, 4, 4)]
 
 
+@pytest.mark.parametrize("orders", [10, 40])
+def test_a_repeated_large_basket_costs_work_linear_in_its_repeats(spark, monkeypatch, orders):
+    expanded, pairs = [], cooccurrence._pairs
+    monkeypatch.setattr(cooccurrence, "_pairs", lambda *given: expanded.append(pairs(*given)) or expanded[-1])
+    monkeypatch.setattr(cooccurrence, "_BLOCK_ITEMS", 16)
+    memberships = spark.range(orders * 100).selectExpr("id DIV 100", "id % 100")
+    assert Counter(column(repeated_pairs(memberships), "baskets_both")) == {orders: 4950}
+    assert sum(rows.count() for rows in expanded) == orders * 4950
+
+
+@pytest.mark.parametrize("rows", [0, 10, 100])
+def test_only_rows_that_measure_small_are_broadcast(spark, rows):
+    changes = spark.range(1000).join(spark.range(1000).where(F.col("id") < rows).distinct(), "id")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "500"}):
+        measured = broadcast_if_small(changes)
+    assert measured.count() == rows
+    assert ("broadcast" in measured._jdf.queryExecution().logical().toString()) == (rows == 10)
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_lookup_between_aggregations_lets_spark_split_the_hot_key(spark, how):
     as_if_huge = {
