@@ -23,6 +23,28 @@ _MARKED_SCALAR = rf'(")\|({_STRING_BODY}")|"({_NUMBER})\|"'
 _SURROGATE_PAIR = r"\\uD[89AB]\w\w\\uD[C-F]\w\w"
 _ESCAPE_OR_TEXT = rf"{_SURROGATE_PAIR}|\\u\w{{4}}|\\.|[^\\]+"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARKED_KEY = rf'"\|{_STRING_BODY}":'
+
+# Rebuilds a nested token in which some key occurs twice. Its pieces are put on a stack, newest first, and a
+# closing bracket folds them back to the opening one; the piece above a key is that key's value.
+_WITHOUT_REPEATED_KEYS = rf"""
+token -> CASE WHEN NOT startswith(token, '|') AND contains(token, '{{')
+    AND exists(array(regexp_extract_all(token, r'{_MARKED_KEY}', 0)), keys -> size(array_distinct(keys)) < size(keys))
+THEN aggregate(
+    regexp_extract_all(token, r'"{_STRING_BODY}":?|[\[\]{{}}]|\w+', 0),
+    CAST(array() AS array<string>),
+    (stack, piece) -> CASE WHEN piece NOT IN (']', '}}') THEN array_prepend(stack, piece) ELSE transform(
+        array(reverse(slice(stack, 1, int(array_position(stack, translate(piece, ']}}', '[{{'))) - 1))),
+        inside -> array_prepend(
+            slice(stack, size(inside) + 2, size(stack)),
+            stack[size(inside)] || array_join(if(piece = ']', inside, transform(
+                array_distinct(filter(inside, key -> endswith(key, ':'))),
+                key -> key || stack[int(array_position(stack, key)) - 2]
+            )), ',') || piece
+        )
+    )[0] END
+)[0] ELSE token END
+"""
 
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -46,8 +68,9 @@ def _last_value_per_key(read: Column) -> Column:
     latest = F.transform(
         distinct, lambda key: F.element_at(values, -F.array_position(F.reverse(keys), key).cast("int"))
     )
-    repeated = F.size(distinct) < F.size(keys)
-    return F.map_from_arrays(F.transform(distinct, _unmarked), F.when(repeated, latest).otherwise(values))
+    tokens = F.when(F.size(distinct) < F.size(keys), latest).otherwise(values)
+    tokens = F.call_function("transform", tokens, F.expr(_WITHOUT_REPEATED_KEYS))
+    return F.map_from_arrays(F.transform(distinct, _unmarked), tokens)
 
 
 def parse_object(json_text: Column) -> Column:
@@ -118,13 +141,28 @@ def boolean(token: Column) -> Column:
 
 
 def typed(token: Column, sql_type: str) -> Column:
-    """The value as ``sql_type`` if its JSON type and size fit, else null. An int must be whole."""
+    """The value as ``sql_type`` if its JSON type and size fit, else null.
+
+    An int must be whole and a decimal is rounded, both going by the written digits rather than the nearest double.
+    """
     if sql_type == "string":
         return string(token)
     if sql_type == "boolean":
         return boolean(token)
-    value = number(token)
-    return (F.when(value % 1 == 0, value) if sql_type == "int" else value).try_cast(sql_type)
+    value, written = number(token), _spelled_number(token)
+    if sql_type == "int":
+        value = F.when(_is_whole(written), value)
+    elif sql_type.startswith("decimal"):
+        # Rounding a vanishing number digit by digit would take as long as its exponent is large.
+        value = F.when(value == 0, "0").when(F.abs(value) < float("inf"), written)
+    return value.try_cast(sql_type)
+
+
+def _is_whole(written: Column) -> Column:
+    """Whether the exponent moves the point to the right of the last digit that is not zero."""
+    integer, fraction, exponent = (F.regexp_extract(written, r"(\d+)\.?(\d*)[eE]?(.*)", group) for group in (1, 2, 3))
+    digits = F.length(F.rtrim(F.concat(integer, fraction), F.lit("0")))
+    return (digits == 0) | (digits <= F.length(integer) + F.coalesce(exponent.try_cast("double"), F.lit(0)))
 
 
 def elements(token: Column) -> Column:

@@ -62,7 +62,7 @@ def typed(value, sql_type):
     if not isinstance(value, Number):
         return None
     if sql_type == "int":
-        return int(value) if value.is_integer() and -(2**31) <= value < 2**31 else None
+        return int(value) if -(2**31) <= value < 2**31 and Decimal(value.written) == int(value) else None
     if sql_type == "double":
         return float(value)
     rounded = Decimal(value.written).quantize(Decimal("0.1"), ROUND_HALF_UP)

@@ -36,6 +36,7 @@ def test_json_is_read_like_the_standard_library_reads_it(spark):
     tricky = [
         '{"a":1},{"end":true}]',
         '1,"end"]',
+        '{"a":{"a":1,"b":[{"c":"}","c":null},[]],"a":{"x:":"\\":","":{},"x:":true}},"b":[{"k":1},{"k":2}]}',
         "{1:2}",
         '{"a":01}',
         '{"a":"\\x}',
@@ -58,6 +59,27 @@ def test_json_is_read_like_the_standard_library_reads_it(spark):
     assert {source: result for source, result in results.items() if result != expected(source)} == {}
 
 
+def test_the_last_value_of_a_repeated_nested_key_counts(spark):
+    sources = ['{"k":{"a":1,"a":2}}', '{"k":[{"a":1,"b":2,"\\u0061":[3]}]}', '{"k":"{\\"a\\":1,\\"a\\":2}"}']
+    expected = ['{"a":2}', '[{"a":[3],"b":2}]', '{"a":1,"a":2}']
+    assert evaluate(spark, sources, lambda source: specs.text(specs.parse(source)["k"])) == expected
+
+
+@pytest.mark.parametrize(
+    ("sql_type", "expected"),
+    [
+        ("int", {"16.0000000000000000001": None, "1e-400": None, "1.60e1": 16, "1600E-2": 16, "-0.0e-7": 0}),
+        ("int", {"1605e-2": None, "2147483647.0": 2147483647, "2147483648": None, "1e+400": None, "100": 100}),
+        ("decimal(4,1)", {"15.649999999999999999": Decimal("15.6"), "-15.65": Decimal("-15.7"), "999.95": None}),
+        ("decimal(4,1)", {"1e-999999999": 0, "1e999999999": None, "0e999": 0, "156e-1": Decimal("15.6")}),
+    ],
+)
+def test_numbers_are_judged_by_their_written_digits(spark, sql_type, expected):
+    sources = [f'{{"k":{written}}}' for written in expected]
+    found = evaluate(spark, sources, lambda source: specs.typed(specs.parse(source)["k"], sql_type))
+    assert found == list(expected.values())
+
+
 def test_words_lose_case_and_all_marks(spark):
     def plain_words(source):
         kept = [char for char in unicodedata.normalize("NFD", source.lower()) if unicodedata.category(char)[0] != "M"]
