@@ -1,44 +1,33 @@
 """An inverted index over the products' texts, as a plain table.
 
-A row lists the ``holders`` of a ``token`` among one batch of products. Packing each batch before the shuffle
-leaves few rows to move and sort, and keeps every list short however common its token is. The table is split
-into shards by the token's hash and sorted, so a lookup reads a few Parquet pages of a few shards.
+A row lists the ``holders`` of a ``token`` among one batch of products, and how often each ``uses`` it. Packing
+each batch before the shuffle leaves few rows to move and sort, and keeps every list short however common its token
+is. The table is split into shards by the token's hash and sorted, so a lookup reads a few pages of a few shards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Iterator, Sequence
-from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.operators.layout import shard_count, spread
-from mostrador.sources.shop import Shop
+from mostrador.operators.joins import lookup
+from mostrador.operators.layout import shard_of
+from mostrador.sources.shop import Revision, Shop
 
 _BYTES_PER_BATCH = 4 << 20
 
 
-def _shard(token: Column, shards: int) -> Column:
-    # Spark partitions by this same expression, so each writing task holds whole shards.
-    return F.pmod(F.hash(token), F.lit(shards))
-
-
-def build_index(
-    shop: Shop,
-    name: str,
+def postings(
+    products: DataFrame,
     fields: Sequence[Column],
-    out_dir: str | None,
-    *,
     tokenise: Callable[[pa.Array], pa.Array] | None = None,
     token_type: str = "string",
-) -> Shop:
-    """Publish an index, replacing any of that name. Rebalancing splits the shard of a very common token.
-
-    Each of ``fields`` is an expression over a product: an array of tokens, or what ``tokenise`` makes one of.
-    """
+) -> DataFrame:
+    """The index rows. Each of ``fields`` is a product's array of tokens, or what ``tokenise`` makes one of."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -46,47 +35,51 @@ def build_index(
             for start in range(0, batch.num_rows, size):
                 ids, *values = batch.slice(start, size).columns
                 for field, value in enumerate(values):
-                    yield from _postings(ids, tokenise(value) if tokenise else value, field).to_batches()
-
-    products = shop["productos"]
-    shards = shard_count(products)
-    postings = (
-        spread(products)
-        .select("producto_id", *(value.alias(f"field{field}") for field, value in enumerate(fields)))
-        .mapInArrow(pack, f"token {token_type}, holders array<bigint>, occurrences bigint, field bigint")
-        .hint("rebalance", shards, "token")
-        .withColumn("shard", _shard(F.col("token"), shards))
-        .sortWithinPartitions("shard", "token")
-    )
-    with shop.revise(out_dir) as revision:
-        revision.derive(name, postings, source="productos", partition_by=["shard"])
-        revision.notes[f"{name}_shards"] = shards
-    return revision
-
-
-def _postings(ids: pa.Array, tokens: pa.Array, field: int) -> pa.Table:
+                    yield from _packed(ids, tokenise(value) if tokenise else value, field).to_batches()
+
+    texts = products.select("producto_id", *(value.alias(f"field{field}") for field, value in enumerate(fields)))
+    return texts.mapInArrow(pack, f"token {token_type}, holders array<bigint>, uses array<bigint>, field bigint")
+
+
+def _packed(ids: pa.Array, tokens: pa.Array, field: int) -> pa.Table:
     occurrences = pa.table({"token": pc.list_flatten(tokens), "id": ids.take(pc.list_parent_indices(tokens))})
-    packed = occurrences.group_by("token", use_threads=False).aggregate([("id", "distinct"), ("id", "count")])
-    return pa.table(
-        {
-            "token": packed["token"],
-            "holders": packed["id_distinct"],
-            "occurrences": packed["id_count"],
-            "field": pa.repeat(field, packed.num_rows),
-        }
-    )
-
-
-def products_having(shop: Shop, name: str, tokens: Collection, fields: Sequence[int] = (0,)) -> DataFrame:
-    """The products that have all ``tokens`` within one of the numbered ``fields``."""
+    counted = occurrences.group_by(["token", "id"], use_threads=False).aggregate([([], "count_all")])
+    packed = counted.group_by("token", use_threads=False).aggregate([("id", "list"), ("count_all", "list")])
+    return packed.rename_columns(["token", "holders", "uses"]).append_column("field", pa.repeat(field, len(packed)))
+
+
+def entries(rows: DataFrame, *kept: Column | str) -> DataFrame:
+    """Unpack index rows to one row per ``producto_id``, with its number of ``uses``."""
+    return rows.select(*kept, F.inline(F.arrays_zip("holders", "uses")).alias("producto_id", "uses"))
+
+
+def without_products(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The index rows without the holders in ``ids``. A row is known by its first holder, so none grows."""
+    unpacked = entries(rows, "token", "field", F.col("holders")[0].alias("row"))
+    held = F.collect_list(F.struct("producto_id", "uses")).alias("held")
+    repacked = lookup(unpacked, ids, "producto_id", "left_anti").groupBy("token", "field", "row").agg(held)
+    return repacked.selectExpr("token", "held.producto_id AS holders", "held.uses", "field")
+
+
+def store(revision: Revision, name: str, rows: DataFrame, shards: int, source: str = "productos") -> None:
+    """Write index rows as the index ``name``. Rebalancing splits the shard of a very common token."""
+    dealt = rows.hint("rebalance", shards, "token").withColumn("shard", shard_of(F.col("token"), shards))
+    arranged = dealt.sortWithinPartitions("shard", "token")
+    revision.derive(name, arranged, source=source, partition_by=["shard"], shards=shards)
+
+
+def holders_of_all(shop: Shop, name: str, tokens: Collection, fields: Sequence[int] = (0,)) -> DataFrame:
+    """The ``producto_id`` of the products that have all ``tokens`` within one of the numbered ``fields``."""
     index = shop[name]
     wanted = [F.lit(token).cast(index.schema["token"].dataType) for token in set(tokens)]
-    shards = [_shard(token, shop.notes[f"{name}_shards"]) for token in wanted]
-    postings = index.where(F.col("shard").isin(shards) & F.col("token").isin(wanted) & F.col("field").isin(*fields))
-    found = postings.select("field", F.explode("holders").alias("producto_id")).groupBy("producto_id", "field").count()
-    return shop["productos"].join(found.where(F.col("count") == len(wanted)), "producto_id", "left_semi")
+    shards = [shard_of(token, shop.declared(name).shards) for token in wanted]
+    rows = index.where(F.col("shard").isin(shards) & F.col("token").isin(wanted) & F.col("field").isin(*fields))
+    holders = rows.select("field", F.explode("holders").alias("producto_id"))
+    if len(wanted) > 1:
+        holders = holders.groupBy("producto_id", "field").count().where(F.col("count") == len(wanted))
+    return holders.select("producto_id")
 
 
-def evaluate(spark: SparkSession, constant: Column) -> Any:
-    """The value of a constant expression, so that a search is tokenised exactly as the index was."""
-    return spark.range(1, numPartitions=1).select(constant).first()[0]
+def evaluate(spark: SparkSession, constants: Sequence[Column]) -> tuple:
+    """The values of constant expressions, so that searches are tokenised exactly as the index was."""
+    return spark.range(1, numPartitions=1).select(*constants).collect()[0]

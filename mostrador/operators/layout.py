@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 _MOST_SHARDS = 32_768
 
@@ -24,3 +25,13 @@ def spread(rows: DataFrame) -> DataFrame:
 def shard_count(scan: DataFrame) -> int:
     """Into how many buckets or shards to hash a table: about one per input split, and no fewer than cores."""
     return min(_MOST_SHARDS, max(scan.sparkSession.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()))
+
+
+def shard_of(key: Column, shards: int) -> Column:
+    """Spark partitions by this same expression, so each task that is dealt rows by ``key`` holds whole shards."""
+    return F.pmod(F.hash(key), F.lit(shards))
+
+
+def sharded(rows: DataFrame, shards: int, key: str, *order: str) -> DataFrame:
+    """Add ``shard`` by ``key``, and cluster the rows by it. End ``order`` with the row id if ``key`` can be hot."""
+    return clustered(rows.withColumn("shard", shard_of(F.col(key), shards)), "shard", key, *order)

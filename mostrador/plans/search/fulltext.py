@@ -4,34 +4,68 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mostrador.functions.logic import zero_filled
 from mostrador.functions.text import fill, terms
 from mostrador.operators import inverted_index
-from mostrador.operators.joins import union_all
-from mostrador.sources.shop import Shop
+from mostrador.operators.joins import broadcast_if_small, lookup, union_all
+from mostrador.operators.layout import shard_count, spread
+from mostrador.plans.legacy.extraction import product_slots
+from mostrador.plans.search.indexes import TEXT_COLUMNS, with_index
+from mostrador.session import checkpoint, output_folder
+from mostrador.sources.shop import Revision, Shop
 
 WORD_INDEX = "indice_palabras"
+CATALOGUE_INDEX = "indice_palabras_catalogo"
 
 
-def build_word_index(shop: Shop, out_dir: str | None = None) -> Shop:
-    """Publish the word index. A product without a description has no text, and so no terms."""
-    return inverted_index.build_index(shop, WORD_INDEX, [terms(fill("{} {}", "nombre", "descripcion"))], out_dir)
+def with_word_index(shop: Shop, out_dir: str | None = None, *, rebuild: bool = False) -> Shop:
+    """The shop with its word index, which is built only if it is missing or the product texts have changed."""
 
+    def build(revision: Revision) -> None:
+        products = shop["productos"]
+        rows = inverted_index.postings(spread(products), [terms(_text())])
+        inverted_index.store(revision, WORD_INDEX, rows, shard_count(products))
 
-def search_words(indexed: Shop, search_text: str) -> DataFrame:
-    """The products that have all terms of ``search_text``; none if it has only stop words."""
-    wanted = inverted_index.evaluate(indexed.spark, terms(F.lit(search_text)))
-    return inverted_index.products_having(indexed, WORD_INDEX, wanted)
+    return with_index(shop, [WORD_INDEX], build, out_dir, rebuild)
 
 
-def fulltext_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build the word index, and report from it each term's number of products and of uses."""
-    postings = build_word_index(Shop(spark, data_dir), out_dir)[WORD_INDEX]
-    return postings.groupBy(F.col("token").alias("term")).agg(
-        F.sum(F.size("holders")).alias("product_count"), F.sum("occurrences").alias("occurrences")
+def search_words(indexed: Shop, *search_texts: str) -> DataFrame:
+    """Each ``search_text`` with the products that have all its terms; none if it has only stop words."""
+    wanted = inverted_index.evaluate(indexed.spark, [terms(F.lit(text)) for text in search_texts])
+    hits = union_all(
+        inverted_index.holders_of_all(indexed, WORD_INDEX, tokens).withColumn("search_text", F.lit(text))
+        for text, tokens in zip(search_texts, wanted)
     )
+    return indexed["productos"].join(hits, "producto_id")
+
+
+def count_matches(indexed: Shop, searches: DataFrame) -> DataFrame:
+    """For each different text in the one column of ``searches``: its number of ``matches`` and the lowest id.
+
+    A search looks only at the holders of its rarest term, and checks the other terms in their lists.
+    """
+    texts = searches.toDF("search_text").dropna().distinct()
+    asked = checkpoint(texts.withColumn("wanted", F.array_sort(F.array_distinct(terms(F.col("search_text"))))))
+    needs = asked.select("wanted").distinct().withColumn("token", F.explode("wanted"))
+    rows = checkpoint(lookup(indexed[WORD_INDEX], needs.select("token").distinct(), "token", "left_semi"))
+    sizes = rows.groupBy("token").agg(F.sum(F.size("holders")).alias("size"))
+    rarest = lookup(needs, sizes, "token").fillna(0).groupBy("wanted").agg(F.min_by("token", "size").alias("token"))
+
+    lists = inverted_index.entries(rows, "token").groupBy("producto_id").agg(F.collect_list("token").alias("held"))
+    candidates = lookup(lists.withColumn("token", F.explode("held")), rarest, "token", "inner")
+    hits = candidates.where("forall(wanted, term -> array_contains(held, term))").groupBy("wanted")
+    counts = hits.agg(F.count("*").alias("matches"), F.min("producto_id").alias("producto_id"))
+    return lookup(asked, counts, "wanted").select("search_text", *zero_filled("matches"), "producto_id")
+
+
+def fulltext_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the word index anew, and report from it each term's number of products and of uses."""
+    rows = with_word_index(Shop(spark, data_dir), out_dir, rebuild=True)[WORD_INDEX]
+    by_term = inverted_index.entries(rows, F.col("token").alias("term")).groupBy("term")
+    return by_term.agg(F.count("*").alias("product_count"), F.sum("uses").alias("occurrences"))
 
 
 def fulltext_search(
@@ -41,9 +75,42 @@ def fulltext_search(
     *,
     searches: Sequence[str] = ("laptop", "teclados inalámbricos"),
 ) -> DataFrame:
-    """Build the word index and answer ``searches`` from it. Use ``search_words`` for further searches."""
-    indexed = build_word_index(Shop(spark, data_dir), out_dir)
-    return union_all(
-        search_words(indexed, text).select(F.lit(text).alias("search_text"), "producto_id", "nombre", "precio")
-        for text in searches
-    )
+    """Answer ``searches`` from the word index, building it first unless either folder has a current one."""
+    hits = search_words(with_word_index(Shop(spark, data_dir), out_dir), *searches)
+    return hits.select("search_text", "producto_id", "nombre", "precio")
+
+
+def search_stored_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Look up every product name of the wide orders among the live products, all at once from the word index."""
+    shop = Shop(spark, data_dir)
+    return count_matches(with_word_index(shop, out_dir), product_slots(shop["pedidos_completos"]).select("nombre"))
+
+
+def update_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the word index up to date with the catalogue's newer texts, tokenising only those that changed.
+
+    The result is published as ``indice_palabras_catalogo``, beside the products' own index. Returns the terms
+    that some id has gained (``added``) or lost (``removed``), with their new ``product_count``.
+    """
+    shop, folder = Shop(spark, data_dir), output_folder(spark, out_dir)
+    indexed = with_word_index(shop, folder)
+    before = shop["productos"].select("producto_id", _text().alias("before"))
+    after = shop["catalogo"].select(F.col("_id").alias("producto_id"), _text().alias("after"))
+    changed = checkpoint(before.join(after, "producto_id", "full").where("NOT before <=> after").drop("before"))
+    changed_ids, old = broadcast_if_small(changed.select("producto_id")), indexed[WORD_INDEX]
+    fresh = checkpoint(inverted_index.postings(changed, [terms(F.col("after"))]))
+    with indexed.revise(folder) as revision:
+        rows = inverted_index.without_products(old, changed_ids).union(fresh)
+        inverted_index.store(revision, CATALOGUE_INDEX, rows, indexed.declared(WORD_INDEX).shards, source="catalogo")
+
+    lost = lookup(inverted_index.entries(old, "token", F.lit(-1).alias("gain")), changed_ids, "producto_id", "inner")
+    moves = lost.unionByName(inverted_index.entries(fresh, "token", F.lit(1).alias("gain")))
+    net = moves.groupBy("token", "producto_id").agg(F.sum("gain").alias("gain")).where("gain != 0")
+    turnover = net.groupBy("token").agg(F.expr("count_if(gain > 0) AS added"), F.expr("count_if(gain < 0) AS removed"))
+    sizes = revision[CATALOGUE_INDEX].groupBy("token").agg(F.sum(F.size("holders")).alias("product_count"))
+    return turnover.join(sizes, "token", "left").fillna(0).withColumnRenamed("token", "term")
+
+
+def _text() -> Column:
+    """A product without a name or a description has no text, and so no terms."""
+    return fill("{} {}", *TEXT_COLUMNS)

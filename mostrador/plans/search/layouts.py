@@ -15,13 +15,15 @@ from pyspark.sql import functions as F
 
 from mostrador.domain import PENDING, TODAY
 from mostrador.functions.dates import month_start
+from mostrador.functions.logic import zero_filled
+from mostrador.functions.money import sum_amount
 from mostrador.operators.joins import broadcast_if_small, lookup, union_all
-from mostrador.operators.layout import clustered, shard_count
+from mostrador.operators.layout import clustered, shard_count, shard_of, sharded
 from mostrador.operators.ranking import number_within, top
 from mostrador.operators.validation import IntegrityError
 from mostrador.plans.common import line_totals, summed_line_totals, with_customer, with_line_totals
 from mostrador.plans.search import filters
-from mostrador.session import checkpoint, rows_per_task
+from mostrador.session import rows_per_task
 from mostrador.sources.shop import Revision, Shop
 
 TUNED_COPIES = {
@@ -29,7 +31,7 @@ TUNED_COPIES = {
     "pedidos": "pedidos_por_fecha",
     "pedidos_completos": "pedidos_completos_por_fecha",
 }
-BUCKETED_ORDERS, BUCKETED_LINES, OVERFLOW_LINES = "pedidos_por_id", "items_por_pedido", "items_de_pedidos_enormes"
+BUCKETED_ORDERS, BUCKETED_LINES = "pedidos_por_id", "items_por_pedido"
 
 
 def _store_by_price(revision: Revision) -> None:
@@ -81,33 +83,81 @@ def order_join_layout(
     """Bucket orders and lines alike by order id, and report monthly sales per state from these copies.
 
     Their join then needs no shuffle. A bucket is read by a single task, so the lines of an order too large for
-    one are stored beside the buckets, where any number of tasks can sum them.
+    one are kept in plain files of the same copy, where any number of tasks can read them.
     """
     shop = Shop(spark, data_dir)
-    lines = shop["items_pedido"]
+    lines, overflow = shop["items_pedido"], None
     alike = "pedido_id", buckets or shard_count(lines)
     with shop.revise(out_dir) as revision:
-        revision.derive(BUCKETED_ORDERS, shop["pedidos"], source="pedidos", buckets=alike)
-        huge_orders = checkpoint(lines.groupBy("pedido_id").count().where(F.col("count") > rows_per_task(spark)))
-        if huge_orders.isEmpty():
-            revision.drop(OVERFLOW_LINES)
-        else:
-            huge_orders = broadcast_if_small(huge_orders)
-            revision.derive(OVERFLOW_LINES, lookup(lines, huge_orders, "pedido_id", "left_semi"), source="items_pedido")
-            lines = lookup(lines, huge_orders, "pedido_id", "left_anti")
-        revision.derive(BUCKETED_LINES, lines, source="items_pedido", buckets=alike)
+        revision.derive_buckets(BUCKETED_ORDERS, shop["pedidos"], source="pedidos", buckets=alike)
+        sizes = lines.groupBy("pedido_id").count()
+        huge_orders = broadcast_if_small(sizes.where(F.col("count") > rows_per_task(spark)))
+        if not huge_orders.isEmpty():
+            lines, overflow = (lookup(lines, huge_orders, "pedido_id", how) for how in ("left_anti", "left_semi"))
+        revision.derive_buckets(BUCKETED_LINES, lines, source="items_pedido", buckets=alike, overflow=overflow)
     return monthly_sales(revision)
 
 
 def monthly_sales(bucketed: Shop) -> DataFrame:
     """Orders, lines, units and revenue per month and state, from the copies that ``order_join_layout`` made."""
     orders = bucketed[BUCKETED_ORDERS].withColumn(filters.MONTH, month_start("fecha_pedido"))
-    sales = with_line_totals(orders, bucketed[BUCKETED_LINES]).withColumn("counted", F.lit(True))
-    if OVERFLOW_LINES in bucketed:
-        sales = union_all([sales, orders.join(line_totals(bucketed[OVERFLOW_LINES], "pedido_id"), "pedido_id")])
+    lines, overflow = bucketed.buckets_and_overflow(BUCKETED_LINES)
+    in_buckets = with_line_totals(orders, lines).withColumn("counted", F.lit(True))
+    sales = union_all([in_buckets, orders.join(line_totals(overflow, "pedido_id"), "pedido_id")])
     return sales.groupBy(filters.MONTH, "estado").agg(F.count("counted").alias("order_count"), *summed_line_totals())
 
 
+class History(NamedTuple):
+    """The ``copy`` of ``table`` that is arranged by ``key``, the id of one of the ``owners``."""
+
+    copy: str
+    table: str
+    key: str
+    owners: str
+    amount: str
+
+    def of(self, shop: Shop, owner_id: int) -> DataFrame:
+        """One owner's rows, from the few row groups of one shard that can hold them."""
+        shard = shard_of(F.lit(owner_id).cast("bigint"), shop.declared(self.copy).shards)
+        return shop[self.copy].where((F.col("shard") == shard) & (F.col(self.key) == owner_id)).drop("shard")
+
+
+HISTORIES = {
+    "customer": History("pedidos_por_cliente", "pedidos", "cliente_id", "clientes", "total"),
+    "product": History("items_por_producto", "items_pedido", "producto_id", "productos", "subtotal"),
+}
+
+
+def customer_product_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Store orders by customer and lines by product, and sum up every owner's history from these copies.
+
+    The copies are complete; a very busy owner spans several files. Owners without history and unknown ids count.
+    """
+    shop = Shop(spark, data_dir)
+    with shop.revise(out_dir) as revision:
+        for copy, table, key, *_ in HISTORIES.values():
+            shards = shard_count(shop[table])
+            rows = sharded(shop[table], shards, key, shop.declared(table).id_column)
+            revision.derive(copy, rows, source=table, partition_by=["shard"], shards=shards)
+
+    def summary(access_by: str, history: History) -> DataFrame:
+        figures = revision[history.copy].groupBy(history.key).agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("pedido_id").alias("order_count"),
+            sum_amount(history.amount).alias("amount"),
+            F.max("pedido_id").alias("last_pedido_id"),
+        )
+        return shop[history.owners].select(history.key, "nombre").join(figures, history.key, "full").select(
+            F.lit(access_by).alias("access_by"),
+            F.col(history.key).alias("owner_id"),
+            "nombre",
+            *zero_filled("row_count", "order_count", "amount"),
+            "last_pedido_id",
+        )
+
+    return union_all(summary(*entry) for entry in HISTORIES.items())
+
+
 class Selection(NamedTuple):
     """The rows of ``table`` that meet all of these SQL conditions."""
 

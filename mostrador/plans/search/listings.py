@@ -68,7 +68,17 @@ def latest_orders(spark: SparkSession, data_dir: str, *, count: int = 10) -> Dat
     return orders.orderBy(F.desc_nulls_last("fecha_pedido"), F.desc("pedido_id")).limit(count)
 
 
-def customers_by_email(spark: SparkSession, data_dir: str, *, emails: Sequence[str]) -> DataFrame:
-    """The customers who have one of these emails, in any case."""
-    wanted = [F.lower(F.lit(email)) for email in emails]
-    return Shop(spark, data_dir)["clientes"].where(F.lower("email").isin(wanted))
+def customers_by_email(spark: SparkSession, data_dir: str, *, emails: Sequence[str] = ()) -> DataFrame:
+    """All accounts of each of ``emails``, ignoring case. By default the emails of the wide orders are looked up."""
+    shop = Shop(spark, data_dir)
+    if emails:
+        return find_customers(shop, spark.range(1).select(F.explode(F.lit(list(emails)))))
+    return find_customers(shop, shop["pedidos_completos"].select("cliente_email"))
+
+
+def find_customers(shop: Shop, emails: DataFrame | str) -> DataFrame:
+    """Each different ``search_email`` of a one-column table, or a single one, with the customers who have it."""
+    if isinstance(emails, str):
+        found = shop["clientes"].where(F.lower("email") == F.lower(F.lit(emails)))
+        return found.select(F.lit(emails).alias("search_email"), "*")
+    return emails.toDF("search_email").distinct().join(shop["clientes"], F.lower("search_email") == F.lower("email"))

@@ -14,17 +14,18 @@ from pyspark.sql import functions as F
 from mostrador.functions.text import caseless, trigrams
 from mostrador.operators import inverted_index
 from mostrador.operators.joins import union_all
-from mostrador.sources.shop import Shop
+from mostrador.operators.layout import shard_count, shard_of, sharded, spread
+from mostrador.plans.search.indexes import TEXT_COLUMNS, with_index
+from mostrador.sources.shop import Revision, Shop
 
-TRIGRAM_INDEX = "indice_trigramas"
-INDEXED_COLUMNS = ("nombre", "descripcion")
+TRIGRAM_INDEX, STORED_TEXTS = "indice_trigramas", "textos_por_producto"
 
 
 class Substring(NamedTuple):
     """A search for products that contain ``text`` within one of ``columns``."""
 
     text: str
-    columns: tuple[str, ...] = INDEXED_COLUMNS
+    columns: tuple[str, ...] = TEXT_COLUMNS
     ignore_case: bool = False
 
     def condition(self) -> Column:
@@ -36,23 +37,37 @@ LAPTOP_ANYWHERE = Substring("laptop")
 GAMING_IN_NAME = Substring("gaming", ("nombre",), ignore_case=True)
 
 
-def build_trigram_index(shop: Shop, out_dir: str | None = None) -> Shop:
-    """Publish the trigram index. It ignores case, so it serves both kinds of search."""
-    texts = [caseless(F.col(name)) for name in INDEXED_COLUMNS]
-    return inverted_index.build_index(shop, TRIGRAM_INDEX, texts, out_dir, tokenise=trigrams, token_type="bigint")
+def with_trigram_index(shop: Shop, out_dir: str | None = None) -> Shop:
+    """The shop with its trigram index, which is built only if it is missing or the product texts have changed.
+
+    The index ignores case, so it serves both kinds of search. It comes with the texts, sharded by product id.
+    """
+
+    def build(revision: Revision) -> None:
+        texts = shop["productos"].select("producto_id", *TEXT_COLUMNS)
+        shards, fields = shard_count(texts), [caseless(F.col(name)) for name in TEXT_COLUMNS]
+        rows = inverted_index.postings(spread(texts), fields, trigrams, token_type="bigint")
+        inverted_index.store(revision, TRIGRAM_INDEX, rows, shards)
+        arranged = sharded(texts, shards, "producto_id")
+        revision.derive(STORED_TEXTS, arranged, source="productos", partition_by=["shard"], shards=shards)
+
+    return with_index(shop, [TRIGRAM_INDEX, STORED_TEXTS], build, out_dir)
 
 
 def search_substring(indexed: Shop, search: Substring) -> DataFrame:
-    """The matching products: the index names candidates, and their text confirms them.
+    """The id, name and description of the matching products.
 
+    The index names candidates, and only the shards of the texts that hold one are read to confirm them.
     A search text shorter than three characters has no trigrams and checks every product.
     """
-    text = inverted_index.evaluate(indexed.spark, caseless(F.lit(search.text)))
-    (pieces,) = trigrams(pa.array([text])).to_pylist()
-    if not pieces:
-        return indexed["productos"].where(search.condition())
-    fields = [INDEXED_COLUMNS.index(name) for name in search.columns]
-    return inverted_index.products_having(indexed, TRIGRAM_INDEX, pieces, fields).where(search.condition())
+    texts = indexed[STORED_TEXTS]
+    (pieces,) = trigrams(pa.array(inverted_index.evaluate(indexed.spark, [caseless(F.lit(search.text))]))).to_pylist()
+    if pieces:
+        fields = [TEXT_COLUMNS.index(name) for name in search.columns]
+        candidates = inverted_index.holders_of_all(indexed, TRIGRAM_INDEX, pieces, fields)
+        shards = candidates.select(shard_of(F.col("producto_id"), indexed.declared(STORED_TEXTS).shards)).distinct()
+        texts = texts.where(F.col("shard").isin([shard for (shard,) in shards.collect()]))
+    return texts.where(search.condition()).drop("shard")
 
 
 def substring_search(
@@ -62,8 +77,8 @@ def substring_search(
     *,
     searches: Sequence[Substring] = (LAPTOP_ANYWHERE, GAMING_IN_NAME),
 ) -> DataFrame:
-    """Build the trigram index and answer ``searches`` with it. Use ``search_substring`` for further searches."""
-    indexed = build_trigram_index(Shop(spark, data_dir), out_dir)
+    """Answer ``searches`` with the trigram index, building it first unless either folder has a current one."""
+    indexed = with_trigram_index(Shop(spark, data_dir), out_dir)
     return union_all(
         search_substring(indexed, search).select(F.lit(search.text).alias("search_text"), "producto_id", "nombre")
         for search in searches

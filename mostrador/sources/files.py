@@ -23,6 +23,16 @@ class Folder:
         matches = self._system.globStatus(self._path(self.uri, pattern))
         return matches[len(matches) - 1].getPath().getName() if matches else None
 
+    def names(self, pattern: str) -> list[str]:
+        """All entries that match a glob pattern."""
+        return [match.getPath().getName() for match in self._system.globStatus(self._path(self.uri, pattern)) or ()]
+
+    def stamp(self) -> str:
+        """A text that changes when this folder, or file, is written to."""
+        path = self._path(self.uri)
+        changed, size = self._system.getFileStatus(path).getModificationTime(), self._system.getContentSummary(path)
+        return f"{self.uri} {changed} {size.getFileCount()} {size.getLength()}"
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(self.uri, name))
         try:

@@ -8,17 +8,18 @@ and the old rows of an appended table are listed where they already lie, and cos
 
 from __future__ import annotations
 
+import copy
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, replace
 from functools import cached_property
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from mostrador.session import output_folder
 from mostrador.sources.files import Folder
@@ -26,6 +27,7 @@ from mostrador.sources.schemas import TABLES
 from mostrador.sources.tables import Table
 
 _CONCURRENT_WRITES = 6
+_PART = "part"
 _PLAIN_EXPORT = {"version": 0, "notes": {}, "tables": {}}
 
 _log = logging.getLogger(__name__)
@@ -40,6 +42,10 @@ def _catalog_name(path: str) -> str:
     return path.rpartition("/")[2].replace("-", "_")
 
 
+def _part_number(path: str) -> int:
+    return int(path.rpartition(f"/{_PART}=")[2])
+
+
 class Shop:
     """The tables of one folder, at its latest version unless ``version`` names an earlier one.
 
@@ -57,6 +63,8 @@ class Shop:
         entries = manifest["tables"].items()
         self._paths = {table: entry["paths"] for table, entry in entries}
         self._declared = TABLES | {table: Table.from_dict(entry["declared"]) for table, entry in entries}
+        # The tables that were changed in this folder, in sets that were published together and must stay so.
+        self._units = [set(unit) for unit in manifest.get("units", ())]
 
     def __contains__(self, name: str) -> bool:
         return name in (self._paths if self.version else self._exported)
@@ -65,9 +73,28 @@ class Shop:
         return (name for name in list(self._declared) if name in self)
 
     def __getitem__(self, name: str) -> DataFrame:
-        table, paths = self.declared(name), self.paths(name)
-        if table.buckets:
-            return self._read_bucketed(table, *paths)
+        if not self.declared(name).buckets:
+            return self._read(name, self.paths(name))
+        bucketed, overflow = self.buckets_and_overflow(name)
+        return bucketed.union(overflow)
+
+    def buckets_and_overflow(self, name: str) -> tuple[DataFrame, DataFrame]:
+        """A bucketed table in two: its buckets, and the rows of the keys that are too large for a bucket."""
+        bucketed, *overflow = self.paths(name)
+        return self._read_bucketed(self.declared(name), bucketed), self._read(name, overflow)
+
+    def part_numbers(self, name: str) -> list[int]:
+        """The part of each of the folders of a table that is written in parts."""
+        return list(map(_part_number, self.paths(name)))
+
+    def parts(self, name: str, numbers: Collection[int]) -> DataFrame:
+        """The rows in some parts of such a table. The other parts are not even listed."""
+        return self._read(name, [path for path in self.paths(name) if _part_number(path) in numbers])
+
+    def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
+        table = self.declared(name)
+        if not paths:
+            return table.empty(self.spark)
         rows = self.spark.read.schema(table.ddl).parquet(*paths)
         # Spark moves partition columns to the end.
         return rows if rows.columns == list(table.columns) else rows.select(*table.columns)
@@ -110,8 +137,9 @@ class Shop:
     def revise(self, out_dir: str | None = None) -> Iterator[Revision]:
         """Collect changes in a ``with`` block and publish them to ``out_dir`` if it ends without an error.
 
-        The new version holds this shop's tables plus the changes, and supersedes whatever ``out_dir`` held,
-        which makes a rerun harmless. ``out_dir`` may be this shop's own folder.
+        The new version holds this shop's tables plus the changes. ``out_dir`` may be this shop's own folder.
+        In another folder, a rerun supersedes the job's earlier output, and the output of other jobs stays.
+        A job that would overwrite only some of the tables that were published there together is refused.
         """
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as writers:
             revision = Revision(self, output_folder(self.spark, out_dir), writers)
@@ -130,13 +158,15 @@ class Revision(Shop):
 
     def __init__(self, base: Shop, out_dir: str, writers: ThreadPoolExecutor):
         super().__init__(base.spark, out_dir)
+        self._writes: list[tuple[str, Future]] = []
+        self._other_output = None if self.folder.uri == base.folder.uri else copy.copy(self)
         # In place, the next number after the base is taken if another job published since it was read.
-        self.version = (base.version if self.folder.uri == base.folder.uri else self.version) + 1
+        self.version = (self._other_output or base).version + 1
         self.notes = dict(base.notes)
         self._paths = {name: base.paths(name) for name in base}
         self._declared = dict(base._declared)
         self._writers = writers
-        self._writes: list[tuple[str, Future]] = []
+        self._changed: set[str] = set()
 
     def paths(self, name: str) -> list[str]:
         for table, write in self._writes:
@@ -163,27 +193,44 @@ class Revision(Shop):
         *,
         source: str,
         partition_by: Sequence[str] = (),
-        buckets: tuple[str, int] | None = None,
+        shards: int | None = None,
     ) -> None:
         """Store a copy or an index of the table ``source``. It is dropped as soon as that table changes."""
+        self._write(name, Table({}, source=source, shards=shards), rows, rows.write.partitionBy(*partition_by).parquet)
 
-        def save(path: str) -> None:
-            if buckets:
-                key, count = buckets
-                writer = rows.repartition(count, key).write.bucketBy(count, key).sortBy(key)
-                writer.saveAsTable(_catalog_name(path), "parquet", path=path)
-            else:
-                rows.write.partitionBy(*partition_by).parquet(path)
-
-        self._write(name, Table({}, source=source, buckets=buckets), rows, save)
+    def derive_buckets(
+        self, name: str, rows: DataFrame, *, source: str, buckets: tuple[str, int], overflow: DataFrame | None = None
+    ) -> None:
+        """Store a copy in ``buckets``. A bucket is one task's work, so ``overflow`` rows go in plain files."""
+        key, count = buckets
+        declared = Table({}, source=source, buckets=buckets)
+        writer = rows.repartition(count, key).write.bucketBy(count, key).sortBy(key)
+        self._write(name, declared, rows, lambda path: writer.saveAsTable(_catalog_name(path), "parquet", path=path))
+        if overflow is not None:
+            self._write(name, declared, overflow, overflow.write.parquet, kept=self._paths[name])
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add ``rows`` to a declared table without rewriting it. Omitted columns take their defaults."""
-        rows = self.declared(name).conform(rows)
-        self._write(name, self.declared(name), rows, rows.write.parquet, kept=self._paths.get(name, ()))
+        """Add ``rows`` to a table, or start one, without rewriting it. Omitted columns take their defaults."""
+        declared = self._declared.get(name) or Table(dict(rows.dtypes))
+        rows = declared.conform(rows)
+        self._write(name, declared, rows, rows.write.parquet, kept=self._paths.get(name, ()))
+
+    def write_parts(self, name: str, rows: DataFrame, part: Column, replacing: Collection[int] = ()) -> None:
+        """Add ``rows`` to the numbered parts of a table, after emptying those in ``replacing``."""
+        folder = Folder(self.spark, self.new_path(name))
+        rows.withColumn(_PART, part).hint("rebalance", _PART).write.partitionBy(_PART).parquet(folder.uri)
+        kept = [path for path in self._paths.get(name, ()) if _part_number(path) not in replacing]
+        written = [f"{folder.uri}/{entry}" for entry in folder.names(f"{_PART}=*")]
+        self.adopt(name, Table(dict(rows.dtypes)), kept + written)
+
+    def adopt(self, name: str, declared: Table, paths: Sequence[str]) -> None:
+        """Make the files in ``paths`` the table ``name``."""
+        self.drop(name)
+        self._declared[name], self._paths[name] = declared, list(paths)
 
     def drop(self, name: str) -> None:
         """Leave a table, with its copies and indexes, out of this version. Earlier versions keep them."""
+        self._changed.add(name)
         self._paths = {
             table: paths for table, paths in self._paths.items() if name not in (table, self._declared[table].source)
         }
@@ -192,18 +239,40 @@ class Revision(Shop):
         self, name: str, declared: Table, rows: DataFrame, save: Callable[[str], None], kept: Sequence[str] = ()
     ) -> None:
         path = self.new_path(name)
-        self.drop(name)
-        self._declared[name] = replace(declared, columns=dict(rows.dtypes))
-        self._paths[name] = [*kept, path]
+        self.adopt(name, replace(declared, columns=dict(rows.dtypes)), [*kept, path])
         self._writes.append((name, self._writers.submit(inheritable_thread_target(self.spark)(save), path)))
 
     def _publish(self) -> None:
         for _, write in self._writes:
             write.result()
+        sources = {name: self._declared[name].source for name in self._changed & self._declared.keys()}
+        unit = {name for name in self._changed if not sources.get(name)}
+        if self._other_output:
+            self._keep(self._other_output, unit, set(sources.values()))
+        unit = unit.union(*(other for other in self._units if other & unit))
+        units = [sorted(names) for names in (*(other for other in self._units if not other & unit), unit) if names]
         tables = {
             name: {"paths": paths, "declared": asdict(self._declared[name])} for name, paths in self._paths.items()
         }
-        manifest = json.dumps({"version": self.version, "notes": self.notes, "tables": tables}, indent=1)
-        _manifests(self.spark, self.folder.uri).create_text(f"{self.version:010d}.json", manifest)
-        written = ", ".join(dict.fromkeys(name for name, _ in self._writes))
-        _log.info("Published version %d of %s, writing %s.", self.version, self.folder.uri, written or "no table")
+        manifest = {"version": self.version, "notes": self.notes, "units": units, "tables": tables}
+        _manifests(self.spark, self.folder.uri).create_text(f"{self.version:010d}.json", json.dumps(manifest, indent=1))
+        written = ", ".join(sorted(sources))
+        _log.info("Published version %d of %s, changing %s.", self.version, self.folder.uri, written or "no table")
+
+    def _keep(self, held: Shop, changed: set[str], indexed: set[str]) -> None:
+        """Carry over what other jobs published in the output folder: tables, notes, and copies that still fit."""
+        self.notes = held.notes | self.notes
+        for unit in (unit for unit in held._units if not unit <= changed):
+            if shared := unit & (changed | indexed):
+                raise FileExistsError(
+                    f"Another job published {', '.join(sorted(shared))} in {self.folder.uri}. "
+                    "Take that folder as the input to build on it, or choose another output folder."
+                )
+            for name in unit:
+                self.drop(name)
+                if name in held:
+                    self.adopt(name, held.declared(name), held._paths[name])
+        for name, paths in held._paths.items():
+            source = held.declared(name).source
+            if source and name not in self and held._paths.get(source) == self._paths.get(source):
+                self.adopt(name, held.declared(name), paths)

@@ -64,7 +64,8 @@ class Table:
     """Column names with SQL types, the rules rows must keep, and SQL defaults for omitted columns.
 
     A copy or an index names its ``source`` table, and is dropped when that changes. Copies with the same
-    ``buckets``, a key and a number, join and aggregate on that key without a shuffle.
+    ``buckets``, a key and a number, join and aggregate on that key without a shuffle. ``shards`` tells into how
+    many partitions a copy or an index is hashed.
     """
 
     columns: Mapping[str, str]
@@ -72,6 +73,7 @@ class Table:
     defaults: Mapping[str, str] = field(default_factory=dict)
     source: str | None = None
     buckets: tuple[str, int] | None = None
+    shards: int | None = None
 
     @classmethod
     def from_dict(cls, described: Mapping) -> Table:

@@ -5,16 +5,18 @@ import re
 import pytest
 
 from mostrador import Shop
+from mostrador.operators import inverted_index
+from mostrador.plans.maintenance.housekeeping import deactivate_sold_out
 from mostrador.plans.search import filters, fulltext, layouts, listings, substring
 from mostrador.plans.search.substring import Substring
 from mostrador.plans.statements import equivalent_sql
-from tests.helpers import Tables, assert_same_rows, column, final_plan, query, records, settings, stored
+from tests.helpers import Tables, assert_same_rows, column, data_files, final_plan, query, records, settings, stored
 
 
 @pytest.fixture(scope="module")
 def indexed(spark, odd_dir, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("indexed"))
-    substring.build_trigram_index(fulltext.build_word_index(Shop(spark, odd_dir), folder), folder)
+    substring.with_trigram_index(fulltext.with_word_index(Shop(spark, odd_dir), folder), folder)
     return Shop(spark, folder)
 
 
@@ -55,6 +57,51 @@ def test_the_word_index_answers_from_the_shards_of_the_terms(indexed, odd_dir):
     assert fulltext.search_words(indexed, "de la").isEmpty()
 
 
+@pytest.mark.parametrize("job", [fulltext.fulltext_search, substring.substring_search])
+def test_an_index_is_written_again_only_when_the_texts_change(spark, make_shop, out_dir, job):
+    def found(name, stock):
+        folder = make_shop(productos=[dict(producto_id=1, nombre=name, descripcion="", stock=stock)])
+        return column(job(spark, folder, out_dir), "producto_id")
+
+    assert found("laptop", stock=1) == [1]
+    written = data_files(out_dir)
+    assert job(spark, out_dir).count() == 1 and Shop(spark, out_dir).version == 1
+    assert found("laptop", stock=None) == [1] and data_files(out_dir) == written
+    assert found("tablet", stock=None) == [] and data_files(out_dir) > written
+
+
+def test_a_job_that_changes_stock_costs_no_new_index(spark, odd_dir, out_dir):
+    before = fulltext.with_word_index(Shop(spark, odd_dir), out_dir)
+    deactivate_sold_out(spark, out_dir, out_dir)
+    written = data_files(out_dir)
+    after = fulltext.with_word_index(Shop(spark, out_dir), out_dir)
+    assert data_files(out_dir) == written and after.paths("productos") != before.paths("productos")
+    assert after.paths(fulltext.WORD_INDEX) == before.paths(fulltext.WORD_INDEX)
+
+
+def test_a_selective_search_reads_fewer_texts_than_a_scan(spark, make_shop):
+    def files_read(rows):
+        rows.collect()
+        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
+        return scan.metrics().apply("numFiles").value()
+
+    folder = make_shop(productos=[dict(producto_id=number, nombre=f"Cable <{number}>") for number in range(100)])
+    indexed = substring.with_trigram_index(Shop(spark, folder))
+    hits = substring.search_substring(indexed, Substring("<42>"))
+    assert column(hits, "producto_id") == [42]
+    assert files_read(hits) == 1 < files_read(indexed[substring.STORED_TEXTS])
+
+
+def test_an_updated_index_equals_one_built_from_the_catalogue(spark, odd_dir, make_shop, out_dir):
+    def entries(index):
+        return records(inverted_index.entries(index, "token", "shard"))
+
+    fulltext.update_search_index(spark, odd_dir, out_dir)
+    texts = [dict(row, producto_id=row["_id"], precio=None) for row in Tables(odd_dir)["catalogo"]]
+    rebuilt = fulltext.with_word_index(Shop(spark, make_shop(productos=texts)))
+    assert_same_rows(entries(Shop(spark, out_dir)[fulltext.CATALOGUE_INDEX]), entries(rebuilt[fulltext.WORD_INDEX]))
+
+
 def test_tuned_copies_are_complete_and_read_in_part(spark, odd_dir, out_dir):
     layouts.benchmark_counts(spark, odd_dir, out_dir)
     for table, copy in layouts.TUNED_COPIES.items():
@@ -84,9 +131,18 @@ def test_bucketed_copies_join_without_a_shuffle_also_from_an_empty_catalog(spark
 def test_a_huge_order_overflows_its_bucket_without_changing_the_report(spark, odd_dir, out_dir, small_tasks):
     report = layouts.order_join_layout(spark, odd_dir, out_dir, buckets=4)
     assert_same_rows(records(report), query(odd_dir, equivalent_sql(layouts.order_join_layout)))
-    overflow = stored(spark, out_dir, layouts.OVERFLOW_LINES)
-    assert {line["pedido_id"] for line in overflow} == {1}
-    assert_same_rows(stored(spark, out_dir, layouts.BUCKETED_LINES) + overflow, Tables(odd_dir)["items_pedido"])
+    assert_same_rows(stored(spark, out_dir, layouts.BUCKETED_LINES), Tables(odd_dir)["items_pedido"])
+    in_buckets, overflow = Shop(spark, out_dir).buckets_and_overflow(layouts.BUCKETED_LINES)
+    assert set(column(overflow, "pedido_id")) == {1} and in_buckets.where("pedido_id = 1").isEmpty()
+
+
+def test_histories_are_complete_spread_when_busy_and_read_in_part(spark, odd_dir, out_dir, small_tasks):
+    layouts.customer_product_layout(spark, odd_dir, out_dir)
+    for history in layouts.HISTORIES.values():
+        rows, busiest = Tables(odd_dir)[history.table], history.of(Shop(spark, out_dir), 1)
+        assert_same_rows(stored(spark, out_dir, history.copy), rows, ignore=["shard"])
+        assert_same_rows(records(busiest), [row for row in rows if row[history.key] == 1])
+        assert prunes_by(busiest, "shard") and busiest.selectExpr("input_file_name()").distinct().count() > 1
 
 
 def test_a_partial_copy_serves_only_the_searches_it_covers(spark, odd_dir, out_dir):
@@ -108,6 +164,7 @@ def test_listings_come_in_price_order(spark, odd_dir):
 def test_customers_are_found_by_email_in_any_case(spark, odd_dir):
     found = listings.customers_by_email(spark, odd_dir, emails=["Buyer1@Example.com"])
     assert sorted(column(found, "email")) == ["BUYER1@example.com", "buyer1@example.com"]
+    assert_same_rows(records(listings.find_customers(Shop(spark, odd_dir), "Buyer1@Example.com")), records(found))
 
 
 def test_changing_a_table_drops_its_indexes_and_no_others(indexed, out_dir):

@@ -33,6 +33,25 @@ def test_a_failed_write_publishes_nothing_and_keeps_the_previous_version(spark,
     assert (published.version, published["numbers"].count(), "broken" in published) == (1, 3, False)
 
 
+def test_jobs_that_share_an_output_folder_keep_each_others_results(spark, odd_dir, out_dir):
+    shop = Shop(spark, odd_dir)
+    with shop.revise(out_dir) as revision:
+        revision.replace("clientes", shop["clientes"].limit(1))
+        revision.drop("catalogo")
+        revision.derive("copy", shop["pedidos"], source="pedidos")
+        revision.notes["mine"] = 1
+    for _ in range(2):
+        with shop.revise(out_dir) as revision:
+            revision.append("numbers", spark.range(3))
+    published = Shop(spark, out_dir)
+    assert set(published) == set(shop) - {"catalogo"} | {"copy", "numbers"}
+    assert (published["clientes"].count(), published["numbers"].count(), published.notes) == (1, 3, {"mine": 1})
+
+    with pytest.raises(FileExistsError, match="Another job published clientes"), shop.revise(out_dir) as revision:
+        revision.replace("clientes", shop["clientes"])
+    assert Shop(spark, out_dir).version == 3
+
+
 def test_earlier_versions_stay_readable(spark, out_dir):
     for size in (1, 2):
         with Shop(spark, out_dir).revise(out_dir) as revision:
