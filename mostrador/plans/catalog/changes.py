@@ -19,9 +19,10 @@ from mostrador.session import checkpoint
 from mostrador.sources import feed
 from mostrador.sources.feed import ISSUE_ORDER
 from mostrador.sources.json_documents import read_documents, write_documents
-from mostrador.sources.shop import Shop
+from mostrador.sources.shop import Revision, Shop
 
 INSERT, UPDATE, DELETE = "doc_insertar", "doc_actualizar", "doc_borrar"
+DOCUMENT_KINDS = (INSERT, UPDATE, DELETE)
 
 # The request column that fills each field of an inserted document; its other fields are null.
 INSERTED_FROM = dict(nombre="nombre", precio="importe", stock="cantidad", categoria="categoria", specs="specs")
@@ -124,13 +125,9 @@ def catalog_apply_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     and the updates after it shape the end state, and those updates are combined by aggregation.
     """
     shop = Shop(spark, data_dir)
-    documents = shop["catalogo"]
-    decided = checkpoint(_decide_changes(feed.pending(shop, INSERT, UPDATE, DELETE), documents))
-    final = checkpoint(_final_documents(decided.dropna(subset="_id"), documents))
     with shop.revise(out_dir) as revision:
+        decided, final = change_documents(revision, feed.pending(shop, *DOCUMENT_KINDS))
         feed.record(revision, decided, "applied")
-        merged = upsert(documents.withColumn("present", F.lit(True)), final, "_id")
-        revision.replace("catalogo", merged.where("present").drop("present"))
     return with_specs(final).select(
         "_id",
         "applied",
@@ -144,6 +141,16 @@ def catalog_apply_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
+def change_documents(revision: Revision, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Write the catalogue that ``requests`` lead to; return them with their outcomes, and the requested documents."""
+    documents = revision["catalogo"]
+    decided = checkpoint(_decide_changes(requests, documents))
+    final = checkpoint(_final_documents(decided.dropna(subset="_id"), documents))
+    merged = upsert(documents.withColumn("present", F.lit(True)), final, "_id")
+    revision.replace("catalogo", merged.where("present").drop("present"))
+    return decided, final
+
+
 def _decide_changes(requests: DataFrame, documents: DataFrame) -> DataFrame:
     """Add ``outcome``. After an insert the document exists and after a delete it does not, applied or not."""
     kind = F.col("tipo")

@@ -1,4 +1,4 @@
-"""Replay every kind of request to the shop's tables in one global order.
+"""Replay every kind of request to the shop's tables and its catalogue in one global order.
 
 The result equals handling the requests one at a time, yet nothing runs through a single loop, because the
 effects form layers that each depend only on earlier ones:
@@ -9,8 +9,11 @@ effects form layers that each depend only on earlier ones:
 4. Prices, per product.
 5. Order totals and the audit log, per order.
 
-The rules are those of the single-kind jobs, with these additions for their interplay. A line gives its units
-back once: when its order is next cancelled by a ``cancelar`` request, or when it is deleted, alone or with
-its order. Deleted rows are unknown to later requests. New lines get their ids at the end, so the same replay
-cannot remove them by id.
+The catalogue depends on none of these. Requests are refused by the rules in ``plans.requests.rules``, as in the
+single-kind jobs, and the kinds affect each other as follows:
+
+- Deleted rows are unknown to later requests. Deleting a customer deletes their orders, and an order its lines.
+- A line gives its units back whenever a ``cancelar`` request cancels its order, and again when it is deleted.
+- Only ``agregar_item`` and ``quitar_item`` reset an order's total to the sum of its lines.
+- New lines get their ids at the end, so the same replay cannot remove them by id.
 """

@@ -6,60 +6,78 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.operators.dml import add_stock, delete_cascading, last_per_key, update_from
-from mostrador.operators.ids import with_new_ids
+from mostrador.operators.ids import last_used_id
 from mostrador.operators.joins import broadcast_if_small, union_all
 from mostrador.operators.ranking import number_rows
 from mostrador.plans import audit
+from mostrador.plans.catalog.changes import DOCUMENT_KINDS, change_documents
 from mostrador.plans.replay.orders import decide_states, find_deletions, trace_totals
 from mostrador.plans.replay.products import decide_prices, decide_stock, opening_products
-from mostrador.plans.replay.turns import APPLIED, LINE_KINDS, SHOP_KINDS, STATE_KINDS, applied, asks
+from mostrador.plans.replay.turns import LINE_KINDS, SHOP_KINDS, STATE_KINDS, applied, asks
+from mostrador.plans.requests.rules import APPLIED
 from mostrador.session import checkpoint
 from mostrador.sources import feed
 from mostrador.sources.shop import Shop
 
 
 def replay_request_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all pending requests to the shop's tables in issue order, and tell each request's outcome.
+    """Apply all pending requests of every kind in issue order, and tell whether each was ``applied``.
 
-    The changed tables and the audit log are published together. Catalogue requests touch none of these tables
-    and stay pending for ``catalog_apply_changes``.
+    An applied new line also has its product's ``stock_after`` and its order's ``total_after``. The shop's tables,
+    the catalogue and the audit log are published together. Refused requests go to ``solicitudes_rechazadas``
+    with the reason that their single-kind job would give, or with ``unknown_kind``.
     """
     shop = Shop(spark, data_dir)
-    requests = number_rows(feed.pending(shop, *SHOP_KINDS), feed.ISSUE_ORDER, "turn")
+    requests = number_rows(feed.pending(shop), feed.ISSUE_ORDER, "turn")
     deletions = find_deletions(shop, requests)
-    order_steps = decide_states(shop, requests, deletions)
+    order_steps, busy_orders = decide_states(shop, requests, deletions)
     products = opening_products(shop, requests)
     stock_steps, movements = decide_stock(shop, requests, order_steps, deletions, products)
-    price_steps = decide_prices(requests, stock_steps, products)
-    new_lines = _priced_lines(stock_steps, price_steps)
-    changes = trace_totals(shop, order_steps, new_lines)
+    retired = stock_steps.where(applied("borrar_producto")).selectExpr("producto_id", "turn AS retired_at")
+    retired = broadcast_if_small(retired)
+    price_steps = decide_prices(requests, stock_steps, products, retired)
+    new_lines = checkpoint(_priced_lines(stock_steps, price_steps))
+    changes = trace_totals(shop, order_steps, busy_orders, new_lines)
 
-    steps = deletions.verdicts(), order_steps.where(asks(*STATE_KINDS)), stock_steps, price_steps.where(asks("precio"))
-    verdicts = union_all(rows.select("turn", "outcome") for rows in steps)
-    decided = checkpoint(requests.join(verdicts, "turn", "left").fillna({"outcome": "not_found"}))
     deleted_ids = {
         "clientes": deletions.customers.select("cliente_id"),
         "pedidos": deletions.orders.select("pedido_id"),
         "items_pedido": deletions.lines.select("item_id"),
-        "productos": broadcast_if_small(stock_steps.where(applied("borrar_producto")).select("producto_id")),
+        "productos": retired.select("producto_id"),
     }
     with shop.revise(out_dir) as revision:
-        feed.record(revision, decided, APPLIED)
         tables = delete_cascading(shop, deleted_ids)
         tables["productos"] = _updated_products(tables["productos"], movements, price_steps)
         tables["pedidos"] = _updated_orders(tables["pedidos"], changes)
         for name, rows in tables.items():
             revision.replace(name, rows)
         lasting = new_lines.where(F.col("order_gone_at").isNull())
-        revision.append("items_pedido", with_new_ids(lasting, shop, "items_pedido", ["turn"]))
-        audit.log_changes(revision, changes, order=["turn"])
-    return decided.select("turn", "solicitud_id", "tipo", "emitida_en", "outcome")
+        new_id = F.col("turn") + last_used_id(shop, "items_pedido")
+        revision.append("items_pedido", lasting.withColumn("item_id", new_id))
+        audit.log_changes(revision, changes)
+        document_steps, _ = change_documents(revision, requests.where(asks(*DOCUMENT_KINDS)))
+
+        steps = order_steps.where(asks(*STATE_KINDS)), stock_steps, price_steps.where(asks("precio")), document_steps
+        findings = [rows.select("turn", "outcome") for rows in (deletions.verdicts(), *steps)]
+        findings.append(new_lines.select("turn", "stock_after"))
+        findings.append(changes.where(asks(*LINE_KINDS)).selectExpr("turn", "total_nuevo AS total_after"))
+        decided = checkpoint(_with_findings(requests, union_all(findings)))
+        feed.record(revision, decided, APPLIED)
+    was_applied = (F.col("outcome") == APPLIED).alias("applied")
+    return decided.select("solicitud_id", "tipo", was_applied, "stock_after", "total_after")
+
+
+def _with_findings(requests: DataFrame, findings: DataFrame) -> DataFrame:
+    """Add what the layers found for each turn. A request that none of them took up has no target or no known kind."""
+    per_turn = findings.groupBy("turn").agg(*(F.max(name).alias(name) for name in findings.drop("turn").columns))
+    untouched = F.when(asks(*SHOP_KINDS), "not_found").otherwise("unknown_kind")
+    return requests.join(per_turn, "turn", "left").withColumn("outcome", F.coalesce("outcome", untouched))
 
 
 def _priced_lines(stock_steps: DataFrame, price_steps: DataFrame) -> DataFrame:
     lines = stock_steps.where(applied(*LINE_KINDS)).join(price_steps.select("turn", "precio_nuevo"), "turn", "left")
     price = F.coalesce("precio_nuevo", "importe").alias("precio_unitario")
-    return lines.select("turn", "pedido_id", "producto_id", "cantidad", price, "order_gone_at")
+    return lines.select("turn", "pedido_id", "producto_id", "cantidad", price, "order_gone_at", "stock_after")
 
 
 def _updated_products(products: DataFrame, movements: DataFrame, price_steps: DataFrame) -> DataFrame:

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.domain import CANCELLED, DELIVERED
-from mostrador.functions.logic import first_reason, is_true, or_zero
+from mostrador.functions.logic import or_zero
 from mostrador.functions.money import AMOUNT, line_amount
 from mostrador.operators.joins import broadcast_if_small, flag_known, lookup, union_all
-from mostrador.operators.sequences import look_back
+from mostrador.operators.sequences import Crowds, find_crowds, look_back
 from mostrador.plans import audit
-from mostrador.plans.common import unknown_state
-from mostrador.plans.replay.turns import APPLIED, LINE_KINDS, STATE_KINDS, applied, asks, not_after
-from mostrador.plans.requests.lines import closed, summed_lines
+from mostrador.plans.replay.turns import LINE_KINDS, STATE_KINDS, applied, asks, not_after
+from mostrador.plans.requests import rules
+from mostrador.plans.requests.lines import with_line_sum
 from mostrador.session import checkpoint
 from mostrador.sources.feed import ISSUE_ORDER
 from mostrador.sources.shop import Shop
@@ -31,34 +31,34 @@ class Deletions(NamedTuple):
     lines: DataFrame
 
     def verdicts(self) -> DataFrame:
-        """``turn`` and ``outcome`` of the requests that deleted something."""
+        """``turn`` and ``outcome`` of the requests that deleted something, once for each deleted row."""
         orders = self.orders.withColumnRenamed("order_gone_at", "turn")
         turns = union_all(rows.select("turn") for rows in (self.customers, orders, self.lines))
-        return turns.distinct().withColumn("outcome", F.lit(APPLIED))
+        return turns.withColumn("outcome", F.lit(rules.APPLIED))
 
 
 def find_deletions(shop: Shop, requests: DataFrame) -> Deletions:
     """A row goes with the first request that names it or the row it hangs on."""
 
     def first_request(kind: str, key: str) -> DataFrame:
-        return broadcast_if_small(requests.where(asks(kind)).groupBy(key).agg(F.min("turn").alias("turn")))
+        return requests.where(asks(kind)).groupBy(key).agg(F.min("turn").alias("turn"))
 
     def requested(table: str, turns: DataFrame, *kept: str) -> DataFrame:
         return lookup(shop[table], turns, turns.columns[0], "inner").select(*kept, "turn")
 
-    customers = checkpoint(requested("clientes", first_request("borrar_cliente", "cliente_id"), "cliente_id"))
-    causes = first_request("borrar_pedido", "pedido_id"), broadcast_if_small(customers)
+    customers = broadcast_if_small(requested("clientes", first_request("borrar_cliente", "cliente_id"), "cliente_id"))
+    causes = first_request("borrar_pedido", "pedido_id"), customers
     orders = union_all(requested("pedidos", turns, "pedido_id") for turns in causes)
-    orders = broadcast_if_small(checkpoint(orders.groupBy("pedido_id").agg(F.min("turn").alias("order_gone_at"))))
-    lines = requested("items_pedido", first_request("quitar_item", "item_id"), "item_id", "pedido_id", "subtotal")
+    orders = broadcast_if_small(orders.groupBy("pedido_id").agg(F.min("turn").alias("order_gone_at")))
+    lines = requested("items_pedido", first_request("quitar_item", "item_id"), *shop.declared("items_pedido").columns)
     lines = lookup(lines, orders, "pedido_id").where(not_after("order_gone_at")).drop("order_gone_at")
-    return Deletions(causes[1], orders, broadcast_if_small(checkpoint(lines)))
+    return Deletions(customers, orders, broadcast_if_small(lines))
 
 
-def decide_states(shop: Shop, requests: DataFrame, deletions: Deletions) -> DataFrame:
-    """The requests that touch an order, with its state before and after each.
+def decide_states(shop: Shop, requests: DataFrame, deletions: Deletions) -> tuple[DataFrame, Crowds]:
+    """The requests that touch an order, and the orders that have too many of them for one task.
 
-    ``outcome`` is final for state requests; for new lines it only tells whether the order takes them.
+    Each has ``order_found`` and the order's state before and after it. ``outcome`` is not yet final for new lines.
     """
     addressed = requests.where(asks(*STATE_KINDS, *LINE_KINDS))
     removals = requests.where(asks("quitar_item")).select(*_HEADER).join(deletions.lines, "turn")
@@ -68,55 +68,57 @@ def decide_states(shop: Shop, requests: DataFrame, deletions: Deletions) -> Data
             removals.select(*_HEADER, "pedido_id", (-F.col("subtotal")).alias("amount")),
         ]
     )
+    crowds = find_crowds(steps, "pedido_id")
     orders = flag_known(shop["pedidos"], shop["clientes"], "cliente_id", "has_customer")
     stored = orders.select("pedido_id", F.struct("estado", "total", "has_customer").alias("stored"))
     steps = lookup(lookup(steps, stored, "pedido_id"), deletions.orders, "pedido_id")
 
-    asked, editing, cancelling = F.col("estado"), asks("editar_pedido"), asks("cancelar")
-    found = F.col("stored").isNotNull() & not_after("order_gone_at") & (~asks("estado") | F.col("stored.has_customer"))
-    bad_total = editing & ~is_true(F.col("importe") >= 0)
-    sets_state = asks("estado", "editar_pedido") & found & ~bad_total & ~unknown_state()
+    asked, editing, cancelling, found = F.col("estado"), asks("editar_pedido"), asks("cancelar"), F.col("order_found")
+    steps = steps.withColumn("order_found", F.col("stored").isNotNull() & not_after("order_gone_at"))
+
+    def refusal(state: Column) -> Column:
+        return (
+            F.when(asks("estado"), rules.state_refusal(found & F.col("stored.has_customer"), state))
+            .when(editing, rules.edit_refusal(found, state))
+            .when(cancelling, rules.cancellation_refusal(found, state))
+        )
 
     # While an order is not cancelled, every valid request applies, so its state is the last one asked for.
-    steps = look_back(steps, "pedido_id", ["turn"], last={"last_set": F.when(sets_state, F.struct("estado"))})
+    sets_state = asks("estado", "editar_pedido") & refusal(F.lit(None)).isNull()
+    steps = _look_back(steps, crowds, last={"last_set": F.when(sets_state, F.struct("estado"))})
     unless_cancelled = F.when(F.col("last_set").isNull(), F.col("stored.estado")).otherwise(F.col("last_set.estado"))
     cancels = (sets_state & (asked == CANCELLED)) | (cancelling & ~unless_cancelled.eqNullSafe(DELIVERED))
     reopens = sets_state & editing & asked.isNull()
-    steps = look_back(steps, "pedido_id", ["turn"], last={"cancelled": F.when(cancels, True).when(reopens, False)})
+    steps = _look_back(steps, crowds, last={"cancelled": F.when(cancels, True).when(reopens, False)})
 
     cancelled = F.coalesce("cancelled", F.col("stored.estado") == CANCELLED)
-    state = F.when(cancelled, CANCELLED).otherwise(unless_cancelled)
-    outcome = first_reason(
-        APPLIED,
-        not_found=~found,
-        bad_total=bad_total,
-        bad_state=unknown_state(),
-        order_cancelled=(asks("estado") & cancelled) | (editing & audit.reactivates(state, asked)),
-        delivered=cancelling & (state == DELIVERED),
-        already_cancelled=cancelling & cancelled,
-        order_closed=asks("agregar_item") & closed(state),
-    )
+    steps = steps.withColumn("estado_anterior", F.when(cancelled, CANCELLED).otherwise(unless_cancelled))
+    steps = steps.withColumn("outcome", rules.outcome(refusal(F.col("estado_anterior")))).drop("last_set", "cancelled")
     new_state = F.when(applied("cancelar"), CANCELLED).when(applied("estado", "editar_pedido"), asked)
-    steps = steps.withColumns({"outcome": outcome, "estado_anterior": state}).drop("last_set", "cancelled")
-    return checkpoint(steps.withColumn("estado_nuevo", new_state.otherwise(F.col("estado_anterior"))))
+    return checkpoint(steps.withColumn("estado_nuevo", new_state.otherwise(F.col("estado_anterior")))), crowds
 
 
-def trace_totals(shop: Shop, steps: DataFrame, new_lines: DataFrame) -> DataFrame:
-    """Every applied change of an order, with its state and total before and after.
+def trace_totals(shop: Shop, steps: DataFrame, crowds: Crowds, new_lines: DataFrame) -> DataFrame:
+    """Every applied request for an order, with its state and total before and after.
 
-    An edit sets the total outright; adding or removing a line resets it to the sum of the order's lines.
+    An edit sets the total outright. Adding a line at the current price, or removing one, resets it to the sum of
+    the order's lines; a line inserted at a given price only counts from the next such reset on.
     """
     kept = [*_HEADER, "pedido_id", "stored.total", "importe", "amount", "estado_anterior", "estado_nuevo"]
     amounts = new_lines.select("turn", line_amount("cantidad", "precio_unitario").alias("amount"))
-    additions = steps.where(applied(*LINE_KINDS)).drop("amount").join(amounts, "turn")
-    changes = steps.where(applied(*STATE_KINDS, "quitar_item")).select(*kept).union(additions.select(*kept))
-    stored_sums = summed_lines(steps.where(applied(*LINE_KINDS, "quitar_item")), shop["items_pedido"])
-    changes = lookup(changes, stored_sums, "pedido_id")
+    additions = steps.where(asks(*LINE_KINDS)).drop("amount").join(amounts, "turn")
+    others = steps.where(applied(*STATE_KINDS, "quitar_item") & F.col("order_found"))
+    retotalled = steps.where(asks("agregar_item", "quitar_item"))
+    changes = with_line_sum(others.select(*kept).union(additions.select(*kept)), shop["items_pedido"], retotalled)
 
-    changes = look_back(changes, "pedido_id", ["turn"], total={"earlier_amounts": F.col("amount")})
+    changes = _look_back(changes, crowds, total={"earlier_amounts": F.col("amount")})
     of_lines = (F.col("ingresos") + or_zero("earlier_amounts") + F.col("amount")).cast(AMOUNT)
-    new_total = F.when(asks("editar_pedido"), F.col("importe")).otherwise(of_lines)
-    changes = look_back(changes, "pedido_id", ["turn"], last={"last_total": new_total})
+    new_total = F.when(asks("editar_pedido"), F.col("importe")).when(asks("agregar_item", "quitar_item"), of_lines)
+    changes = _look_back(changes, crowds, last={"last_total": new_total})
     old_total = F.coalesce("last_total", "total")
     changes = changes.withColumns({"total_anterior": old_total, "total_nuevo": F.coalesce(new_total, old_total)})
-    return checkpoint(changes.select("turn", *ISSUE_ORDER, "pedido_id", *audit.CHANGE_COLUMNS))
+    return checkpoint(changes.select(*_HEADER, "pedido_id", *audit.CHANGE_COLUMNS))
+
+
+def _look_back(steps: DataFrame, crowds: Crowds, **wanted: dict[str, Column]) -> DataFrame:
+    return look_back(steps, "pedido_id", ["turn"], crowds=crowds, **wanted)

@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.functions.logic import first_reason, is_true, or_zero
+from mostrador.functions.logic import is_true, or_zero
 from mostrador.operators import ledger
 from mostrador.operators.joins import broadcast_if_small, lookup, union_all
-from mostrador.operators.price_guard import drops_too_far, follow_prices
-from mostrador.operators.sequences import look_back
+from mostrador.operators.price_guard import follow_prices
 from mostrador.plans.replay.orders import Deletions
-from mostrador.plans.replay.turns import APPLIED, LINE_KINDS, PRODUCT_KINDS, applied, asks, not_after
+from mostrador.plans.replay.turns import LINE_KINDS, PRODUCT_KINDS, applied, asks, not_after
+from mostrador.plans.requests import rules
 from mostrador.plans.requests.products import with_stock_pool
 from mostrador.session import checkpoint
 from mostrador.sources.shop import Shop
@@ -30,135 +30,140 @@ def opening_products(shop: Shop, requests: DataFrame) -> DataFrame:
 
     Lines and existence are tracked only for the products that someone asks to delete.
     """
-    doomed = requests.where(asks("borrar_producto")).select("producto_id").distinct()
-    watched = doomed.join(shop["items_pedido"].groupBy("producto_id").count(), "producto_id", "left").select(
-        "producto_id", or_zero("count").alias("lines"), F.lit(1).alias("listed")
-    )
+    doomed = requests.where(asks("borrar_producto")).select("producto_id", F.lit(1).alias("listed"))
+    mentions = union_all([doomed, shop["items_pedido"].select("producto_id", F.lit(1).alias("line"))])
+    watched = mentions.groupBy("producto_id").agg(F.count("line").alias("lines"), F.max("listed").alias("listed"))
     links = requests.where(asks("transferir") & (F.col("cantidad") > 0)).select("producto_id", "destino_id")
     for end in links.columns:
         links = lookup(links, shop["productos"].select(F.col("producto_id").alias(end)), end, "left_semi")
-    products = with_stock_pool(shop["productos"].join(watched, "producto_id", "left"), "producto_id", links)
+    products = with_stock_pool(shop["productos"].join(watched.dropna(), "producto_id", "left"), "producto_id", links)
     product = F.struct(F.col("producto_id").alias("id"), "precio", "activo", "stock", "lines", "listed", "pool")
-    return checkpoint(products.select("producto_id", product.alias("product")))
+    return broadcast_if_small(products.select("producto_id", product.alias("product")))
 
 
 def decide_stock(
     shop: Shop, requests: DataFrame, order_steps: DataFrame, deletions: Deletions, products: DataFrame
 ) -> tuple[DataFrame, DataFrame]:
     """The new lines, transfers and product deletions with their ``outcome``, and all movements of stock."""
-    steps = _stock_requests(requests, order_steps, products)
-    valid = steps.where(F.col("refusal").isNull())
-    entries = [*_request_entries(valid), _stored_line_entries(shop, order_steps, deletions, products)]
+    releases = _releases(order_steps, deletions)
+    steps = _stock_requests(requests, order_steps, products, releases)
+    entries = [
+        *_request_entries(steps),
+        _new_line_entries(steps, releases),
+        _stored_line_entries(shop, releases, deletions, products),
+    ]
     legs = checkpoint(ledger.post(union_all(entries), "pool", _LEDGER_ORDER))
 
-    refusals = (
-        legs.where((F.col("part") == _REQUEST) & ~F.col("posted"))
-        .groupBy("turn")
-        .agg(F.bool_or((F.col("leg.book") == _LISTED) & (F.col("balance") < 1)).alias("unlisted"))
-    )
-    refused = F.col("unlisted").isNotNull()
-    outcome = first_reason(
-        APPLIED, not_found=F.col("unlisted"), restricted=refused & asks("borrar_producto"), no_stock=refused
+    def balance(book: int, name: str) -> Column:
+        return F.min(F.when(F.col("leg.book") == book, F.col("balance"))).alias(name)
+
+    checks = legs.where((F.col("part") == _REQUEST) & F.coalesce("leg.at_least", "leg.at_most").isNotNull())
+    met = checks.groupBy("turn").agg(balance(_STOCK, "stock"), balance(_LINES, "lines"), balance(_LISTED, "listed"))
+    refusal = _refusal(~is_true(F.col("listed") < 1), F.col("stock"), F.col("lines"))
+    decided = steps.join(met, "turn", "left").select(
+        *("turn", "tipo", "pedido_id", "order_gone_at", "producto_id", "cantidad", "importe", "product.precio"),
+        rules.outcome(refusal).alias("outcome"),
+        (F.col("stock") - F.col("cantidad")).alias("stock_after"),
     )
-    decided = steps.join(refusals, "turn", "left").withColumn("outcome", F.coalesce("refusal", outcome))
-    kept = ["turn", "tipo", "outcome", "pedido_id", "order_gone_at", "producto_id", "cantidad", "importe"]
     movements = legs.where(F.col("posted") & (F.col("leg.book") == _STOCK)).select("leg.account", "leg.change")
-    return checkpoint(decided.select(*kept, "product.precio")), movements.toDF("producto_id", "units")
+    return checkpoint(decided), movements.toDF("producto_id", "units")
 
 
-def decide_prices(requests: DataFrame, stock_steps: DataFrame, products: DataFrame) -> DataFrame:
+def decide_prices(requests: DataFrame, stock_steps: DataFrame, products: DataFrame, retired: DataFrame) -> DataFrame:
     """The price requests for existing products, and the new lines that take the price of their moment."""
-    retired = stock_steps.where(applied("borrar_producto")).select("producto_id", F.col("turn").alias("retired_at"))
-    prices = products.select("producto_id", "product.precio").join(retired, "producto_id", "left")
-    offers = lookup(requests.where(asks("precio")), prices, "producto_id", "inner").where(not_after("retired_at"))
+    offers = lookup(requests.where(asks("precio")), products, "producto_id", "inner").select("*", "product.precio")
+    offers = lookup(offers, retired, "producto_id").where(not_after("retired_at"))
     steps = union_all([offers, stock_steps.where(applied("agregar_item"))])
     offer = F.when(asks("precio"), F.col("importe"))
-    outcome = first_reason(
-        APPLIED, drop_too_large=drops_too_far(F.col("precio_anterior"), offer), bad_price=~is_true(offer > 0)
-    )
     followed = follow_prices(steps.select("turn", "tipo", "producto_id", "importe", "precio"), offer, ["turn"])
-    return checkpoint(followed.withColumn("outcome", outcome))
+    refusal = rules.price_refusal(F.lit(True), F.col("precio_anterior"))
+    return checkpoint(followed.withColumn("outcome", rules.outcome(refusal)))
+
+
+def _releases(order_steps: DataFrame, deletions: Deletions) -> DataFrame:
+    """When each order's lines give their units back, as ``released_at``, and whether they are ``deleted`` then."""
+    cancellations = order_steps.where(applied("cancelar")).select("pedido_id", "turn", F.lit(False))
+    releases = cancellations.union(deletions.orders.select("pedido_id", "order_gone_at", F.lit(True)))
+    return broadcast_if_small(releases.toDF("pedido_id", "released_at", "deleted"))
+
+
+def _refusal(listed: Column, stock: Column, lines: Column) -> Column:
+    """Why a request fails, given whether its products are still ``listed`` and their ``stock`` and ``lines``."""
+    found, order_found = F.col("product").isNotNull() & listed, F.col("order_found")
+    on_sale = found & F.col("product.activo")
+    return (
+        F.when(asks("agregar_item"), rules.addition_refusal(order_found, F.col("estado_anterior"), on_sale, stock))
+        .when(asks("insertar_item"), rules.insertion_refusal(order_found & found, F.when(found, stock)))
+        .when(asks("transferir"), rules.transfer_refusal(found & F.col("target").isNotNull(), stock))
+        .otherwise(rules.product_deletion_refusal(found, lines))
+    )
 
 
-def _stock_requests(requests: DataFrame, order_steps: DataFrame, products: DataFrame) -> DataFrame:
-    """New lines, transfers and product deletions, with a ``refusal`` if they fail whatever the stock is."""
+def _stock_requests(requests: DataFrame, order_steps: DataFrame, products: DataFrame, releases: DataFrame) -> DataFrame:
+    """New lines, transfers and product deletions. They are ``valid`` unless they fail whatever the ledger says."""
     asked = ["turn", "tipo", "producto_id", "cantidad"]
-    lines = order_steps.where(asks(*LINE_KINDS) | applied("cancelar")).select(
-        *asked, "pedido_id", "importe", "outcome", "order_gone_at", (-F.col("turn")).alias("backwards")
+    released = releases.select("pedido_id", F.lit(True).alias("released")).distinct()
+    lines = lookup(order_steps.where(asks(*LINE_KINDS)), released, "pedido_id").select(
+        *asked, "pedido_id", "importe", "order_found", "estado_anterior", "order_gone_at", "released"
     )
-    lines = look_back(lines, "pedido_id", ["backwards"], last={"cancelled_at": F.when(asks("cancelar"), F.col("turn"))})
     others = requests.where(asks(*PRODUCT_KINDS)).select(*asked, "destino_id")
     others = lookup(others, products.toDF("destino_id", "target"), "destino_id")
-    steps = lookup(union_all([lines.where(asks(*LINE_KINDS)), others]), products, "producto_id")
-    refusal = first_reason(
-        not_found=F.col("product").isNull() | (asks("transferir") & F.col("target").isNull()),
-        product_unavailable=asks("agregar_item") & ~is_true("product.activo"),
-        bad_quantity=~asks("borrar_producto") & ~is_true(F.col("cantidad") > 0),
-        bad_price=asks("insertar_item") & ~is_true(F.col("importe") >= 0),
-    )
-    return checkpoint(steps.withColumn("refusal", F.coalesce(F.nullif("outcome", F.lit(APPLIED)), refusal)))
-
-
-def _stock(product: Column, change: Column, at_least: Column | None = None) -> Column:
-    return ledger.leg(product["id"], product["stock"], change, book=_STOCK, at_least=at_least)
+    steps = lookup(union_all([lines, others]), products, "producto_id")
+    return checkpoint(steps.withColumn("valid", _refusal(F.lit(True), F.lit(None), F.lit(None)).isNull()))
 
 
-def _lines(product: Column, change: Column | int, at_most: int | None = None) -> Column:
-    return ledger.leg(product["id"], product["lines"], change, book=_LINES, at_most=at_most)
+def _leg(product: str, book: int, change: Column | int, **bounds: Column | int) -> Column:
+    opening = F.col(product)[("stock", "lines", "listed")[book]]
+    leg = ledger.leg(F.col(product)["id"], opening, change, book=book, **bounds)
+    return F.struct(f"{product}.pool", leg.alias("leg"))
 
 
-def _listed(product: Column, change: int = 0) -> Column:
-    return ledger.leg(product["id"], product["listed"], change, book=_LISTED, at_least=1)
+def _served_leg(change: Column | int, **bounds: int) -> Column:
+    leg = ledger.leg(F.col("turn"), F.when(F.col("released"), 0), change, book=_SERVED, **bounds)
+    return F.struct("product.pool", leg.alias("leg"))
 
 
-def _entries(rows: DataFrame, legs: list[Column], part: int = _REQUEST, at: Column | None = None) -> DataFrame:
-    """One ledger entry per row, at the row's own turn or ``at`` another, if any. Untracked legs are left out."""
-    turn = F.col("turn") if at is None else at
-    entries = rows.where(turn.isNotNull()).select(
-        "product.pool",
-        turn.alias("turn"),
+def _entries(rows: DataFrame, legs: list[Column], part: int = _REQUEST) -> DataFrame:
+    """One ledger entry per row. Untracked legs are left out."""
+    entries = rows.select(
+        F.col("turn" if part == _REQUEST else "released_at").alias("turn"),
         F.lit(part).cast("bigint").alias("part"),
         F.col("producto_id" if part == _STORED_LINES else "turn").alias("subject"),
-        F.explode(F.array(*legs)).alias("leg"),
+        F.inline(F.array(*legs)),
     )
     return entries.where(F.col("leg.opening").isNotNull())
 
 
-def _request_entries(valid: DataFrame) -> list[DataFrame]:
-    """The entries of the requests themselves, and those that later undo a new line if it was served."""
-    product, target, units, gone_at = F.col("product"), F.col("target"), F.col("cantidad"), F.col("order_gone_at")
-    returned_at = F.least("cancelled_at", gone_at)
-    serve = ledger.leg(F.col("turn"), F.when(returned_at.isNotNull(), 0), 1, book=_SERVED)
-    if_served = ledger.leg(F.col("turn"), 0, 0, book=_SERVED, at_least=1)
-    take = [_stock(product, -units, at_least=units), _listed(product)]
-    new_lines = valid.where(asks(*LINE_KINDS))
+def _request_entries(steps: DataFrame) -> list[DataFrame]:
+    """The entries of the requests themselves. Those of invalid ones change nothing, but still see the balances."""
+    steps, one, units = steps.dropna(subset="product"), F.col("valid").cast("int"), or_zero("cantidad")
+    listed = _leg("product", _LISTED, 0, at_least=1)
+    take = _leg("product", _STOCK, -one * units, at_least=units)
+    receive = _leg("target", _STOCK, one * units), _leg("target", _LISTED, 0, at_least=1)
+    retire = _leg("product", _LISTED, -one, at_least=1), _leg("product", _LINES, 0, at_most=0)
     return [
-        _entries(new_lines, [*take, _lines(product, 1), serve]),
-        _entries(new_lines, [if_served, _stock(product, units)], _NEW_LINE, at=returned_at),
-        _entries(new_lines, [if_served, _lines(product, -1)], _NEW_LINE, at=gone_at),
-        _entries(valid.where(asks("transferir")), [*take, _stock(target, units), _listed(target)]),
-        _entries(valid.where(asks("borrar_producto")), [_listed(product, -1), _lines(product, 0, at_most=0)]),
+        _entries(steps.where(asks(*LINE_KINDS)), [listed, take, _leg("product", _LINES, one), _served_leg(one)]),
+        _entries(steps.where(asks("transferir")), [listed, take, *receive]),
+        _entries(steps.where(asks("borrar_producto")), [*retire]),
     ]
 
 
-def _stored_line_entries(shop: Shop, order_steps: DataFrame, deletions: Deletions, products: DataFrame) -> DataFrame:
+def _new_line_entries(steps: DataFrame, releases: DataFrame) -> DataFrame:
+    """What a new line gives back at each later release of its order, if it was served."""
+    lines = lookup(steps.where(asks(*LINE_KINDS) & F.col("valid")), releases, "pedido_id", "inner")
+    undo = _leg("product", _STOCK, F.col("cantidad")), _leg("product", _LINES, -F.col("deleted").cast("int"))
+    return _entries(lines.where("released_at > turn"), [_served_leg(0, at_least=1), *undo], _NEW_LINE)
+
+
+def _stored_line_entries(shop: Shop, releases: DataFrame, deletions: Deletions, products: DataFrame) -> DataFrame:
     """What stored lines give back, and when they stop referring to their product, summed per turn and product."""
-    cancellations = order_steps.where(applied("cancelar")).select("pedido_id", "turn")
-    fates = union_all([cancellations, deletions.orders]).groupBy("pedido_id")
-    fates = fates.agg(F.min("turn").alias("cancelled_at"), F.min("order_gone_at").alias("order_gone_at"))
-    removals = deletions.lines.select("item_id", F.col("turn").alias("removed_at"))
-    lines = lookup(shop["items_pedido"], broadcast_if_small(fates), "pedido_id").join(removals, "item_id", "left")
-    gone_at = F.least("removed_at", "order_gone_at")
-    returned_at = F.least("cancelled_at", gone_at)
-    effects = F.array(
-        F.struct(returned_at.alias("turn"), F.col("cantidad").alias("units"), F.lit(0).alias("lines")),
-        F.struct(gone_at.alias("turn"), F.lit(0).alias("units"), F.lit(-1).alias("lines")),
-    )
+    removals = deletions.lines.withColumns({"released_at": F.col("turn"), "deleted": F.lit(True)})
+    released = lookup(shop["items_pedido"], releases, "pedido_id", "inner")
+    released = released.join(deletions.lines.select("item_id", F.col("turn").alias("removed_at")), "item_id", "left")
     summed = (
-        lines.where(returned_at.isNotNull())
-        .select("producto_id", F.inline(effects))
-        .groupBy("turn", "producto_id")
-        .agg(F.sum("units").alias("units"), F.sum("lines").alias("lines"))
+        union_all([released.where(~is_true(F.col("removed_at") < F.col("released_at"))), removals])
+        .groupBy("released_at", "producto_id")
+        .agg(F.sum("cantidad").alias("units"), F.count_if("deleted").alias("lines"))
     )
-    legs = [_stock(F.col("product"), F.col("units")), _lines(F.col("product"), F.col("lines"))]
+    legs = [_leg("product", _STOCK, F.col("units")), _leg("product", _LINES, -F.col("lines"))]
     return _entries(lookup(summed, products, "producto_id", "inner"), legs, _STORED_LINES)

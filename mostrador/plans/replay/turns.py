@@ -6,8 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from mostrador.functions.logic import is_true
-
-APPLIED = "applied"
+from mostrador.plans.requests.rules import APPLIED
 
 STATE_KINDS = ("estado", "editar_pedido", "cancelar")
 LINE_KINDS = ("agregar_item", "insertar_item")

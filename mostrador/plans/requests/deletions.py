@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.functions.logic import first_reason, zero_filled
+from mostrador.functions.logic import zero_filled
 from mostrador.operators.dml import delete_cascading
 from mostrador.operators.joins import broadcast_if_small, flag_known, lookup, union_all
 from mostrador.operators.validation import IntegrityError, count_violations, require_none
 from mostrador.plans.common import with_line_totals
+from mostrador.plans.requests import rules
 from mostrador.session import checkpoint
 from mostrador.sources import feed
 from mostrador.sources.shop import Revision, Shop
@@ -66,7 +67,7 @@ def delete_products_restricted(spark: SparkSession, data_dir: str, out_dir: str
     requests = feed.pending(shop, "borrar_producto")
     targets = _targets(requests, shop["productos"], "producto_id")
     blocking = _count_children(shop["items_pedido"], targets.where("known"), "producto_id", "blocking_lines")
-    outcome = first_reason(DELETED, not_found=~F.col("known"), restricted=F.col("blocking_lines") > 0)
+    outcome = rules.outcome(rules.product_deletion_refusal(F.col("known"), F.col("blocking_lines")), DELETED)
     verdicts = checkpoint(targets.join(blocking, "producto_id", "left").withColumn("outcome", outcome))
     deleted = broadcast_if_small(verdicts.where(F.col("outcome") == DELETED).select("producto_id"))
     with shop.revise(out_dir) as revision:

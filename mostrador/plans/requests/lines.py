@@ -2,37 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.domain import PENDING, PROCESSING
 from mostrador.functions.logic import first_reason, is_true, or_zero
 from mostrador.functions.money import AMOUNT, line_amount
-from mostrador.operators.dml import add_stock, last_per_key, update_from
-from mostrador.operators.ids import with_new_ids
+from mostrador.operators.dml import add_stock, update_from
+from mostrador.operators.ids import last_used_id, with_new_ids
 from mostrador.operators.joins import broadcast_if_small, flag_known, lookup, union_all
 from mostrador.operators.ledger import allocate_stock
+from mostrador.operators.ranking import number_rows
 from mostrador.operators.sequences import look_back
 from mostrador.operators.validation import require_none
 from mostrador.plans import audit
-from mostrador.plans.common import with_line_totals
+from mostrador.plans.common import line_totals
+from mostrador.plans.requests import rules
 from mostrador.session import checkpoint
 from mostrador.sources import feed
 from mostrador.sources.feed import ISSUE_ORDER
 from mostrador.sources.shop import Shop
 
 
-def closed(state: Column) -> Column:
-    """Whether an order in this state takes no more lines. One without a state still does."""
-    return is_true(~state.isin(PENDING, PROCESSING))
-
-
-def malformed_line() -> Column:
-    """Whether a line to insert lacks an id, a positive quantity or a price of at least 0."""
-    complete = F.col("pedido_id").isNotNull() & F.col("producto_id").isNotNull()
-    return ~is_true(complete & (F.col("cantidad") > 0) & (F.col("importe") >= 0))
-
-
 def with_references(requests: DataFrame, shop: Shop) -> DataFrame:
     """Add the product's ``stock``, and ``orphan``: whether the order or the product is unknown."""
     products = shop["productos"].select("producto_id", "stock", F.lit(True).alias("product_known"))
@@ -41,11 +31,11 @@ def with_references(requests: DataFrame, shop: Shop) -> DataFrame:
     return found.select(*requests.columns, "stock", orphan.alias("orphan"))
 
 
-def summed_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """``ingresos``, the sum of ``lines``, for each distinct order of ``orders``; other lines are not shuffled."""
-    ids = orders.select("pedido_id").distinct()
-    their_lines = lookup(lines, broadcast_if_small(ids), "pedido_id", "left_semi")
-    return with_line_totals(ids, their_lines).select("pedido_id", "ingresos")
+def with_line_sum(rows: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add ``ingresos``, the sum of the order's ``lines``. Only the lines of ``orders`` are shuffled and counted."""
+    their_lines = lookup(lines, broadcast_if_small(orders.select("pedido_id").distinct()), "pedido_id", "left_semi")
+    sums = line_totals(their_lines, "pedido_id").select("pedido_id", "ingresos")
+    return lookup(rows, sums, "pedido_id").withColumn("ingresos", or_zero("ingresos"))
 
 
 def add_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -59,26 +49,24 @@ def add_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = No
     stored = orders.select("pedido_id", F.col("estado").alias("stored_state"), F.col("total").alias("stored_total"))
     on_sale = products.where("activo").select("producto_id", F.col("precio").alias("precio_unitario"), "stock")
     requests = lookup(lookup(feed.pending(shop, "agregar_item"), stored, "pedido_id"), on_sale, "producto_id")
-    refusal = first_reason(
-        order_not_found=F.col("stored_total").isNull(),
-        order_closed=closed(F.col("stored_state")),
-        product_unavailable=F.col("precio_unitario").isNull(),
-        bad_quantity=~is_true(F.col("cantidad") > 0),
+    refusal = rules.addition_refusal(
+        F.col("stored_total").isNotNull(), F.col("stored_state"), F.col("precio_unitario").isNotNull()
     )
-    outcome = F.coalesce(refusal, first_reason("accepted", no_stock=~F.col("served")))
-    decided = checkpoint(allocate_stock(requests, refusal.isNull(), ISSUE_ORDER).withColumn("outcome", outcome))
-    accepted = decided.where("served").withColumn("subtotal", line_amount("cantidad", "precio_unitario"))
+    judged = checkpoint(requests.withColumn("outcome", refusal))
+    allocated = allocate_stock(judged.where("outcome IS NULL"), F.lit(True), ISSUE_ORDER)
+    allocated = checkpoint(allocated.withColumn("outcome", first_reason("accepted", no_stock=~F.col("served"))))
+    decided = union_all([allocated, judged.where("outcome IS NOT NULL")])
+    accepted = allocated.where("served").withColumn("subtotal", line_amount("cantidad", "precio_unitario"))
 
     with shop.revise(out_dir) as revision:
         feed.record(revision, decided, "accepted")
         revision.replace("productos", add_stock(products, accepted, -F.col("cantidad")))
-        lines = with_new_ids(_with_running_totals(accepted, shop["items_pedido"]), shop, "items_pedido", ISSUE_ORDER)
-        revision.append("items_pedido", lines)
-        totals = lines.select("pedido_id", "item_id", F.col("total_nuevo").alias("total"))
-        final = last_per_key(totals, ["pedido_id"], "item_id").drop("item_id")
-        revision.replace("pedidos", update_from(orders, final, "pedido_id"))
+        lines = number_rows(_with_running_totals(accepted, shop["items_pedido"]), ISSUE_ORDER, "turn")
+        revision.append("items_pedido", lines.withColumn("item_id", F.col("turn") + last_used_id(shop, "items_pedido")))
         audit.log_changes(revision, lines)
-    refused = decided.where("NOT served").select("solicitud_id", "pedido_id", "producto_id", "outcome")
+        final = lines.groupBy("pedido_id").agg(F.max_by("total_nuevo", "turn").alias("total"))
+        revision.replace("pedidos", update_from(orders, final, "pedido_id"))
+    refused = decided.where("outcome != 'accepted'").select("solicitud_id", "pedido_id", "producto_id", "outcome")
     return union_all([refused, lines]).select(
         *refused.columns,
         "precio_unitario",
@@ -90,7 +78,7 @@ def add_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def _with_running_totals(new_lines: DataFrame, stored_lines: DataFrame) -> DataFrame:
     """Add the audit columns: the order's state and total before and after each new line."""
-    based = lookup(new_lines, summed_lines(new_lines, stored_lines), "pedido_id")
+    based = with_line_sum(new_lines, stored_lines, new_lines)
     traced = look_back(based, "pedido_id", ISSUE_ORDER, total={"added_before": F.col("subtotal")})
     return traced.withColumns(
         {
@@ -112,13 +100,9 @@ def insert_items_checked(
     """
     shop = Shop(spark, data_dir)
     requests = with_references(feed.pending(shop, "insertar_item"), shop)
-    outcome = first_reason(
-        inserted=F.col("served"),
-        no_stock=F.col("stock_left") < F.col("cantidad"),
-        bad_value=malformed_line(),
-        unknown_reference=F.col("orphan"),
-    )
-    allocated = allocate_stock(requests, ~malformed_line() & ~F.col("orphan"), ISSUE_ORDER)
+    found = ~F.col("orphan")
+    outcome = first_reason(rules.insertion_refusal(found, F.col("stock_left")), inserted=F.col("served"))
+    allocated = allocate_stock(requests, rules.insertion_refusal(found).isNull(), ISSUE_ORDER)
     decided = checkpoint(allocated.withColumn("outcome", outcome))
     if strict:
         require_none(decided.where("NOT served").select("solicitud_id", "outcome"), "The batch has refused lines")
@@ -139,7 +123,7 @@ def bulk_load_items(spark: SparkSession, data_dir: str, out_dir: str | None = No
     with shop.revise(out_dir) as revision:
         revision.replace("items_pedido", shop["items_pedido"])
         requests = feed.pending(shop, "insertar_item")
-        decided = checkpoint(requests.withColumn("outcome", first_reason("loaded", bad_value=malformed_line())))
+        decided = checkpoint(requests.withColumn("outcome", first_reason("loaded", bad_value=rules.malformed_line())))
         feed.record(revision, decided, "loaded")
         loaded = with_references(decided.where("outcome = 'loaded'"), shop)
         lines = with_new_ids(loaded, shop, "items_pedido", ISSUE_ORDER).select(
@@ -172,7 +156,7 @@ def remove_order_items(spark: SparkSession, data_dir: str, out_dir: str | None =
         revision.replace("items_pedido", remaining)
         feed.record(revision, decided, "removed")
         revision.replace("productos", add_stock(shop["productos"], removed, F.col("cantidad")))
-        totals = checkpoint(summed_lines(removed, remaining).withColumnRenamed("ingresos", "total"))
+        totals = with_line_sum(removed.select("pedido_id").distinct(), remaining, removed).toDF("pedido_id", "total")
         revision.replace("pedidos", update_from(shop["pedidos"], totals, "pedido_id"))
     stocks = revision["productos"].select("producto_id", F.col("stock").alias("stock_after"))
     new_totals = revision["pedidos"].select("pedido_id", F.col("total").alias("total_after"))

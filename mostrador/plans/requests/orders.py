@@ -6,31 +6,28 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.domain import CANCELLED, DELIVERED
-from mostrador.functions.logic import first_reason, is_true, zero_filled
+from mostrador.functions.logic import first_reason, zero_filled
 from mostrador.operators.dml import add_stock, last_per_key, update_from
 from mostrador.operators.joins import broadcast_if_small, lookup
 from mostrador.operators.sequences import look_back
 from mostrador.operators.views import editable_rows
 from mostrador.plans import audit
 from mostrador.plans.common import unknown_state, with_customer
+from mostrador.plans.requests import rules
+from mostrador.plans.requests.rules import APPLIED
 from mostrador.session import checkpoint
 from mostrador.sources import feed
 from mostrador.sources.feed import ISSUE_ORDER
 from mostrador.sources.shop import Shop
 
-APPLIED = "applied"
-
 
 def _with_stored_order(requests: DataFrame, orders: DataFrame) -> DataFrame:
     """Add ``stored``, the order's state and total; it is null if the order is unknown."""
     return lookup(requests, orders.select("pedido_id", F.struct("estado", "total").alias("stored")), "pedido_id")
 
 
-def _edit_refusal() -> Column:
-    """Why an edit is invalid whatever happened before it, or null."""
-    return first_reason(
-        not_found=F.col("stored").isNull(), bad_total=~is_true(F.col("importe") >= 0), bad_state=unknown_state()
-    )
+def _edit_refusal(state: Column | None = None) -> Column:
+    return rules.edit_refusal(F.col("stored").isNotNull(), state)
 
 
 def _latest(requests: DataFrame, *values: Column | str) -> DataFrame:
@@ -58,7 +55,7 @@ def change_order_states(spark: SparkSession, data_dir: str, out_dir: str | None
         .when(F.col("last_valid").isNotNull(), F.col("last_valid.estado"))
         .otherwise(F.col("stored.estado"))
     )
-    outcome = first_reason(APPLIED, not_found=~found, order_cancelled=state == CANCELLED, bad_state=unknown_state())
+    outcome = rules.outcome(rules.state_refusal(found, state))
     traced = look_back(requests, "pedido_id", ISSUE_ORDER, last=earlier)
     decided = checkpoint(traced.withColumns({"outcome": outcome, "estado_anterior": F.when(found, state)}))
 
@@ -85,10 +82,9 @@ def trace_edits(edits: DataFrame) -> DataFrame:
 
     turning_point = F.coalesce("last_unblockable", "stored")
     before = F.when(turning_point["estado"] == CANCELLED, turning_point).otherwise(F.coalesce("last_valid", "stored"))
-    blocked = audit.reactivates(F.col("before.estado"), F.col("estado"))
     return (
         traced.withColumn("before", F.when(F.col("stored").isNotNull(), before))
-        .withColumn("outcome", F.coalesce(_edit_refusal(), first_reason(APPLIED, order_cancelled=blocked)))
+        .withColumn("outcome", rules.outcome(_edit_refusal(F.col("before.estado"))))
         .withColumn("after", F.when(F.col("outcome") == APPLIED, new).otherwise(F.col("before")))
         .select(
             *edits.columns,
@@ -163,12 +159,9 @@ def cancel_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
     requests = feed.pending(shop, "cancelar")
     firsts = requests.groupBy("pedido_id").agg(F.min_by("solicitud_id", F.struct(*ISSUE_ORDER)).alias("first_request"))
     targets = firsts.join(orders.select("pedido_id", F.col("estado").alias("stored_state")), "pedido_id")
-    outcome = first_reason(
-        "cancelled",
-        not_found=F.col("first_request").isNull(),
-        delivered=F.col("stored_state") == DELIVERED,
-        already_cancelled=(F.col("stored_state") == CANCELLED) | (F.col("solicitud_id") != F.col("first_request")),
-    )
+    stored, is_first = F.col("stored_state"), F.col("solicitud_id") == F.col("first_request")
+    state = F.when(is_first | (stored == DELIVERED), stored).otherwise(CANCELLED)
+    outcome = rules.outcome(rules.cancellation_refusal(F.col("first_request").isNotNull(), state), "cancelled")
     decided = checkpoint(lookup(requests, targets, "pedido_id").withColumn("outcome", outcome))
     cancelled = decided.where("outcome = 'cancelled'").select("pedido_id", "solicitud_id")
     lines = lookup(shop["items_pedido"], broadcast_if_small(cancelled), "pedido_id", "inner")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.functions.logic import first_reason, is_true
+from mostrador.functions.logic import first_reason
 from mostrador.operators import ledger
 from mostrador.operators.components import connected_components
 from mostrador.operators.dml import add_stock, update_from
 from mostrador.operators.joins import lookup, union_all
-from mostrador.operators.price_guard import drops_too_far, follow_prices
+from mostrador.operators.price_guard import follow_prices
+from mostrador.plans.requests import rules
 from mostrador.session import checkpoint
 from mostrador.sources import feed
 from mostrador.sources.feed import ISSUE_ORDER
@@ -26,12 +27,7 @@ def guard_price_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     products = shop["productos"]
     requests = lookup(feed.pending(shop, "precio"), products.select("producto_id", "precio"), "producto_id")
     offer, known = F.col("importe"), F.col("precio").isNotNull()
-    outcome = first_reason(
-        "applied",
-        not_found=~known,
-        drop_too_large=drops_too_far(F.col("precio_anterior"), offer),
-        bad_price=~is_true(offer > 0),
-    )
+    outcome = rules.outcome(rules.price_refusal(known, F.col("precio_anterior")))
     followed = union_all([follow_prices(requests.where(known), offer, ISSUE_ORDER), requests.where(~known)])
     decided = checkpoint(followed.withColumn("outcome", outcome))
     final = (
@@ -55,7 +51,8 @@ def transfer_stock(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Move stock between products in request order, each transfer whole or not at all.
 
     Units received can be sent on, so transfers depend on each other, but only within a pool of products that
-    are linked by transfers. Pools are settled independently. Null stock refuses nothing and links nothing.
+    are linked by transfers in doubt. Pools are settled independently. A source whose stock is null, or covers all
+    that is asked of it, refuses nothing and so links nothing.
     """
     shop = Shop(spark, data_dir)
     products, requests = shop["productos"], feed.pending(shop, "transferir")
@@ -63,20 +60,18 @@ def transfer_stock(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     found = lookup(requests, stocks.toDF("producto_id", "source"), "producto_id")
     found = lookup(found, stocks.toDF("destino_id", "target"), "destino_id")
     units, source, target = F.col("cantidad"), F.col("source.stock"), F.col("target.stock")
-    refusal = first_reason(
-        not_found=F.col("source").isNull() | F.col("target").isNull(), bad_quantity=~is_true(units > 0)
-    )
+    refusal = rules.transfer_refusal(F.col("source").isNotNull() & F.col("target").isNotNull())
     judged = checkpoint(found.withColumn("outcome", refusal))
     valid = judged.where(F.col("outcome").isNull())
 
     both_sides = F.array(
         ledger.leg(F.col("producto_id"), source, -units, at_least=units), ledger.leg(F.col("destino_id"), target, units)
     )
-    counted_side = F.when(source.isNotNull(), F.col("producto_id")).otherwise(F.col("destino_id"))
-    links = valid.where(source.isNotNull() & target.isNotNull()).select("producto_id", "destino_id")
-    pooled = with_stock_pool(valid.withColumn("counted_side", counted_side), "counted_side", links)
-    legs = pooled.select(*requests.columns, "pool", F.explode(both_sides).alias("leg"))
-    posted = checkpoint(ledger.post(legs, "pool", ISSUE_ORDER))
+    short = valid.groupBy("producto_id").agg((F.sum(units) > F.max(source)).alias("short")).where("short")
+    links = lookup(valid.where(target.isNotNull()), short, "producto_id", "left_semi")
+    legs = valid.select(*requests.columns, F.explode(both_sides).alias("leg")).select("*", "leg.account")
+    pooled = with_stock_pool(legs, "account", links.select("producto_id", "destino_id"))
+    posted = checkpoint(ledger.post(pooled, "pool", ISSUE_ORDER))
 
     change = F.col("leg.change")
     net_change = F.when(F.col("producto_id") != F.col("destino_id"), change).otherwise(0)

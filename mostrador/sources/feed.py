@@ -41,11 +41,14 @@ def of_kind(feed: DataFrame, *kinds: str) -> DataFrame:
 
 
 def pending(shop: Shop, *kinds: str) -> DataFrame:
-    """The requests of these kinds that the shop's tables do not reflect yet, once each however often delivered."""
-    requests = of_kind(shop["solicitudes"], *kinds).distinct()
+    """The requests of these kinds that the shop's tables do not reflect yet, once each however often delivered.
+
+    Without ``kinds``, all requests are taken, also those of a kind that no job knows.
+    """
+    requests = (of_kind(shop["solicitudes"], *kinds) if kinds else shop["solicitudes"]).distinct()
     if "solicitudes_atendidas" not in shop:
         return requests
-    handled = shop["solicitudes_atendidas"].where(F.col("tipo").isin(*kinds))
+    handled = shop["solicitudes_atendidas"].where(F.col("tipo").isin(*kinds) if kinds else "true")
     return requests.join(handled, "solicitud_id", "left_anti")
 
 

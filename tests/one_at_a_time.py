@@ -221,22 +221,28 @@ def transfer_stock(tables):
 
 
 class Replay:
-    """All kinds of request against one shop. Each method handles its kind and tells whether it applied."""
+    """All kinds of request against one shop. Each method handles its kind and tells why it refused, if it did."""
 
     def __init__(self, tables):
         self.tables, self.log = tables, []
         self.customers, self.orders, self.products = map(tables.by_id, ("clientes", "pedidos", "productos"))
-        self.stored_lines = tables.by_id("items_pedido")
-        self.lines_of, self.references, self.returned = defaultdict(dict), Counter(), set()
+        self.stored_lines, self.documents = tables.by_id("items_pedido"), set(tables.by_id("catalogo"))
+        self.lines_of, self.references = defaultdict(dict), Counter()
         self.erased, self.retired = set(), set()
         for item_id, line in self.stored_lines.items():
             self._attach(item_id, line)
 
-    def run(self, kinds):
-        return {
-            request["solicitud_id"]: bool(getattr(self, request["tipo"])(request))
-            for request in in_order(self.tables, *kinds)
-        }
+    def run(self):
+        for request in in_order(self.tables, *{row["tipo"] for row in self.tables["solicitudes"]}):
+            reason = getattr(self, request["tipo"], lambda _: "unknown_kind")(request)
+            sold = not reason and request["tipo"] in ("agregar_item", "insertar_item")
+            yield dict(
+                pick(request, "solicitud_id", "tipo"),
+                reason=reason,
+                applied=not reason,
+                stock_after=self.products[request["producto_id"]]["stock"] if sold else None,
+                total_after=self.orders[request["pedido_id"]]["total"] if sold else None,
+            )
 
     def final_tables(self):
         return dict(
@@ -255,13 +261,11 @@ class Replay:
         self.lines_of[line["pedido_id"]][key] = line
         self.references[line["producto_id"]] += 1
 
-    def _give_back(self, key, line):
-        if key not in self.returned:
-            self.returned.add(key)
-            move(self.products.get(line["producto_id"]), line["cantidad"])
+    def _give_back(self, line):
+        move(self.products.get(line["producto_id"]), line["cantidad"])
 
     def _detach(self, key, line):
-        self._give_back(key, line)
+        self._give_back(line)
         del self.lines_of[line["pedido_id"]][key]
         self.references[line["producto_id"]] -= 1
 
@@ -269,72 +273,113 @@ class Replay:
         if order_id in self.orders:
             total = sum(line["subtotal"] for line in self.lines_of[order_id].values())
             set_order(self.orders[order_id], request, self.log, total=total)
-        return True
 
     def _sell(self, request, product, price):
-        if positive(request["cantidad"]) and not lacks(product, request["cantidad"]):
-            move(product, -request["cantidad"])
-            self._attach(("new", request["solicitud_id"]), new_line(request, price))
-            return self._retotal(request["pedido_id"], request)
+        move(product, -request["cantidad"])
+        self._attach(("new", request["solicitud_id"]), new_line(request, price))
 
     def estado(self, request):
         order = self.orders.get(request["pedido_id"])
-        found = order and order["cliente_id"] in self.customers
-        if found and order["estado"] != "cancelado" and request["estado"] in STATES:
-            set_order(order, request, self.log, estado=request["estado"])
-            return True
+        if not order or order["cliente_id"] not in self.customers:
+            return "not_found"
+        if order["estado"] == "cancelado":
+            return "order_cancelled"
+        if request["estado"] not in STATES:
+            return "bad_state"
+        set_order(order, request, self.log, estado=request["estado"])
 
     def editar_pedido(self, request):
-        return request["pedido_id"] in self.orders and edit(self.orders[request["pedido_id"]], request, self.log)
+        if request["pedido_id"] not in self.orders:
+            return "not_found"
+        if not not_negative(request["importe"]):
+            return "bad_total"
+        if request["estado"] not in STATES:
+            return "bad_state"
+        if not edit(self.orders[request["pedido_id"]], request, self.log):
+            return "order_cancelled"
 
     def cancelar(self, request):
         order = self.orders.get(request["pedido_id"])
-        if order and order["estado"] not in ("entregado", "cancelado"):
-            for key, line in self.lines_of[order["pedido_id"]].items():
-                self._give_back(key, line)
-            set_order(order, request, self.log, estado="cancelado")
-            return True
+        if not order:
+            return "not_found"
+        if order["estado"] in ("entregado", "cancelado"):
+            return "delivered" if order["estado"] == "entregado" else "already_cancelled"
+        for line in self.lines_of[order["pedido_id"]].values():
+            self._give_back(line)
+        set_order(order, request, self.log, estado="cancelado")
 
     def agregar_item(self, request):
         order, product = self.orders.get(request["pedido_id"]), self.products.get(request["producto_id"])
-        return order and order["estado"] in OPEN and product and product["activo"] and self._sell(
-            request, product, product["precio"]
-        )
+        if not order:
+            return "order_not_found"
+        if order["estado"] not in OPEN:
+            return "order_closed"
+        if not product or not product["activo"]:
+            return "product_unavailable"
+        if not positive(request["cantidad"]):
+            return "bad_quantity"
+        if lacks(product, request["cantidad"]):
+            return "no_stock"
+        self._sell(request, product, product["precio"])
+        self._retotal(request["pedido_id"], request)
 
     def insertar_item(self, request):
-        product, price = self.products.get(request["producto_id"]), request["importe"]
-        return request["pedido_id"] in self.orders and product and not_negative(price) and self._sell(
-            request, product, price
-        )
+        product, units, price = self.products.get(request["producto_id"]), request["cantidad"], request["importe"]
+        if product and units is not None and lacks(product, units):
+            return "no_stock"
+        if None in (request["pedido_id"], request["producto_id"]) or not positive(units) or not not_negative(price):
+            return "bad_value"
+        if not product or request["pedido_id"] not in self.orders:
+            return "unknown_reference"
+        self._sell(request, product, price)
 
     def quitar_item(self, request):
         line = self.stored_lines.get(request["item_id"])
-        if line and line["item_id"] in self.lines_of[line["pedido_id"]]:
-            self._detach(line["item_id"], line)
-            return self._retotal(line["pedido_id"], request)
+        if not line or line["item_id"] not in self.lines_of[line["pedido_id"]]:
+            return "not_found"
+        self._detach(line["item_id"], line)
+        self._retotal(line["pedido_id"], request)
 
     def borrar_pedido(self, request):
-        if self.orders.pop(request["pedido_id"], None):
-            for key, line in list(self.lines_of[request["pedido_id"]].items()):
-                self._detach(key, line)
-            return True
+        if not self.orders.pop(request["pedido_id"], None):
+            return "not_found"
+        for key, line in list(self.lines_of[request["pedido_id"]].items()):
+            self._detach(key, line)
 
     def borrar_cliente(self, request):
-        if self.customers.pop(request["cliente_id"], None):
-            self.erased.add(request["cliente_id"])
-            for order in [order for order in self.orders.values() if order["cliente_id"] == request["cliente_id"]]:
-                self.borrar_pedido(order)
-            return True
+        if not self.customers.pop(request["cliente_id"], None):
+            return "not_found"
+        self.erased.add(request["cliente_id"])
+        for order in [order for order in self.orders.values() if order["cliente_id"] == request["cliente_id"]]:
+            self.borrar_pedido(order)
 
     def borrar_producto(self, request):
-        if not self.references[request["producto_id"]] and self.products.pop(request["producto_id"], None):
-            self.retired.add(request["producto_id"])
-            return True
+        if request["producto_id"] not in self.products:
+            return "not_found"
+        if self.references[request["producto_id"]]:
+            return "restricted"
+        self.retired.add(self.products.pop(request["producto_id"])["producto_id"])
 
     def precio(self, request):
         product = self.products.get(request["producto_id"])
-        return product and reprice(product, request["importe"]) == "applied"
+        outcome = reprice(product, request["importe"]) if product else "not_found"
+        return None if outcome == "applied" else outcome
 
     def transferir(self, request):
         source, target = self.products.get(request["producto_id"]), self.products.get(request["destino_id"])
-        return transfer(source, target, request["cantidad"]) == "moved"
+        outcome = transfer(source, target, request["cantidad"])
+        return None if outcome == "moved" else outcome
+
+    def doc_insertar(self, request):
+        if request["producto_id"] is None:
+            return "no_id"
+        if request["producto_id"] in self.documents:
+            return "already_exists"
+        self.documents.add(request["producto_id"])
+
+    def doc_actualizar(self, request):
+        if request["producto_id"] not in self.documents:
+            return "no_id" if request["producto_id"] is None else "not_found"
+
+    def doc_borrar(self, request):
+        return self.doc_actualizar(request) or self.documents.remove(request["producto_id"])

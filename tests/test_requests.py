@@ -1,17 +1,21 @@
 """The request jobs against a loop that handles one request at a time: reports, written tables and reruns."""
 
 from collections import Counter
+from datetime import datetime
+from decimal import Decimal
 
 import pytest
 
 from mostrador import Shop
 from mostrador.operators.validation import IntegrityError
+from mostrador.plans.catalog.changes import catalog_apply_changes
 from mostrador.plans.replay.job import replay_request_log
-from mostrador.plans.replay.turns import SHOP_KINDS
 from mostrador.plans.reports.orders import order_summaries, simple_orders
 from mostrador.plans.requests import deletions, lines, orders, products
+from mostrador.session import ROWS_PER_TASK
+from mostrador.sources.feed import REQUEST_FIELDS
 from tests import one_at_a_time
-from tests.helpers import Tables, assert_same_rows, column, records, stored
+from tests.helpers import Tables, assert_same_rows, column, records, settings, stored
 
 GENERATED_IDS = ("item_id", "log_id")
 SEQUENTIAL_JOBS = {
@@ -52,15 +56,54 @@ def test_splitting_hot_keys_changes_no_decision(spark, odd_dir, small_tasks, job
     assert_same_rows(records(job(spark, odd_dir)), getattr(one_at_a_time, job.__name__)(Tables(odd_dir)))
 
 
-def test_replay_equals_handling_all_kinds_one_at_a_time(spark, shop_dir, out_dir):
-    model = one_at_a_time.Replay(Tables(shop_dir))
-    expected = model.run(SHOP_KINDS)
-    report = sorted(records(replay_request_log(spark, shop_dir, out_dir)), key=lambda row: row["turn"])
-    assert [(row["solicitud_id"], row["outcome"] == "applied") for row in report] == list(expected.items())
-    assert {row["tipo"] for row in report if row["outcome"] == "applied"} == set(SHOP_KINDS)
+def assert_replayed_like_the_model(spark, data_dir, out_dir):
+    model = one_at_a_time.Replay(Tables(data_dir))
+    expected = list(model.run())
+    assert_same_rows(records(replay_request_log(spark, data_dir, out_dir)), expected, ignore=["reason"])
+    set_aside = {row["solicitud_id"]: row["outcome"] for row in stored(spark, out_dir, "solicitudes_rechazadas")}
+    assert set_aside == {row["solicitud_id"]: row["reason"] for row in expected if row["reason"]}
+    assert {row["tipo"] for row in expected if row["applied"]} == set(REQUEST_FIELDS)
     assert_published(spark, out_dir, model.final_tables())
 
 
+def test_replay_equals_handling_all_kinds_one_at_a_time(spark, shop_dir, out_dir, tmp_path):
+    assert_replayed_like_the_model(spark, shop_dir, out_dir)
+    catalog_apply_changes(spark, shop_dir, str(tmp_path / "alone"))
+    assert_same_rows(stored(spark, out_dir, "catalogo"), stored(spark, str(tmp_path / "alone"), "catalogo"))
+    assert replay_request_log(spark, out_dir, out_dir).isEmpty()
+
+
+def test_splitting_hot_keys_changes_no_decision_of_the_replay(spark, odd_dir, out_dir, small_tasks):
+    with settings(spark, {ROWS_PER_TASK: "200"}):
+        assert_replayed_like_the_model(spark, odd_dir, out_dir)
+
+
+def test_kinds_of_request_affect_each_other_as_stated(spark, make_shop, out_dir):
+    line = dict(pedido_id=1, producto_id=1, cantidad=1, importe=Decimal(1))
+    asked = [
+        dict(line, tipo="insertar_item"),
+        dict(line, tipo="agregar_item"),
+        dict(line, tipo="insertar_item", pedido_id=9, cantidad=50),
+        dict(tipo="cancelar", pedido_id=1),
+        dict(tipo="estado", pedido_id=1, estado="perdido"),
+        dict(tipo="borrar_cliente", cliente_id=1),
+        dict(tipo="regalar"),
+    ]
+    folder = make_shop(
+        clientes=[dict(cliente_id=1)],
+        productos=[dict(producto_id=1, precio=Decimal(5), stock=10, activo=True)],
+        pedidos=[dict(pedido_id=1, cliente_id=1, total=Decimal(7), estado="pendiente")],
+        items_pedido=[dict(line, item_id=1, cantidad=3, subtotal=Decimal(30))],
+        solicitudes=[dict(row, solicitud_id=turn, emitida_en=datetime(2026, 1, 1)) for turn, row in enumerate(asked)],
+    )
+    report = [row[2:] for row in sorted(replay_request_log(spark, folder, out_dir).collect())]
+    assert report == [(True, 9, 7), (True, 8, 36), *((applied, None, None) for applied in (0, 1, 0, 1, 0))]
+    set_aside = {row["solicitud_id"]: row["outcome"] for row in stored(spark, out_dir, "solicitudes_rechazadas")}
+    assert set_aside == {2: "no_stock", 4: "order_cancelled", 6: "unknown_kind"}
+    # The order's five units come back when it is cancelled, and again when it is deleted.
+    assert column(Shop(spark, out_dir)["productos"], "stock") == [18]
+
+
 def test_strict_insert_fails_the_whole_batch(spark, odd_dir, out_dir):
     with pytest.raises(IntegrityError, match="refused lines"):
         lines.insert_items_checked(spark, odd_dir, out_dir, strict=True)
