@@ -7,6 +7,7 @@ after that point; only a request that is older still sends its key back to the b
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -19,32 +20,33 @@ from mostrador.operators.joins import broadcast_if_small, lookup
 from mostrador.session import checkpoint
 from mostrador.sources.feed import ISSUE_ORDER
 from mostrador.sources.shop import Revision
+from mostrador.streaming.parts import by_day, by_hash, merge_into, touched_parts
 
 # This only trades work for lateness; it never changes a result.
 SETTLING_DAYS = 7
 
-_MOST_SEGMENTS = 200
+_MOST_FOLDERS_PER_DAY = 16
 
 
 def record(stored: Revision, journal: str, requests: DataFrame) -> DataFrame:
-    """Append to ``journal`` the requests that no earlier batch delivered, and return them."""
+    """Add to ``journal``, which has one part per day, the requests that no earlier batch delivered; return them."""
+    day = by_day("emitida_en")
     if journal not in stored:
-        stored.replace(journal, requests)
+        stored.write_parts(journal, requests, day)
         return stored[journal]
-    # A repeated delivery is an exact copy, so the files from before the batch's first request can be skipped.
-    earliest = requests.agg(F.min("emitida_en").cast("string")).first()[0]
-    recent = stored[journal].where(F.col("emitida_en") >= F.lit(earliest).cast("timestamp_ntz"))
-    arrivals = checkpoint(new_rows(recent, requests, ["solicitud_id"]))
-    if len(stored.paths(journal)) < _MOST_SEGMENTS:
-        stored.append(journal, arrivals)
-    else:
-        stored.replace(journal, stored[journal].unionByName(arrivals))
+    # A repeated delivery is an exact copy, so it can only meet its original on its own day.
+    days = touched_parts(requests, day)
+    arrivals = checkpoint(new_rows(stored.parts(journal, days), requests, ["solicitud_id"]))
+    folders = Counter(stored.part_numbers(journal))
+    scattered = {number for number in days if folders[number] >= _MOST_FOLDERS_PER_DAY}
+    stored.write_parts(journal, arrivals.unionByName(stored.parts(journal, scattered)), day, replacing=scattered)
     return arrivals
 
 
-def reopened(timestamp: str) -> Column:
-    """Whether a moment lies in the part of its key's history that is decided anew."""
-    return ~is_true(F.col(timestamp) < F.col("start.until"))
+def days_from(stored: Revision, table: str, points: DataFrame, moment: Column | str) -> set[int]:
+    """The days that ``table`` has from the earliest ``moment`` of ``points`` on."""
+    first = points.agg(F.min(by_day(moment))).first()[0]
+    return {day for day in stored.part_numbers(table) if first is not None and day >= first}
 
 
 @dataclass(frozen=True)
@@ -58,24 +60,32 @@ class KeyedState:
     counters: tuple[str, ...]
 
     def restart_points(self, stored: Revision, arrivals: DataFrame, openings: DataFrame) -> DataFrame:
-        """For each key of ``openings`` that has arrivals: ``start``, the state to go on from, and ``settle_at``."""
+        """For each key of ``openings`` that has arrivals: ``start``, the state to go on from, and ``settle_at``.
+
+        ``first`` is when the earliest of those arrivals was issued, and ``since`` when the key's earliest request was.
+        """
         touched = arrivals.groupBy(self.key).agg(F.min("emitida_en").alias("first"), F.max("emitida_en").alias("last"))
         touched = touched.join(openings.select(self.key, *self.state), self.key)
         zeros = (F.lit(0).cast("bigint").alias(name) for name in self.counters)
         start = F.struct(F.lit(None).cast("timestamp_ntz").alias("until"), *self.state, *zeros)
+        since = F.col("first")
         if self.table in stored:
-            touched = touched.join(stored[self.table].select(self.key, "settled"), self.key, "left")
+            states = stored.parts(self.table, touched_parts(arrivals, by_hash(stored, self.table, self.key, openings)))
+            touched = touched.join(states.select(self.key, "settled", "since"), self.key, "left")
+            since = F.least("since", "first")
             start = F.when(F.col("first") >= F.col("settled.until"), F.col("settled")).otherwise(start)
         settle_at = F.greatest(start["until"], F.timestamp_add("DAY", F.lit(-SETTLING_DAYS), "last"))
         return broadcast_if_small(
-            checkpoint(touched.select(self.key, start.alias("start"), settle_at.alias("settle_at")))
+            touched.select(self.key, "first", since.alias("since"), start.alias("start"), settle_at.alias("settle_at"))
         )
 
     def history(self, stored: Revision, points: DataFrame) -> DataFrame:
         """The requests to decide anew, each with its key's restart point."""
-        return lookup(stored[self.journal], points, self.key, "inner").where(reopened("emitida_en"))
+        days = days_from(stored, self.journal, points, F.greatest("start.until", "since"))
+        requests = lookup(stored.parts(self.journal, days), points, self.key, "inner")
+        return requests.where(~is_true(F.col("emitida_en") < F.col("start.until")))
 
-    def store(self, stored: Revision, decided: DataFrame, values: Mapping[str, Column]) -> None:
+    def store(self, stored: Revision, decided: DataFrame, values: Mapping[str, Column], openings: DataFrame) -> None:
         """Upsert the keys of ``decided``. ``values`` gives, per request, the state after it and what it counts."""
         start, issued = F.col("start"), F.col("emitida_en")
 
@@ -88,8 +98,7 @@ class KeyedState:
             return [value.alias(name) for name, value in (state | counters).items()]
 
         settled = F.struct(F.col("settle_at").alias("until"), *tally(issued < F.col("settle_at")))
-        rows = decided.groupBy(self.key, "start", "settle_at").agg(*tally(F.lit(True)), settled.alias("settled"))
-        rows = rows.drop("start", "settle_at")
-        stored.replace(
-            self.table, upsert(stored[self.table], checkpoint(rows), self.key) if self.table in stored else rows
-        )
+        keys = decided.groupBy(self.key, "since", "start", "settle_at")
+        rows = keys.agg(*tally(F.lit(True)), settled.alias("settled")).drop("start", "settle_at")
+        part = by_hash(stored, self.table, self.key, openings)
+        merge_into(stored, self.table, rows, part, lambda old, new: upsert(old, new, self.key))

@@ -5,17 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.functions.logic import first_reason
+from mostrador.functions.logic import first_reason, is_true
 from mostrador.operators.joins import lookup
 from mostrador.operators.ledger import allocate_stock
 from mostrador.plans import audit
-from mostrador.plans.requests.lines import malformed_line, with_references
-from mostrador.plans.requests.orders import APPLIED, trace_edits
+from mostrador.plans.requests.lines import with_references
+from mostrador.plans.requests.orders import trace_edits
+from mostrador.plans.requests.rules import APPLIED, malformed_line
 from mostrador.session import checkpoint
 from mostrador.sources import feed
 from mostrador.sources.shop import Revision, Shop
 from mostrador.streaming import journal
 from mostrador.streaming.journal import KeyedState
+from mostrador.streaming.parts import by_day
 from mostrador.streaming.runner import Update, catch_up
 
 EDITED_ORDERS = KeyedState(
@@ -54,12 +56,11 @@ def stream_order_audit(
         _rewrite_log(stored, decided, points)
         applied = F.col("outcome") == APPLIED
         after = dict(estado=F.col("estado_nuevo"), total=F.col("total_nuevo"))
-        EDITED_ORDERS.store(
-            stored, decided, dict(after, applied=applied, refused=~applied, logged=audit.worth_logging())
-        )
+        counts = dict(applied=applied, refused=~applied, logged=audit.worth_logging())
+        EDITED_ORDERS.store(stored, decided, after | counts, shop["pedidos"])
 
     stored = _follow("order_audit", shop, "editar_pedido", update, out_dir, files_per_batch)
-    return stored[EDITED_ORDERS.table].drop("settled")
+    return stored[EDITED_ORDERS.table].drop("settled", "since")
 
 
 def stream_stock_levels(
@@ -82,7 +83,7 @@ def stream_stock_levels(
         served = F.col("served")
         counts = dict(accepted=served, refused=~served, units_taken=F.when(served, F.col("cantidad")))
         decided = allocate_stock(lines, F.lit(True), feed.ISSUE_ORDER)
-        STOCK_LEVELS.store(stored, decided, dict(counts, stock=F.col("stock_left")))
+        STOCK_LEVELS.store(stored, decided, dict(counts, stock=F.col("stock_left")), products)
         journal.record(stored, INVALID_LINES, judged.where("outcome IS NOT NULL"))
 
     levels = _follow("stock_levels", shop, "insertar_item", update, out_dir, files_per_batch)[STOCK_LEVELS.table]
@@ -99,11 +100,13 @@ def _follow(name: str, shop: Shop, kind: str, update: Update, out_dir: str | Non
 
 
 def _rewrite_log(stored: Revision, decided: DataFrame, points: DataFrame) -> None:
-    """Swap the log entries of the reopened part of each order's history for the newly decided ones."""
-    entries = decided.where(audit.worth_logging()).select(
+    """Swap each order's log entries from its earliest new edit on for the newly decided ones."""
+    entries = decided.where(audit.worth_logging() & (F.col("emitida_en") >= F.col("first"))).select(
         "solicitud_id", "pedido_id", *audit.CHANGE_COLUMNS, F.col("emitida_en").alias("modificado_en")
     )
-    if EDIT_LOG in stored:
-        final = F.col("start").isNull() | ~journal.reopened("modificado_en")
-        entries = entries.union(lookup(stored[EDIT_LOG], points, "pedido_id").where(final).select(*entries.columns))
-    stored.replace(EDIT_LOG, entries)
+    days = journal.days_from(stored, EDIT_LOG, points, "first") if EDIT_LOG in stored else ()
+    if days:
+        logged = lookup(stored.parts(EDIT_LOG, days), points, "pedido_id")
+        final = logged.where(~is_true(F.col("modificado_en") >= F.col("first")))
+        entries = entries.union(final.select(*entries.columns))
+    stored.write_parts(EDIT_LOG, entries, by_day("modificado_en"), replacing=days)

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.operators.dml import first_per_key
-from mostrador.operators.joins import lookup
+from mostrador.operators.joins import lookup, union_all
 from mostrador.plans.common import line_totals, summed_line_totals, with_category
 from mostrador.plans.legacy import extraction
 from mostrador.sources.shop import Revision, Shop
+from mostrador.streaming.parts import by_day, by_hash, merge_into
 from mostrador.streaming.runner import catch_up
 
 DAILY_SALES = "ventas_por_categoria"
@@ -34,10 +35,10 @@ def stream_category_sales(
 
     def update(lines: DataFrame, stored: Revision) -> None:
         placed = lookup(lookup(lines, orders, "pedido_id", "inner"), products, "producto_id", "inner")
-        sales = line_totals(placed, *key)
-        if DAILY_SALES in stored:
-            sales = sales.unionByName(stored[DAILY_SALES])
-        stored.replace(DAILY_SALES, sales.groupBy(*key).agg(*summed_line_totals()))
+        merge_into(stored, DAILY_SALES, line_totals(placed, *key), by_day(F.trunc("order_day", "month")), add_up)
+
+    def add_up(known: DataFrame, sales: DataFrame) -> DataFrame:
+        return known.unionByName(sales).groupBy(*key).agg(*summed_line_totals())
 
     stored = catch_up(
         "category_sales", shop, "items_pedido", update, out_dir, narrow=narrow, files_per_batch=files_per_batch
@@ -49,19 +50,21 @@ def stream_legacy_customers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep one customer per email current while wide orders arrive; a back-dated order takes over the details."""
+    shop = Shop(spark, data_dir)
 
-    def update(buyers: DataFrame, stored: Revision) -> None:
-        arrivals = buyers.withColumns({"orders": F.lit(1), "latest": F.col("fecha_pedido")})
+    def customers(*sources: DataFrame) -> DataFrame:
+        rows = union_all(sources).withColumnsRenamed({"order_count": "orders", "ultimo_pedido": "latest"})
         figures = F.sum("orders").alias("order_count"), F.max("latest").alias("ultimo_pedido")
-        if LEGACY_CUSTOMERS in stored:
-            known = stored[LEGACY_CUSTOMERS].withColumnsRenamed({"order_count": "orders", "ultimo_pedido": "latest"})
-            arrivals = arrivals.unionByName(known)
-        customers = first_per_key(arrivals, ["email"], extraction.chronology(), *figures)
-        stored.replace(LEGACY_CUSTOMERS, customers.drop("orders", "latest"))
+        return first_per_key(rows, ["email"], extraction.chronology(), *figures).drop("orders", "latest")
+
+    def update(buyers: DataFrame, stored: Revision) -> None:
+        arrivals = customers(buyers.withColumns({"order_count": F.lit(1), "ultimo_pedido": F.col("fecha_pedido")}))
+        part = by_hash(stored, LEGACY_CUSTOMERS, "email", shop["pedidos_completos"])
+        merge_into(stored, LEGACY_CUSTOMERS, arrivals, part, customers)
 
     stored = catch_up(
         "legacy_customers",
-        Shop(spark, data_dir),
+        shop,
         "pedidos_completos",
         update,
         out_dir,

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 
 from mostrador.session import output_folder
+from mostrador.sources.files import Folder
 from mostrador.sources.shop import Revision, Shop
 
 Update = Callable[[DataFrame, Revision], None]
@@ -39,11 +41,16 @@ def catch_up(
     ``narrow`` picks rows and columns while they are still a stream, since only there they are pushed into the scan.
 
     A batch's number is published in the same version as its effects. Spark offers a batch again if a run
-    stopped before noting it as done, and the number then tells whether it has to be applied or skipped.
+    stopped before noting it as done, and the number then tells whether it has to be applied or skipped. If the
+    versions or Spark's checkpoint have been lost or set back, the run is refused: it would drop or repeat rows.
     """
     spark, folder = shop.spark, output_folder(shop.spark, out_dir)
-    progress, sources = f"{name}_batch", f"{name}_paths"
-    notes = Shop(spark, folder).notes
+    progress, sources, identity = f"{name}_batch", f"{name}_paths", f"{name}_query"
+    notes, location = Shop(spark, folder).notes, Folder(spark, f"{folder}/_streams/{name}")
+    same_query = identity not in notes or notes[identity] == _query_id(location)
+    in_step = _last_batch(location, "commits") <= notes.get(progress, -1) <= _last_batch(location, "offsets")
+    if not (same_query and in_step):
+        raise ValueError(f"The tables in {folder} and the checkpoint {location.uri} disagree. Use a new out_dir.")
     if not set(notes.get(sources, ())) <= set(shop.paths(table)):
         raise ValueError(f"{table} was rewritten since the last run, so its rows would count again. Use a new out_dir.")
 
@@ -52,10 +59,18 @@ def catch_up(
         if progress not in stored.notes or stored.notes[progress] < number:
             with stored.revise(folder) as revision:
                 update(batch, revision)
-                revision.notes |= {progress: number, sources: shop.paths(table)}
+                revision.notes |= {progress: number, sources: shop.paths(table), identity: _query_id(location)}
 
     writer = narrow(read_stream(shop, table, files_per_batch)).writeStream.foreachBatch(apply)
-    writer.trigger(availableNow=True).start(checkpointLocation=f"{folder}/_streams/{name}").awaitTermination()
+    writer.trigger(availableNow=True).start(checkpointLocation=location.uri).awaitTermination()
     # If no file has arrived yet, this creates the stored tables empty.
     apply(narrow(shop.declared(table).empty(spark)), -1)
     return Shop(spark, folder)
+
+
+def _query_id(location: Folder) -> str | None:
+    return json.loads(location.read_text("metadata"))["id"] if "metadata" in location else None
+
+
+def _last_batch(location: Folder, log: str) -> int:
+    return max(map(int, location.names(f"{log}/[0-9]*")), default=-1)
