@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +15,11 @@ def is_true(condition: Column | str) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True if one of the conditions is; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))
+
+
 def or_zero(number: Column | str) -> Column:
     """``number``, or a zero of its type in place of null."""
     return F.coalesce(number, F.lit(0).cast("tinyint"))

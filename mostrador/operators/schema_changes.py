@@ -142,9 +142,13 @@ class CreateTable:
 
 @dataclass(frozen=True)
 class DropTable:
-    """Leave a table out from now on. Skipped if it does not exist."""
+    """Leave a table out from now on. Skipped if it does not exist.
+
+    Refused if other tables' rules refer to it, unless ``with_references`` drops those rules too.
+    """
 
     table: str
+    with_references: bool = False
     column = None
 
     def propose(self, spark: SparkSession, draft: Draft | None) -> Proposal | None:

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.operators.joins import broadcast_if_small, lookup, union_all
+from mostrador.functions.logic import any_of
+from mostrador.operators.joins import lookup, union_all
 from mostrador.session import checkpoint
 from mostrador.sources.shop import Shop
-from mostrador.sources.tables import Rule
+from mostrador.sources.tables import Rule, Table
 
 
 class IntegrityError(Exception):
@@ -24,6 +25,11 @@ def require_none(rows: DataFrame, problem: str) -> None:
         raise IntegrityError(f"{problem}, for example {example[0].asDict()}")
 
 
+def breaks(table: Table, kind: str) -> Column:
+    """Whether a row fails the condition of any of the table's rules of this kind, such as ``length``."""
+    return any_of(~F.expr(rule.condition) for rule in table.rules if rule.name == kind)
+
+
 def violations(rows: DataFrame, rules: Sequence[Rule], shop: Shop) -> DataFrame:
     """Each row once per rule that it breaks, with ``column_name`` and ``rule_name``.
 
@@ -105,5 +111,5 @@ def _shared_values(rows: DataFrame, expressions: Sequence[str]) -> DataFrame:
 
 def _sharing(rows: DataFrame, expressions: Sequence[str]) -> DataFrame:
     values = _unique_values(expressions)
-    shared = broadcast_if_small(_shared_values(rows, expressions))
+    shared = _shared_values(rows, expressions)
     return lookup(rows.withColumns(values), shared, list(values), "left_semi").drop(*values)

@@ -50,7 +50,8 @@ def upsert_legacy_products(spark: SparkSession, data_dir: str, out_dir: str | No
     """Merge the legacy products into the live ones by name, and return the updated and inserted products.
 
     Per name the valid legacy row with the highest id counts. Live products of that name take its price and,
-    unless null, its stock; a new name is inserted with its category looked up by name.
+    unless null, its stock; a new name is inserted with its category looked up by name. The invalid legacy rows go
+    to ``productos_no_fusionados``.
     """
     shop = Shop(spark, data_dir)
     live, legacy = shop["productos"], shop["productos_bad"]
@@ -71,7 +72,7 @@ def upsert_legacy_products(spark: SparkSession, data_dir: str, out_dir: str | No
 
     with shop.revise(out_dir) as revision:
         revision.replace("productos", updated.select(*live.columns).union(shop.declared("productos").conform(inserted)))
-        revision.replace("productos_rechazados", extraction.rejected_products(legacy))
+        revision.replace("productos_no_fusionados", extraction.rejected_products(legacy))
     return lookup(revision["productos"], offers, "nombre", "left_semi").select(
         "producto_id",
         (F.col("producto_id") > last_id).alias("inserted"),
@@ -89,7 +90,7 @@ def import_orders_atomic(
     """Load each wide order as one unit of customer, address, order and lines: all of it or nothing.
 
     Orders are judged first and rows are made only from the good ones, so a refused order leaves no trace
-    outside ``pedidos_rechazados``. Lines take today's price. ``pedidos_importados`` maps old ids to new ones
+    outside ``pedidos_no_importados``. Lines take today's price. ``pedidos_importados`` maps old ids to new ones
     and keeps a later run from loading an order again.
     """
     shop = Shop(spark, data_dir)
@@ -101,7 +102,7 @@ def import_orders_atomic(
 
     with shop.revise(out_dir) as revision:
         refusals = broadcast_if_small(judged.where(~loaded).select("pedido_id", "outcome"))
-        revision.replace("pedidos_rechazados", wide_orders.join(refusals, "pedido_id"))
+        revision.replace("pedidos_no_importados", wide_orders.join(refusals, "pedido_id"))
         orders = _add_customers(shop, revision, judged.where(loaded), now)
         orders = _add_addresses(shop, revision, orders, now).select(
             F.col("pedido_id").alias("source_pedido_id"),

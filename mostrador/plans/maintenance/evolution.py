@@ -2,16 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mostrador.operators.dml import new_rows
 from mostrador.operators.joins import union_all
-from mostrador.operators.schema_changes import AddColumn, AddRule, Change, CreateTable, Draft, DropColumn, DropTable
+from mostrador.operators.schema_changes import (
+    AddColumn,
+    AddRule,
+    Change,
+    CreateTable,
+    Draft,
+    DropColumn,
+    DropRule,
+    DropTable,
+)
 from mostrador.operators.validation import count_violations
+from mostrador.plans.maintenance.loading import insert_rows
+from mostrador.session import checkpoint, output_folder
 from mostrador.sources.schemas import TABLES
-from mostrador.sources.shop import Shop
+from mostrador.sources.shop import Shop, revise_output
 from mostrador.sources.tables import check, max_length, unique
 
 PLANNED_CHANGES = (
@@ -24,6 +38,18 @@ PLANNED_CHANGES = (
     DropColumn("productos", "descuento"),
 )
 
+LOAD = "load the submitted reviews"
+DROP_TRIAL = (
+    LOAD,
+    DropRule("resenas", unique("producto_id", "cliente_id")),
+    LOAD,
+    DropTable("productos"),
+    DropTable("productos", with_references=True),
+    LOAD,
+    DropTable("resenas"),
+    DropTable("resenas"),
+)
+
 
 def evolve_store_schema(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, changes: Sequence[Change] = PLANNED_CHANGES
@@ -32,28 +58,88 @@ def evolve_store_schema(
 
     A refused or skipped change does not stop the later ones. Each changed table is written once, at the end.
     """
-    shop = Shop(spark, data_dir)
-    names = dict.fromkeys(change.table for change in changes)
-    drafts = {name: Draft(shop.declared(name), shop[name]) if name in shop else None for name in names}
-    changed, report = set(), []
-    for step, change in enumerate(changes, start=1):
-        if drafts[change.table] is None and not isinstance(change, CreateTable | DropTable):
-            raise KeyError(f"Step {step} changes the table {change.table}, which does not exist.")
-        proposal = change.propose(spark, drafts[change.table])
+    steps = zip(changes, change_schema(Shop(spark, data_dir), changes, out_dir))
+    return union_all(_describe(spark, step, change, *result) for step, (change, result) in enumerate(steps, start=1))
+
+
+def drop_schema_objects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Drop rules and tables from a trial schema, with loads in between, and report what each step leaves.
+
+    The trial starts in ``out_dir`` with copies of the products and customers and an empty ``resenas``. A load offers
+    each submitted review that is not stored yet, under the rules of that moment. Every applied step is a version.
+    """
+    shop, folder = Shop(spark, data_dir), output_folder(spark, out_dir)
+    if set(Shop(spark, folder)) - {"productos", "clientes", "resenas", "resenas_cuarentena"}:
+        raise ValueError(f"The trial drops tables, so it needs a folder of its own, but {folder} holds others.")
+    with revise_output(spark, folder) as trial:
+        for name in ("productos", "clientes"):
+            trial.replace(name, shop[name], declared=shop.declared(name))
+        trial.replace("resenas", TABLES["resenas"].empty(spark), declared=TABLES["resenas"])
+        trial.drop("resenas_cuarentena")
+
+    submitted, report = checkpoint(shop["resenas_recibidas"].distinct()), []
+    for step, change in enumerate(DROP_TRIAL, start=1):
+        if change is LOAD:
+            offered = new_rows(trial["resenas"], submitted, ["resena_id"])
+            insert_rows(trial, {"resenas": offered}, folder, on_violation="quarantine")
+            outcome = "applied"
+        else:
+            outcome = change_schema(trial, [change], folder)[0].outcome
+        trial = Shop(spark, folder)
+        counts = (
+            (trial[name].agg(F.count("*")).scalar() if name in trial else F.lit(None).cast("bigint")).alias(figure)
+            for name, figure in (("resenas", "review_count"), ("productos", "product_count"))
+        )
+        report.append(spark.sql(f"SELECT {step} AS step, '{outcome}' AS outcome").select("*", *counts))
+    return union_all(report)
+
+
+class Result(NamedTuple):
+    """How a change ended, how many rows or tables stood in its way, and its table afterwards."""
+
+    outcome: str
+    violations: int
+    table: Draft | None
+
+
+def change_schema(shop: Shop, changes: Sequence[Change], out_dir: str | None = None) -> list[Result]:
+    """Try the changes in order and publish those that apply as one version. A change of rules rewrites no rows."""
+    stored = {name: Draft(shop.declared(name), shop[name]) for name in shop}
+    drafts, results = dict(stored), []
+    for change in changes:
+        if not drafts.get(change.table) and not isinstance(change, CreateTable | DropTable):
+            raise KeyError(f"{change} changes a table that does not exist.")
+        proposal = change.propose(shop.spark, drafts.get(change.table))
         broken = sum(count_violations(proposal.tested, rule, shop) for rule in proposal.rules) if proposal else 0
+        unlinked = {}
+        if proposal and isinstance(change, DropTable):
+            unlinked = _without_references(drafts, change.table)
+            broken = 0 if change.with_references else len(unlinked)
         outcome = "skipped" if proposal is None else "refused" if broken else "applied"
         if outcome == "applied":
-            drafts[change.table] = proposal.result
-            changed.add(change.table)
-        report.append(_describe(spark, step, change, outcome, broken, drafts[change.table]))
-
-    with shop.revise(out_dir) as revision:
-        for name in sorted(changed):
-            if drafts[name]:
-                revision.replace(name, drafts[name].rows, declared=drafts[name].declared)
-            else:
-                revision.drop(name)
-    return union_all(report)
+            drafts |= unlinked | {change.table: proposal.result}
+        results.append(Result(outcome, broken, drafts.get(change.table)))
+
+    if changed := {name: draft for name, draft in drafts.items() if draft is not stored.get(name)}:
+        with shop.revise(out_dir) as revision:
+            for name, draft in changed.items():
+                if not draft:
+                    revision.drop(name)
+                elif name in stored and draft.rows is stored[name].rows:
+                    revision.adopt(name, draft.declared, shop.paths(name))
+                else:
+                    revision.replace(name, draft.rows, declared=draft.declared)
+    return results
+
+
+def _without_references(drafts: Mapping[str, Draft | None], parent: str) -> dict[str, Draft]:
+    """The other tables that refer to ``parent``, as they would be without those rules."""
+    unlinked = {}
+    for name, draft in drafts.items():
+        if draft and name != parent and any(rule.parent == parent for rule in draft.declared.rules):
+            rules = tuple(rule for rule in draft.declared.rules if rule.parent != parent)
+            unlinked[name] = Draft(replace(draft.declared, rules=rules), draft.rows)
+    return unlinked
 
 
 def _describe(

@@ -15,17 +15,25 @@ from mostrador.sources.shop import Shop
 
 
 def store_integrity_audit(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, tables: Sequence[str] = tuple(NORMALIZED)
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    tables: Sequence[str] = tuple(NORMALIZED),
+    kinds: Sequence[str] = ("key", "reference", "check"),
 ) -> DataFrame:
     """Count the violations of every declared key, reference and value rule.
 
-    The offending rows are kept, as JSON and with the rule they break, in ``integrity_violations``.
+    ``kinds`` may also name the ``required``, ``length`` and ``unique`` rules. The offending rows are kept, as JSON
+    and with the rule they break, in ``integrity_violations``.
     """
     shop = Shop(spark, data_dir)
+    rules = {table: [rule for rule in shop.declared(table).rules if rule.name in kinds] for table in tables}
+    tables = [table for table in tables if rules[table]]
 
     def offenders(table: str) -> DataFrame:
         declared = shop.declared(table)
-        return violations(shop[table], declared.rules, shop).select(
+        return violations(shop[table], rules[table], shop).select(
             F.lit(table).alias("table_name"),
             "column_name",
             "rule_name",
@@ -36,7 +44,7 @@ def store_integrity_audit(
     def checked_rules(table: str) -> DataFrame:
         labels = (
             F.struct(F.lit(rule.column).alias("column_name"), F.lit(rule.name).alias("rule_name"))
-            for rule in shop.declared(table).rules
+            for rule in rules[table]
         )
         size = shop[table].agg(F.count("*").alias("row_count"))
         return size.select(F.lit(table).alias("table_name"), F.inline(F.array(*labels)), "row_count")

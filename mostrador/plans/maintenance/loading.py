@@ -6,9 +6,9 @@ from collections.abc import Mapping, Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mostrador.operators.ids import with_new_ids
+from mostrador.operators.ranking import number_rows
 from mostrador.operators.validation import clashes, require_none, violations
 from mostrador.plans.maintenance.integrity import table_statistics
 from mostrador.session import checkpoint
@@ -28,7 +28,7 @@ def insert_rows(
     """Append rows to several tables as one version, and return it. List parents before their children.
 
     Omitted columns take their defaults, and omitted ids are generated. If a row breaks a rule, ``fail``
-    publishes nothing, ``quarantine`` moves that row to ``<table>_cuarentena`` and keeps the others, and
+    publishes nothing, ``quarantine`` adds that row to ``<table>_cuarentena`` and keeps the others, and
     ``ignore`` does not even check.
     """
     if on_violation not in OnViolation.__args__:
@@ -45,9 +45,9 @@ def insert_rows(
 
 
 def _checked(revision: Revision, table: str, rows: DataFrame, fail: bool) -> DataFrame:
-    """The rows that keep the table's rules. Of rows that clash only with each other, the first stays."""
+    """The rows that keep the table's rules. Of rows that clash only with each other, the lowest id stays."""
     rules = revision.declared(table).rules
-    rows = checkpoint(rows.withColumn(_ARRIVAL, F.monotonically_increasing_id()))
+    rows = number_rows(rows, rows.columns, _ARRIVAL)
     broken = violations(rows, [rule.without_uniqueness() for rule in rules], revision)
     for rule in (rule for rule in rules if rule.unique_on):
         standing = rows.join(broken, _ARRIVAL, "left_anti")
@@ -55,7 +55,7 @@ def _checked(revision: Revision, table: str, rows: DataFrame, fail: bool) -> Dat
     if fail:
         require_none(broken.drop(_ARRIVAL), f"New rows break the rules of {table}")
     else:
-        revision.replace(f"{table}_cuarentena", broken.drop(_ARRIVAL))
+        revision.append(f"{table}_cuarentena", broken.drop(_ARRIVAL))
     return rows.join(broken, _ARRIVAL, "left_anti")
 
 

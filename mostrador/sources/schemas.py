@@ -2,7 +2,7 @@
 
 from mostrador.domain import ORDER_STATES, PENDING
 from mostrador.functions.money import AMOUNT, MONEY
-from mostrador.sources.tables import Table, check, key, one_of, references, required, unique
+from mostrador.sources.tables import Rule, Table, check, key, max_length, one_of, references, required, unique
 
 ID = "bigint"
 TIME = "timestamp_ntz"
@@ -60,11 +60,24 @@ _REQUEST = dict(
     specs="string",
 )
 
+
+def _values(*filled: str, **longest: int) -> tuple[Rule, ...]:
+    """The rules that some columns are filled, and that some hold at most so many characters."""
+    return *map(required, filled), *(max_length(*limit) for limit in longest.items())
+
+
 NORMALIZED = {
-    "categorias": Table(dict(categoria_id=ID, nombre="string", descripcion="string"), (key("categoria_id"),)),
+    "categorias": Table(
+        dict(categoria_id=ID, nombre="string", descripcion="string"),
+        rules=(key("categoria_id"), *_values("nombre", nombre=100), unique("nombre")),
+    ),
     "clientes": Table(
         dict(cliente_id=ID, nombre="string", email="string", telefono="string", fecha_registro=TIME),
-        rules=(key("cliente_id"),),
+        rules=(
+            key("cliente_id"),
+            *_values("nombre", "email", nombre=100, email=100, telefono=20),
+            unique("lower(email)"),
+        ),
         defaults={"fecha_registro": INSERT_TIME},
     ),
     "direcciones": Table(
@@ -77,13 +90,18 @@ NORMALIZED = {
             es_principal="boolean",
             fecha_creacion=TIME,
         ),
-        rules=(key("direccion_id"), references("cliente_id", "clientes", cascades=True)),
+        rules=(
+            key("direccion_id"),
+            *_values("cliente_id", "calle", "ciudad", ciudad=50, codigo_postal=10),
+            references("cliente_id", "clientes", cascades=True),
+        ),
         defaults={"es_principal": "false", "fecha_creacion": INSERT_TIME},
     ),
     "productos": Table(
         dict(_PRODUCT, fecha_creacion=TIME, activo="boolean", **SPEC_COLUMNS),
         rules=(
             key("producto_id"),
+            *_values("nombre", "precio", nombre=200),
             references("categoria_id", "categorias"),
             check("precio", "precio > 0"),
             check("stock", "stock >= 0"),
@@ -94,6 +112,7 @@ NORMALIZED = {
         _ORDER,
         rules=(
             key("pedido_id"),
+            *_values("cliente_id", "total", estado=20),
             references("cliente_id", "clientes"),
             references("direccion_entrega_id", "direcciones"),
             check("total", "total >= 0"),
@@ -105,6 +124,7 @@ NORMALIZED = {
         _LINE,
         rules=(
             key("item_id"),
+            *_values("pedido_id", "producto_id", "cantidad", "precio_unitario"),
             references("pedido_id", "pedidos", cascades=True),
             references("producto_id", "productos"),
             check("cantidad", "cantidad > 0"),

@@ -84,9 +84,9 @@ def test_an_order_is_imported_whole_or_not_at_all_and_only_once(spark, odd_dir,
     assert merging.import_orders_atomic(spark, out_dir, out_dir).where("outcome = 'loaded'").isEmpty()
     loaded = {row["pedido_id"] for row in report if row["outcome"] == "loaded"}
     changed = ("clientes", "direcciones", "pedidos", "items_pedido")
-    old, new = Tables(odd_dir), published(spark, out_dir, *changed, "pedidos_importados", "pedidos_rechazados")
+    old, new = Tables(odd_dir), published(spark, out_dir, *changed, "pedidos_importados", "pedidos_no_importados")
     assert sorted(row["source_pedido_id"] for row in new["pedidos_importados"]) == sorted(loaded)
-    assert len(new["pedidos_rechazados"]) == len(report) - len(loaded)
+    assert len(new["pedidos_no_importados"]) == len(report) - len(loaded)
 
     customers, addresses, orders, _ = map(new.by_id, changed)
     lines, products, used = grouped(new["items_pedido"], "pedido_id"), old.by_id("productos"), defaultdict(set)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from mostrador import Shop
 from mostrador.operators import schema_changes as change
 from mostrador.operators.validation import IntegrityError, count_violations, violations
-from mostrador.plans.maintenance import housekeeping, integrity, loading, versions
-from mostrador.plans.maintenance.evolution import evolve_store_schema
+from mostrador.plans.maintenance import customers, enforcement, housekeeping, integrity, loading, versions
+from mostrador.plans.maintenance.evolution import drop_schema_objects, evolve_store_schema
 from mostrador.plans.maintenance.reviews import load_reviews
-from mostrador.sources.schemas import TABLES
-from mostrador.sources.tables import check, key, references, unique
+from mostrador.sources.schemas import NORMALIZED, TABLES
+from mostrador.sources.tables import check, key, max_length, references, required, unique
 from tests.helpers import Tables, assert_same_rows, column, records, stored, write_tables
 
 
@@ -96,19 +96,22 @@ def test_schema_changes_are_published_with_their_rules(spark, odd_dir, out_dir):
         (change.AddColumn("clientes", "puntos", "int", "5", (positive,)), "applied"),
         (change.ChangeType("clientes", "cliente_id", "int"), "refused"),
         (change.ChangeType("clientes", "puntos", "bigint"), "applied"),
-        (change.AddRule("clientes", unique("lower(email)")), "refused"),
+        (change.AddRule("clientes", unique("lower(email)")), "skipped"),
+        (change.AddRule("clientes", unique("upper(email)")), "refused"),
         (change.AddRule("clientes", unique("email")), "applied"),
         (change.DropColumn("clientes", "email"), "applied"),
         (change.DropRule("clientes", key("cliente_id")), "applied"),
         (change.CreateTable("cupones", TABLES["cupones"]), "applied"),
         (change.CreateTable("pedidos", TABLES["pedidos"]), "skipped"),
         (change.DropTable("catalogo"), "applied"),
+        (change.DropTable("direcciones"), "refused"),
         (change.AddRule("productos_bad", references("categoria_id", "categorias")), "refused"),
     ]
     report = evolve_store_schema(spark, odd_dir, out_dir, changes=[step for step, _ in steps])
     assert column(report.orderBy("step"), "outcome") == [outcome for _, outcome in steps]
     shop = Shop(spark, out_dir)
-    assert shop.declared("clientes").rules == (positive,)
+    remaining = required("nombre"), max_length("nombre", 100), max_length("telefono", 20)
+    assert shop.declared("clientes").rules == (*remaining, positive)
     assert shop["clientes"].dtypes[-1] == ("puntos", "bigint") and "email" not in shop["clientes"].columns
     assert_same_rows(
         records(shop["clientes"]), [dict(row, puntos=5) for row in Tables(odd_dir)["clientes"]], ignore=["email"]
@@ -116,6 +119,47 @@ def test_schema_changes_are_published_with_their_rules(spark, odd_dir, out_dir):
     assert shop["cupones"].isEmpty() and "catalogo" not in shop
 
 
+def test_each_applied_drop_is_a_version_with_its_own_rules(spark, odd_dir, out_dir):
+    drop_schema_objects(spark, odd_dir, out_dir)
+    loaded, relaxed, unlinked, last = (Shop(spark, out_dir, version) for version in (2, 3, 5, None))
+    assert relaxed.paths("resenas") == loaded.paths("resenas")
+    dropped = set(loaded.declared("resenas").rules) - set(unlinked.declared("resenas").rules)
+    assert dropped == {unique("producto_id", "cliente_id"), references("producto_id", "productos", cascades=True)}
+    assert last.version == 7 and {"productos", "resenas"}.isdisjoint(last)
+    with pytest.raises(ValueError, match="a folder of its own"):
+        drop_schema_objects(spark, odd_dir, odd_dir)
+
+
+def test_enforced_tables_and_their_quarantines_add_up_and_pass_a_second_check(spark, odd_dir, out_dir):
+    rejected = Counter(column(enforcement.enforce_store_rules(spark, odd_dir, out_dir), "table_name"))
+    summary = {name: (kept, refused) for name, kept, refused in Shop(spark, out_dir)[enforcement.SUMMARY].collect()}
+    assert enforcement.enforce_store_rules(spark, out_dir, out_dir).isEmpty()
+    for name in NORMALIZED:
+        kept, set_aside = stored(spark, out_dir, name), stored(spark, out_dir, f"{name}_apartados")
+        assert_same_rows(kept + set_aside, Tables(odd_dir)[name], ignore=["reason"])
+        assert summary[name] == (len(kept), rejected[name])
+
+
+def test_offering_the_same_customers_again_inserts_and_quarantines_nobody(spark, odd_dir, out_dir):
+    with pytest.raises(IntegrityError, match="refused customers"):
+        customers.insert_customers_checked(spark, odd_dir, out_dir, strict=True)
+    first = Counter(column(customers.insert_customers_checked(spark, odd_dir, out_dir), "outcome"))
+    assert "inserted" not in column(customers.insert_customers_checked(spark, out_dir, out_dir), "outcome")
+    assert len(stored(spark, out_dir, "clientes")) == len(Tables(odd_dir)["clientes"]) + first.pop("inserted")
+    assert Counter(column(Shop(spark, out_dir)[customers.REFUSED_OFFERS], "outcome")) == first
+
+
+def test_customer_rules_refuse_rows_and_the_quarantine_accumulates(spark, odd_dir, out_dir):
+    # The customers are made up for the test.
+    batches = [[("Copia", "Buyer3@example.com"), (None, "a@example.com")], [("N" * 101, "b@example.com"), ("Eva", "")]]
+    shop = Shop(spark, odd_dir)
+    for rows in batches:
+        offered = spark.createDataFrame(rows, "nombre string, email string")
+        shop = loading.insert_rows(shop, {"clientes": offered}, out_dir, on_violation="quarantine")
+    assert sorted(column(shop["clientes_cuarentena"], "rule_name")) == ["length", "required", "unique"]
+    assert column(shop["clientes"].where(F.col("cliente_id") > 2**40), "nombre") == ["Eva"]
+
+
 def test_a_batch_is_inserted_whole_or_not_at_all(spark, odd_dir, out_dir):
     # The customer is made up for the test.
     customer = spark.sql("SELECT 5000L AS cliente_id, 'Nueva' AS nombre, 'nueva@example.com' AS email")
