@@ -17,9 +17,8 @@ from mostrador.functions.dates import days_before
 from mostrador.functions.draws import Draws
 from mostrador.functions.logic import or_zero
 from mostrador.functions.money import AMOUNT, MONEY, line_amount, sum_amount
-from mostrador.operators.ids import with_new_ids
 from mostrador.operators.joins import lookup, union_all
-from mostrador.plans.synthetic.vocabulary import category_list, named_products, numbered, person, with_random_row
+from mostrador.plans.synthetic.vocabulary import category_list, named_products, numbered, person
 from mostrador.sources.schemas import BUYER_COLUMNS
 from mostrador.sources.shop import Shop, revise_output
 
@@ -138,28 +137,11 @@ def populate_legacy_store(
     return _summary(revision, "productos_bad", "pedidos_completos", "pedidos_bad")
 
 
-def pad_order(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, order_id: int, lines: int = 500, seed: int = 42
-) -> DataFrame:
-    """Append lines for random active products to one order, to try the other jobs on a huge order.
-
-    As in a bulk load, nothing is checked, and stock and the order's total stay. Returns the new lines.
-    """
-    shop = Shop(spark, data_dir)
-    active = shop["productos"].where("activo").select("producto_id", F.col("precio").alias("precio_unitario"))
-    picked = with_random_row(numbered(shop, lines, "line"), active, Draws(seed, "line"))
-    rows = with_new_ids(
-        picked.withColumns({"pedido_id": F.lit(order_id), "cantidad": F.lit(1)}), shop, "items_pedido", ["line"]
-    )
-    with shop.revise(out_dir) as revision:
-        revision.append("items_pedido", rows)
-    return shop.declared("items_pedido").conform(rows)
-
-
 def _size(shop: Shop, table: str, chosen: int | None) -> int:
-    if chosen is not None and chosen < 1:
-        raise ValueError(f"A synthetic shop needs at least one row in {table}.")
-    return chosen or max(1, shop.get(table).count())
+    size = shop.get(table).count() if chosen is None else chosen
+    if size < 1:
+        raise ValueError(f"A synthetic shop needs at least one row in {table}; choose its size.")
+    return size
 
 
 def _list_price(seed: int) -> Column:

@@ -40,22 +40,17 @@ def numbered(shop: Shop, count: int, id_column: str) -> DataFrame:
 
 
 def category_list(shop: Shop) -> DataFrame:
-    """The shop's categories, or the standard ones if it has none."""
-    if not shop.get("categorias").isEmpty():
-        return shop["categorias"]
-    name = F.element_at(F.lit(list(PRODUCT_NOUNS)), F.col("categoria_id").cast("int"))
-    return numbered(shop, len(PRODUCT_NOUNS), "categoria_id").withColumn("nombre", name)
+    if shop.get("categorias").isEmpty():
+        raise ValueError(f"A synthetic shop starts from a category list, but {shop.folder.uri} has no categories.")
+    return shop["categorias"]
 
 
 def with_random_row(rows: DataFrame, choices: DataFrame, draws: Draws) -> DataFrame:
-    """Join each of ``rows`` with a random one of ``choices``, whose first column is their id."""
+    """Join each of ``rows`` with a random one of ``choices``, if there is any. Their first column is their id."""
     id_column = choices.columns[0]
     positioned = number_rows(choices, [id_column], "position", after=-1)
-    count = positioned.count()
-    if not count:
-        raise ValueError(f"There is no {id_column} to choose from.")
-    drawn = rows.withColumn("position", draws.below(id_column, count))
-    return lookup(drawn, broadcast_if_small(positioned), "position").drop("position")
+    drawn = rows.withColumn("position", draws.below(id_column, max(1, positioned.count())))
+    return lookup(drawn, broadcast_if_small(positioned), "position", "inner").drop("position")
 
 
 def named_products(ids: DataFrame, categories: DataFrame, seed: int) -> DataFrame:

@@ -7,8 +7,9 @@ import pytest
 
 from mostrador.plans.legacy.migration import migrate_legacy_store
 from mostrador.plans.maintenance.integrity import store_integrity_audit
-from mostrador.plans.synthetic import populate
+from mostrador.plans.synthetic import padding, populate
 from tests.helpers import Tables, assert_same_rows, records, stored
+from tests.odd_shop import BIG
 from tests.plain_documents import grouped
 
 
@@ -58,9 +59,13 @@ def test_a_legacy_shop_mirrors_the_source_size_repeats_exactly_and_migrates_with
     assert records(migrate_legacy_store(spark, out_dir).where("rejected > 0")) == []
 
 
-def test_an_empty_folder_gets_the_standard_categories(spark, out_dir):
-    counts = row_counts(populate.populate_normalized_store(spark, out_dir, out_dir, orders=5))
-    assert counts == dict(categorias=8, productos=1, clientes=1, direcciones=1, pedidos=5, items_pedido=5)
+@pytest.mark.parametrize("job", [populate.populate_normalized_store, populate.populate_legacy_store])
+def test_missing_categories_and_sizes_are_not_made_up(spark, make_shop, job):
+    folder = make_shop(clientes=[dict(cliente_id=1)])
+    with pytest.raises(ValueError, match="has no categories"):
+        job(spark, folder, products=5, orders=5)
+    with pytest.raises(ValueError, match="at least one row in productos"):
+        job(spark, folder, orders=5)
 
 
 def test_impossible_sizes_are_refused(spark, odd_dir):
@@ -68,8 +73,17 @@ def test_impossible_sizes_are_refused(spark, odd_dir):
         populate.populate_normalized_store(spark, odd_dir, products=1, customers=0)
 
 
-def test_an_order_is_padded_with_active_products(spark, odd_dir, out_dir):
-    added, tables = records(populate.pad_order(spark, odd_dir, out_dir, order_id=2, lines=300)), Tables(odd_dir)
-    assert len(grouped(added, "item_id").keys() - tables.by_id("items_pedido")) == 300
-    assert all(line["pedido_id"] == 2 and tables.by_id("productos")[line["producto_id"]]["activo"] for line in added)
-    assert_same_rows(stored(spark, out_dir, "items_pedido"), tables["items_pedido"] + added)
+def test_a_test_order_gets_lines_of_active_products_and_is_deleted_both_ways(spark, odd_dir, out_dir):
+    added, tables = records(padding.pad_order(spark, odd_dir, out_dir, lines=300).orderBy("line_no")), Tables(odd_dir)
+    assert [(line["line_no"], line["item_id"] - BIG) for line in added] == [(n, n) for n in range(1, 301)]
+    assert {(line["pedido_id"], line["cantidad"], line["subtotal"]) for line in added} == {(BIG + 1, 1, 10)}
+    drawn = grouped(added, "producto_id")
+    assert len(drawn) > 80 and all(tables.by_id("productos")[product]["activo"] for product in drawn)
+    assert_same_rows(stored(spark, out_dir, "items_pedido"), tables["items_pedido"] + added, ignore=["line_no"])
+    (order,) = grouped(stored(spark, out_dir, "pedidos"), "pedido_id")[BIG + 1]
+    assert (order["cliente_id"], order["total"], order["estado"]) == (BIG + 1, 0, "entregado")
+    assert grouped(stored(spark, out_dir, padding.TIMINGS), "way").keys() == {"cascade", "lines_first"}
+
+
+def test_without_an_active_product_the_test_order_stays_empty(spark, make_shop):
+    assert padding.pad_order(spark, make_shop(productos=[dict(producto_id=1)])).isEmpty()
