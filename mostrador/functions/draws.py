@@ -50,14 +50,6 @@ class Draws:
         limits = zip(weights, accumulate(weights.values()))
         return F.coalesce(*(F.when(ticket < limit, choice) for choice, limit in limits))
 
-    def several(self, label: str, choices: Sequence, fewest: int, most: int) -> Column:
-        """An array of ``fewest`` to ``most`` different choices in random order."""
-        tickets = F.transform(
-            F.lit(list(choices)),
-            lambda choice: F.struct(F.xxhash64(self._row, F.lit(label), choice), choice.alias("choice")),
-        )
-        return F.slice(F.sort_array(tickets)["choice"], 1, self.between(label, fewest, most))
-
     def time_before(self, label: str, end: datetime, days: int) -> Column:
         """A moment within the ``days`` before ``end``."""
         return F.timestamp_add("SECOND", -self.between(label, 0, days * _SECONDS_PER_DAY), moment(end))

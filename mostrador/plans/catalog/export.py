@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.domain import FALLBACK_CATEGORY
-from mostrador.functions.draws import Draws
 from mostrador.functions.logic import first_reason
 from mostrador.operators.layout import clustered
 from mostrador.plans.catalog.forms import FORMS, Form, Several, Twice
@@ -37,7 +36,7 @@ def catalog_export(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     # Specs are added after the shuffle, which keeps it narrow.
     documents = clustered(product_documents(shop), "categoria", "precio", "_id").withColumn("forma", _form_name())
     with shop.revise(out_dir) as revision:
-        revision.replace("catalogo", documents.withColumn("specs", _made_up_specs(Draws(seed, "_id"))))
+        revision.replace("catalogo", documents.withColumn("specs", _made_up_specs(seed)))
         written = revision["catalogo"]
         revision.replace("catalogo_resumen", written.rollup("categoria").agg(F.count("*").alias("document_count")))
     return written
@@ -53,20 +52,29 @@ def _form_name() -> Column:
     return first_reason(**tests)
 
 
-def _made_up_specs(draws: Draws) -> Column:
-    def value(form: Form, key: str) -> Column:
+def _made_up_specs(seed: int) -> Column:
+    """Repeatable draws for every key of the form. As one SQL text, this takes one call into the JVM, not thousands."""
+
+    def below(key: str, bound: int) -> str:
+        return f"int(pmod(xxhash64({seed}, _id, '{key}'), {bound}))"
+
+    def value(form: Form, key: str) -> str:
         choices = form.specs[key]
         if isinstance(choices, Twice):
-            return value(form, choices.key) * 2
+            return f"({value(form, choices.key)}) * 2"
         if isinstance(choices, Several):
-            return draws.several(key, choices.choices, 2, len(choices.choices))
+            tickets = f"transform({_array(choices.choices)}, name -> struct(xxhash64({seed}, _id, name), name))"
+            return f"slice(sort_array({tickets}).name, 1, 2 + {below(key, len(choices.choices) - 1)})"
         if isinstance(choices, range):
-            return draws.between(key, choices[0], choices[-1])
-        return draws.pick(key, choices)
+            return f"{choices[0]} + {below(key, choices[-1] - choices[0] + 1)}"
+        return f"{_array(choices)}[{below(key, len(choices))}]"
 
-    objects = (
-        F.when(F.col("forma") == form.name, F.to_json(F.struct(*(value(form, key).alias(key) for key in form.specs))))
-        for forms in FORMS.values()
-        for form in forms
-    )
-    return F.coalesce(*objects, F.lit("{}"))
+    def branch(form: Form) -> str:
+        members = ", ".join(f"'{key}', {value(form, key)}" for key in form.specs)
+        return f"WHEN '{form.name}' THEN to_json(named_struct({members}))"
+
+    return F.expr(f"CASE forma {' '.join(branch(form) for forms in FORMS.values() for form in forms)} ELSE '{{}}' END")
+
+
+def _array(values: tuple) -> str:
+    return f"array({', '.join(f'{value}D' if isinstance(value, float) else repr(value) for value in values)})"

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.domain import NOW
@@ -18,7 +18,7 @@ from mostrador.functions.dates import moment
 from mostrador.functions.logic import first_reason, is_true, or_zero
 from mostrador.functions.money import line_amount, sum_amount
 from mostrador.operators.dml import first_per_key
-from mostrador.operators.joins import broadcast_if_small, lookup, union_all
+from mostrador.operators.joins import lookup, union_all
 from mostrador.operators.ranking import number_rows
 from mostrador.operators.validation import require_none
 from mostrador.plans.common import with_category
@@ -30,6 +30,9 @@ from mostrador.sources.shop import Revision, Shop, revise_output
 
 QUARANTINES = {"productos": "productos_rechazados", "pedidos": "pedidos_rechazados", "items_pedido": "items_rechazados"}
 
+# Three ids for each order need no sorting. They wrap at 64 bits, and are unique while order ids span under 6e18.
+_LINE_ID = f"bigint(pmod(pedido_id * 3BD - 3 + slot + {2**63}, {2**64}) - {2**63})"
+
 
 def migrate_legacy_store(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, now: datetime = NOW
@@ -111,8 +114,9 @@ def _write_products(revision: Revision, legacy_products: DataFrame) -> None:
     names = legacy_products.select("categoria_nombre").dropna().distinct()
     categories = number_rows(names, ["categoria_nombre"], "categoria_id")
     revision.fill("categorias", categories.withColumnRenamed("categoria_nombre", "nombre"))
+    numbers = revision["categorias"].selectExpr("categoria_id", "nombre AS categoria_nombre")
     products = extraction.valid_products(legacy_products).drop("categoria_id")
-    revision.fill("productos", lookup(products, broadcast_if_small(categories), "categoria_nombre"))
+    revision.fill("productos", lookup(products, numbers, "categoria_nombre"))
 
 
 def _numbered_customers(wide_orders: DataFrame) -> DataFrame:
@@ -179,8 +183,7 @@ def _write_lines(revision: Revision, wide_orders: DataFrame, legacy_products: Da
         .withColumn("subtotal", F.when(migrated, line_amount("cantidad", "precio_unitario")))
     )
     revision.replace(QUARANTINES["items_pedido"], judged.where(~migrated).drop("producto_id", "subtotal"))
-    lines = judged.where(migrated).drop("nombre", "outcome")
-    revision.fill("items_pedido", number_rows(lines, ["pedido_id", "slot"], "item_id"))
+    revision.fill("items_pedido", judged.where(migrated).withColumn("item_id", F.expr(_LINE_ID)))
     return judged
 
 
@@ -192,19 +195,22 @@ def _require_balanced(revision: Revision, wide_orders: DataFrame) -> None:
 
 
 def _migration_report(revision: Revision, wide_orders: DataFrame) -> DataFrame:
-    def tally(table: str) -> DataFrame:
-        parts = {"written": revision[table]}
-        if table in QUARANTINES:
-            parts["rejected"] = revision[QUARANTINES[table]]
-        part = F.col("part")
-        figures = [F.count_if(part == "written").alias("row_count"), F.count_if(part == "rejected").alias("rejected")]
-        if table == "pedidos":
-            parts["source"] = wide_orders
-            figures += [
-                or_zero(sum_amount(F.when(part == name, F.col("total")))).alias(figure)
-                for name, figure in (("written", "revenue"), ("source", "source_revenue"))
-            ]
-        rows = union_all(rows.withColumn("part", F.lit(name)) for name, rows in parts.items())
-        return rows.agg(F.lit(table).alias("table_name"), *figures)
-
-    return union_all(map(tally, NORMALIZED))
+    parts = [(table, "written", revision[table]) for table in NORMALIZED]
+    parts += [(table, "rejected", revision[name]) for table, name in QUARANTINES.items()]
+    parts.append(("pedidos", "source", wide_orders))
+    labelled = [
+        rows.selectExpr(f"'{table}' AS table_name", f"'{part}' AS part", *["total"] * (table == "pedidos"))
+        for table, part, rows in parts
+    ]
+    names = revision.spark.range(1, numPartitions=1).select(F.explode(F.lit(list(NORMALIZED))).alias("table_name"))
+    part = F.col("part")
+
+    def revenue(of: str) -> Column:
+        return F.when(F.col("table_name") == "pedidos", or_zero(sum_amount(F.when(part == of, F.col("total")))))
+
+    return union_all([names, *labelled]).groupBy("table_name").agg(
+        F.count_if(part == "written").alias("row_count"),
+        F.count_if(part == "rejected").alias("rejected"),
+        revenue("written").alias("revenue"),
+        revenue("source").alias("source_revenue"),
+    )
