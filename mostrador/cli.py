@@ -13,6 +13,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from decimal import Decimal
+from types import ModuleType
 from typing import get_args, get_origin, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -20,20 +21,28 @@ from pyspark.sql import DataFrame
 from mostrador import plans, streaming
 from mostrador.session import build_session
 
+Jobs = dict[str, Callable[..., DataFrame]]
+
 _PARSERS = {str: str, int: int, Decimal: Decimal, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs() -> Jobs:
     """All public functions that take a session and a data folder and return a DataFrame, by name."""
     found = {}
     for package in (plans, streaming):
         for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                if function.__module__ == module.name and not name.startswith("_") and _is_job(function):
-                    found[name] = function
+            found |= jobs_of(importlib.import_module(module.name))
     return dict(sorted(found.items()))
 
 
+def jobs_of(module: ModuleType) -> Jobs:
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
+    }
+
+
 def _is_job(function: Callable) -> bool:
     signature = inspect.signature(function)
     return list(signature.parameters)[:2] == ["spark", "data_dir"] and signature.return_annotation == "DataFrame"
@@ -55,10 +64,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, type=_PARSERS[kind], nargs="+" if several else None, **shared)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="mostrador", description="Run one of the shop's data jobs on Spark.")
+def build_parser(available: Jobs | None = None) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="mostrador", description="Run one data job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in (available or jobs()).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -69,8 +78,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, available: Jobs | None = None) -> None:
+    arguments = vars(build_parser(available).parse_args(argv))
     job, report_dir, shown = arguments.pop("job"), arguments.pop("report_dir"), arguments.pop("show")
     logging.basicConfig(format="%(message)s")
     logging.getLogger("mostrador").setLevel(logging.INFO)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import inspect
 from collections.abc import Callable
-from importlib.resources import files
+from pathlib import Path
 
 
 def equivalent_sql(job: Callable) -> str | None:
     """The DuckDB query beside ``job`` that gives its result under default parameters, if there is one."""
-    statement = files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
+    statement = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

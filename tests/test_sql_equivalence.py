@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-import mostrador
+from mostrador import plans, streaming
 from mostrador.cli import jobs
 from mostrador.plans.statements import equivalent_sql
 from tests.helpers import assert_same_rows, query, records
@@ -22,4 +22,5 @@ def test_job_matches_its_sql(spark, shop_dir, name):
 
 
 def test_every_sql_file_belongs_to_a_job():
-    assert {path.stem for path in Path(mostrador.__file__).parent.rglob("*.sql")} == set(STATED)
+    folders = [Path(package.__file__).parent for package in (plans, streaming)]
+    assert {path.stem for folder in folders for path in folder.rglob("*.sql")} == set(STATED)
