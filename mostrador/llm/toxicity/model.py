@@ -9,6 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from mostrador.llm.arrays import Words, bounds_of, hashes, owners_of, ranges, runs
@@ -19,9 +20,12 @@ _EMBEDDING_SIZE = 4
 _UNITS = 8
 _WINDOWS_AT_ONCE = 1024
 _COUNTING_BYTES = 1 << 19
-_FREQUENT_FEATURES = 128
+_FREQUENT_WORDS = 128
 _TELLING_FEATURES = 20_000
-_MIN_EVIDENCE = 8.0
+_MIN_EVIDENCE = 12.0
+_WORDS_PER_TEXT = 5
+# How likely a harmless window is to carry a toxic label. Allowing for that keeps such labels from being memorised.
+_LABEL_NOISE = 0.02
 _SEARCHES = 3
 _STEPS_PER_SEARCH = 100
 _TOXIC_PER_BATCH = 24
@@ -67,7 +71,7 @@ def train(texts: pa.Array, toxic: np.ndarray, seed: int = 0) -> ToxicityModel:
     weights["embeddings"][:, 0] = leanings
     weights["output_bias"] -= 3
     model, windows = ToxicityModel(vocabulary, weights), Windows(texts, vocabulary)
-    optimiser = Adam(weights, dict.fromkeys(weights, 0.01) | {"embeddings": 0.003})
+    optimiser = Adam(weights, dict.fromkeys(weights, 0.01) | {"embeddings": 0.0007})
 
     word_leanings = windows.spell(np.arange(windows.padding + 1)).vectors(leanings[:, None]).sum(axis=1)
     suspicion = (word_leanings**2)[windows.words(slice(None))].sum(axis=0)
@@ -95,7 +99,9 @@ def _gradients(
     shown[random.random(len(batch)) < 0.2, :_EMBEDDING_SIZE] = 0
     inputs = spellings.vectors(weights["embeddings"])[places.reshape(words.shape)] * shown
     run = Pass(weights, inputs, words != windows.padding, training=True)
-    found, by_input = run.gradients((sigmoid(run.logits) - toxic) / len(batch))
+    chances = sigmoid(run.logits)
+    believed = toxic * chances / (chances + _LABEL_NOISE * (1 - chances))
+    found, by_input = run.gradients((chances - believed) / len(batch))
     by_vector = np.stack([np.bincount(places, part) for part in (by_input * shown).reshape(len(places), -1).T], axis=1)
     return found | {"embeddings": spellings.gradient(by_vector, weights["embeddings"])}
 
@@ -119,8 +125,8 @@ def _originals(texts: pa.Array, toxic: np.ndarray) -> np.ndarray:
 def _choose_vocabulary(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The features worth an embedding, and how far each leans to the toxic side, to start its embedding from.
 
-    These are the most frequent ones, as context, and those whose share of toxic texts is too high for chance
-    by a likelihood-ratio test. Embeddings of all the other rare features would only memorise the sample.
+    These are the most frequent words, as context, and the features whose share of toxic texts is too high for
+    chance by a likelihood-ratio test. Embeddings of all the other rare features would only memorise the sample.
     """
     keys, in_toxic = _text_counts(texts.filter(toxic))
     clean_keys, clean_counts = _text_counts(texts.filter(~toxic))
@@ -134,15 +140,14 @@ def _choose_vocabulary(texts: pa.Array, toxic: np.ndarray) -> tuple[np.ndarray,
     evidence += in_clean * np.log(np.maximum(in_clean, 1) / (total * (1 - expected)))
     leanings = np.log((in_toxic / expected + 1) / (in_clean / (1 - expected) + 1))
     telling = (evidence >= _MIN_EVIDENCE) & (leanings > 1.5)
-    chosen = [np.flatnonzero(telling)[np.argsort(-evidence[telling])[:_TELLING_FEATURES]]]
-    for kind in (is_word(keys), ~is_word(keys)):
-        chosen.append(np.flatnonzero(kind)[np.argsort(-total[kind])[:_FREQUENT_FEATURES]])
-    chosen = np.unique(np.concatenate(chosen))
+    most_telling = np.flatnonzero(telling)[np.argsort(-evidence[telling])[:_TELLING_FEATURES]]
+    words = np.flatnonzero(is_word(keys))
+    chosen = np.union1d(most_telling, words[np.argsort(-total[words])[:_FREQUENT_WORDS]])
     return keys[chosen], (np.where(telling, leanings, 0)[chosen] / 4).astype(np.float32)
 
 
 def _text_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of all features in ascending order, and the number of texts that have each."""
+    """The keys of all features in ascending order, and how many different words, a few per text, have each."""
     keys, counts = np.empty(0, np.uint64), np.empty(0)
     for run in runs(texts, _COUNTING_BYTES):
         words = Words(texts[run])
@@ -152,9 +157,10 @@ def _text_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         owners, found = map(np.concatenate, zip(*features(distinct)))
         found, numbers = np.unique(found[np.argsort(owners, kind="stable")], return_inverse=True)
         sizes = np.bincount(owners)
+        rows, places = np.divmod(pd.unique(owners_of(words.counts) * len(distinct) + places), len(distinct))
         used = numbers[ranges(bounds_of(sizes)[places], sizes[places])]
-        pairs = np.sort(np.repeat(owners_of(words.counts), sizes[places]) * len(found) + used)
-        in_run = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] % len(found))
+        pairs, uses = np.unique(np.repeat(rows, sizes[places]) * len(found) + used, return_counts=True)
+        in_run = np.bincount(pairs % len(found), np.minimum(uses, _WORDS_PER_TEXT))
         keys, merged = np.unique(np.concatenate([keys, found]), return_inverse=True)
         counts = np.bincount(merged, np.concatenate([counts, in_run]))
     return keys, counts
