@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mostrador.llm.arrays import Words, bounds_of, hashes, ranges, raw_bytes, stretches
+from mostrador.llm.arrays import Words, bounds_of, hashes, ranges, raw_bytes
 from mostrador.llm.frames import block_number, corpus_bytes, other_columns, restore_columns
 
 _BLOCKS_PER_SHARD = 4
@@ -171,14 +171,18 @@ def _after_first(digests: np.ndarray, ids: np.ndarray) -> np.ndarray:
 def _pack(receivers: np.ndarray, sender: int, **arrays: np.ndarray) -> pa.Table:
     """One row per receiver, with its share of each array as bytes, in order. Booleans take one bit each."""
     order = np.argsort(receivers, kind="stable")
-    shares = [order[stretch] for stretch in stretches(receivers[order])]
-    columns = {
-        "receiver": pa.array([int(receivers[share[0]]) for share in shares], pa.int64()),
-        "sender": pa.array([sender] * len(shares), pa.int64()),
-    }
+    addressed, sizes = np.unique(receivers, return_counts=True)
+    columns = {"receiver": addressed.astype(np.int64), "sender": np.full(len(sizes), sender)}
     for name, values in arrays.items():
-        parts = (np.packbits(values[share]) if values.dtype == bool else values[share] for share in shares)
-        columns[name] = pa.array([part.tobytes() for part in parts], pa.binary())
+        if values.dtype == bool:
+            bounds = bounds_of((sizes + 7) // 8)
+            bits = np.zeros(8 * bounds[-1], bool)
+            bits[ranges(8 * bounds[:-1], sizes)] = values[order]
+            data = np.packbits(bits)
+        else:
+            data, bounds = values[order].ravel(), bounds_of(sizes) * values[:1].nbytes
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+        columns[name] = pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
     return pa.table(columns)
 
 

@@ -3,8 +3,10 @@ import random
 import numpy as np
 import pytest
 
+from mostrador.llm.jobs import repeated_passages
 from mostrador.llm.substrings import count_min, remove_repeated_passages
-from tests.helpers import assert_same_rows, final_plan, records
+from mostrador.plans.statements import equivalent_sql
+from tests.helpers import assert_same_rows, final_plan, query, records
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_columns, words_of
 
 
@@ -54,6 +56,12 @@ def test_layout_odd_ids_and_other_columns(spark):
     assert result.select("block", "row").distinct().collect() == [("mine", "mine")]
 
 
+def test_the_report_matches_its_sql(spark, sample_dir):
+    expected = query(sample_dir, equivalent_sql(repeated_passages))
+    assert any(0 < row["n_removed"] < row["n_words"] for row in expected)
+    assert_same_rows(records(repeated_passages(spark, sample_dir)), expected)
+
+
 def test_texts_are_shuffled_once(spark, sample_dir):
     plan = final_plan(remove_repeated_passages(spark.read.parquet(f"{sample_dir}/documents.parquet")))
     assert plan.count("FileScan") == 1 and plan.count("ReusedExchange") == 2
