@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from mostrador.operators.joins import lookup
-from mostrador.session import shared_folder
+from mostrador.session import scratch_folder
 
 _ROW_BYTES = 64
 
@@ -24,12 +22,9 @@ def stored(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the table is compressed, can be read by column, and tells Spark its true size.
     It is removed when the application ends.
     """
-    spark = rows.sparkSession
-    folder = f"{shared_folder(spark)}/scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    path = f"{scratch_folder(rows.sparkSession)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def corpus_bytes(docs: DataFrame) -> int:
