@@ -4,7 +4,7 @@ No piece spans two words, so a document's lattice is a chain of word lattices an
 product of theirs. Each different word of a batch is therefore scored once.
 
 The word counts grow with the corpus and stay a table. Only a bounded number of the commonest words travel with
-the tasks; the rarer ones, none of which can be a hot key, are joined.
+the tasks, which takes the hot keys out of the join that looks up all the others.
 """
 
 from __future__ import annotations

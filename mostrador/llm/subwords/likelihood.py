@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -12,6 +13,7 @@ from mostrador.llm.arrays import owners_of, runs
 from mostrador.llm.subwords.vocabulary import NO_PIECE, SPACE, Lattice, Vocabulary, in_step
 
 _LATTICE_BYTES = 1 << 17
+_SECTION = 1 << 16
 # The unknown piece stands for any character, each as likely as the next.
 _LOG_CHARACTERS = float(np.log(0x110000))
 _PRIOR_END = 1e-3
@@ -44,32 +46,61 @@ class PieceModel:
 
     def log_likelihoods(self, words: pa.Array) -> np.ndarray:
         """The natural logarithm of each word's marginal probability, with the space that opens it."""
-        totals = [np.empty(0)]
-        for run in runs(words, _LATTICE_BYTES):
-            edges = _Edges(self, words[run])
-            totals.append(edges.forward()[edges.last_nodes])
-        return np.concatenate(totals)
+        totals = np.empty(len(words))
+        for run, sections in self._sections(words):
+            for edges, before in self._forward(sections):
+                totals[run] = before[edges.last_nodes]
+        return totals
 
     def expected_counts(self, words: pa.Array, counts: np.ndarray) -> np.ndarray:
         """How often each piece is expected to be used by words that occur ``counts`` times."""
         expected = np.zeros(len(self.log_probabilities))
-        for run in runs(words, _LATTICE_BYTES):
-            edges = _Edges(self, words[run])
-            before, after = edges.forward(), edges.backward()
-            through = before[edges.tails] + edges.weights + after[edges.heads] - before[edges.last_nodes][edges.words]
-            expected += np.bincount(edges.pieces, np.exp(through) * counts[run][edges.words], len(expected))
+        for run, sections in self._sections(words):
+            befores, leaving = [], None
+            for edges, before in self._forward(sections):
+                befores.append(before)
+            totals = before[edges.last_nodes]
+            for section, before in zip(reversed(sections), reversed(befores)):
+                if leaving is not None:
+                    edges = _Edges(self, section, _SECTION)
+                leaving = after = edges.backward(leaving)
+                through = before[edges.tails] + edges.weights + after[edges.heads] - totals[edges.words]
+                expected += np.bincount(edges.pieces, np.exp(through) * counts[run][edges.words], len(expected))
         return expected
 
+    def _sections(self, words: pa.Array) -> Iterator[tuple[slice, list[pa.Array]]]:
+        """Runs of words that fit in memory as one lattice. A giant word comes alone, in overlapping sections."""
+        spelled = pc.binary_join_element_wise(SPACE, words.cast(pa.string()), "")
+        for run in runs(spelled, _LATTICE_BYTES):
+            last = spelled[run.stop - 1].as_py()
+            if len(last) > _SECTION:
+                reach, starts = _SECTION + self.vocabulary.longest, range(0, len(last), _SECTION)
+                yield slice(run.stop - 1, run.stop), [pa.array([last[start : start + reach]]) for start in starts]
+                run = slice(run.start, run.stop - 1)
+            if run.stop > run.start:
+                yield run, [spelled[run]]
+
+    def _forward(self, sections: list[pa.Array]) -> Iterator[tuple[_Edges, np.ndarray]]:
+        arriving = None
+        for section in sections:
+            edges = _Edges(self, section, None if section is sections[-1] else _SECTION)
+            before = edges.forward(arriving)
+            yield edges, before
+            arriving = before[_SECTION:]
+
 
 class _Edges:
-    """The weighted lattices of many words. A word of n characters has n + 1 nodes of its own."""
+    """The weighted lattices of many words. A word of n characters has n + 1 nodes of its own.
+
+    A section of a longer word owns only the pieces that start within its first ``limit`` characters.
+    """
 
-    def __init__(self, model: PieceModel, words: pa.Array):
-        lattice = Lattice(model.vocabulary, pc.binary_join_element_wise(SPACE, words.cast(pa.string()), ""))
+    def __init__(self, model: PieceModel, words: pa.Array, limit: int | None):
+        lattice = Lattice(model.vocabulary, words)
         sizes = np.diff(lattice.bounds)
-        steps = in_step(lattice.bounds[:-1], sizes)
+        steps = in_step(lattice.bounds[:-1], sizes)[:limit]
         order = np.concatenate(steps)
-        rows, extra = np.nonzero(lattice.pieces[order] != NO_PIECE)
+        rows, extra = np.nonzero(lattice.pieces.take(order, axis=0) != NO_PIECE)
         starts = order[rows]
         self.pieces, self.words = lattice.pieces[starts, extra], owners_of(sizes)[starts]
         self.weights = model.log_probabilities[self.pieces]
@@ -81,19 +112,25 @@ class _Edges:
         cuts = np.searchsorted(rows, np.cumsum([0, *map(len, steps)])).tolist()
         self._steps = list(map(slice, cuts, cuts[1:]))
 
-    def forward(self) -> np.ndarray:
-        """The log probability of all paths from the word's start to each node."""
+    def forward(self, arriving: np.ndarray | None) -> np.ndarray:
+        """The log probability of all paths to each node, from the word's start or ``arriving`` at the first nodes."""
         logs = np.full(self.last_nodes[-1] + 1, -np.inf)
-        logs[self.first_nodes] = 0
+        if arriving is None:
+            logs[self.first_nodes] = 0
+        else:
+            logs[: len(arriving)] = arriving
         for step in self._steps:
             heads = self.heads[step]
             logs[heads] = np.logaddexp(logs[heads], logs[self.tails[step]] + self.weights[step])
         return logs
 
-    def backward(self) -> np.ndarray:
-        """The log probability of all paths from each node to the word's end."""
+    def backward(self, leaving: np.ndarray | None) -> np.ndarray:
+        """The log probability of all paths from each node, to the word's end or ``leaving`` by the next section."""
         logs = np.full(self.last_nodes[-1] + 1, -np.inf)
-        logs[self.last_nodes] = 0
+        if leaving is None:
+            logs[self.last_nodes] = 0
+        else:
+            logs[len(self._steps) :] = leaving[: len(logs) - len(self._steps)]
         for step in reversed(self._steps):
             np.logaddexp.at(logs, self.tails[step], logs[self.heads[step]] + self.weights[step])
         return logs

@@ -7,6 +7,7 @@ import pytest
 
 from mostrador.llm.byte_bpe import tokenizer_file
 from mostrador.llm.language_model import fit_language_model, score_documents
+from mostrador.llm.subwords import likelihood
 from mostrador.llm.subwords.likelihood import PieceModel
 from mostrador.llm.subwords.vocabulary import Vocabulary
 from tests.helpers import column, records
@@ -37,7 +38,10 @@ def segmentations(model, word):
     return list(spell("▁" + word))
 
 
-def test_recursions_sum_over_all_segmentations(prior):
+@pytest.mark.parametrize("section", [1 << 16, 3, 4])
+def test_recursions_sum_over_all_segmentations(prior, monkeypatch, section):
+    monkeypatch.setattr(likelihood, "_SECTION", section)
+    monkeypatch.setattr(likelihood, "_LATTICE_BYTES", 2 * section)
     words, counts = ["a", "nation", "aaaaaaa", "é漢\U000e0101x"], np.array([1, 2, 3, 4])
     totals, expected = [], np.zeros(len(prior.log_probabilities))
     for word, count in zip(words, counts):
@@ -52,7 +56,7 @@ def test_recursions_sum_over_all_segmentations(prior):
 
 def test_scores_match_plain_counting(spark):
     training = [*ODD_TEXTS, *(prose(row, 40) for row in range(30))]
-    texts = [*training, "ONE unseen", prose("long", 30_000), "q" * 5000]
+    texts = [*training, "ONE unseen", prose("long", 30_000), "q" * 70_000]
     model = fit_language_model(documents(spark, enumerate(training)), tokenizer_file(PIECES))
     counts = Counter(token for text in training for token in [*words_of(ascii_lower(text)), None])
     assert model.tokens == counts.total() and np.exp(model.pieces.log_probabilities).sum() == pytest.approx(1)
