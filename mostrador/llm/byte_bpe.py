@@ -22,6 +22,8 @@ _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 # Latin, Greek and Cyrillic letters and common punctuation, which all regular expression engines classify alike.
 _COMMON_CHARACTERS = r"^[\t\n\r -~¡-ɏΑ-ΡΣ-ώЀ-џ‐-‧]*$"
+# The time that tiktoken takes can grow with the square of a word's length.
+_LONGEST_COMMON_WORD = 256
 _ENCODE_BYTES = 1 << 18
 
 
@@ -51,7 +53,8 @@ class BatchTokenizer:
             return ids.flatten().to_numpy(), ids.offsets.to_numpy()
         words, first_words = self._cut(texts)
         distinct = words.dictionary
-        common = pc.match_substring_regex(distinct, _COMMON_CHARACTERS)
+        short = pc.less_equal(pc.binary_length(distinct), _LONGEST_COMMON_WORD)
+        common = pc.and_(short, pc.match_substring_regex(distinct, _COMMON_CHARACTERS))
         for token in self._added:
             common = pc.and_not(common, pc.match_substring(distinct, token))
         fast = self._ids(distinct.filter(common), self._merger.encode_ordinary)

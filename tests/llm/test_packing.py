@@ -46,7 +46,7 @@ def test_costs_are_more_even_than_filling_one_sequence_after_another():
 
 
 def test_pieces_tile_documents_and_sequences(spark):
-    texts = [*ODD_TEXTS, *(prose(row, row * 7 % 300) for row in range(150)), " a" * 127, prose(0, 30_000), "z" * 20_000]
+    texts = [*ODD_TEXTS, *(prose(row, row * 7 % 300) for row in range(150)), " a" * 127, prose(0, 30_000), "z" * 60_000]
     expected = [[*ids, 0] for ids in library_ids(BYTE_BPE, texts)]
     docs = with_columns(documents(spark, enumerate(texts)), "pool", "length", "ids")
     packed = pack_documents(docs, tokenizer_file(BYTE_BPE), capacity=128, pool_bytes=100_000)
