@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 from operator import or_
 
@@ -42,3 +42,8 @@ def first_reason(otherwise: Column | str | None = None, /, **reasons: Column) ->
 def matching_names(**conditions: Column) -> Column:
     """An array of the names of all conditions that are true."""
     return F.array_compact(F.array(*(F.when(condition, name) for name, condition in conditions.items())))
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, evaluating ``value`` a single time however often ``use`` mentions it."""
+    return F.get(F.transform(F.array(value), use), 0)

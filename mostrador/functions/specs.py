@@ -16,6 +16,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from mostrador.functions.logic import once
+
 _STRING_BODY = r'(?:[^"\\]++|\\.)*+'
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _SCALAR = rf'"({_STRING_BODY})"|({_NUMBER})(?!\s*:)'
@@ -47,11 +49,6 @@ THEN aggregate(
 """
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, evaluating ``value`` a single time however often ``use`` mentions it."""
-    return F.get(F.transform(F.array(value), use), 0)
-
-
 def _read(json_text: Column, end: str, element_type: str) -> Column:
     """Read ``[json_text, end]``. The unmarked ``end`` comes second only after exactly one valid value."""
     marked = F.regexp_replace(json_text, _SCALAR, '"$2|$1"')
@@ -75,7 +72,7 @@ def _last_value_per_key(read: Column) -> Column:
 
 def parse_object(json_text: Column) -> Column:
     """The top-level keys and tokens of a JSON object; null if the text is anything else."""
-    return _once(
+    return once(
         _read(json_text, '{"end":true}', "map<string,string>"),
         lambda read: F.when(F.get(read, 1)["end"].isNotNull(), _last_value_per_key(F.get(read, 0))),
     )
@@ -197,7 +194,7 @@ def _respelled(json_text: Column) -> Column:
         pieces = F.regexp_extract_all(whole, F.lit(_ESCAPE_OR_TEXT), 0)
         return F.when(whole.contains("\\u"), F.array_join(F.transform(pieces, respell), "")).otherwise(whole)
 
-    return _once(json_text, if_escaped)
+    return once(json_text, if_escaped)
 
 
 def _is_nested(token: Column) -> Column:
