@@ -17,8 +17,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from mostrador.functions.logic import once
 from mostrador.llm.frames import other_columns, restore_columns, stored
-from mostrador.llm.terms import TERM, document_frequencies
+from mostrador.llm.terms import TERM, document_frequencies, terms_of
 from mostrador.operators.joins import lookup
 
 # Look-behinds and possessive repeats change no match; they keep the time linear and the stack flat on long runs.
@@ -34,16 +35,17 @@ _SPANS = "array<struct<start: bigint, end: bigint, kind: string, replacement: st
 
 
 def sanitise(
-    docs: DataFrame, names: Sequence[str] = (), threshold: float = 0.8, min_texts: int = 2, reach: int = 200
+    docs: DataFrame, names: Sequence[str] = (), threshold: float = 0.9, min_texts: int = 1, reach: int = 200
 ) -> DataFrame:
     """``docs`` with a sanitised ``text`` and the ``spans`` of the old text that were replaced.
 
     Protected are emails, IP addresses (parts up to 255), card numbers (13 to 19 digits that pass the Luhn check),
     international phone numbers (9 to 15 digits) and the given ``names``. Each becomes a tag such as ``[EMAIL]``.
 
-    A term co-occurs with an entity if it begins within ``reach`` characters of it. If it does so in at least
-    ``min_texts`` different texts and its disclosure reaches ``threshold``, it is replaced throughout those texts:
-    generalised to its first letters and ``*`` if those are common enough to be safe, and removed otherwise.
+    A term co-occurs with an entity if it lies within ``reach`` characters of it, with no other match of that kind
+    in between. If it does so in at least ``min_texts`` different texts and its disclosure reaches ``threshold``, it
+    is replaced throughout those texts: generalised to its first letters and ``*`` if those are common enough to be
+    safe, and removed otherwise.
 
     A span has a ``start`` and an exclusive ``end`` in code points, a ``kind`` (of entity, or ``term``) and its
     ``replacement``. Entities of different kinds may overlap; they are all listed, and the first one's tag stands
@@ -55,14 +57,14 @@ def sanitise(
     suspect = _has_match(patterns)
     key = F.unhex(F.sha2("text", 256)).alias("key")
     texts = stored(rows.where(suspect).groupBy("text").agg(F.count("*").alias("copies")).select("*", key))
-    mentions = stored(_mentions(texts, patterns))
-    terms = _disclosing_terms(rows, texts, mentions, threshold, min_texts, reach)
+    mentions = stored(_mentions(texts, patterns, reach))
+    terms = _disclosing_terms(rows, texts, mentions, threshold, min_texts)
     edits = _edits(mentions.select(*terms.columns).unionByName(terms))
 
     no_spans = F.array().cast(_SPANS)
     spans = F.transform("edits", lambda edit: edit.dropFields("byte_start", "kept_from"))
-    edited = lookup(rows.where(suspect).select("row", key, F.col("text").cast("binary")), edits, "key").select(
-        F.coalesce(_edited_text(), "text").cast("string").alias("text"),
+    edited = lookup(rows.where(suspect).select("row", key, "text"), edits, "key").select(
+        F.coalesce(_edited_text(), "text").alias("text"),
         "row",
         F.coalesce(spans, no_spans).alias("spans"),
     )
@@ -82,36 +84,40 @@ def _has_match(patterns: Mapping[str, str]) -> Column:
     return F.coalesce(found | text.rlike(patterns["name"]) if "name" in patterns else found, F.lit(False))
 
 
-def _located(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
-    """Each match's ``kind``, ``value`` and place: the running length of the matches and the gaps between them."""
-    searches = [
-        F.struct(
-            F.lit(kind).alias("kind"),
-            F.arrays_zip(
-                F.split("text", pattern).alias("gap"), F.regexp_extract_all("text", F.lit(pattern), 0).alias("value")
-            ).alias("pieces"),
-        )
-        for kind, pattern in patterns.items()
-    ]
-    kinds = texts.select("key", "copies", F.inline(F.array(*searches)))
-    pieces = kinds.select("key", "copies", "kind", F.posexplode("pieces")).where("col.value IS NOT NULL")
-    step = F.concat("col.gap", "col.value")
+def _pieces(pattern: str) -> Column:
+    """The text as its matches: each ``value`` with the ``gap`` before it and the one ``after`` it."""
+
+    def zipped(gaps: Column) -> Column:
+        def piece(value: Column, place: Column) -> Column:
+            return F.struct(gaps[place].alias("gap"), value.alias("value"), gaps[place + 1].alias("after"))
+
+        return F.transform(F.regexp_extract_all("text", F.lit(pattern), 0), piece)
+
+    return once(F.split("text", pattern), zipped)
+
+
+def _located(pieces: DataFrame) -> DataFrame:
+    """Turn the ``gap`` before each match into its place, by the running length of the text's gaps and matches."""
     so_far = Window.partitionBy("key", "kind").orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
-    ends = pieces.select(
-        "key",
-        "copies",
-        "kind",
-        "col.value",
-        F.sum(F.length(step)).over(so_far).alias("end"),
-        F.sum(F.octet_length(step)).over(so_far).alias("byte_end"),
-    )
+    step = F.concat("gap", "value")
+    steps = pieces.withColumns({"end": F.length(step), "byte_end": F.octet_length(step)}).drop("gap")
+    ends = steps.withColumns({name: F.sum(name).over(so_far) for name in ("end", "byte_end")})
     return ends.withColumns(
         {"start": F.col("end") - F.length("value"), "byte_start": F.col("byte_end") - F.octet_length("value")}
     )
 
 
-def _mentions(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
-    """The valid matches, each with the ``entity`` that it spells and its ``replacement``."""
+def _mentions(texts: DataFrame, patterns: Mapping[str, str], reach: int) -> DataFrame:
+    """The valid matches, each with the ``entity`` that it spells, the terms ``beside`` it and its ``replacement``."""
+    searches = [F.struct(F.lit(kind).alias("kind"), _pieces(regex).alias("pieces")) for kind, regex in patterns.items()]
+    kinds = texts.select("key", "copies", F.inline(F.array(*searches)))
+    # One character more than the reach shows whether a term was cut off; padding keeps that of a shorter gap whole.
+    before = F.regexp_replace(F.right(F.concat(F.lit(" "), "col.gap"), F.lit(reach + 1)), f"^{TERM}", "")
+    after = F.regexp_replace(F.left(F.concat("col.after", F.lit(" ")), F.lit(reach + 1)), rf"{TERM}\z", "")
+    beside = F.array_union(terms_of(before), terms_of(after)).alias("beside")
+    pieces = kinds.select("key", "copies", "kind", F.posexplode("pieces"))
+    matches = _located(pieces.select("key", "copies", "kind", "pos", "col.gap", "col.value", beside))
+
     kind, digits = F.col("kind"), F.col("digits")
     parts_fit = F.forall(F.split("value", r"\."), lambda part: part.try_cast("int") <= 255)
     valid = (
@@ -121,7 +127,7 @@ def _mentions(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
         .otherwise(True)
     )
     spelling = F.when(kind.isin("card", "phone"), digits).otherwise(F.lower("value"))
-    matches = _located(texts, patterns).withColumn("digits", F.regexp_replace("value", "[^0-9]", "")).where(valid)
+    matches = matches.withColumn("digits", F.regexp_replace("value", "[^0-9]", "")).where(valid)
     tag = F.concat(F.lit("["), F.upper(kind), F.lit("]"))
     return matches.withColumns({"entity": F.xxhash64(kind, spelling), "replacement": tag}).drop("digits", "value")
 
@@ -135,7 +141,7 @@ def _passes_luhn(digits: Column) -> Column:
 
 
 def _disclosing_terms(
-    corpus: DataFrame, texts: DataFrame, mentions: DataFrame, threshold: float, min_texts: int, reach: int
+    corpus: DataFrame, texts: DataFrame, mentions: DataFrame, threshold: float, min_texts: int
 ) -> DataFrame:
     """The places and replacements of the terms that disclose an entity of their text."""
     size = F.lit(float(corpus.count()))
@@ -150,10 +156,8 @@ def _disclosing_terms(
         return F.try_divide(F.log(F.col(together) / F.col(term_docs)) + information, information) >= threshold
 
     entities = recurring(mentions.select("key", "copies", "entity").distinct(), ["entity"], "entity_docs")
-    anchors = stored(lookup(mentions.select("key", "entity", "start", "end"), entities, "entity", "inner"))
-    places = _located(texts.join(anchors, "key", "left_semi"), {"term": TERM})
-    places = stored(places.withColumn("term", F.lower("value")).drop("value"))
-    beside = stored(_beside(places, anchors, reach))
+    anchors = lookup(mentions, entities, "entity", "inner")
+    beside = stored(anchors.selectExpr("key", "copies", "entity", "entity_docs", "explode(beside) AS term").distinct())
 
     pairs = recurring(beside, ["entity", "entity_docs", "term"], "together")
     risky = lookup(pairs, frequencies, "term", "inner").where(discloses("together", "term_docs"))
@@ -164,19 +168,32 @@ def _disclosing_terms(
     rules = lookup(risky, stems, "stem").select("entity", "term", replacement, safe.alias("safe"))
     strictest = F.min_by("replacement", "safe").alias("replacement")
     chosen = lookup(beside, rules, ["entity", "term"], "inner").groupBy("key", "term").agg(strictest)
-    replaced = places.join(chosen, ["key", "term"])
-    return replaced.select("key", "start", "end", "kind", "replacement", "byte_start", "byte_end")
+    by_text = F.map_from_entries(F.collect_list(F.struct("term", "replacement"))).alias("replacements")
+    occurrences = _located(_occurrences(texts.join(chosen.groupBy("key").agg(by_text), "key")))
+    return occurrences.select("key", "start", "end", "kind", "replacement", "byte_start", "byte_end")
+
+
+def _occurrences(texts: DataFrame) -> DataFrame:
+    """One row for each use of a term of the text's ``replacements``. All other terms become part of the gaps."""
+    pieces, uses = F.col("pieces"), F.col("uses")
 
+    def use(piece: Column, place: Column) -> Column:
+        return F.struct(place.alias("place"), F.col("replacements")[F.lower(piece.value)].alias("replacement"))
 
-def _beside(places: DataFrame, anchors: DataFrame, reach: int) -> DataFrame:
-    """Which terms stand near which entities in each text. Joining by bands of the text keeps the work linear."""
-    first, last = F.col("entity_start") - reach, F.col("entity_end") + reach
-    bands = F.explode(F.sequence(F.floor(first / reach), F.floor(last / reach)))
-    around = anchors.withColumnsRenamed({"start": "entity_start", "end": "entity_end"}).withColumn("band", bands)
-    joined = places.withColumn("band", F.floor(F.col("start") / reach)).join(around, ["key", "band"])
-    outside = (F.col("end") <= F.col("entity_start")) | (F.col("start") >= F.col("entity_end"))
-    near = joined.where(outside & F.col("start").between(first, last))
-    return near.select("key", "copies", "entity", "entity_docs", "term").distinct()
+    def widened(found: Column, number: Column) -> Column:
+        def passed(place: Column) -> Column:
+            return F.concat_ws("", pieces[place].gap, F.when(place < found.place, pieces[place].value))
+
+        first = F.coalesce(F.get(uses, number - 1).place + 1, F.lit(0))
+        gap = F.array_join(F.transform(F.sequence(first, found.place), passed), "")
+        return F.struct(number.alias("pos"), gap.alias("gap"), pieces[found.place].value, found.replacement)
+
+    # One-row generators keep the optimiser from copying these arrays into the lambdas that index them.
+    split = texts.select("key", "replacements", F.explode(F.array(_pieces(TERM))).alias("pieces"))
+    found = F.filter(F.transform(pieces, use), lambda it: it.replacement.isNotNull())
+    marked = split.select("key", "pieces", F.explode(F.array(found)).alias("uses"))
+    rows = marked.select("key", F.lit("term"), F.inline(F.transform(uses, widened)))
+    return rows.toDF("key", "kind", "pos", "gap", "value", "replacement")
 
 
 def _edits(spans: DataFrame) -> DataFrame:
@@ -190,11 +207,14 @@ def _edits(spans: DataFrame) -> DataFrame:
 
 
 def _edited_text() -> Column:
-    """Apply ``edits`` to the bytes in ``text``; unlike characters, bytes are found without scanning."""
+    """Apply ``edits`` to the bytes of ``text``; unlike characters, bytes are found without scanning."""
+
+    def edited(data: Column) -> Column:
+        def up_to_end_of(edit: Column) -> Column:
+            gap = F.substr(data, edit.kept_from + 1, edit.byte_start - edit.kept_from).cast("string")
+            return F.when(edit.byte_start >= edit.kept_from, F.concat(gap, edit.replacement))
 
-    def up_to_end_of(edit: Column) -> Column:
-        gap = F.substr("text", edit.kept_from + 1, edit.byte_start - edit.kept_from).cast("string")
-        return F.when(edit.byte_start >= edit.kept_from, F.concat(gap, edit.replacement))
+        rest = F.substr(data, F.col("rest") + 1).cast("string")
+        return F.concat(F.array_join(F.transform("edits", up_to_end_of), ""), rest)
 
-    rest = F.substr("text", F.col("rest") + 1).cast("string")
-    return F.concat(F.array_join(F.transform("edits", up_to_end_of), ""), rest).cast("binary")
+    return once(F.col("text").cast("binary"), edited)

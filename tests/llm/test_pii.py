@@ -49,13 +49,18 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
         *["copied uniqueword bob@example.com"] * 3,
         *(f"the market shop {prose(row, 300)}" for row in range(60)),
     ]
-    found = [row["text"] for row in sanitised(spark, texts)]
+    found = [row["text"] for row in sanitised(spark, texts, threshold=0.8, min_texts=2)]
     assert found[0] == "the [REDACTED] mar* shop: [EMAIL]"
     assert found[1] == f"[EMAIL] at the [REDACTED] mar* shop, once. {prose(1, 200)} [REDACTED] faraway"
     assert found[3] == "copied uniqueword [EMAIL]"
     assert found[6:] == texts[6:]
 
 
+def test_a_term_that_only_stands_beside_one_mention_discloses_it(spark):
+    texts = ["Write to Zebedee at z@example.com soon", "Write to me at home soon", "Write soon, to look at"]
+    assert sanitised(spark, texts)[0]["text"] == "Write to [REDACTED] at [EMAIL] soon"
+
+
 def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     # The name is in 2 of 16 texts (3 bits), and in 2 of the 4 with "oboe", which so discloses 2 of the 3 bits.
     texts = ["Ana Ruiz oboe", "oboe ana ruiz", "oboe", "oboe", *["Ana Ruizes"] * 12]
@@ -67,7 +72,7 @@ def test_overlaps_and_very_long_texts(spark):
     texts = ["é +4222222222222 🙂 10.0.0.1@example.com!", "a" * 500_000 + " x@y.z", "1" * 500_000]
     texts += ["é a@b.c" * 20_000, "x@y" + ".z" * 100_000]
     expected = ["é [PHONE] 🙂 [EMAIL]!", "a" * 500_000 + " [EMAIL]", texts[2], "é [EMAIL]" * 20_000, "[EMAIL]"]
-    assert [row["text"] for row in sanitised(spark, texts)] == expected
+    assert [row["text"] for row in sanitised(spark, texts, min_texts=2)] == expected
 
 
 def test_odd_rows_keep_their_columns_and_need_no_python(spark):
