@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -13,6 +15,13 @@ import xxhash
 RUN_BYTES = 4 << 20
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. Arrow and NumPy each keep theirs, so a long-lived worker only grows."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where consecutive stretches of the given sizes begin, followed by where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

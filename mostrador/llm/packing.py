@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mostrador.llm.arrays import release_memory
 from mostrador.llm.byte_bpe import BatchTokenizer
 from mostrador.llm.frames import block_number, corpus_bytes
 
@@ -31,7 +32,7 @@ def pack_documents(
     capacity: int = 1024,
     end_id: int = 0,
     break_even: float = 4096.0,
-    pool_bytes: int = 8 << 20,
+    pool_bytes: int = 4 << 20,
 ) -> DataFrame:
     """Tokenise every text, append ``end_id``, and place all ids in sequences of at most ``capacity``.
 
@@ -47,6 +48,7 @@ def pack_documents(
     pools = corpus_bytes(docs) // pool_bytes + 1
 
     def pack(pool: pa.Table) -> pa.Table:
+        release_memory()
         pool = pool.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         ids, bounds = tokenizer.encode(pool["text"].combine_chunks())
         ids, bounds = np.insert(ids.astype("<u4"), bounds[1:], end_id), bounds + np.arange(len(bounds))

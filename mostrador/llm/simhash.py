@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mostrador.llm.arrays import Words, owners_of, ranges, runs
+from mostrador.llm.arrays import Words, owners_of, ranges, release_memory, runs
 from mostrador.llm.frames import other_columns, restore_columns, stored
 from mostrador.operators.components import connected_components, lowest_linked
 from mostrador.operators.joins import lookup, union_all
@@ -37,6 +37,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     @F.arrow_udf("bigint")
     def fingerprint(texts: pa.Array) -> pa.Array:
+        release_memory()
         return pa.array(np.concatenate([_fingerprints(texts[run], shingle_words) for run in runs(texts)]))
 
     printed = stored(docs.select("doc_id", fingerprint("text").alias("fingerprint")))

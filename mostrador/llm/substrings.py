@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mostrador.llm.arrays import Words, bounds_of, hashes, ranges, raw_bytes
+from mostrador.llm.arrays import Words, bounds_of, hashes, ranges, raw_bytes, release_memory
 from mostrador.llm.frames import block_number, corpus_bytes, other_columns, restore_columns
 
 _BLOCKS_PER_SHARD = 4
@@ -37,7 +37,7 @@ _SPACE = " \t\n\v\f\r"
 _WORD_WITH_SPACE = re.compile(f"[^{_SPACE}]+[{_SPACE}]*")
 
 
-def remove_repeated_passages(docs: DataFrame, window_words: int = 50, block_bytes: int = 4 << 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window_words: int = 50, block_bytes: int = 2 << 20) -> DataFrame:
     """``docs`` with a shorter ``text``, the ``n_words`` it had and the ``n_removed`` of them.
 
     A word goes if it lies in ``window_words`` consecutive words that a document with a smaller id also has.
@@ -79,6 +79,7 @@ class _Block:
     """The windows of one block. Its rows are sorted, so every step and every retry numbers the words alike."""
 
     def __init__(self, rows: pa.Table, window_words: int):
+        release_memory()
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number = rows["block"][0].as_py()
         self.length = window_words

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mostrador.llm.arrays import release_memory
 from mostrador.llm.frames import stored
 from mostrador.llm.toxicity.model import ToxicityModel, train
 
@@ -44,6 +45,7 @@ def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
+        release_memory()
         return pa.array(model.scores(texts))
 
     return toxicity(text)
