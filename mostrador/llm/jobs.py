@@ -14,7 +14,7 @@ from mostrador.llm.packing import pack_documents
 from mostrador.llm.pii import PATTERNS, sanitise
 from mostrador.llm.simhash import simhash_groups
 from mostrador.llm.substrings import remove_repeated_passages
-from mostrador.llm.subwords.codec import decode, encode
+from mostrador.llm.subwords.codec import encode
 from mostrador.llm.toxicity.model import ToxicityModel
 from mostrador.llm.toxicity.scoring import TOXIC_FROM, fit_toxicity, toxicity_score
 
@@ -80,10 +80,8 @@ def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SentencePiece ids of every document, and whether decoding them gives its text back."""
-    model_path = tokenizer_file(PIECE_MODEL)
-    restored = decode("ids", model_path).eqNullSafe(F.col("text"))
-    encoded = encode(_texts(spark, data_dir), model_path)
-    return encoded.select("doc_id", F.array_size("ids").alias("n_tokens"), "ids", restored.alias("round_trip"))
+    encoded = encode(_texts(spark, data_dir), tokenizer_file(PIECE_MODEL))
+    return encoded.select("doc_id", F.array_size("ids").alias("n_tokens"), "ids", "round_trip")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,9 @@ with each different word as a chunk whose boundary states are known.
 from __future__ import annotations
 
 import codecs
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import pairwise, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -17,13 +19,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.llm.arrays import raw_bytes, runs
+from mostrador.llm.arrays import bounds_of, raw_bytes, release_memory, runs, stretches
 from mostrador.llm.frames import other_columns, restore_columns, stored
 from mostrador.llm.subwords.max_plus import EDGE, Chunks, Weights, boundary_choices
 from mostrador.llm.subwords.vocabulary import SPACE, Vocabulary
 
-_LATTICE_BYTES = 1 << 19
-_IDS = pa.list_(pa.int32())
+Batches = Iterable[pa.RecordBatch]
+
+_LATTICE_BYTES = 1 << 18
+_WORD_LATTICE_BYTES = 1 << 17
+_REMEMBERED_BYTES = 8 << 20
+_IDS_AT_ONCE = 1 << 17
+_CHUNKS_PER_WORD = 8
 
 
 def encode(docs: DataFrame, model_path: str, giant_bytes: int = 1 << 16, chunk_characters: int = 512) -> DataFrame:
@@ -32,23 +39,34 @@ def encode(docs: DataFrame, model_path: str, giant_bytes: int = 1 << 16, chunk_c
     Texts of more than ``giant_bytes`` are scanned in parallel chunks of ``chunk_characters``. The ids are those
     of the SentencePiece library, except that of a unigram model's equally likely segmentations another may be
     chosen, and that user-defined symbols get no precedence. A null text has null ids and an empty text none.
-    Document ids play no part: every row and column is kept, but for a column named ``ids``.
+    ``round_trip`` tells whether decoding the ids gives the text back. Document ids play no part: every row and
+    column is kept, but for columns named like the two new ones.
     """
-    weights = Weights(Vocabulary(model_path))
-
-    @F.arrow_udf("array<int>")
-    def piece_ids(texts: pa.Array) -> pa.Array:
-        ids = pa.concat_arrays([_encode_by_word(weights, texts[run]) for run in runs(texts)])
-        return pc.if_else(texts.is_valid(), ids, None) if texts.null_count else ids
+    vocabulary = Vocabulary(model_path)
+    scan, spell = _Scan(Weights(vocabulary), chunk_characters), _speller(vocabulary)
+    by_word = _WordEncoder(scan)
+    # A Python worker keeps its copy of a broadcast between tasks, and with it what its first encoder has learned.
+    first_in_worker = docs.sparkSession.sparkContext.broadcast({})
+
+    @F.arrow_udf("ids array<int>, round_trip boolean")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder = first_in_worker.value.setdefault("encoder", by_word)
+        for texts in (batch[run] for batch in batches for run in runs(batch)):
+            release_memory()
+            ids = encoder.encode(texts)
+            restored = pc.equal(spell(ids), texts)
+            yield pa.StructArray.from_arrays([ids, restored], ["ids", "round_trip"], mask=texts.is_null())
 
     rows = docs.select("text", other_columns())
     is_giant = F.coalesce(F.octet_length("text") > giant_bytes, F.lit(False))
     giants = stored(rows.where(is_giant).withColumn("key", F.monotonically_increasing_id()))
-    scanned = giants.join(_parallel_scan(giants.select("key", "text"), weights, chunk_characters), "key").drop("key")
-    encoded = rows.where(~is_giant).withColumn("ids", piece_ids("text")).unionByName(scanned)
-    if not len(weights.vocabulary.byte_ids):
-        encoded = encoded.withColumn("ids", _without_repeats(F.col("ids"), weights.vocabulary.unknown))
-    return restore_columns(encoded, "text", "ids")
+    scanned = giants.join(scan.across_tasks(giants.select("key", "text")), "key").drop("key")
+    scanned = scanned.withColumn("round_trip", F.arrow_udf(spell, "string")("ids") == F.col("text"))
+    ordinary = rows.where(~is_giant).withColumn("encoded", encoded("text")).select("text", "row", "encoded.*")
+    result = ordinary.unionByName(scanned)
+    if not len(vocabulary.byte_ids):
+        result = result.withColumn("ids", _without_repeats(F.col("ids"), vocabulary.unknown))
+    return restore_columns(result.fillna(True, "round_trip"), "text", "ids", "round_trip")
 
 
 def decode(ids: Column | str, model_path: str) -> Column:
@@ -57,7 +75,10 @@ def decode(ids: Column | str, model_path: str) -> Column:
     SentencePiece writes spaces as U+2581, so that character comes back as a space. Bytes that are not UTF-8
     become U+FFFD. Control ids, nulls and ids outside the vocabulary spell nothing, and a null array gives null.
     """
-    vocabulary = Vocabulary(model_path)
+    return F.arrow_udf(_speller(Vocabulary(model_path)), "string")(ids)
+
+
+def _speller(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
     spellings = [b""] * (len(vocabulary.pieces) + 1)
     spellings[vocabulary.unknown] = vocabulary.processor.decode([vocabulary.unknown]).encode()
     for value, piece in enumerate(vocabulary.byte_ids):
@@ -67,85 +88,126 @@ def decode(ids: Column | str, model_path: str) -> Column:
     table = pa.array(spellings, pa.large_binary())
     opening = SPACE if vocabulary.processor.normalize("a").startswith(SPACE) else ""
 
-    @F.arrow_udf("string")
-    def spelled(lists: pa.Array) -> pa.Array:
-        codecs.register_error("each_byte", lambda error: ("�", error.start + 1))
+    def spell(lists: pa.Array) -> pa.Array:
+        codecs.register_error("each_byte", lambda error: ("\N{REPLACEMENT CHARACTER}", error.start + 1))
         texts = []
-        for row in lists:
-            if not row.is_valid:
-                texts.append(None)
-                continue
-            known = np.minimum(row.values.fill_null(-1).to_numpy().astype(np.uint64), len(table) - 1)
-            text = raw_bytes(table.take(known))[0].tobytes().decode(errors="each_byte")
-            texts.append(text.removeprefix(opening).replace(SPACE, " "))
-        return pa.array(texts, pa.string())
-
-    return spelled(ids)
-
-
-def _encode_by_word(weights: Weights, texts: pa.Array) -> pa.ListArray:
-    vocabulary = weights.vocabulary
-    normalised = map(vocabulary.processor.normalize, texts.fill_null("").to_pylist())
-    data, bounds = raw_bytes(pa.array(normalised, pa.string()))
-    is_cut = np.zeros(len(data) + 1, bool)
-    if vocabulary.splits_words:
-        first, second, third = SPACE.encode()
-        spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
-        is_cut[spaces[np.diff(spaces, prepend=-4) > 3]] = True
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-    contexts = pc.binary_join_element_wise(EDGE, words.dictionary.cast(pa.string()), EDGE, "")
-    paths = [pa.array([], _IDS)]
-    for run in runs(contexts, _LATTICE_BYTES):
-        paths.append(Chunks(weights, contexts[run], 1, pc.utf8_length(contexts[run]).to_numpy() - 1).best_paths(0, 0))
-    ids = pa.concat_arrays(paths).take(words.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(cuts, bounds)), ids.values)
-
-
-def _parallel_scan(texts: DataFrame, weights: Weights, size: int) -> DataFrame:
-    """The ``ids`` of each ``key``. Only the matrices of a text meet in one task, and they are smaller than it."""
-    margin = weights.vocabulary.longest
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for key, text in zip(batch["key"], batch["text"]):
-                whole = EDGE + weights.vocabulary.processor.normalize(text.as_py()) + EDGE
-                starts = np.arange(1, len(whole), size)
-                contexts = [whole[max(start - margin, 0) : start + size + margin] for start in starts]
-                sizes, margins = np.minimum(len(whole) - starts, size), np.minimum(starts, margin)
-                columns = {"start": starts, "context": contexts, "margin": margins, "size": sizes}
-                yield pa.record_batch({"key": pa.repeat(key, len(starts))} | columns)
-
-    def solvable(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Chunks]]:
-        for batch in batches:
-            for rows in (batch[run] for run in runs(batch["context"], _LATTICE_BYTES)):
-                yield rows, Chunks(weights, rows["context"], rows["margin"].to_numpy(), rows["size"].to_numpy())
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, chunks in solvable(batches):
+        for run in stretches(lists.offsets.to_numpy()[:-1] // _IDS_AT_ONCE):
+            ids = lists[run].flatten().fill_null(-1).to_numpy()
+            data, ends = raw_bytes(table.take(np.minimum(ids.astype(np.uint64), len(table) - 1)))
+            bounds = ends[bounds_of(lists[run].value_lengths().fill_null(0).to_numpy())]
+            spelled = (str(data[start:end], "utf-8", "each_byte") for start, end in pairwise(bounds))
+            texts += (text.removeprefix(opening).replace(SPACE, " ") for text in spelled)
+        return pa.array(texts, pa.string(), mask=lists.is_null())
+
+    return spell
+
+
+class _WordEncoder:
+    """Encodes ordinary texts word by word, and remembers the first words that it meets: the common ones."""
+
+    def __init__(self, scan: _Scan):
+        self._scan, self._weights = scan, scan.weights
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        words, first_words = self._cut(texts)
+        places = pc.index_in(words.dictionary, self._words).fill_null(-1).to_numpy().copy()
+        new_words = words.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new_words))
+        paths = (self._best_paths(new_words[run]) for run in runs(new_words, _WORD_LATTICE_BYTES))
+        known_ids = pa.concat_arrays([self._ids, *paths])
+        if self._words.nbytes < _REMEMBERED_BYTES:
+            self._words, self._ids = pa.concat_arrays([self._words, new_words]), known_ids
+        ids = known_ids.take(places[words.indices.to_numpy()])
+        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
+
+    def _best_paths(self, words: pa.Array) -> pa.ListArray:
+        """Words are solved side by side, so very long ones, as in scripts without spaces, are chunked too."""
+        sizes = pc.utf8_length(words).to_numpy() + 1
+        if sizes.max() > _CHUNKS_PER_WORD * self._scan.size:
+            return self._scan.in_task(words)
+        return Chunks(self._weights, pc.binary_join_element_wise(EDGE, words, EDGE, ""), 1, sizes).best_paths(0, 0)
+
+    def _cut(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """Cut the normalised texts before each run of spaces, unless the vocabulary has pieces that span words."""
+        vocabulary = self._weights.vocabulary
+        normalised = map(vocabulary.processor.normalize, texts.fill_null("").to_pylist())
+        data, bounds = raw_bytes(pa.array(normalised, pa.string()))
+        is_cut = np.zeros(len(data) + 1, bool)
+        if vocabulary.splits_words:
+            first, second, third = SPACE.encode()
+            spaces = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
+            is_cut[spaces[np.diff(spaces, prepend=-4) > 3]] = True
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut).astype(np.int32)
+        words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
+        return words.dictionary_encode(), np.searchsorted(cuts, bounds)
+
+
+@dataclass(frozen=True)
+class _Scan:
+    """The steps of the scan. A chunk of ``size`` characters is known by its text's ``key`` and its ``start``."""
+
+    weights: Weights
+    size: int
+
+    def across_tasks(self, texts: DataFrame) -> DataFrame:
+        """The ``ids`` of each ``key``. Only the matrices of a text meet in one task, and they are smaller than it."""
+
+        def cut(batches: Batches) -> Batches:
+            normalise = self.weights.vocabulary.processor.normalize
+            for batch in batches:
+                yield from map(self._cut, batch["key"].to_pylist(), (normalise(text.as_py()) for text in batch["text"]))
+
+        chunks = texts.mapInArrow(cut, "key long, start long, context string, margin long, size long")
+        chunks = chunks.repartition("key", "start")
+        summaries = chunks.mapInArrow(self._summarise, "key long, start long, exits array<long>, matrix array<double>")
+        states = summaries.groupBy("key").applyInArrow(self._combine, "key long, start long, entry long, exit long")
+        parts = chunks.join(states, ["key", "start"]).mapInArrow(self._trace, "key long, start long, ids array<int>")
+        in_order = F.sort_array(F.collect_list(F.struct("start", "ids")))
+        return parts.groupBy("key").agg(F.flatten(in_order.ids).alias("ids"))
+
+    def in_task(self, texts: pa.Array) -> pa.ListArray:
+        """The same steps over some normalised texts at hand."""
+        batches = list(starmap(self._cut, enumerate(texts.to_pylist())))
+        chunks, bounds = pa.concat_batches(batches), bounds_of(list(map(len, batches)))
+        summaries = pa.Table.from_batches(self._summarise([chunks]))
+        states = pa.concat_tables(self._combine(summaries[first:end]) for first, end in pairwise(bounds))
+        for name in ("entry", "exit"):
+            chunks = chunks.append_column(name, states[name].combine_chunks())
+        ids = pa.concat_batches(self._trace([chunks]))["ids"]
+        return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
+
+    def _cut(self, key: int, text: str) -> pa.RecordBatch:
+        whole, margin = EDGE + text + EDGE, self.weights.vocabulary.longest
+        starts = np.arange(1, len(whole), self.size)
+        contexts = [whole[max(start - margin, 0) : start + self.size + margin] for start in starts]
+        extents = {"margin": np.minimum(starts, margin), "size": np.minimum(len(whole) - starts, self.size)}
+        return pa.record_batch({"key": np.full(len(starts), key), "start": starts, "context": contexts} | extents)
+
+    def _summarise(self, batches: Batches) -> Batches:
+        for rows, chunks in self._solvable(batches):
             exits, matrices = zip(*chunks.transfer_matrices())
             summary = rows.select(["key", "start"]).append_column("exits", pa.array(exits))
             yield summary.append_column("matrix", pa.array([matrix.ravel() for matrix in matrices]))
 
-    def combine(summaries: pa.Table) -> pa.Table:
+    @staticmethod
+    def _combine(summaries: pa.Table) -> pa.Table:
         summaries = summaries.sort_by("start")
         exits = summaries["exits"].to_numpy()
         matrices = [flat.reshape(-1, len(states)) for flat, states in zip(summaries["matrix"].to_numpy(), exits)]
         path = np.array([0, *(states[choice] for states, choice in zip(exits, boundary_choices(matrices)[1:]))])
         return pa.table({"key": summaries["key"], "start": summaries["start"], "entry": path[:-1], "exit": path[1:]})
 
-    def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, chunks in solvable(batches):
+    def _trace(self, batches: Batches) -> Batches:
+        for rows, chunks in self._solvable(batches):
             ids = chunks.best_paths(rows["entry"].to_numpy(), rows["exit"].to_numpy())
             yield rows.select(["key", "start"]).append_column("ids", ids)
 
-    spread = texts.mapInArrow(cut, "key long, start long, context string, margin long, size long")
-    spread = spread.repartition("key", "start")
-    summaries = spread.mapInArrow(summarise, "key long, start long, exits array<long>, matrix array<double>")
-    states = summaries.groupBy("key").applyInArrow(combine, "key long, start long, entry long, exit long")
-    parts = spread.join(states, ["key", "start"]).mapInArrow(trace, "key long, start long, ids array<int>")
-    return parts.groupBy("key").agg(F.flatten(F.sort_array(F.collect_list(F.struct("start", "ids"))).ids).alias("ids"))
+    def _solvable(self, batches: Batches) -> Iterable[tuple[pa.RecordBatch, Chunks]]:
+        for batch in batches:
+            for rows in (batch[run] for run in runs(batch["context"], _LATTICE_BYTES)):
+                yield rows, Chunks(self.weights, rows["context"], rows["margin"].to_numpy(), rows["size"].to_numpy())
 
 
 def _without_repeats(ids: Column, unknown: int) -> Column:

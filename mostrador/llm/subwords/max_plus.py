@@ -12,17 +12,29 @@ by how far the piece reaches past the boundary and by its length: ``reach * long
 from __future__ import annotations
 
 from functools import cached_property
+from itertools import pairwise
+from math import inf
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 
-from mostrador.llm.arrays import bounds_of
+from mostrador.llm.arrays import bounds_of, ranges
 from mostrador.llm.subwords.vocabulary import NO_PIECE, Lattice, Vocabulary, in_step
 
 # A non-character, which no vocabulary holds. One goes before and after a text, so that both ends have one state.
 EDGE = "\U0010ffff"
-_PAIRS_REMEMBERED = 1 << 20
+_PAIRS_REMEMBERED = 1 << 19
+_SLOT_BITS, _SCATTER = 21, 0x2545F4914F6CDD1D
+
+
+class _Stage(NamedTuple):
+    """A piece in the making: its outer parts so far, and the score of its next merge."""
+
+    first: str
+    last: str
+    next_score: float
 
 
 class Weights:
@@ -30,31 +42,61 @@ class Weights:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self._apart: dict[int, float] = {}
+        self._apart: dict[int, bool] = {}
+        self._histories: dict[int, list[_Stage]] = {}
 
     def __call__(self, before: np.ndarray, pieces: np.ndarray) -> np.ndarray:
         if not self.vocabulary.is_bpe:
             return self._unigram_scores[pieces]
-        places, pairs = pd.factorize(before.astype(np.int64) << 32 | pieces)
+        # Most pairs are found in a direct-mapped table; only the rest go through Python.
+        pairs, table = before.astype(np.int64) << 32 | pieces, self._recent_pairs
+        slots = pairs * _SCATTER >> 64 - _SLOT_BITS
+        entries = table[slots]
+        if len(missing := np.flatnonzero(entries >> 1 != pairs)):
+            entries[missing] = table[slots[missing]] = pairs[missing] << 1 | self._all_stay_apart(pairs[missing])
+        return np.where(entries & 1, 0.0, -np.inf)
+
+    def _all_stay_apart(self, pairs: np.ndarray) -> np.ndarray:
         if len(self._apart) > _PAIRS_REMEMBERED:
             self._apart.clear()
-        pairs = pairs.tolist()
-        for pair in pairs:
-            if pair not in self._apart:
-                self._apart[pair] = 0.0 if self._stay_apart(*divmod(pair, 1 << 32)) else -np.inf
-        return np.fromiter(map(self._apart.__getitem__, pairs), float, len(pairs))[places]
-
-    def _stay_apart(self, *pair: int) -> bool:
-        """Whether merging the characters of two pieces, best merge first, ends in just those pieces."""
-        pieces = [self.vocabulary.pieces[piece] for piece in pair if piece != self.vocabulary.unknown]
-        parts = list("".join(pieces))
-        while len(parts) > 1:
-            scores = [self._merge_scores.get(left + right, -np.inf) for left, right in zip(parts, parts[1:])]
-            if (best := max(scores)) == -np.inf:
-                break
-            place = scores.index(best)
-            parts[place : place + 2] = [parts[place] + parts[place + 1]]
-        return parts == pieces
+        places, distinct = pd.factorize(pairs)
+        distinct = distinct.tolist()
+        self._apart |= {pair: self._stay_apart(*divmod(pair, 1 << 32)) for pair in distinct if pair not in self._apart}
+        return np.array([self._apart[pair] for pair in distinct])[places]
+
+    def _stay_apart(self, before: int, piece: int) -> bool:
+        """Replay how two pieces form side by side, best merge first, and see that no merge joins them."""
+        lefts, rights = iter(self._history(before)), iter(self._history(piece))
+        left, right = next(lefts, None), next(rights, None)
+        while left and right:
+            across = self._merge_scores.get(left.last + right.first, -inf)
+            if across > left.next_score and across >= right.next_score:
+                return False
+            if left.next_score < right.next_score:
+                right = next(rights)
+            elif left.next_score > -inf:
+                left = next(lefts)
+            else:
+                return True
+        return False
+
+    def _history(self, piece: int) -> list[_Stage]:
+        """The stages by which a piece's characters merge into it; none if they never do."""
+        if piece not in self._histories:
+            parts = [EDGE] if piece == self.vocabulary.unknown else list(self.vocabulary.pieces[piece])
+            stages = []
+            while not stages or stages[-1].next_score > -inf:
+                scores = [*(self._merge_scores.get(left + right, -inf) for left, right in pairwise(parts)), -inf]
+                stages.append(_Stage(parts[0], parts[-1], max(scores)))
+                place = scores.index(max(scores))
+                parts[place : place + 2] = ["".join(parts[place : place + 2])]
+            self._histories[piece] = stages if len(scores) == 1 else []
+        return self._histories[piece]
+
+    @cached_property
+    def _recent_pairs(self) -> np.ndarray:
+        """Each entry is a pair shifted left, with whether it stays apart as the lowest bit."""
+        return np.full(1 << _SLOT_BITS, -1)
 
     @cached_property
     def _merge_scores(self) -> dict[str, float]:
@@ -81,6 +123,15 @@ class Chunks:
         self._lattice = Lattice(weights.vocabulary, contexts)
         self._starts = self._lattice.bounds[:-1] + margins
         self._ends = self._starts + sizes
+        # The edges in the order of their starts. Each is numbered like a state, from the lattice's beginning.
+        pieces = self._lattice.pieces
+        cells = np.flatnonzero(pieces != NO_PIECE)
+        starts = cells // self._longest
+        self._edges = cells + (cells - starts * self._longest + 1) * self._longest
+        self._edge_counts = np.bincount(starts)
+        self._first_edges = bounds_of(self._edge_counts)
+        self._ending = np.empty(pieces.size + self._longest, np.int32)
+        self._ending[self._edges] = pieces.ravel()[cells]
 
     def transfer_matrices(self) -> list[tuple[np.ndarray, np.ndarray]]:
         """For each chunk, its exit states and the best score from each entry state (rows) to each of them."""
@@ -103,9 +154,10 @@ class Chunks:
         while (owned := ends - extra - 1 >= limits).any():
             starts, extra, limits = (ends - extra - 1)[owned], extra[owned], limits[owned]
             chosen[starts] = pieces[starts, extra]
-            options = scores[starts]
-            path, extra = np.nonzero(options > -np.inf)
-            options[path, extra] += self._weights(pieces[starts[path] - extra - 1, extra], chosen[starts[path]])
+            options = scores.take(starts, axis=0)
+            path, extra = np.divmod(np.flatnonzero(options > -np.inf), self._longest)
+            before = self._ending[starts[path] * self._longest + extra]
+            options[path, extra] += self._weights(before, chosen[starts[path]])
             ends, extra = starts, self._longest - 1 - options[:, ::-1].argmax(axis=1)
         return self._ids(chosen)
 
@@ -117,18 +169,19 @@ class Chunks:
 
     def _forward(self, chunks: np.ndarray, entries: np.ndarray | int) -> np.ndarray:
         """The best score from the entry state to the piece of each length (columns) that ends at each row."""
-        pieces, starts = self._lattice.pieces, self._starts[chunks]
-        scores = np.full((len(pieces) + 1, self._longest), -np.inf)
-        scores.ravel()[starts * self._longest + entries] = 0
+        longest, starts = self._longest, self._starts[chunks]
+        scores = np.full(len(self._ending), -np.inf)
+        scores[starts * longest + entries] = 0
         for places in in_step(starts, self._ends[chunks] - starts):
-            rows, arrived = np.divmod(np.flatnonzero(scores[places] > -np.inf), self._longest)
+            alive = np.flatnonzero(scores.reshape(-1, longest).take(places, axis=0) > -np.inf)
+            rows = alive // longest
             places = places[rows]
-            way, extra = np.divmod(np.flatnonzero(pieces[places] != NO_PIECE), self._longest)
-            before, so_far = pieces[places - arrived - 1, arrived][way], scores[places, arrived][way]
-            places = places[way]
-            reached = so_far + self._weights(before, pieces[places, extra])
-            np.maximum.at(scores.ravel(), (places + extra + 1) * self._longest + extra, reached)
-        return scores
+            ways = self._edge_counts[places]
+            arrivals = np.repeat(alive + (places - rows) * longest, ways)
+            departures = self._edges[ranges(self._first_edges[places], ways)]
+            reached = scores[arrivals] + self._weights(self._ending[arrivals], self._ending[departures])
+            np.maximum.at(scores, departures, reached)
+        return scores.reshape(-1, longest)
 
     def _ids(self, chosen: np.ndarray) -> pa.ListArray:
         """Turn the piece chosen at each character into lists, spelling unknown characters as bytes if possible."""
@@ -157,7 +210,7 @@ def boundary_choices(matrices: list[np.ndarray]) -> list[int]:
     choices = [0, 0]
     for level in reversed(levels[:-1]):
         finer = []
-        for node, (entry, leaving) in enumerate(zip(choices, choices[1:])):
+        for node, (entry, leaving) in enumerate(pairwise(choices)):
             finer.append(entry)
             if 2 * node + 1 < len(level):
                 finer.append(int((level[2 * node][entry] + level[2 * node + 1][:, leaving]).argmax()))

@@ -40,7 +40,7 @@ def awkward_texts():
     return [*ODD_TEXTS, *texts, "a" * 301, " " * 70, "=" * 99, "internationalization" * 9]
 
 
-@pytest.mark.parametrize(("giant_bytes", "chunk"), [(1 << 16, 512), (0, 3), (20, 17)])
+@pytest.mark.parametrize(("giant_bytes", "chunk"), [(1 << 16, 512), (1 << 16, 5), (0, 3), (20, 17)])
 def test_bpe_ids_are_the_librarys_and_round_trip(spark, bpe_path, giant_bytes, chunk):
     texts, library = awkward_texts(), SentencePieceProcessor(model_file=bpe_path)
     encoded = encode(documents(spark, enumerate(texts)), bpe_path, giant_bytes, chunk)
@@ -48,7 +48,7 @@ def test_bpe_ids_are_the_librarys_and_round_trip(spark, bpe_path, giant_bytes, c
     assert sorted(row["doc_id"] for row in rows) == list(range(len(texts)))
     for row in rows:
         assert row["ids"] == (None if row["text"] is None else library.encode(row["text"]))
-        assert row["restored"] == row["text"] == texts[row["doc_id"]]
+        assert row["restored"] == row["text"] == texts[row["doc_id"]] and row["round_trip"]
 
 
 def test_giant_texts_are_scanned_whole(spark, bpe_path):
@@ -69,6 +69,7 @@ def test_unigram_paths_are_as_likely_as_the_librarys(spark, unigram_path, giant_
         expected = library.encode(row["text"])
         assert sorted(row["ids"]) == sorted(expected)
         assert row["restored"] == library.decode(expected)
+        assert row["round_trip"] == (row["restored"] == row["text"])
 
 
 def test_odd_ids_decode_to_something_defined(spark, bpe_path):
@@ -82,6 +83,6 @@ def test_odd_ids_decode_to_something_defined(spark, bpe_path):
 def test_rows_and_columns_are_kept(spark, bpe_path):
     docs = with_columns(documents(spark, [(None, "a giant"), (1, "a giant"), (1, "a giant"), (1, "a")]), "key", "ids")
     encoded = encode(docs, bpe_path, giant_bytes=3)
-    assert encoded.columns == docs.columns
+    assert encoded.columns == [*docs.columns, "round_trip"]
     assert sorted((len(row.ids), row.key) for row in encoded.collect()) == [(1, "mine"), *[(2, "mine")] * 3]
     assert encode(documents(spark, []), bpe_path).collect() == []
