@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mostrador.llm.arrays import stretches
@@ -34,6 +34,7 @@ _LINK_PRIORITY = 4.0
 _IS_LINK = "priority > 2"
 _NO_FLOOR = -2.0
 _TILE_ROWS = 2048
+_CENTRE_SAMPLE = 64
 
 
 @dataclass(frozen=True)
@@ -68,19 +69,9 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, descent: Des
     search = _Search(form, threshold, descent)
     lists, recall = search.descend(nodes)
 
-    links = lists.where(_IS_LINK).select("vec_id", "other")
-    labels = connected_components(links).toDF("vec_id", "label")
-    members = stored(nodes.join(labels, "vec_id", "left").withColumn("label", F.coalesce("label", "vec_id")))
-    saturated = lists.where(F.col("links") >= descent.max_neighbours)
-    crowded = members.join(saturated, "vec_id", "left_semi").select("label").distinct()
-    counted = search.count_in_groups(lookup(members, crowded, "label", "left_semi"))
-
-    both_ways = links.union(links.select("other", "vec_id")).distinct()
-    weights = nodes.select(F.col("vec_id").alias("other"), "copies")
-    listed = lookup(both_ways, weights, "other").groupBy("vec_id").agg(F.sum("copies").alias("listed"))
-    smallest = members.groupBy("label").agg(F.min("vec_id").alias("component_id"))
-    n_links = F.coalesce("counted", F.col("listed") + F.col("copies"), "copies") - 1
-    found = lookup(members, smallest, "label").join(listed, "vec_id", "left").join(counted, "vec_id", "left")
+    members = stored(_grouped(nodes, lists.where(_IS_LINK).select("vec_id", "other")))
+    counted = search.count_in_groups(members.where(F.col("most_listed") >= descent.max_neighbours))
+    found, n_links = members.join(counted, "vec_id", "left"), F.coalesce("counted", "reached") - 1
     by_id = lookup(vectors, found.select("vector", n_links.alias("n_links"), "component_id"), "vector").drop("vector")
     component = F.coalesce("component_id", "vec_id")
     return lookup(embeddings.select(F.col("vec_id").cast("long")), by_id, "vec_id").select(
@@ -92,6 +83,19 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, descent: Des
     )
 
 
+def _grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Add each node's ``component_id``, the ``most_listed`` links of any node there, and the vectors it ``reached``."""
+    both_ways = links.union(links.select("other", "vec_id")).distinct()
+    weighted = lookup(both_ways, nodes.select(F.col("vec_id").alias("other"), "copies"), "other")
+    listed = weighted.groupBy("vec_id").agg(F.count("*").alias("listed"), F.sum("copies").alias("partners"))
+    labels = connected_components(links).toDF("vec_id", "label")
+    labelled = nodes.join(listed, "vec_id", "left").join(labels, "vec_id", "left").fillna(0, ["listed", "partners"])
+    labelled = stored(labelled.withColumn("label", F.coalesce("label", "vec_id")))
+    groups = labelled.groupBy("label").agg(F.min("vec_id").alias("component_id"), F.max("listed").alias("most_listed"))
+    reached = (F.col("copies") + F.col("partners")).alias("reached")
+    return lookup(labelled, groups, "label").select(*nodes.columns, "component_id", "most_listed", reached)
+
+
 @dataclass(frozen=True)
 class _Search:
     """The steps of the search. Lists are rows of ``vec_id``, ``other`` and ``priority``."""
@@ -120,22 +124,30 @@ class _Search:
     def count_in_groups(self, members: DataFrame) -> DataFrame:
         """For each member, the exact number of vectors of its group that reach the threshold, itself included.
 
-        Vectors within half the threshold angle of the group's mean all link with each other by the triangle
+        Vectors within half the threshold angle of the group's centre all link with each other by the triangle
         inequality. Only the rim outside that core is compared, so a huge group of near copies costs linear time.
         """
-
-        @F.arrow_udf("array<double>")
-        def direction(vectors: pa.Array) -> pa.Array:
-            return pa.array(list(self.form.directions(vectors)), pa.list_(pa.float64()))
-
-        members = stored(members.withColumn("direction", direction("vector")))
-        sums = members.select("label", F.posexplode("direction")).groupBy("label", "pos").agg(F.sum("col").alias("sum"))
-        means = sums.groupBy("label").agg(F.sort_array(F.collect_list(F.struct("pos", "sum")))["sum"].alias("mean"))
         half_angle_cosine = ((1 + self.threshold) / 2) ** 0.5 + 1e-9
-        in_core = _dot("direction", "mean") > half_angle_cosine * F.sqrt(_dot("mean", "mean"))
-        placed = stored(lookup(members, means, "label").withColumn("core", in_core).drop("direction", "mean"))
-        cores = placed.where("core").groupBy("label").agg(F.sum("copies").alias("counted"))
-        within_core = lookup(placed.where("core"), cores, "label").select("vec_id", "counted")
+
+        def centre(sample: pa.Table) -> pa.Table:
+            total = self.form.directions(sample["vector"]).sum(axis=0)
+            return pa.table({"component_id": sample["component_id"][:1], "centre": [total.tobytes()]})
+
+        @F.arrow_udf("boolean")
+        def in_core(vectors: pa.Array, packed_centres: pa.Array) -> pa.Array:
+            centres = VectorFormat(self.form.dimension, "<f8").matrix(packed_centres)
+            along = (self.form.directions(vectors) * centres).sum(axis=1)
+            return pa.array(along > half_angle_cosine * np.linalg.norm(centres, axis=1))
+
+        ticket = F.row_number().over(Window.partitionBy("component_id").orderBy(F.xxhash64("vec_id")))
+        samples = members.withColumn("ticket", ticket).where(F.col("ticket") <= _CENTRE_SAMPLE)
+        centres = samples.groupBy("component_id").applyInArrow(centre, "component_id long, centre binary")
+        placed = lookup(members, centres, "component_id").withColumn("core", in_core("vector", "centre"))
+        placed = stored(placed.select("component_id", "vec_id", "vector", "copies", "core"))
+        cores = placed.where("core").groupBy("component_id").agg(F.sum("copies").alias("counted"))
+        within_core = lookup(placed.where("core"), cores, "component_id").select("vec_id", "counted")
+        if placed.where("NOT core").isEmpty():
+            return within_core
 
         def compare(rim: pa.Table, everyone: pa.Table) -> pa.Table:
             linked = self.form.directions(rim["vector"]) @ self.form.directions(everyone["vector"]).T >= self.threshold
@@ -143,7 +155,7 @@ class _Search:
             counted = np.concatenate([linked @ everyone["copies"].to_numpy(), for_core])
             return pa.table({"vec_id": np.concatenate([rim["vec_id"], everyone["vec_id"]]), "counted": counted})
 
-        paired = tiles(placed.where("NOT core"), placed, "label", _TILE_ROWS, _TILE_ROWS)
+        paired = tiles(placed.where("NOT core"), placed, "component_id", _TILE_ROWS, _TILE_ROWS)
         counts = within_core.union(paired.applyInArrow(compare, "vec_id long, counted long"))
         return counts.groupBy("vec_id").agg(F.sum("counted").alias("counted"))
 
@@ -174,7 +186,7 @@ class _Search:
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for leaf in _slices(batches, self.descent.leaf_size):
-                yield self._offers(leaf, [slice(0, len(leaf))])
+                yield from self._offers(leaf, [slice(0, len(leaf))])
 
         routed = nodes.select("vec_id", "vector", F.explode(paths("vector")).alias("path"))
         order = ["path", F.xxhash64("path", "vec_id")]
@@ -193,7 +205,7 @@ class _Search:
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 members = batch["members"]
-                yield self._offers(
+                yield from self._offers(
                     pa.RecordBatch.from_struct_array(members.flatten()),
                     stretches(members.value_parent_indices().to_numpy()),
                 )
@@ -201,8 +213,8 @@ class _Search:
         members = F.collect_list(F.struct("vec_id", "vector", "floor")).alias("members")
         return lookup(around, known, "vec_id", "inner").groupBy("pivot").agg(members).mapInArrow(compare, _OFFERS)
 
-    def _offers(self, rows: pa.RecordBatch, groups: list[slice]) -> pa.RecordBatch:
-        """Offer each row the best of its group, and its links there, if they beat the last entry of its list."""
+    def _offers(self, rows: pa.RecordBatch, groups: list[slice]) -> list[pa.RecordBatch]:
+        """Offer each row once the best of its group, and its links there, if they beat the last entry of its list."""
         ids, floors = rows["vec_id"].to_numpy(), rows["floor"].to_numpy()
         directions = self.form.directions(rows["vector"])
         offers = []
@@ -214,14 +226,16 @@ class _Search:
             overfull = np.flatnonzero((priorities > 2).sum(axis=1) > self.descent.max_neighbours)
             if len(overfull):
                 bar[overfull] = np.sort(priorities[overfull], axis=1)[:, -self.descent.max_neighbours]
-            own, other = np.nonzero(priorities >= np.maximum(bar, floors[group] + 1e-12)[:, None])
-            offers.append((ids[group][own], ids[group][other], priorities[own, other]))
-        return pa.record_batch([np.concatenate(column) for column in zip(*offers)], ["vec_id", "other", "priority"])
+            own, other = np.nonzero(priorities >= np.maximum(bar, floors[group] + 1e-9)[:, None])
+            offers.append((ids[group][own], ids[group][other], priorities[own, other].round(9)))
+        made = pa.table([np.concatenate(column) for column in zip(*offers)], ["vec_id", "other", "priority"])
+        return made.group_by(made.column_names, use_threads=False).aggregate([]).to_batches()
 
     def _merge(self, lists: DataFrame, offers: DataFrame) -> DataFrame:
         """Keep the best entries of each list, doubling its ``capacity`` until its ``links`` leave a place free."""
         shortest, longest = self.descent.neighbours, self.descent.max_neighbours
-        entries = offers.union(lists.select(*offers.columns)).groupBy("vec_id", "other")
+        # Rounding can give one pair two different priorities, so the first cut is generous.
+        entries = _best(offers.union(lists.select(*offers.columns)), 2 * longest).groupBy("vec_id", "other")
         ranked = _best(entries.agg(F.max("priority").alias("priority")), longest)
         counted = ranked.withColumn("links", F.count_if(F.expr(_IS_LINK)).over(Window.partitionBy("vec_id")))
         doublings = F.greatest(F.ceil(F.log2((F.col("links") + 0.5) / shortest)), F.lit(0))
@@ -231,13 +245,9 @@ class _Search:
 
 def _best(entries: DataFrame, count: int) -> DataFrame:
     """Spark trims each task's rows to ``count`` per vector before the shuffle, so a hub is no hot key."""
-    place = F.row_number().over(Window.partitionBy("vec_id").orderBy(F.desc("priority"), "other"))
+    place = F.dense_rank().over(Window.partitionBy("vec_id").orderBy(F.desc("priority"), "other"))
     return entries.withColumn("place", place).where(F.col("place") <= count)
 
 
-def _dot(left: str, right: str) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
-
-
 def _slices(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     return (batch.slice(first, size) for batch in batches for first in range(0, len(batch), size))
