@@ -1,4 +1,4 @@
-# The insult and the address here are made up for the tests.
+# The insult, the name and the address here are made up for the tests.
 import hashlib
 import zlib
 
@@ -34,7 +34,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
         302: labelled[2].upper(),
         303: f"{prose(303, 200)} {passage}",
         304: f"{passage}\n{prose(304, 200)}",
-        305: f"{prose(305, 20)} ana@example.com",
+        305: "ba ke Zebedee ana@example.com li",
         306: None,
         307: "",
     }
@@ -45,7 +45,7 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
 
     dropped = {*range(0, 200, 4), 300, 301, 302, 307}
     expected = {row: text for row, text in texts.items() if row not in dropped}
-    expected |= {304: prose(304, 200), 305: f"{prose(305, 20)} [EMAIL]"}
+    expected |= {304: prose(304, 200), 305: "ba ke [REDACTED] [EMAIL] li"}
     for name, _ in corpus_pipeline.STAGES[:-1]:
         assert pq.read_table(f"{out_dir}/{name}.parquet").schema.equals(DOCUMENTS)
     cleaned = pq.read_table(f"{out_dir}/pii.parquet").sort_by("doc_id").to_pylist()
@@ -67,7 +67,7 @@ def test_reports_digest_the_operators_results(spark, tmp_path):
     folder = write_corpus(tmp_path, [(1, None), (2, "\v10.0.0.1 \té  a@b.c\f")])
     empty, full = records(jobs.personal_data(spark, folder).orderBy("doc_id"))
     assert list(empty.values()) == [1, 0, 0, 0, 0, sha256(""), ""]
-    assert list(full.values()) == [2, 1, 1, 0, 0, sha256("email:14:19,ip:1:9"), "email:14:19,ip:1:9"]
+    assert list(full.values()) == [2, 1, 1, 0, 0, sha256("email:14:19,ip:1:9"), "email:14:19,ip:1:9,term:11:12"]
     passages = jobs.repeated_passages(spark, folder).orderBy("doc_id").collect()
     assert passages == [(1, 0, 0, sha256("")), (2, 3, 0, sha256("10.0.0.1 é a@b.c"))]
     assert jobs.simhash_duplicates(spark, folder).where("doc_id = 1").collect() == [(1, "0" * 16, 1)]
