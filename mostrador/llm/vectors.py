@@ -56,5 +56,5 @@ def usable_vectors(embeddings: DataFrame, dimension: int | None = None) -> tuple
 
 
 def sample_rows(vectors: DataFrame, size: int, seed: int) -> pa.Table:
-    """At most ``size`` rows on the driver, picked repeatably by a hash of their ids."""
+    """Collect at most ``size`` rows, picked repeatably by a hash of their ids."""
     return vectors.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(size).toArrow()
