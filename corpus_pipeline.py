@@ -30,7 +30,7 @@ def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of near copies, once. Null and blank texts are one group; null ids go."""
+    """Keep one row of each group of near copies: the smallest id, nulls last. Null and blank texts are one group."""
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 

@@ -34,30 +34,27 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     A bit is set if over half of the shingles' hashes have it. Null and blank texts have fingerprint 0 and so
     form a group. Repeated rows stay repeated, a null id never names a group, and other columns are ignored.
     """
-
-    @F.arrow_udf("bigint")
-    def fingerprint(texts: pa.Array) -> pa.Array:
-        release_memory()
-        return pa.array(np.concatenate([_fingerprints(texts[run], shingle_words) for run in runs(texts)]))
-
-    printed = stored(docs.select("doc_id", fingerprint("text").alias("fingerprint")))
-    distinct = stored(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    labels = connected_components(hamming_links(distinct, max_distance, segments)).toDF("fingerprint", "label")
-    labelled = distinct.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
-    smallest = labelled.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    printed = stored(docs.select("doc_id", _fingerprint(shingle_words)))
+    labelled = _labelled(printed, "doc_id", max_distance, segments)
+    smallest = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return lookup(printed, lookup(labelled, smallest, "label").select("fingerprint", "component_id"), "fingerprint")
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
-    """Keep the document with the smallest id of each SimHash group, with all its columns.
+def drop_near_duplicates(
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 2, segments: int = 2
+) -> DataFrame:
+    """Keep exactly one row of each SimHash group, with all its columns: the one with the smallest id.
 
-    Rows without an id go. Of rows that share an id, the one whose text sorts first stays.
+    A null id counts as the largest, and rows that share an id are judged each by its own text, so no group is
+    ever lost. Ties go by a hash of the text and then by the other columns. Null and blank texts are one group.
     """
-    groups = simhash_groups(docs, shingle_words, max_distance)
-    kept = groups.where("doc_id = component_id").select("doc_id")
-    rows = docs.select("doc_id", "text", other_columns()).join(kept, "doc_id", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
-    return restore_columns(rows.withColumn("copy", copy).where("copy = 1"), "text")
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest")).alias("key")
+    printed = stored(docs.select(key, _fingerprint(shingle_words)))
+    kept = _labelled(printed, "key", max_distance, segments).groupBy("label").agg(F.min("key").alias("key"))
+    # Spark trims repeated rows before it shuffles them for the window, and the join reuses that shuffle.
+    copy = F.row_number().over(Window.partitionBy("key").orderBy(F.col("row").cast("string")))
+    rows = docs.select(key.cast(kept.schema["key"].dataType).alias("key"), "text", other_columns())
+    return restore_columns(rows.withColumn("copy", copy).where("copy = 1").join(kept, "key"), "text")
 
 
 def hamming_links(fingerprints: DataFrame, max_distance: int, segments: int = 2, page_size: int = 512) -> DataFrame:
@@ -89,6 +86,13 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, segments: int = 2,
     return matches.mapInArrow(_spanning_forests, "a bigint, b bigint")
 
 
+def _labelled(printed: DataFrame, rank: str, max_distance: int, segments: int) -> DataFrame:
+    """Each different ``fingerprint`` with the smallest ``rank`` of its rows and the ``label`` of its group."""
+    distinct = stored(printed.groupBy("fingerprint").agg(F.min(rank).alias(rank)))
+    labels = connected_components(hamming_links(distinct, max_distance, segments)).toDF("fingerprint", "label")
+    return distinct.join(labels, "fingerprint", "left").withColumn("label", F.coalesce("label", "fingerprint"))
+
+
 def _slot(segment: int, bits: Column) -> Column:
     return bits.bitwiseOR(segment << 32).alias("slot")
 
@@ -106,6 +110,15 @@ def _spanning_forests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"a": nodes[nodes != roots], "b": roots[nodes != roots]})
 
 
+def _fingerprint(shingle_words: int) -> Column:
+    @F.arrow_udf("bigint")
+    def fingerprint(texts: pa.Array) -> pa.Array:
+        release_memory()
+        return pa.array(np.concatenate([_fingerprints(texts[run], shingle_words) for run in runs(texts)]))
+
+    return fingerprint("text").alias("fingerprint")
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     words = Words(pc.ascii_lower(texts))
     lengths = np.minimum(words.counts, shingle_words)

@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -37,11 +38,12 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
         305: "ba ke Zebedee ana@example.com li",
         306: None,
         307: "",
+        None: prose("no id", 20),
     }
     texts = labelled | planted
-    rows = [*texts.items(), (3, texts[3]), (None, prose("no id", 20))]
+    rows = [*texts.items(), (3, texts[3])]
     folder = write_corpus(tmp_path, rows, [(row, int(row % 4 == 0)) for row in labelled])
-    pieces = records(corpus_pipeline.run(spark, folder, out_dir).orderBy("doc_id", "start"))
+    pieces = records(corpus_pipeline.run(spark, folder, out_dir).orderBy(F.asc_nulls_last("doc_id"), "start"))
 
     dropped = {*range(0, 200, 4), 300, 301, 302, 307}
     expected = {row: text for row, text in texts.items() if row not in dropped}

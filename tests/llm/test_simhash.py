@@ -5,7 +5,7 @@ import pytest
 import xxhash
 
 from mostrador.llm.simhash import drop_near_duplicates, hamming_links, simhash_groups
-from tests.helpers import assert_same_rows, records
+from tests.helpers import assert_same_rows, final_plan, records, settings
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, smallest_reachable, with_columns, words_of
 
 
@@ -59,5 +59,20 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert sorted(row.component_id for row in simhash_groups(docs).collect()) == [3, 3, 3, 5, 5, 8, 8]
 
 
+def test_no_group_is_lost_to_a_null_or_shared_id(spark):
+    first, second, third = (prose(seed, 80) for seed in range(3))
+    rows = [(1, first, "b"), (1, first, "a"), (1, second, "c"), (2, second, "d")]
+    rows += [(None, third, "f"), (None, third, "e")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string, key string"))
+    assert kept.orderBy("key").collect() == [(1, first, "a"), (1, second, "c"), (None, third, "e")]
+
+
+def test_repeated_rows_are_trimmed_before_the_one_shuffle_of_texts(spark):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = final_plan(drop_near_duplicates(documents(spark, [(1, "a b c")] * 50)))
+    above_trimming, found, _ = plan.partition("row_number(), 1, Partial")
+    assert found and above_trimming.count("Exchange hashpartitioning") == 1
+
+
 def test_no_documents_give_no_groups(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
