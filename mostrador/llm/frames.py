@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.group_ops import PandasCogroupedOps
 
 from mostrador.operators.joins import lookup
+from mostrador.operators.ranking import number_rows
 from mostrador.session import scratch_folder
 
 _ROW_BYTES = 64
+_REPEATS_PER_BLOCK = 8
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,9 +34,23 @@ def corpus_bytes(docs: DataFrame) -> int:
     return docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES)).first()[0] or 0
 
 
-def block_number(blocks: int) -> Column:
-    """Deal documents evenly and repeatably into ``blocks``, whatever their source, file or number of copies."""
-    return F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks))
+def with_block(docs: DataFrame, blocks: int) -> DataFrame:
+    """Deal documents evenly and repeatably into ``blocks``, whatever their source, file or number of copies.
+
+    A hash of id and text picks a row's ``block``. Rows that share both with many others would crowd theirs, so
+    they are numbered and dealt in turn. The ids alone usually show that there are none, without reading a text.
+    """
+
+    def crowded(rows: DataFrame, key: str) -> DataFrame:
+        return rows.groupBy(key).count().where(F.col("count") > _REPEATS_PER_BLOCK).select(key)
+
+    dealt = docs.withColumn("block", F.xxhash64("doc_id", "text"))
+    if not crowded(docs, "doc_id").isEmpty():
+        hashes = stored(crowded(dealt, "block"))
+        repeats = lookup(dealt, hashes, "block", "left_semi").withColumn("arrival", F.monotonically_increasing_id())
+        in_turn = number_rows(stored(repeats), ["block", "arrival"], "turn").withColumn("block", F.col("turn"))
+        dealt = lookup(dealt, hashes, "block", "left_anti").unionByName(in_turn.drop("arrival", "turn"))
+    return dealt.withColumn("block", F.pmod("block", F.lit(blocks)))
 
 
 def other_columns() -> Column:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mostrador.llm.arrays import release_memory
 from mostrador.llm.byte_bpe import BatchTokenizer
-from mostrador.llm.frames import block_number, corpus_bytes
+from mostrador.llm.frames import corpus_bytes, with_block
 
 _PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
@@ -62,13 +62,13 @@ def pack_documents(
                 "length": length,
                 "ids": pa.array(pieces, pa.binary()),
                 "doc_tokens": sizes[row],
-                "sequence_id": sequence * pools + pool["pool"][0].as_py(),
+                "sequence_id": sequence * pools + pool["block"][0].as_py(),
                 "offset": offset,
             }
         )
 
-    dealt = docs.select(block_number(pools).alias("pool"), F.col("doc_id").cast("long"), "text")
-    pieces = dealt.groupBy("pool").applyInArrow(pack, _PIECES)
+    dealt = with_block(docs.select(F.col("doc_id").cast("long"), "text"), pools)
+    pieces = dealt.groupBy("block").applyInArrow(pack, _PIECES)
     return pieces.withColumn("cost", attention_cost(F.col("length"), break_even))
 
 

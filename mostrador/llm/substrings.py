@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from mostrador.llm.arrays import Words, bounds_of, hashes, ranges, raw_bytes, release_memory
-from mostrador.llm.frames import block_number, corpus_bytes, other_columns, restore_columns
+from mostrador.llm.frames import corpus_bytes, other_columns, restore_columns, with_block
 
 _BLOCKS_PER_SHARD = 4
 _COUNTERS_PER_WINDOW = 4
@@ -49,7 +49,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, block_byte
     blocks = corpus_bytes(docs) // block_bytes + 1
     shards = blocks // _BLOCKS_PER_SHARD + 1
     rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("doc_id")
-    dealt = docs.select(block_number(blocks).alias("block"), rank, "text", other_columns())
+    dealt = with_block(docs.select(rank, "text", other_columns()), blocks)
 
     def sketch(rows: pa.Table) -> pa.Table:
         return _Block(rows, window_words).sketch(shards)
