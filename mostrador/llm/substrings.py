@@ -14,6 +14,7 @@ The texts are shuffled once; steps 1, 3 and 4 read that same shuffle.
 
 from __future__ import annotations
 
+import math
 import re
 from itertools import compress
 
@@ -33,11 +34,12 @@ _COUNTERS_PER_WINDOW = 4
 _ROW_MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 _BASE = 0x9E3779B97F4A7C15
 _LAST_ID = (1 << 63) - 1
+_SETTLED = -1
 _SPACE = " \t\n\v\f\r"
 _WORD_WITH_SPACE = re.compile(f"[^{_SPACE}]+[{_SPACE}]*")
 
 
-def remove_repeated_passages(docs: DataFrame, window_words: int = 50, block_bytes: int = 2 << 20) -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, window_words: int = 50, block_bytes: int | None = None) -> DataFrame:
     """``docs`` with a shorter ``text``, the ``n_words`` it had and the ``n_removed`` of them.
 
     A word goes if it lies in ``window_words`` consecutive words that a document with a smaller id also has.
@@ -45,8 +47,11 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, block_byte
     A text that loses nothing is unchanged, also a null or empty one; the others keep the white space that
     followed each remaining word. Rows that share an id take nothing from each other, and a null id counts as
     the largest. Every row and column is kept, but for columns named like the two new ones.
+
+    ``block_bytes`` of text are worked on at a time, by default ``block_size`` of the corpus. No result depends on it.
     """
-    blocks = corpus_bytes(docs) // block_bytes + 1
+    size = corpus_bytes(docs)
+    blocks = size // (block_bytes or block_size(size)) + 1
     shards = blocks // _BLOCKS_PER_SHARD + 1
     rank = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("doc_id")
     dealt = with_block(docs.select(rank, "text", other_columns()), blocks)
@@ -58,7 +63,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, block_byte
         return _Block(rows, window_words).candidates(estimates, shards)
 
     def cut(rows: pa.Table, repeats: pa.Table) -> pa.Table:
-        return _Block(rows, window_words).without(_unpack(repeats, "start", np.int32))
+        return _Block(rows, window_words).without(repeats)
 
     def messages(*arrays: str) -> str:
         return ", ".join(["receiver bigint", "sender bigint", *(f"{name} binary" for name in arrays)])
@@ -67,14 +72,23 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, block_byte
     sketches = by_block.applyInArrow(sketch, messages("seed", "twice"))
     estimates = sketches.groupBy("receiver").applyInArrow(_merge_sketches, messages("repeated"))
     candidates = by_block.cogroup(estimates.groupBy("receiver")).applyInArrow(
-        digest, messages("digest", "doc_id", "start", "later")
+        digest, messages("digest", "doc_id", "start", "followers")
     )
-    repeats = candidates.groupBy("receiver").applyInArrow(_later_windows, messages("start"))
+    repeats = candidates.groupBy("receiver").applyInArrow(_later_windows, messages("start", "followers"))
     result = StructType([dealt.schema["row"]]).add("text", "string").add("n_words", "long").add("n_removed", "long")
     shortened = by_block.cogroup(repeats.groupBy("receiver")).applyInArrow(cut, result)
     return restore_columns(shortened, "text", "n_words", "n_removed")
 
 
+def block_size(corpus_size: int) -> int:
+    """From 2 MB to 32 MB, rising with the square root of the corpus.
+
+    Every block writes to every shard, so with blocks of one size the number of messages would grow with the square
+    of the corpus until each held a single window. This way it grows in proportion up to about 10 TB.
+    """
+    return min(max(math.isqrt(100 * corpus_size), 2 << 20), 32 << 20)
+
+
 class _Block:
     """The windows of one block. Its rows are sorted, so every step and every retry numbers the words alike."""
 
@@ -93,10 +107,10 @@ class _Block:
         return _pack(keys >> 32, self.number, seed=keys.astype(np.uint32), twice=counts > 1)
 
     def candidates(self, estimates: pa.Table, shards: int) -> pa.Table:
-        """The windows estimated to repeat, addressed by digest.
+        """The windows estimated to repeat. Only the block's first one with each digest is sent to be grouped.
 
-        Those that an earlier document of this very block has are settled, and are spread evenly instead.
-        A passage in a third of all documents therefore reaches its shard from just one document per block.
+        The others share the fate of that leader, or are settled already if it is in an earlier document. So a
+        passage reaches its shard once per block, even if it fills a third of all texts over and over.
         """
         keys, places = np.unique(self._sketch_keys(shards), return_inverse=True)
         sizes = np.unique(keys >> 32, return_counts=True)[1]
@@ -105,12 +119,20 @@ class _Block:
         ids = np.repeat(self.rows["doc_id"].to_numpy(), self.windows)[repeated]
         phrases = self.words.phrases(starts, self.length)
         digests = np.fromiter(map(xxhash.xxh3_128_digest, phrases), "S16", len(starts)).view(np.int64).reshape(-1, 2)
-        later = _after_first(digests, ids)
-        receivers = np.where(later, starts + self.number, digests[:, 0]) % shards
-        return _pack(receivers, self.number, digest=digests, doc_id=ids, start=starts.astype(np.int32), later=later)
-
-    def without(self, starts: np.ndarray) -> pa.Table:
-        """The block's rows without the words of the windows that begin at ``starts``."""
+        firsts = _first_with_digest(digests, ids)
+        leads = firsts == np.arange(len(firsts))
+        leaders = {"digest": digests[leads], "doc_id": ids[leads], "start": starts[leads].astype(np.int32)}
+        followers = np.column_stack([starts, np.where(ids > ids[firsts], _SETTLED, starts[firsts])])[~leads]
+        return _together(
+            _pack(digests[leads, 0] % shards, self.number, **leaders),
+            _pack(np.full(len(followers), self.number % shards), self.number, followers=followers.astype(np.int32)),
+        )
+
+    def without(self, repeats: pa.Table) -> pa.Table:
+        """The block's rows without the words of the leaders that came later, and of the windows that follow them."""
+        later = _unpack(repeats, "start", np.int32)
+        followers, leaders = _unpack(repeats, "followers", np.int32).reshape(-1, 2).T
+        starts = np.concatenate([later, followers[(leaders == _SETTLED) | np.isin(leaders, later)]])
         steps = np.zeros(len(self.words.values) + 1, np.int32)
         steps[starts] += 1
         steps[starts + self.length] -= 1
@@ -152,21 +174,29 @@ def _merge_sketches(sketches: pa.Table) -> pa.Table:
 
 
 def _later_windows(candidates: pa.Table) -> pa.Table:
-    sizes = _sizes(candidates, "start", np.int32)
-    digests = _unpack(candidates, "digest", np.int64).reshape(-1, 2)
-    later = _after_first(digests, _unpack(candidates, "doc_id", np.int64)) | _unpack_bits(candidates, "later", sizes)
-    blocks = np.repeat(candidates["sender"].to_numpy(), sizes)
-    return _pack(blocks[later], candidates["receiver"][0].as_py(), start=_unpack(candidates, "start", np.int32)[later])
+    """Tell each block which of its leaders a smaller id has too, and hand its followers back unread."""
+    ids, starts = _unpack(candidates, "doc_id", np.int64), _unpack(candidates, "start", np.int32)
+    later = ids > ids[_first_with_digest(_unpack(candidates, "digest", np.int64).reshape(-1, 2), ids)]
+    blocks = np.repeat(candidates["sender"].to_numpy(), _sizes(candidates, "start", np.int32))
+    followers = candidates.select(["sender", "receiver", "followers"]).drop_null()
+    return _together(
+        _pack(blocks[later], candidates["receiver"][0].as_py(), start=starts[later]),
+        followers.rename_columns(["receiver", "sender", "followers"]),
+    )
 
 
-def _after_first(digests: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Whether each window's digest also occurs with a smaller id."""
+def _first_with_digest(digests: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """For each window, the place of the one with the smallest id among those with its digest."""
     order = np.lexsort((ids, digests[:, 1], digests[:, 0]))
     opens = np.ones(len(order), bool)
     opens[1:] = np.diff(digests[order], axis=0).any(axis=1)
-    later = np.empty(len(order), bool)
-    later[order] = ids[order] > ids[order[opens]][np.cumsum(opens) - 1]
-    return later
+    firsts = np.empty_like(order)
+    firsts[order] = order[opens][np.cumsum(opens) - 1]
+    return firsts
+
+
+def _together(*messages: pa.Table) -> pa.Table:
+    return pa.concat_tables(messages, promote_options="default")
 
 
 def _pack(receivers: np.ndarray, sender: int, **arrays: np.ndarray) -> pa.Table:

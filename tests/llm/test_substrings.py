@@ -1,10 +1,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from mostrador.llm.jobs import repeated_passages
-from mostrador.llm.substrings import count_min, remove_repeated_passages
+from mostrador.llm.substrings import _Block, _merge_sketches, block_size, count_min, remove_repeated_passages
 from mostrador.plans.statements import equivalent_sql
 from tests.helpers import assert_same_rows, final_plan, query, records
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_columns, words_of
@@ -37,6 +38,24 @@ def test_removal_matches_brute_force(spark, length, block_bytes):
     assert_same_rows([row | {"text": " ".join(words_of(row["text"]))} for row in result], plain_removal(rows, length))
 
 
+def test_texts_that_repeat_themselves_match_brute_force(spark):
+    texts = [f"{prose(row, row % 9)} " + f"{prose(row % 3, 1 + row % 4)} " * 60 for row in range(40)]
+    rows = [*enumerate(texts), *[(20, texts[20])] * 30, *[(-1, texts[5])] * 12]
+    result = records(remove_repeated_passages(documents(spark, rows), block_bytes=3000))
+    assert_same_rows([row | {"text": " ".join(words_of(row["text"]))} for row in result], plain_removal(rows, 50))
+
+
+def test_a_block_sends_a_window_to_its_shard_only_once():
+    block = _Block(pa.table({"block": [0, 0], "doc_id": [1, 2], "text": ["x " * 5000] * 2}), 50)
+    sent = block.candidates(_merge_sketches(block.sketch(shards=1)), shards=1)
+    assert [len(digests) for digests in sent["digest"].drop_null().to_pylist()] == [16]
+
+
+def test_messages_grow_in_proportion_to_a_large_corpus():
+    small, large = ((size / block_size(size)) ** 2 for size in (10**11, 10**13))
+    assert large / small == pytest.approx(100, rel=0.01)
+
+
 def test_a_crowded_sketch_only_overestimates():
     draw = np.random.default_rng(0)
     seeds = draw.choice(draw.integers(1 << 32, size=3000, dtype=np.uint32), 4000)
