@@ -4,7 +4,7 @@ The direct route lists a basket's pairs, which is quadratic in its size. But a p
 has it too, so a large basket can instead be intersected with the other baskets of its rarer items, and only the
 items in common be paired (after Chiba and Nishizeki, 1985). That saves one huge basket from being expanded
 against itself, and is wasteful when many large baskets overlap. The intersections tell what it would cost, so no
-basket ever costs more than twice its own pairs.
+basket ever costs more than twice its own pairs. Baskets with the same items are paired once, with a weight.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
     common = lookup(elsewhere, large.where(rare), "item", "inner").where("other != basket")
     overlaps = checkpoint(common.groupBy("basket", "other").count().where("count >= 2"))
     detours = overlaps.groupBy("basket").agg(F.sum(F.col("count") ** 2).alias("detour"))
-    counts = large.groupBy("basket").agg(F.count("*").alias("items"), F.count_if(rare).alias("rare"))
-    direct = F.coalesce("detour", F.lit(0)) >= F.col("rare") ** 2
+    counts = large.groupBy("basket", "copies").agg(F.count("*").alias("items"), F.count_if(rare).alias("rare"))
+    direct = (F.col("copies") > 1) | (F.coalesce("detour", F.lit(0)) >= F.col("rare") ** 2)
     leaders = F.when(direct, F.col("items")).otherwise(F.col("items") - F.col("rare"))
     routes = counts.join(detours, "basket", "left").select("basket", direct.alias("direct"), _blocks(leaders))
     routes = checkpoint(routes)
@@ -47,7 +47,7 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
     )
     return (
         pairs.groupBy(*_PAIR)
-        .count()
+        .agg(F.sum("copies").alias("count"))
         .where("count >= 2")
         .selectExpr(
             "least(item, partner) AS a",
@@ -70,14 +70,19 @@ def _pairs(members: DataFrame, leads: Column, *group: str) -> DataFrame:
     """
     leaders = members.where(leads).selectExpr(*group, "item", "baskets", "pmod(xxhash64(item), blocks) AS block")
     every_block = "explode(sequence(0, blocks - 1)) AS block"
-    partners = members.selectExpr(*group, "item AS partner", "baskets AS partner_baskets", every_block)
+    partners = members.selectExpr(*group, "copies", "item AS partner", "baskets AS partner_baskets", every_block)
     rarer = "partner_baskets < baskets OR (partner_baskets = baskets AND partner < item)"
-    return lookup(partners, leaders, [*group, "block"], "inner").where(rarer).select("basket", *_PAIR)
+    return lookup(partners, leaders, [*group, "block"], "inner").where(rarer).select("basket", "copies", *_PAIR)
 
 
 def _sized(memberships: DataFrame) -> DataFrame:
-    """The memberships that can be part of a repeated pair, with the basket's ``size`` and the item's ``baskets``."""
+    """The memberships that can be part of a repeated pair, with the basket's ``size`` and the item's ``baskets``.
+
+    One basket stands for all its ``copies``: those of the same size with the same 128-bit digest of their items.
+    """
     members = checkpoint(memberships.distinct())
-    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where("size >= 2")
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "item")) for half in range(2))).alias("digest")
+    contents = members.groupBy("basket").agg(F.count("*").alias("size"), digest).where("size >= 2")
+    merged = contents.groupBy("size", "digest").agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
     repeated = members.groupBy("item").agg(F.count("*").alias("baskets")).where("baskets >= 2")
-    return lookup(lookup(members, sizes, "basket", "inner"), repeated, "item", "inner")
+    return lookup(lookup(members, merged.drop("digest"), "basket", "inner"), repeated, "item", "inner")

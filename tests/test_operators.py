@@ -127,14 +127,26 @@ def test_a_basket_with_a_third_of_all_rows_is_not_expanded(spark):
     assert repeated_pairs(memberships).collect() == [(0, 1, 2, 4, 4)]
 
 
-@pytest.mark.parametrize("orders", [10, 40])
-def test_a_repeated_large_basket_costs_work_linear_in_its_repeats(spark, monkeypatch, orders):
-    expanded, pairs = [], cooccurrence._pairs
-    monkeypatch.setattr(cooccurrence, "_pairs", lambda *given: expanded.append(pairs(*given)) or expanded[-1])
+@pytest.fixture
+def expanded(monkeypatch):
+    """The tables of pairs that are listed before counting."""
+    tables, pairs = [], cooccurrence._pairs
+    monkeypatch.setattr(cooccurrence, "_pairs", lambda *given: tables.append(pairs(*given)) or tables[-1])
     monkeypatch.setattr(cooccurrence, "_BLOCK_ITEMS", 16)
+    return tables
+
+
+@pytest.mark.parametrize("orders", [10, 40])
+def test_a_repeated_large_basket_is_expanded_once(spark, expanded, orders):
     memberships = spark.range(orders * 100).selectExpr("id DIV 100", "id % 100")
     assert Counter(column(repeated_pairs(memberships), "baskets_both")) == {orders: 4950}
-    assert sum(rows.count() for rows in expanded) == orders * 4950
+    assert sum(rows.count() for rows in expanded) == 4950
+
+
+def test_similar_large_baskets_cost_work_linear_in_their_number(spark, expanded):
+    all_but_one = spark.range(40 * 100).selectExpr("id DIV 100 AS basket", "id % 100 AS item").where("basket != item")
+    assert Counter(column(repeated_pairs(all_but_one), "baskets_both")) == {38: 780, 39: 2400, 40: 1770}
+    assert sum(rows.count() for rows in expanded) == 40 * 4851
 
 
 @pytest.mark.parametrize("rows", [0, 10, 100])
