@@ -1,4 +1,5 @@
 import math
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -6,11 +7,12 @@ import pyarrow as pa
 import pytest
 
 from mostrador.llm.byte_bpe import tokenizer_file
+from mostrador.llm.jobs import lattice_scores
 from mostrador.llm.language_model import fit_language_model, score_documents
 from mostrador.llm.subwords import likelihood
 from mostrador.llm.subwords.likelihood import PieceModel
 from mostrador.llm.subwords.vocabulary import Vocabulary
-from tests.helpers import column, records
+from tests.helpers import column, query, records
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, with_columns, words_of
 
 PIECES = "piece_bpe_32k.model"
@@ -73,6 +75,20 @@ def test_scores_match_plain_counting(spark):
             assert (row["base_score"], row["score"]) == pytest.approx((np.log10(chances).sum(), logs / math.log(10)))
 
 
+def test_the_report_on_a_whole_corpus_matches_plain_counting(spark, sample_dir):
+    docs = query(sample_dir, "SELECT doc_id, text FROM documents")
+    tokens = {doc["doc_id"]: [*words_of(ascii_lower(doc["text"])), None] for doc in docs}
+    held_out = {doc_id for doc_id in tokens if zlib.crc32(str(doc_id).encode()) % 10 == 0}
+    counts = Counter(token for doc_id in tokens.keys() - held_out for token in tokens[doc_id])
+    total, rows = counts.total(), records(lattice_scores(spark, sample_dir))
+    assert sorted(row["doc_id"] for row in rows) == sorted(tokens)
+    for row in rows:
+        seen = np.array([counts[token] for token in tokens[row["doc_id"]]])
+        assert row["held_out"] == (row["doc_id"] in held_out) and row["score"] < 0
+        assert (row["n_tokens"], row["n_known"], row["train_tokens"]) == (len(seen), (seen > 0).sum(), total)
+        assert row["base_score"] == pytest.approx(np.log10((seen + 0.1) / (total + 0.1 * (len(counts) + 1))).sum())
+
+
 def test_adapting_makes_held_out_prose_likelier_than_noise(spark):
     training = documents(spark, ((row, prose(row, 300)) for row in range(100)))
     held_out = documents(spark, [(0, prose("new", 100)), (1, prose("new", 100)[::-1])])

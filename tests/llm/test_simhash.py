@@ -4,8 +4,9 @@ import numpy as np
 import pytest
 import xxhash
 
+from mostrador.llm.jobs import simhash_duplicates
 from mostrador.llm.simhash import drop_near_duplicates, hamming_links, simhash_groups
-from tests.helpers import assert_same_rows, final_plan, records, settings
+from tests.helpers import assert_same_rows, final_plan, query, records, settings
 from tests.llm.corpus import ODD_TEXTS, ascii_lower, documents, prose, smallest_reachable, with_columns, words_of
 
 
@@ -33,6 +34,18 @@ def test_groups_match_brute_force(spark, small_tasks):
     assert_same_rows(records(simhash_groups(documents(spark, enumerate(texts)))), expected)
 
 
+def test_the_report_on_a_whole_corpus_matches_brute_force(spark, sample_dir):
+    docs = query(sample_dir, "SELECT doc_id, text FROM documents ORDER BY doc_id")
+    fingerprints = [plain_fingerprint(doc["text"]) for doc in docs]
+    components = smallest_reachable(within(np.array(fingerprints, np.uint64), 2))
+    assert len(set(components)) < len(docs)
+    expected = [
+        {"doc_id": doc["doc_id"], "fingerprint": f"{fingerprint:016x}", "component_id": docs[first]["doc_id"]}
+        for doc, fingerprint, first in zip(docs, fingerprints, components)
+    ]
+    assert_same_rows(records(simhash_duplicates(spark, sample_dir)), expected)
+
+
 @pytest.mark.parametrize(("distance", "segments"), [(0, 2), (2, 2), (3, 2), (5, 3), (3, 4)])
 def test_hamming_balls_miss_no_link_in_crowded_buckets(spark, distance, segments):
     draw = random.Random(distance)
