@@ -7,6 +7,7 @@ an audit against brute force finds the recall high enough.
 
 A list is saturated when all its entries are links, and then doubles in length. Where one is still saturated at
 its greatest length, it is enlarged to the vector's whole linked group, whose links are counted but never listed.
+Groups come from a spanning forest of every link that any comparison found, so trimming a list never splits one.
 """
 
 from __future__ import annotations
@@ -17,14 +18,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from mostrador.llm.arrays import stretches
 from mostrador.llm.frames import stored, tiles
 from mostrador.llm.vectors import VectorFormat, sample_rows, usable_vectors
-from mostrador.operators.components import connected_components
-from mostrador.operators.joins import lookup
+from mostrador.operators.components import connected_components, lowest_linked
+from mostrador.operators.joins import lookup, union_all
 
 _LOG = logging.getLogger(__name__)
 _OFFERS = "vec_id long, other long, priority double"
@@ -42,8 +43,8 @@ class Descent:
     """How hard to search. Lists grow from ``neighbours`` to ``max_neighbours`` entries.
 
     Each pass plants ``trees`` with leaves of ``leaf_size``. The audit compares ``audit_size`` vectors with all
-    others. The search ends when it finds ``target_recall`` of their links and a pass left that share of all
-    links as they were, or with a warning after ``max_passes``.
+    others. The search ends when both their lists and their final link counts reach ``target_recall`` and a pass
+    left that share of all listed links as they were, or with a warning after ``max_passes``.
     """
 
     neighbours: int = 4
@@ -59,20 +60,17 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, descent: Des
     """Link vectors whose cosine, in double precision, is at least ``threshold``.
 
     Returns for every row its ``vec_id``, its ``n_links``, the smallest id that links lead to as ``component_id``,
-    whether it is ``kept`` as that smallest one, and the ``audited_recall`` of the search. No pair below the
-    threshold is ever linked. Rows that ``usable_vectors`` leaves out link with nothing, and those without an id
-    have no component. A repeated row is one vector that is reported twice. Other columns are ignored.
+    whether it is ``kept`` as that smallest one, and the ``audited_recall``: the share of a sample's true links to
+    different vectors that ``n_links`` counts. No pair below the threshold is ever linked. Rows that
+    ``usable_vectors`` leaves out link with nothing, and those without an id have no component. A repeated row is
+    one vector that is reported twice. Other columns are ignored.
     """
     usable, form = usable_vectors(embeddings)
     vectors = stored(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
     nodes = stored(vectors.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
-    search = _Search(form, threshold, descent)
-    lists, recall = search.descend(nodes)
+    found, recall = _Search(form, threshold, descent).descend(nodes)
 
-    members = stored(_grouped(nodes, lists.where(_IS_LINK).select("vec_id", "other")))
-    counted = search.count_in_groups(members.where(F.col("most_listed") >= descent.max_neighbours))
-    found, n_links = members.join(counted, "vec_id", "left"), F.coalesce("counted", "reached") - 1
-    by_id = lookup(vectors, found.select("vector", n_links.alias("n_links"), "component_id"), "vector").drop("vector")
+    by_id = lookup(vectors, found.select("vector", "n_links", "component_id"), "vector").drop("vector")
     component = F.coalesce("component_id", "vec_id")
     return lookup(embeddings.select(F.col("vec_id").cast("long")), by_id, "vec_id").select(
         "vec_id",
@@ -83,12 +81,12 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, descent: Des
     )
 
 
-def _grouped(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def _grouped(nodes: DataFrame, links: DataFrame, forests: DataFrame) -> DataFrame:
     """Add each node's ``component_id``, the ``most_listed`` links of any node there, and the vectors it ``reached``."""
     both_ways = links.union(links.select("other", "vec_id")).distinct()
     weighted = lookup(both_ways, nodes.select(F.col("vec_id").alias("other"), "copies"), "other")
     listed = weighted.groupBy("vec_id").agg(F.count("*").alias("listed"), F.sum("copies").alias("partners"))
-    labels = connected_components(links).toDF("vec_id", "label")
+    labels = connected_components(forests).toDF("vec_id", "label")
     labelled = nodes.join(listed, "vec_id", "left").join(labels, "vec_id", "left").fillna(0, ["listed", "partners"])
     labelled = stored(labelled.withColumn("label", F.coalesce("label", "vec_id")))
     groups = labelled.groupBy("label").agg(F.min("vec_id").alias("component_id"), F.max("listed").alias("most_listed"))
@@ -105,21 +103,40 @@ class _Search:
     descent: Descent
 
     def descend(self, nodes: DataFrame) -> tuple[DataFrame, float]:
-        """The refined neighbour lists and their audited recall."""
-        wanted = self._audit_counts(nodes)
-        lists, total = nodes.sparkSession.createDataFrame([], _OFFERS).limit(0), 0
-        for number in range(self.descent.max_passes):
-            lists = self._merge(lists, self._leaf_offers(nodes, number))
-            lists = self._merge(lists, self._neighbour_offers(nodes, lists))
-            audited = F.count_if(F.expr(f"vec_id IN ({', '.join(map(str, wanted)) or 'NULL'})"))
-            before, (total, found) = total, lists.where(_IS_LINK).agg(F.count("*"), audited).first()
-            recall = found / sum(wanted.values()) if wanted else 1.0
-            _LOG.info("NN-descent pass %d: %d listed links, audited recall %.4f", number + 1, total, recall)
-            if recall >= self.descent.target_recall and before >= self.descent.target_recall * total:
-                break
+        """The nodes with their ``n_links`` and ``component_id``, and the audited recall of those counts."""
+        target, passes = self.descent.target_recall, self.descent.max_passes
+        sample = self._audit_counts(nodes)
+        audited = F.expr(f"vec_id IN ({', '.join(str(row.vec_id) for row in sample) or 'NULL'})")
+        # The lists are audited too, as the counts of one huge group would hide any links missed elsewhere.
+        listable = sum(min(row.links, self.descent.max_neighbours) for row in sample)
+        lists, forests, total = nodes.sparkSession.createDataFrame([], _OFFERS).limit(0), [], 0
+
+        def merged(offers: DataFrame) -> DataFrame:
+            offers = stored(offers)
+            forests.append(offers.where("priority IS NULL").select("vec_id", "other"))
+            return self._merge(lists, offers.where("priority IS NOT NULL"))
+
+        for number in range(passes):
+            lists = merged(self._leaf_offers(nodes, number))
+            lists = merged(self._neighbour_offers(nodes, lists))
+            before, (total, listed) = total, lists.where(_IS_LINK).agg(F.count("*"), F.count_if(audited)).first()
+            _LOG.info("NN-descent pass %d: %d listed links, %d of %d audited ones", number + 1, total, listed, listable)
+            settled = listed >= target * listable and before >= target * total
+            if settled or number == passes - 1:
+                found = self._counted(nodes, lists, union_all(forests))
+                partners = found.where(audited).agg(F.sum(F.col("n_links") + 1 - F.col("copies"))).first()[0]
+                recall = partners / sum(row.partners for row in sample) if sample else 1.0
+                if settled and recall >= target:
+                    break
         else:
-            _LOG.warning("NN-descent did not settle in %d passes; its audited recall is %.4f.", number + 1, recall)
-        return lists, recall
+            _LOG.warning("NN-descent did not settle in %d passes; its audited recall is %.4f.", passes, recall)
+        return found, recall
+
+    def _counted(self, nodes: DataFrame, lists: DataFrame, forests: DataFrame) -> DataFrame:
+        """Add ``component_id`` and ``n_links``, which is counted afresh in every group with a saturated list."""
+        members = stored(_grouped(nodes, lists.where(_IS_LINK).select("vec_id", "other"), forests))
+        counted = stored(self.count_in_groups(members.where(F.col("most_listed") >= self.descent.max_neighbours)))
+        return members.join(counted, "vec_id", "left").withColumn("n_links", F.coalesce("counted", "reached") - 1)
 
     def count_in_groups(self, members: DataFrame) -> DataFrame:
         """For each member, the exact number of vectors of its group that reach the threshold, itself included.
@@ -159,20 +176,22 @@ class _Search:
         counts = within_core.union(paired.applyInArrow(compare, "vec_id long, counted long"))
         return counts.groupBy("vec_id").agg(F.sum("counted").alias("counted"))
 
-    def _audit_counts(self, nodes: DataFrame) -> dict[int, int]:
-        """By brute force, how many links the list of each sampled vector should hold, where that is any."""
+    def _audit_counts(self, nodes: DataFrame) -> list[Row]:
+        """By brute force, the ``links`` of each sampled node that has any, and their copies as its ``partners``."""
         sample = sample_rows(nodes, self.descent.audit_size, seed=0)
         ids, directions = sample["vec_id"].to_numpy(), self.form.directions(sample["vector"])
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            links = np.zeros(len(ids), np.int64)
+            links, partners = np.zeros((2, len(ids)), np.int64)
             for rows in _slices(batches, _TILE_ROWS):
                 linked = directions @ self.form.directions(rows["vector"]).T >= self.threshold
-                links += (linked & (ids[:, None] != rows["vec_id"].to_numpy())).sum(axis=1)
-            yield pa.record_batch({"vec_id": ids[links > 0], "links": links[links > 0]})
+                linked &= ids[:, None] != rows["vec_id"].to_numpy()
+                links += linked.sum(axis=1)
+                partners += linked @ rows["copies"].to_numpy()
+            yield pa.record_batch({"vec_id": ids, "links": links, "partners": partners}).filter(links > 0)
 
-        counts = nodes.mapInArrow(count, "vec_id long, links long").groupBy("vec_id")
-        return dict(counts.agg(F.least(F.sum("links"), F.lit(self.descent.max_neighbours))).collect())
+        counts = nodes.mapInArrow(count, "vec_id long, links long, partners long").groupBy("vec_id")
+        return counts.agg(F.sum("links").alias("links"), F.sum("partners").alias("partners")).collect()
 
     def _leaf_offers(self, nodes: DataFrame, seed: int) -> DataFrame:
         """Sort by the sides of random hyperplanes and compare consecutive runs, so no leaf can be crowded."""
@@ -214,22 +233,31 @@ class _Search:
         return lookup(around, known, "vec_id", "inner").groupBy("pivot").agg(members).mapInArrow(compare, _OFFERS)
 
     def _offers(self, rows: pa.RecordBatch, groups: list[slice]) -> list[pa.RecordBatch]:
-        """Offer each row once the best of its group, and its links there, if they beat the last entry of its list."""
+        """Offer each row once the best of its group, and its links there, if they beat the last entry of its list.
+
+        Rows without a priority follow: a spanning forest of all the links in the groups, offered or not.
+        """
         ids, floors = rows["vec_id"].to_numpy(), rows["floor"].to_numpy()
         directions = self.form.directions(rows["vector"])
-        offers = []
+        distinct, places = np.unique(ids, return_inverse=True)
+        offers, links = [], []
         for group in groups:
             priorities = directions[group] @ directions[group].T
             np.subtract(_LINK_PRIORITY, priorities, out=priorities, where=priorities >= self.threshold)
             priorities[ids[group, None] == ids[group]] = _NO_FLOOR
             bar = np.minimum(priorities.max(axis=1), 2)
-            overfull = np.flatnonzero((priorities > 2).sum(axis=1) > self.descent.max_neighbours)
+            linked = priorities > 2
+            links.append(places[group][np.array(np.nonzero(linked & (ids[group, None] < ids[group])))])
+            overfull = np.flatnonzero(linked.sum(axis=1) > self.descent.max_neighbours)
             if len(overfull):
                 bar[overfull] = np.sort(priorities[overfull], axis=1)[:, -self.descent.max_neighbours]
             own, other = np.nonzero(priorities >= np.maximum(bar, floors[group] + 1e-9)[:, None])
             offers.append((ids[group][own], ids[group][other], priorities[own, other].round(9)))
         made = pa.table([np.concatenate(column) for column in zip(*offers)], ["vec_id", "other", "priority"])
-        return made.group_by(made.column_names, use_threads=False).aggregate([]).to_batches()
+        roots = distinct[lowest_linked(*np.hstack(links), len(distinct))]
+        forest = pa.record_batch([distinct, roots, pa.nulls(len(roots), pa.float64())], made.column_names)
+        once = made.group_by(made.column_names, use_threads=False).aggregate([])
+        return [*once.to_batches(), forest.filter(distinct != roots)]
 
     def _merge(self, lists: DataFrame, offers: DataFrame) -> DataFrame:
         """Keep the best entries of each list, doubling its ``capacity`` until its ``links`` leave a place free."""

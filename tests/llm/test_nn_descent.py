@@ -43,6 +43,24 @@ def test_neighbours_of_neighbours_find_what_the_trees_cannot(spark):
     assert sum(row["n_links"] for row in patient) > 0.95 * 360 * 11
 
 
+def four_bunches(size):
+    """Tight bunches on the corners of a small square. All vectors link, most weakly with the opposite corner."""
+    corners = np.zeros((4, 32))
+    corners[:, :3] = [[1, 0.2, 0], [1, 0, 0.2], [1, -0.2, 0], [1, 0, -0.2]]
+    return np.repeat(corners, size, axis=0) + np.random.default_rng(2).normal(0, 1e-4, (4 * size, 32))
+
+
+def test_links_that_fit_in_no_list_still_join_their_groups(spark):
+    found = embedding_groups(embeddings(spark, enumerate(four_bunches(20)), "double")).orderBy("vec_id")
+    assert found.collect() == [(row, 79, 0, row == 0, 1.0) for row in range(80)]
+
+
+def test_the_audit_counts_links_beyond_the_length_of_the_lists(spark):
+    hasty = Descent(neighbours=2, max_neighbours=2, trees=1, leaf_size=4, max_passes=1)
+    found = records(embedding_groups(embeddings(spark, enumerate(four_bunches(20)), "double"), descent=hasty))
+    assert found[0]["audited_recall"] == sum(row["n_links"] for row in found) / (80 * 79) < 0.1
+
+
 def test_odd_rows_link_with_nothing(spark):
     same = [1.0, 2.0, 3.0]
     rows = [*enumerate(unusable_vectors(3)), (20, same), (20, same), (21, same), (None, same)]
