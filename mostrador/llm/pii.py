@@ -5,8 +5,8 @@ information (Sánchez and Batet, "C-sanitized", 2016), with all probabilities co
 
     disclosure = PMI(entity; term) / IC(entity) = log(p(entity | term) / p(entity)) / -log p(entity)
 
-This is 0 for an unrelated term and 1 for a term that only ever appears beside the entity. Documents without a
-match are never shuffled, and copies of a text are examined once.
+This is 0 for an unrelated term and 1 for a term that only ever appears in texts with the entity. Documents without
+a match are never shuffled, and copies of a text are examined once.
 """
 
 from __future__ import annotations
@@ -31,21 +31,19 @@ PATTERNS = {
 }
 REMOVED = "[REDACTED]"
 _STEM_LENGTH = 3
+_BROADCAST_TERMS = 100_000
 _SPANS = "array<struct<start: bigint, end: bigint, kind: string, replacement: string>>"
 
 
-def sanitise(
-    docs: DataFrame, names: Sequence[str] = (), threshold: float = 0.9, min_texts: int = 1, reach: int = 200
-) -> DataFrame:
+def sanitise(docs: DataFrame, names: Sequence[str] = (), threshold: float = 0.9, min_texts: int = 1) -> DataFrame:
     """``docs`` with a sanitised ``text`` and the ``spans`` of the old text that were replaced.
 
     Protected are emails, IP addresses (parts up to 255), card numbers (13 to 19 digits that pass the Luhn check),
     international phone numbers (9 to 15 digits) and the given ``names``. Each becomes a tag such as ``[EMAIL]``.
 
-    A term co-occurs with an entity if it lies within ``reach`` characters of it, with no other match of that kind
-    in between. If it does so in at least ``min_texts`` different texts and its disclosure reaches ``threshold``, it
-    is replaced throughout those texts: generalised to its first letters and ``*`` if those are common enough to be
-    safe, and removed otherwise.
+    A term co-occurs with an entity if both are in one text, however far apart. If it does so in at least
+    ``min_texts`` different texts and its disclosure reaches ``threshold``, it is replaced throughout those texts:
+    generalised to its first letters and ``*`` if those are common enough to be safe, and removed otherwise.
 
     A span has a ``start`` and an exclusive ``end`` in code points, a ``kind`` (of entity, or ``term``) and its
     ``replacement``. Entities of different kinds may overlap; they are all listed, and the first one's tag stands
@@ -57,7 +55,7 @@ def sanitise(
     suspect = _has_match(patterns)
     key = F.unhex(F.sha2("text", 256)).alias("key")
     texts = stored(rows.where(suspect).groupBy("text").agg(F.count("*").alias("copies")).select("*", key))
-    mentions = stored(_mentions(texts, patterns, reach))
+    mentions = stored(_mentions(texts, patterns))
     terms = _disclosing_terms(rows, texts, mentions, threshold, min_texts)
     edits = _edits(mentions.select(*terms.columns).unionByName(terms))
 
@@ -85,11 +83,11 @@ def _has_match(patterns: Mapping[str, str]) -> Column:
 
 
 def _pieces(pattern: str) -> Column:
-    """The text as its matches: each ``value`` with the ``gap`` before it and the one ``after`` it."""
+    """The text as its matches: each ``value`` with the ``gap`` before it."""
 
     def zipped(gaps: Column) -> Column:
         def piece(value: Column, place: Column) -> Column:
-            return F.struct(gaps[place].alias("gap"), value.alias("value"), gaps[place + 1].alias("after"))
+            return F.struct(gaps[place].alias("gap"), value.alias("value"))
 
         return F.transform(F.regexp_extract_all("text", F.lit(pattern), 0), piece)
 
@@ -107,16 +105,12 @@ def _located(pieces: DataFrame) -> DataFrame:
     )
 
 
-def _mentions(texts: DataFrame, patterns: Mapping[str, str], reach: int) -> DataFrame:
-    """The valid matches, each with the ``entity`` that it spells, the terms ``beside`` it and its ``replacement``."""
+def _mentions(texts: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
+    """The valid matches, each with the ``entity`` that it spells and its ``replacement``."""
     searches = [F.struct(F.lit(kind).alias("kind"), _pieces(regex).alias("pieces")) for kind, regex in patterns.items()]
     kinds = texts.select("key", "copies", F.inline(F.array(*searches)))
-    # One character more than the reach shows whether a term was cut off; padding keeps that of a shorter gap whole.
-    before = F.regexp_replace(F.right(F.concat(F.lit(" "), "col.gap"), F.lit(reach + 1)), f"^{TERM}", "")
-    after = F.regexp_replace(F.left(F.concat("col.after", F.lit(" ")), F.lit(reach + 1)), rf"{TERM}\z", "")
-    beside = F.array_union(terms_of(before), terms_of(after)).alias("beside")
     pieces = kinds.select("key", "copies", "kind", F.posexplode("pieces"))
-    matches = _located(pieces.select("key", "copies", "kind", "pos", "col.gap", "col.value", beside))
+    matches = _located(pieces.select("key", "copies", "kind", "pos", "col.gap", "col.value"))
 
     kind, digits = F.col("kind"), F.col("digits")
     parts_fit = F.forall(F.split("value", r"\."), lambda part: part.try_cast("int") <= 255)
@@ -147,17 +141,31 @@ def _disclosing_terms(
     size = F.lit(float(corpus.count()))
     frequencies = stored(document_frequencies(corpus).withColumn("stem", F.substring("term", 1, _STEM_LENGTH)))
 
-    def recurring(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-        counted = rows.groupBy(*keys).agg(F.sum("copies").alias(name), F.count("*").alias("texts"))
+    def recurring(rows: DataFrame, keys: Sequence[str], name: str, *more: Column) -> DataFrame:
+        counted = rows.groupBy(*keys).agg(F.sum("copies").alias(name), F.count("*").alias("texts"), *more)
         return counted.where(F.col("texts") >= min_texts).drop("texts")
 
     def discloses(together: str, term_docs: str) -> Column:
         information = F.log(size / F.col("entity_docs"))
         return F.try_divide(F.log(F.col(together) / F.col(term_docs)) + information, information) >= threshold
 
-    entities = recurring(mentions.select("key", "copies", "entity").distinct(), ["entity"], "entity_docs")
-    anchors = lookup(mentions, entities, "entity", "inner")
-    beside = stored(anchors.selectExpr("key", "copies", "entity", "entity_docs", "explode(beside) AS term").distinct())
+    # The same terms disclose all entities that have the same texts, so a long list of addresses counts as one entity.
+    same_texts = F.bit_xor(F.xxhash64("key")).alias("same_texts")
+    mentioned = mentions.select("key", "copies", "entity").distinct()
+    anchors = lookup(mentioned, recurring(mentioned, ["entity"], "entity_docs", same_texts), "entity", "inner")
+    anchors = stored(anchors.selectExpr("key", "copies", "same_texts AS entity", "entity_docs").distinct())
+
+    # A term is at best in all of an entity's documents. If even that is too little, the pair need not be counted.
+    # The commonest terms are tested before any shuffle, against the text's commonest entity, and the others after it.
+    possible = discloses("entity_docs", "term_docs")
+    commonest = F.broadcast(frequencies.drop("stem").orderBy(F.desc("term_docs")).limit(_BROADCAST_TERMS))
+    # An entity that is in every document carries no information, and so nothing discloses it.
+    bounds = anchors.where(F.col("entity_docs") < size).groupBy("key").agg(F.max("entity_docs").alias("entity_docs"))
+    terms = texts.join(bounds, "key")
+    terms = terms.select("key", "entity_docs", F.explode(F.array_distinct(terms_of("text"))).alias("term"))
+    terms = terms.join(commonest, "term", "left").where(F.isnull("term_docs") | possible).select("key", "term")
+    beside = lookup(lookup(terms, frequencies, "term", "inner"), anchors, "key", "inner").where(possible)
+    beside = stored(beside.select(*anchors.columns, "term"))
 
     pairs = recurring(beside, ["entity", "entity_docs", "term"], "together")
     risky = lookup(pairs, frequencies, "term", "inner").where(discloses("together", "term_docs"))
@@ -199,8 +207,12 @@ def _occurrences(texts: DataFrame) -> DataFrame:
 def _edits(spans: DataFrame) -> DataFrame:
     """Each text's spans in order, with the byte at which the untouched text before each one begins."""
     before = Window.partitionBy("key").orderBy("start", F.desc("end"), F.col("kind") == "term", "kind")
-    covered = F.max("byte_end").over(before.rowsBetween(Window.unboundedPreceding, -1))
-    placed = spans.withColumn("kept_from", F.coalesce(covered, F.lit(0)))
+    earlier, is_entity = before.rowsBetween(Window.unboundedPreceding, -1), F.col("kind") != "term"
+    covered = F.coalesce(F.max("byte_end").over(earlier), F.lit(0))
+    tagged = F.coalesce(F.max(F.when(is_entity, F.col("byte_end"))).over(earlier), F.lit(0))
+    # An entity keeps its tag even if it begins within a replaced term.
+    needs_tag = is_entity & (F.col("byte_start") >= tagged)
+    placed = spans.withColumn("kept_from", F.when(needs_tag, F.least(covered, "byte_start")).otherwise(covered))
     placed = placed.where("kind != 'term' OR byte_end > kept_from")
     edit = F.struct("start", "end", "kind", "replacement", "byte_start", "kept_from")
     return placed.groupBy("key").agg(F.sort_array(F.collect_list(edit)).alias("edits"), F.max("byte_end").alias("rest"))

@@ -1,7 +1,9 @@
 # All names, addresses and numbers here are made up for the tests.
+import math
 import random
 import re
 
+from mostrador.llm import pii
 from mostrador.llm.pii import sanitise
 from tests.helpers import final_plan, records
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_columns
@@ -51,7 +53,8 @@ def test_disclosing_terms_are_generalised_or_removed(spark):
     ]
     found = [row["text"] for row in sanitised(spark, texts, threshold=0.8, min_texts=2)]
     assert found[0] == "the [REDACTED] mar* shop: [EMAIL]"
-    assert found[1] == f"[EMAIL] at the [REDACTED] mar* shop, once. {prose(1, 200)} [REDACTED] faraway"
+    assert found[1] == f"[EMAIL] at the [REDACTED] mar* shop, once. {prose(1, 200)} [REDACTED] [REDACTED]"
+    assert found[2] == f"[EMAIL] {prose(2, 200)} [REDACTED]"
     assert found[3] == "copied uniqueword [EMAIL]"
     assert found[6:] == texts[6:]
 
@@ -68,6 +71,40 @@ def test_the_threshold_is_a_share_of_the_entitys_information(spark):
     assert sanitised(spark, texts, names=["Ana Ruiz"], threshold=0.67)[0]["text"] == "[NAME] oboe"
 
 
+def test_disclosure_over_whole_texts_matches_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(pii, "_BROADCAST_TERMS", 20)
+    draw, texts = random.Random(1), []
+    for _ in range(150):
+        words = [f"w{int(draw.expovariate(0.02))}" for _ in range(6)]
+        emails = [f"p{int(draw.expovariate(0.1))}@example.com" for _ in range(draw.randint(0, 3))]
+        texts += [" ".join([*words, "filler " * 50, *emails, "all@example.com"])] * draw.randint(1, 2)
+
+    def holders(pattern):
+        found = [set(re.findall(pattern, text)) for text in texts]
+        return {value: {row for row, own in enumerate(found) if value in own} for value in set().union(*found)}
+
+    expected = {
+        (row, term)
+        for entity in holders(r"p\d+@").values()
+        for term, rows in holders(r"\w+").items()
+        for row in entity & rows
+        if 1 + math.log(len(entity & rows) / len(rows)) / math.log(len(texts) / len(entity)) >= 0.7 and term[0] == "w"
+    }
+    found = {
+        (row["doc_id"], texts[row["doc_id"]][span["start"] : span["end"]])
+        for row in sanitised(spark, texts, threshold=0.7)
+        for span in row["spans"]
+        if span["kind"] == "term"
+    }
+    assert found == expected != set()
+
+
+def test_address_lists_and_entities_within_terms_keep_their_tags(spark):
+    texts = ["Zebedee" + "".join(f" p{row}@example.com" for row in range(3000)), "visa4111111111111111", "other"]
+    expected = ["[REDACTED]" + " [EMAIL]" * 3000, "[REDACTED][CARD]", "other"]
+    assert [row["text"] for row in sanitised(spark, texts)] == expected
+
+
 def test_overlaps_and_very_long_texts(spark):
     texts = ["é +4222222222222 🙂 10.0.0.1@example.com!", "a" * 500_000 + " x@y.z", "1" * 500_000]
     texts += ["é a@b.c" * 20_000, "x@y" + ".z" * 100_000]
