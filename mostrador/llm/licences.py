@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from mostrador.operators.joins import lookup
 _LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_][^/.]*|\.lesser)?(\.[0-9]+)*(\.(txt|md|rst))?$"
 # English function words, which make no line a licence notice.
 _STOP_WORDS = frozenset("a an and are as at be by for from if in is it not of on or that the this to with".split())
+# So many telling words of a long wording, with no foreign word between them, do not come together by chance.
+_QUOTED_WORDS = 12
 
 
 def scan_licences(
@@ -28,6 +30,10 @@ def scan_licences(
     ``templates`` by the cosine of their TF-IDF vectors, with document frequencies over all files. The best
     ``similarity`` of at least ``threshold`` counts; ties go to the licence that sorts first.
 
+    A notice may also share its line with any amount of other text. So where the header of an ordinary file matches
+    nothing, the longest of its passages that does counts: a sentence that consists mostly of the templates' words,
+    or an unbroken run of them that quotes a template.
+
     ``origin`` is ``header`` or ``licence_file`` for a file's own licence. Without one it is ``inherited`` from
     the best licence file of the nearest directory that has any, which ``licence_path`` names. An unrecognised
     licence file passes on ``NOASSERTION`` rather than letting a licence from further up through.
@@ -37,16 +43,21 @@ def scan_licences(
     """
     files = files.select("doc_id", "path", "text", F.col("path").rlike(_LICENCE_FILE).alias("declares"))
     parts = {"header": _header(templates), "whole": F.when(F.col("declares"), F.col("text"))}
-    worded = stored(files.withColumns(parts).drop("text"))
-    wordings = worded.select(F.explode(F.array(*parts)).alias("text")).where("text != ''").distinct()
+    ordinary = ~F.col("declares").eqNullSafe(True)
+    worded = stored(files.withColumns(parts | {"passages": F.when(ordinary, _passages(templates))}).drop("text"))
+    listed = worded.select("passages").where("passages != ''").distinct().withColumn("key", _key("passages"))
+    passages = stored(listed.select("key", F.explode(F.split("passages", "\n")).alias("text")))
+    wordings = worded.select(F.explode(F.array(*parts)).alias("text")).union(passages.select("text"))
+    wordings = wordings.where("text != ''").distinct()
     matches = stored(_best_matches(wordings.withColumn("key", _key("text")), files, templates, threshold))
 
-    matched = worded.select("doc_id", "path", "declares", *(_key(part).alias(part) for part in parts))
-    plain = matched.where("header IS NULL AND whole IS NULL")
-    matched = matched.where("header IS NOT NULL OR whole IS NOT NULL")
-    for part in parts:
-        matched = lookup(matched, matches.toDF(part, f"{part}_match"), part)
-    own = matched.withColumn("own", F.least("header_match", "whole_match")).unionByName(plain, allowMissingColumns=True)
+    matched = worded.select("doc_id", "path", "declares", *(_key(part).alias(part) for part in (*parts, "passages")))
+    plain = matched.where(F.coalesce(*parts, "passages").isNull())
+    matched = matched.where(F.coalesce(*parts, "passages").isNotNull())
+    for part, table in {**dict.fromkeys(parts, matches), "passages": _longest_matches(passages, matches)}.items():
+        matched = lookup(matched, table.toDF(part, f"{part}_match"), part)
+    own = matched.withColumn("own", F.coalesce(F.least("header_match", "whole_match"), "passages_match"))
+    own = own.unionByName(plain, allowMissingColumns=True)
     return _inherit(stored(own.select("doc_id", "path", "declares", "own", _directory("path").alias("directory"))))
 
 
@@ -54,18 +65,59 @@ def _key(text: str) -> Column:
     return F.unhex(F.sha2(F.nullif(text, F.lit("")), 256))
 
 
+def _words(templates: Sequence[tuple[str, str]]) -> set[str]:
+    return {term for _, wording in templates for term in re.findall(r"[^\W_]+", wording.lower())}
+
+
+def _telling(words: set[str]) -> list[str]:
+    return sorted(term for term in words - _STOP_WORDS if len(term) > 1 and not term.isdigit())
+
+
+def _is_among(words: Iterable[str]) -> str:
+    return f"term IN ({', '.join(map(repr, sorted(words))) or 'NULL'})"
+
+
+def _worded_parts(templates: Sequence[tuple[str, str]], separator: str) -> Column:
+    """The different parts of which at least half the terms, and two telling ones, occur in the templates."""
+    known = _words(templates)
+
+    def among(words: Iterable[str]) -> str:
+        return f"filter(terms, term -> {_is_among(words)})"
+
+    qualifies = f"2 * size({among(known)}) >= size(terms) AND size(array_distinct({among(_telling(known))})) >= 2"
+    terms = f"regexp_extract_all(lower(part), r'{TERM}', 0)"
+    parts = F.expr(f"filter(split(text, r'{separator}'), part -> exists(array({terms}), terms -> {qualifies}))")
+    return F.array_distinct(parts)
+
+
 def _header(templates: Sequence[tuple[str, str]]) -> Column:
-    """The different lines of which at least half the terms, and two telling ones, occur in the templates."""
-    known = {term for _, wording in templates for term in re.findall(r"[^\W_]+", wording.lower())}
-    telling = {term for term in known - _STOP_WORDS if len(term) > 1 and not term.isdigit()}
+    return F.array_join(_worded_parts(templates, r"\n"), "\n")
+
 
-    def among(terms: set[str]) -> str:
-        return f"filter(terms, term -> term IN ({', '.join(map(repr, sorted(terms))) or 'NULL'}))"
+def _passages(templates: Sequence[tuple[str, str]]) -> Column:
+    """The sentences and the runs of template words that may be notices, one to a line.
 
-    qualifies = f"2 * size({among(known)}) >= size(terms) AND size(array_distinct({among(telling)})) >= 2"
-    terms = f"regexp_extract_all(lower(line), r'{TERM}', 0)"
-    lines = F.expr(rf"filter(split(text, '\n'), line -> exists(array({terms}), terms -> {qualifies}))")
-    return F.array_join(F.array_distinct(lines), "\n")
+    A run ends at the first foreign word, which may be the name of an unknown licence. So it needs all the telling
+    words of a short template, or many of a long one.
+    """
+    needed = {tuple(_telling(_words([template]))) for template in templates} - {()}
+    shortest = min([_QUOTED_WORDS, *map(len, needed)])
+    listed = ", ".join(f"array({', '.join(map(repr, words))})" for words in sorted(needed)) or "array('')"
+    quotes = f"size(array_intersect(words, terms)) >= least(size(words), {_QUOTED_WORDS})"
+
+    terms = f"regexp_extract_all(lower(text), r'{TERM}', 0)"
+    known = f"transform({terms}, term -> if({_is_among(_words(templates))}, term, ''))"
+    runs = f"regexp_extract_all(array_join({known}, ' ') || ' ', '(?<![^ ])(?:[^ ]++ ){{{shortest},}}+', 0)"
+    qualifies = f"exists(array(split(trim(run), ' ')), terms -> exists(array({listed}), words -> {quotes}))"
+    quoted = F.expr(f"filter(array_distinct({runs}), run -> {qualifies})")
+    return F.array_join(F.concat(_worded_parts(templates, r"[.!?]\s|\n"), quoted), "\n")
+
+
+def _longest_matches(passages: DataFrame, matches: DataFrame) -> DataFrame:
+    """The ``match`` of each ``key``'s longest passage that has one, so a full notice outweighs any of its parts."""
+    sized = passages.select("key", _key("text").alias("passage"), F.size(terms_of("text")).alias("terms"))
+    matched = lookup(sized, matches.toDF("passage", "match"), "passage", "inner")
+    return matched.groupBy("key").agg(F.min_by("match", F.struct(-F.col("terms"), "match")).alias("match"))
 
 
 def _best_matches(

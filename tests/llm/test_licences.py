@@ -46,6 +46,21 @@ def test_every_wording_is_recognised_in_a_rewrapped_comment(spark):
     assert [row for row in scan_licences(files(spark, rows)).collect() if row.licence != row.path] == []
 
 
+def test_notices_are_found_within_long_lines(spark):
+    bsd = max((wording for licence, wording in TEMPLATES if licence == "BSD-3-Clause"), key=len)
+    notices = [
+        *TEMPLATES,
+        ("MIT", f"var a=1;/*{MIT}*/var b=a;"),
+        ("MIT", "end. Distributed under the MIT License."),
+        ("BSD-3-Clause", f"end. All rights reserved. {bsd}"),
+        (None, "This work is licensed under the Frobnicator License"),
+        (None, "gave up all rights to the land"),
+    ]
+    texts = [f"{prose(1, 600)} {' '.join(notice.split())} {prose(2, 600)}" for _, notice in notices]
+    found = scan_licences(files(spark, [(str(row), text) for row, text in enumerate(texts)])).collect()
+    assert {int(row.path): row.licence for row in found} == dict(enumerate(licence for licence, _ in notices))
+
+
 def test_similarity_is_the_tf_idf_cosine(spark):
     texts, template = ["red red green other", "green", "green blue", None], "red green blue absent"
     in_texts = Counter(term for text in texts for term in set((text or "").split()))
