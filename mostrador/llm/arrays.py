@@ -71,6 +71,18 @@ def hashes(texts: pa.Array) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
 
 
+def extended(known: pa.Array, values: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The different values ``known`` followed by those of ``values`` that they lack, and each value's place there."""
+    encoded = pa.concat_arrays([known, values]).dictionary_encode()
+    return encoded.dictionary, encoded.indices.to_numpy()[len(known) :]
+
+
+def python_lists(lists: pa.Array | pa.ChunkedArray) -> list[list]:
+    """Lists without nulls as Python lists, several times faster than ``to_pylist``."""
+    values = pc.list_flatten(lists).to_numpy(zero_copy_only=False).tolist()
+    return [values[start:end] for start, end in pairwise(bounds_of(pc.list_value_length(lists).to_numpy()).tolist())]
+
+
 class Words:
     """The words of some texts, in order. Only ASCII white space separates them; a null text has none."""
 

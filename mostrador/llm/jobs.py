@@ -1,11 +1,15 @@
-"""The corpus operators on the ``documents``, ``labels`` and ``embeddings`` of a data folder, as compact reports."""
+"""The corpus operators on the tables of a data folder, as compact reports."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mostrador.llm.best_two_fit import pack_tightly
 from mostrador.llm.byte_bpe import tokenizer_file
+from mostrador.llm.conversations.prefix_trie import gather_turns, prefix_trie
+from mostrador.llm.conversations.report import trie_report
+from mostrador.llm.divergence.audit import audit_sources
 from mostrador.llm.frames import read_table
 from mostrador.llm.language_model import fit_language_model, score_documents
 from mostrador.llm.multiprobe import nearest_neighbours
@@ -19,6 +23,7 @@ from mostrador.llm.toxicity.model import ToxicityModel
 from mostrador.llm.toxicity.scoring import TOXIC_FROM, fit_toxicity, toxicity_score
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
 
@@ -97,6 +102,22 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return fit_toxicity(docs, labels.where(~_in_fold(2, of=4)))
 
 
+def tightly_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents uncut, as far as they fit, into few sequences of 2048 tokens; report each piece's checksum."""
+    pieces = pack_tightly(_texts(spark, data_dir), tokenizer_file(WORD_TOKENIZER), capacity=2048, end_id=0)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their use of terms, and each one's 200 most overused terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"), min_docs=3, top_terms=200)
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every opening that some conversations have, with how many share it and the words that sharing would save."""
+    return trie_report(prefix_trie(gather_turns(read_table(spark, data_dir, "conversations"))))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 
