@@ -1,18 +1,16 @@
 """Inserts, updates and deletes as functions from old rows to new rows.
 
-Nothing here publishes; hand the result to ``Revision.replace`` or ``Revision.append`` to keep it. Changes are
-computed once into a checkpoint and, if they are few, broadcast, so that the stored table is not shuffled.
+Nothing here publishes. ``mostrador.operators.edits`` applies them to just the files of a table that they reach.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.functions.logic import is_true, or_zero
-from mostrador.operators.joins import broadcast_if_small, lookup
+from mostrador.functions.logic import is_true
 from mostrador.sources.shop import Shop
 from mostrador.sources.tables import Rule
 
@@ -42,12 +40,6 @@ def new_rows(stored: DataFrame, offered: DataFrame, key: Sequence[str]) -> DataF
     return offered.join(stored, list(key), "left_anti")
 
 
-def upsert(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
-    """``stored`` with ``rows`` added, replacing the stored rows that have one of their keys."""
-    untouched = lookup(stored, broadcast_if_small(rows.select(key)), key, "left_anti")
-    return untouched.unionByName(rows.select(*stored.columns))
-
-
 def update_where(stored: DataFrame, condition: Column, **values: Column) -> DataFrame:
     """Set columns in the rows where ``condition`` is true. All expressions see the old row."""
     return stored.withColumns({name: F.when(condition, new).otherwise(F.col(name)) for name, new in values.items()})
@@ -56,18 +48,11 @@ def update_where(stored: DataFrame, condition: Column, **values: Column) -> Data
 def update_from(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """Give the rows that ``changes`` names, once each, its other columns, nulls included."""
     names = [name for name in changes.columns if name != key]
-    matched = stored.join(broadcast_if_small(changes).select(key, F.struct(*names).alias("_new")), key, "left")
+    matched = stored.join(changes.select(key, F.struct(*names).alias("_new")), key, "left")
     new = F.col("_new")
     return update_where(matched, new.isNotNull(), **{name: new[name] for name in names}).select(*stored.columns)
 
 
-def add_stock(products: DataFrame, movements: DataFrame, units: Column) -> DataFrame:
-    """Add the summed ``units`` of each product's movements to its stock. Null stock stays null."""
-    net = movements.groupBy("producto_id").agg(F.sum(units).alias("_net"))
-    moved = products.join(broadcast_if_small(net), "producto_id", "left")
-    return moved.withColumn("stock", F.col("stock") + or_zero("_net")).select(*products.columns)
-
-
 def delete_where(stored: DataFrame, condition: Column) -> DataFrame:
     """The rows that remain; a null condition deletes nothing."""
     return stored.where(~is_true(condition))
@@ -76,29 +61,3 @@ def delete_where(stored: DataFrame, condition: Column) -> DataFrame:
 def dependants(shop: Shop, parent: str) -> Iterator[tuple[str, Rule]]:
     """The shop's tables that refer to ``parent``, each with the rule that says so."""
     return ((name, rule) for name in shop for rule in shop.declared(name).rules if rule.parent == parent)
-
-
-def delete_cascading(
-    shop: Shop, ids: Mapping[str, DataFrame], also: Collection[tuple[str, str]] = ()
-) -> dict[str, DataFrame]:
-    """Delete each table's rows with these ids and all that hangs on them; return what remains per table.
-
-    It follows the references that are declared to cascade, and the (table, column) pairs in ``also``.
-    """
-    remaining: dict[str, DataFrame] = {}
-
-    def delete(name: str, column: str, values: DataFrame) -> None:
-        rows, values = shop[name], values.toDF(column)
-        remaining[name] = lookup(remaining.get(name, rows), values, column, "left_anti")
-        links = [(child, rule.column, rule.cascades) for child, rule in dependants(shop, name)]
-        followed = [(child, link) for child, link, cascades in links if cascades or (child, link) in also]
-        if followed:
-            id_column = shop.declared(name).id_column
-            if column != id_column:
-                values = broadcast_if_small(lookup(rows, values, column, "left_semi").select(id_column))
-            for child, link in followed:
-                delete(child, link, values)
-
-    for table, values in ids.items():
-        delete(table, shop.declared(table).id_column, values)
-    return remaining

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from mostrador.functions import specs
 from mostrador.functions.logic import first_reason, is_true, or_zero
-from mostrador.operators.dml import update_where, upsert
+from mostrador.operators.dml import update_where
 from mostrador.operators.documents import SPEC, has_spec, of_kind, spec, with_specs
-from mostrador.operators.joins import flag_known, lookup, union_all
+from mostrador.operators.edits import Edit, deleting_keys, edit_table
+from mostrador.operators.joins import broadcast_if_small, flag_known, lookup, union_all
 from mostrador.operators.layout import spread
 from mostrador.operators.sequences import look_back
 from mostrador.plans.catalog.export import product_documents
@@ -75,14 +76,20 @@ def set_specs(
         raise ValueError(f"The specs to set must be a JSON object, not {values}.")
     shop = Shop(spark, data_dir)
     documents, changes = shop["catalogo"], specs.parse(F.lit(values))
-    parsed = with_specs(documents, lambda text: F.when(of_kind(category), specs.parse(text)))
     differing = F.map_filter(changes, lambda key, token: ~(has_spec(key) & spec(key).eqNullSafe(token)))
     new_specs = specs.merged(F.col(SPEC), changes)
     matched, modified = has_spec(marker), F.size(differing) > 0
+
+    def parsed(rows: DataFrame) -> DataFrame:
+        return with_specs(rows, lambda text: F.when(of_kind(category), specs.parse(text)))
+
+    edit = Edit(
+        reached=lambda rows: parsed(rows).where(of_kind(category) & matched & modified),
+        apply=lambda rows: update_where(parsed(rows), matched & modified, specs=specs.to_json(new_specs)).drop(SPEC),
+    )
     with shop.revise(out_dir) as revision:
-        updated = update_where(parsed, matched & modified, specs=specs.to_json(new_specs))
-        revision.replace("catalogo", updated.select(*documents.columns))
-    return parsed.where(of_kind(category) & matched).select(
+        edit_table(revision, "catalogo", edit)
+    return parsed(documents).where(of_kind(category) & matched).select(
         "_id",
         modified.alias("modified"),
         specs.key_list(new_specs).alias("spec_keys"),
@@ -146,8 +153,8 @@ def change_documents(revision: Revision, requests: DataFrame) -> tuple[DataFrame
     documents = revision["catalogo"]
     decided = checkpoint(_decide_changes(requests, documents))
     final = checkpoint(_final_documents(decided.dropna(subset="_id"), documents))
-    merged = upsert(documents.withColumn("present", F.lit(True)), final, "_id")
-    revision.replace("catalogo", merged.where("present").drop("present"))
+    edit_table(revision, "catalogo", deleting_keys(broadcast_if_small(final.select("_id")), "_id"))
+    revision.append("catalogo", final.where("present"))
     return decided, final
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from mostrador.domain import CANCELLED, NOW, TODAY
 from mostrador.functions.dates import moment
-from mostrador.operators.dml import delete_where, update_from, update_where
-from mostrador.operators.joins import lookup, without_children
+from mostrador.operators.edits import deleting, deleting_keys, edit_table, setting, setting_from
+from mostrador.operators.joins import broadcast_if_small, lookup, without_children
 from mostrador.plans import audit
 from mostrador.plans.common import delivered_long_ago, with_line_totals
 from mostrador.session import checkpoint
@@ -40,7 +40,7 @@ def recompute_order_totals(
     )
     total = F.col("total_zeroing" if zero_empty else "total_matched")
     with shop.revise(out_dir) as revision:
-        revision.replace("pedidos", update_from(orders, wrong.select("pedido_id", total.alias("total")), "pedido_id"))
+        edit_table(revision, "pedidos", setting_from(wrong.select("pedido_id", total.alias("total")), "pedido_id"))
         changes = wrong.withColumns(
             {"estado_anterior": F.col("estado"), "estado_nuevo": F.col("estado"), "total_nuevo": total}
         )
@@ -51,10 +51,10 @@ def recompute_order_totals(
 def deactivate_sold_out(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deactivate the products whose stock is exactly 0, and list all products that are inactive afterwards."""
     shop = Shop(spark, data_dir)
-    products = shop["productos"].withColumn("activo_anterior", F.col("activo"))
-    updated = update_where(products, F.col("stock") == 0, activo=F.lit(False))
+    deactivation = setting(F.col("stock") == 0, activo=F.lit(False))
     with shop.revise(out_dir) as revision:
-        revision.replace("productos", updated.drop("activo_anterior"))
+        edit_table(revision, "productos", deactivation)
+    updated = deactivation.apply(shop["productos"].withColumn("activo_anterior", F.col("activo")))
     changed = F.coalesce("activo_anterior", F.lit(True))
     return updated.where("NOT activo").select("producto_id", "stock", "activo_anterior", changed.alias("changed"))
 
@@ -64,9 +64,9 @@ def purge_empty_cancelled_orders(spark: SparkSession, data_dir: str, out_dir: st
     shop = Shop(spark, data_dir)
     orders = shop["pedidos"]
     cancelled = orders.where(F.col("estado") == CANCELLED).select("pedido_id", "cliente_id", "fecha_pedido", "total")
-    purged = checkpoint(without_children(cancelled, shop["items_pedido"], "pedido_id"))
+    purged = broadcast_if_small(without_children(cancelled, shop["items_pedido"], "pedido_id"))
     with shop.revise(out_dir) as revision:
-        revision.replace("pedidos", orders.join(purged, "pedido_id", "left_anti"))
+        edit_table(revision, "pedidos", deleting_keys(purged, "pedido_id"))
     return purged
 
 
@@ -81,10 +81,12 @@ def archive_delivered_orders(
     orders, lines = shop["pedidos"], shop["items_pedido"]
     due = delivered_long_ago(days, today)
     archived = orders.where(due)
-    archived_lines = lookup(lines, archived, "pedido_id", "left_semi")
+    ids = broadcast_if_small(archived.select("pedido_id"))
+    archived_lines = lookup(lines, ids, "pedido_id", "left_semi")
     with shop.revise(out_dir) as revision:
         revision.append("pedidos_historico", archived)
         revision.append("items_pedido_historico", archived_lines)
-        revision.replace("pedidos", delete_where(orders, due))
-        revision.replace("items_pedido", lookup(lines, archived, "pedido_id", "left_anti"))
-    return with_line_totals(archived, lines).select("pedido_id", "cliente_id", "fecha_pedido", "total", "line_count")
+        edit_table(revision, "pedidos", deleting(due))
+        edit_table(revision, "items_pedido", deleting_keys(ids, "pedido_id"))
+    counted = with_line_totals(archived, archived_lines)
+    return counted.select("pedido_id", "cliente_id", "fecha_pedido", "total", "line_count")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.operators.dml import add_stock, delete_cascading, last_per_key, update_from
+from mostrador.operators.dml import last_per_key
+from mostrador.operators.edits import cascade, edit_table, restocking, setting_from
 from mostrador.operators.ids import last_used_id
 from mostrador.operators.joins import broadcast_if_small, union_all
 from mostrador.operators.ranking import number_rows
@@ -46,11 +47,11 @@ def replay_request_log(spark: SparkSession, data_dir: str, out_dir: str | None =
         "productos": retired.select("producto_id"),
     }
     with shop.revise(out_dir) as revision:
-        tables = delete_cascading(shop, deleted_ids)
-        tables["productos"] = _updated_products(tables["productos"], movements, price_steps)
-        tables["pedidos"] = _updated_orders(tables["pedidos"], changes)
-        for name, rows in tables.items():
-            revision.replace(name, rows)
+        edits = cascade(shop, deleted_ids)
+        edits["productos"] += restocking(movements, F.col("units")), setting_from(_prices(price_steps), "producto_id")
+        edits["pedidos"].append(setting_from(_final_orders(changes), "pedido_id"))
+        for name, own in edits.items():
+            edit_table(revision, name, *own)
         lasting = new_lines.where(F.col("order_gone_at").isNull())
         new_id = F.col("turn") + last_used_id(shop, "items_pedido")
         revision.append("items_pedido", lasting.withColumn("item_id", new_id))
@@ -80,11 +81,10 @@ def _priced_lines(stock_steps: DataFrame, price_steps: DataFrame) -> DataFrame:
     return lines.select("turn", "pedido_id", "producto_id", "cantidad", price, "order_gone_at", "stock_after")
 
 
-def _updated_products(products: DataFrame, movements: DataFrame, price_steps: DataFrame) -> DataFrame:
-    prices = price_steps.groupBy("producto_id").agg(F.max_by("precio_nuevo", "turn").alias("precio"))
-    return update_from(add_stock(products, movements, F.col("units")), prices, "producto_id")
+def _prices(price_steps: DataFrame) -> DataFrame:
+    return price_steps.groupBy("producto_id").agg(F.max_by("precio_nuevo", "turn").alias("precio"))
 
 
-def _updated_orders(orders: DataFrame, changes: DataFrame) -> DataFrame:
+def _final_orders(changes: DataFrame) -> DataFrame:
     values = changes.selectExpr("pedido_id", "turn", "estado_nuevo AS estado", "total_nuevo AS total")
-    return update_from(orders, last_per_key(values, ["pedido_id"], "turn").drop("turn"), "pedido_id")
+    return last_per_key(values, ["pedido_id"], "turn").drop("turn")

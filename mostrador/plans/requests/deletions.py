@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.logic import zero_filled
-from mostrador.operators.dml import delete_cascading
+from mostrador.operators.edits import Edit, cascade, edit_table
 from mostrador.operators.joins import broadcast_if_small, flag_known, lookup, union_all
 from mostrador.operators.validation import IntegrityError, count_violations, require_none
 from mostrador.plans.common import with_line_totals
@@ -32,10 +32,10 @@ def _count_children(children: DataFrame, parents: DataFrame, key: str, name: str
     return children.groupBy(key).agg(F.count("*").alias(name)).join(parents.select(key), key)
 
 
-def _publish(revision: Revision, remaining: dict[str, DataFrame], requests: DataFrame, verdicts: DataFrame) -> None:
-    """Write what remains, and give every request the ``outcome`` that ``verdicts`` has for its id."""
-    for name, rows in remaining.items():
-        revision.replace(name, rows)
+def _publish(revision: Revision, edits: dict[str, list[Edit]], requests: DataFrame, verdicts: DataFrame) -> None:
+    """Rewrite the files that lose rows, and give every request the ``outcome`` that ``verdicts`` has for its id."""
+    for name, deletions in edits.items():
+        edit_table(revision, name, *deletions)
     decided = lookup(requests, verdicts, verdicts.columns[0]).fillna({"outcome": "not_found"})
     feed.record(revision, decided, DELETED)
 
@@ -47,8 +47,8 @@ def delete_orders_cascade(spark: SparkSession, data_dir: str, out_dir: str | Non
     targets = _targets(requests, shop["pedidos"], "pedido_id")
     deleted = broadcast_if_small(targets.where("known").select("pedido_id"))
     with shop.revise(out_dir) as revision:
-        remaining = delete_cascading(shop, {"pedidos": deleted})
-        _publish(revision, remaining, requests, deleted.withColumn("outcome", F.lit(DELETED)))
+        edits = cascade(shop, {"pedidos": deleted})
+        _publish(revision, edits, requests, deleted.withColumn("outcome", F.lit(DELETED)))
         has_order = references("pedido_id", "pedidos")
         before, after = (count_violations(tables["items_pedido"], has_order, tables) for tables in (shop, revision))
         if after > before:
@@ -71,8 +71,8 @@ def delete_products_restricted(spark: SparkSession, data_dir: str, out_dir: str
     verdicts = checkpoint(targets.join(blocking, "producto_id", "left").withColumn("outcome", outcome))
     deleted = broadcast_if_small(verdicts.where(F.col("outcome") == DELETED).select("producto_id"))
     with shop.revise(out_dir) as revision:
-        remaining = delete_cascading(shop, {"productos": deleted})
-        _publish(revision, remaining, requests, verdicts.select("producto_id", "outcome"))
+        edits = cascade(shop, {"productos": deleted})
+        _publish(revision, edits, requests, verdicts.select("producto_id", "outcome"))
     attributes = _count_children(shop["producto_atributos"], deleted, "producto_id", "attributes_deleted")
     return verdicts.join(attributes, "producto_id", "left").select(
         "producto_id", "outcome", *zero_filled("blocking_lines", "attributes_deleted")
@@ -90,8 +90,8 @@ def erase_customers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     targets = _targets(requests, shop["clientes"], "cliente_id")
     erased = broadcast_if_small(targets.where("known").select("cliente_id"))
     with shop.revise(out_dir) as revision:
-        remaining = delete_cascading(shop, {"clientes": erased}, also=[CUSTOMER_ORDERS])
-        _publish(revision, remaining, requests, erased.withColumn("outcome", F.lit(DELETED)))
+        edits = cascade(shop, {"clientes": erased}, also=[CUSTOMER_ORDERS])
+        _publish(revision, edits, requests, erased.withColumn("outcome", F.lit(DELETED)))
         orders = checkpoint(
             lookup(shop["pedidos"].select("pedido_id", "cliente_id"), erased, "cliente_id", "left_semi")
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.logic import first_reason, is_true, or_zero
 from mostrador.functions.money import AMOUNT, line_amount
-from mostrador.operators.dml import add_stock, update_from
+from mostrador.operators.edits import deleting_keys, edit_table, restocking, setting_from
 from mostrador.operators.ids import last_used_id, with_new_ids
 from mostrador.operators.joins import broadcast_if_small, flag_known, lookup, union_all
 from mostrador.operators.ledger import allocate_stock
@@ -60,12 +60,12 @@ def add_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     with shop.revise(out_dir) as revision:
         feed.record(revision, decided, "accepted")
-        revision.replace("productos", add_stock(products, accepted, -F.col("cantidad")))
+        edit_table(revision, "productos", restocking(accepted, -F.col("cantidad")))
         lines = number_rows(_with_running_totals(accepted, shop["items_pedido"]), ISSUE_ORDER, "turn")
         revision.append("items_pedido", lines.withColumn("item_id", F.col("turn") + last_used_id(shop, "items_pedido")))
         audit.log_changes(revision, lines)
         final = lines.groupBy("pedido_id").agg(F.max_by("total_nuevo", "turn").alias("total"))
-        revision.replace("pedidos", update_from(orders, final, "pedido_id"))
+        edit_table(revision, "pedidos", setting_from(final, "pedido_id"))
     refused = decided.where("outcome != 'accepted'").select("solicitud_id", "pedido_id", "producto_id", "outcome")
     return union_all([refused, lines]).select(
         *refused.columns,
@@ -109,7 +109,7 @@ def insert_items_checked(
     inserted = decided.where("served").withColumnRenamed("importe", "precio_unitario")
     with shop.revise(out_dir) as revision:
         feed.record(revision, decided, "inserted")
-        revision.replace("productos", add_stock(shop["productos"], inserted, -F.col("cantidad")))
+        edit_table(revision, "productos", restocking(inserted, -F.col("cantidad")))
         revision.append("items_pedido", with_new_ids(inserted, shop, "items_pedido", ISSUE_ORDER))
     return decided.select("solicitud_id", "producto_id", "outcome", F.col("stock_left").alias("stock_after"))
 
@@ -153,11 +153,11 @@ def remove_order_items(spark: SparkSession, data_dir: str, out_dir: str | None =
     outcome = first_reason("not_found", removed=F.col("found"))
     decided = flag_known(requests, removed, "item_id", "found").withColumn("outcome", outcome)
     with shop.revise(out_dir) as revision:
-        revision.replace("items_pedido", remaining)
+        edit_table(revision, "items_pedido", deleting_keys(requested, "item_id"))
         feed.record(revision, decided, "removed")
-        revision.replace("productos", add_stock(shop["productos"], removed, F.col("cantidad")))
+        edit_table(revision, "productos", restocking(removed, F.col("cantidad")))
         totals = with_line_sum(removed.select("pedido_id").distinct(), remaining, removed).toDF("pedido_id", "total")
-        revision.replace("pedidos", update_from(shop["pedidos"], totals, "pedido_id"))
+        edit_table(revision, "pedidos", setting_from(totals, "pedido_id"))
     stocks = revision["productos"].select("producto_id", F.col("stock").alias("stock_after"))
     new_totals = revision["pedidos"].select("pedido_id", F.col("total").alias("total_after"))
     return lookup(lookup(removed, stocks, "producto_id"), new_totals, "pedido_id").select(

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from mostrador.domain import CANCELLED, DELIVERED
 from mostrador.functions.logic import first_reason, zero_filled
-from mostrador.operators.dml import add_stock, last_per_key, update_from
+from mostrador.operators.dml import last_per_key
+from mostrador.operators.edits import edit_table, restocking, setting_from
 from mostrador.operators.joins import broadcast_if_small, lookup
 from mostrador.operators.sequences import look_back
 from mostrador.operators.views import editable_rows
@@ -61,7 +62,7 @@ def change_order_states(spark: SparkSession, data_dir: str, out_dir: str | None
 
     applied = F.col("outcome") == APPLIED
     with shop.revise(out_dir) as revision:
-        revision.replace("pedidos", update_from(orders, _latest(decided.where(applied), "estado"), "pedido_id"))
+        edit_table(revision, "pedidos", setting_from(_latest(decided.where(applied), "estado"), "pedido_id"))
         feed.record(revision, decided, APPLIED)
     new_state = F.when(applied, asked).otherwise(F.col("estado_anterior"))
     return decided.select("solicitud_id", "pedido_id", "outcome", "estado_anterior", new_state.alias("estado_nuevo"))
@@ -112,7 +113,7 @@ def audit_order_updates(
     applied = decided.where(F.col("outcome") == APPLIED)
     with shop.revise(out_dir) as revision:
         final = _latest(applied, "estado", F.col("importe").alias("total"))
-        revision.replace("pedidos", update_from(orders, final, "pedido_id"))
+        edit_table(revision, "pedidos", setting_from(final, "pedido_id"))
         feed.record(revision, decided, APPLIED)
         entries = audit.log_changes(revision, applied)
     return entries.select("solicitud_id", "pedido_id", *audit.CHANGE_COLUMNS, "modificado_en")
@@ -142,7 +143,7 @@ def merge_order_edits(spark: SparkSession, data_dir: str, out_dir: str | None =
     applied, blocked = F.col("outcome") == APPLIED, F.col("outcome") == "order_cancelled"
     with shop.revise(out_dir) as revision:
         changes = decided.where(applied).select("pedido_id", "estado", F.col("importe").alias("total"))
-        revision.replace("pedidos", update_from(orders, changes, "pedido_id"))
+        edit_table(revision, "pedidos", setting_from(changes, "pedido_id"))
         feed.record(revision, decided, APPLIED, "superseded")
         audit.log_changes(revision, decided.where(applied))
     differences = decided.where((applied | blocked) & audit.worth_logging())
@@ -172,8 +173,8 @@ def cancel_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
     with shop.revise(out_dir) as revision:
         new_states = cancelled.select("pedido_id", F.lit(CANCELLED).alias("estado"))
-        revision.replace("pedidos", update_from(orders, new_states, "pedido_id"))
-        revision.replace("productos", add_stock(products, restored, F.col("cantidad")))
+        edit_table(revision, "pedidos", setting_from(new_states, "pedido_id"))
+        edit_table(revision, "productos", restocking(restored, F.col("cantidad")))
         feed.record(revision, decided, "cancelled")
     per_request = restored.groupBy("solicitud_id").agg(
         F.count("*").alias("lines_restored"), F.sum("cantidad").alias("units_restored")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from mostrador.functions.logic import first_reason
 from mostrador.operators import ledger
 from mostrador.operators.components import connected_components
-from mostrador.operators.dml import add_stock, update_from
+from mostrador.operators.edits import edit_table, restocking, setting_from
 from mostrador.operators.joins import lookup, union_all
 from mostrador.operators.price_guard import follow_prices
 from mostrador.plans.requests import rules
@@ -36,7 +36,7 @@ def guard_price_changes(spark: SparkSession, data_dir: str, out_dir: str | None
         .agg(F.max_by("precio_nuevo", F.struct(*ISSUE_ORDER)).alias("precio"))
     )
     with shop.revise(out_dir) as revision:
-        revision.replace("productos", update_from(products, final, "producto_id"))
+        edit_table(revision, "productos", setting_from(final, "producto_id"))
         feed.record(revision, decided, "applied")
     return decided.select("solicitud_id", "producto_id", "outcome", "precio_anterior", "precio_nuevo")
 
@@ -84,6 +84,6 @@ def transfer_stock(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     decided = union_all([transfers, judged.where(F.col("outcome").isNotNull())])
     with shop.revise(out_dir) as revision:
         movements = posted.where("posted").withColumn("producto_id", F.col("leg.account"))
-        revision.replace("productos", add_stock(products, movements, change))
+        edit_table(revision, "productos", restocking(movements, change))
         feed.record(revision, decided, "moved")
     return decided.select("solicitud_id", "producto_id", "destino_id", "outcome", "source_after", "target_after")

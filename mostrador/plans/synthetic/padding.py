@@ -12,7 +12,7 @@ from mostrador.domain import DELIVERED, NOW
 from mostrador.functions.dates import moment
 from mostrador.functions.draws import Draws
 from mostrador.functions.money import MONEY
-from mostrador.operators.dml import delete_cascading, delete_where
+from mostrador.operators.edits import cascade, deleting, edit_table
 from mostrador.operators.ids import last_used_id
 from mostrador.operators.joins import union_all
 from mostrador.operators.ranking import highest_id
@@ -66,12 +66,12 @@ def pad_order(
 
 
 def _delete(revision: Revision, table: str, column: str, value: int) -> None:
-    revision.replace(table, delete_where(revision[table], F.col(column) == value))
+    edit_table(revision, table, deleting(F.col(column) == value))
 
 
 def _by_cascade(revision: Revision, order_id: int) -> None:
-    for name, rows in delete_cascading(revision, {"pedidos": revision.spark.range(order_id, order_id + 1)}).items():
-        revision.replace(name, rows)
+    for name, edits in cascade(revision, {"pedidos": revision.spark.range(order_id, order_id + 1)}).items():
+        edit_table(revision, name, *edits)
 
 
 def _lines_first(revision: Revision, order_id: int) -> None:

@@ -3,10 +3,17 @@
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
 
 
+def plain_path(uri: str) -> str:
+    """The path of a file that Spark names by its escaped URI, spelled as ``Folder.uri`` would spell it."""
+    scheme, host, path, *_ = urlsplit(uri)
+    return f"{scheme}:{host and '//'}{host}{unquote(path)}"
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
@@ -33,6 +40,10 @@ class Folder:
         changed, size = self._system.getFileStatus(path).getModificationTime(), self._system.getContentSummary(path)
         return f"{self.uri} {changed} {size.getFileCount()} {size.getLength()}"
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files below this folder."""
+        return self._system.getContentSummary(self._path(self.uri)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._path(self.uri, name))
         try:

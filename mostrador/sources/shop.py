@@ -3,7 +3,7 @@
 A folder is either a plain export, with one ``NAME.parquet`` per table, or the output of a job. An output
 holds numbered manifests that list the Parquet paths of every table. A job writes its files first and the
 manifest last, so readers see all its changes or none. Files are never changed or removed: untouched tables
-and the old rows of an appended table are listed where they already lie, and cost nothing to carry over.
+and the untouched files of a changed table are listed where they already lie, and cost nothing to carry over.
 """
 
 from __future__ import annotations
@@ -16,13 +16,13 @@ from collections.abc import Callable, Collection, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from mostrador.session import output_folder
-from mostrador.sources.files import Folder
+from mostrador.sources.files import Folder, plain_path
 from mostrador.sources.schemas import TABLES
 from mostrador.sources.tables import Table
 
@@ -46,6 +46,13 @@ def _part_number(path: str) -> int:
     return int(path.rpartition(f"/{_PART}=")[2])
 
 
+def _readable_as(stored_type: str, sql_type: str) -> bool:
+    """Whether Parquet files of one type can stay under a type that it has been widened to."""
+    types = stored_type, sql_type
+    same_kind = all(name.endswith("int") for name in types) or all(name.startswith("decimal") for name in types)
+    return stored_type == sql_type or same_kind
+
+
 class Shop:
     """The tables of one folder, at its latest version unless ``version`` names an earlier one.
 
@@ -73,6 +80,8 @@ class Shop:
         return (name for name in list(self._declared) if name in self)
 
     def __getitem__(self, name: str) -> DataFrame:
+        if self.declared(name).segments:
+            return self.segments(name)
         if not self.declared(name).buckets:
             return self._read(name, self.paths(name))
         bucketed, overflow = self.buckets_and_overflow(name)
@@ -83,6 +92,24 @@ class Shop:
         bucketed, *overflow = self.paths(name)
         return self._read_bucketed(self.declared(name), bucketed), self._read(name, overflow)
 
+    def segments(self, name: str, first: int = 0) -> DataFrame:
+        """The rows of an upserted table that are not superseded, from its segment number ``first`` on."""
+        table, (*older, newest) = self.declared(name), self.paths(name)[first:]
+        current = [
+            self._read(name, [path]).join(self.segment_keys(name, number + 1), table.segment_key, "left_anti")
+            for number, path in enumerate(older, first)
+        ]
+        return reduce(DataFrame.unionByName, [*current, self._read(name, [newest])]).select(*table.columns)
+
+    def segment_keys(self, name: str, first: int) -> DataFrame:
+        """The keys that those segments have changed."""
+        table = self.declared(name)
+        return self.spark.read.schema(table.key_ddl).parquet(*(segment.keys for segment in table.segments[first:]))
+
+    def in_files(self, name: str, files: Collection[str]) -> DataFrame:
+        """The rows in some of a table's files."""
+        return self._read(name, sorted(files))
+
     def part_numbers(self, name: str) -> list[int]:
         """The part of each of the folders of a table that is written in parts."""
         return list(map(_part_number, self.paths(name)))
@@ -115,6 +142,12 @@ class Shop:
         """Like ``shop[name]``, but a declared table that no job has written yet is simply empty."""
         return self[name] if name in self else self.declared(name).empty(self.spark)
 
+    def without_copies(self) -> Shop:
+        """This shop as it would be without its copies and indexes."""
+        plain = copy.copy(self)
+        plain._paths = {name: paths for name, paths in self._paths.items() if not self._declared[name].sources}
+        return plain
+
     def expose(self, *names: str) -> None:
         """Make tables available to ``spark.sql`` under their own names."""
         for name in names:
@@ -180,23 +213,38 @@ class Revision(Shop):
 
     def replace(self, name: str, rows: DataFrame, *, declared: Table | None = None) -> None:
         """Make ``rows`` the whole table. It keeps its rules and defaults unless ``declared`` gives others."""
-        self._write(name, declared or self._declared.get(name, Table({})), rows, rows.write.parquet)
+        self._write(name, replace(declared or self._declared.get(name, Table({})), segments=()), rows)
+
+    def replace_files(self, name: str, files: Collection[str], change: Callable[[DataFrame], DataFrame]) -> None:
+        """Put ``change`` of the rows in some of a table's files in their place, and keep all its other files.
+
+        The whole table is rewritten only if a file cannot stand for itself: if it lies in a partition folder or a
+        segment, or if a column gets a type that the other files cannot be read as.
+        """
+        table, paths, files = self.declared(name), self.paths(name), set(files)
+        rows, opened = change(self.in_files(name, files)), {file.rpartition("/")[0] for file in files - set(paths)}
+        same_columns = all(_readable_as(table.columns.get(column, ""), sql_type) for column, sql_type in rows.dtypes)
+        if table.segments or not opened <= set(paths) or not same_columns:
+            self.replace(name, change(self[name]))
+        elif files:
+            siblings = map(plain_path, self._read(name, sorted(opened)).inputFiles())
+            kept = sorted({*paths, *siblings} - opened - files)
+            self._write(name, table, rows, kept=kept)
+            _log.info("Rewriting %d files of %s, and keeping %d files or folders.", len(files), name, len(kept))
+        else:
+            self._changed.add(name)
+            self._declared[name] = replace(table, columns=dict(rows.dtypes))
 
     def fill(self, name: str, rows: DataFrame) -> None:
         """Empty a declared table and insert ``rows``. Omitted columns take their defaults."""
         self.replace(name, self.declared(name).conform(rows))
 
-    def derive(
-        self,
-        name: str,
-        rows: DataFrame,
-        *,
-        source: str,
-        partition_by: Sequence[str] = (),
-        shards: int | None = None,
-    ) -> None:
-        """Store a copy or an index of the table ``source``. It is dropped as soon as that table changes."""
-        self._write(name, Table({}, source=source, shards=shards), rows, rows.write.partitionBy(*partition_by).parquet)
+    def derive(self, name: str, rows: DataFrame, *, source: str, partition_by: Sequence[str] = (), **layout) -> None:
+        """Store a copy or an index of the table ``source``. It is dropped as soon as that table changes.
+
+        ``layout`` takes the fields ``joined``, ``shards`` and ``options`` of ``Table``.
+        """
+        self._write(name, Table({}, source=source, partition_by=tuple(partition_by), **layout), rows)
 
     def derive_buckets(
         self, name: str, rows: DataFrame, *, source: str, buckets: tuple[str, int], overflow: DataFrame | None = None
@@ -207,13 +255,14 @@ class Revision(Shop):
         writer = rows.repartition(count, key).write.bucketBy(count, key).sortBy(key)
         self._write(name, declared, rows, lambda path: writer.saveAsTable(_catalog_name(path), "parquet", path=path))
         if overflow is not None:
-            self._write(name, declared, overflow, overflow.write.parquet, kept=self._paths[name])
+            self._write(name, declared, overflow, kept=self._paths[name])
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add ``rows`` to a table, or start one, without rewriting it. Omitted columns take their defaults."""
         declared = self._declared.get(name) or Table(dict(rows.dtypes))
-        rows = declared.conform(rows)
-        self._write(name, declared, rows, rows.write.parquet, kept=self._paths.get(name, ()))
+        if declared.segments:
+            raise ValueError(f"{name} is written in segments, so rows have to be upserted.")
+        self._write(name, declared, declared.conform(rows), kept=self._paths.get(name, ()))
 
     def write_parts(self, name: str, rows: DataFrame, part: Column, replacing: Collection[int] = ()) -> None:
         """Add ``rows`` to the numbered parts of a table, after emptying those in ``replacing``."""
@@ -231,24 +280,23 @@ class Revision(Shop):
     def drop(self, name: str) -> None:
         """Leave a table, with its copies and indexes, out of this version. Earlier versions keep them."""
         self._changed.add(name)
-        self._paths = {
-            table: paths for table, paths in self._paths.items() if name not in (table, self._declared[table].source)
-        }
+        staying = [table for table in self._paths if name not in (table, *self._declared[table].sources)]
+        self._paths = {table: self._paths[table] for table in staying}
 
     def _write(
-        self, name: str, declared: Table, rows: DataFrame, save: Callable[[str], None], kept: Sequence[str] = ()
+        self, name: str, declared: Table, rows: DataFrame, save: Callable | None = None, kept: Sequence[str] = ()
     ) -> None:
-        path = self.new_path(name)
+        path, save = self.new_path(name), save or declared.writer(rows).parquet
         self.adopt(name, replace(declared, columns=dict(rows.dtypes)), [*kept, path])
         self._writes.append((name, self._writers.submit(inheritable_thread_target(self.spark)(save), path)))
 
     def _publish(self) -> None:
         for _, write in self._writes:
             write.result()
-        sources = {name: self._declared[name].source for name in self._changed & self._declared.keys()}
+        sources = {name: self._declared[name].sources for name in self._changed & self._declared.keys()}
         unit = {name for name in self._changed if not sources.get(name)}
         if self._other_output:
-            self._keep(self._other_output, unit, set(sources.values()))
+            self._keep(self._other_output, unit, set().union(*sources.values()))
         unit = unit.union(*(other for other in self._units if other & unit))
         units = [sorted(names) for names in (*(other for other in self._units if not other & unit), unit) if names]
         tables = {
@@ -273,6 +321,6 @@ class Revision(Shop):
                 if name in held:
                     self.adopt(name, held.declared(name), held._paths[name])
         for name, paths in held._paths.items():
-            source = held.declared(name).source
-            if source and name not in self and held._paths.get(source) == self._paths.get(source):
+            fitting = [held._paths.get(source) == self._paths.get(source) for source in held.declared(name).sources]
+            if fitting and all(fitting) and name not in self:
                 self.adopt(name, held.declared(name), paths)

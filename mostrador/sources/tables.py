@@ -7,8 +7,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 @dataclass(frozen=True)
@@ -59,28 +60,50 @@ def references(column: str, parent: str, cascades: bool = False) -> Rule:
     return Rule("reference", column, parent=parent, cascades=cascades)
 
 
+class Segment(NamedTuple):
+    """Where the ``keys`` lie whose rows in older segments this one supersedes, and how many they are."""
+
+    keys: str
+    size: int
+
+
 @dataclass(frozen=True)
 class Table:
     """Column names with SQL types, the rules rows must keep, and SQL defaults for omitted columns.
 
-    A copy or an index names its ``source`` table, and is dropped when that changes. Copies with the same
-    ``buckets``, a key and a number, join and aggregate on that key without a shuffle. ``shards`` tells into how
-    many partitions a copy or an index is hashed.
+    A copy or an index names its ``source`` table, and any other that is ``joined`` in, and is dropped when either
+    changes. Copies with the same ``buckets``, a key and a number, join and aggregate on that key without a shuffle.
+    ``shards`` tells into how many partitions a copy or an index is hashed. All its files are written with the
+    Parquet ``options``. A table that is upserted by ``segment_key`` has one of ``segments`` for each of its folders.
     """
 
     columns: Mapping[str, str]
     rules: tuple[Rule, ...] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
     source: str | None = None
+    joined: str | None = None
     buckets: tuple[str, int] | None = None
     shards: int | None = None
+    partition_by: tuple[str, ...] = ()
+    options: Mapping[str, str] = field(default_factory=dict)
+    segment_key: str | None = None
+    segments: tuple[Segment, ...] = ()
 
     @classmethod
     def from_dict(cls, described: Mapping) -> Table:
         """The inverse of ``dataclasses.asdict``, also after a trip through JSON."""
         rules = tuple(Rule(**{**rule, "unique_on": tuple(rule["unique_on"])}) for rule in described["rules"])
-        buckets = described["buckets"] and tuple(described["buckets"])
-        return cls(**{**described, "rules": rules, "buckets": buckets})
+        tuples = dict(
+            rules=rules,
+            buckets=described["buckets"] and tuple(described["buckets"]),
+            partition_by=tuple(described.get("partition_by", ())),
+            segments=tuple(Segment(*segment) for segment in described.get("segments", ())),
+        )
+        return cls(**{**described, **tuples})
+
+    @property
+    def sources(self) -> tuple[str, ...]:
+        return tuple(filter(None, (self.source, self.joined)))
 
     @property
     def id_column(self) -> str:
@@ -90,6 +113,13 @@ class Table:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {sql_type}" for name, sql_type in self.columns.items())
 
+    @property
+    def key_ddl(self) -> str:
+        return f"`{self.segment_key}` {self.columns[self.segment_key]}"
+
+    def writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.options(**self.options).partitionBy(*self.partition_by)
+
     def empty(self, spark: SparkSession) -> DataFrame:
         nulls = (f"CAST(NULL AS {sql_type}) AS `{name}`" for name, sql_type in self.columns.items())
         return spark.range(0).selectExpr(*nulls).limit(0)

@@ -2,7 +2,10 @@
 
 A late request can overturn the decisions made since, so all requests are kept in a journal. Beside its current
 state, each key stores a *settled* state from some days earlier. A batch decides anew only what its keys did
-after that point; only a request that is older still sends its key back to the beginning.
+after that point; only a request that is older still sends its key back to the beginning. It writes only its
+own keys, as a new segment of the state table.
+
+Spark's state store would put all requests of a key into one task; here a hot key is decided in slices.
 """
 
 from __future__ import annotations
@@ -15,12 +18,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.functions.logic import is_true, or_zero
-from mostrador.operators.dml import new_rows, upsert
+from mostrador.operators.dml import new_rows
 from mostrador.operators.joins import broadcast_if_small, lookup
+from mostrador.operators.segments import upsert
 from mostrador.session import checkpoint
 from mostrador.sources.feed import ISSUE_ORDER
 from mostrador.sources.shop import Revision
-from mostrador.streaming.parts import by_day, by_hash, merge_into, touched_parts
+from mostrador.sources.tables import Table
+from mostrador.streaming.parts import by_day, touched_parts
 
 # This only trades work for lateness; it never changes a result.
 SETTLING_DAYS = 7
@@ -65,12 +70,13 @@ class KeyedState:
         ``first`` is when the earliest of those arrivals was issued, and ``since`` when the key's earliest request was.
         """
         touched = arrivals.groupBy(self.key).agg(F.min("emitida_en").alias("first"), F.max("emitida_en").alias("last"))
-        touched = touched.join(openings.select(self.key, *self.state), self.key)
+        keys = broadcast_if_small(touched)
+        touched = openings.select(self.key, *self.state).join(keys, self.key)
         zeros = (F.lit(0).cast("bigint").alias(name) for name in self.counters)
         start = F.struct(F.lit(None).cast("timestamp_ntz").alias("until"), *self.state, *zeros)
         since = F.col("first")
         if self.table in stored:
-            states = stored.parts(self.table, touched_parts(arrivals, by_hash(stored, self.table, self.key, openings)))
+            states = stored[self.table].join(keys, self.key, "left_semi")
             touched = touched.join(states.select(self.key, "settled", "since"), self.key, "left")
             since = F.least("since", "first")
             start = F.when(F.col("first") >= F.col("settled.until"), F.col("settled")).otherwise(start)
@@ -85,7 +91,7 @@ class KeyedState:
         requests = lookup(stored.parts(self.journal, days), points, self.key, "inner")
         return requests.where(~is_true(F.col("emitida_en") < F.col("start.until")))
 
-    def store(self, stored: Revision, decided: DataFrame, values: Mapping[str, Column], openings: DataFrame) -> None:
+    def store(self, stored: Revision, decided: DataFrame, values: Mapping[str, Column]) -> None:
         """Upsert the keys of ``decided``. ``values`` gives, per request, the state after it and what it counts."""
         start, issued = F.col("start"), F.col("emitida_en")
 
@@ -100,5 +106,4 @@ class KeyedState:
         settled = F.struct(F.col("settle_at").alias("until"), *tally(issued < F.col("settle_at")))
         keys = decided.groupBy(self.key, "since", "start", "settle_at")
         rows = keys.agg(*tally(F.lit(True)), settled.alias("settled")).drop("start", "settle_at")
-        part = by_hash(stored, self.table, self.key, openings)
-        merge_into(stored, self.table, rows, part, lambda old, new: upsert(old, new, self.key))
+        upsert(stored, self.table, rows, Table({}, segment_key=self.key))

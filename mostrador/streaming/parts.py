@@ -1,4 +1,4 @@
-"""Stored tables in numbered parts, so that a batch reads and rewrites only the parts that it touches."""
+"""Stored tables in parts by date, so that a batch reads and rewrites only the dates that it touches."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.operators.layout import shard_count, shard_of
 from mostrador.session import checkpoint
 from mostrador.sources.shop import Revision
 
@@ -16,14 +15,6 @@ def by_day(moment: Column | str) -> Column:
     return F.unix_date(F.to_date(moment))
 
 
-def by_hash(stored: Revision, table: str, key: str, sized_like: DataFrame) -> Column:
-    """Parts by the hash of ``key``. Their number follows the scan ``sized_like`` and is fixed by the first batch."""
-    note = f"{table}_parts"
-    if note not in stored.notes:
-        stored.notes[note] = shard_count(sized_like)
-    return shard_of(F.col(key), stored.notes[note])
-
-
 def touched_parts(rows: DataFrame, part: Column) -> set[int]:
     return {number for (number,) in rows.select(part).distinct().collect()}
 

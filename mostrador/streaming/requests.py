@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.functions.logic import first_reason, is_true
-from mostrador.operators.joins import lookup
+from mostrador.functions.logic import first_reason
 from mostrador.operators.ledger import allocate_stock
+from mostrador.operators.segments import upsert
 from mostrador.plans import audit
 from mostrador.plans.requests.lines import with_references
 from mostrador.plans.requests.orders import trace_edits
@@ -15,9 +15,9 @@ from mostrador.plans.requests.rules import APPLIED, malformed_line
 from mostrador.session import checkpoint
 from mostrador.sources import feed
 from mostrador.sources.shop import Revision, Shop
+from mostrador.sources.tables import Table
 from mostrador.streaming import journal
 from mostrador.streaming.journal import KeyedState
-from mostrador.streaming.parts import by_day
 from mostrador.streaming.runner import Update, catch_up
 
 EDITED_ORDERS = KeyedState(
@@ -53,11 +53,11 @@ def stream_order_audit(
         points = EDITED_ORDERS.restart_points(stored, arrivals, shop["pedidos"])
         edits = EDITED_ORDERS.history(stored, points).withColumn("stored", F.struct("start.estado", "start.total"))
         decided = checkpoint(trace_edits(edits))
-        _rewrite_log(stored, decided, points)
+        _correct_log(stored, decided)
         applied = F.col("outcome") == APPLIED
         after = dict(estado=F.col("estado_nuevo"), total=F.col("total_nuevo"))
         counts = dict(applied=applied, refused=~applied, logged=audit.worth_logging())
-        EDITED_ORDERS.store(stored, decided, after | counts, shop["pedidos"])
+        EDITED_ORDERS.store(stored, decided, after | counts)
 
     stored = _follow("order_audit", shop, "editar_pedido", update, out_dir, files_per_batch)
     return stored[EDITED_ORDERS.table].drop("settled", "since")
@@ -83,7 +83,7 @@ def stream_stock_levels(
         served = F.col("served")
         counts = dict(accepted=served, refused=~served, units_taken=F.when(served, F.col("cantidad")))
         decided = allocate_stock(lines, F.lit(True), feed.ISSUE_ORDER)
-        STOCK_LEVELS.store(stored, decided, dict(counts, stock=F.col("stock_left")), products)
+        STOCK_LEVELS.store(stored, decided, dict(counts, stock=F.col("stock_left")))
         journal.record(stored, INVALID_LINES, judged.where("outcome IS NOT NULL"))
 
     levels = _follow("stock_levels", shop, "insertar_item", update, out_dir, files_per_batch)[STOCK_LEVELS.table]
@@ -99,14 +99,10 @@ def _follow(name: str, shop: Shop, kind: str, update: Update, out_dir: str | Non
     return catch_up(name, shop, "solicitudes", update, out_dir, narrow=narrow, files_per_batch=files_per_batch)
 
 
-def _rewrite_log(stored: Revision, decided: DataFrame, points: DataFrame) -> None:
-    """Swap each order's log entries from its earliest new edit on for the newly decided ones."""
-    entries = decided.where(audit.worth_logging() & (F.col("emitida_en") >= F.col("first"))).select(
+def _correct_log(stored: Revision, decided: DataFrame) -> None:
+    """Swap each order's log entries from its earliest new edit on for the newly decided ones, which may be fewer."""
+    edits = decided.where(F.col("emitida_en") >= F.col("first"))
+    entries = edits.where(audit.worth_logging()).select(
         "solicitud_id", "pedido_id", *audit.CHANGE_COLUMNS, F.col("emitida_en").alias("modificado_en")
     )
-    days = journal.days_from(stored, EDIT_LOG, points, "first") if EDIT_LOG in stored else ()
-    if days:
-        logged = lookup(stored.parts(EDIT_LOG, days), points, "pedido_id")
-        final = logged.where(~is_true(F.col("modificado_en") >= F.col("first")))
-        entries = entries.union(final.select(*entries.columns))
-    stored.write_parts(EDIT_LOG, entries, by_day("modificado_en"), replacing=days)
+    upsert(stored, EDIT_LOG, entries, Table({}, segment_key="solicitud_id"), keys=edits)

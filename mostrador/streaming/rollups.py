@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.operators.dml import first_per_key
-from mostrador.operators.joins import lookup, union_all
+from mostrador.operators.joins import lookup
+from mostrador.operators.segments import upsert
 from mostrador.plans.common import line_totals, summed_line_totals, with_category
 from mostrador.plans.legacy import extraction
 from mostrador.sources.shop import Revision, Shop
-from mostrador.streaming.parts import by_day, by_hash, merge_into
+from mostrador.sources.tables import Table
+from mostrador.streaming.parts import by_day, merge_into
 from mostrador.streaming.runner import catch_up
 
 DAILY_SALES = "ventas_por_categoria"
@@ -49,27 +51,21 @@ def stream_category_sales(
 def stream_legacy_customers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Keep one customer per email current while wide orders arrive; a back-dated order takes over the details."""
+    """Keep one customer per email current while wide orders arrive; a back-dated order takes over the details.
+
+    The customers so far are held in Spark's state store. A batch looks up and writes only the emails that it has.
+    """
     shop = Shop(spark, data_dir)
 
-    def customers(*sources: DataFrame) -> DataFrame:
-        rows = union_all(sources).withColumnsRenamed({"order_count": "orders", "ultimo_pedido": "latest"})
-        figures = F.sum("orders").alias("order_count"), F.max("latest").alias("ultimo_pedido")
-        return first_per_key(rows, ["email"], extraction.chronology(), *figures).drop("orders", "latest")
+    def customers(wide_orders: DataFrame) -> DataFrame:
+        figures = F.count("*").alias("order_count"), F.max("fecha_pedido").alias("ultimo_pedido")
+        return first_per_key(extraction.buyer_details(wide_orders), ["email"], extraction.chronology(), *figures)
 
-    def update(buyers: DataFrame, stored: Revision) -> None:
-        arrivals = customers(buyers.withColumns({"order_count": F.lit(1), "ultimo_pedido": F.col("fecha_pedido")}))
-        part = by_hash(stored, LEGACY_CUSTOMERS, "email", shop["pedidos_completos"])
-        merge_into(stored, LEGACY_CUSTOMERS, arrivals, part, customers)
+    def update(changed: DataFrame, stored: Revision) -> None:
+        upsert(stored, LEGACY_CUSTOMERS, changed, Table({}, segment_key="email"))
 
     stored = catch_up(
-        "legacy_customers",
-        shop,
-        "pedidos_completos",
-        update,
-        out_dir,
-        narrow=extraction.buyer_details,
-        files_per_batch=files_per_batch,
+        "legacy_buyers", shop, "pedidos_completos", update, out_dir, narrow=customers, files_per_batch=files_per_batch
     )
     return stored[LEGACY_CUSTOMERS].select(
         "email", "nombre", "telefono", F.col("pedido_id").alias("first_pedido_id"), "order_count", "ultimo_pedido"

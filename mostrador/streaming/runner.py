@@ -8,12 +8,20 @@ from os.path import commonprefix
 
 from pyspark.sql import DataFrame
 
-from mostrador.session import output_folder
+from mostrador.session import by_default, output_folder
 from mostrador.sources.files import Folder
 from mostrador.sources.shop import Revision, Shop
 
 Update = Callable[[DataFrame, Revision], None]
 
+# State lives on disk rather than on the heap, and a batch checkpoints only its changes to it.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def read_stream(shop: Shop, table: str, files_per_batch: int | None = None) -> DataFrame:
     """The rows of a table, a single file or a folder that files keep landing in, with its declared schema."""
@@ -39,6 +47,7 @@ def catch_up(
     """Pass every new batch of ``table`` to ``update``, with the stored tables to change; return those tables.
 
     ``narrow`` picks rows and columns while they are still a stream, since only there they are pushed into the scan.
+    If it aggregates, Spark keeps the groups in its state store, and a batch holds the groups that have changed.
 
     A batch's number is published in the same version as its effects. Spark offers a batch again if a run
     stopped before noting it as done, and the number then tells whether it has to be applied or skipped. If the
@@ -60,9 +69,14 @@ def catch_up(
             with stored.revise(folder) as revision:
                 update(batch, revision)
                 revision.notes |= {progress: number, sources: shop.paths(table), identity: _query_id(location)}
-
-    writer = narrow(read_stream(shop, table, files_per_batch)).writeStream.foreachBatch(apply)
-    writer.trigger(availableNow=True).start(checkpointLocation=location.uri).awaitTermination()
+        elif number >= 0:
+            # The state store takes in a batch only by computing it.
+            batch.write.format("noop").mode("append").save()
+
+    writer = narrow(read_stream(shop, table, files_per_batch)).writeStream.outputMode("update").foreachBatch(apply)
+    with by_default(spark, _STATE_STORE):
+        running = writer.trigger(availableNow=True).start(checkpointLocation=location.uri)
+    running.awaitTermination()
     # If no file has arrived yet, this creates the stored tables empty.
     apply(narrow(shop.declared(table).empty(spark)), -1)
     return Shop(spark, folder)

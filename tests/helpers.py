@@ -123,3 +123,16 @@ def started_jobs(spark):
 
 def data_files(folder):
     return set(Path(folder).rglob("part-*.parquet"))
+
+
+def rows_written(folder, version, table="*"):
+    """How many rows the files of one version hold, of all tables or of one."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).glob(f"v{version}/{table}-*/**/*.parquet"))
+
+
+def write_in_files(folder, rows_per_file, **tables):
+    """Like ``write_tables``, but each table becomes a folder of many files."""
+    for name, rows in tables.items():
+        for start in range(0, len(rows), rows_per_file):
+            write_file(f"{folder}/{name}.parquet/{start:07d}.parquet", name, rows[start : start + rows_per_file])
+    return str(folder)

@@ -187,4 +187,3 @@ def test_updates_from_another_table_can_set_null_and_upserts_can_add(spark):
     rows = spark.createDataFrame([(1, "a"), (2, "b")], "id long, name string")
     changes = spark.createDataFrame([(2, None), (3, "c")], "id long, name string")
     assert sorted(dml.update_from(rows, changes, "id").collect()) == [(1, "a"), (2, None)]
-    assert sorted(dml.upsert(rows, changes, "id").collect()) == [(1, "a"), (2, None), (3, "c")]

@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from mostrador import Shop
+from mostrador.operators.edits import cascade
 from mostrador.operators.validation import IntegrityError
 from mostrador.plans.catalog.changes import catalog_apply_changes
 from mostrador.plans.replay.job import replay_request_log
@@ -184,7 +185,7 @@ def test_deleted_orders_take_their_lines_along(spark, odd_dir, out_dir):
 
 
 def test_a_deletion_that_leaves_orphans_is_not_published(spark, odd_dir, out_dir, monkeypatch):
-    monkeypatch.setattr(deletions, "delete_cascading", lambda shop, ids: {"pedidos": shop["pedidos"].limit(1)})
+    monkeypatch.setattr(deletions, "cascade", lambda shop, ids: {"pedidos": cascade(shop, ids)["pedidos"]})
     with pytest.raises(IntegrityError, match="without an order"):
         deletions.delete_orders_cascade(spark, odd_dir, out_dir)
     assert Shop(spark, out_dir).version == 0
