@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, conditions, F.lit(False))
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """True if all of the conditions are, or if there are none."""
+    return reduce(and_, conditions, F.lit(True))
+
+
 def or_zero(number: Column | str) -> Column:
     """``number``, or a zero of its type in place of null."""
     return F.coalesce(number, F.lit(0).cast("tinyint"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -13,6 +13,7 @@ from pyspark.sql.types import StringType
 STOP_WORDS = "a al con de del el en es la las los para por sin su tu un una y".split()
 
 _WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
+_DECIMAL_NUMBER = r"\A *([+-]?)([0-9]+)(?:\.([0-9]+))? *\z"
 
 
 @F.arrow_udf(StringType())
@@ -23,8 +24,7 @@ def _decompose(text: pa.Array) -> pa.Array:
 
 def words(text: Column) -> Column:
     """The runs of letters and digits in ``text``, in lower case and without accents."""
-    plain = F.regexp_replace(_decompose(F.lower(text)), r"\p{M}+", "")
-    return F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    return _unaccented_words(_decompose(F.lower(text)))
 
 
 def terms(text: Column) -> Column:
@@ -32,7 +32,22 @@ def terms(text: Column) -> Column:
 
     Each loses its plural ``s`` and then its gender vowel, as far as three characters remain.
     """
-    meaningful = F.filter(words(text), lambda word: ~word.isin(STOP_WORDS))
+    return _stems(words(text))
+
+
+def search_terms(spark: SparkSession, text: str) -> list[str]:
+    """The ``terms`` of a constant. Spark works them out while planning, so no job is started."""
+    one_row = spark.sql("VALUES (0)")
+    decomposed = pc.utf8_normalize(one_row.select(F.lower(F.lit(text))).first()[0], "NFD").as_py()
+    return one_row.select(_stems(_unaccented_words(F.lit(decomposed)))).first()[0]
+
+
+def _unaccented_words(decomposed: Column) -> Column:
+    return F.regexp_extract_all(F.regexp_replace(decomposed, r"\p{M}+", ""), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+
+
+def _stems(plain_words: Column) -> Column:
+    meaningful = F.filter(plain_words, lambda word: ~word.isin(STOP_WORDS))
     return F.transform(meaningful, lambda word: F.regexp_replace(word, r"\A(.{3,}?)[aeo]?s?\z", "$1"))
 
 
@@ -57,6 +72,13 @@ def trigrams(texts: pa.Array) -> pa.Array:
     return pa.LargeListArray.from_arrays(np.append(0, np.maximum(lengths - 2, 0).cumsum()), codes)
 
 
+def search_trigrams(text: str) -> list[Column]:
+    """Constants for the ``trigrams`` of the ``caseless`` text, one for each of its own characters but the last two."""
+    points = [F.ascii(caseless(F.lit(text)).substr(place + 1, 1)).cast("bigint") for place in range(len(text))]
+    runs = zip(points, points[1:], points[2:])
+    return [F.shiftleft(first, 42) + F.shiftleft(second, 21) + third for first, second, third in runs]
+
+
 def looks_whole(text: Column) -> Column:
     """Whether ``text`` is an optional sign and ASCII digits, with only spaces around them."""
     return text.rlike(_WHOLE_NUMBER)
@@ -67,6 +89,14 @@ def whole_number(text: Column) -> Column:
     return F.when(looks_whole(text), text.try_cast("int"))
 
 
+def by_value(text: Column) -> Column:
+    """``text`` itself, or one spelling for all texts that are the same plain decimal number, of any length."""
+    sign, whole, fraction = (F.regexp_extract(text, _DECIMAL_NUMBER, group) for group in (1, 2, 3))
+    digits = F.concat(F.lit("0"), F.ltrim(whole, F.lit("0")), F.lit("."), F.rtrim(fraction, F.lit("0")), F.lit("0"))
+    signed = F.when((sign == "-") & (digits != "0.0"), F.concat(sign, digits)).otherwise(digits)
+    return F.when(text.rlike(_DECIMAL_NUMBER), signed).otherwise(text)
+
+
 def fill(template: str, *values: Column | str) -> Column:
     """``template`` with each ``{}`` replaced by the next column as text; null if any of them is."""
     first, *rest = template.split("{}")

@@ -1,22 +1,22 @@
 """An inverted index over the products' texts, as a plain table.
 
-A row lists the ``holders`` of a ``token`` among one batch of products, and how often each ``uses`` it. Packing
-each batch before the shuffle leaves few rows to move and sort, and keeps every list short however common its token
-is. The table is split into shards by the token's hash and sorted, so a lookup reads a few pages of a few shards.
+A row tells how often a product ``uses`` a ``token`` in one ``field``. The table is split into shards by the token's
+hash and sorted, so a lookup reads a few pages of a few shards. On their way there, the postings of each batch of
+products are packed into one row per token, which leaves few rows to shuffle however common a token is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.operators.joins import lookup
+from mostrador.functions.logic import any_of
 from mostrador.operators.layout import shard_of
-from mostrador.sources.shop import Revision, Shop
+from mostrador.sources.shop import Shop
 
 _BYTES_PER_BATCH = 4 << 20
 
@@ -27,7 +27,7 @@ def postings(
     tokenise: Callable[[pa.Array], pa.Array] | None = None,
     token_type: str = "string",
 ) -> DataFrame:
-    """The index rows. Each of ``fields`` is a product's array of tokens, or what ``tokenise`` makes one of."""
+    """The packed postings. Each of ``fields`` is a product's array of tokens, or what ``tokenise`` makes one of."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,38 +48,22 @@ def _packed(ids: pa.Array, tokens: pa.Array, field: int) -> pa.Table:
     return packed.rename_columns(["token", "holders", "uses"]).append_column("field", pa.repeat(field, len(packed)))
 
 
-def entries(rows: DataFrame, *kept: Column | str) -> DataFrame:
-    """Unpack index rows to one row per ``producto_id``, with its number of ``uses``."""
-    return rows.select(*kept, F.inline(F.arrays_zip("holders", "uses")).alias("producto_id", "uses"))
-
-
-def without_products(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The index rows without the holders in ``ids``. A row is known by its first holder, so none grows."""
-    unpacked = entries(rows, "token", "field", F.col("holders")[0].alias("row"))
-    held = F.collect_list(F.struct("producto_id", "uses")).alias("held")
-    repacked = lookup(unpacked, ids, "producto_id", "left_anti").groupBy("token", "field", "row").agg(held)
-    return repacked.selectExpr("token", "held.producto_id AS holders", "held.uses", "field")
-
-
-def store(revision: Revision, name: str, rows: DataFrame, shards: int, source: str = "productos") -> None:
-    """Write index rows as the index ``name``. Rebalancing splits the shard of a very common token."""
+def arranged(rows: DataFrame, shards: int) -> DataFrame:
+    """Packed postings, or rows of an index, as they are stored. Rebalancing splits the shard of a very common token."""
     dealt = rows.hint("rebalance", shards, "token").withColumn("shard", shard_of(F.col("token"), shards))
-    arranged = dealt.sortWithinPartitions("shard", "token")
-    revision.derive(name, arranged, source=source, partition_by=["shard"], shards=shards)
-
-
-def holders_of_all(shop: Shop, name: str, tokens: Collection, fields: Sequence[int] = (0,)) -> DataFrame:
-    """The ``producto_id`` of the products that have all ``tokens`` within one of the numbered ``fields``."""
-    index = shop[name]
-    wanted = [F.lit(token).cast(index.schema["token"].dataType) for token in set(tokens)]
-    shards = [shard_of(token, shop.declared(name).shards) for token in wanted]
-    rows = index.where(F.col("shard").isin(shards) & F.col("token").isin(wanted) & F.col("field").isin(*fields))
-    holders = rows.select("field", F.explode("holders").alias("producto_id"))
-    if len(wanted) > 1:
-        holders = holders.groupBy("producto_id", "field").count().where(F.col("count") == len(wanted))
-    return holders.select("producto_id")
-
-
-def evaluate(spark: SparkSession, constants: Sequence[Column]) -> tuple:
-    """The values of constant expressions, so that searches are tokenised exactly as the index was."""
-    return spark.range(1, numPartitions=1).select(*constants).collect()[0]
+    if "holders" in rows.columns:
+        # Sorting the few packed rows first leaves the second sort nothing to move.
+        entry = F.inline(F.arrays_zip("holders", "uses")).alias("producto_id", "uses")
+        dealt = dealt.sortWithinPartitions("shard", "token").select("token", "field", entry, "shard")
+    return dealt.sortWithinPartitions("shard", "token")
+
+
+def holders_of_all(shop: Shop, name: str, tokens: Sequence[Column], fields: Sequence[int] = (0,)) -> DataFrame:
+    """The ``producto_id`` of the products that have all constant ``tokens`` within one of the numbered ``fields``."""
+    shards = [shard_of(token, shop.declared(name).shards) for token in tokens]
+    rows = shop[name].where(F.col("shard").isin(shards) & F.col("token").isin(*tokens) & F.col("field").isin(*fields))
+    if len(tokens) * len(fields) > 1:
+        needed = F.size(F.array_distinct(F.array(*tokens)))
+        complete = any_of(F.count_if(F.col("field") == field) == needed for field in fields)
+        rows = rows.groupBy("producto_id").agg(complete.alias("complete")).where("complete")
+    return rows.select("producto_id")

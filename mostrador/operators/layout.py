@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mostrador.operators.joins import broadcast_if_small
+from mostrador.sources.shop import Shop
+
 _MOST_SHARDS = 32_768
+_ROW_GROUP_ROWS = "parquet.block.row.count.limit"
 
 
 def clustered(rows: DataFrame, *columns: Column | str) -> DataFrame:
@@ -35,3 +39,24 @@ def shard_of(key: Column, shards: int) -> Column:
 def sharded(rows: DataFrame, shards: int, key: str, *order: str) -> DataFrame:
     """Add ``shard`` by ``key``, and cluster the rows by it. End ``order`` with the row id if ``key`` can be hot."""
     return clustered(rows.withColumn("shard", shard_of(F.col(key), shards)), "shard", key, *order)
+
+
+def fetch(shop: Shop, copy: str, wanted: DataFrame, key: str) -> DataFrame:
+    """Join ``wanted`` to a copy that is sharded by ``key``. If they are few, only the shards of their keys are read."""
+    placed = broadcast_if_small(wanted.withColumn("shard", shard_of(F.col(key), shop.declared(copy).shards)))
+    # Spark prunes partitions by the other side of a join only if it finds some filter there.
+    return shop[copy].join(placed.where("shard >= 0"), ["shard", key]).drop("shard")
+
+
+def small_row_groups(table: DataFrame) -> dict[str, str]:
+    """Parquet options that cut a copy of ``table`` into enough row groups for a filter to skip most of them."""
+    return {_ROW_GROUP_ROWS: str(min(max(table.count() // 64, 128), 250_000))}
+
+
+def bloom_filtered(table: DataFrame, key: str) -> dict[str, str]:
+    """Like ``small_row_groups``, with a Bloom filter on ``key`` in each."""
+    options = small_row_groups(table)
+    return options | {
+        f"parquet.bloom.filter.enabled#{key}": "true",
+        f"parquet.bloom.filter.expected.ndv#{key}": options[_ROW_GROUP_ROWS],
+    }

@@ -25,6 +25,12 @@ def require_none(rows: DataFrame, problem: str) -> None:
         raise IntegrityError(f"{problem}, for example {example[0].asDict()}")
 
 
+def require_same(rows: DataFrame, others: DataFrame, problem: str) -> None:
+    """Raise ``IntegrityError`` with an example unless both hold the same rows equally often."""
+    signed = union_all(side.withColumn("surplus", F.lit(sign)) for side, sign in ((rows, 1), (others, -1)))
+    require_none(signed.groupBy(*rows.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0"), problem)
+
+
 def breaks(table: Table, kind: str) -> Column:
     """Whether a row fails the condition of any of the table's rules of this kind, such as ``length``."""
     return any_of(~F.expr(rule.condition) for rule in table.rules if rule.name == kind)

@@ -13,7 +13,8 @@ from mostrador.operators.cooccurrence import repeated_pairs
 from mostrador.operators.joins import flag_known, lookup
 from mostrador.operators.ranking import top
 from mostrador.operators.views import as_view
-from mostrador.plans.common import line_totals, placed_within, summed_line_totals, with_category
+from mostrador.plans.common import line_totals, summed_line_totals, with_category
+from mostrador.plans.search.filters import recent_lines
 from mostrador.sources.shop import Shop
 
 
@@ -63,11 +64,11 @@ def refresh_hot_products(
 ) -> DataFrame:
     """Rebuild ``productos_populares``, the stored report of products with many recent sales, and return it.
 
-    The previous report stays readable until the new one is complete.
+    The previous report stays readable until the new one is complete. After ``recent_sales_layout``, the lines of
+    older months are not read.
     """
     shop = Shop(spark, data_dir)
-    recent = shop["pedidos"].where(placed_within(days, today)).select("pedido_id")
-    sales = line_totals(lookup(shop["items_pedido"], recent, "pedido_id", "left_semi"), "producto_id")
+    sales = line_totals(recent_lines(shop, days, today), "producto_id")
     report = sales.where(F.col("line_count") > more_than).join(shop["productos"], "producto_id").select(
         "producto_id", "nombre", F.col("line_count").alias("num_ventas"), F.col("unidades").alias("total_unidades")
     )

@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 
 from mostrador.domain import LAPTOPS_CATEGORY_ID, NOW, TODAY
 from mostrador.functions.dates import days_before
+from mostrador.functions.logic import all_of
+from mostrador.operators.joins import lookup
 from mostrador.plans.common import placed_within
 from mostrador.plans.search.substring import GAMING_IN_NAME, LAPTOP_ANYWHERE
+from mostrador.sources.shop import Shop
 
-MONTH = "order_month"
+LINES_BY_DATE, MONTH = "items_por_fecha", "order_month"
+PRODUCTS_BY_PLACE, PRICE_PLACE = "productos_por_puesto", "price_place"
+BY_PRICE = ("precio", "producto_id")
 
 
 def in_price_range(low: Decimal = Decimal(100), high: Decimal = Decimal(500)) -> Column:
@@ -32,6 +37,28 @@ def recent(orders: DataFrame, days: int, until: date) -> DataFrame:
     return orders.where(placed_within(days, until))
 
 
+def recent_lines(shop: Shop, days: int, until: date) -> DataFrame:
+    """The lines of those orders. Their copy by date needs neither the orders nor the lines of older months."""
+    if LINES_BY_DATE in shop:
+        return recent(shop[LINES_BY_DATE], days, until).drop("fecha_pedido", MONTH)
+    orders = recent(shop["pedidos"], days, until).select("pedido_id")
+    return lookup(shop["items_pedido"], orders, "pedido_id", "left_semi")
+
+
+def cheapest(shop: Shop, count: int, *, categoria_id: int | None = None, activo: bool | None = None) -> DataFrame:
+    """The ``count`` cheapest products with the given values, ties going to the lower id.
+
+    Each of them is also among the ``count`` cheapest of its own category and ``activo``. A copy that stores this
+    place is sorted by it, so only the first row groups of each category are read.
+    """
+    products = shop["productos"]
+    if PRODUCTS_BY_PLACE in shop:
+        products = shop[PRODUCTS_BY_PLACE].where(F.col(PRICE_PLACE) <= count).drop(PRICE_PLACE)
+    wanted = dict(categoria_id=categoria_id, activo=activo)
+    matching = all_of(F.col(name) == value for name, value in wanted.items() if value is not None)
+    return products.where(matching).orderBy(*BY_PRICE).limit(count)
+
+
 # Per name: the table that the filter reads, and how it picks rows from that table or from a copy of it.
 STANDARD_FILTERS: dict[str, tuple[str, Callable[[DataFrame], DataFrame]]] = {
     "text_search": ("productos", lambda rows: rows.where(LAPTOP_ANYWHERE.condition())),

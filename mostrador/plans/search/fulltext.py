@@ -3,43 +3,56 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.logic import zero_filled
-from mostrador.functions.text import fill, terms
+from mostrador.functions.text import fill, search_terms, terms
 from mostrador.operators import inverted_index
+from mostrador.operators.differences import differences
 from mostrador.operators.joins import broadcast_if_small, lookup, union_all
-from mostrador.operators.layout import shard_count, spread
 from mostrador.plans.legacy.extraction import product_slots
-from mostrador.plans.search.indexes import TEXT_COLUMNS, with_index
+from mostrador.plans.search.indexes import TEXT_COLUMNS, TextIndex, with_index
+from mostrador.plans.search.layouts import products_with_ids
 from mostrador.session import checkpoint, output_folder
-from mostrador.sources.shop import Revision, Shop
+from mostrador.sources.shop import Shop
 
 WORD_INDEX = "indice_palabras"
 CATALOGUE_INDEX = "indice_palabras_catalogo"
 
 
-def with_word_index(shop: Shop, out_dir: str | None = None, *, rebuild: bool = False) -> Shop:
-    """The shop with its word index, which is built only if it is missing or the product texts have changed."""
+def _text() -> Column:
+    """A product without a name or a description has no text, and so no terms."""
+    return fill("{} {}", *TEXT_COLUMNS)
+
+
+def _digests(texts: DataFrame) -> DataFrame:
+    return texts.select("producto_id", F.unhex(F.md5(_text())).alias("digest")).dropna()
+
+
+def _postings(texts: DataFrame) -> DataFrame:
+    return inverted_index.postings(texts, [terms(_text())])
+
 
-    def build(revision: Revision) -> None:
-        products = shop["productos"]
-        rows = inverted_index.postings(spread(products), [terms(_text())])
-        inverted_index.store(revision, WORD_INDEX, rows, shard_count(products))
+WORDS = TextIndex(WORD_INDEX, _postings, "huellas_textos", _digests)
+CATALOGUE_WORDS = replace(WORDS, name=CATALOGUE_INDEX, basis="huellas_textos_catalogo", source="catalogo")
 
-    return with_index(shop, [WORD_INDEX], build, out_dir, rebuild)
+
+def with_word_index(shop: Shop, out_dir: str | None = None, *, rebuild: bool = False) -> Shop:
+    """The shop with its word index, to which only missing or changed product texts are added."""
+    return with_index(shop, WORDS, out_dir, rebuild=rebuild)
 
 
 def search_words(indexed: Shop, *search_texts: str) -> DataFrame:
     """Each ``search_text`` with the products that have all its terms; none if it has only stop words."""
-    wanted = inverted_index.evaluate(indexed.spark, [terms(F.lit(text)) for text in search_texts])
-    hits = union_all(
-        inverted_index.holders_of_all(indexed, WORD_INDEX, tokens).withColumn("search_text", F.lit(text))
-        for text, tokens in zip(search_texts, wanted)
-    )
-    return indexed["productos"].join(hits, "producto_id")
+
+    def holders(text: str) -> DataFrame:
+        tokens = list(map(F.lit, search_terms(indexed.spark, text)))
+        return inverted_index.holders_of_all(indexed, WORD_INDEX, tokens).withColumn("search_text", F.lit(text))
+
+    return products_with_ids(indexed, union_all(map(holders, search_texts)))
 
 
 def count_matches(indexed: Shop, searches: DataFrame) -> DataFrame:
@@ -50,11 +63,12 @@ def count_matches(indexed: Shop, searches: DataFrame) -> DataFrame:
     texts = searches.toDF("search_text").dropna().distinct()
     asked = checkpoint(texts.withColumn("wanted", F.array_sort(F.array_distinct(terms(F.col("search_text"))))))
     needs = asked.select("wanted").distinct().withColumn("token", F.explode("wanted"))
-    rows = checkpoint(lookup(indexed[WORD_INDEX], needs.select("token").distinct(), "token", "left_semi"))
-    sizes = rows.groupBy("token").agg(F.sum(F.size("holders")).alias("size"))
+    postings = indexed[WORD_INDEX].select("token", "producto_id")
+    rows = checkpoint(lookup(postings, needs.select("token").distinct(), "token", "left_semi"))
+    sizes = rows.groupBy("token").agg(F.count("*").alias("size"))
     rarest = lookup(needs, sizes, "token").fillna(0).groupBy("wanted").agg(F.min_by("token", "size").alias("token"))
 
-    lists = inverted_index.entries(rows, "token").groupBy("producto_id").agg(F.collect_list("token").alias("held"))
+    lists = rows.groupBy("producto_id").agg(F.collect_list("token").alias("held"))
     candidates = lookup(lists.withColumn("token", F.explode("held")), rarest, "token", "inner")
     hits = candidates.where("forall(wanted, term -> array_contains(held, term))").groupBy("wanted")
     counts = hits.agg(F.count("*").alias("matches"), F.min("producto_id").alias("producto_id"))
@@ -64,7 +78,7 @@ def count_matches(indexed: Shop, searches: DataFrame) -> DataFrame:
 def fulltext_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the word index anew, and report from it each term's number of products and of uses."""
     rows = with_word_index(Shop(spark, data_dir), out_dir, rebuild=True)[WORD_INDEX]
-    by_term = inverted_index.entries(rows, F.col("token").alias("term")).groupBy("term")
+    by_term = rows.groupBy(F.col("token").alias("term"))
     return by_term.agg(F.count("*").alias("product_count"), F.sum("uses").alias("occurrences"))
 
 
@@ -89,28 +103,20 @@ def search_stored_index(spark: SparkSession, data_dir: str, out_dir: str | None
 def update_search_index(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the word index up to date with the catalogue's newer texts, tokenising only those that changed.
 
-    The result is published as ``indice_palabras_catalogo``, beside the products' own index. Returns the terms
-    that some id has gained (``added``) or lost (``removed``), with their new ``product_count``.
+    The result is published as ``indice_palabras_catalogo``, beside the products' own index, whose files it shares:
+    only the postings of the changed ids are written. Returns the terms that some id has gained (``added``) or lost
+    (``removed``), with their new ``product_count``.
     """
     shop, folder = Shop(spark, data_dir), output_folder(spark, out_dir)
-    indexed = with_word_index(shop, folder)
-    before = shop["productos"].select("producto_id", _text().alias("before"))
-    after = shop["catalogo"].select(F.col("_id").alias("producto_id"), _text().alias("after"))
-    changed = checkpoint(before.join(after, "producto_id", "full").where("NOT before <=> after").drop("before"))
-    changed_ids, old = broadcast_if_small(changed.select("producto_id")), indexed[WORD_INDEX]
-    fresh = checkpoint(inverted_index.postings(changed, [terms(F.col("after"))]))
-    with indexed.revise(folder) as revision:
-        rows = inverted_index.without_products(old, changed_ids).union(fresh)
-        inverted_index.store(revision, CATALOGUE_INDEX, rows, indexed.declared(WORD_INDEX).shards, source="catalogo")
-
-    lost = lookup(inverted_index.entries(old, "token", F.lit(-1).alias("gain")), changed_ids, "producto_id", "inner")
-    moves = lost.unionByName(inverted_index.entries(fresh, "token", F.lit(1).alias("gain")))
+    before = with_word_index(shop, folder)
+    # Writing in place has just published a newer version of the shop.
+    after = with_index(Shop(spark, data_dir), CATALOGUE_WORDS, folder, like=WORDS)
+    changed = differences(before[WORDS.basis], after[CATALOGUE_WORDS.basis], "producto_id").select("producto_id")
+    changed, old, new = broadcast_if_small(changed), before[WORD_INDEX], after[CATALOGUE_INDEX]
+
+    moves = union_all(rows.withColumn("gain", F.lit(gain)) for rows, gain in ((old, -1), (new, 1)))
+    moves = moves.join(changed, "producto_id", "left_semi")
     net = moves.groupBy("token", "producto_id").agg(F.sum("gain").alias("gain")).where("gain != 0")
     turnover = net.groupBy("token").agg(F.expr("count_if(gain > 0) AS added"), F.expr("count_if(gain < 0) AS removed"))
-    sizes = revision[CATALOGUE_INDEX].groupBy("token").agg(F.sum(F.size("holders")).alias("product_count"))
+    sizes = new.groupBy("token").agg(F.count("*").alias("product_count"))
     return turnover.join(sizes, "token", "left").fillna(0).withColumnRenamed("token", "term")
-
-
-def _text() -> Column:
-    """A product without a name or a description has no text, and so no terms."""
-    return fill("{} {}", *TEXT_COLUMNS)

@@ -1,51 +1,109 @@
-"""Keep the indexes of the product texts for as long as those texts stay the same.
+"""Keep the indexes of the product texts current, at a cost that follows what has changed.
 
-Any change to ``productos`` drops its indexes from the version, but a note remembers their files and a digest of
-the texts that they were built from. After a change of stock or price they are taken up again without a write.
+Any change to a table drops its indexes from the version, but a note remembers their files. Beside its postings, an
+index stores what it was built from. Comparing that with the table tells which ids have another text, and only their
+postings are written, as a new segment. After a change of just stock or price, nothing is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import asdict
+from collections.abc import Callable
+from dataclasses import asdict, dataclass, replace
+from functools import partial
+from hashlib import sha256
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mostrador.operators import inverted_index
+from mostrador.operators.differences import differences
+from mostrador.operators.joins import broadcast_if_small
+from mostrador.operators.layout import shard_count, shard_of, spread
+from mostrador.operators.segments import upsert
 from mostrador.sources.files import Folder
 from mostrador.sources.shop import Revision, Shop
 from mostrador.sources.tables import Table
 
 TEXT_COLUMNS = ("nombre", "descripcion")
 
+_ID = "producto_id"
+
+
+@dataclass(frozen=True)
+class TextIndex:
+    """The table ``name`` with the ``postings`` of the texts of ``source``, and the table ``basis`` with ``kept``.
+
+    Both functions take rows of ``producto_id`` and the text columns. If searches fetch rows from ``basis``, it is
+    hashed by id into ``basis_shards`` for each shard of the postings.
+    """
+
+    name: str
+    postings: Callable[[DataFrame], DataFrame]
+    basis: str
+    kept: Callable[[DataFrame], DataFrame]
+    basis_shards: int = 0
+    source: str = "productos"
+
+    def texts(self, shop: Shop) -> DataFrame:
+        return shop[self.source].select(F.col(shop.declared(self.source).id_column).alias(_ID), *TEXT_COLUMNS)
+
 
 def with_index(
-    shop: Shop, tables: Sequence[str], build: Callable[[Revision], None], out_dir: str | None, rebuild: bool = False
+    shop: Shop, index: TextIndex, out_dir: str | None, *, rebuild: bool = False, like: TextIndex | None = None
 ) -> Shop:
-    """The shop with a current index, which consists of ``tables``. ``build`` writes them if they are needed.
+    """The shop with a current ``index``, which starts from the last one in ``out_dir`` or ``shop``.
 
-    An index is looked for in ``shop`` and in ``out_dir``. If it stands beside these very product files, nothing
-    is read or published.
+    If there is none, it starts from the index that it is ``like``, or is built anew. If it stands beside these very
+    files of its table, nothing is read or published.
     """
-    holders = [] if rebuild else [shop, Shop(shop.spark, out_dir)] if out_dir else [shop]
-    notes = [(holder, holder.notes[tables[0]]) for holder in holders if tables[0] in holder.notes]
-    files = [Folder(shop.spark, path).stamp() for path in shop.paths("productos")]
-    for holder, note in notes:
-        if note["files"] == files and all(name in holder and holder.paths(name) == note[name][1] for name in tables):
-            return holder
+    holders = [] if rebuild else [Shop(shop.spark, out_dir), shop] if out_dir else [shop]
+    files, tables = _stamp(shop, index.source), (index.name, index.basis)
+    known = index.basis, (like or index).basis
+    notes = [(held, held.notes[name]) for name in known for held in holders if name in held.notes]
+    for held, note in notes:
+        if note["files"] == files and [name in held and held.paths(name) for name in tables] == note["paths"]:
+            return held
 
     with shop.revise(out_dir) as revision:
-        digest = _text_digest(shop) if notes else None
-        if earlier := next((note for _, note in notes if note["texts"] == digest), None):
-            for name in tables:
-                revision.adopt(name, Table.from_dict(earlier[name][0]), earlier[name][1])
+        texts = index.texts(shop)
+        for name in tables:
+            revision.drop(name)
+        if notes:
+            _, note = notes[0]
+            for name, declared, paths in zip(tables, note["declared"], note["paths"]):
+                revision.adopt(name, replace(Table.from_dict(declared), source=index.source), paths)
+            indexed = revision[index.basis].drop("shard")
+            changed = broadcast_if_small(differences(indexed, index.kept(texts), _ID).select(_ID))
+            if not changed.isEmpty():
+                shards = revision.declared(index.name).shards
+                _write(revision, index, texts.join(changed, _ID, "left_semi"), shards, changed)
         else:
-            build(revision)
-        note = {"files": files, "texts": digest or _text_digest(shop)}
-        written = {name: (asdict(revision.declared(name)), revision.paths(name)) for name in tables}
-        revision.notes[tables[0]] = note | written
+            _write(revision, index, texts, shard_count(texts))
+        declared, paths = [asdict(revision.declared(name)) for name in tables], list(map(revision.paths, tables))
+        revision.notes[index.basis] = dict(files=files, declared=declared, paths=paths)
     return revision
 
 
-def _text_digest(shop: Shop) -> str:
-    hashes = F.xxhash64("producto_id", *TEXT_COLUMNS, *map(F.isnull, TEXT_COLUMNS))
-    return "{} {}".format(*shop["productos"].agg(F.count("*"), F.bit_xor(hashes)).first())
+def _write(revision: Revision, index: TextIndex, texts: DataFrame, shards: int, ids: DataFrame | None = None) -> None:
+    """Index ``texts``: all of a table's, or those that the changed ``ids`` still have."""
+    plain = Table({}, source=index.source, segment_key=_ID)
+    in_shards = replace(plain, shards=shards, partition_by=("shard",))
+    by_token = partial(inverted_index.arranged, shards=shards)
+    postings = index.postings(spread(texts) if ids is None else texts)
+    upsert(revision, index.name, by_token(postings), in_shards, texts if ids is None else ids, by_token)
+    if not index.basis_shards:
+        upsert(revision, index.basis, index.kept(texts), plain, ids)
+        return
+    basis = replace(in_shards, shards=shards * index.basis_shards) if ids is None else revision.declared(index.basis)
+
+    def by_id(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("shard", shard_of(F.col(_ID), basis.shards)).hint("rebalance", "shard")
+
+    upsert(revision, index.basis, by_id(index.kept(texts)), basis, ids, by_id)
+
+
+def _stamp(shop: Shop, table: str) -> str:
+    """A text that changes with the table's files. Only a whole export can be overwritten or added to in place."""
+    export = f"/{table}.parquet"
+    stamps = (Folder(shop.spark, path).stamp() if path.endswith(export) else path for path in shop.paths(table))
+    return sha256(" ".join(stamps).encode()).hexdigest()

@@ -5,25 +5,23 @@ A copy is never stale: a version that changes the table drops it, until its job
 
 from __future__ import annotations
 
-import time
 from datetime import date
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.domain import PENDING, TODAY
+from mostrador.domain import TODAY
 from mostrador.functions.dates import month_start
 from mostrador.functions.logic import zero_filled
 from mostrador.functions.money import sum_amount
 from mostrador.operators.joins import broadcast_if_small, lookup, union_all
-from mostrador.operators.layout import clustered, shard_count, shard_of, sharded
+from mostrador.operators.layout import clustered, fetch, shard_count, shard_of, sharded, small_row_groups
 from mostrador.operators.ranking import number_within, top
-from mostrador.operators.validation import IntegrityError
 from mostrador.plans.common import line_totals, summed_line_totals, with_customer, with_line_totals
 from mostrador.plans.search import filters
 from mostrador.session import rows_per_task
+from mostrador.sources import feed
 from mostrador.sources.shop import Revision, Shop
 
 TUNED_COPIES = {
@@ -32,25 +30,47 @@ TUNED_COPIES = {
     "pedidos_completos": "pedidos_completos_por_fecha",
 }
 BUCKETED_ORDERS, BUCKETED_LINES = "pedidos_por_id", "items_por_pedido"
+PRODUCTS_BY_ID = "productos_por_id"
 
 
-def _store_by_price(revision: Revision) -> None:
+def store_by_price(revision: Revision) -> None:
     """One folder per category, sorted by price within."""
-    products = clustered(revision["productos"], "categoria_id", "precio", "producto_id")
-    revision.derive(TUNED_COPIES["productos"], products, source="productos", partition_by=["categoria_id"])
+    _store_by_category(revision, TUNED_COPIES["productos"], revision["productos"], "precio")
 
 
-def _store_by_date(revision: Revision, table: str) -> None:
+def store_by_price_place(revision: Revision) -> None:
+    """One folder per category, sorted by the products' place in price order among those with the same ``activo``."""
+    grouped = revision["productos"].withColumn("_group", F.struct("categoria_id", "activo"))
+    placed = number_within(grouped, "_group", filters.BY_PRICE, filters.PRICE_PLACE).drop("_group")
+    _store_by_category(revision, filters.PRODUCTS_BY_PLACE, placed, filters.PRICE_PLACE)
+
+
+def _store_by_category(revision: Revision, name: str, products: DataFrame, order: str) -> None:
+    layout = dict(partition_by=["categoria_id"], options=small_row_groups(revision["productos"]))
+    revision.derive(name, clustered(products, "categoria_id", order, "producto_id"), source="productos", **layout)
+
+
+def store_by_date(revision: Revision, table: str) -> None:
     """One folder per month, sorted by date within."""
-    orders = revision[table].withColumn(filters.MONTH, month_start("fecha_pedido"))
-    orders = clustered(orders, filters.MONTH, "fecha_pedido", "pedido_id")
+    orders = _by_month(revision[table], "pedido_id")
     revision.derive(TUNED_COPIES[table], orders, source=table, partition_by=[filters.MONTH])
 
 
+def store_lines_by_date(revision: Revision) -> None:
+    """All lines with their order's date, arranged likewise. Lines of unknown or undated orders share one folder."""
+    dates = revision["pedidos"].select("pedido_id", "fecha_pedido")
+    lines = _by_month(lookup(revision["items_pedido"], dates, "pedido_id"), "item_id")
+    revision.derive(filters.LINES_BY_DATE, lines, source="items_pedido", joined="pedidos", partition_by=[filters.MONTH])
+
+
+def _by_month(rows: DataFrame, row_id: str) -> DataFrame:
+    return clustered(rows.withColumn(filters.MONTH, month_start("fecha_pedido")), filters.MONTH, "fecha_pedido", row_id)
+
+
 def product_price_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the products by category and price, and answer two price-ordered listings from that copy."""
     with Shop(spark, data_dir).revise(out_dir) as revision:
-        _store_by_price(revision)
+        store_by_price(revision)
     copy, shown = revision[TUNED_COPIES["productos"]], ["nombre", "precio", "stock"]
     listings = union_all(
         copy.where(condition).select(F.lit(name).alias("search_name"), "producto_id", *shown)
@@ -71,12 +91,48 @@ def recent_orders_layout(
 ) -> DataFrame:
     """Store the orders by date, and list from that copy the latest recent orders with their customers."""
     with Shop(spark, data_dir).revise(out_dir) as revision:
-        _store_by_date(revision, "pedidos")
+        store_by_date(revision, "pedidos")
     orders = with_customer(filters.recent(revision[TUNED_COPIES["pedidos"]], days, today), revision)
     latest = top(orders, count, F.desc("fecha_pedido"), F.desc("pedido_id"))
     return latest.select("place", "pedido_id", "cliente", "email", "fecha_pedido", "total", "estado")
 
 
+def recent_sales_layout(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, today: date = TODAY, days: int = 30
+) -> DataFrame:
+    """Store the lines by their order's month, and sum up each product's recent sales from that copy.
+
+    As long as neither table changes, ``refresh_hot_products`` then reads only the recent months too.
+    """
+    with Shop(spark, data_dir).revise(out_dir) as revision:
+        store_lines_by_date(revision)
+    return line_totals(filters.recent_lines(revision, days, today), "producto_id")
+
+
+def products_with_ids(shop: Shop, rows: DataFrame) -> DataFrame:
+    """Join the products to the ``rows`` that name them. Of the copy by id, only the shards that hold one are read."""
+    if PRODUCTS_BY_ID in shop:
+        return fetch(shop, PRODUCTS_BY_ID, rows, "producto_id")
+    return shop["productos"].join(rows, "producto_id")
+
+
+def product_id_layout(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, shards: int | None = None
+) -> DataFrame:
+    """Store the products for access by id, and list from that copy those with pending price changes.
+
+    Word searches then fetch their hits from the copy as well, instead of scanning the products.
+    """
+    shop = Shop(spark, data_dir)
+    shards = shards or 4 * shard_count(shop["productos"])
+    with shop.revise(out_dir) as revision:
+        rows = sharded(shop["productos"], shards, "producto_id")
+        revision.derive(PRODUCTS_BY_ID, rows, source="productos", partition_by=["shard"], shards=shards)
+    offers = feed.pending(shop, "precio").groupBy("producto_id")
+    offers = offers.agg(F.count("*").alias("requests"), F.min("importe").alias("lowest_offer"))
+    return products_with_ids(revision, offers).select("producto_id", "nombre", "precio", "requests", "lowest_offer")
+
+
 def order_join_layout(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, buckets: int | None = None
 ) -> DataFrame:
@@ -116,6 +172,11 @@ class History(NamedTuple):
     owners: str
     amount: str
 
+    def store(self, revision: Revision) -> None:
+        shards = shard_count(revision[self.table])
+        rows = sharded(revision[self.table], shards, self.key, revision.declared(self.table).id_column)
+        revision.derive(self.copy, rows, source=self.table, partition_by=["shard"], shards=shards)
+
     def of(self, shop: Shop, owner_id: int) -> DataFrame:
         """One owner's rows, from the few row groups of one shard that can hold them."""
         shard = shard_of(F.lit(owner_id).cast("bigint"), shop.declared(self.copy).shards)
@@ -135,10 +196,8 @@ def customer_product_layout(spark: SparkSession, data_dir: str, out_dir: str | N
     """
     shop = Shop(spark, data_dir)
     with shop.revise(out_dir) as revision:
-        for copy, table, key, *_ in HISTORIES.values():
-            shards = shard_count(shop[table])
-            rows = sharded(shop[table], shards, key, shop.declared(table).id_column)
-            revision.derive(copy, rows, source=table, partition_by=["shard"], shards=shards)
+        for history in HISTORIES.values():
+            history.store(revision)
 
     def summary(access_by: str, history: History) -> DataFrame:
         figures = revision[history.copy].groupBy(history.key).agg(
@@ -156,73 +215,3 @@ def customer_product_layout(spark: SparkSession, data_dir: str, out_dir: str | N
         )
 
     return union_all(summary(*entry) for entry in HISTORIES.items())
-
-
-class Selection(NamedTuple):
-    """The rows of ``table`` that meet all of these SQL conditions."""
-
-    table: str
-    conditions: tuple[str, ...]
-
-    def rows(self, source: DataFrame) -> DataFrame:
-        return source.where(" AND ".join(f"({condition})" for condition in self.conditions))
-
-
-PARTIAL_COPIES = {
-    "productos_disponibles": Selection("productos", ("activo", "stock > 0")),
-    "pedidos_pendientes": Selection("pedidos", (f"estado = '{PENDING}'",)),
-}
-
-
-def select_rows(shop: Shop, search: Selection) -> DataFrame:
-    """Answer from a partial copy if the search repeats all of that copy's conditions, else from the full table."""
-    covering = (
-        name
-        for name, copy in PARTIAL_COPIES.items()
-        if name in shop and copy.table == search.table and set(copy.conditions) <= set(search.conditions)
-    )
-    return search.rows(shop[next(covering, search.table)])
-
-
-def partial_copy_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep small copies of the available products and the pending orders, and run three searches beside them."""
-    with Shop(spark, data_dir).revise(out_dir) as revision:
-        for name, copy in PARTIAL_COPIES.items():
-            revision.derive(name, copy.rows(revision[copy.table]), source=copy.table)
-    searches = {
-        "available_under_200": Selection("productos", ("activo", "stock > 0", "precio < 200")),
-        "all_under_200": Selection("productos", ("precio < 200",)),
-        "pending_orders": PARTIAL_COPIES["pedidos_pendientes"],
-    }
-    shown = {"productos": ("producto_id", "precio"), "pedidos": ("pedido_id", "total")}
-    return union_all(
-        select_rows(revision, search).select(F.lit(name), *shown[search.table]).toDF("search_name", "row_id", "amount")
-        for name, search in searches.items()
-    )
-
-
-def benchmark_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Count the standard filters' matches on the plain tables and on tuned copies; fail if the two disagree.
-
-    The time that each count took on each layout is kept in ``benchmark_timings``.
-    """
-    with Shop(spark, data_dir).revise(out_dir) as revision:
-        _store_by_price(revision)
-        _store_by_date(revision, "pedidos")
-        _store_by_date(revision, "pedidos_completos")
-        copies = {table: revision[copy] for table, copy in TUNED_COPIES.items()}
-        timings = []
-        for name, (table, select) in filters.STANDARD_FILTERS.items():
-            plain = _timed_count(name, "plain", select(revision[table]))
-            tuned = _timed_count(name, "tuned", select(copies[table]))
-            if plain["matches"] != tuned["matches"]:
-                raise IntegrityError(f"The layouts disagree: {plain} and {tuned}")
-            timings += [plain, tuned]
-        revision.replace("benchmark_timings", spark.createDataFrame(pa.Table.from_pylist(timings)).coalesce(1))
-    return revision["benchmark_timings"].where("layout = 'tuned'").select("query_name", "matches")
-
-
-def _timed_count(name: str, layout: str, rows: DataFrame) -> dict:
-    started = time.perf_counter()
-    matches = rows.count()
-    return {"query_name": name, "layout": layout, "matches": matches, "seconds": time.perf_counter() - started}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import datetime
 from decimal import Decimal
 
@@ -16,7 +15,6 @@ from mostrador.plans.search.substring import Substring
 from mostrador.sources.shop import Shop
 
 _LISTED = ("producto_id", "nombre", "precio", "stock")
-_BY_PRICE = ("precio", "producto_id")
 
 
 def products_mentioning(
@@ -32,7 +30,7 @@ def products_in_price_range(
 ) -> DataFrame:
     """The products priced from ``low`` to ``high``, cheapest first."""
     products = Shop(spark, data_dir)["productos"]
-    return products.where(filters.in_price_range(low, high)).select(*_LISTED).orderBy(*_BY_PRICE)
+    return products.where(filters.in_price_range(low, high)).select(*_LISTED).orderBy(*filters.BY_PRICE)
 
 
 def category_products_in_stock(
@@ -40,18 +38,18 @@ def category_products_in_stock(
 ) -> DataFrame:
     """One category's products that have stock, cheapest first."""
     products = Shop(spark, data_dir)["productos"]
-    return products.where(filters.stocked_in(category_id)).select(*_LISTED).orderBy(*_BY_PRICE)
+    return products.where(filters.stocked_in(category_id)).select(*_LISTED).orderBy(*filters.BY_PRICE)
 
 
 def affordable_products(spark: SparkSession, data_dir: str, *, below: Decimal = Decimal(200)) -> DataFrame:
     """The active products with stock that cost less than ``below``, cheapest first."""
     available = Shop(spark, data_dir)["productos"].where("activo AND stock > 0")
-    return available.where(F.col("precio") < below).select(*_LISTED).orderBy(*_BY_PRICE)
+    return available.where(F.col("precio") < below).select(*_LISTED).orderBy(*filters.BY_PRICE)
 
 
 def cheapest_active_products(spark: SparkSession, data_dir: str, *, count: int = 20) -> DataFrame:
     """The first page of the shop window: the cheapest active products."""
-    return Shop(spark, data_dir)["productos"].where("activo").select(*_LISTED).orderBy(*_BY_PRICE).limit(count)
+    return filters.cheapest(Shop(spark, data_dir), count, activo=True).select(*_LISTED)
 
 
 def recent_orders(spark: SparkSession, data_dir: str, *, now: datetime = NOW, days: int = 30) -> DataFrame:
@@ -66,19 +64,3 @@ def latest_orders(spark: SparkSession, data_dir: str, *, count: int = 10) -> Dat
         "pedido_id", "cliente", "email", "fecha_pedido", "total", "estado"
     )
     return orders.orderBy(F.desc_nulls_last("fecha_pedido"), F.desc("pedido_id")).limit(count)
-
-
-def customers_by_email(spark: SparkSession, data_dir: str, *, emails: Sequence[str] = ()) -> DataFrame:
-    """All accounts of each of ``emails``, ignoring case. By default the emails of the wide orders are looked up."""
-    shop = Shop(spark, data_dir)
-    if emails:
-        return find_customers(shop, spark.range(1).select(F.explode(F.lit(list(emails)))))
-    return find_customers(shop, shop["pedidos_completos"].select("cliente_email"))
-
-
-def find_customers(shop: Shop, emails: DataFrame | str) -> DataFrame:
-    """Each different ``search_email`` of a one-column table, or a single one, with the customers who have it."""
-    if isinstance(emails, str):
-        found = shop["clientes"].where(F.lower("email") == F.lower(F.lit(emails)))
-        return found.select(F.lit(emails).alias("search_email"), "*")
-    return emails.toDF("search_email").distinct().join(shop["clientes"], F.lower("search_email") == F.lower("email"))

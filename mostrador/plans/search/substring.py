@@ -7,16 +7,15 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.functions.text import caseless, trigrams
+from mostrador.functions.text import caseless, search_trigrams, trigrams
 from mostrador.operators import inverted_index
 from mostrador.operators.joins import union_all
-from mostrador.operators.layout import shard_count, shard_of, sharded, spread
-from mostrador.plans.search.indexes import TEXT_COLUMNS, with_index
-from mostrador.sources.shop import Revision, Shop
+from mostrador.operators.layout import fetch
+from mostrador.plans.search.indexes import TEXT_COLUMNS, TextIndex, with_index
+from mostrador.sources.shop import Shop
 
 TRIGRAM_INDEX, STORED_TEXTS = "indice_trigramas", "textos_por_producto"
 
@@ -37,37 +36,41 @@ LAPTOP_ANYWHERE = Substring("laptop")
 GAMING_IN_NAME = Substring("gaming", ("nombre",), ignore_case=True)
 
 
-def with_trigram_index(shop: Shop, out_dir: str | None = None) -> Shop:
-    """The shop with its trigram index, which is built only if it is missing or the product texts have changed.
+def _postings(texts: DataFrame) -> DataFrame:
+    fields = [caseless(F.col(name)) for name in TEXT_COLUMNS]
+    return inverted_index.postings(texts, fields, trigrams, token_type="bigint")
 
-    The index ignores case, so it serves both kinds of search. It comes with the texts, sharded by product id.
-    """
 
-    def build(revision: Revision) -> None:
-        texts = shop["productos"].select("producto_id", *TEXT_COLUMNS)
-        shards, fields = shard_count(texts), [caseless(F.col(name)) for name in TEXT_COLUMNS]
-        rows = inverted_index.postings(spread(texts), fields, trigrams, token_type="bigint")
-        inverted_index.store(revision, TRIGRAM_INDEX, rows, shards)
-        arranged = sharded(texts, shards, "producto_id")
-        revision.derive(STORED_TEXTS, arranged, source="productos", partition_by=["shard"], shards=shards)
+# The index ignores case, so it serves both kinds of search. It comes with the texts, sharded by product id.
+TRIGRAMS = TextIndex(TRIGRAM_INDEX, _postings, STORED_TEXTS, lambda texts: texts, basis_shards=4)
 
-    return with_index(shop, [TRIGRAM_INDEX, STORED_TEXTS], build, out_dir)
+
+def with_trigram_index(shop: Shop, out_dir: str | None = None) -> Shop:
+    """The shop with its trigram index, to which only missing or changed product texts are added."""
+    return with_index(shop, TRIGRAMS, out_dir)
 
 
-def search_substring(indexed: Shop, search: Substring) -> DataFrame:
-    """The id, name and description of the matching products.
+def search_substring(indexed: Shop, *searches: Substring) -> DataFrame:
+    """Each ``search_text`` with the id, name and description of its matching products.
 
-    The index names candidates, and only the shards of the texts that hold one are read to confirm them.
-    A search text shorter than three characters has no trigrams and checks every product.
+    The index names candidates, which prune the shards of the stored texts at run time. Only a candidate's text is
+    searched, and only for the search that named it. A search text shorter than three characters has no trigrams
+    and checks every product.
     """
-    texts = indexed[STORED_TEXTS]
-    (pieces,) = trigrams(pa.array(inverted_index.evaluate(indexed.spark, [caseless(F.lit(search.text))]))).to_pylist()
-    if pieces:
-        fields = [TEXT_COLUMNS.index(name) for name in search.columns]
-        candidates = inverted_index.holders_of_all(indexed, TRIGRAM_INDEX, pieces, fields)
-        shards = candidates.select(shard_of(F.col("producto_id"), indexed.declared(STORED_TEXTS).shards)).distinct()
-        texts = texts.where(F.col("shard").isin([shard for (shard,) in shards.collect()]))
-    return texts.where(search.condition()).drop("shard")
+    candidates, checks, found = [], [], []
+    for number, search in enumerate(searches):
+        label = F.lit(search.text).alias("search_text")
+        if pieces := search_trigrams(search.text):
+            fields = [TEXT_COLUMNS.index(name) for name in search.columns]
+            holders = inverted_index.holders_of_all(indexed, TRIGRAM_INDEX, pieces, fields)
+            candidates.append(holders.select("producto_id", label, F.lit(number).alias("search")))
+            checks.append(F.when(F.col("search") == number, search.condition()))
+        else:
+            found.append(indexed[STORED_TEXTS].where(search.condition()).select("*", label))
+    if candidates:
+        fetched = fetch(indexed, STORED_TEXTS, union_all(candidates), "producto_id")
+        found.append(fetched.where(F.coalesce(*checks, F.lit(False))))
+    return union_all(rows.select("search_text", "producto_id", *TEXT_COLUMNS) for rows in found)
 
 
 def substring_search(
@@ -79,7 +82,4 @@ def substring_search(
 ) -> DataFrame:
     """Answer ``searches`` with the trigram index, building it first unless either folder has a current one."""
     indexed = with_trigram_index(Shop(spark, data_dir), out_dir)
-    return union_all(
-        search_substring(indexed, search).select(F.lit(search.text).alias("search_text"), "producto_id", "nombre")
-        for search in searches
-    )
+    return search_substring(indexed, *searches).drop("descripcion")

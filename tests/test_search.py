@@ -1,16 +1,31 @@
 """Indexes serve other searches too, and the tuned copies really save reading and shuffling."""
 
 import re
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from mostrador import Shop
-from mostrador.operators import inverted_index
+from mostrador.operators.scans import measured
 from mostrador.plans.maintenance.housekeeping import deactivate_sold_out
-from mostrador.plans.search import filters, fulltext, layouts, listings, substring
+from mostrador.plans.search import benchmarks, emails, filters, fulltext, layouts, listings, substring
+from mostrador.plans.search.indexes import with_index
 from mostrador.plans.search.substring import Substring
 from mostrador.plans.statements import equivalent_sql
-from tests.helpers import Tables, assert_same_rows, column, data_files, final_plan, query, records, settings, stored
+from tests.helpers import (
+    Tables,
+    assert_same_rows,
+    column,
+    data_files,
+    final_plan,
+    query,
+    records,
+    rows_written,
+    settings,
+    started_jobs,
+    stored,
+)
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +49,7 @@ def prunes_by(frame, name):
         Substring("😀 1", ("nombre",)),
         Substring("cosas laptop", ("descripcion",)),
         Substring("SD"),
+        Substring("cosas"),
     ],
     ids=str,
 )
@@ -79,31 +95,74 @@ def test_a_job_that_changes_stock_costs_no_new_index(spark, odd_dir, out_dir):
     assert after.paths(fulltext.WORD_INDEX) == before.paths(fulltext.WORD_INDEX)
 
 
-def test_a_selective_search_reads_fewer_texts_than_a_scan(spark, make_shop):
-    def files_read(rows):
-        rows.collect()
-        scan = rows._jdf.queryExecution().executedPlan().collectLeaves().head()
-        return scan.metrics().apply("numFiles").value()
+def cables(count, renamed=()):
+    """Products of which every hundredth is golden, and those in ``renamed`` are laptops."""
+    names = {number: f"Cable <{number}>" if number % 100 else "Cable dorado" for number in range(count)}
+    names |= dict.fromkeys(renamed, "Nueva laptop")
+    return [dict(producto_id=number, _id=number, nombre=name, descripcion="") for number, name in names.items()]
 
-    folder = make_shop(productos=[dict(producto_id=number, nombre=f"Cable <{number}>") for number in range(100)])
-    indexed = substring.with_trigram_index(Shop(spark, folder))
-    hits = substring.search_substring(indexed, Substring("<42>"))
-    assert column(hits, "producto_id") == [42]
-    assert files_read(hits) == 1 < files_read(indexed[substring.STORED_TEXTS])
 
+@pytest.mark.parametrize("renamed", [(), (7, 100)], ids=["built", "updated"])
+def test_a_selective_search_reads_and_checks_few_texts(spark, make_shop, out_dir, monkeypatch, renamed):
+    finely_sharded = replace(substring.TRIGRAMS, basis_shards=16)
+    for products in (cables(3000), cables(3000, renamed)):
+        indexed = with_index(Shop(spark, make_shop(productos=products)), finely_sharded, out_dir)
 
-def test_an_updated_index_equals_one_built_from_the_catalogue(spark, odd_dir, make_shop, out_dir):
-    def entries(index):
-        return records(inverted_index.entries(index, "token", "shard"))
+    class Golden(Substring):
+        def condition(self):
+            return F.when(F.col("nombre") == "Cable dorado", True).otherwise(F.raise_error("Checked another text."))
+
+    with monkeypatch.context() as patch:
+        patch.delattr(type(spark.range(1)), "collect")
+        one, reading_one = measured(substring.search_substring(indexed, Substring("<42>")))
+        dozens, reading_dozens = measured(substring.search_substring(indexed, Golden("dorado")))
+    assert column(one, "producto_id") == [42] and reading_one.rows_read < 50
+    assert sorted(column(dozens, "producto_id")) == sorted(set(range(0, 3000, 100)) - set(renamed))
+    assert reading_dozens.rows_read < 1000 and reading_one.files_read == 1 + bool(renamed) < reading_dozens.files_read
+
+
+def test_planning_a_word_search_starts_no_job(indexed):
+    with started_jobs(indexed.spark) as ids:
+        fulltext.search_words(indexed, "teclados inalámbricos")
+    assert not ids
 
-    fulltext.update_search_index(spark, odd_dir, out_dir)
+
+def test_an_updated_index_equals_one_built_from_the_catalogue(spark, odd_dir, make_shop, out_dir):
+    report = records(fulltext.update_search_index(spark, odd_dir, out_dir))
     texts = [dict(row, producto_id=row["_id"], precio=None) for row in Tables(odd_dir)["catalogo"]]
     rebuilt = fulltext.with_word_index(Shop(spark, make_shop(productos=texts)))
-    assert_same_rows(entries(Shop(spark, out_dir)[fulltext.CATALOGUE_INDEX]), entries(rebuilt[fulltext.WORD_INDEX]))
+    assert_same_rows(stored(spark, out_dir, fulltext.CATALOGUE_INDEX), records(rebuilt[fulltext.WORD_INDEX]))
+    written = data_files(out_dir)
+    assert_same_rows(records(fulltext.update_search_index(spark, odd_dir, out_dir)), report)
+    assert data_files(out_dir) == written
+
+
+def test_updating_ten_texts_writes_only_their_postings(spark, make_shop):
+    folder = make_shop(productos=cables(2000), catalogo=cables(1999, renamed=range(1, 11)))
+    report = {row.term: row[1:] for row in fulltext.update_search_index(spark, folder, folder).collect()}
+    assert (report["laptop"], report["cabl"], report["1999"]) == ((10, 0, 10), (0, 11, 1989), (0, 1, 0))
+    assert rows_written(folder, 2, fulltext.CATALOGUE_INDEX) == 20 and rows_written(folder, 2) < 60
+
+
+@pytest.mark.parametrize("index", [fulltext.WORDS, substring.TRIGRAMS], ids=lambda index: index.name)
+def test_an_index_that_follows_several_edits_equals_a_rebuilt_one(spark, make_shop, out_dir, index):
+    for count, renamed in ((900, ()), (890, range(30)), (890, range(2, 31)), (895, range(2, 31))):
+        shop = Shop(spark, make_shop(productos=cables(count, renamed)))
+        followed = with_index(shop, index, out_dir)
+    rebuilt = with_index(shop, index, None)
+    assert followed.paths(index.name)[0] == Shop(spark, out_dir, 1).paths(index.name)[0]
+    for table in (index.name, index.basis):
+        assert_same_rows(stored(spark, out_dir, table), records(rebuilt[table]))
+
+
+def test_a_word_search_fetches_its_hits_from_the_copy_by_id(spark, make_shop, out_dir):
+    layouts.product_id_layout(spark, make_shop(productos=cables(3000, renamed=[5, 6])), out_dir)
+    hits = fulltext.fulltext_search(spark, out_dir, out_dir, searches=["laptops"])
+    assert sorted(column(hits, "producto_id")) == [5, 6] and measured(hits)[1].rows_read < 300
 
 
 def test_tuned_copies_are_complete_and_read_in_part(spark, odd_dir, out_dir):
-    layouts.benchmark_counts(spark, odd_dir, out_dir)
+    benchmarks.benchmark_counts(spark, odd_dir, out_dir)
     for table, copy in layouts.TUNED_COPIES.items():
         assert_same_rows(stored(spark, out_dir, copy), Tables(odd_dir)[table], ignore=[filters.MONTH])
     shop = Shop(spark, out_dir)
@@ -145,26 +204,15 @@ def test_histories_are_complete_spread_when_busy_and_read_in_part(spark, odd_dir
         assert prunes_by(busiest, "shard") and busiest.selectExpr("input_file_name()").distinct().count() > 1
 
 
-def test_a_partial_copy_serves_only_the_searches_it_covers(spark, odd_dir, out_dir):
-    layouts.partial_copy_search(spark, odd_dir, out_dir)
-
-    def reads_copy(*conditions):
-        rows = layouts.select_rows(Shop(spark, out_dir), layouts.Selection("productos", conditions))
-        return "productos_disponibles" in rows.inputFiles()[0]
-
-    assert reads_copy("precio < 5", "stock > 0", "activo")
-    assert not reads_copy("precio < 5", "activo")
-
-
 def test_listings_come_in_price_order(spark, odd_dir):
     job = listings.products_in_price_range
     assert records(job(spark, odd_dir)) == query(odd_dir, equivalent_sql(job))
 
 
 def test_customers_are_found_by_email_in_any_case(spark, odd_dir):
-    found = listings.customers_by_email(spark, odd_dir, emails=["Buyer1@Example.com"])
+    found = emails.customers_by_email(spark, odd_dir, emails=["Buyer1@Example.com"])
     assert sorted(column(found, "email")) == ["BUYER1@example.com", "buyer1@example.com"]
-    assert_same_rows(records(listings.find_customers(Shop(spark, odd_dir), "Buyer1@Example.com")), records(found))
+    assert_same_rows(records(emails.find_customers(Shop(spark, odd_dir), "Buyer1@Example.com")), records(found))
 
 
 def test_changing_a_table_drops_its_indexes_and_no_others(indexed, out_dir):
