@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from mostrador.functions import specs
 from mostrador.functions.logic import first_reason
+from mostrador.functions.text import by_value
 from mostrador.operators.documents import SPEC, attribute_rows, of_kind, spec, typed_specs, with_specs
 from mostrador.operators.joins import union_all
 from mostrador.operators.layout import spread
@@ -118,6 +119,31 @@ def consolidate_product_specs(spark: SparkSession, data_dir: str, out_dir: str |
     return revision["producto_specs"]
 
 
+def spec_source_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The specs of known products on which their spec column, attribute row and catalogue document disagree.
+
+    All three are compared as text, a document's list of strings joined by commas, and numbers agree however they
+    are spelled. A source that lacks the spec disagrees with none.
+    """
+    shop, token = Shop(spark, data_dir), F.col("token")
+    products = shop["productos"]
+    columns = products.select("producto_id", F.explode(_spec_columns_as_tokens()).alias("spec_key", "token"))
+    documents = with_specs(spread(shop["catalogo"])).select("_id", F.explode(SPEC))
+    documents = documents.toDF(*columns.columns).withColumn("texts", F.transform(specs.elements(token), specs.string))
+    listed = F.when((F.size("texts") > 0) & F.forall("texts", F.isnotnull), F.array_join("texts", ", "))
+    sources = {
+        "column_value": (columns, specs.text(token)),
+        "attribute_value": (shop["producto_atributos"].withColumnRenamed("atributo", "spec_key"), F.col("valor")),
+        "document_value": (documents, F.coalesce(listed, specs.text(token))),
+    }
+    which = "producto_id", "spec_key"
+    texts = union_all(rows.select(*which, text.alias(name)) for name, (rows, text) in sources.items())
+    side_by_side = texts.groupBy(*which).agg(*(F.max(name).alias(name) for name in sources))
+    values = [by_value(F.col(name)) for name in sources]
+    conflicts = side_by_side.where(F.least(*values) != F.greatest(*values))
+    return conflicts.join(products.select("producto_id"), "producto_id")
+
+
 def spec_null_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """How empty each nullable spec column of ``productos`` is in each category."""
     filled = F.create_map(*(part for name in SPEC_COLUMNS for part in (F.lit(name), F.count(name))))

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from collections import Counter, defaultdict
 from decimal import ROUND_HALF_EVEN, ROUND_HALF_UP, Decimal
 
@@ -364,3 +365,44 @@ def consolidate_product_specs(tables):
             from_attributes=len(attributes.keys() - columns),
             overridden=len(attributes.keys() & columns),
         )
+
+
+def catalog_typed_layout(tables, least_share=Decimal("0.001")):
+    by_key = defaultdict(list)
+    for document in tables["catalogo"]:
+        for key, value in specs_of(document["specs"]).items():
+            by_key[key] += [] if value is None else [value]
+    for key, values in by_key.items():
+        column_type = max(("number", "boolean", "string"), key=list(map(json_type, values)).count)
+        if fitting := [value for value in values if json_type(value) == column_type]:
+            numbers = list(map(float, fitting)) if column_type == "number" else []
+            yield dict(
+                spec_key=key,
+                column_type=column_type,
+                typed_count=len(fitting),
+                other_count=len(values) - len(fitting),
+                lowest=min(numbers, default=None),
+                highest=max(numbers, default=None),
+                has_column=len(fitting) >= least_share * len(tables["catalogo"]),
+            )
+
+
+def spec_source_conflicts(tables):
+    products = tables.by_id("productos")
+    texts = defaultdict(lambda: dict.fromkeys(("column_value", "attribute_value", "document_value")))
+    for product_id, product in products.items():
+        for key in (key for key in SPEC_COLUMNS if product[key] is not None):
+            text = str(product[key])
+            texts[product_id, key]["column_value"] = text.lower() if key == "wireless" else text
+    for row in tables["producto_atributos"]:
+        texts[row["producto_id"], row["atributo"]]["attribute_value"] = row["valor"]
+    for document in tables["catalogo"]:
+        for key, value in specs_of(document["specs"]).items():
+            listed = isinstance(value, list) and set(map(json_type, value)) == {"string"}
+            if value is not None:
+                texts[document["_id"], key]["document_value"] = ", ".join(value) if listed else as_text(value)
+    for (product_id, key), values in texts.items():
+        given = [text for text in values.values() if text is not None]
+        meanings = {Decimal(text) if re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)? *", text) else text for text in given}
+        if product_id in products and len(meanings) > 1:
+            yield dict(values, producto_id=product_id, spec_key=key)
