@@ -10,6 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StringType
 
 from mostrador.sources.tables import Rule, Table, check
 
@@ -57,17 +58,31 @@ class AddColumn:
 
 @dataclass(frozen=True)
 class ChangeType:
-    """Convert a column. Refused if a value does not fit the new type."""
+    """Convert a column, or the SQL expression ``using``, such as ``round(precio)``, in its place.
+
+    Refused if a value does not fit the new type or would lose digits in it, or if the values that ``using`` makes
+    break one of the column's rules.
+    """
 
     table: str
     column: str
     sql_type: str
+    using: str | None = None
 
     def propose(self, spark: SparkSession, draft: Draft) -> Proposal:
-        converted = f"try_cast({self.column} AS {self.sql_type})"
-        fits = check(self.column, f"{self.column} IS NULL OR {converted} IS NOT NULL")
+        tested = draft.rows.withColumn("_offered", F.expr(self.using or self.column))
+        tested = tested.withColumn(self.column, F.col("_offered").try_cast(self.sql_type))
+        offered, converted = (tested.schema[name].dataType for name in ("_offered", self.column))
+        if not isinstance(offered, StringType):
+            same = f"try_cast({self.column} AS {offered.simpleString()}) <=> _offered"
+        elif isinstance(converted, NumericType):
+            same = f"try_cast(_offered AS double) <=> double(string({self.column}))"
+        else:
+            same = "true"
+        fits = check(self.column, f"_offered IS NULL OR {self.column} IS NOT NULL AND {same}")
+        rules = (rule for rule in draft.declared.rules if self.using and _mentions(rule, self.column))
         declared = replace(draft.declared, columns={**draft.declared.columns, self.column: self.sql_type})
-        return Proposal(Draft(declared, draft.rows.withColumn(self.column, F.expr(converted))), (fits,), draft.rows)
+        return Proposal(Draft(declared, tested.drop("_offered")), (fits, *rules), tested)
 
 
 @dataclass(frozen=True)

@@ -1,36 +1,121 @@
-"""Apply the shop's change rules after the fact, by comparing two versions of its tables."""
+"""Apply the shop's change rules after the fact, by comparing two stored versions of its tables.
+
+The earlier version is ``version`` of ``data_dir``, and the later one ``later_version`` of ``later_dir``. A folder
+without a number stands for its latest version, and a number without a folder for a version of ``data_dir``. If none
+of the three is given, the later version is first made from the pending requests, in a folder inside ``out_dir``.
+"""
 
 from __future__ import annotations
 
+from datetime import datetime
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mostrador.domain import NOW
+from mostrador.functions.dates import moment
+from mostrador.functions.logic import first_reason
+from mostrador.operators.differences import version_differences
+from mostrador.operators.dml import last_per_key, new_rows, update_from
+from mostrador.operators.joins import broadcast_if_small, union_all
 from mostrador.operators.price_guard import drops_too_far
 from mostrador.plans import audit
+from mostrador.plans.requests.products import guard_price_changes
+from mostrador.session import checkpoint, output_folder
+from mostrador.sources import feed
 from mostrador.sources.shop import Shop
 
+UNCHECKED_ORDERS, GUARDED_PRICES = "con_ediciones", "con_precios"
+
+_LOGGED = "logged_comparisons"
 
-def _side_by_side(spark: SparkSession, data_dir: str, later_dir: str, table: str, *columns: str) -> DataFrame:
-    """The rows that both versions have, with each column as ``<name>_anterior`` and ``<name>_nuevo``."""
-    earlier, later = Shop(spark, data_dir), Shop(spark, later_dir)
-    key = earlier.declared(table).id_column
-    old, new = (
-        shop[table].select(key, *(F.col(name).alias(f"{name}_{suffix}") for name in columns))
-        for shop, suffix in ((earlier, "anterior"), (later, "nuevo"))
-    )
-    return old.join(new, key)
 
+def order_changes(earlier: Shop, later: Shop) -> DataFrame:
+    """Every order that was inserted, deleted or updated in its state or total, with both versions of these.
 
-def order_changes_between(spark: SparkSession, data_dir: str, *, later_dir: str) -> DataFrame:
-    """The orders whose state or total differs in the later version, flagging those ``reactivated`` once cancelled."""
-    orders = _side_by_side(spark, data_dir, later_dir, "pedidos", "estado", "total")
+    A change is ``audited`` unless it is only to or from null, and ``reactivated`` if it gives a cancelled order
+    another state.
+    """
+    kind = first_reason("update", insert=F.col("old").isNull(), delete=F.col("new").isNull())
+    values = map(F.col, ("old.estado", "new.estado", "old.total", "new.total"))
+    changes = version_differences(earlier, later, "pedidos", "estado", "total")
+    changes = changes.withColumns({"change_kind": kind, **dict(zip(audit.CHANGE_COLUMNS, values))}).drop("old", "new")
     reactivated = audit.reactivates(F.col("estado_anterior"), F.col("estado_nuevo"))
-    return orders.where(audit.worth_logging()).select(
-        "pedido_id", *audit.CHANGE_COLUMNS, reactivated.alias("reactivated")
+    return changes.withColumns({"audited": audit.worth_logging(), "reactivated": reactivated})
+
+
+def price_drops(earlier: Shop, later: Shop) -> DataFrame:
+    """The products of both versions whose price has fallen, flagged ``over_half`` if it has lost more than that."""
+    fallen = version_differences(earlier, later, "productos", "nombre", "precio").where("new.precio < old.precio")
+    before, after = F.col("old.precio"), F.col("new.precio")
+    return fallen.select(
+        "producto_id",
+        "old.nombre",
+        before.alias("precio_anterior"),
+        after.alias("precio_nuevo"),
+        drops_too_far(before, after).alias("over_half"),
     )
 
 
-def price_drops_between(spark: SparkSession, data_dir: str, *, later_dir: str) -> DataFrame:
-    """The products that cost less than half as much in the later version."""
-    products = _side_by_side(spark, data_dir, later_dir, "productos", "precio")
-    return products.where(drops_too_far(F.col("precio_anterior"), F.col("precio_nuevo")))
+def order_changes_between(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    version: int | None = None,
+    later_dir: str | None = None,
+    later_version: int | None = None,
+    now: datetime = NOW,
+) -> DataFrame:
+    """List the orders that differ between two versions, and append the audited changes to ``pedidos_log`` once.
+
+    By default the later version takes each order's last edit or deletion unchecked. The live orders never change.
+    """
+    earlier, folder = Shop(spark, data_dir, version), output_folder(spark, out_dir)
+    if (version, later_dir, later_version) == (None, None, None):
+        _apply_unchecked(earlier, later_dir := f"{folder}/{UNCHECKED_ORDERS}")
+    changes = checkpoint(order_changes(earlier, Shop(spark, later_dir or data_dir, later_version)))
+    output = Shop(spark, folder)
+    _log_once(output if output.version else Shop(spark, data_dir), folder, earlier, changes.where("audited"), now)
+    return changes
+
+
+def price_drops_between(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    version: int | None = None,
+    later_dir: str | None = None,
+    later_version: int | None = None,
+) -> DataFrame:
+    """List the prices that fell between two versions, and flag those that lost more than half.
+
+    By default the later version is what ``guard_price_changes`` publishes, whose allowed cuts can add up to more.
+    """
+    if (version, later_dir, later_version) == (None, None, None):
+        guard_price_changes(spark, data_dir, later_dir := f"{output_folder(spark, out_dir)}/{GUARDED_PRICES}")
+    return price_drops(Shop(spark, data_dir, version), Shop(spark, later_dir or data_dir, later_version))
+
+
+def _apply_unchecked(shop: Shop, out_dir: str) -> None:
+    """Publish all orders as each one's last edit or deletion asks for them. An edit creates an unknown order."""
+    orders, requests = shop["pedidos"], feed.pending(shop, "editar_pedido", "borrar_pedido").dropna(subset="pedido_id")
+    last = last_per_key(requests, ["pedido_id"], F.struct(*feed.ISSUE_ORDER))
+    last = broadcast_if_small(last.selectExpr("pedido_id", "estado", "importe total", "tipo = 'borrar_pedido' gone"))
+    edited = update_from(orders.withColumn("gone", F.lit(False)), last, "pedido_id")
+    created = new_rows(orders.join(last, "pedido_id", "left_semi"), last, ["pedido_id"])
+    with shop.revise(out_dir) as revision:
+        revision.replace("pedidos", union_all([edited, created]).where("NOT gone").drop("gone"))
+
+
+def _log_once(shop: Shop, out_dir: str, earlier: Shop, changes: DataFrame, now: datetime) -> None:
+    """A comparison is known by where its earlier orders lie and by what it found, and is published with its entries."""
+    hashes = F.xxhash64("pedido_id", *audit.CHANGE_COLUMNS, *map(F.isnull, audit.CHANGE_COLUMNS))
+    count, digest = changes.agg(F.count("*"), F.bit_xor(hashes)).first()
+    comparison = sha256(f"{earlier.paths('pedidos')} {count} {digest}".encode()).hexdigest()
+    if comparison not in (logged := shop.notes.get(_LOGGED, [])):
+        with shop.revise(out_dir) as revision:
+            audit.log_changes(revision, changes, at=moment(now), order=["pedido_id"])
+            revision.notes[_LOGGED] = [*logged, comparison]

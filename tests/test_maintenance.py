@@ -200,6 +200,25 @@ def test_tables_survive_export_and_import(spark, odd_dir, tmp_path, out_dir, fil
         assert_same_rows(stored(spark, out_dir, name), Tables(odd_dir)[name])
 
 
+def test_a_conversion_loses_no_digit_unless_told_how_and_then_keeps_the_rules(spark, make_shop, out_dir):
+    products = [
+        dict(producto_id=1, precio=Decimal("809.95"), cpu="1.50", os="1.25"),
+        dict(producto_id=2, precio=Decimal("0.40"), cpu=" 2 "),
+    ]
+    steps = [
+        (change.ChangeType("productos", "precio", "int"), "refused", 2),
+        (change.ChangeType("productos", "precio", "decimal(9,1)"), "refused", 1),
+        (change.ChangeType("productos", "precio", "int", using="round(precio)"), "refused", 1),
+        (change.ChangeType("productos", "os", "decimal(3,1)"), "refused", 1),
+        (change.ChangeType("productos", "cpu", "decimal(3,1)"), "applied", 0),
+        (change.ChangeType("productos", "precio", "double"), "applied", 0),
+        (change.ChangeType("productos", "precio", "int", using="ceil(precio)"), "applied", 0),
+    ]
+    report = evolve_store_schema(spark, make_shop(productos=products), out_dir, changes=[step[0] for step in steps])
+    assert report.orderBy("step").select("outcome", "violations").collect() == [step[1:] for step in steps]
+    assert sorted(column(Shop(spark, out_dir)["productos"], "precio")) == [1, 810]
+
+
 def test_changes_between_two_versions(spark, tmp_path):
     def version(name, states, prices):
         return write_tables(
@@ -211,5 +230,7 @@ def test_changes_between_two_versions(spark, tmp_path):
     earlier = version("earlier", ["cancelado", "pendiente", None, "enviado"], ["10", "10"])
     later = version("later", ["enviado", "enviado", "enviado", "enviado"], ["5", "4.99"])
     changes = versions.order_changes_between(spark, earlier, later_dir=later)
-    assert dict(changes.select("pedido_id", "reactivated").collect()) == {0: True, 1: False}
-    assert column(versions.price_drops_between(spark, earlier, later_dir=later), "producto_id") == [1]
+    flags = changes.select("pedido_id", "audited", "reactivated")
+    assert sorted(flags.collect()) == [(0, True, True), (1, True, False), (2, False, False)]
+    drops = versions.price_drops_between(spark, earlier, later_dir=later)
+    assert dict(drops.select("producto_id", "over_half").collect()) == {0: False, 1: True}

@@ -113,6 +113,16 @@ IN_ANY_ORDER = {
     "category_stockouts": ("categoria product_count sold_out all_sold_out", [("Audio", 1, 1, True)]),
     "customers_by_email": ("search_email cliente_id", [("Ana@example.com", 1), ("Ana@example.com", 2)]),
     "customers_without_orders": ("cliente_id", [3]),
+    "enforce_unique_emails": (
+        "cliente_id kept_id orders_before orders_after addresses_after",
+        [(1, 1, 2, 3, 2), (2, 1, 1, 0, 0), (3, 3, 0, 0, 0), (4, 4, 1, 1, 0)],
+    ),
+    "latest_order_per_customer": ("cliente_id pedido_id total", [(1, 2, 10.01), (2, 3, 1234.5), (4, 4, 20.01)]),
+    "spec_source_conflicts": ("producto_id spec_key column_value attribute_value", [(1, "ram_gb", "16", " +8 ")]),
+    "stock_price_layout": (
+        "search_name producto_id",
+        [("sold_out", 4), *((name, row) for name in ("low_stock", "low_stock_mid_price") for row in (1, 2, 3))],
+    ),
     "enforce_store_rules": (
         "table_name row_id reason",
         [
@@ -230,3 +240,21 @@ def test_listing_comes_in_its_order(answer, job):
 def test_job_gives_the_worked_answer(answer, job):
     columns, expected = IN_ANY_ORDER[job]
     assert Counter(answer(job, columns)) == Counter(expected)
+
+
+def test_a_dated_order_is_later_than_an_undated_one_with_a_higher_id(spark, make_shop):
+    _, orders = rows("pedidos", "pedido_id cliente_id fecha_pedido", (1, 1, LATE), (2, 1, OLD), (3, 1, None))
+    latest = jobs()["latest_order_per_customer"](spark, make_shop(clientes=[dict(cliente_id=1)], pedidos=orders))
+    assert [row.pedido_id for row in latest.collect()] == [1]
+
+
+def test_specs_agree_only_as_equal_texts_or_equal_plain_numbers(spark, make_shop):
+    agreeing = {" +08.50 ": "8.5", "-0": "0.000", "9" * 50: "9" * 50 + ".0", "a, b": '["a","b"]', "true": "true"}
+    differing = {"10": "1", "-1": "1", "100": "1e2", "8.": "8", "9" * 50 + "1": "9" * 50 + "2", "": "[]", "a ": '"a"'}
+    values = list((agreeing | differing).items())
+    folder = make_shop(
+        productos=[dict(producto_id=row) for row in range(len(values))],
+        producto_atributos=[dict(producto_id=row, atributo="x", valor=text) for row, (text, _) in enumerate(values)],
+        catalogo=[dict(_id=row, specs=f'{{"x":{value}}}') for row, (_, value) in enumerate(values)],
+    )
+    assert {row.attribute_value for row in jobs()["spec_source_conflicts"](spark, folder).collect()} == set(differing)
