@@ -3,6 +3,8 @@
 A table buckets the rows by several Gaussian projections, each cut into slots of equal width. A query visits its
 own bucket and then those a slot away, the likeliest to hold a neighbour first. Rows get one more component that
 gives them all the same length, which makes the largest inner product the smallest distance (Bachrach et al., 2014).
+That would crowd short rows together beside a long one, so each band of lengths is hashed on its own (Yan et al.,
+2018), the longest first, and a query skips the bands that are too short to beat what it has found.
 
 Buckets are dealt into cells of bounded size. Queries travel to the cells they probe, where the candidates are
 scored exactly; the best of all tables are then merged.
@@ -14,6 +16,7 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +26,8 @@ from pyspark.sql import functions as F
 
 from mostrador.llm.arrays import stretches
 from mostrador.llm.frames import stored, tiles
-from mostrador.llm.vectors import VectorFormat, sample_rows, unit_rows, usable_vectors
+from mostrador.llm.vectors import VectorFormat, dimensions, sample_rows, unit_rows, usable_vectors
+from mostrador.operators.joins import union_all
 
 _LOG = logging.getLogger(__name__)
 _FOUND = "query_id long, vec_id long, score double"
@@ -69,6 +73,14 @@ class HashTables:
         return np.tensordot(points, self.planes, (1, 2)) + self.shifts
 
 
+class _Band(NamedTuple):
+    """The ``size`` rows whose Euclidean length is from ``shortest`` to ``longest``."""
+
+    shortest: float
+    longest: float
+    size: int
+
+
 def nearest_neighbours(
     queries: DataFrame,
     embeddings: DataFrame,
@@ -85,22 +97,58 @@ def nearest_neighbours(
     set the number of hash functions and probes for ``target_recall``, the others measure the recall reached.
     Every row is indexed, and a query whose buckets hold too few rows is compared with all of them.
 
-    Rows and queries that ``usable_vectors`` leaves out take no part. Rows that share an id count once, with
-    their best score. Other columns are ignored.
+    A query meets the rows with its own number of components; with others it has no inner product. Rows and queries
+    that are not usable take no part. Rows that share an id count once, with their best score. Other columns are
+    ignored, and without queries or rows the result is empty.
     """
-    rows, row_form = usable_vectors(embeddings)
-    asked, query_form = usable_vectors(queries, row_form.dimension)
-    rows, asked, scorer = stored(rows), stored(asked), _Scorer(query_form, row_form, count)
-    size = rows.count()
-    hashing, recall = _fit(scorer, sample_rows(asked, sample_size, seed=0), rows, size, tables, target_recall)
-    _LOG.info("%d hash functions, %d probes: audited recall %.4f", hashing.shifts.shape[1], hashing.probes, recall)
+    answers, hits = [], []
+    for dimension in dimensions(queries):
+        (asked, query_form), (rows, row_form) = (usable_vectors(table, dimension) for table in (queries, embeddings))
+        asked, rows = stored(_with_length(asked, query_form)), stored(_with_length(rows, row_form))
+        scorer, sample = _Scorer(query_form, row_form, count), sample_rows(asked, sample_size, seed=0)
+        truth, found, asking = _exact(scorer, sample, rows), None, asked
+        for band in _bands(rows):
+            inside = truth.filter((pc.field("length") >= band.shortest) & (pc.field("length") <= band.longest))
+            hashing, reached = _fit(scorer, sample, inside, band, tables, target_recall)
+            hits += reached.tolist()
+            if found is None or not (asking := _unsettled(asked, found, count, band.longest)).isEmpty():
+                members, cells = rows.where(F.col("length").between(*band[:2])), band.size // cell_rows + 1
+                met = _search(scorer, hashing, asking, members, cells, cell_rows)
+                found = stored(_ranked(met if found is None else union_all([found, met]), count))
+        if found is not None and not (short := _unsettled(asked, found, count, -math.inf)).isEmpty():
+            met = _search(scorer, _one_bucket(row_form), short, rows, 1, cell_rows)
+            found = _ranked(union_all([found, met]), count)
+        answers.append(_ranked(asked.sparkSession.createDataFrame([], _FOUND), count) if found is None else found)
+    found = answers[0] if len(answers) == 1 else _ranked(union_all(answers), count)
+    return found.withColumn("audited_recall", F.lit(sum(hits) / len(hits) if hits else None).cast("double"))
+
+
+def _with_length(vectors: DataFrame, form: VectorFormat) -> DataFrame:
+    @F.arrow_udf("double")
+    def length(packed: pa.Array) -> pa.Array:
+        matrix = form.matrix(packed)
+        return pa.array((matrix * unit_rows(matrix)).sum(axis=1))
+
+    return vectors.withColumn("length", length("vector"))
+
+
+def _bands(rows: DataFrame) -> list[_Band]:
+    """From a histogram in quarter octaves, the longest first. A band ends at a gap, or once it spans an octave."""
+    steps = rows.groupBy(F.floor(4 * F.log2("length"))).agg(F.min("length"), F.max("length"), F.count("*"))
+    bands = []
+    for _, shortest, longest, size in sorted(steps.collect(), reverse=True):
+        if bands and longest > 0.8 * bands[-1].shortest and shortest >= bands[-1].longest / 2:
+            bands[-1] = _Band(shortest, bands[-1].longest, bands[-1].size + size)
+        else:
+            bands.append(_Band(shortest, longest, size))
+    return bands
+
 
-    found = stored(_search(scorer, hashing, asked, rows, size // cell_rows + 1, cell_rows))
-    satisfied = found.where(F.col("rank") == count).select(F.col("query_id").alias("vec_id"))
-    short = asked.join(satisfied, "vec_id", "left_anti")
-    if hashing.shifts.size and not short.isEmpty():
-        found = _ranked(found.union(_search(scorer, _one_bucket(row_form), short, rows, 1, cell_rows)), count)
-    return found.withColumn("audited_recall", F.lit(recall))
+def _unsettled(queries: DataFrame, found: DataFrame, count: int, longest: float) -> DataFrame:
+    """The queries that lack a neighbour, or whose last one a row no longer than ``longest`` could still displace."""
+    lasts = found.where(F.col("rank") == count).selectExpr("query_id AS vec_id", "score")
+    within_reach = F.isnull("score") | (F.col("score") <= F.col("length") * longest * (1 + 1e-9))
+    return queries.join(lasts, "vec_id", "left").where(within_reach)
 
 
 def _search(
@@ -129,10 +177,10 @@ def _search(
     def rerank(visitors: pa.Table, entries: pa.Table) -> pa.Table:
         return scorer.in_buckets(visitors, entries)
 
+    queries, rows = queries.select("vec_id", "vector"), rows.select("vec_id", "vector")
     entries = rows.mapInArrow(index, "vec_id long, vector binary, bucket long, cell long")
     visitors = stored(queries.mapInArrow(route, "vec_id long, vector binary, buckets array<long>, cell long"))
-    paired = tiles(visitors, entries, "cell", _QUERIES_PER_TILE, cell_rows)
-    return _ranked(paired.applyInArrow(rerank, _FOUND), scorer.count)
+    return tiles(visitors, entries, "cell", _QUERIES_PER_TILE, cell_rows).applyInArrow(rerank, _FOUND)
 
 
 def _ranked(found: DataFrame, count: int) -> DataFrame:
@@ -141,40 +189,43 @@ def _ranked(found: DataFrame, count: int) -> DataFrame:
     return merged.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= count)
 
 
-def _fit(
-    scorer: _Scorer, sample: pa.Table, rows: DataFrame, size: int, tables: int, target_recall: float
-) -> tuple[HashTables, float]:
-    """The most selective tables that safely reach the target on half of the sample, and their recall on the rest."""
+def _exact(scorer: _Scorer, sample: pa.Table, rows: DataFrame) -> pa.Table:
+    """By brute force, the neighbours of each ``asker`` of the sample. Every second one is kept ``for_audit``."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from scorer.in_all(sample, batches).to_batches()
 
-    @F.arrow_udf("double")
-    def length(vectors: pa.Array) -> pa.Array:
-        matrix = scorer.row_form.matrix(vectors)
-        return pa.array((matrix * unit_rows(matrix)).sum(axis=1))
-
     exact = _ranked(rows.mapInArrow(scan, _FOUND), scorer.count).select("query_id", "vec_id")
     truth = rows.join(F.broadcast(exact), "vec_id").dropDuplicates(["query_id", "vec_id"]).toArrow()
-    if not len(truth):
-        return _one_bucket(scorer.row_form), 1.0
-    longest = rows.select(length("vector").alias("length")).agg(F.max("length")).first()[0]
-    queries, neighbours = scorer.query_form.matrix(sample["vector"]), scorer.row_form.matrix(truth["vector"])
     asker = pc.index_in(truth["query_id"], sample["vec_id"]).to_numpy()
-    distances = np.linalg.norm(_lifted(neighbours, longest) - _lifted(unit_rows(queries), 1.0)[asker], axis=1)
-    width = _WIDTH_IN_DISTANCES * max(np.quantile(distances, 0.75), 1e-6)
-    for_fitting = asker % 2 == asker.min() % 2
-    for_audit = for_fitting if for_fitting.all() else ~for_fitting
+    return truth.append_column("asker", [asker]).append_column("for_audit", [asker % 2 == 1])
+
+
+def _fit(
+    scorer: _Scorer, sample: pa.Table, truth: pa.Table, band: _Band, tables: int, target_recall: float
+) -> tuple[HashTables, np.ndarray]:
+    """The most selective tables that safely reach the target in a band, and which audited neighbours they reach."""
+    queries, neighbours = scorer.query_form.matrix(sample["vector"]), scorer.row_form.matrix(truth["vector"])
+    asker, for_audit = truth["asker"].to_numpy(), truth["for_audit"].to_numpy()
+    distances = np.linalg.norm(_lifted(neighbours, band.longest) - _lifted(unit_rows(queries), 1.0)[asker], axis=1)
+    fitted = int((~for_audit).sum())
+    width = _WIDTH_IN_DISTANCES * (max(np.quantile(distances, 0.75), 1e-6) if fitted else 1.0)
 
-    for functions in range(math.ceil(math.log2(size)), 0, -1):
-        hashing = _draw(tables, functions, scorer.row_form, width, longest)
+    for functions in range(math.ceil(math.log2(band.size)), 0, -1):
+        hashing = _draw(tables, functions, scorer.row_form, width, band.longest)
         hits = (hashing.probe_sequence(queries)[asker] == hashing.buckets(neighbours)[..., None]).any(axis=1)
         reached = np.logical_or.accumulate(hits, axis=1)
-        recalls = reached[for_fitting].mean(axis=0)
-        enough = np.flatnonzero(recalls - 2 * np.sqrt(recalls * (1 - recalls) / for_fitting.sum()) >= target_recall)
+        if not fitted:
+            # A band in which the sample has no neighbour bears little on recall, so the first tables will do.
+            return hashing, reached[for_audit, -1]
+        recalls = reached[~for_audit].mean(axis=0)
+        enough = np.flatnonzero(recalls - 2 * np.sqrt(recalls * (1 - recalls) / fitted) >= target_recall)
         if len(enough):
-            return replace(hashing, probes=int(enough[0]) + 1), float(reached[for_audit, enough[0]].mean())
-    return _one_bucket(scorer.row_form), 1.0
+            _LOG.info("%s: %d hash functions, %d probes", band, functions, enough[0] + 1)
+            return replace(hashing, probes=int(enough[0]) + 1), reached[for_audit, enough[0]]
+    if band.size > 1:
+        _LOG.warning("No hashing reaches the target in %s, so every query is compared with all its rows.", band)
+    return _one_bucket(scorer.row_form), np.ones(for_audit.sum(), bool)
 
 
 def _draw(tables: int, functions: int, form: VectorFormat, width: float, longest: float) -> HashTables:

@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from mostrador.llm.arrays import stretches
 from mostrador.llm.frames import stored, tiles
-from mostrador.llm.vectors import VectorFormat, sample_rows, usable_vectors
+from mostrador.llm.vectors import VectorFormat, dimensions, sample_rows, usable_vectors
 from mostrador.operators.components import connected_components, lowest_linked
+from mostrador.operators.dml import first_per_key
 from mostrador.operators.joins import lookup, union_all
 
 _LOG = logging.getLogger(__name__)
@@ -35,16 +36,22 @@ _LINK_PRIORITY = 4.0
 _IS_LINK = "priority > 2"
 _NO_FLOOR = -2.0
 _TILE_ROWS = 2048
+_COSINES_AT_ONCE = 1 << 20
 _CENTRE_SAMPLE = 64
 
 
+class RecallError(RuntimeError):
+    """The search has used all its passes and still misses too many of the audited links."""
+
+
 @dataclass(frozen=True)
 class Descent:
     """How hard to search. Lists grow from ``neighbours`` to ``max_neighbours`` entries.
 
     Each pass plants ``trees`` with leaves of ``leaf_size``. The audit compares ``audit_size`` vectors with all
-    others. The search ends when both their lists and their final link counts reach ``target_recall`` and a pass
-    left that share of all listed links as they were, or with a warning after ``max_passes``.
+    others, and more of them, up to ``max_audit_size``, until ``audited_vectors`` of them have a link. The search ends
+    when both their lists and their final link counts reach ``target_recall`` and a pass left that share of all
+    listed links as they were. After ``max_passes`` it ends with a warning, or fails below ``least_recall``.
     """
 
     neighbours: int = 4
@@ -52,7 +59,10 @@ class Descent:
     trees: int = 12
     leaf_size: int = 512
     audit_size: int = 1024
+    max_audit_size: int = 16_384
+    audited_vectors: int = 32
     target_recall: float = 0.99
+    least_recall: float = 0.9
     max_passes: int = 12
 
 
@@ -61,23 +71,30 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.9, descent: Des
 
     Returns for every row its ``vec_id``, its ``n_links``, the smallest id that links lead to as ``component_id``,
     whether it is ``kept`` as that smallest one, and the ``audited_recall``: the share of a sample's true links to
-    different vectors that ``n_links`` counts. No pair below the threshold is ever linked. Rows that
-    ``usable_vectors`` leaves out link with nothing, and those without an id have no component. A repeated row is
-    one vector that is reported twice. Other columns are ignored.
-    """
-    usable, form = usable_vectors(embeddings)
-    vectors = stored(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    nodes = stored(vectors.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
-    found, recall = _Search(form, threshold, descent).descend(nodes)
+    different vectors that ``n_links`` counts. That is null if the sample has no link to measure it by. No pair below
+    the threshold is ever linked.
 
-    by_id = lookup(vectors, found.select("vector", "n_links", "component_id"), "vector").drop("vector")
+    Vectors with different numbers of components have no cosine, so each number is searched on its own, and the lowest
+    recall is reported. Rows that are not usable link with nothing, and those without an id have no component. A
+    repeated row is one vector that is reported twice. Other columns are ignored, and an empty table gives no rows.
+    """
+    parts, recalls = [], []
+    for dimension in dimensions(embeddings, at_least=2):
+        usable, form = usable_vectors(embeddings, dimension)
+        vectors = stored(usable.groupBy("vec_id").agg(F.min("vector").alias("vector")))
+        nodes = stored(vectors.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
+        found, recall = _Search(form, threshold, descent).descend(nodes)
+        parts.append(lookup(vectors, found.select("vector", "n_links", "component_id"), "vector").drop("vector"))
+        recalls += [] if recall is None else [recall]
+
+    by_id = parts[0] if len(parts) == 1 else first_per_key(union_all(parts), ["vec_id"], "component_id")
     component = F.coalesce("component_id", "vec_id")
     return lookup(embeddings.select(F.col("vec_id").cast("long")), by_id, "vec_id").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),
         (component == F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(min(recalls, default=None)).cast("double").alias("audited_recall"),
     )
 
 
@@ -102,7 +119,7 @@ class _Search:
     threshold: float
     descent: Descent
 
-    def descend(self, nodes: DataFrame) -> tuple[DataFrame, float]:
+    def descend(self, nodes: DataFrame) -> tuple[DataFrame, float | None]:
         """The nodes with their ``n_links`` and ``component_id``, and the audited recall of those counts."""
         target, passes = self.descent.target_recall, self.descent.max_passes
         sample = self._audit_counts(nodes)
@@ -121,15 +138,18 @@ class _Search:
             lists = merged(self._neighbour_offers(nodes, lists))
             before, (total, listed) = total, lists.where(_IS_LINK).agg(F.count("*"), F.count_if(audited)).first()
             _LOG.info("NN-descent pass %d: %d listed links, %d of %d audited ones", number + 1, total, listed, listable)
-            settled = listed >= target * listable and before >= target * total
+            settled = number > 0 and listed >= target * listable and before >= target * total
             if settled or number == passes - 1:
                 found = self._counted(nodes, lists, union_all(forests))
                 partners = found.where(audited).agg(F.sum(F.col("n_links") + 1 - F.col("copies"))).first()[0]
-                recall = partners / sum(row.partners for row in sample) if sample else 1.0
-                if settled and recall >= target:
+                recall = partners / sum(row.partners for row in sample) if sample else None
+                if settled and (recall is None or recall >= target):
                     break
         else:
-            _LOG.warning("NN-descent did not settle in %d passes; its audited recall is %.4f.", passes, recall)
+            problem = f"NN-descent did not settle in {passes} passes; its audited recall is {recall}."
+            if recall is not None and recall < self.descent.least_recall:
+                raise RecallError(f"{problem} Allow more passes, trees or larger leaves.")
+            _LOG.warning(problem)
         return found, recall
 
     def _counted(self, nodes: DataFrame, lists: DataFrame, forests: DataFrame) -> DataFrame:
@@ -177,13 +197,22 @@ class _Search:
         return counts.groupBy("vec_id").agg(F.sum("counted").alias("counted"))
 
     def _audit_counts(self, nodes: DataFrame) -> list[Row]:
+        """The true links of a sample, which grows until it has enough, holds all nodes or reaches its bound."""
+        linked, done, size = [], 0, self.descent.audit_size
+        while True:
+            sample = sample_rows(nodes, size, seed=0)
+            linked += self._true_links(nodes, sample.slice(done))
+            if len(linked) >= self.descent.audited_vectors or len(sample) < size or size >= self.descent.max_audit_size:
+                return linked
+            done, size = size, min(4 * size, self.descent.max_audit_size)
+
+    def _true_links(self, nodes: DataFrame, sample: pa.Table) -> list[Row]:
         """By brute force, the ``links`` of each sampled node that has any, and their copies as its ``partners``."""
-        sample = sample_rows(nodes, self.descent.audit_size, seed=0)
         ids, directions = sample["vec_id"].to_numpy(), self.form.directions(sample["vector"])
 
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             links, partners = np.zeros((2, len(ids)), np.int64)
-            for rows in _slices(batches, _TILE_ROWS):
+            for rows in _slices(batches, _COSINES_AT_ONCE // (len(ids) + 1) + 1):
                 linked = directions @ self.form.directions(rows["vector"]).T >= self.threshold
                 linked &= ids[:, None] != rows["vec_id"].to_numpy()
                 links += linked.sum(axis=1)

@@ -32,17 +32,24 @@ def unit_rows(matrix: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
-def usable_vectors(embeddings: DataFrame, dimension: int | None = None) -> tuple[DataFrame, VectorFormat]:
-    """``vec_id`` and the packed ``vector`` of the rows that can be compared, in their original precision.
+def _usable(embeddings: DataFrame) -> DataFrame:
+    finite = F.forall("embedding", lambda value: F.abs(value.cast("double")) < float("inf"))
+    rows = embeddings.select(F.col("vec_id").cast("long"), "embedding").dropna()
+    return rows.where(finite & F.exists("embedding", lambda value: value != 0))
+
+
+def dimensions(embeddings: DataFrame, at_least: int = 1) -> list[int]:
+    """The numbers of components that ``at_least`` so many usable rows have; just 1 if there is none."""
+    sizes = _usable(embeddings).groupBy(F.size("embedding")).count().where(F.col("count") >= at_least)
+    return sorted(size for size, _ in sizes.collect()) or [1]
 
-    Left out are rows without an id, and vectors that are null, empty or zero, hold a null or non-finite component,
-    or do not have ``dimension`` components. That defaults to the commonest length.
+
+def usable_vectors(embeddings: DataFrame, dimension: int) -> tuple[DataFrame, VectorFormat]:
+    """``vec_id`` and the packed ``vector`` of the usable rows with ``dimension`` components, in their own precision.
+
+    Not usable are rows without an id, and vectors that are null, empty or zero, or hold a null or non-finite component.
     """
-    finite = F.forall("embedding", lambda value: F.abs(value.cast("double")) < float("inf"))
-    usable = embeddings.select(F.col("vec_id").cast("long"), "embedding").dropna()
-    usable = usable.where(finite & F.exists("embedding", lambda value: value != 0))
-    if dimension is None:
-        dimension = usable.agg(F.mode(F.size("embedding"), deterministic=True)).first()[0] or 1
+    usable = _usable(embeddings)
     dtype = "<f4" if usable.schema["embedding"].dataType.elementType == FloatType() else "<f8"
 
     @F.arrow_udf("binary")

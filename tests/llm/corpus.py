@@ -38,7 +38,7 @@ def embeddings(spark, rows, element="float"):
 
 def unusable_vectors(dimension):
     rest = [1.0] * (dimension - 1)
-    return [None, [], [0.0] * dimension, [None, *rest], [float("nan"), *rest], [float("-inf"), *rest], rest]
+    return [None, [], [0.0] * dimension, [None, *rest], [float("nan"), *rest], [float("-inf"), *rest]]
 
 
 def smallest_reachable(linked):

@@ -3,7 +3,9 @@ from itertools import product
 import numpy as np
 import pytest
 
+from mostrador.llm import jobs, multiprobe
 from mostrador.llm.multiprobe import HashTables, nearest_neighbours
+from tests.helpers import Tables
 from tests.llm.corpus import embeddings, unusable_vectors, with_columns
 
 
@@ -52,6 +54,37 @@ def test_a_query_with_empty_buckets_is_compared_with_all_rows(spark):
     assert [row.vec_id for row in found.collect()] == np.argsort(-vectors @ vectors[7])[1:4].tolist()
 
 
+def test_one_long_vector_does_not_crowd_the_others_into_the_same_buckets(spark, monkeypatch):
+    draw, search, used = np.random.default_rng(3), multiprobe._search, []
+    vectors = draw.normal(size=(100, 32))[draw.integers(100, size=4000)] + draw.normal(0, 0.15, (4000, 32))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[1] *= 20
+    monkeypatch.setattr(multiprobe, "_search", lambda *arguments: used.append(arguments[1]) or search(*arguments))
+    table = embeddings(spark, enumerate(vectors), "double")
+    assert recall_of(nearest_neighbours(table.where("vec_id % 20 = 0"), table), vectors) >= 0.93
+    probed, buckets = used[1].probe_sequence(vectors[::200]), used[1].buckets(vectors[2:])
+    assert np.mean([(buckets[..., None] == visits).any(axis=(1, 2)) for visits in probed]) < 0.03
+
+
+def recall_of(found, vectors, count=20):
+    scores, found = vectors @ vectors.T, found.toPandas()
+    np.fill_diagonal(scores, -np.inf)
+    assert sorted(found["query_id"]) == sorted([*range(0, len(vectors), 20)] * count)
+    np.testing.assert_allclose(found["score"], scores[found["query_id"], found["vec_id"]], rtol=1e-9)
+    return (found["score"] >= np.sort(scores, axis=1)[found["query_id"], -count] - 1e-9).mean()
+
+
+def test_the_report_on_a_whole_table_finds_nine_tenths_of_the_true_neighbours(spark, sample_dir):
+    rows = sorted(Tables(sample_dir)["embeddings"], key=lambda row: row["vec_id"])
+    assert recall_of(jobs.embedding_neighbours(spark, sample_dir), np.array([row["embedding"] for row in rows])) >= 0.9
+
+
+def test_queries_are_answered_within_every_number_of_components(spark):
+    table = embeddings(spark, enumerate([[1.0, 2.0], [1.0, 2.0, 0.0], [3.0, 1.0], [1.0, 0.0, 9.0], [1.0]]))
+    found = nearest_neighbours(table, table).drop("audited_recall")
+    assert sorted(found.collect()) == [(0, 1, 2, 5), (1, 1, 3, 1), (2, 1, 0, 5), (3, 1, 1, 1)]
+
+
 def test_odd_rows_take_no_part(spark):
     rows = [*enumerate(unusable_vectors(2)), (20, [1.0, 0.0]), (21, [-2.0, 1.0]), (21, [-2.0, 1.0]), (None, [1.0, 1.0])]
     table = with_columns(embeddings(spark, rows), "vector", "score", "cell")

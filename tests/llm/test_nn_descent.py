@@ -1,7 +1,9 @@
 import numpy as np
+import pytest
 
-from mostrador.llm.nn_descent import Descent, embedding_groups
-from tests.helpers import assert_same_rows, records
+from mostrador.llm import jobs
+from mostrador.llm.nn_descent import Descent, RecallError, embedding_groups
+from tests.helpers import Tables, assert_same_rows, records
 from tests.llm.corpus import embeddings, smallest_reachable, unusable_vectors, with_columns
 
 
@@ -36,9 +38,8 @@ def test_neighbours_of_neighbours_find_what_the_trees_cannot(spark):
     draw = np.random.default_rng(1)
     vectors = np.repeat(draw.normal(size=(30, 32)), 12, axis=0) + draw.normal(0, 0.1, (360, 32))
     table = embeddings(spark, enumerate(vectors), "double")
-    hasty, patient = (
-        records(embedding_groups(table, descent=Descent(trees=1, leaf_size=2, max_passes=passes))) for passes in (1, 5)
-    )
+    descents = (Descent(trees=1, leaf_size=2, max_passes=passes, least_recall=0) for passes in (1, 5))
+    hasty, patient = (records(embedding_groups(table, descent=descent)) for descent in descents)
     assert hasty[0]["audited_recall"] == sum(row["n_links"] for row in hasty) / (360 * 11) < 0.1
     assert sum(row["n_links"] for row in patient) > 0.95 * 360 * 11
 
@@ -56,14 +57,37 @@ def test_links_that_fit_in_no_list_still_join_their_groups(spark):
 
 
 def test_the_audit_counts_links_beyond_the_length_of_the_lists(spark):
-    hasty = Descent(neighbours=2, max_neighbours=2, trees=1, leaf_size=4, max_passes=1)
+    hasty = Descent(neighbours=2, max_neighbours=2, trees=1, leaf_size=4, max_passes=1, least_recall=0)
     found = records(embedding_groups(embeddings(spark, enumerate(four_bunches(20)), "double"), descent=hasty))
     assert found[0]["audited_recall"] == sum(row["n_links"] for row in found) / (80 * 79) < 0.1
 
 
+def test_rare_links_are_audited_by_a_larger_sample_or_not_vouched_for(spark):
+    draw = np.random.default_rng(3)
+    scattered = draw.normal(size=(2000, 32))
+    table = embeddings(spark, enumerate([*scattered, *(scattered[:5] + draw.normal(0, 0.35, (5, 32)))]), "double")
+    weak = dict(trees=1, leaf_size=2, audit_size=16, max_passes=1)
+    with pytest.raises(RecallError):
+        embedding_groups(table, descent=Descent(**weak))
+    assert embedding_groups(table, descent=Descent(**weak, max_audit_size=16)).first().audited_recall is None
+
+
+def test_vectors_link_within_every_number_of_components(spark):
+    vectors = [[1.0, 2.0], [1.0, 2.0, 0.0], [1.0, 2.1], [1.0, 2.0, 0.1], [0.0, 0.0, 1.0], [1.0]]
+    found = embedding_groups(embeddings(spark, enumerate(vectors))).orderBy("vec_id").select("n_links", "component_id")
+    assert found.collect() == [(1, 0), (1, 1), (1, 0), (1, 1), (0, 4), (0, 5)]
+
+
+def test_the_report_on_a_whole_table_matches_brute_force(spark, sample_dir):
+    ids, vectors = zip(*sorted((row["vec_id"], row["embedding"]) for row in Tables(sample_dir)["embeddings"]))
+    groups = plain_groups(np.array(vectors))
+    expected = [dict(row, vec_id=ids[row["vec_id"]], component_id=ids[row["component_id"]]) for row in groups]
+    assert_same_rows(records(jobs.embedding_duplicates(spark, sample_dir)), expected, ignore=["audited_recall"])
+
+
 def test_odd_rows_link_with_nothing(spark):
     same = [1.0, 2.0, 3.0]
-    rows = [*enumerate(unusable_vectors(3)), (20, same), (20, same), (21, same), (None, same)]
+    rows = [*enumerate([*unusable_vectors(3), [1.0, 1.0]]), (20, same), (20, same), (21, same), (None, same)]
     found = embedding_groups(with_columns(embeddings(spark, rows), "vector", "label", "kept")).orderBy("vec_id")
     alone = [(row, 0, row, True) for row in range(7)]
     expected = [(None, 0, None, None), *alone, (20, 1, 20, True), (20, 1, 20, True), (21, 1, 20, False)]
