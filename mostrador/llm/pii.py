@@ -17,10 +17,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mostrador.functions.logic import once
+from mostrador.functions.logic import is_true, once
 from mostrador.llm.frames import other_columns, restore_columns, stored
 from mostrador.llm.terms import TERM, document_frequencies, terms_of
-from mostrador.operators.joins import lookup
+from mostrador.operators.joins import lookup, union_all
 
 # Look-behinds and possessive repeats change no match; they keep the time linear and the stack flat on long runs.
 PATTERNS = {
@@ -43,12 +43,14 @@ def sanitise(docs: DataFrame, names: Sequence[str] = (), threshold: float = 0.9,
 
     A term co-occurs with an entity if both are in one text, however far apart. If it does so in at least
     ``min_texts`` different texts and its disclosure reaches ``threshold``, it is replaced throughout those texts:
-    generalised to its first letters and ``*`` if those are common enough to be safe, and removed otherwise.
+    generalised to its first letters and ``*`` if those are too common to disclose any entity of the text, and
+    removed otherwise.
 
     A span has a ``start`` and an exclusive ``end`` in code points, a ``kind`` (of entity, or ``term``) and its
     ``replacement``. Entities of different kinds may overlap; they are all listed, and the first one's tag stands
     for them. Texts without an entity, also null and empty ones, are unchanged and have no spans. Ids play no
-    part: every row and column is kept, but for a column named ``spans``.
+    part: every row and column is kept, but for a column named ``spans``. A very long text is searched whole, and an
+    empty table stays empty.
     """
     patterns = PATTERNS | ({"name": _any_of(names)} if names else {})
     rows = docs.select("text", other_columns())
@@ -162,20 +164,27 @@ def _disclosing_terms(
     # An entity that is in every document carries no information, and so nothing discloses it.
     bounds = anchors.where(F.col("entity_docs") < size).groupBy("key").agg(F.max("entity_docs").alias("entity_docs"))
     terms = texts.join(bounds, "key")
-    terms = terms.select("key", "entity_docs", F.explode(F.array_distinct(terms_of("text"))).alias("term"))
-    terms = terms.join(commonest, "term", "left").where(F.isnull("term_docs") | possible).select("key", "term")
-    beside = lookup(lookup(terms, frequencies, "term", "inner"), anchors, "key", "inner").where(possible)
-    beside = stored(beside.select(*anchors.columns, "term"))
+    terms = terms.select("key", "copies", "entity_docs", F.explode(F.array_distinct(terms_of("text"))).alias("term"))
+    terms = terms.join(commonest, "term", "left").where(F.isnull("term_docs") | possible)
+    terms = stored(terms.drop("term_docs"))
+
+    # Likewise, terms with the same texts and frequency count as one, such as all that only one text has. A term that
+    # has just the texts of an entity, such as a part of an address, discloses that one and need not meet the others.
+    alike = ["same_texts", "term_docs"]
+    uses = lookup(terms, terms.groupBy("term").agg(same_texts).join(frequencies, "term"), "term", "inner")
+    uses = stored(uses.where(possible))
+    twins = anchors.selectExpr("entity AS same_texts", "entity_docs").distinct()
+    classes = lookup(uses.select("key", *alike).distinct(), twins, "same_texts")
+    classes = stored(classes.select("key", *alike, is_true(possible).alias("certain")))
+    beside = stored(lookup(classes.where("NOT certain"), anchors, "key", "inner").where(possible))
+    risky = recurring(beside, ["entity", "entity_docs", *alike], "together").where(discloses("together", "term_docs"))
+    telling = union_all([classes.where("certain"), lookup(beside, risky, ["entity", *alike], "left_semi")])
 
-    pairs = recurring(beside, ["entity", "entity_docs", "term"], "together")
-    risky = lookup(pairs, frequencies, "term", "inner").where(discloses("together", "term_docs"))
     # A stem is in at least as many documents as its commonest term, so this can only overstate its disclosure.
     stems = frequencies.groupBy("stem").agg(F.max("term_docs").alias("stem_docs"))
     safe = (F.col("stem") != F.col("term")) & ~discloses("entity_docs", "stem_docs")
-    replacement = F.when(safe, F.concat("stem", F.lit("*"))).otherwise(REMOVED).alias("replacement")
-    rules = lookup(risky, stems, "stem").select("entity", "term", replacement, safe.alias("safe"))
-    strictest = F.min_by("replacement", "safe").alias("replacement")
-    chosen = lookup(beside, rules, ["entity", "term"], "inner").groupBy("key", "term").agg(strictest)
+    chosen = lookup(uses.join(telling.select("key", *alike).distinct(), ["key", *alike]), stems, "stem")
+    chosen = chosen.withColumn("replacement", F.when(safe, F.concat("stem", F.lit("*"))).otherwise(REMOVED))
     by_text = F.map_from_entries(F.collect_list(F.struct("term", "replacement"))).alias("replacements")
     occurrences = _located(_occurrences(texts.join(chosen.groupBy("key").agg(by_text), "key")))
     return occurrences.select("key", "start", "end", "kind", "replacement", "byte_start", "byte_end")

@@ -105,6 +105,22 @@ def test_address_lists_and_entities_within_terms_keep_their_tags(spark):
     assert [row["text"] for row in sanitised(spark, texts)] == expected
 
 
+def test_twice_as_long_overlapping_address_lists_take_about_twice_the_rows(spark, monkeypatch):
+    tables, store = [], pii.stored
+    monkeypatch.setattr(pii, "stored", lambda rows: tables.append(store(rows)) or tables[-1])
+
+    def rows_stored(members):
+        draw = random.Random(members)
+        entries = [f"Name{row} <p{row}@example.com> ticket" for row in range(members)]
+        lists = [[f"{entry}{draw.getrandbits(36)}" for entry in entries if draw.random() < 0.5] for _ in range(16)]
+        tables.clear()
+        found = sanitised(spark, [*map(" ".join, lists), *["example com"] * 200])
+        assert set(" ".join(row["text"] for row in found[:16]).split()) == {"[REDACTED]", "<[EMAIL]>"}
+        return sum(table.count() for table in tables)
+
+    assert rows_stored(1000) < 2.1 * rows_stored(500) < 100_000
+
+
 def test_overlaps_and_very_long_texts(spark):
     texts = ["é +4222222222222 🙂 10.0.0.1@example.com!", "a" * 500_000 + " x@y.z", "1" * 500_000]
     texts += ["é a@b.c" * 20_000, "x@y" + ".z" * 100_000]
