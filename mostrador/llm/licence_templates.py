@@ -1,8 +1,25 @@
 """The published standard wordings by which files declare common licences, under their SPDX identifiers.
 
-Each licence has its one-line notices and, where it is commonly pasted into files, its longer standard text.
+Each licence has its one-line notices and, where it is commonly pasted into files, its longer standard text. The
+complete texts that licence files hold are in the folder ``licence_texts``, as their stewards publish them.
 """
 
+from pathlib import Path
+from typing import NamedTuple
+
+
+class Template(NamedTuple):
+    """A ``wording`` of a ``licence``. Only a text with all the terms of ``identified_by`` can match it.
+
+    A ``complete`` licence text has too many everyday words to tell which lines of a file are its header.
+    """
+
+    licence: str
+    wording: str
+    identified_by: str = ""
+    complete: bool = False
+
+
 _BSD_CONDITIONS = """
 Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
 following conditions are met:
@@ -58,34 +75,57 @@ distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
 
-def _notices(identifier: str, name: str, *texts: str) -> list[tuple[str, str]]:
+def _notices(identifier: str, name: str, identified_by: str, *texts: str) -> list[Template]:
     openings = ("Licensed under", "Released under", "This work is licensed under")
-    wordings = [f"SPDX-License-Identifier: {identifier}", *(f"{opening} {name}." for opening in openings), *texts]
-    return [(identifier, wording) for wording in wordings]
+    wordings = [*(f"{opening} {name}." for opening in openings), *texts]
+    tag = Template(identifier, f"SPDX-License-Identifier: {identifier}", identifier)
+    return [tag, *(Template(identifier, wording, identified_by) for wording in wordings)]
 
 
-def _gnu(identifier: str, name: str, version: str) -> list[tuple[str, str]]:
-    return _notices(identifier, f"the GNU {name}, version {version}", _GNU.format(name=name, version=version))
+def _gnu(identifier: str, name: str, version: str) -> list[Template]:
+    title = f"the GNU {name}, version {version}"
+    return _notices(identifier, title, f"GNU {name} {version}", _GNU.format(name=name, version=version))
 
 
-def _creative_commons(code: str, terms: str) -> list[tuple[str, str]]:
+def _creative_commons(code: str, terms: str) -> list[Template]:
+    identifier, name = f"CC-{code}-4.0", f"CC {code} 4.0"
     notice = f"This work is licensed under a Creative Commons {terms} 4.0 International License."
-    return _notices(f"CC-{code}-4.0", f"CC {code} 4.0", notice)
+    return [*_notices(identifier, name, name), Template(identifier, notice, f"{terms} 4.0")]
+
+
+def _complete(identifier: str, title: str) -> Template:
+    text = (Path(__file__).parent / "licence_texts" / f"{identifier}.txt").read_text(encoding="utf-8")
+    return Template(identifier, text, title, complete=True)
 
 
 TEMPLATES = (
-    *_notices("MIT", "the MIT License", _MIT),
-    *_notices("Apache-2.0", "the Apache License, Version 2.0", _APACHE),
-    *_notices("BSD-2-Clause", "the BSD 2-Clause License", _BSD_CONDITIONS + _BSD_DISCLAIMER),
-    *_notices("BSD-3-Clause", "the BSD 3-Clause License", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER),
-    *_notices("MPL-2.0", "the Mozilla Public License 2.0", _MOZILLA),
+    *_notices("MIT", "the MIT License", "MIT"),
+    Template("MIT", _MIT, "merge publish sublicense substantial portions"),
+    *_notices("Apache-2.0", "the Apache License, Version 2.0", "Apache 2", _APACHE),
+    *_notices("BSD-2-Clause", "the BSD 2-Clause License", "BSD 2"),
+    Template("BSD-2-Clause", _BSD_CONDITIONS + _BSD_DISCLAIMER, "redistributions binary"),
+    *_notices("BSD-3-Clause", "the BSD 3-Clause License", "BSD 3"),
+    Template("BSD-3-Clause", _BSD_CONDITIONS + _BSD_ENDORSEMENT + _BSD_DISCLAIMER, "redistributions binary endorse"),
+    *_notices("MPL-2.0", "the Mozilla Public License 2.0", "Mozilla 2", _MOZILLA),
     *_gnu("GPL-2.0", "General Public License", "2"),
     *_gnu("GPL-3.0", "General Public License", "3"),
+    *_gnu("LGPL-2.0", "Library General Public License", "2"),
+    *_gnu("LGPL-2.1", "Lesser General Public License", "2.1"),
     *_gnu("LGPL-3.0", "Lesser General Public License", "3"),
     *_gnu("AGPL-3.0", "Affero General Public License", "3"),
     *_creative_commons("BY", "Attribution"),
     *_creative_commons("BY-SA", "Attribution-ShareAlike"),
     *_creative_commons("BY-NC", "Attribution-NonCommercial"),
-    ("LicenseRef-Proprietary", "All rights reserved."),
-    ("LicenseRef-Proprietary", "Copyright (c). All rights reserved."),
+    Template("LicenseRef-Proprietary", "All rights reserved."),
+    Template("LicenseRef-Proprietary", "Copyright (c). All rights reserved."),
+    _complete("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    _complete("CC0-1.0", "CC0 1.0 Universal"),
+    _complete("GPL-1.0", "GNU General Public License Version 1, February 1989"),
+    _complete("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    _complete("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    _complete("LGPL-2.0", "GNU Library General Public License Version 2, June 1991"),
+    _complete("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    _complete("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    _complete("MPL-1.1", "Mozilla Public License Version 1.1 Netscape"),
+    _complete("MPL-2.0", "Mozilla Public License Version 2.0"),
 )

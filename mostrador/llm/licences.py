@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.llm.frames import stored
-from mostrador.llm.licence_templates import TEMPLATES
+from mostrador.llm.licence_templates import TEMPLATES, Template
 from mostrador.llm.terms import TERM, document_frequencies, terms_of
 from mostrador.operators.joins import lookup
 
@@ -18,17 +18,19 @@ _LICENCE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying|copyright)([-_][^/.]*|\.less
 _STOP_WORDS = frozenset("a an and are as at be by for from if in is it not of on or that the this to with".split())
 # So many telling words of a long wording, with no foreign word between them, do not come together by chance.
 _QUOTED_WORDS = 12
+_TAG_NAME, _IDENTIFIER = "SPDX-License-Identifier:", r"\(*+\w(?:[\w.-]*\w)?\+?\)*+"
+_TAG = rf"{_TAG_NAME}[ \t]*+({_IDENTIFIER}(?: ++(?:AND|OR|WITH) ++{_IDENTIFIER})*+)"
 
 
-def scan_licences(
-    files: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.6
-) -> DataFrame:
+def scan_licences(files: DataFrame, templates: Sequence[tuple] = TEMPLATES, threshold: float = 0.6) -> DataFrame:
     """For every row of ``files`` (``doc_id``, ``path``, ``text``), its ``licence`` and how it was found.
 
     A file's header is all its lines, wherever they stand, that consist mostly of the templates' words. Headers,
     and the whole texts of licence files such as LICENSE or COPYING, are compared with the (licence, wording)
     ``templates`` by the cosine of their TF-IDF vectors, with document frequencies over all files. The best
-    ``similarity`` of at least ``threshold`` counts; ties go to the licence that sorts first.
+    ``similarity`` of at least ``threshold`` counts; ties go to the licence that sorts first. A text that lacks one
+    of the terms that a ``Template`` is identified by does not match it, however many other words they share. For the
+    same reason a file's first SPDX tag overrules a match of another name, and stands for itself if it is unlisted.
 
     A notice may also share its line with any amount of other text. So where the header of an ordinary file matches
     nothing, the longest of its passages that does counts: a sentence that consists mostly of the templates' words,
@@ -39,25 +41,31 @@ def scan_licences(
     licence file passes on ``NOASSERTION`` rather than letting a licence from further up through.
 
     A file without any licence has nulls. A null or empty text has no header, and a null path no directories.
-    Ids play no part, repeated rows stay repeated, and other columns are ignored.
+    Ids play no part, repeated rows stay repeated, other columns are ignored, and an empty table gives no rows.
     """
+    templates = [Template(*template) for template in templates]
+    notices = [template for template in templates if not template.complete]
     files = files.select("doc_id", "path", "text", F.col("path").rlike(_LICENCE_FILE).alias("declares"))
-    parts = {"header": _header(templates), "whole": F.when(F.col("declares"), F.col("text"))}
+    parts = {"header": _header(notices), "whole": F.when(F.col("declares"), F.col("text"))}
     ordinary = ~F.col("declares").eqNullSafe(True)
-    worded = stored(files.withColumns(parts | {"passages": F.when(ordinary, _passages(templates))}).drop("text"))
+    extracts = parts | {"passages": F.when(ordinary, _passages(notices)), "tag": _tag()}
+    worded = stored(files.withColumns(extracts).drop("text"))
     listed = worded.select("passages").where("passages != ''").distinct().withColumn("key", _key("passages"))
     passages = stored(listed.select("key", F.explode(F.split("passages", "\n")).alias("text")))
     wordings = worded.select(F.explode(F.array(*parts)).alias("text")).union(passages.select("text"))
     wordings = wordings.where("text != ''").distinct()
     matches = stored(_best_matches(wordings.withColumn("key", _key("text")), files, templates, threshold))
 
-    matched = worded.select("doc_id", "path", "declares", *(_key(part).alias(part) for part in (*parts, "passages")))
+    matched = worded.withColumns({part: _key(part) for part in (*parts, "passages")})
     plain = matched.where(F.coalesce(*parts, "passages").isNull())
     matched = matched.where(F.coalesce(*parts, "passages").isNotNull())
     for part, table in {**dict.fromkeys(parts, matches), "passages": _longest_matches(passages, matches)}.items():
         matched = lookup(matched, table.toDF(part, f"{part}_match"), part)
     own = matched.withColumn("own", F.coalesce(F.least("header_match", "whole_match"), "passages_match"))
     own = own.unionByName(plain, allowMissingColumns=True)
+    overruled = F.isnotnull("tag") & ~F.col("tag").eqNullSafe(F.col("own.licence"))
+    tagged = F.struct(F.lit(-1.0).alias("negated"), F.col("tag").alias("licence"))
+    own = own.withColumn("own", F.when(overruled, tagged).otherwise(F.col("own")))
     return _inherit(stored(own.select("doc_id", "path", "declares", "own", _directory("path").alias("directory"))))
 
 
@@ -65,8 +73,14 @@ def _key(text: str) -> Column:
     return F.unhex(F.sha2(F.nullif(text, F.lit("")), 256))
 
 
-def _words(templates: Sequence[tuple[str, str]]) -> set[str]:
-    return {term for _, wording in templates for term in re.findall(r"[^\W_]+", wording.lower())}
+def _tag() -> Column:
+    """The first SPDX expression, as one name. Like the templates, it does not say whether later versions apply."""
+    written = F.when(F.col("text").contains(_TAG_NAME), F.regexp_extract("text", _TAG, 1))
+    return F.nullif(F.regexp_replace(written, r"-only\b|-or-later\b|\+", ""), F.lit(""))
+
+
+def _words(templates: Sequence[Template]) -> set[str]:
+    return {term for template in templates for term in re.findall(r"[^\W_]+", template.wording.lower())}
 
 
 def _telling(words: set[str]) -> list[str]:
@@ -77,7 +91,7 @@ def _is_among(words: Iterable[str]) -> str:
     return f"term IN ({', '.join(map(repr, sorted(words))) or 'NULL'})"
 
 
-def _worded_parts(templates: Sequence[tuple[str, str]], separator: str) -> Column:
+def _worded_parts(templates: Sequence[Template], separator: str) -> Column:
     """The different parts of which at least half the terms, and two telling ones, occur in the templates."""
     known = _words(templates)
 
@@ -90,11 +104,11 @@ def _worded_parts(templates: Sequence[tuple[str, str]], separator: str) -> Colum
     return F.array_distinct(parts)
 
 
-def _header(templates: Sequence[tuple[str, str]]) -> Column:
+def _header(templates: Sequence[Template]) -> Column:
     return F.array_join(_worded_parts(templates, r"\n"), "\n")
 
 
-def _passages(templates: Sequence[tuple[str, str]]) -> Column:
+def _passages(templates: Sequence[Template]) -> Column:
     """The sentences and the runs of template words that may be notices, one to a line.
 
     A run ends at the first foreign word, which may be the name of an unknown licence. So it needs all the telling
@@ -120,9 +134,7 @@ def _longest_matches(passages: DataFrame, matches: DataFrame) -> DataFrame:
     return matched.groupBy("key").agg(F.min_by("match", F.struct(-F.col("terms"), "match")).alias("match"))
 
 
-def _best_matches(
-    wordings: DataFrame, corpus: DataFrame, templates: Sequence[tuple[str, str]], threshold: float
-) -> DataFrame:
+def _best_matches(wordings: DataFrame, corpus: DataFrame, templates: Sequence[Template], threshold: float) -> DataFrame:
     """The ``match`` of each ``key`` that has one, as a struct whose smallest value is the best."""
     frequencies = stored(document_frequencies(corpus))
     rarity = F.log((corpus.count() + 1) / (F.coalesce("term_docs", F.lit(0)) + 1)) + 1
@@ -133,15 +145,19 @@ def _best_matches(
         return lookup(counts, frequencies, "term").select(*keys, "term", weight.alias("weight"))
 
     norm = F.sqrt(F.sum(F.col("weight") ** 2))
-    listed = F.array(*(F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in templates))
-    numbered = corpus.sparkSession.range(1, numPartitions=1).select(F.posexplode(listed).alias("template", "entry"))
-    known = stored(vectors(numbered.select("template", "entry.*"), "template", "licence"))
+    listed = F.array(*(F.struct(F.lit(number), *map(F.lit, entry[:3])) for number, entry in enumerate(templates)))
+    numbered = corpus.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
+    numbered = numbered.toDF("template", "licence", "text", "names")
+    numbered = numbered.withColumn("names", F.array_distinct(terms_of("names")))
+    known = stored(vectors(numbered, "template", "licence", "names"))
     known = known.join(F.broadcast(known.groupBy("template").agg(norm.alias("norm"))), "template")
-    known = known.select("template", "licence", "term", (F.col("weight") / F.col("norm")).alias("unit_weight"))
+    roles = "weight / norm AS unit_weight", "array_contains(names, term) AS identifies", "size(names) AS needed"
+    known = known.selectExpr("template", "licence", "term", *roles)
 
     found = stored(vectors(wordings, "key"))
-    shared = found.join(F.broadcast(known), "term").groupBy("key", "template", "licence")
-    products = shared.agg(F.sum(F.col("weight") * F.col("unit_weight")).alias("product"))
+    shared = found.join(F.broadcast(known), "term").groupBy("key", "template", "licence", "needed")
+    products = shared.agg(F.expr("sum(weight * unit_weight) AS product"), F.count_if("identifies").alias("named"))
+    products = products.where("named = needed")
     similarity = F.round(F.col("product") / F.col("norm"), 9)
     scored = products.join(found.groupBy("key").agg(norm.alias("norm")), "key").where(similarity >= threshold)
     return scored.groupBy("key").agg(F.min(F.struct((-similarity).alias("negated"), "licence")).alias("match"))

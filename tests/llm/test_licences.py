@@ -1,7 +1,9 @@
 import math
+import random
 import re
 import textwrap
 from collections import Counter
+from pathlib import PurePosixPath
 
 import pytest
 
@@ -11,6 +13,8 @@ from tests.helpers import final_plan
 from tests.llm.corpus import ODD_TEXTS, prose, with_columns
 
 MIT, APACHE = "Released under the MIT License.", "Licensed under the Apache License, Version 2.0."
+NOTICES = [template[:2] for template in TEMPLATES if not template.complete]
+COMPLETE = dict(template[:2] for template in TEMPLATES if template.complete)
 
 
 def files(spark, rows):
@@ -42,14 +46,14 @@ def test_every_wording_is_recognised_in_a_rewrapped_comment(spark):
     def source(wording):
         return f"{prose(1, 50)}\n{textwrap.indent(textwrap.fill(wording, 110), ' * ')}\n{prose(2, 50)}"
 
-    rows = [(licence, source(wording)) for licence, wording in TEMPLATES]
+    rows = [(licence, source(wording)) for licence, wording in NOTICES]
     assert [row for row in scan_licences(files(spark, rows)).collect() if row.licence != row.path] == []
 
 
 def test_notices_are_found_within_long_lines(spark):
-    bsd = max((wording for licence, wording in TEMPLATES if licence == "BSD-3-Clause"), key=len)
+    bsd = max((wording for licence, wording in NOTICES if licence == "BSD-3-Clause"), key=len)
     notices = [
-        *TEMPLATES,
+        *NOTICES,
         ("MIT", f"var a=1;/*{MIT}*/var b=a;"),
         ("MIT", "end. Distributed under the MIT License."),
         ("BSD-3-Clause", f"end. All rights reserved. {bsd}"),
@@ -75,6 +79,52 @@ def test_similarity_is_the_tf_idf_cosine(spark):
     assert result.where("path = 'a'").first().similarity == pytest.approx(expected)
 
 
+def test_complete_licence_files_are_recognised_and_inherited(spark):
+    texts = {f"{licence}/as-published": text for licence, text in COMPLETE.items()}
+    for licence in ("Apache-2.0", "GPL-2.0", "GPL-3.0"):
+        terms = COMPLETE[licence].partition("END OF TERMS")[0]
+        texts[f"{licence}/shortened"] = f"Copyright 2020 Some Author\n{textwrap.fill(terms, 200)}"
+    # A made-up licence that borrows nearly all its words from another.
+    borrowed = re.sub("GNU General", "Server Side", COMPLETE["GPL-3.0"], flags=re.IGNORECASE)
+    texts["NOASSERTION/borrowed"] = borrowed.replace("29 June 2007", "October 2018")
+    rows = [row for folder, text in texts.items() for row in ((f"{folder}/LICENSE", text), (f"{folder}/a/b.py", ""))]
+    found = scan_licences(files(spark, [*rows, *((None, prose(row, 50)) for row in range(50))])).dropna(subset="path")
+    assert {row.path: row.licence for row in found.collect()} == {path: path.split("/")[0] for path, _ in rows}
+
+
+def test_an_unlisted_licence_never_gets_the_name_of_a_listed_one(spark):
+    tags = ["SSPL-1.0", "EUPL-1.2", "EPL-2.0", "LGPL-2.1", "MIT-0", "(MIT OR GPL-2.0)", "Apache-2.0 WITH Exception"]
+    expected = {f"<!-- SPDX-License-Identifier: {tag}-->": tag for tag in tags}
+    expected["// SPDX-License-Identifier: GPL-3.0-or-later"] = "GPL-3.0"
+    names = ["the Eclipse Public License 2.0", "the Server Side Public License", "the Apache License, Version 1.1"]
+    expected |= {f"This work is licensed under {name}.": None for name in names}
+    found = scan_licences(files(spark, [(text, f"{text}\n{prose(1, 40)}") for text in expected]))
+    assert {row.path: row.licence for row in found.collect()} == expected
+
+
+def test_a_whole_tree_matches_plain_cosines_and_a_walk_up_each_path(spark):
+    draw, words = random.Random(0), [f"w{number}" for number in range(12)]
+    templates = [(f"L{number}", " ".join(draw.choices(words, k=9))) for number in range(6)] + [("All", " ".join(words))]
+    names = draw.choices(["LICENSE", "x", "y", "z"], k=200)
+    paths = {"/".join([*draw.choices("abc", k=draw.randrange(5)), name]) for name in names}
+    tree = {path: " ".join(draw.sample(words, 2) + draw.choices(words, k=draw.randrange(6))) for path in sorted(paths)}
+    in_texts = Counter(term for text in tree.values() for term in set(text.split()))
+
+    def unit(text):
+        rarity = {term: 1 + math.log((len(tree) + 1) / (in_texts[term] + 1)) for term in text.split()}
+        weights = {term: (1 + math.log(count)) * rarity[term] for term, count in Counter(text.split()).items()}
+        return Counter({term: weight / math.hypot(*weights.values()) for term, weight in weights.items()})
+
+    def best(path):
+        cosines = {name: sum(unit(tree[path])[term] * unit(text)[term] for term in words) for name, text in templates}
+        return min(((-round(cosine, 9), name, path) for name, cosine in cosines.items() if cosine >= 0.7), default=None)
+
+    for row in scan_licences(files(spark, tree.items()), templates, threshold=0.7).collect():
+        above = [path for folder in PurePosixPath(row.path).parents if (path := str(folder / "LICENSE")) in tree]
+        expected = best(row.path) or (above and (best(above[0]) or (0, "NOASSERTION", above[0]))) or (0, None, None)
+        assert (-(row.similarity or 0), row.licence, row.licence_path) == pytest.approx(expected)
+
+
 def test_odd_rows_and_no_rows(spark):
     rows = [("LICENSE", MIT), ("LICENSE", MIT), *(("same.txt", text) for text in ODD_TEXTS)]
     result = scan_licences(with_columns(files(spark, rows), "licence", "directory", "key"))
