@@ -3,12 +3,18 @@
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUT_DIR
 
 ``DATA_DIR`` holds ``documents.parquet`` and the toxicity ``labels.parquet``. Each stage is written as a Parquet
-table that the next one reads, so a lost executor costs part of one stage and every step can be inspected.
+table that the next one reads, so a lost executor costs part of one stage and every step can be inspected. A run that
+was stopped goes on after its last complete stage when it is started again with the same folders.
+
+Every stage works on whole texts, however long, and turns an empty table into an empty one. Further columns pass
+through unchanged whatever their names, up to the last stage, which ignores them.
 """
 
 from __future__ import annotations
 
 import argparse
+from hashlib import sha256
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,10 +28,14 @@ from mostrador.llm.simhash import drop_near_duplicates
 from mostrador.llm.substrings import remove_repeated_passages
 from mostrador.llm.toxicity.scoring import drop_toxic
 from mostrador.session import build_session, output_folder
+from mostrador.sources.files import Folder
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model trained on the folder's labels rejects. Without labels all stay."""
+    """Drop the documents that a model trained on the folder's labels rejects. Without labels all stay.
+
+    A null text is scored as an empty one, and repeated rows stay or go together.
+    """
     return drop_toxic(docs, toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
@@ -59,12 +69,22 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each under ``out_dir``, and return the packed pieces."""
-    folder = output_folder(spark, out_dir)
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents, writing each under ``out_dir``, and return the packed pieces.
+
+    A finished stage leaves a mark in ``_stages`` that names its table, and is skipped as long as its input is the
+    same. Nothing is overwritten: if ``NAME.parquet`` is left from another attempt, ``NAME-2.parquet`` is written.
+    """
+    folder = Folder(spark, output_folder(spark, out_dir))
+    marks, docs = Folder(spark, f"{folder.uri}/_stages"), read_table(spark, sf_dir, "documents")
+    lineage = " ".join(Folder(spark, f"{sf_dir}/{table}.parquet").stamp() for table in ("documents", "labels"))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = read_table(spark, folder, name)
+        mark = f"{name}-{sha256(lineage.encode()).hexdigest()[:32]}"
+        if mark not in marks:
+            attempts = (f"{name}-{number}" if number > 1 else name for number in count(1))
+            table = next(table for table in attempts if f"{table}.parquet" not in folder)
+            stage(spark, docs, sf_dir).write.parquet(f"{folder.uri}/{table}.parquet")
+            marks.create_text(mark, table)
+        docs, lineage = read_table(spark, folder.uri, marks.read_text(mark)), mark
     return docs
 
 
