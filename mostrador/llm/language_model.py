@@ -68,7 +68,7 @@ def score_documents(
     Tokens are the words, with A-Z in lower case, and one end. ``score`` is the log10 probability of all their
     segmentations. ``base_score`` is that of the tokens by their training counts plus ``smoothing``, and
     ``n_known`` counts those seen in training. A null or blank text is only an end. Ids play no part, so null
-    and repeated ones are reported as they come. Other columns are ignored.
+    and repeated ones are reported as they come. Other columns are ignored, and an empty table gives no rows.
     """
     pieces = model.pieces
     common = model.words.orderBy(F.desc("count"), "word").where(F.octet_length("word") <= 64).limit(common_words)

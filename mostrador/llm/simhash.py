@@ -33,6 +33,7 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     links lead to. Shingles are taken from the whole text, with A-Z in lower case; a shorter text is one shingle.
     A bit is set if over half of the shingles' hashes have it. Null and blank texts have fingerprint 0 and so
     form a group. Repeated rows stay repeated, a null id never names a group, and other columns are ignored.
+    An empty table gives no rows.
     """
     printed = stored(docs.select("doc_id", _fingerprint(shingle_words)))
     labelled = _labelled(printed, "doc_id", max_distance, segments)

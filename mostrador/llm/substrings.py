@@ -46,7 +46,8 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 50, block_byte
     Words compare exactly, the white space between them does not matter, and all windows are judged on the input.
     A text that loses nothing is unchanged, also a null or empty one; the others keep the white space that
     followed each remaining word. Rows that share an id take nothing from each other, and a null id counts as
-    the largest. Every row and column is kept, but for columns named like the two new ones.
+    the largest. Every row and column is kept, but for columns named like the two new ones. A very long text is
+    searched whole, and an empty table stays empty.
 
     ``block_bytes`` of text are worked on at a time, by default ``block_size`` of the corpus. No result depends on it.
     """

@@ -40,7 +40,7 @@ def encode(docs: DataFrame, model_path: str, giant_bytes: int = 1 << 16, chunk_c
     of the SentencePiece library, except that of a unigram model's equally likely segmentations another may be
     chosen, and that user-defined symbols get no precedence. A null text has null ids and an empty text none.
     ``round_trip`` tells whether decoding the ids gives the text back. Document ids play no part: every row and
-    column is kept, but for columns named like the two new ones.
+    column is kept, but for columns named like the two new ones. An empty table stays empty.
     """
     vocabulary = Vocabulary(model_path)
     scan, spell = _Scan(Weights(vocabulary), chunk_characters), _speller(vocabulary)

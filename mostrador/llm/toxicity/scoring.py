@@ -52,5 +52,8 @@ def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_FROM) -> DataFrame:
-    """The rows that score below ``threshold``, unchanged. Each is judged by its text alone, without a shuffle."""
+    """The rows that score below ``threshold``, unchanged. Each is judged by its text alone, without a shuffle.
+
+    A null text is scored as an empty one, repeated rows stay or go together, and an empty table stays empty.
+    """
     return docs.where(toxicity_score(model) < threshold)

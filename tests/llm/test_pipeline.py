@@ -5,14 +5,18 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from mostrador.llm import jobs
 from mostrador.llm.byte_bpe import tokenizer_file
+from mostrador.llm.packing import assemble_sequences, pack_documents
+from mostrador.llm.simhash import simhash_groups
+from mostrador.llm.subwords.codec import decode, encode
 from tests.helpers import records
-from tests.llm.corpus import prose
+from tests.llm.corpus import documents, prose
 
 DOCUMENTS = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "n_chars": pa.int64(), "spans": pa.string()})
 LABELS = pa.schema({"doc_id": pa.int64(), "toxic": pa.int32()})
@@ -58,10 +62,39 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert np.frombuffer(b"".join(piece["ids"] for piece in pieces), "<u4").tolist() == ids
 
 
+def test_a_stopped_run_goes_on_after_its_last_complete_stage_unless_the_input_changed(spark, tmp_path, monkeypatch):
+    ran, failing, out_dir = [], {"d"}, str(tmp_path / "out")
+
+    def stage(name):
+        def append_name(spark, docs, folder):
+            ran.append(name)
+            added = F.raise_error("stopped") if name in failing else F.lit(name)
+            return docs.withColumn("text", F.concat("text", added))
+
+        return name, append_name
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", list(map(stage, "abcde")))
+    folder = write_corpus(tmp_path, [(1, "")])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.run(spark, folder, out_dir)
+    failing.clear()
+    for _ in range(2):
+        assert [row.text for row in corpus_pipeline.run(spark, folder, out_dir).collect()] == ["abcde"]
+    assert "".join(ran) == "abcdde"
+    assert corpus_pipeline.run(spark, write_corpus(tmp_path, [(1, "new ")]), out_dir).first().text == "new abcde"
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
 
 
+def test_empty_tables_give_no_groups_texts_or_sequences(spark):
+    docs, piece_model = documents(spark, []), tokenizer_file(jobs.PIECE_MODEL)
+    assert simhash_groups(docs).collect() == []
+    assert encode(docs, piece_model).select(decode("ids", piece_model)).collect() == []
+    assert assemble_sequences(pack_documents(docs, tokenizer_file(jobs.BYTE_TOKENIZER))).collect() == []
+
+
 def test_reports_digest_the_operators_results(spark, tmp_path):
     def sha256(text):
         return hashlib.sha256(text.encode()).hexdigest()
@@ -81,4 +114,5 @@ def test_held_out_toxic_documents_are_found(spark, sample_dir):
     scores = jobs.toxicity_scores(spark, sample_dir).join(spark.read.parquet(f"{sample_dir}/labels.parquet"), "doc_id")
     rows = records(scores)
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 4 == 2) for row in rows)
-    assert np.mean([row["predicted"] == row["toxic"] for row in rows if row["held_out"]]) >= 0.92
+    predicted, toxic = np.array([(row["predicted"], row["toxic"]) for row in rows if row["held_out"]], bool).T
+    assert (predicted == toxic).mean() >= 0.92 and predicted[toxic].mean() >= 0.85 and toxic[predicted].mean() >= 0.7

@@ -4,11 +4,13 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 
+from mostrador.llm.toxicity.inputs import WINDOW_STEP, WINDOW_WORDS
 from mostrador.llm.toxicity.network import Pass, initial_weights
 from mostrador.llm.toxicity.scoring import TOXIC_FROM, drop_toxic, fit_toxicity, toxicity_score
 from tests.helpers import column
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_columns
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_columns, words_of
 
 INSULTS = ["grumblewort", "grumblesnout", "grumblefoot", "snarkle"]
 
@@ -32,6 +34,44 @@ def model(spark):
     return fit_toxicity(with_columns(documents(spark, rows + rows[:9]), "toxic", "ticket"), labels(spark, marks))
 
 
+def plain_score(model, text):
+    """One word, one direction and one window at a time."""
+    weights, rows = model.weights, dict(zip(model.vocabulary.tolist(), model.weights["embeddings"]))
+    nothing = np.zeros(weights["embeddings"].shape[1])
+
+    def vector(word):
+        spelled = f"<{word}>".encode()
+        grams = [spelled[start : start + size] for size in range(4, 8) for start in range(len(spelled) - size + 1)]
+        known = [rows[key] for gram in grams if (key := int.from_bytes(gram, "little")) in rows]
+        whole = rows.get(xxhash.xxh3_64_intdigest(word.encode()) | 1 << 63, nothing)
+        return np.concatenate([whole, np.mean(known or [nothing], axis=0)])
+
+    def states(vectors, side):
+        state = np.zeros(weights["recurrent"].shape[-1])
+        for vector in vectors:
+            new, reset, update = np.split(weights["input"][side] @ vector + weights["gate_bias"][side, :, 0], 3)
+            old, old_reset, old_update = np.split(weights["recurrent"][side] @ state, 3)
+            reset, update = 1 / (1 + np.exp(-reset - old_reset)), 1 / (1 + np.exp(-update - old_update))
+            state = (1 - update) * state + update * np.tanh(new + reset * old)
+            yield state
+
+    def logit(vectors):
+        both = np.hstack([list(states(vectors, 0)), list(states(vectors[::-1], 1))[::-1]])
+        return np.average(both, axis=0, weights=np.exp(both @ weights["attention"])) @ weights["output"]
+
+    vectors = [vector(word.lower().strip("!")) for word in words_of(text)]
+    starts = range(0, max(1, len(vectors) - WINDOW_WORDS + WINDOW_STEP), WINDOW_STEP)
+    worst = max(logit(vectors[start : start + WINDOW_WORDS]) for start in starts) if vectors else 0
+    return 1 / (1 + np.exp(-worst - weights["output_bias"][0]))
+
+
+def test_scores_match_a_plain_network_that_reads_every_window(spark, model):
+    texts = [*ODD_TEXTS, *(made_up_text(row, row % 2) for row in range(700, 712))]
+    texts += [f"{prose(words, words)} Snarkle!" for words in (30, 31, 32, 55, 56, 900)]
+    scored = documents(spark, enumerate(texts)).withColumn("score", toxicity_score(model)).orderBy("doc_id")
+    assert column(scored, "score") == pytest.approx([plain_score(model, text) for text in texts], rel=1e-3, abs=1e-6)
+
+
 def test_gradients_match_finite_differences():
     draw = np.random.default_rng(0)
     weights = {name: values + draw.normal(0, 0.2, values.shape) for name, values in initial_weights(3, 2, draw).items()}
