@@ -13,13 +13,14 @@ from operator import itemgetter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mostrador.functions.logic import is_true
+from mostrador.functions.logic import is_true, or_zero
 from mostrador.operators.joins import broadcast_if_small, lookup
 from mostrador.operators.sequences import SLICE, earlier_rows, split_crowded, walk
-from mostrador.session import checkpoint, scratch_folder
+from mostrador.session import checkpoint, rows_per_task, scratch_folder
 
 _UNBOUNDED = 2**62
 _FEWEST_GUESSES, _MOST_GUESSES = 3, 8
+_SLICES_PER_STEP = 32
 
 # A run is the legs of one account within one slice.
 _RUN = ("_account", SLICE)
@@ -134,37 +135,53 @@ def _post_from(starts: DataFrame, legs: DataFrame, group: str, order: Sequence[s
 
 
 def _carried_starts(legs: DataFrame, guesses: DataFrame, group: str, order: Sequence[str]) -> DataFrame:
-    """The exact start of every run, found by walking each unsettled slice once, after the one before it.
+    """The exact start of every run, found by walking the unsettled slices once, in order.
 
-    A step reads one slice of every unsettled group, and hands each account's balance straight to its next run.
+    A step streams many consecutive slices of every unsettled group, and hands each account's balance straight to
+    the step of its next run.
     """
     spark, folder = legs.sparkSession, scratch_folder(legs.sparkSession)
-    firsts = broadcast_if_small(guesses.where("mismatch != 0").groupBy(group).agg(F.min(SLICE).alias("_first")))
-    step, history = F.col("_step"), Window.partitionBy("_account").orderBy(SLICE)
-
-    def with_step(rows: DataFrame) -> DataFrame:
-        return lookup(rows, firsts, group).withColumn("_step", F.col(SLICE) - F.col("_first"))
-
-    following = F.lead(F.struct(SLICE, step)).over(history)
-    runs = checkpoint(with_step(guesses).withColumns({"_before": F.lag(step).over(history), "_next": following}))
-    exact = runs.where(~is_true(F.col("_before") >= 0)).selectExpr(*_RUN, "_step", "start + mismatch AS corrected")
+    steps, step, history = _steps(guesses, group), F.col("_step"), Window.partitionBy("_account").orderBy(SLICE)
+    neighbours = {"_before": F.lag(step).over(history), "_next": F.lead(step).over(history)}
+    runs = checkpoint(lookup(guesses, steps, [group, SLICE]).withColumns(neighbours))
+    exact = runs.where("_before IS NULL").withColumn("corrected", F.expr("start + mismatch"))
+    exact = exact.selectExpr(*_RUN, "corrected", "corrected AS handed", "_step AS _to")
     exact.write.parquet(f"{folder}/starts")
-    waiting = lookup(with_step(legs).where(step >= 0), runs.select(*_RUN, "_next"), _RUN)
-    waiting.repartition(SLICE).write.partitionBy("_step").parquet(f"{folder}/legs")
+    waiting = lookup(legs, steps, [group, SLICE], "inner")
+    waiting.write.partitionBy("_step").parquet(f"{folder}/legs")
     waiting, starts = spark.read.schema(waiting.schema).parquet(f"{folder}/legs"), spark.read.schema(exact.schema)
-    for number in range(runs.agg(F.max(step)).first()[0]):
-        known = starts.parquet(f"{folder}/starts").where(step == number)
-        ended = _runs(_post_from(known, waiting.where(step == number), group, order).dropna(subset="_next"), "_next")
-        ended.selectExpr("_account", "_next.*", "end AS corrected").write.parquet(f"{folder}/starts", mode="append")
-    return starts.parquet(f"{folder}/starts")
+    for number in range(steps.agg(F.max(step)).first()[0] + 1):
+        handed = starts.parquet(f"{folder}/starts").where(F.col("_to") == number).select("_account", "handed")
+        started = lookup(waiting.where(step == number), handed, "_account")
+        walked = _post_in_order(started.withColumn("_start", F.coalesce("handed", "_start")), [group], order)
+        first, moved = F.min_by("balance", F.struct(*order)), F.expr("sum(if(posted, leg.change, 0))")
+        ended = walked.groupBy(*_RUN).agg(first.alias("corrected"), (first + moved).alias("handed"))
+        onward = runs.where(step == number).selectExpr(*_RUN, "nullif(_next, _step) AS _to")
+        ended.join(onward, list(_RUN)).write.parquet(f"{folder}/starts", mode="append")
+    return starts.parquet(f"{folder}/starts").select(*_RUN, "corrected").distinct()
+
+
+def _steps(guesses: DataFrame, group: str) -> DataFrame:
+    """The ``_step`` of each slice from a group's first unsettled one on.
+
+    A walk keeps only balances in memory. So a step takes up to ``_SLICES_PER_STEP`` slices, and fewer only if their
+    accounts could be too many for one task.
+    """
+    limit = rows_per_task(guesses.sparkSession)
+    first = F.min(F.when(F.col("mismatch") != 0, F.col(SLICE))).alias("_first")
+    groups = guesses.groupBy(group).agg(first, F.count_distinct("_account").alias("_accounts"))
+    slices = lookup(guesses.groupBy(group, SLICE).count(), groups, group).where(F.col(SLICE) >= F.col("_first"))
+    load = F.greatest(F.when(F.col("_accounts") > limit, F.col("count") / limit), F.lit(1 / _SLICES_PER_STEP))
+    step = F.floor(or_zero(F.sum(load).over(earlier_rows([group], [SLICE]))))
+    return broadcast_if_small(slices.select(group, SLICE, step.alias("_step")))
 
 
-def _runs(settled: DataFrame, kept: str) -> DataFrame:
+def _runs(settled: DataFrame, group: str) -> DataFrame:
     """Per tracked account and slice: the balance at its ``start`` and ``end``, and whether it ``ran_dry``."""
     change = F.when(F.col("posted"), F.col("leg.change")).otherwise(0)
     return (
         settled.where(F.col("leg.opening").isNotNull())
-        .groupBy(*_RUN, kept)
+        .groupBy(*_RUN, group)
         .agg(
             F.min("_start").alias("start"),
             (F.min("_start") + F.sum(change)).alias("end"),

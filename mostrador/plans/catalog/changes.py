@@ -132,8 +132,9 @@ def catalog_apply_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     and the updates after it shape the end state, and those updates are combined by aggregation.
     """
     shop = Shop(spark, data_dir)
+    decided, final = decide_documents(shop["catalogo"], feed.pending(shop, *DOCUMENT_KINDS))
     with shop.revise(out_dir) as revision:
-        decided, final = change_documents(revision, feed.pending(shop, *DOCUMENT_KINDS))
+        store_documents(revision, final)
         feed.record(revision, decided, "applied")
     return with_specs(final).select(
         "_id",
@@ -148,14 +149,16 @@ def catalog_apply_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
-def change_documents(revision: Revision, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Write the catalogue that ``requests`` lead to; return them with their outcomes, and the requested documents."""
-    documents = revision["catalogo"]
+def decide_documents(documents: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``requests`` with their outcomes, and the end state of the documents that they name."""
     decided = checkpoint(_decide_changes(requests, documents))
-    final = checkpoint(_final_documents(decided.dropna(subset="_id"), documents))
+    return decided, checkpoint(_final_documents(decided.dropna(subset="_id"), documents))
+
+
+def store_documents(revision: Revision, final: DataFrame) -> None:
+    """Put such end states in the place of the stored documents."""
     edit_table(revision, "catalogo", deleting_keys(broadcast_if_small(final.select("_id")), "_id"))
     revision.append("catalogo", final.where("present"))
-    return decided, final
 
 
 def _decide_changes(requests: DataFrame, documents: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ effects form layers that each depend only on earlier ones:
 
 1. When customers, orders and stored lines are deleted. Nothing can refuse that, so it is an aggregation.
 2. The state of an order at each request, from that order's earlier requests.
-3. Stock and product deletions, as ledger entries per pool of products linked by transfers.
+3. Stock and product deletions, as ledger entries per pool of products linked by transfers in doubt.
 4. Prices, per product.
 5. Order totals and the audit log, per order.
 

@@ -11,12 +11,12 @@ from mostrador.operators.ids import last_used_id
 from mostrador.operators.joins import broadcast_if_small, union_all
 from mostrador.operators.ranking import number_rows
 from mostrador.plans import audit
-from mostrador.plans.catalog.changes import DOCUMENT_KINDS, change_documents
+from mostrador.plans.catalog.changes import DOCUMENT_KINDS, decide_documents, store_documents
 from mostrador.plans.replay.orders import decide_states, find_deletions, trace_totals
 from mostrador.plans.replay.products import decide_prices, decide_stock, opening_products
 from mostrador.plans.replay.turns import LINE_KINDS, SHOP_KINDS, STATE_KINDS, applied, asks
 from mostrador.plans.requests.rules import APPLIED
-from mostrador.session import checkpoint
+from mostrador.session import checkpoint, side_by_side
 from mostrador.sources import feed
 from mostrador.sources.shop import Shop
 
@@ -30,9 +30,13 @@ def replay_request_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     shop = Shop(spark, data_dir)
     requests = number_rows(feed.pending(shop), feed.ISSUE_ORDER, "turn")
-    deletions = find_deletions(shop, requests)
-    order_steps, busy_orders = decide_states(shop, requests, deletions)
-    products = opening_products(shop, requests)
+    with side_by_side(spark) as start:
+        opening = start(opening_products, shop, requests)
+        catalogue = start(decide_documents, shop["catalogo"], requests.where(asks(*DOCUMENT_KINDS)))
+        last_item = start(last_used_id, shop, "items_pedido")
+        deletions = find_deletions(shop, requests)
+        order_steps, busy_orders = decide_states(shop, requests, deletions)
+    products, (document_steps, documents) = opening.result(), catalogue.result()
     stock_steps, movements = decide_stock(shop, requests, order_steps, deletions, products)
     retired = stock_steps.where(applied("borrar_producto")).selectExpr("producto_id", "turn AS retired_at")
     retired = broadcast_if_small(retired)
@@ -47,16 +51,16 @@ def replay_request_log(spark: SparkSession, data_dir: str, out_dir: str | None =
         "productos": retired.select("producto_id"),
     }
     with shop.revise(out_dir) as revision:
+        store_documents(revision, documents)
         edits = cascade(shop, deleted_ids)
         edits["productos"] += restocking(movements, F.col("units")), setting_from(_prices(price_steps), "producto_id")
         edits["pedidos"].append(setting_from(_final_orders(changes), "pedido_id"))
         for name, own in edits.items():
             edit_table(revision, name, *own)
         lasting = new_lines.where(F.col("order_gone_at").isNull())
-        new_id = F.col("turn") + last_used_id(shop, "items_pedido")
+        new_id = F.col("turn") + last_item.result()
         revision.append("items_pedido", lasting.withColumn("item_id", new_id))
         audit.log_changes(revision, changes)
-        document_steps, _ = change_documents(revision, requests.where(asks(*DOCUMENT_KINDS)))
 
         steps = order_steps.where(asks(*STATE_KINDS)), stock_steps, price_steps.where(asks("precio")), document_steps
         findings = [rows.select("turn", "outcome") for rows in (deletions.verdicts(), *steps)]

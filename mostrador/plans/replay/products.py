@@ -28,17 +28,30 @@ _LEDGER_ORDER = ("turn", "part", "subject")
 def opening_products(shop: Shop, requests: DataFrame) -> DataFrame:
     """``producto_id`` and ``product``: its price, pool and opening balances.
 
-    Lines and existence are tracked only for the products that someone asks to delete.
+    Lines and existence are tracked only for the products that someone asks to delete. A transfer joins two pools
+    only if it is in doubt: if its source can run short, or either product may be gone by then.
     """
-    doomed = requests.where(asks("borrar_producto")).select("producto_id", F.lit(1).alias("listed"))
-    mentions = union_all([doomed, shop["items_pedido"].select("producto_id", F.lit(1).alias("line"))])
-    watched = mentions.groupBy("producto_id").agg(F.count("line").alias("lines"), F.max("listed").alias("listed"))
-    links = requests.where(asks("transferir") & (F.col("cantidad") > 0)).select("producto_id", "destino_id")
-    for end in links.columns:
-        links = lookup(links, shop["productos"].select(F.col("producto_id").alias(end)), end, "left_semi")
-    products = with_stock_pool(shop["productos"].join(watched.dropna(), "producto_id", "left"), "producto_id", links)
-    product = F.struct(F.col("producto_id").alias("id"), "precio", "activo", "stock", "lines", "listed", "pool")
-    return broadcast_if_small(products.select("producto_id", product.alias("product")))
+    drawn = F.when(asks(*LINE_KINDS, "transferir") & (F.col("cantidad") > 0), F.col("cantidad"))
+    asked = requests.select("producto_id", F.when(asks("borrar_producto"), 1).alias("listed"), drawn.alias("drawn"))
+    mentions = union_all([asked, shop["items_pedido"].select("producto_id", F.col("cantidad").alias("sold"))])
+    figures = mentions.groupBy("producto_id").agg(
+        F.max("listed").alias("listed"),
+        (F.count("sold") * F.max("listed")).alias("lines"),
+        F.sum("drawn").alias("drawn"),
+        F.min("sold").alias("sold"),
+    )
+    # A stored line with a negative quantity takes units each time that it is given back.
+    doubtful = F.expr("listed = 1 OR drawn > stock OR sold < 0").alias("doubtful")
+    product = F.struct(F.col("producto_id").alias("id"), "precio", "activo", "stock", "lines", "listed")
+    products = shop["productos"].join(figures, "producto_id", "left")
+    products = broadcast_if_small(products.select("producto_id", product.alias("product"), doubtful))
+
+    transfers = requests.where(asks("transferir") & (F.col("cantidad") > 0))
+    targets = products.selectExpr("producto_id AS destino_id", "product.listed", "product.stock")
+    links = lookup(lookup(transfers, products, "producto_id", "inner"), targets, "destino_id", "inner")
+    links = links.where("listed = 1 OR doubtful AND stock IS NOT NULL").select("producto_id", "destino_id")
+    pooled = F.col("product").withField("pool", F.col("pool")).alias("product")
+    return broadcast_if_small(with_stock_pool(products, "producto_id", links).select("producto_id", pooled))
 
 
 def decide_stock(

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 ROWS_PER_TASK = "spark.mostrador.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
+_CONCURRENT_STEPS = 6
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -45,6 +48,13 @@ def by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.unset(name)
 
 
+@contextmanager
+def side_by_side(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives a function that starts an independent step while the ``with`` block goes on. The block waits for all."""
+    with ThreadPoolExecutor(_CONCURRENT_STEPS) as threads:
+        yield lambda step, *arguments: threads.submit(inheritable_thread_target(spark)(step), *arguments)
+
+
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one key that an order-dependent step hands to a single task."""
     return int(spark.conf.get(ROWS_PER_TASK, str(DEFAULT_ROWS_PER_TASK)))

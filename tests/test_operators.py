@@ -70,7 +70,10 @@ def test_a_hot_product_that_runs_out_settles_in_few_passes(spark, small_tasks, m
     assert len(passes) <= 6
 
 
-def test_a_pool_of_entangled_transfers_walks_each_leg_a_few_times(spark, small_tasks, monkeypatch):
+@pytest.mark.parametrize(("accounts", "turns", "most_walks"), [(30, 700, 8), (45, 400, 22)])
+def test_a_pool_of_entangled_transfers_walks_each_leg_a_few_times(
+    spark, small_tasks, monkeypatch, accounts, turns, most_walks
+):
     rng, walked, post_entries = random.Random(4), spark.sparkContext.accumulator(0), ledger._post_entries
 
     def counting(rows):
@@ -79,8 +82,10 @@ def test_a_pool_of_entangled_transfers_walks_each_leg_a_few_times(spark, small_t
             yield answer
 
     monkeypatch.setattr(ledger, "_post_entries", counting)
-    transfers = [(turn, *rng.sample(range(30), 2), rng.randint(1, 9)) for turn in range(700)]
-    stock, expected = [10] * 30, []
+    walks, walk = [], ledger.walk
+    monkeypatch.setattr(ledger, "walk", lambda *arguments: walks.append(arguments[1]) or walk(*arguments))
+    transfers = [(turn, *rng.sample(range(accounts), 2), rng.randint(1, 9)) for turn in range(turns)]
+    stock, expected = [10] * accounts, []
     for _, source, target, units in transfers:
         expected.append(stock[source])
         if units <= stock[source]:
@@ -90,6 +95,7 @@ def test_a_pool_of_entangled_transfers_walks_each_leg_a_few_times(spark, small_t
     posted = ledger.post(rows.select("turn", F.lit(0).alias("pool"), F.explode(sides).alias("leg")), "pool", ["turn"])
     assert [row.balance for row in sorted(posted.collect()) if row.leg.change < 0] == expected
     assert walked.value <= 5 * 2 * len(transfers)
+    assert ["pool"] in walks and len(walks) <= most_walks
 
 
 def test_one_high_price_blocks_cuts_in_all_later_slices(spark, small_tasks):

@@ -11,6 +11,7 @@ from mostrador.operators.edits import cascade
 from mostrador.operators.validation import IntegrityError
 from mostrador.plans.catalog.changes import catalog_apply_changes
 from mostrador.plans.replay.job import replay_request_log
+from mostrador.plans.replay.products import opening_products
 from mostrador.plans.reports.orders import order_summaries, simple_orders
 from mostrador.plans.requests import deletions, lines, orders, products
 from mostrador.session import ROWS_PER_TASK
@@ -79,6 +80,29 @@ def test_splitting_hot_keys_changes_no_decision_of_the_replay(spark, odd_dir, ou
         assert_replayed_like_the_model(spark, odd_dir, out_dir)
 
 
+def test_only_transfers_in_doubt_join_the_pools_of_a_replay(spark, make_shop, out_dir):
+    # Each even product sends 6 of its 10 units to the next one. Only 0 has nothing that could make this fail.
+    asked = [
+        dict(tipo="insertar_item", pedido_id=1, producto_id=2, cantidad=5, importe=Decimal(1)),
+        dict(tipo="borrar_producto", producto_id=4),
+        dict(tipo="borrar_producto", producto_id=7),
+        dict(tipo="quitar_item", item_id=1),
+        *(dict(tipo="transferir", producto_id=even, destino_id=even + 1, cantidad=6) for even in range(0, 10, 2)),
+    ]
+    folder = make_shop(
+        productos=[dict(producto_id=number, precio=Decimal(1), stock=10) for number in range(10)],
+        pedidos=[dict(pedido_id=1, cliente_id=1, total=Decimal(0))],
+        items_pedido=[dict(item_id=1, pedido_id=1, producto_id=8, cantidad=-5, subtotal=Decimal(0))],
+        solicitudes=[dict(row, solicitud_id=turn, emitida_en=datetime(2026, 1, 1)) for turn, row in enumerate(asked)],
+    )
+    shop = Shop(spark, folder)
+    pools = column(opening_products(shop, shop["solicitudes"]).orderBy("producto_id"), "product.pool")
+    assert [pools[even] == pools[even + 1] for even in range(0, 10, 2)] == [False, True, True, True, True]
+    replay_request_log(spark, folder, out_dir)
+    stocks = dict(Shop(spark, out_dir)["productos"].select("producto_id", "stock").collect())
+    assert stocks == {0: 4, 1: 16, 2: 5, 3: 10, 5: 10, 6: 10, 8: 5, 9: 10}
+
+
 def test_kinds_of_request_affect_each_other_as_stated(spark, make_shop, out_dir):
     line = dict(pedido_id=1, producto_id=1, cantidad=1, importe=Decimal(1))
     asked = [
