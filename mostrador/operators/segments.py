@@ -38,14 +38,14 @@ def upsert(
     def write(rows: DataFrame, keys: DataFrame | None, after: int) -> None:
         """Put a segment in the place of all but the first ``after`` ones, unless it would change nothing."""
         nonlocal paths, segments
-        path = keys_path = revision.new_path(name)
+        path, keys_path = revision.new_path(name), None
         table.writer(rows).parquet(path)
         if keys is None:
             keys = revision.spark.read.schema(table.key_ddl).parquet(path)
         elif after:
             keys.select(table.segment_key).write.parquet(keys_path := revision.new_path(f"{name}_keys"))
         if (size := keys.count()) or not after:
-            paths, segments = [*paths[:after], path], (*segments[:after], Segment(keys_path, size))
+            paths, segments = [*paths[:after], path], (*segments[:after], Segment(size, keys_path))
         revision.adopt(name, replace(table, segments=segments), paths)
 
     write(rows, keys, len(paths))
@@ -56,5 +56,5 @@ def upsert(
         merged = revision.segments(name, first)
         # Once the oldest segment is merged too, nothing is left in which a deleted key would have to be hidden.
         merged_keys = revision.segment_keys(name, first) if first else merged.select(table.segment_key)
-        own_keys = [segment.keys for segment in segments[first:]] == paths[first:]
+        own_keys = not any(segment.keys for segment in segments[first:])
         write(arrange(merged), None if own_keys else merged_keys.distinct(), first)

@@ -20,6 +20,7 @@ from mostrador.operators.differences import differences
 from mostrador.operators.joins import broadcast_if_small
 from mostrador.operators.layout import shard_count, shard_of, spread
 from mostrador.operators.segments import upsert
+from mostrador.session import checkpoint
 from mostrador.sources.files import Folder
 from mostrador.sources.shop import Revision, Shop
 from mostrador.sources.tables import Table
@@ -65,41 +66,44 @@ def with_index(
             return held
 
     with shop.revise(out_dir) as revision:
-        texts = index.texts(shop)
-        for name in tables:
-            revision.drop(name)
         if notes:
             _, note = notes[0]
             for name, declared, paths in zip(tables, note["declared"], note["paths"]):
                 revision.adopt(name, replace(Table.from_dict(declared), source=index.source), paths)
-            indexed = revision[index.basis].drop("shard")
-            changed = broadcast_if_small(differences(indexed, index.kept(texts), _ID).select(_ID))
-            if not changed.isEmpty():
-                shards = revision.declared(index.name).shards
-                _write(revision, index, texts.join(changed, _ID, "left_semi"), shards, changed)
+            _update(revision, index, index.texts(shop))
         else:
-            _write(revision, index, texts, shard_count(texts))
+            _build(revision, index, index.texts(shop))
         declared, paths = [asdict(revision.declared(name)) for name in tables], list(map(revision.paths, tables))
         revision.notes[index.basis] = dict(files=files, declared=declared, paths=paths)
     return revision
 
 
-def _write(revision: Revision, index: TextIndex, texts: DataFrame, shards: int, ids: DataFrame | None = None) -> None:
-    """Index ``texts``: all of a table's, or those that the changed ``ids`` still have."""
-    plain = Table({}, source=index.source, segment_key=_ID)
-    in_shards = replace(plain, shards=shards, partition_by=("shard",))
-    by_token = partial(inverted_index.arranged, shards=shards)
-    postings = index.postings(spread(texts) if ids is None else texts)
-    upsert(revision, index.name, by_token(postings), in_shards, texts if ids is None else ids, by_token)
-    if not index.basis_shards:
-        upsert(revision, index.basis, index.kept(texts), plain, ids)
-        return
-    basis = replace(in_shards, shards=shards * index.basis_shards) if ids is None else revision.declared(index.basis)
-
-    def by_id(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("shard", shard_of(F.col(_ID), basis.shards)).hint("rebalance", "shard")
-
-    upsert(revision, index.basis, by_id(index.kept(texts)), basis, ids, by_id)
+def _build(revision: Revision, index: TextIndex, texts: DataFrame) -> None:
+    size, shards = texts.count(), shard_count(texts)
+    for name, rows, count in (
+        (index.name, index.postings(spread(texts)), shards),
+        (index.basis, index.kept(texts), shards * index.basis_shards),
+    ):
+        layout = dict(shards=count, partition_by=("shard",)) if count else {}
+        declared = Table({}, source=index.source, segment_key=_ID, **layout)
+        revision.start_segments(name, _arranged(rows, count), declared, size)
+
+
+def _update(revision: Revision, index: TextIndex, texts: DataFrame) -> None:
+    indexed = revision[index.basis].drop("shard")
+    ids = broadcast_if_small(differences(indexed, index.kept(texts), _ID).select(_ID))
+    if not ids.isEmpty():
+        changed = checkpoint(texts.join(ids, _ID, "left_semi"))
+        for name, rows in ((index.name, index.postings(changed)), (index.basis, index.kept(changed))):
+            arrange = partial(_arranged, shards=revision.declared(name).shards)
+            upsert(revision, name, arrange(rows), revision.declared(name), ids, arrange)
+
+
+def _arranged(rows: DataFrame, shards: int | None) -> DataFrame:
+    """Postings in shards by token, and a basis in shards by id if it has any."""
+    if "token" in rows.columns:
+        return inverted_index.arranged(rows, shards)
+    return rows.withColumn("shard", shard_of(F.col(_ID), shards)).hint("rebalance", "shard") if shards else rows
 
 
 def _stamp(shop: Shop, table: str) -> str:

@@ -13,20 +13,18 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, replace
 from functools import cached_property, reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from mostrador.session import output_folder
+from mostrador.session import output_folder, side_by_side
 from mostrador.sources.files import Folder, plain_path
 from mostrador.sources.schemas import TABLES
-from mostrador.sources.tables import Table
+from mostrador.sources.tables import Segment, Table
 
-_CONCURRENT_WRITES = 6
 _PART = "part"
 _PLAIN_EXPORT = {"version": 0, "notes": {}, "tables": {}}
 
@@ -104,7 +102,8 @@ class Shop:
     def segment_keys(self, name: str, first: int) -> DataFrame:
         """The keys that those segments have changed."""
         table = self.declared(name)
-        return self.spark.read.schema(table.key_ddl).parquet(*(segment.keys for segment in table.segments[first:]))
+        folders = [segment.keys or path for segment, path in zip(table.segments, self.paths(name))]
+        return self.spark.read.schema(table.key_ddl).parquet(*folders[first:])
 
     def in_files(self, name: str, files: Collection[str]) -> DataFrame:
         """The rows in some of a table's files."""
@@ -174,8 +173,8 @@ class Shop:
         In another folder, a rerun supersedes the job's earlier output, and the output of other jobs stays.
         A job that would overwrite only some of the tables that were published there together is refused.
         """
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as writers:
-            revision = Revision(self, output_folder(self.spark, out_dir), writers)
+        with side_by_side(self.spark) as start:
+            revision = Revision(self, output_folder(self.spark, out_dir), start)
             yield revision
             revision._publish()
 
@@ -189,7 +188,7 @@ def revise_output(spark: SparkSession, out_dir: str | None) -> AbstractContextMa
 class Revision(Shop):
     """A shop with changes. Tables are written side by side; reading one waits until it is written."""
 
-    def __init__(self, base: Shop, out_dir: str, writers: ThreadPoolExecutor):
+    def __init__(self, base: Shop, out_dir: str, start: Callable[..., Future]):
         super().__init__(base.spark, out_dir)
         self._writes: list[tuple[str, Future]] = []
         self._other_output = None if self.folder.uri == base.folder.uri else copy.copy(self)
@@ -198,7 +197,7 @@ class Revision(Shop):
         self.notes = dict(base.notes)
         self._paths = {name: base.paths(name) for name in base}
         self._declared = dict(base._declared)
-        self._writers = writers
+        self._start = start
         self._changed: set[str] = set()
 
     def paths(self, name: str) -> list[str]:
@@ -264,6 +263,10 @@ class Revision(Shop):
             raise ValueError(f"{name} is written in segments, so rows have to be upserted.")
         self._write(name, declared, declared.conform(rows), kept=self._paths.get(name, ()))
 
+    def start_segments(self, name: str, rows: DataFrame, declared: Table, size: int) -> None:
+        """Make ``rows``, which have ``size`` different keys, the only segment of a table that is to be upserted."""
+        self._write(name, replace(declared, segments=(Segment(size),)), rows)
+
     def write_parts(self, name: str, rows: DataFrame, part: Column, replacing: Collection[int] = ()) -> None:
         """Add ``rows`` to the numbered parts of a table, after emptying those in ``replacing``."""
         folder = Folder(self.spark, self.new_path(name))
@@ -288,7 +291,7 @@ class Revision(Shop):
     ) -> None:
         path, save = self.new_path(name), save or declared.writer(rows).parquet
         self.adopt(name, replace(declared, columns=dict(rows.dtypes)), [*kept, path])
-        self._writes.append((name, self._writers.submit(inheritable_thread_target(self.spark)(save), path)))
+        self._writes.append((name, self._start(save, path)))
 
     def _publish(self) -> None:
         for _, write in self._writes:

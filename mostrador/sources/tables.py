@@ -61,10 +61,10 @@ def references(column: str, parent: str, cascades: bool = False) -> Rule:
 
 
 class Segment(NamedTuple):
-    """Where the ``keys`` lie whose rows in older segments this one supersedes, and how many they are."""
+    """How many keys a segment supersedes in older ones, and the folder of those ``keys`` unless its rows have all."""
 
-    keys: str
     size: int
+    keys: str | None = None
 
 
 @dataclass(frozen=True)
