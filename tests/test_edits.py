@@ -13,6 +13,7 @@ from mostrador.operators.edits import deleting, edit_table, restocking, setting
 from mostrador.operators.segments import upsert
 from mostrador.plans.catalog.changes import catalog_apply_changes, catalog_set_backlit
 from mostrador.plans.maintenance import housekeeping
+from mostrador.plans.maintenance.compaction import compact_tables
 from mostrador.plans.requests import deletions, lines
 from mostrador.sources.tables import Table
 from tests import odd_shop
@@ -25,6 +26,7 @@ from tests.helpers import (
     rows_written,
     settings,
     stored,
+    write_file,
     write_in_files,
 )
 
@@ -141,6 +143,20 @@ def test_an_edit_that_reaches_no_row_keeps_the_copies_of_its_table(spark, filed_
         assert ("copy" in Shop(spark, out_dir)) == (data_files(out_dir) == written) == copy_stays
 
 
+def test_compaction_rewrites_only_misfit_files_and_makes_a_later_deletion_local(spark, tmp_path):
+    rows = [dict(item_id=number, pedido_id=number % 50 if number >= 100 else -1) for number in range(1000)]
+    for start, end in ((0, 100), (100, 990), (990, 995), (995, 1000), (1000, 1000)):
+        write_file(f"{tmp_path}/items_pedido.parquet/{start}.parquet", "items_pedido", rows[start:end])
+    folder = str(tmp_path)
+    for expected in ((5, 4, 10, 1000), (10, 0, 10, 1000)):
+        report = compact_tables(spark, folder, folder, tables=["items_pedido"], rows_per_file=100)
+        assert report.first()[1:5] == expected
+    assert_same_rows(stored(spark, folder, "items_pedido"), Tables(folder)["items_pedido"])
+    with Shop(spark, folder).revise(folder) as revision:
+        edit_table(revision, "items_pedido", deleting(F.col("pedido_id") == 7))
+    assert rows_written(folder, revision.version) < 200
+
+
 def test_an_upsert_replaces_and_adds_rows_nulls_included(spark, out_dir):
     for rows in ([(1, "a"), (2, "b")], [], [(2, None), (3, "c")]):
         with Shop(spark, out_dir).revise(out_dir) as revision:
