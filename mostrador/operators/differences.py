@@ -40,8 +40,14 @@ def differences(old: DataFrame, new: DataFrame, key: str, ids_per_range: int = I
 def version_differences(earlier: Shop, later: Shop, table: str, *columns: str) -> DataFrame:
     """The ``differences`` in some columns of a stored table. Files that both versions list are not even opened."""
     key = earlier.declared(table).id_column
-    old_files, new_files = (set(map(plain_path, shop[table].inputFiles())) for shop in (earlier, later))
+    old, new = (rows.select(key, *columns) for rows in unshared_rows(earlier, later, table))
+    return differences(old, new, key)
+
+
+def unshared_rows(earlier: Shop, later: Shop, table: str) -> tuple[DataFrame, DataFrame]:
+    """Each version's rows of a table, without those in the files that both list."""
     old, new = earlier[table], later[table]
-    if old_files & new_files:
-        old, new = earlier.in_files(table, old_files - new_files), later.in_files(table, new_files - old_files)
-    return differences(old.select(key, *columns), new.select(key, *columns), key)
+    old_files, new_files = (set(map(plain_path, rows.inputFiles())) for rows in (old, new))
+    if not old_files & new_files or earlier.declared(table).segments:
+        return old, new
+    return earlier.in_files(table, old_files - new_files), later.in_files(table, new_files - old_files)

@@ -111,4 +111,11 @@ def cascade(shop: Shop, ids: Mapping[str, DataFrame], also: Collection[tuple[str
 
 
 def _having(keys: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda rows: lookup(rows, keys, column, "left_semi")
+    """The range of the keys reaches the files, so those that lie outside it cost only their footers."""
+
+    def having(rows: DataFrame) -> DataFrame:
+        # As two aggregates the ends would be merged into one struct, which cannot be pushed down.
+        ends = (keys.select(column).dropna().orderBy(way(column)).limit(1).scalar() for way in (F.asc, F.desc))
+        return lookup(rows.where(F.col(column).between(*ends)), keys, column, "left_semi")
+
+    return having

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.logic import zero_filled
+from mostrador.operators.differences import unshared_rows
 from mostrador.operators.edits import Edit, cascade, edit_table
 from mostrador.operators.joins import broadcast_if_small, flag_known, lookup, union_all
-from mostrador.operators.validation import IntegrityError, count_violations, require_none
+from mostrador.operators.validation import IntegrityError, require_none
 from mostrador.plans.common import with_line_totals
 from mostrador.plans.requests import rules
 from mostrador.session import checkpoint
 from mostrador.sources import feed
 from mostrador.sources.shop import Revision, Shop
-from mostrador.sources.tables import references
 
 DELETED = "deleted"
 
@@ -28,8 +28,9 @@ def _targets(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
 
 
 def _count_children(children: DataFrame, parents: DataFrame, key: str, name: str) -> DataFrame:
-    """How many children each of ``parents`` has, if any. They are counted before the join, which tames a hot parent."""
-    return children.groupBy(key).agg(F.count("*").alias(name)).join(parents.select(key), key)
+    """How many children each of ``parents`` has, if any. If the parents are few, no child is shuffled."""
+    own = lookup(children.select(key), parents.select(key), key, "left_semi")
+    return own.groupBy(key).agg(F.count("*").alias(name))
 
 
 def _publish(revision: Revision, edits: dict[str, list[Edit]], requests: DataFrame, verdicts: DataFrame) -> None:
@@ -49,10 +50,8 @@ def delete_orders_cascade(spark: SparkSession, data_dir: str, out_dir: str | Non
     with shop.revise(out_dir) as revision:
         edits = cascade(shop, {"pedidos": deleted})
         _publish(revision, edits, requests, deleted.withColumn("outcome", F.lit(DELETED)))
-        has_order = references("pedido_id", "pedidos")
-        before, after = (count_violations(tables["items_pedido"], has_order, tables) for tables in (shop, revision))
-        if after > before:
-            raise IntegrityError(f"The deletion would leave {after - before} more lines without an order.")
+        if orphans := _new_orphans(shop, revision):
+            raise IntegrityError(f"The deletion would leave {orphans} more lines without an order.")
     return with_line_totals(targets, lookup(lines, deleted, "pedido_id", "left_semi")).select(
         "pedido_id",
         F.col("known").alias("deleted"),
@@ -61,6 +60,13 @@ def delete_orders_cascade(spark: SparkSession, data_dir: str, out_dir: str | Non
     )
 
 
+def _new_orphans(before: Shop, after: Shop) -> int:
+    """How many written lines have lost their order. Only the rewritten files of the orders can have lost one."""
+    old, new = (rows.select("pedido_id") for rows in unshared_rows(before, after, "pedidos"))
+    gone = broadcast_if_small(old.join(new, "pedido_id", "left_anti"))
+    return lookup(after["items_pedido"], gone, "pedido_id", "left_semi").count()
+
+
 def delete_products_restricted(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete the requested products with their attributes, but refuse those that order lines refer to."""
     shop = Shop(spark, data_dir)
@@ -99,7 +105,7 @@ def erase_customers(spark: SparkSession, data_dir: str, out_dir: str | None = No
         require_none(_leftovers(revision, erased, order_ids), "Rows of erased customers remain")
 
     purchases = (
-        with_line_totals(orders, shop["items_pedido"])
+        with_line_totals(orders, lookup(shop["items_pedido"], order_ids, "pedido_id", "left_semi"))
         .groupBy("cliente_id")
         .agg(F.count("*").alias("orders_deleted"), F.sum("line_count").alias("lines_deleted"))
     )

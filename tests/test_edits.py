@@ -9,7 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from mostrador import Shop
-from mostrador.operators.edits import deleting, edit_table, restocking, setting
+from mostrador.operators.edits import deleting, deleting_keys, edit_table, restocking, setting
+from mostrador.operators.joins import broadcast_if_small
+from mostrador.operators.scans import measured
 from mostrador.operators.segments import upsert
 from mostrador.plans.catalog.changes import catalog_apply_changes, catalog_set_backlit
 from mostrador.plans.maintenance import housekeeping
@@ -112,6 +114,12 @@ def test_many_files_give_the_same_tables_as_one(spark, odd_dir, tmp_path, job):
         assert_same_rows(records(in_files[name]), records(whole[name]))
 
 
+def test_finding_the_files_skips_those_outside_the_range_of_the_keys(spark, filed_dir):
+    keys = broadcast_if_small(spark.sql("SELECT explode(array(38L, NULL, 42L)) AS pedido_id"))
+    reached, reading = measured(deleting_keys(keys, "pedido_id").reached(Shop(spark, filed_dir)["items_pedido"]))
+    assert (reached.count(), reading.rows_read) == (4, 20)
+
+
 def test_kept_files_are_read_under_a_widened_type_and_edited_again(spark, filed_dir, out_dir):
     with Shop(spark, filed_dir).revise(out_dir) as revision:
         edit_table(revision, "productos", restocking(spark.sql("SELECT 1L AS producto_id"), F.lit(2**40)))
