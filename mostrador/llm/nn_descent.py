@@ -7,6 +7,7 @@ an audit against brute force finds the recall high enough.
 
 A list is saturated when all its entries are links, and then doubles in length. Where one is still saturated at
 its greatest length, it is enlarged to the vector's whole linked group, whose links are counted but never listed.
+A group that sprawls too far for that, such as a long drifting chain, is instead searched again with longer lists.
 Groups come from a spanning forest of every link that any comparison found, so trimming a list never splits one.
 """
 
@@ -14,7 +15,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from mostrador.llm.frames import stored, tiles
 from mostrador.llm.vectors import VectorFormat, dimensions, sample_rows, usable_vectors
 from mostrador.operators.components import connected_components, lowest_linked
 from mostrador.operators.dml import first_per_key
-from mostrador.operators.joins import lookup, union_all
+from mostrador.operators.joins import broadcast_if_small, lookup, union_all
 
 _LOG = logging.getLogger(__name__)
 _OFFERS = "vec_id long, other long, priority double"
@@ -35,6 +36,7 @@ _OFFERS = "vec_id long, other long, priority double"
 _LINK_PRIORITY = 4.0
 _IS_LINK = "priority > 2"
 _NO_FLOOR = -2.0
+_LONGEST_LIST = 256
 _TILE_ROWS = 2048
 _COSINES_AT_ONCE = 1 << 20
 _CENTRE_SAMPLE = 64
@@ -48,6 +50,8 @@ class RecallError(RuntimeError):
 class Descent:
     """How hard to search. Lists grow from ``neighbours`` to ``max_neighbours`` entries.
 
+    In a saturated group with more than ``max_rim`` vectors outside its tight core, they grow on, up to 256 entries.
+
     Each pass plants ``trees`` with leaves of ``leaf_size``. The audit compares ``audit_size`` vectors with all
     others, and more of them, up to ``max_audit_size``, until ``audited_vectors`` of them have a link. The search ends
     when both their lists and their final link counts reach ``target_recall`` and a pass left that share of all
@@ -56,6 +60,7 @@ class Descent:
 
     neighbours: int = 4
     max_neighbours: int = 16
+    max_rim: int = 16_384
     trees: int = 12
     leaf_size: int = 512
     audit_size: int = 1024
@@ -163,6 +168,8 @@ class _Search:
 
         Vectors within half the threshold angle of the group's centre all link with each other by the triangle
         inequality. Only the rim outside that core is compared, so a huge group of near copies costs linear time.
+        A rim of ``max_rim`` costs each member about as many comparisons as the search itself. Beyond that, longer lists
+        are tried first, and only a group that saturates even the longest has its rim compared.
         """
         half_angle_cosine = ((1 + self.threshold) / 2) ** 0.5 + 1e-9
 
@@ -181,6 +188,17 @@ class _Search:
         centres = samples.groupBy("component_id").applyInArrow(centre, "component_id long, centre binary")
         placed = lookup(members, centres, "component_id").withColumn("core", in_core("vector", "centre"))
         placed = stored(placed.select("component_id", "vec_id", "vector", "copies", "core"))
+        sprawling = broadcast_if_small(
+            placed.where("NOT core").groupBy("component_id").count().where(F.col("count") > self.descent.max_rim)
+        )
+        if self.descent.max_neighbours >= _LONGEST_LIST or sprawling.isEmpty():
+            return self._count_around_cores(placed)
+        loose, tight = (lookup(placed, sprawling, "component_id", how) for how in ("left_semi", "left_anti"))
+        longer = replace(self.descent, max_neighbours=min(4 * self.descent.max_neighbours, _LONGEST_LIST))
+        found, _ = replace(self, descent=longer).descend(stored(loose.select("vector", "vec_id", "copies")))
+        return self._count_around_cores(tight).union(found.selectExpr("vec_id", "n_links + 1"))
+
+    def _count_around_cores(self, placed: DataFrame) -> DataFrame:
         cores = placed.where("core").groupBy("component_id").agg(F.sum("copies").alias("counted"))
         within_core = lookup(placed.where("core"), cores, "component_id").select("vec_id", "counted")
         if placed.where("NOT core").isEmpty():
@@ -251,7 +269,7 @@ class _Search:
         known = nodes.drop("copies").join(floors, "vec_id", "left").fillna(_NO_FLOOR, "floor")
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _slices(batches, _COSINES_AT_ONCE // self.descent.max_neighbours**2 + 1):
                 members = batch["members"]
                 yield from self._offers(
                     pa.RecordBatch.from_struct_array(members.flatten()),

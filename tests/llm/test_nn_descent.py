@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from mostrador.llm import jobs
+from mostrador.llm import jobs, nn_descent
 from mostrador.llm.nn_descent import Descent, RecallError, embedding_groups
 from tests.helpers import Tables, assert_same_rows, records
 from tests.llm.corpus import embeddings, smallest_reachable, unusable_vectors, with_columns
@@ -62,6 +62,15 @@ def test_the_audit_counts_links_beyond_the_length_of_the_lists(spark):
     assert found[0]["audited_recall"] == sum(row["n_links"] for row in found) / (80 * 79) < 0.1
 
 
+def test_a_long_loose_chain_gets_longer_lists_and_is_never_compared_as_a_whole(spark, monkeypatch):
+    monkeypatch.delattr(nn_descent, "tiles")
+    angles = np.arange(3000)[:, None] * np.random.default_rng(4).uniform(0.01, 0.05, 16)
+    chain = np.hstack([np.cos(angles), np.sin(angles)])
+    found = records(embedding_groups(embeddings(spark, enumerate(chain), "double"), descent=Descent(max_rim=1000)))
+    assert_same_rows(found, plain_groups(chain), ignore=["audited_recall"])
+    assert max(row["n_links"] for row in found) > Descent().max_neighbours
+
+
 def test_rare_links_are_audited_by_a_larger_sample_or_not_vouched_for(spark):
     draw = np.random.default_rng(3)
     scattered = draw.normal(size=(2000, 32))
