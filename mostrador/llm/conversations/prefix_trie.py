@@ -142,7 +142,8 @@ def _batches(paths: DataFrame, turns_per_task: int) -> Iterator[_Batch]:
     ticket = F.pmod(F.xxhash64("conv_id", "depth"), F.lit(1 << 52)) / (1 << 52)
     while True:
         ended, going = paths.where("size(words) = 0"), paths.where("size(words) > 0")
-        blocks = (going.agg(F.sum(F.size("words"))).first()[0] or 0) // turns_per_task + 1
+        turns = going.agg(F.sum(F.size("words"))).first()[0] or 0
+        blocks = turns // turns_per_task + 4 * paths.sparkSession.sparkContext.defaultParallelism
         sizes = going.groupBy(_head().alias("head")).agg(
             F.sum(F.size("path")).alias("turns"), F.count("*").alias("members"), F.min(ticket).alias("lowest")
         )
