@@ -38,11 +38,15 @@ def recent(orders: DataFrame, days: int, until: date) -> DataFrame:
 
 
 def recent_lines(shop: Shop, days: int, until: date) -> DataFrame:
-    """The lines of those orders. Their copy by date needs neither the orders nor the lines of older months."""
+    """The lines of those orders. Their copy by date needs neither the orders nor the lines of older months.
+
+    Without it, the lowest recent order id keeps most old lines out of the join, and skips files that have no others.
+    """
     if LINES_BY_DATE in shop:
         return recent(shop[LINES_BY_DATE], days, until).drop("fecha_pedido", MONTH)
     orders = recent(shop["pedidos"], days, until).select("pedido_id")
-    return lookup(shop["items_pedido"], orders, "pedido_id", "left_semi")
+    late_lines = shop["items_pedido"].where(F.col("pedido_id") >= orders.agg(F.min("pedido_id")).scalar())
+    return lookup(late_lines, orders, "pedido_id", "left_semi")
 
 
 def cheapest(shop: Shop, count: int, *, categoria_id: int | None = None, activo: bool | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Each tuned copy gives the rows of its plain table, and the scan metrics show that it reads less."""
 
+from datetime import datetime
 from decimal import Decimal
 from itertools import pairwise
 from operator import eq, ge, gt, ne
@@ -17,7 +18,7 @@ from mostrador.plans.reports.sales import refresh_hot_products
 from mostrador.plans.search import benchmarks, emails, filters, inventory, layouts
 from mostrador.plans.statements import equivalent_sql
 from tests import plain_documents
-from tests.helpers import Tables, assert_same_rows, column, final_plan, query, records, stored
+from tests.helpers import Tables, assert_same_rows, column, final_plan, query, records, stored, write_in_files
 
 
 def compared(shop, search):
@@ -80,6 +81,14 @@ def test_recent_sales_leave_old_months_unread_until_orders_or_lines_change(spark
         assert filters.LINES_BY_DATE not in revision
 
 
+def test_recent_sales_skip_the_files_of_older_orders_even_without_a_copy(spark, tmp_path):
+    orders = [dict(pedido_id=month, fecha_pedido=datetime(2025, month, 15)) for month in range(1, 13)]
+    lines = [dict(item_id=number, pedido_id=number // 100 + 1) for number in range(1200)]
+    shop = Shop(spark, write_in_files(tmp_path, 100, pedidos=orders, items_pedido=lines))
+    recent, reading = measured(filters.recent_lines(shop, 30, TODAY))
+    assert sorted(column(recent, "item_id")) == list(range(1100, 1200)) and reading.rows_read < 150
+
+
 def test_one_email_is_found_in_every_spelling_from_one_row_group(spark, make_shop, out_dir):
     # Made-up addresses.
     spellings = [f"user{number}@example.com" for number in range(9000)] + ["ÑU@example.com", "ñu@EXAMPLE.com", ""]
