@@ -32,7 +32,7 @@ def audit_sources(
     min_docs: int = 3,
     top_terms: int = 200,
     block_bytes: int = BLOCK_BYTES,
-    postings_per_task: int = 500_000,
+    postings_per_task: int = 65_536,
     sources_per_band: int = 256,
 ) -> DataFrame:
     """Rank, for each ``lang`` and ``source``, the other sources by divergence and its own terms by overuse.
