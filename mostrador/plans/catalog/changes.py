@@ -115,14 +115,13 @@ def catalog_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
     drifted = F.concat_ws(",", *(F.when(differs(field), field) for field in SYNCED_FIELDS))
     kind = first_reason(insert=F.col("stored").isNull(), delete=product.isNull(), update=drifted != "")
-    synced = paired.where(product.isNotNull()).withColumn(
-        "specs", F.when(F.col("stored"), F.col("specs")).otherwise("{}")
-    )
-    synced = update_where(synced, kind.isNotNull(), **{field: product[field] for field in SYNCED_FIELDS})
+    verdict = {"change_kind": kind, "changed_fields": F.when(kind == "update", drifted), "present": product.isNotNull()}
+    values = {field: product[field] for field in SYNCED_FIELDS}
+    values["specs"] = F.when(F.col("stored"), F.col("specs")).otherwise("{}")
+    changes = checkpoint(paired.where(kind.isNotNull()).withColumns(verdict | values).drop("product"))
     with shop.revise(out_dir) as revision:
-        revision.replace("catalogo", synced.select(*documents.columns))
-    changes = paired.select("_id", kind.alias("change_kind"), F.when(kind == "update", drifted).alias("changed_fields"))
-    return changes.dropna(subset="change_kind")
+        store_documents(revision, changes)
+    return changes.select("_id", "change_kind", "changed_fields")
 
 
 def catalog_apply_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,6 +12,7 @@ from mostrador.functions.dates import moment
 from mostrador.functions.logic import first_reason, is_true, or_zero
 from mostrador.functions.money import line_amount, sum_amount
 from mostrador.operators.dml import first_per_key, last_per_key, new_rows
+from mostrador.operators.edits import edit_table, setting_from
 from mostrador.operators.ids import with_new_ids
 from mostrador.operators.joins import broadcast_if_small, lookup, union_all, with_children, without_children
 from mostrador.operators.ranking import highest_id, number_rows
@@ -57,9 +58,9 @@ def upsert_legacy_products(spark: SparkSession, data_dir: str, out_dir: str | No
     live, legacy = shop["productos"], shop["productos_bad"]
     source = last_per_key(extraction.valid_products(legacy), ["nombre"], "producto_id")
     offers = source.select("nombre", F.col("precio").alias("new_price"), F.col("stock").alias("new_stock"))
-    updated = lookup(live, offers, "nombre").withColumns(
-        {"precio": F.coalesce("new_price", "precio"), "stock": F.coalesce("new_stock", "stock")}
-    )
+    updated = lookup(live, offers, "nombre", "inner").withColumn("new_stock", F.coalesce("new_stock", "stock"))
+    updated = updated.where("NOT (precio <=> new_price AND stock <=> new_stock)")
+    changes = updated.selectExpr("producto_id", "new_price AS precio", "new_stock AS stock")
 
     category_ids = shop["categorias"].groupBy(F.col("nombre").alias("categoria_nombre")).agg(
         F.min("categoria_id").alias("categoria_id")
@@ -71,7 +72,8 @@ def upsert_legacy_products(spark: SparkSession, data_dir: str, out_dir: str | No
     )
 
     with shop.revise(out_dir) as revision:
-        revision.replace("productos", updated.select(*live.columns).union(shop.declared("productos").conform(inserted)))
+        edit_table(revision, "productos", setting_from(changes, "producto_id"))
+        revision.append("productos", inserted)
         revision.replace("productos_no_fusionados", extraction.rejected_products(legacy))
     return lookup(revision["productos"], offers, "nombre", "left_semi").select(
         "producto_id",

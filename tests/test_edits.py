@@ -13,7 +13,8 @@ from mostrador.operators.edits import deleting, deleting_keys, edit_table, resto
 from mostrador.operators.joins import broadcast_if_small
 from mostrador.operators.scans import measured
 from mostrador.operators.segments import upsert
-from mostrador.plans.catalog.changes import catalog_apply_changes, catalog_set_backlit
+from mostrador.plans.catalog.changes import catalog_apply_changes, catalog_set_backlit, catalog_sync
+from mostrador.plans.legacy.merging import upsert_legacy_products
 from mostrador.plans.maintenance import housekeeping
 from mostrador.plans.maintenance.compaction import compact_tables
 from mostrador.plans.requests import deletions, lines
@@ -101,6 +102,8 @@ def test_a_job_rewrites_the_files_that_it_changes_and_a_second_run_none(spark, f
         lines.remove_order_items,
         catalog_set_backlit,
         catalog_apply_changes,
+        catalog_sync,
+        upsert_legacy_products,
     ],
     ids=lambda job: job.__name__,
 )
