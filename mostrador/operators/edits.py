@@ -35,7 +35,7 @@ def edit_table(revision: Revision, table: str, *edits: Edit) -> None:
     """Apply ``edits`` in order. Each file is written at most once, however many of them reach it."""
     stored = revision[table]
     files = stored.inputFiles()
-    if len(files) > 1:
+    if len(files) > 1 and not revision.declared(table).segments:
         located = stored.withColumn(_FILE, F.col("_metadata.file_path"))
         reached = union_all(edit.reached(located).select(_FILE) for edit in edits)
         files = [file for (file,) in reached.distinct().collect()]

@@ -29,16 +29,15 @@ def benchmark_counts(spark: SparkSession, data_dir: str, out_dir: str | None = N
     ``benchmark_timings`` keeps each count's time, files and rows read per layout, and ``benchmark_sizes`` the size
     of each copy beside that of its table.
     """
+    copies = {copy.source: copy for copy in layouts.FILTER_COPIES}
 
     def count(table: str, select: Callable[[DataFrame], DataFrame]) -> Query:
-        copy = layouts.TUNED_COPIES[table]
-        return lambda shop: select(shop[copy if copy in shop else table]).agg(F.count("*").alias("matches"))
+        return lambda shop: select(copies[table].read(shop)).agg(F.count("*").alias("matches"))
 
     counts = {name: count(*standard) for name, standard in filters.STANDARD_FILTERS.items()}
     with Shop(spark, data_dir).revise(out_dir) as revision:
-        layouts.store_by_price(revision)
-        layouts.store_by_date(revision, "pedidos")
-        layouts.store_by_date(revision, "pedidos_completos")
+        for copy in copies.values():
+            copy.store(revision)
         _report_sizes(revision, list(layouts.TUNED_COPIES.values()), COUNT_SIZES)
         return compare_layouts(revision, counts, COUNT_READINGS)
 
@@ -51,8 +50,8 @@ def benchmark_rankings(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     by_customer = layouts.HISTORIES["customer"]
     with Shop(spark, data_dir).revise(out_dir) as revision:
-        by_customer.store(revision)
-        layouts.store_lines_by_date(revision)
+        by_customer.layout.store(revision)
+        layouts.LINES_BY_DATE.store(revision)
         layouts.store_by_price_place(revision)
         _report_sizes(revision, [filters.PRODUCTS_BY_PLACE, by_customer.copy, filters.LINES_BY_DATE], RANKING_SIZES)
         entries = compare_layouts(revision, RANKINGS, RANKING_READINGS)
@@ -80,8 +79,7 @@ def _cheapest(count: int, **wanted: int | bool) -> Query:
 
 
 def _busiest_customers(shop: Shop) -> DataFrame:
-    copy = layouts.HISTORIES["customer"].copy
-    counts = shop[copy if copy in shop else "pedidos"].groupBy("cliente_id").count()
+    counts = layouts.HISTORIES["customer"].layout.read(shop).groupBy("cliente_id").count()
     customers = shop["clientes"].join(counts, "cliente_id", "left")
     entries = customers.selectExpr("cliente_id AS row_id", "nombre", "coalesce(count, 0) AS row_count")
     return entries.orderBy(F.desc("row_count"), "row_id").limit(10)

@@ -12,10 +12,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mostrador.operators.layout import bloom_filtered, fetch, shard_count, shard_of, sharded
+from mostrador.operators.copies import Copy
+from mostrador.operators.layout import bloom_filtered, fetch, shard_of
 from mostrador.sources.shop import Shop
 
-CUSTOMERS_BY_EMAIL = "clientes_por_email"
 EMAIL_KEY = "email_key"
 
 
@@ -24,6 +24,16 @@ def with_email_key(rows: DataFrame, email: str = "email") -> DataFrame:
     return rows.withColumn(EMAIL_KEY, F.lower(email))
 
 
+CUSTOMERS_BY_EMAIL = Copy(
+    "clientes_por_email",
+    "clientes",
+    (EMAIL_KEY,),
+    with_email_key,
+    shards_per_split=1,
+    options=lambda customers: bloom_filtered(customers, EMAIL_KEY),
+)
+
+
 def under_email(shop: Shop, table: str, emails: Sequence[str]) -> DataFrame:
     """The rows that a table holds under the keys of a few ``emails``."""
     keys, shards = [F.lower(F.lit(email)) for email in emails], shop.declared(table).shards
@@ -39,12 +49,12 @@ def find_customers(shop: Shop, emails: DataFrame | Sequence[str] | str) -> DataF
     listed = None if isinstance(emails, DataFrame) else [emails] if isinstance(emails, str) else list(emails)
     searches = emails if listed is None else shop.spark.range(1).select(F.explode(F.lit(listed).cast("array<string>")))
     searches = with_email_key(searches.toDF("search_email").distinct(), "search_email")
-    if CUSTOMERS_BY_EMAIL not in shop:
+    if CUSTOMERS_BY_EMAIL.name not in shop:
         found = with_email_key(shop["clientes"]).join(searches, EMAIL_KEY)
     elif listed is None:
-        found = fetch(shop, CUSTOMERS_BY_EMAIL, searches, EMAIL_KEY)
+        found = fetch(shop, CUSTOMERS_BY_EMAIL.name, searches, EMAIL_KEY)
     else:
-        found = under_email(shop, CUSTOMERS_BY_EMAIL, listed).join(searches, EMAIL_KEY)
+        found = under_email(shop, CUSTOMERS_BY_EMAIL.name, listed).join(searches, EMAIL_KEY)
     return found.select("search_email", *shop.declared("clientes").columns)
 
 
@@ -56,13 +66,9 @@ def customers_by_email(spark: SparkSession, data_dir: str, *, emails: Sequence[s
 
 def customer_email_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the customers for lookup by email, and report from that copy each key's accounts and spellings."""
-    shop = Shop(spark, data_dir)
-    customers = shop["clientes"]
-    layout = dict(partition_by=["shard"], shards=shard_count(customers), options=bloom_filtered(customers, EMAIL_KEY))
-    with shop.revise(out_dir) as revision:
-        arranged = sharded(with_email_key(customers), layout["shards"], EMAIL_KEY, "cliente_id")
-        revision.derive(CUSTOMERS_BY_EMAIL, arranged, source="clientes", **layout)
-    return revision[CUSTOMERS_BY_EMAIL].groupBy(EMAIL_KEY).agg(
+    with Shop(spark, data_dir).revise(out_dir) as revision:
+        CUSTOMERS_BY_EMAIL.store(revision)
+    return CUSTOMERS_BY_EMAIL.read(revision).groupBy(EMAIL_KEY).agg(
         F.count("*").alias("accounts"),
         F.count_if(F.col("email") != F.col(EMAIL_KEY)).alias("with_capitals"),
         F.min("cliente_id").alias("first_cliente_id"),

@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import asdict, dataclass, replace
 from functools import partial
-from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +20,6 @@ from mostrador.operators.joins import broadcast_if_small
 from mostrador.operators.layout import shard_count, shard_of, spread
 from mostrador.operators.segments import upsert
 from mostrador.session import checkpoint
-from mostrador.sources.files import Folder
 from mostrador.sources.shop import Revision, Shop
 from mostrador.sources.tables import Table
 
@@ -58,7 +56,7 @@ def with_index(
     files of its table, nothing is read or published.
     """
     holders = [] if rebuild else [Shop(shop.spark, out_dir), shop] if out_dir else [shop]
-    files, tables = _stamp(shop, index.source), (index.name, index.basis)
+    files, tables = shop.stamp(index.source), (index.name, index.basis)
     known = index.basis, (like or index).basis
     notes = [(held, held.notes[name]) for name in known for held in holders if name in held.notes]
     for held, note in notes:
@@ -104,10 +102,3 @@ def _arranged(rows: DataFrame, shards: int | None) -> DataFrame:
     if "token" in rows.columns:
         return inverted_index.arranged(rows, shards)
     return rows.withColumn("shard", shard_of(F.col(_ID), shards)).hint("rebalance", "shard") if shards else rows
-
-
-def _stamp(shop: Shop, table: str) -> str:
-    """A text that changes with the table's files. Only a whole export can be overwritten or added to in place."""
-    export = f"/{table}.parquet"
-    stamps = (Folder(shop.spark, path).stamp() if path.endswith(export) else path for path in shop.paths(table))
-    return sha256(" ".join(stamps).encode()).hexdigest()

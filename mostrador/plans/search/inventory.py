@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.conditions import Field
-from mostrador.operators.hilbert import along_curve
+from mostrador.operators.copies import Copy
 from mostrador.operators.joins import union_all
 from mostrador.operators.layout import small_row_groups
 from mostrador.sources.shop import Shop
 
-INVENTORY = "productos_por_stock_y_precio"
+INVENTORY = Copy("productos_por_stock_y_precio", "productos", ("stock", "precio"), curve=True, options=small_row_groups)
 
 Range = tuple[int | Decimal | None, int | Decimal | None]
 
@@ -32,16 +32,13 @@ def products_within(shop: Shop, stock: Range = _OPEN, price: Range = _OPEN) -> D
     None leaves an end open. Null stock is within only the range that is open at both ends.
     """
     wanted = Field("stock").between(*stock) & Field("precio").between(*price)
-    return shop[INVENTORY if INVENTORY in shop else "productos"].where(wanted.column())
+    return INVENTORY.read(shop).where(wanted.column())
 
 
 def stock_price_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store all products along a Hilbert curve through stock and price, and answer the inventory searches from it."""
-    shop = Shop(spark, data_dir)
-    products = shop["productos"]
-    with shop.revise(out_dir) as revision:
-        arranged = along_curve(products, ["stock", "precio"], "producto_id")
-        revision.derive(INVENTORY, arranged, source="productos", options=small_row_groups(products))
+    with Shop(spark, data_dir).revise(out_dir) as revision:
+        INVENTORY.store(revision)
     return union_all(
         products_within(revision, **ranges).select(
             F.lit(name).alias("search_name"), "producto_id", "nombre", "precio", "stock"

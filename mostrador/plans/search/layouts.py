@@ -1,6 +1,6 @@
 """Copies of the tables arranged for one kind of access, in the role that indexes have in a database.
 
-A copy is never stale: a version that changes the table drops it, until its job is run again.
+A copy is never stale: a version that changes the table drops it, until ``refresh_copies`` or its job is run.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from mostrador.domain import TODAY
 from mostrador.functions.dates import month_start
 from mostrador.functions.logic import zero_filled
 from mostrador.functions.money import sum_amount
+from mostrador.operators.copies import Copy
 from mostrador.operators.joins import broadcast_if_small, lookup, union_all
-from mostrador.operators.layout import clustered, fetch, shard_count, shard_of, sharded, small_row_groups
+from mostrador.operators.layout import clustered, fetch, shard_count, shard_of, small_row_groups
 from mostrador.operators.ranking import number_within, top
 from mostrador.plans.common import line_totals, summed_line_totals, with_customer, with_line_totals
 from mostrador.plans.search import filters
@@ -24,54 +25,44 @@ from mostrador.session import rows_per_task
 from mostrador.sources import feed
 from mostrador.sources.shop import Revision, Shop
 
-TUNED_COPIES = {
-    "productos": "productos_por_precio",
-    "pedidos": "pedidos_por_fecha",
-    "pedidos_completos": "pedidos_completos_por_fecha",
-}
 BUCKETED_ORDERS, BUCKETED_LINES = "pedidos_por_id", "items_por_pedido"
-PRODUCTS_BY_ID = "productos_por_id"
-
 
-def store_by_price(revision: Revision) -> None:
-    """One folder per category, sorted by price within."""
-    _store_by_category(revision, TUNED_COPIES["productos"], revision["productos"], "precio")
 
+def _by_date(name: str, source: str, **inheriting) -> Copy:
+    """One folder per month, sorted by date within. Undated rows share a folder."""
 
-def store_by_price_place(revision: Revision) -> None:
-    """One folder per category, sorted by the products' place in price order among those with the same ``activo``."""
-    grouped = revision["productos"].withColumn("_group", F.struct("categoria_id", "activo"))
-    placed = number_within(grouped, "_group", filters.BY_PRICE, filters.PRICE_PLACE).drop("_group")
-    _store_by_category(revision, filters.PRODUCTS_BY_PLACE, placed, filters.PRICE_PLACE)
-
+    def with_month(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(filters.MONTH, month_start("fecha_pedido"))
 
-def _store_by_category(revision: Revision, name: str, products: DataFrame, order: str) -> None:
-    layout = dict(partition_by=["categoria_id"], options=small_row_groups(revision["productos"]))
-    revision.derive(name, clustered(products, "categoria_id", order, "producto_id"), source="productos", **layout)
+    return Copy(name, source, ("fecha_pedido",), with_month, partition_by=(filters.MONTH,), **inheriting)
 
 
-def store_by_date(revision: Revision, table: str) -> None:
-    """One folder per month, sorted by date within."""
-    orders = _by_month(revision[table], "pedido_id")
-    revision.derive(TUNED_COPIES[table], orders, source=table, partition_by=[filters.MONTH])
+PRODUCTS_BY_ID = Copy("productos_por_id", "productos", ("producto_id",), shards_per_split=4)
+PRODUCTS_BY_PRICE = Copy(
+    "productos_por_precio", "productos", ("precio",), partition_by=("categoria_id",), options=small_row_groups
+)
+ORDERS_BY_DATE = _by_date("pedidos_por_fecha", "pedidos")
+LINES_BY_DATE = _by_date(filters.LINES_BY_DATE, "items_pedido", parent="pedidos", inherited=("fecha_pedido",))
 
+# The copies for the standard filters, and each one's name by its table.
+FILTER_COPIES = PRODUCTS_BY_PRICE, ORDERS_BY_DATE, _by_date("pedidos_completos_por_fecha", "pedidos_completos")
+TUNED_COPIES = {copy.source: copy.name for copy in FILTER_COPIES}
 
-def store_lines_by_date(revision: Revision) -> None:
-    """All lines with their order's date, arranged likewise. Lines of unknown or undated orders share one folder."""
-    dates = revision["pedidos"].select("pedido_id", "fecha_pedido")
-    lines = _by_month(lookup(revision["items_pedido"], dates, "pedido_id"), "item_id")
-    revision.derive(filters.LINES_BY_DATE, lines, source="items_pedido", joined="pedidos", partition_by=[filters.MONTH])
 
-
-def _by_month(rows: DataFrame, row_id: str) -> DataFrame:
-    return clustered(rows.withColumn(filters.MONTH, month_start("fecha_pedido")), filters.MONTH, "fecha_pedido", row_id)
+def store_by_price_place(revision: Revision) -> None:
+    """One folder per category, sorted by the products' place in price order among those with the same ``activo``."""
+    grouped = revision["productos"].withColumn("_group", F.struct("categoria_id", "activo"))
+    placed = number_within(grouped, "_group", filters.BY_PRICE, filters.PRICE_PLACE).drop("_group")
+    layout = dict(partition_by=["categoria_id"], options=small_row_groups(revision["productos"]))
+    rows = clustered(placed, "categoria_id", filters.PRICE_PLACE)
+    revision.derive(filters.PRODUCTS_BY_PLACE, rows, source="productos", **layout)
 
 
 def product_price_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the products by category and price, and answer two price-ordered listings from that copy."""
     with Shop(spark, data_dir).revise(out_dir) as revision:
-        store_by_price(revision)
-    copy, shown = revision[TUNED_COPIES["productos"]], ["nombre", "precio", "stock"]
+        PRODUCTS_BY_PRICE.store(revision)
+    copy, shown = PRODUCTS_BY_PRICE.read(revision), ["nombre", "precio", "stock"]
     listings = union_all(
         copy.where(condition).select(F.lit(name).alias("search_name"), "producto_id", *shown)
         for name, condition in (("price_range", filters.in_price_range()), ("category_stock", filters.stocked_in()))
@@ -91,8 +82,8 @@ def recent_orders_layout(
 ) -> DataFrame:
     """Store the orders by date, and list from that copy the latest recent orders with their customers."""
     with Shop(spark, data_dir).revise(out_dir) as revision:
-        store_by_date(revision, "pedidos")
-    orders = with_customer(filters.recent(revision[TUNED_COPIES["pedidos"]], days, today), revision)
+        ORDERS_BY_DATE.store(revision)
+    orders = with_customer(filters.recent(ORDERS_BY_DATE.read(revision), days, today), revision)
     latest = top(orders, count, F.desc("fecha_pedido"), F.desc("pedido_id"))
     return latest.select("place", "pedido_id", "cliente", "email", "fecha_pedido", "total", "estado")
 
@@ -102,32 +93,28 @@ def recent_sales_layout(
 ) -> DataFrame:
     """Store the lines by their order's month, and sum up each product's recent sales from that copy.
 
-    As long as neither table changes, ``refresh_hot_products`` then reads only the recent months too.
+    While the copy is current, ``refresh_hot_products`` reads only the recent months too.
     """
     with Shop(spark, data_dir).revise(out_dir) as revision:
-        store_lines_by_date(revision)
+        LINES_BY_DATE.store(revision)
     return line_totals(filters.recent_lines(revision, days, today), "producto_id")
 
 
 def products_with_ids(shop: Shop, rows: DataFrame) -> DataFrame:
     """Join the products to the ``rows`` that name them. Of the copy by id, only the shards that hold one are read."""
-    if PRODUCTS_BY_ID in shop:
-        return fetch(shop, PRODUCTS_BY_ID, rows, "producto_id")
+    if PRODUCTS_BY_ID.name in shop:
+        return fetch(shop, PRODUCTS_BY_ID.name, rows, "producto_id")
     return shop["productos"].join(rows, "producto_id")
 
 
-def product_id_layout(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, shards: int | None = None
-) -> DataFrame:
+def product_id_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the products for access by id, and list from that copy those with pending price changes.
 
     Word searches then fetch their hits from the copy as well, instead of scanning the products.
     """
     shop = Shop(spark, data_dir)
-    shards = shards or 4 * shard_count(shop["productos"])
     with shop.revise(out_dir) as revision:
-        rows = sharded(shop["productos"], shards, "producto_id")
-        revision.derive(PRODUCTS_BY_ID, rows, source="productos", partition_by=["shard"], shards=shards)
+        PRODUCTS_BY_ID.store(revision)
     offers = feed.pending(shop, "precio").groupBy("producto_id")
     offers = offers.agg(F.count("*").alias("requests"), F.min("importe").alias("lowest_offer"))
     return products_with_ids(revision, offers).select("producto_id", "nombre", "precio", "requests", "lowest_offer")
@@ -172,10 +159,9 @@ class History(NamedTuple):
     owners: str
     amount: str
 
-    def store(self, revision: Revision) -> None:
-        shards = shard_count(revision[self.table])
-        rows = sharded(revision[self.table], shards, self.key, revision.declared(self.table).id_column)
-        revision.derive(self.copy, rows, source=self.table, partition_by=["shard"], shards=shards)
+    @property
+    def layout(self) -> Copy:
+        return Copy(self.copy, self.table, (self.key,), shards_per_split=1)
 
     def of(self, shop: Shop, owner_id: int) -> DataFrame:
         """One owner's rows, from the few row groups of one shard that can hold them."""
@@ -197,7 +183,7 @@ def customer_product_layout(spark: SparkSession, data_dir: str, out_dir: str | N
     shop = Shop(spark, data_dir)
     with shop.revise(out_dir) as revision:
         for history in HISTORIES.values():
-            history.store(revision)
+            history.layout.store(revision)
 
     def summary(access_by: str, history: History) -> DataFrame:
         figures = revision[history.copy].groupBy(history.key).agg(

@@ -13,8 +13,9 @@ from mostrador.domain import PENDING, PROCESSING, TODAY
 from mostrador.functions.conditions import Condition, Field
 from mostrador.functions.logic import or_zero
 from mostrador.functions.money import sum_amount
+from mostrador.operators.copies import Copy
 from mostrador.operators.joins import union_all
-from mostrador.operators.layout import clustered, small_row_groups
+from mostrador.operators.layout import small_row_groups
 from mostrador.sources.shop import Shop
 
 FULL_TABLE = "full"
@@ -38,6 +39,11 @@ class PartialCopy(NamedTuple):
     holds: Selection
     order: tuple[str, ...]
 
+    @property
+    def layout(self) -> Copy:
+        table, condition = self.holds
+        return Copy(self.name, table, self.order, lambda rows: rows.where(condition.column()), options=small_row_groups)
+
     def covers(self, search: Selection, shop: Shop) -> bool:
         types = shop.declared(search.table).columns
         return search.table == self.holds.table and search.condition.implies(self.holds.condition, types)
@@ -68,9 +74,8 @@ STANDARD_SEARCHES = (
 def with_partial_copies(shop: Shop, out_dir: str | None = None) -> Shop:
     """Write the partial copies, each sorted by the columns that it is searched by."""
     with shop.revise(out_dir) as revision:
-        for name, (table, condition), order in PARTIAL_COPIES.values():
-            rows = clustered(shop[table].where(condition.column()), *order)
-            revision.derive(name, rows, source=table, options=small_row_groups(shop[table]))
+        for copy in PARTIAL_COPIES.values():
+            copy.layout.store(revision)
     return revision
 
 

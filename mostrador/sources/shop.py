@@ -17,6 +17,7 @@ from concurrent.futures import Future
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import asdict, replace
 from functools import cached_property, reduce
+from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -44,13 +45,6 @@ def _part_number(path: str) -> int:
     return int(path.rpartition(f"/{_PART}=")[2])
 
 
-def _readable_as(stored_type: str, sql_type: str) -> bool:
-    """Whether Parquet files of one type can stay under a type that it has been widened to."""
-    types = stored_type, sql_type
-    same_kind = all(name.endswith("int") for name in types) or all(name.startswith("decimal") for name in types)
-    return stored_type == sql_type or same_kind
-
-
 class Shop:
     """The tables of one folder, at its latest version unless ``version`` names an earlier one.
 
@@ -165,6 +159,12 @@ class Shop:
             raise KeyError(f"{self.folder.uri} has no table {name}.")
         return self._paths[name]
 
+    def stamp(self, *names: str) -> str:
+        """A text that changes with these tables' files. Only a whole export can be overwritten or added to in place."""
+        paths = [(path, path.endswith(f"/{name}.parquet")) for name in names for path in self.paths(name)]
+        stamps = (Folder(self.spark, path).stamp() if exported else path for path, exported in paths)
+        return sha256(" ".join(stamps).encode()).hexdigest()
+
     @contextmanager
     def revise(self, out_dir: str | None = None) -> Iterator[Revision]:
         """Collect changes in a ``with`` block and publish them to ``out_dir`` if it ends without an error.
@@ -222,8 +222,7 @@ class Revision(Shop):
         """
         table, paths, files = self.declared(name), self.paths(name), set(files)
         rows, opened = change(self.in_files(name, files)), {file.rpartition("/")[0] for file in files - set(paths)}
-        same_columns = all(_readable_as(table.columns.get(column, ""), sql_type) for column, sql_type in rows.dtypes)
-        if table.segments or not opened <= set(paths) or not same_columns:
+        if table.segments or not opened <= set(paths) or not table.readable_as(rows):
             self.replace(name, change(self[name]))
         elif files:
             siblings = map(plain_path, self._read(name, sorted(opened)).inputFiles())

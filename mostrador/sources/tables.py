@@ -5,6 +5,7 @@ Parquet enforces none of it; ``mostrador.operators.validation`` checks rows agai
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
@@ -60,6 +61,14 @@ def references(column: str, parent: str, cascades: bool = False) -> Rule:
     return Rule("reference", column, parent=parent, cascades=cascades)
 
 
+def _widens(stored: str, wanted: str) -> bool:
+    decimals = [re.fullmatch(r"decimal\((\d+),(\d+)\)", sql_type) for sql_type in (stored, wanted)]
+    if all(decimals):
+        (digits, scale), (new_digits, new_scale) = (map(int, found.groups()) for found in decimals)
+        return new_scale == scale and new_digits >= digits
+    return stored == wanted or (stored, wanted) == ("int", "bigint")
+
+
 class Segment(NamedTuple):
     """How many keys a segment supersedes in older ones, and the folder of those ``keys`` unless its rows have all."""
 
@@ -117,6 +126,12 @@ class Table:
     def key_ddl(self) -> str:
         return f"`{self.segment_key}` {self.columns[self.segment_key]}"
 
+    def readable_as(self, rows: DataFrame) -> bool:
+        """Whether this table's files can be read with the columns of ``rows``: the same ones, at most wider."""
+        wanted = dict(rows.dtypes)
+        fitting = (_widens(stored, wanted[name]) for name, stored in self.columns.items())
+        return wanted.keys() == self.columns.keys() and all(fitting)
+
     def writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.options(**self.options).partitionBy(*self.partition_by)
 

@@ -56,7 +56,7 @@ def test_one_copy_skips_row_groups_by_stock_by_price_and_by_both(spark, make_sho
     products = [dict(producto_id=row, stock=stock, precio=Decimal(row * row) / 100) for row, stock in enumerate(stocks)]
     folder = make_shop(productos=products)
     inventory.stock_price_layout(spark, folder, out_dir)
-    assert_same_rows(stored(spark, out_dir, inventory.INVENTORY), Tables(folder)["productos"])
+    assert_same_rows(stored(spark, out_dir, inventory.INVENTORY.name), Tables(folder)["productos"])
 
     def share_read(**ranges):
         tuned, plain = compared(Shop(spark, out_dir), lambda shop: inventory.products_within(shop, **ranges))
@@ -102,7 +102,7 @@ def test_one_email_is_found_in_every_spelling_from_one_row_group(spark, make_sho
     # This one sorts among the others, so only the Bloom filter can rule it out.
     assert measured(emails.find_customers(shop, "user4x@example.com"))[1].rows_read == 0
     tuned, plain = compared(shop, lambda tables: emails.find_customers(tables, spark.sql("SELECT 'User5@example.com'")))
-    assert 0 < tuned < 1.2 * plain / shop.declared(emails.CUSTOMERS_BY_EMAIL).shards
+    assert 0 < tuned < 1.2 * plain / shop.declared(emails.CUSTOMERS_BY_EMAIL.name).shards
 
 
 def test_the_benchmarks_report_what_each_layout_read_and_takes_to_store(spark, sample_dir, out_dir):
