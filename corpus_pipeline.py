@@ -27,7 +27,7 @@ from mostrador.llm.pii import sanitise
 from mostrador.llm.simhash import drop_near_duplicates
 from mostrador.llm.substrings import remove_repeated_passages
 from mostrador.llm.toxicity.scoring import drop_toxic
-from mostrador.session import build_session, output_folder
+from mostrador.session import build_session, output_folder, releasing_scratch
 from mostrador.sources.files import Folder
 
 
@@ -82,7 +82,8 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
         if mark not in marks:
             attempts = (f"{name}-{number}" if number > 1 else name for number in count(1))
             table = next(table for table in attempts if f"{table}.parquet" not in folder)
-            stage(spark, docs, sf_dir).write.parquet(f"{folder.uri}/{table}.parquet")
+            with releasing_scratch():
+                stage(spark, docs, sf_dir).write.parquet(f"{folder.uri}/{table}.parquet")
             marks.create_text(mark, table)
         docs, lineage = read_table(spark, folder.uri, marks.read_text(mark)), mark
     return docs

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from mostrador import Shop
-from mostrador.session import output_folder, shared_folder
+from mostrador.session import output_folder, releasing_scratch, scratch_folder, shared_folder
+from mostrador.sources.files import Folder
 from tests.helpers import Tables, assert_same_rows, column, settings, stored
 
 
@@ -89,6 +90,15 @@ def test_unnamed_outputs_go_to_the_shared_folder(spark):
         assert output_folder(spark, None).startswith("hdfs://shared/output-")
 
 
+def test_a_block_releases_its_own_scratch_folders_and_no_others(spark):
+    folders = [scratch_folder(spark)]
+    with releasing_scratch():
+        folders.append(scratch_folder(spark))
+    folders.append(scratch_folder(spark))
+    shared = Folder(spark, shared_folder(spark))
+    assert [folder.rpartition("/")[2] in shared for folder in folders] == [True, False, True]
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
