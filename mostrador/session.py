@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -16,7 +15,6 @@ ROWS_PER_TASK = "spark.mostrador.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 500_000
 
 _CONCURRENT_STEPS = 6
-_SCRATCH: ContextVar[list] = ContextVar("scratch")
 _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -88,22 +86,9 @@ def scratch_folder(spark: SparkSession) -> str:
     system = path.getFileSystem(spark._jsc.hadoopConfiguration())
     system.mkdirs(path)
     system.deleteOnExit(path)
-    _SCRATCH.get([]).append((system, path))
     return folder
 
 
-@contextmanager
-def releasing_scratch() -> Iterator[None]:
-    """Remove the scratch folders that a ``with`` block has made as soon as it ends. Write its results within it."""
-    outer = _SCRATCH.set(made := [])
-    try:
-        yield
-    finally:
-        _SCRATCH.reset(outer)
-        for system, path in made:
-            system.delete(path, True)
-
-
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
