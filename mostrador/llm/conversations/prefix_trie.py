@@ -4,13 +4,14 @@ Only digests of the turns are shuffled. A subtree that fits a task is built ther
 batches: a random few of its conversations become a trunk, all others locate their exit from that trunk by fat binary
 search, and what hangs from each exit is a smaller subtree for the next batch. The edges are then expanded into one
 node per turn, from the last batch back to the first, each subtree handing one summary row to the trunk above it.
+
+A giant conversation is inserted page by page, all pages at once. Its later pages are built twice: first on their own,
+to learn what they add to the nodes above them, and then with all others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
-from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -20,19 +21,24 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.logic import is_true
 from mostrador.llm.arrays import python_lists, release_memory
+from mostrador.llm.conversations.pages import DIGEST_BYTES, ROOT, paged, with_later_pages
 from mostrador.llm.conversations.zfast import ZFastTrie
 from mostrador.llm.frames import stored
 from mostrador.operators.joins import broadcast_if_small, lookup, union_all
+from mostrador.operators.ranking import number_within
 
-_DIGEST_BYTES = 16
-_ROOT = bytes(_DIGEST_BYTES)
 _TRUNK_SHARE = 0.125
 _WORD = r"[^\x20\x09-\x0D]+"
 
-# What is left of a conversation: the ``path`` below the node ``anchor``, which lies in the subtree ``trunk``.
-_PATHS = "conv_id long, trunk binary, anchor binary, depth long, path array<binary>, words array<long>"
+# What is left of a page: the ``path`` below the node ``anchor``, which lies in the subtree ``trunk``, and what the
+# later pages of its conversation add to the node where it ends.
+_PATHS = (
+    "conv_id long, trunk binary, anchor binary, depth long, path array<binary>, words array<long>,"
+    " n_children long, n_leaves long, saved_tokens long"
+)
 _PATH_COLUMNS = [column.split()[0] for column in _PATHS.split(",")]
-_SUMS = ("n_convs", "n_children", "n_leaves", "saved_tokens")
+_LATER = ("n_children", "n_leaves", "saved_tokens")
+_SUMS = ("n_convs", *_LATER)
 _EXPANDED = pa.schema(
     [
         *((name, pa.binary()) for name in ("node", "parent", "trunk")),
@@ -60,9 +66,10 @@ class _Batch(NamedTuple):
     ended: DataFrame
 
 
-def gather_turns(turns: DataFrame) -> DataFrame:
-    """One row per ``conv_id`` with its ``turns`` in order, each as the ``digest`` of role and text, and its ``words``.
+def gather_turns(turns: DataFrame, turns_per_part: int = 10_000) -> DataFrame:
+    """Each ``conv_id`` with its ``turns`` in order, each as the ``digest`` of role and text, and its ``words``.
 
+    A conversation is one row, its ``part`` 0, and has a further part for every further ``turns_per_part`` turns.
     Turns are ordered by ``turn``, null first, and ties by role and then text. A null role or text counts as empty, a
     very long text counts in full, and a repeated row is another turn. Rows without a ``conv_id`` belong to no
     conversation. Other columns are ignored, and an empty table gives no rows.
@@ -72,11 +79,19 @@ def gather_turns(turns: DataFrame) -> DataFrame:
     # Only the turns that tie have to take their texts through the shuffle.
     ties = broadcast_if_small(rows.groupBy("position").count().where("count > 1"))
     spelled = F.concat(F.length("role").cast("string"), F.lit(":"), "role", "text")
-    digest = F.substring(F.unhex(F.sha2(spelled, 256)), 1, _DIGEST_BYTES).alias("digest")
+    digest = F.substring(F.unhex(F.sha2(spelled, 256)), 1, DIGEST_BYTES).alias("digest")
     content = F.struct(digest, F.regexp_count("text", F.lit(_WORD)).cast("long").alias("words")).alias("content")
     turn = F.struct("turn", F.when(F.col("count") > 1, F.struct("role", "text")), content)
-    gathered = lookup(rows, ties, "position").groupBy("conv_id")
-    return gathered.agg(F.sort_array(F.collect_list(turn))["content"].alias("turns"))
+    parted = lookup(rows, ties, "position").select("conv_id", turn.alias("turn"), F.lit(0).cast("long").alias("part"))
+
+    giants = broadcast_if_small(rows.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
+    if not giants.isEmpty():
+        # Their arrival lets the range sort divide even repeats of one row, whose order cannot matter.
+        theirs = lookup(parted, giants, "conv_id", "left_semi").withColumn("arrival", F.monotonically_increasing_id())
+        theirs = number_within(stored(theirs), "conv_id", ["turn", "arrival"], "place")
+        theirs = theirs.selectExpr("conv_id", "turn", f"(place - 1) div {turns_per_part} AS part")
+        parted = lookup(parted, giants, "conv_id", "left_anti").unionByName(theirs)
+    return stored(parted.groupBy("conv_id", "part").agg(F.sort_array(F.collect_list("turn"))["content"].alias("turns")))
 
 
 def prefix_trie(conversations: DataFrame, turns_per_task: int = 100_000) -> PrefixTrie:
@@ -88,39 +103,40 @@ def prefix_trie(conversations: DataFrame, turns_per_task: int = 100_000) -> Pref
     in that subtree that all members but one would repeat.
 
     The root has depth 0 and no parent. Copies of a conversation end at the same node, and one without turns ends at
-    the root. Without conversations there are no nodes. ``turns_per_task`` bounds memory, not results; only a single
-    conversation is never divided, at a few dozen bytes per turn.
+    the root. Without conversations there are no nodes. ``turns_per_task`` bounds memory, however many conversations
+    share an opening and however long one is; it changes nothing but the digests. Parts may have any sizes, and
+    ``part`` may be left out if every conversation is one row.
     """
-
-    @F.arrow_udf("array<binary>")
-    def prefixes(digests: pa.Array) -> pa.Array:
-        chains = (list(accumulate(turns, _child, initial=_ROOT))[1:] for turns in python_lists(digests))
-        return pa.array(chains, pa.list_(pa.binary()))
-
-    root, depth = F.lit(_ROOT), F.lit(0).cast("long")
-    paths = conversations.select("conv_id", root, root, depth, prefixes("turns.digest"), "turns.words")
-    paths = stored(paths.toDF(*_PATH_COLUMNS))
-
-    parts, grafts = [], _grafts(paths.limit(0))
-    for batch in reversed(list(_batches(paths, turns_per_task))):
-        inserted = batch.inserted.withColumn("block", _dealt(_head(), batch.blocks)).groupBy("block")
-        hanging = _renamed(grafts.withColumn("block", _dealt("trunk", batch.blocks))).groupBy("block")
-        parts.append(stored(inserted.cogroup(hanging).applyInArrow(_expand, _NODES)))
-        grafts = _grafts(batch.ended, parts[-1].where("trunk IS NOT NULL"))
-
-    top = grafts.withColumns({"node": root, "depth": depth, "n_leaves": F.greatest("n_leaves", F.lit(1))})
-    top, nodes = stored(top.drop("trunk", "anchor")), union_all(parts)
+    root = F.lit(ROOT)
+    pages = stored(paged(conversations, max(1, int(_TRUNK_SHARE * turns_per_task)))).withColumn("trunk", root)
+    nothing = dict.fromkeys(_LATER, F.lit(0).cast("long"))
+    paths = pages.withColumns(nothing | {"n_children": F.col("continued").cast("long")})
+    if not (deep := paths.where("depth > 0")).isEmpty():
+        paths = with_later_pages(pages, _build(deep, turns_per_task)[0][-1].where("trunk IS NOT NULL"))
+    parts, grafts = _build(paths, turns_per_task)
+
+    as_root = {"node": root, "depth": F.lit(0).cast("long"), "n_leaves": F.greatest("n_leaves", F.lit(1))}
+    top = stored(grafts.where(F.col("anchor") == root).withColumns(as_root).drop("trunk", "anchor"))
+    nodes = union_all(parts)
     hosts = stored(union_all([top, nodes.where("grafted")]).selectExpr("node AS parent", "conv_id AS parent_conv_id"))
     heads = lookup(nodes.where("trunk IS NOT NULL").drop("parent_conv_id"), hosts, "parent")
     nodes = union_all([top, heads, nodes.where("trunk IS NULL")])
+    end = F.coalesce(F.try_element_at("path", F.lit(-1)), root).alias("node")
     return PrefixTrie(
         nodes.select("node", "parent", "conv_id", "depth", "parent_conv_id", *_SUMS),
-        paths.select("conv_id", F.coalesce(F.try_element_at("path", F.lit(-1)), root).alias("node")),
+        pages.where("NOT continued").select("conv_id", end),
     )
 
 
-def _child(prefix: bytes, turn: bytes) -> bytes:
-    return blake2b(prefix + turn, digest_size=_DIGEST_BYTES).digest()
+def _build(paths: DataFrame, turns_per_task: int) -> tuple[list[DataFrame], DataFrame]:
+    """The nodes of each batch, from the last back to the first, and what hangs from each anchor of ``paths``."""
+    parts, grafts = [], _grafts(paths.limit(0))
+    for batch in reversed(list(_batches(paths.select(*_PATH_COLUMNS), turns_per_task))):
+        inserted = batch.inserted.withColumn("block", _dealt(_head(), batch.blocks)).groupBy("block")
+        hanging = _renamed(grafts.withColumn("block", _dealt("trunk", batch.blocks))).groupBy("block")
+        parts.append(stored(inserted.cogroup(hanging).applyInArrow(_expand, _NODES)))
+        grafts = _grafts(batch.ended, parts[-1].where("trunk IS NOT NULL"))
+    return parts, grafts
 
 
 def _head() -> Column:
@@ -176,12 +192,13 @@ def _below(trunks: DataFrame, waiting: DataFrame) -> DataFrame:
         "depth + shared AS depth",
         "slice(path, shared + 1, size(path)) AS path",
         "slice(words, shared + 1, size(words)) AS words",
+        *_LATER,
     )
 
 
 def _grafts(ended: DataFrame, *subtrees: DataFrame) -> DataFrame:
-    """Sum up, per ``anchor``, the conversations that end there and the subtrees, given by their top nodes, below."""
-    ends = ended.selectExpr("trunk", "anchor", "conv_id", "1L", "0L", "0L", "0L")
+    """Sum up, per ``anchor``, the pages that end there and the subtrees, given by their top nodes, below."""
+    ends = ended.selectExpr("trunk", "anchor", "conv_id", "1L", *_LATER)
     hanging = (
         tops.selectExpr("trunk", "parent", "conv_id", "n_convs", "1L", "n_leaves", "saved_tokens") for tops in subtrees
     )
@@ -207,20 +224,22 @@ def _expand(inserted: pa.Table, grafts: pa.Table) -> pa.Table:
 
     for graft in zip(*(grafts[name].to_pylist() for name in ("anchor", "conv_id", *_SUMS))):
         hand_over(*graft)
-    for conv_id, path in zip(conv_ids, paths):
-        hand_over(path[-1], conv_id, 1, 0, 0, 0)
+    for conv_id, path, *later in zip(conv_ids, paths, *(inserted[name].to_pylist() for name in _LATER)):
+        hand_over(path[-1], conv_id, 1, *later)
+    hosts = pa.array([node for node, (_, _, n_children, *_) in arriving.items() if n_children], pa.binary())
 
     rows = []
     for edge in sorted(ZFastTrie(paths).edges(), key=lambda edge: -edge.top):
         path = paths[edge.owner]
         for turn in reversed(range(edge.top, edge.bottom)):
             conv_id, n_convs, n_children, n_leaves, saved = arriving.pop(path[turn])
-            n_leaves, saved = n_leaves or 1, saved + (n_convs - 1) * words[edge.owner][turn]
+            n_leaves, saved = n_leaves if n_children else 1, saved + (n_convs - 1) * words[edge.owner][turn]
             parent, trunk = (path[turn - 1], None) if turn else (anchors[edge.owner], trunks[edge.owner])
             depth = depths[edge.owner] + turn + 1
             rows.append((path[turn], parent, trunk, depth, conv_id, n_convs, n_children, n_leaves, saved))
-            hand_over(parent, conv_id, n_convs, 1, n_leaves, saved)
+            if turn:
+                hand_over(parent, conv_id, n_convs, 1, n_leaves, saved)
 
     nodes = pa.table(list(zip(*rows)), schema=_EXPANDED) if rows else _EXPANDED.empty_table()
     nodes = nodes.append_column("parent_conv_id", nodes["conv_id"].take(pc.index_in(nodes["parent"], nodes["node"])))
-    return nodes.append_column("grafted", pc.is_in(nodes["node"], grafts["anchor"].combine_chunks()))
+    return nodes.append_column("grafted", pc.is_in(nodes["node"], hosts))

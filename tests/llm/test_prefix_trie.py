@@ -1,5 +1,5 @@
 from hashlib import sha256
-from itertools import accumulate, combinations
+from itertools import accumulate, combinations, product
 from os.path import commonprefix
 
 import pytest
@@ -82,6 +82,41 @@ def test_a_common_opening_and_a_common_conversation_crowd_no_task(spark, monkeyp
     ]
 
 
+def test_parts_of_any_sizes_give_the_same_trie(spark):
+    rows = odd_turns()
+    parts = gather_turns(spark.createDataFrame(rows, TURNS), turns_per_part=5)
+    assert parts.selectExpr("max(size(turns))", "max(part)").first() == (5, 59)
+    uneven = parts.selectExpr("conv_id", "part", "slice(turns, if(part = 0, 3, 1), if(part = 2, 0, 5)) AS turns")
+    chats = {conv_id: turns[2:10] + turns[15:] for conv_id, turns in in_order(rows).items()}
+    assert_same_rows(records(trie_report(prefix_trie(uneven, turns_per_task=800))), plain_trie(chats))
+
+
+def test_giant_conversations_crowd_no_row_and_no_task(spark, monkeypatch):
+    expand = building._expand
+
+    def bounded(inserted, grafts):
+        sizes = [len(path) for path in inserted["path"]]
+        assert max(sizes, default=0) <= 500 and sum(sizes) < 15_000
+        return expand(inserted, grafts)
+
+    monkeypatch.setattr(building, "_expand", bounded)
+    # Made-up chats of 30,000 turns: 0 and 1 part after 20,250, and 2 is one row that is repeated throughout.
+    turns = spark.range(90_000).selectExpr("id % 3 AS conv_id", "if(conv_id = 2, 0, id div 3) AS turn", "'a' AS role")
+    turns = turns.selectExpr("*", "concat(turn, ' of ', if(turn < 20250, conv_id div 2, conv_id)) AS text")
+    report = trie_report(prefix_trie(gather_turns(turns, turns_per_part=700), turns_per_task=4000))
+    nodes = {(row.conv_id, row.depth): row[2:-1] for row in report.collect()}
+    assert nodes == {
+        (0, 0): (None, 3, 2, 3, 3 * 20_250),
+        **{(0, depth): (0, 2, 1 + (depth == 20_250), 2, 3 * (20_251 - depth)) for depth in range(1, 20_251)},
+        **{(own, depth): (own * (depth > 20_251), 1, depth < 30_000, 1, 0) for own, depth in tails(20_251, 0, 1)},
+        **{(own, depth): (own * (depth > 1), 1, depth < 30_000, 1, 0) for own, depth in tails(1, 2)},
+    }
+
+
+def tails(start, *conv_ids):
+    return product(conv_ids, range(start, 30_001))
+
+
 def test_conversations_without_turns_end_at_a_root_that_is_a_leaf(spark):
     # Made-up turns.
     gathered = gather_turns(spark.createDataFrame([(10, 0, "user", "hi"), (9, 0, "user", "ho")], TURNS))
