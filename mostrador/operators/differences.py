@@ -2,18 +2,45 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.operators.joins import broadcast_if_small
-from mostrador.sources.files import plain_path
-from mostrador.sources.shop import Shop
+from mostrador.sources.files import Folder, plain_path
+from mostrador.sources.shop import Shop, has_version
 
 IDS_PER_RANGE = 256
 
 _RANGE = "_range"
 
 
+class Baseline(NamedTuple):
+    """The version in which something was made from some tables, so that it can later catch up with their changes."""
+
+    folder: str
+    version: int
+    stamp: str
+
+    @classmethod
+    def of(cls, shop: Shop, *tables: str) -> Baseline:
+        """The number of files is part of the stamp, as a folder may lose those that later versions do not list."""
+        files = sum(len(shop[table].inputFiles()) for table in tables)
+        return cls(shop.folder.uri, shop.version, f"{shop.stamp(*tables)} {files}")
+
+    def reopen(self, current: Shop, *tables: str) -> Shop | None:
+        """That version, unless one of these tables had other columns, or its files are retired or overwritten."""
+        if not has_version(current.spark, self.folder, self.version):
+            return None
+        earlier = Shop(current.spark, self.folder, self.version)
+        if not all(table in earlier and earlier.declared(table).readable_as(current[table]) for table in tables):
+            return None
+        superseded = (path for table in tables for path in set(earlier.paths(table)) - set(current.paths(table)))
+        intact = all(Folder(current.spark, path).exists() for path in superseded)
+        return earlier if intact and self == Baseline.of(earlier, *tables) else None
+
+
 def differences(old: DataFrame, new: DataFrame, key: str, ids_per_range: int = IDS_PER_RANGE) -> DataFrame:
     """Each ``key`` whose row differs, with its other columns as ``old`` and ``new``; null where it has no row.
 

@@ -1,8 +1,11 @@
 """Keep the indexes of the product texts current, at a cost that follows what has changed.
 
-Any change to a table drops its indexes from the version, but a note remembers their files. Beside its postings, an
-index stores what it was built from. Comparing that with the table tells which ids have another text, and only their
-postings are written, as a new segment. After a change of just stock or price, nothing is.
+Any change to a table drops its indexes from the version, but a note remembers their files and the version that they
+were true in. Comparing the table's files that have been replaced or added since tells which ids have another text,
+and only their postings are written, as a new segment. After a change of just stock or price, nothing is.
+
+Beside its postings, an index stores what it was built from. If the earlier files are gone, or the texts now come from
+another table, all texts are compared with that.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mostrador.operators import inverted_index
-from mostrador.operators.differences import differences
+from mostrador.operators.differences import Baseline, differences, unshared_rows
 from mostrador.operators.joins import broadcast_if_small
 from mostrador.operators.layout import shard_count, shard_of, spread
 from mostrador.operators.segments import upsert
@@ -43,9 +46,6 @@ class TextIndex:
     basis_shards: int = 0
     source: str = "productos"
 
-    def texts(self, shop: Shop) -> DataFrame:
-        return shop[self.source].select(F.col(shop.declared(self.source).id_column).alias(_ID), *TEXT_COLUMNS)
-
 
 def with_index(
     shop: Shop, index: TextIndex, out_dir: str | None, *, rebuild: bool = False, like: TextIndex | None = None
@@ -68,14 +68,28 @@ def with_index(
             _, note = notes[0]
             for name, declared, paths in zip(tables, note["declared"], note["paths"]):
                 revision.adopt(name, replace(Table.from_dict(declared), source=index.source), paths)
-            _update(revision, index, index.texts(shop))
+            _update(revision, index, *_to_compare(revision, index, note))
         else:
-            _build(revision, index, index.texts(shop))
+            _build(revision, index, _texts(shop[index.source]))
         declared, paths = [asdict(revision.declared(name)) for name in tables], list(map(revision.paths, tables))
-        revision.notes[index.basis] = dict(files=files, declared=declared, paths=paths)
+        baseline = Baseline.of(revision, index.source)
+        revision.notes[index.basis] = dict(files=files, declared=declared, paths=paths, baseline=baseline)
     return revision
 
 
+def _texts(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col(rows.columns[0]).alias(_ID), *TEXT_COLUMNS)
+
+
+def _to_compare(revision: Revision, index: TextIndex, note: dict) -> tuple[DataFrame, DataFrame]:
+    """What was indexed for the ids that may have changed, and their texts now."""
+    earlier = Baseline(*note["baseline"]).reopen(revision, index.source) if "baseline" in note else None
+    if not earlier:
+        return revision[index.basis].drop("shard"), _texts(revision[index.source])
+    old, new = map(_texts, unshared_rows(earlier, revision, index.source))
+    return index.kept(old), new
+
+
 def _build(revision: Revision, index: TextIndex, texts: DataFrame) -> None:
     size, shards = texts.count(), shard_count(texts)
     for name, rows, count in (
@@ -87,8 +101,7 @@ def _build(revision: Revision, index: TextIndex, texts: DataFrame) -> None:
         revision.start_segments(name, _arranged(rows, count), declared, size)
 
 
-def _update(revision: Revision, index: TextIndex, texts: DataFrame) -> None:
-    indexed = revision[index.basis].drop("shard")
+def _update(revision: Revision, index: TextIndex, indexed: DataFrame, texts: DataFrame) -> None:
     ids = broadcast_if_small(differences(indexed, index.kept(texts), _ID).select(_ID))
     if not ids.isEmpty():
         changed = checkpoint(texts.join(ids, _ID, "left_semi"))

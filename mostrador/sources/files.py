@@ -25,6 +25,9 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._system.exists(self._path(self.uri, name))
 
+    def exists(self) -> bool:
+        return self._system.exists(self._path(self.uri))
+
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last entry that matches a glob pattern."""
         matches = self._system.globStatus(self._path(self.uri, pattern))

@@ -179,6 +179,11 @@ class Shop:
             revision._publish()
 
 
+def has_version(spark: SparkSession, folder: str, version: int) -> bool:
+    """Whether a job has published this version in ``folder``, and its manifest is still there."""
+    return f"{version:010d}.json" in _manifests(spark, folder)
+
+
 def revise_output(spark: SparkSession, out_dir: str | None) -> AbstractContextManager[Revision]:
     """Revise whatever ``out_dir`` holds, for jobs that build another shop instead of changing their input."""
     folder = output_folder(spark, out_dir)

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from mostrador import Shop
+from mostrador.operators.edits import deleting, edit_table, setting
 from mostrador.operators.scans import measured
 from mostrador.plans.maintenance.housekeeping import deactivate_sold_out
-from mostrador.plans.search import benchmarks, emails, filters, fulltext, layouts, listings, substring
+from mostrador.plans.search import benchmarks, emails, filters, fulltext, indexes, layouts, listings, substring
 from mostrador.plans.search.indexes import with_index
 from mostrador.plans.search.substring import Substring
 from mostrador.plans.statements import equivalent_sql
@@ -25,6 +26,7 @@ from tests.helpers import (
     settings,
     started_jobs,
     stored,
+    write_in_files,
 )
 
 
@@ -155,6 +157,30 @@ def test_an_index_that_follows_several_edits_equals_a_rebuilt_one(spark, make_sh
         assert_same_rows(stored(spark, out_dir, table), records(rebuilt[table]))
 
 
+@pytest.mark.parametrize("index", [fulltext.WORDS, substring.TRIGRAMS], ids=lambda index: index.name)
+@pytest.mark.parametrize(("retired", "texts_read"), [(False, 200), (True, 2000)])
+def test_an_update_reads_only_the_texts_in_changed_files(spark, tmp_path, monkeypatch, index, retired, texts_read):
+    folder, key = write_in_files(tmp_path, 100, productos=cables(2000)), F.col("producto_id")
+    with with_index(Shop(spark, folder), index, folder).revise(folder) as revision:
+        edit_table(revision, "productos", setting(key == 150, nombre=F.lit("Nueva laptop")), deleting(key == 1777))
+        revision.append("productos", spark.sql("SELECT -1L AS producto_id, 'Otra laptop' AS nombre, '' AS descripcion"))
+    if retired:
+        (tmp_path / "productos.parquet" / "0001700.parquet").unlink()
+
+    readings, compare = [], indexes.differences
+
+    def watched(old, new, key):
+        readings.append(measured(new)[1].rows_read)
+        return compare(old, new, key)
+
+    monkeypatch.setattr(indexes, "differences", watched)
+    followed = with_index(Shop(spark, folder), index, folder)
+    assert readings == [texts_read]
+    rebuilt = with_index(Shop(spark, folder), index, None, rebuild=True)
+    for table in (index.name, index.basis):
+        assert_same_rows(records(followed[table]), records(rebuilt[table]))
+
+
 def test_a_word_search_fetches_its_hits_from_the_copy_by_id(spark, make_shop, out_dir):
     layouts.product_id_layout(spark, make_shop(productos=cables(3000, renamed=[5, 6])), out_dir)
     hits = fulltext.fulltext_search(spark, out_dir, out_dir, searches=["laptops"])
