@@ -12,12 +12,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from mostrador.operators.differences import version_differences
+from mostrador.operators.differences import Baseline, version_differences
 from mostrador.operators.hilbert import along_curve
 from mostrador.operators.joins import broadcast_if_small, lookup
 from mostrador.operators.layout import clustered, shard_count, sharded
 from mostrador.operators.segments import upsert
 from mostrador.session import checkpoint
+from mostrador.sources.files import Folder
 from mostrador.sources.shop import Revision, Shop
 from mostrador.sources.tables import Segment
 
@@ -31,7 +32,8 @@ class Copy:
     Each row first gains the ``inherited`` columns of its row in the table ``parent``. The copy is sorted by ``order``,
     or along a Hilbert ``curve`` through those columns. It has a folder for each value of ``partition_by``, or
     ``shards_per_split`` folders for each split of the source, by the hash of the first column of ``order``.
-    ``options`` gives the Parquet options for a source.
+    ``options`` gives the Parquet options for a source. ``per_segment`` sets the columns that depend on all rows that
+    are written together; it is applied again when segments are merged.
     """
 
     name: str
@@ -44,6 +46,7 @@ class Copy:
     partition_by: tuple[str, ...] = ()
     shards_per_split: int = 0
     options: Callable[[DataFrame], Mapping[str, str]] = lambda table: {}
+    per_segment: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     def read(self, shop: Shop) -> DataFrame:
         """The copy if the shop has it, else its source."""
@@ -53,10 +56,10 @@ class Copy:
         """Write the copy in full."""
         table = revision[self.source]
         shards = self.shards_per_split * shard_count(table) if self.shards_per_split else None
-        rows = self._arranged(self._made(table, revision), revision.declared(self.source).id_column, shards)
+        rows = self._arranged(self.made(table, revision), revision.declared(self.source).id_column, shards)
         layout = dict(partition_by=["shard"] if shards else self.partition_by, options=self.options(table))
         revision.derive(self.name, rows, source=self.source, joined=self.parent, shards=shards, **layout)
-        self._note(revision)
+        self.note(revision)
 
     def refresh(self, revision: Revision) -> tuple[str, int | None]:
         """Make the copy current with as little writing as possible. Tells how, and how many rows had changed."""
@@ -66,25 +69,32 @@ class Copy:
         if not earlier:
             self.store(revision)
             return BUILT, None
-        self._note(revision)
+        self.note(revision)
         return PATCHED, self._patch(revision, earlier)
 
+    def made(self, rows: DataFrame, shop: Shop) -> DataFrame:
+        """The copy's rows for some ``rows`` of its source."""
+        if self.parent:
+            link = shop.declared(self.parent).id_column
+            rows = lookup(rows, shop[self.parent].select(link, *self.inherited), link)
+        return self.rows(rows)
+
+    def note(self, revision: Revision) -> None:
+        """Remember that the copy is true in this version."""
+        revision.notes[self.name] = Baseline.of(revision, *self._tables)
+
     @property
     def _tables(self) -> list[str]:
         return [self.source, self.parent] if self.parent else [self.source]
 
-    def _note(self, revision: Revision) -> None:
-        revision.notes[self.name] = revision.folder.uri, revision.version, revision.stamp(*self._tables)
-
     def _last_true(self, revision: Revision) -> Shop | None:
         """The version that the output's or the input's note names, if its tables can still be compared with."""
         notes = Shop(revision.spark, revision.folder.uri).notes, revision.notes
-        for folder, version, stamp in (held[self.name] for held in notes if self.name in held):
-            earlier = Shop(revision.spark, folder, version)
-            comparable = all(earlier.declared(name).readable_as(revision[name]) for name in self._tables)
-            if self.name in earlier and comparable and earlier.stamp(*self._tables) == stamp:
-                return earlier
-        return None
+        versions = (Baseline(*held[self.name]).reopen(revision, *self._tables) for held in notes if self.name in held)
+        return next((earlier for earlier in versions if earlier and self._stored_in(earlier)), None)
+
+    def _stored_in(self, shop: Shop) -> bool:
+        return self.name in shop and all(Folder(shop.spark, path).exists() for path in shop.paths(self.name))
 
     def _patch(self, revision: Revision, earlier: Shop) -> int:
         key, *values = revision.declared(self.source).columns
@@ -102,16 +112,11 @@ class Copy:
         declared = replace(declared, segment_key=key, segments=segments)
         revision.adopt(self.name, declared, earlier.paths(self.name))
         arrange = partial(self._arranged, row_id=key, shards=declared.shards)
-        upsert(revision, self.name, arrange(self._made(rows, revision)), declared, ids, arrange)
+        upsert(revision, self.name, arrange(self.made(rows, revision)), declared, ids, arrange)
         return ids.count()
 
-    def _made(self, rows: DataFrame, shop: Shop) -> DataFrame:
-        if self.parent:
-            link = shop.declared(self.parent).id_column
-            rows = lookup(rows, shop[self.parent].select(link, *self.inherited), link)
-        return self.rows(rows)
-
     def _arranged(self, rows: DataFrame, row_id: str, shards: int | None) -> DataFrame:
+        rows = self.per_segment(rows)
         if self.curve:
             return along_curve(rows, self.order, row_id)
         order = dict.fromkeys((*self.partition_by, *self.order, row_id))

@@ -72,6 +72,16 @@ def column_of(key: str) -> str:
     return f"spec_{key}" if re.fullmatch("[a-z0-9_]+", key) else f"spechex_{key.encode().hex()}"
 
 
+def shredded_keys(columns: Mapping[str, str]) -> dict[str, str]:
+    """The ``json_types`` that a table with these columns and SQL types was shredded by."""
+    json_types, keys = {sql_type: name for name, sql_type in COLUMN_TYPES.items()}, {}
+    for name, sql_type in columns.items():
+        prefix, _, spelled = name.partition("_")
+        if prefix in ("spec", "spechex"):
+            keys[spelled if prefix == "spec" else bytes.fromhex(spelled).decode()] = json_types[sql_type]
+    return keys
+
+
 def key_profile(parsed: DataFrame) -> DataFrame:
     """Per ``spec_key`` that is a number, boolean or string somewhere: the ``column_type`` that it has most often.
 

@@ -11,15 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.logic import matching_names
+from mostrador.operators.copies import Copy
 from mostrador.operators.documents import with_specs
 from mostrador.operators.joins import union_all
 from mostrador.operators.layout import clustered, small_row_groups, spread
-from mostrador.operators.shredding import IRREGULAR, OTHER_KEYS, SpecSearch, SpecTest, column_of, key_profile, shred
+from mostrador.operators.shredding import (
+    IRREGULAR,
+    OTHER_KEYS,
+    SpecSearch,
+    SpecTest,
+    column_of,
+    key_profile,
+    shred,
+    shredded_keys,
+)
 from mostrador.operators.validation import require_same
 from mostrador.session import checkpoint
-from mostrador.sources.shop import Shop
+from mostrador.sources.shop import Revision, Shop
 
 TYPED_CATALOG = "catalogo_tipado"
+LEAST_SHARE = Decimal("0.001")
 
 STANDARD_SEARCHES = {
     "under_200": SpecSearch("activo AND precio < 200 AND precio > double('-inf')"),
@@ -34,6 +45,33 @@ STANDARD_SEARCHES = {
 _SHOWN = ("_id", "nombre", "categoria", "precio")
 
 
+class TypedCopy(Copy):
+    """A copy of documents whose columns are chosen when it is built.
+
+    A patch parses only the changed documents and keeps those columns. Keys that have become common since then stay
+    among the ``other_keys``, where searches still find them.
+    """
+
+    def store(self, revision: Revision, least_share: Decimal = LEAST_SHARE) -> DataFrame:
+        """Write the copy in full, and return the profile of the keys, which tells whether each ``has_column``."""
+        documents = revision[self.source]
+        parsed = checkpoint(with_specs(spread(documents)))
+        common = F.col("typed_count") >= math.ceil(Decimal(str(least_share)) * documents.count())
+        profile = checkpoint(key_profile(parsed).withColumn("has_column", common))
+        chosen = dict(sorted(profile.where("has_column").select("spec_key", "column_type").collect()))
+        rows = clustered(shred(parsed, chosen), *self.partition_by, *self.order)
+        layout = dict(partition_by=self.partition_by, options=small_row_groups(documents))
+        revision.derive(self.name, rows, source=self.source, **layout)
+        self.note(revision)
+        return profile
+
+    def made(self, rows: DataFrame, shop: Shop) -> DataFrame:
+        return shred(with_specs(rows), shredded_keys(shop.declared(self.name).columns))
+
+
+TYPED_COPY = TypedCopy(TYPED_CATALOG, "catalogo", ("categoria", OTHER_KEYS, "_id"), partition_by=(IRREGULAR,))
+
+
 def search_specs(shop: Shop, searches: Mapping[str, SpecSearch]) -> DataFrame:
     """Each ``search_name`` with its matching documents: from the typed copy, or else by parsing all in one pass."""
     if TYPED_CATALOG in shop:
@@ -55,27 +93,21 @@ def catalog_spec_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_typed_layout(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, least_share: Decimal = Decimal("0.001")
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, least_share: Decimal = LEAST_SHARE
 ) -> DataFrame:
     """Store the catalogue with a typed column for each spec that ``least_share`` of all documents have in one type.
 
     Reports every key's commonest type, how many values have it or another, their range, and whether it got a column.
-    The copy is published only if the standard searches find the same rows in it as in the JSON texts.
+    The copy is published only if the standard searches find the same rows in it as in the JSON texts. After changes to
+    the catalogue, ``refresh_copies`` patches it.
     """
     if least_share <= 0:
         raise ValueError("Only a share above 0 bounds the number of columns.")
-    shop = Shop(spark, data_dir)
-    documents = shop["catalogo"]
-    parsed = checkpoint(with_specs(spread(documents)))
-    common = F.col("typed_count") >= math.ceil(Decimal(str(least_share)) * documents.count())
-    profile = checkpoint(key_profile(parsed).withColumn("has_column", common))
-    chosen = dict(sorted(profile.where("has_column").select("spec_key", "column_type").collect()))
-    with shop.revise(out_dir) as revision:
-        rows = clustered(shred(parsed, chosen), IRREGULAR, "categoria", OTHER_KEYS, "_id")
-        layout = dict(partition_by=[IRREGULAR], options=small_row_groups(documents))
-        revision.derive(TYPED_CATALOG, rows, source="catalogo", **layout)
+    with Shop(spark, data_dir).revise(out_dir) as revision:
+        profile = TYPED_COPY.store(revision, least_share)
         answers = (search_specs(tables, STANDARD_SEARCHES) for tables in (revision.without_copies(), revision))
         require_same(*answers, "The typed columns answer a search differently")
+    chosen = shredded_keys(revision.declared(TYPED_CATALOG).columns)
     if not chosen:
         return profile
     figures = _column_figures(revision[TYPED_CATALOG], chosen)

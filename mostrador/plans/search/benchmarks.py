@@ -52,7 +52,7 @@ def benchmark_rankings(spark: SparkSession, data_dir: str, out_dir: str | None =
     with Shop(spark, data_dir).revise(out_dir) as revision:
         by_customer.layout.store(revision)
         layouts.LINES_BY_DATE.store(revision)
-        layouts.store_by_price_place(revision)
+        layouts.PRODUCTS_BY_PLACE.store(revision)
         _report_sizes(revision, [filters.PRODUCTS_BY_PLACE, by_customer.copy, filters.LINES_BY_DATE], RANKING_SIZES)
         entries = compare_layouts(revision, RANKINGS, RANKING_READINGS)
     placed = number_within(entries, "query_name", ["precio", F.desc("row_count"), "row_id"], "place")

@@ -53,11 +53,13 @@ def cheapest(shop: Shop, count: int, *, categoria_id: int | None = None, activo:
     """The ``count`` cheapest products with the given values, ties going to the lower id.
 
     Each of them is also among the ``count`` cheapest of its own category and ``activo``. A copy that stores this
-    place is sorted by it, so only the first row groups of each category are read.
+    place is sorted by it, so only the first row groups of each category are read. A patch leaves the stored places as
+    they are: each product that it changed can have moved the others up by at most one.
     """
     products = shop["productos"]
     if PRODUCTS_BY_PLACE in shop:
-        products = shop[PRODUCTS_BY_PLACE].where(F.col(PRICE_PLACE) <= count).drop(PRICE_PLACE)
+        changed = sum(segment.size for segment in shop.declared(PRODUCTS_BY_PLACE).segments[1:])
+        products = shop[PRODUCTS_BY_PLACE].where(F.col(PRICE_PLACE) <= count + changed).drop(PRICE_PLACE)
     wanted = dict(categoria_id=categoria_id, activo=activo)
     matching = all_of(F.col(name) == value for name, value in wanted.items() if value is not None)
     return products.where(matching).orderBy(*BY_PRICE).limit(count)

@@ -5,6 +5,7 @@ A copy is never stale: a version that changes the table drops it, until ``refres
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 from typing import NamedTuple
 
@@ -37,10 +38,19 @@ def _by_date(name: str, source: str, **inheriting) -> Copy:
     return Copy(name, source, ("fecha_pedido",), with_month, partition_by=(filters.MONTH,), **inheriting)
 
 
+def _with_price_place(products: DataFrame) -> DataFrame:
+    """Each product's place in price order among those with the same category and ``activo``."""
+    grouped = products.drop(filters.PRICE_PLACE).withColumn("_group", F.struct("categoria_id", "activo"))
+    return number_within(grouped, "_group", filters.BY_PRICE, filters.PRICE_PLACE).drop("_group")
+
+
 PRODUCTS_BY_ID = Copy("productos_por_id", "productos", ("producto_id",), shards_per_split=4)
 PRODUCTS_BY_PRICE = Copy(
     "productos_por_precio", "productos", ("precio",), partition_by=("categoria_id",), options=small_row_groups
 )
+PRODUCTS_BY_PLACE = replace(
+    PRODUCTS_BY_PRICE, name=filters.PRODUCTS_BY_PLACE, order=(filters.PRICE_PLACE,), per_segment=_with_price_place
+)
 ORDERS_BY_DATE = _by_date("pedidos_por_fecha", "pedidos")
 LINES_BY_DATE = _by_date(filters.LINES_BY_DATE, "items_pedido", parent="pedidos", inherited=("fecha_pedido",))
 
@@ -49,15 +59,6 @@ FILTER_COPIES = PRODUCTS_BY_PRICE, ORDERS_BY_DATE, _by_date("pedidos_completos_p
 TUNED_COPIES = {copy.source: copy.name for copy in FILTER_COPIES}
 
 
-def store_by_price_place(revision: Revision) -> None:
-    """One folder per category, sorted by the products' place in price order among those with the same ``activo``."""
-    grouped = revision["productos"].withColumn("_group", F.struct("categoria_id", "activo"))
-    placed = number_within(grouped, "_group", filters.BY_PRICE, filters.PRICE_PLACE).drop("_group")
-    layout = dict(partition_by=["categoria_id"], options=small_row_groups(revision["productos"]))
-    rows = clustered(placed, "categoria_id", filters.PRICE_PLACE)
-    revision.derive(filters.PRODUCTS_BY_PLACE, rows, source="productos", **layout)
-
-
 def product_price_layout(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the products by category and price, and answer two price-ordered listings from that copy."""
     with Shop(spark, data_dir).revise(out_dir) as revision:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.operators.joins import union_all
+from mostrador.plans.catalog.searches import TYPED_COPY
 from mostrador.plans.search import emails, inventory, layouts, partial
 from mostrador.sources.shop import Shop
 
@@ -17,10 +18,12 @@ COPIES = {
         *layouts.FILTER_COPIES,
         layouts.LINES_BY_DATE,
         layouts.PRODUCTS_BY_ID,
+        layouts.PRODUCTS_BY_PLACE,
         *(history.layout for history in layouts.HISTORIES.values()),
         inventory.INVENTORY,
         emails.CUSTOMERS_BY_EMAIL,
         *(copy.layout for copy in partial.PARTIAL_COPIES.values()),
+        TYPED_COPY,
     )
 }
 
@@ -31,7 +34,8 @@ def refresh_copies(
     """Make the named tuned copies current, writing only the rows that have changed since each was last true.
 
     Reports per copy whether it was ``current``, had to be ``patched`` for so many ``changed_rows`` of its table, or
-    was ``built`` in full because there was none or its table has other columns now, and how many rows it holds.
+    was ``built`` in full because there was none, its table has other columns now or the earlier files are gone, and
+    how many rows it holds.
     """
     with Shop(spark, data_dir).revise(out_dir) as revision:
         outcomes = {name: COPIES[name].refresh(revision) for name in copies}

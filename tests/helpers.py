@@ -77,7 +77,7 @@ def query(folder, statement):
 def _comparable(value):
     if isinstance(value, float):
         return "NaN" if math.isnan(value) else float(f"{value:.12g}")
-    return value
+    return tuple(value) if isinstance(value, list) else value
 
 
 def assert_same_rows(actual, expected, ignore=()):

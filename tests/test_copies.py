@@ -1,7 +1,10 @@
 """A patched copy equals a rebuilt one, and costs only the rows that have changed."""
 
 from datetime import date
+from decimal import Decimal
+from operator import eq, ge
 
+import pytest
 from pyspark.sql import functions as F
 
 from mostrador import Shop
@@ -9,10 +12,12 @@ from mostrador.functions.dates import moment
 from mostrador.operators import schema_changes
 from mostrador.operators.edits import deleting, edit_table, restocking, setting
 from mostrador.operators.scans import measured
+from mostrador.operators.shredding import SpecSearch, SpecTest
+from mostrador.plans.catalog import searches
 from mostrador.plans.maintenance.evolution import change_schema
-from mostrador.plans.search import emails, layouts
+from mostrador.plans.search import emails, filters, layouts
 from mostrador.plans.search.refresh import COPIES, refresh_copies
-from tests.helpers import assert_same_rows, column, records, rows_written
+from tests.helpers import assert_same_rows, column, data_files, final_plan, records, rows_written
 
 
 def one_in(share, key):
@@ -27,6 +32,7 @@ def test_patched_copies_equal_rebuilt_ones_and_keep_their_files(spark, sample_di
         redated = setting(one_in(97, "pedido_id"), fecha_pedido=moment(date(2025, 12, 24)), estado=F.lit("pendiente"))
         edit_table(revision, "pedidos", redated, deleting(one_in(89, "pedido_id")))
         edit_table(revision, "items_pedido", setting(one_in(11, "item_id"), cantidad=F.lit(77)))
+        edit_table(revision, "catalogo", setting(one_in(31, "_id"), precio=F.lit(1.5)))
         # A made-up customer.
         revision.append("clientes", spark.sql("SELECT -1L AS cliente_id, 'Nueva@Example.com' AS email"))
     refresh_copies(spark, out_dir, str(tmp_path / "patched"))
@@ -37,7 +43,8 @@ def test_patched_copies_equal_rebuilt_ones_and_keep_their_files(spark, sample_di
     patched, first = Shop(spark, str(tmp_path / "patched")), Shop(spark, out_dir, 1)
     for name in COPIES:
         assert patched[name].dtypes == rebuilt[name].dtypes and patched.paths(name)[0] == first.paths(name)[0]
-        assert_same_rows(records(patched[name]), records(rebuilt[name]))
+        # Places count within a segment; the listings that rely on them have their own test.
+        assert_same_rows(records(patched[name]), records(rebuilt[name]), ignore=[filters.PRICE_PLACE])
         assert rows_written(tmp_path / "patched", 1, name) < rows_written(out_dir, 1, name) / 5
     found, reading = measured(emails.find_customers(patched, "nueva@example.com"))
     assert column(found, "cliente_id") == [-1] and reading.rows_read < 200
@@ -66,3 +73,55 @@ def test_a_copy_of_an_export_that_was_overwritten_in_place_is_built_anew(spark,
     folder = make_shop(productos=[dict(producto_id=1)])
     assert [refreshed(folder), refreshed(folder)] == [("built", None, 1), ("patched", 0, 1)]
     assert refreshed(make_shop(productos=[dict(producto_id=1), dict(producto_id=2)])) == ("built", None, 2)
+
+
+@pytest.mark.parametrize("retired", ["file", "manifest"])
+def test_a_copy_is_built_anew_if_what_it_would_compare_with_is_gone(spark, odd_dir, tmp_path, retired):
+    folder, name = str(tmp_path), layouts.PRODUCTS_BY_ID.name
+    with Shop(spark, odd_dir).revise(folder) as revision:
+        revision.replace("productos", revision["productos"].repartition(4))
+    refresh_copies(spark, folder, folder, copies=[name])
+    with Shop(spark, folder).revise(folder) as revision:
+        edit_table(revision, "productos", deleting(F.col("producto_id") == 1))
+    [superseded] = [path for path in data_files(tmp_path / "v1") if f"file:{path}" not in revision.paths("productos")]
+    (superseded if retired == "file" else tmp_path / "_versions" / f"{2:010d}.json").unlink()
+    assert refresh_copies(spark, folder, folder, copies=[name]).first().action == "built"
+    assert_same_rows(records(Shop(spark, folder)[name]), records(revision["productos"]), ignore=["shard"])
+
+
+def test_the_cheapest_products_are_read_from_a_patched_copy_after_the_cheapest_have_gone(spark, make_shop):
+    rows = [dict(producto_id=row, precio=Decimal(row // 3 + 1), categoria_id=row % 2 or None) for row in range(9000)]
+    folder, key, price = make_shop(productos=rows), F.col("producto_id"), F.col("precio")
+    refresh_copies(spark, folder, folder, copies=[filters.PRODUCTS_BY_PLACE])
+    dearer, cheaper = (F.lit(amount).cast("decimal(10,2)") for amount in (5000, 0.5))
+    edits = deleting(key < 90), setting(price < 40, precio=dearer), setting(key == 8001, precio=cheaper)
+    for edit in (*edits, deleting(key.between(130, 6000))):
+        with Shop(spark, folder).revise(folder) as revision:
+            edit_table(revision, "productos", edit)
+        assert refresh_copies(spark, folder, folder, copies=[filters.PRODUCTS_BY_PLACE]).first().action == "patched"
+        shop = Shop(spark, folder)
+        for wanted in ({}, dict(categoria_id=1)):
+            found, reading = measured(filters.cheapest(shop, 20, **wanted))
+            assert_same_rows(records(found), records(filters.cheapest(shop.without_copies(), 20, **wanted)))
+            assert reading.rows_read < 700
+
+
+def test_a_patched_typed_catalogue_finds_new_keys_and_types_and_still_pushes_filters(spark, make_shop):
+    # Made-up specs, one of them cut off on purpose.
+    folder = make_shop(catalogo=[dict(_id=row, specs=f'{{"n":{row},"A.b":true}}') for row in range(3000)])
+    searches.catalog_typed_layout(spark, folder, folder)
+    texts = {1: '{"n":5000,"A.b":false}', 2: '{"n":[1,4000]}', 3: '{"new":"x"}', 2998: '{"n":', 2997: '{"n":"2997"}'}
+    with Shop(spark, folder).revise(folder) as revision:
+        edits = (setting(F.col("_id") == row, specs=F.lit(text)) for row, text in texts.items())
+        edit_table(revision, "catalogo", *edits, deleting(F.col("_id") == 2999))
+    assert refresh_copies(spark, folder, folder, copies=[searches.TYPED_CATALOG]).first()[2:] == ("patched", 6, 2999)
+    assert rows_written(folder, 3, searches.TYPED_CATALOG) == 5
+
+    def found(*test):
+        return searches.search_specs(Shop(spark, folder), {"one": SpecSearch(tests=(SpecTest(*test),))})
+
+    expected = {("n", ge, 2996): [1, 2, 2996], ("n", eq, "2997"): [2997]}
+    expected |= {("new", eq, "x"): [3], ("A.b", eq, False): [1]}
+    assert {test: sorted(column(found(*test), "_id")) for test in expected} == expected
+    assert "GreaterThanOrEqual(spec_n,2996.0)" in final_plan(found("n", ge, 2996))
+    assert measured(found("n", ge, 2996))[1].rows_read < 300
