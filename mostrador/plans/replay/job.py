@@ -40,20 +40,28 @@ def replay_request_log(spark: SparkSession, data_dir: str, out_dir: str | None =
     stock_steps, movements = decide_stock(shop, requests, order_steps, deletions, products)
     retired = stock_steps.where(applied("borrar_producto")).selectExpr("producto_id", "turn AS retired_at")
     retired = broadcast_if_small(retired)
-    price_steps = decide_prices(requests, stock_steps, products, retired)
-    new_lines = checkpoint(_priced_lines(stock_steps, price_steps))
-    changes = trace_totals(shop, order_steps, busy_orders, new_lines)
-
+    with side_by_side(spark) as start:
+        restocked = start(restocking, movements, F.col("units"))
+        price_steps = decide_prices(requests, stock_steps, products, retired)
+        repriced = start(setting_from, _prices(price_steps), "producto_id")
+        new_lines = checkpoint(_priced_lines(stock_steps, price_steps))
+        changes = trace_totals(shop, order_steps, busy_orders, new_lines)
+
+    steps = order_steps.where(asks(*STATE_KINDS)), stock_steps, price_steps.where(asks("precio")), document_steps
+    findings = [rows.select("turn", "outcome") for rows in (deletions.verdicts(), *steps)]
+    findings.append(new_lines.select("turn", "stock_after"))
+    findings.append(changes.where(asks(*LINE_KINDS)).selectExpr("turn", "total_nuevo AS total_after"))
     deleted_ids = {
         "clientes": deletions.customers.select("cliente_id"),
         "pedidos": deletions.orders.select("pedido_id"),
         "items_pedido": deletions.lines.select("item_id"),
         "productos": retired.select("producto_id"),
     }
-    with shop.revise(out_dir) as revision:
+    with shop.revise(out_dir) as revision, side_by_side(spark) as start:
+        verdicts = start(checkpoint, _with_findings(requests, union_all(findings)))
         store_documents(revision, documents)
         edits = cascade(shop, deleted_ids)
-        edits["productos"] += restocking(movements, F.col("units")), setting_from(_prices(price_steps), "producto_id")
+        edits["productos"] += restocked.result(), repriced.result()
         edits["pedidos"].append(setting_from(_final_orders(changes), "pedido_id"))
         for name, own in edits.items():
             edit_table(revision, name, *own)
@@ -61,12 +69,7 @@ def replay_request_log(spark: SparkSession, data_dir: str, out_dir: str | None =
         new_id = F.col("turn") + last_item.result()
         revision.append("items_pedido", lasting.withColumn("item_id", new_id))
         audit.log_changes(revision, changes)
-
-        steps = order_steps.where(asks(*STATE_KINDS)), stock_steps, price_steps.where(asks("precio")), document_steps
-        findings = [rows.select("turn", "outcome") for rows in (deletions.verdicts(), *steps)]
-        findings.append(new_lines.select("turn", "stock_after"))
-        findings.append(changes.where(asks(*LINE_KINDS)).selectExpr("turn", "total_nuevo AS total_after"))
-        decided = checkpoint(_with_findings(requests, union_all(findings)))
+        decided = verdicts.result()
         feed.record(revision, decided, APPLIED)
     was_applied = (F.col("outcome") == APPLIED).alias("applied")
     return decided.select("solicitud_id", "tipo", was_applied, "stock_after", "total_after")
