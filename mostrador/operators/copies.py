@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 
 from mostrador.operators.differences import Baseline, version_differences
 from mostrador.operators.hilbert import along_curve
-from mostrador.operators.joins import broadcast_if_small, lookup
+from mostrador.operators.joins import lookup
+from mostrador.operators.key_ranges import rows_named_by
 from mostrador.operators.layout import clustered, shard_count, sharded
 from mostrador.operators.segments import upsert
 from mostrador.session import checkpoint
@@ -56,7 +57,8 @@ class Copy:
         """Write the copy in full."""
         table = revision[self.source]
         shards = self.shards_per_split * shard_count(table) if self.shards_per_split else None
-        rows = self._arranged(self.made(table, revision), revision.declared(self.source).id_column, shards)
+        rows = self._inheriting(table, revision[self.parent]) if self.parent else table
+        rows = self._arranged(self.made(rows, revision), revision.declared(self.source).id_column, shards)
         layout = dict(partition_by=["shard"] if shards else self.partition_by, options=self.options(table))
         revision.derive(self.name, rows, source=self.source, joined=self.parent, shards=shards, **layout)
         self.note(revision)
@@ -73,10 +75,7 @@ class Copy:
         return PATCHED, self._patch(revision, earlier)
 
     def made(self, rows: DataFrame, shop: Shop) -> DataFrame:
-        """The copy's rows for some ``rows`` of its source."""
-        if self.parent:
-            link = shop.declared(self.parent).id_column
-            rows = lookup(rows, shop[self.parent].select(link, *self.inherited), link)
+        """The copy's rows for some ``rows`` of its source, which have their inherited columns."""
         return self.rows(rows)
 
     def note(self, revision: Revision) -> None:
@@ -103,9 +102,9 @@ class Copy:
         if self.parent:
             link = revision.declared(self.parent).id_column
             parents = version_differences(earlier, revision, self.parent, *self.inherited).select(link)
-            heirs = lookup(revision[self.source], broadcast_if_small(parents), link, "left_semi")
-            heirs = checkpoint(heirs.join(ids, key, "left_anti"))
+            heirs = checkpoint(rows_named_by(revision[self.source], parents, link).join(ids, key, "left_anti"))
             ids, rows = ids.union(heirs.select(key)), rows.unionByName(heirs)
+            rows = self._inheriting(rows, rows_named_by(revision[self.parent], rows, link))
 
         declared = earlier.declared(self.name)
         segments = declared.segments or (Segment(earlier[self.name].count()),)
@@ -115,6 +114,10 @@ class Copy:
         upsert(revision, self.name, arrange(self.made(rows, revision)), declared, ids, arrange)
         return ids.count()
 
+    def _inheriting(self, rows: DataFrame, parents: DataFrame) -> DataFrame:
+        link = parents.columns[0]
+        return lookup(rows, parents.select(link, *self.inherited), link)
+
     def _arranged(self, rows: DataFrame, row_id: str, shards: int | None) -> DataFrame:
         rows = self.per_segment(rows)
         if self.curve:

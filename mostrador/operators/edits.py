@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from mostrador.functions.logic import any_of, or_zero
 from mostrador.operators.dml import delete_where, dependants, update_from, update_where
 from mostrador.operators.joins import broadcast_if_small, lookup, union_all
+from mostrador.operators.key_ranges import key_ranges
 from mostrador.sources.files import plain_path
 from mostrador.sources.shop import Revision, Shop
 
@@ -83,7 +84,7 @@ def deleting(condition: Column) -> Edit:
 
 
 def deleting_keys(keys: DataFrame, column: str) -> Edit:
-    """Delete the rows whose ``column`` has a value of that column of ``keys``, which are read twice."""
+    """Delete the rows whose ``column`` has a value of that column of ``keys``, which are read several times."""
     return Edit(_having(keys, column), lambda rows: lookup(rows, keys, column, "left_anti"))
 
 
@@ -111,11 +112,5 @@ def cascade(shop: Shop, ids: Mapping[str, DataFrame], also: Collection[tuple[str
 
 
 def _having(keys: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
-    """The range of the keys reaches the files, so those that lie outside it cost only their footers."""
-
-    def having(rows: DataFrame) -> DataFrame:
-        # As two aggregates the ends would be merged into one struct, which cannot be pushed down.
-        ends = (keys.select(column).dropna().orderBy(way(column)).limit(1).scalar() for way in (F.asc, F.desc))
-        return lookup(rows.where(F.col(column).between(*ends)), keys, column, "left_semi")
-
-    return having
+    """The ranges of the keys reach the files, so those that lie outside them cost only their footers."""
+    return lambda rows: lookup(rows.where(key_ranges(keys, column)), keys, column, "left_semi")

@@ -23,10 +23,10 @@ from mostrador.sources.feed import ISSUE_ORDER
 from mostrador.sources.shop import Shop
 
 
-def with_references(requests: DataFrame, shop: Shop) -> DataFrame:
+def with_references(requests: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     """Add the product's ``stock``, and ``orphan``: whether the order or the product is unknown."""
-    products = shop["productos"].select("producto_id", "stock", F.lit(True).alias("product_known"))
-    found = lookup(flag_known(requests, shop["pedidos"], "pedido_id", "order_known"), products, "producto_id")
+    products = products.select("producto_id", "stock", F.lit(True).alias("product_known"))
+    found = lookup(flag_known(requests, orders, "pedido_id", "order_known"), products, "producto_id")
     orphan = ~is_true(F.col("order_known") & F.col("product_known"))
     return found.select(*requests.columns, "stock", orphan.alias("orphan"))
 
@@ -99,7 +99,7 @@ def insert_items_checked(
     With ``strict``, a single refusal fails the whole batch.
     """
     shop = Shop(spark, data_dir)
-    requests = with_references(feed.pending(shop, "insertar_item"), shop)
+    requests = with_references(feed.pending(shop, "insertar_item"), shop["pedidos"], shop["productos"])
     found = ~F.col("orphan")
     outcome = first_reason(rules.insertion_refusal(found, F.col("stock_left")), inserted=F.col("served"))
     allocated = allocate_stock(requests, rules.insertion_refusal(found).isNull(), ISSUE_ORDER)
@@ -125,7 +125,7 @@ def bulk_load_items(spark: SparkSession, data_dir: str, out_dir: str | None = No
         requests = feed.pending(shop, "insertar_item")
         decided = checkpoint(requests.withColumn("outcome", first_reason("loaded", bad_value=rules.malformed_line())))
         feed.record(revision, decided, "loaded")
-        loaded = with_references(decided.where("outcome = 'loaded'"), shop)
+        loaded = with_references(decided.where("outcome = 'loaded'"), shop["pedidos"], shop["productos"])
         lines = with_new_ids(loaded, shop, "items_pedido", ISSUE_ORDER).select(
             "solicitud_id",
             "item_id",

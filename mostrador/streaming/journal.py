@@ -3,7 +3,8 @@
 A late request can overturn the decisions made since, so all requests are kept in a journal. Beside its current
 state, each key stores a *settled* state from some days earlier. A batch decides anew only what its keys did
 after that point; only a request that is older still sends its key back to the beginning. It writes only its
-own keys, as a new segment of the state table.
+own keys, as a new segment of the state table. Segments are sorted by key, so that a batch also reads little
+more than the ranges of its keys.
 
 Spark's state store would put all requests of a key into one task; here a hot key is decided in slices.
 """
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from mostrador.functions.logic import is_true, or_zero
 from mostrador.operators.dml import new_rows
 from mostrador.operators.joins import broadcast_if_small, lookup
+from mostrador.operators.key_ranges import key_ranges
+from mostrador.operators.layout import clustered
 from mostrador.operators.segments import upsert
 from mostrador.session import checkpoint
 from mostrador.sources.feed import ISSUE_ORDER
@@ -71,12 +74,13 @@ class KeyedState:
         """
         touched = arrivals.groupBy(self.key).agg(F.min("emitida_en").alias("first"), F.max("emitida_en").alias("last"))
         keys = broadcast_if_small(touched)
-        touched = openings.select(self.key, *self.state).join(keys, self.key)
+        nearby = key_ranges(keys, self.key)
+        touched = openings.where(nearby).select(self.key, *self.state).join(keys, self.key)
         zeros = (F.lit(0).cast("bigint").alias(name) for name in self.counters)
         start = F.struct(F.lit(None).cast("timestamp_ntz").alias("until"), *self.state, *zeros)
         since = F.col("first")
         if self.table in stored:
-            states = stored[self.table].join(keys, self.key, "left_semi")
+            states = stored[self.table].where(nearby).join(keys, self.key, "left_semi")
             touched = touched.join(states.select(self.key, "settled", "since"), self.key, "left")
             since = F.least("since", "first")
             start = F.when(F.col("first") >= F.col("settled.until"), F.col("settled")).otherwise(start)
@@ -106,4 +110,5 @@ class KeyedState:
         settled = F.struct(F.col("settle_at").alias("until"), *tally(issued < F.col("settle_at")))
         keys = decided.groupBy(self.key, "since", "start", "settle_at")
         rows = keys.agg(*tally(F.lit(True)), settled.alias("settled")).drop("start", "settle_at")
-        upsert(stored, self.table, rows, Table({}, segment_key=self.key))
+        rows, declared = rows.sortWithinPartitions(self.key), Table({}, segment_key=self.key)
+        upsert(stored, self.table, rows, declared, arrange=lambda merged: clustered(merged, self.key))

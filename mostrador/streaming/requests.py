@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mostrador.functions.logic import first_reason
+from mostrador.operators.key_ranges import rows_named_by
 from mostrador.operators.ledger import allocate_stock
 from mostrador.operators.segments import upsert
 from mostrador.plans import audit
@@ -75,7 +76,8 @@ def stream_stock_levels(
 
     def update(requests: DataFrame, stored: Revision) -> None:
         refusal = first_reason(bad_value=malformed_line(), unknown_reference=F.col("orphan"))
-        judged = with_references(requests.distinct(), shop).withColumn("outcome", refusal)
+        named = rows_named_by(shop["pedidos"], requests, "pedido_id"), rows_named_by(products, requests, "producto_id")
+        judged = with_references(requests.distinct(), *named).withColumn("outcome", refusal)
         judged = checkpoint(judged.drop("stock", "orphan"))
         arrivals = journal.record(stored, STOCK_LEVELS.journal, judged.where("outcome IS NULL").drop("outcome"))
         points = STOCK_LEVELS.restart_points(stored, arrivals, products)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from mostrador.operators.dml import first_per_key
 from mostrador.operators.joins import lookup
+from mostrador.operators.key_ranges import rows_named_by
 from mostrador.operators.segments import upsert
 from mostrador.plans.common import line_totals, summed_line_totals, with_category
 from mostrador.plans.legacy import extraction
@@ -36,7 +37,8 @@ def stream_category_sales(
         return lines.select("pedido_id", "producto_id", "cantidad", "subtotal")
 
     def update(lines: DataFrame, stored: Revision) -> None:
-        placed = lookup(lookup(lines, orders, "pedido_id", "inner"), products, "producto_id", "inner")
+        dated = lookup(lines, rows_named_by(orders, lines, "pedido_id"), "pedido_id", "inner")
+        placed = lookup(dated, products, "producto_id", "inner")
         merge_into(stored, DAILY_SALES, line_totals(placed, *key), by_day(F.trunc("order_day", "month")), add_up)
 
     def add_up(known: DataFrame, sales: DataFrame) -> DataFrame:
