@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mostrador.llm.best_two_fit import pack_tightly
 from mostrador.llm.byte_bpe import tokenizer_file
+from mostrador.llm.conversations.openings import repeated_openings
 from mostrador.llm.conversations.prefix_trie import gather_turns, prefix_trie
 from mostrador.llm.conversations.report import trie_report
 from mostrador.llm.divergence.audit import audit_sources
@@ -21,6 +22,7 @@ from mostrador.llm.substrings import remove_repeated_passages
 from mostrador.llm.subwords.codec import encode
 from mostrador.llm.toxicity.model import ToxicityModel
 from mostrador.llm.toxicity.scoring import TOXIC_FROM, fit_toxicity, toxicity_score
+from mostrador.llm.training_rows import training_rows
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -108,6 +110,11 @@ def tightly_packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def tightly_packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same packing as padded rows of token ids and positions, ready for training."""
+    return training_rows(pack_tightly(_texts(spark, data_dir), tokenizer_file(WORD_TOKENIZER)))
+
+
 def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ in their use of terms, and each one's 200 most overused terms."""
     return audit_sources(read_table(spark, data_dir, "documents"), min_docs=3, top_terms=200)
@@ -118,6 +125,11 @@ def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
     return trie_report(prefix_trie(gather_turns(read_table(spark, data_dir, "conversations"))))
 
 
+def conversation_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many first turns of each conversation an earlier one has too, so that training can skip them."""
+    return repeated_openings(prefix_trie(gather_turns(read_table(spark, data_dir, "conversations"))))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select("doc_id", "text")
 

@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from mostrador.llm import jobs
 from mostrador.llm.conversations import prefix_trie as building
+from mostrador.llm.conversations.openings import repeated_openings
 from mostrador.llm.conversations.prefix_trie import gather_turns, prefix_trie
 from mostrador.llm.conversations.report import trie_report
 from mostrador.llm.conversations.zfast import ZFastTrie, two_fattest
@@ -117,15 +118,27 @@ def tails(start, *conv_ids):
     return product(conv_ids, range(start, 30_001))
 
 
+def test_each_conversation_repeats_its_longest_opening_in_common_with_an_earlier_one(spark):
+    chats, expected = in_order(odd_turns()), []
+    for conv_id, turns in chats.items():
+        shared = {other: len(commonprefix([turns, chats[other]])) for other in sorted(chats) if other < conv_id}
+        longest = max(shared.values(), default=0)
+        expected.append((conv_id, len(turns), longest, max(shared, key=shared.get) if longest else None))
+    trie = prefix_trie(gather_turns(spark.createDataFrame(odd_turns(), TURNS)), turns_per_task=2000)
+    assert sorted(repeated_openings(trie).collect()) == sorted(expected)
+
+
 def test_conversations_without_turns_end_at_a_root_that_is_a_leaf(spark):
     # Made-up turns.
     gathered = gather_turns(spark.createDataFrame([(10, 0, "user", "hi"), (9, 0, "user", "ho")], TURNS))
-    report = trie_report(prefix_trie(gathered.selectExpr("conv_id", "slice(turns, 1, 0) AS turns")))
-    assert report.collect() == [(9, 0, None, 2, 0, 1, 0, sha256(b"9,10").hexdigest())]
+    trie = prefix_trie(gathered.selectExpr("conv_id", "slice(turns, 1, 0) AS turns"))
+    assert trie_report(trie).collect() == [(9, 0, None, 2, 0, 1, 0, sha256(b"9,10").hexdigest())]
+    assert sorted(repeated_openings(trie).collect()) == [(9, 0, 0, None), (10, 0, 0, None)]
 
 
 def test_no_conversations_give_no_nodes(spark):
-    assert trie_report(prefix_trie(gather_turns(spark.createDataFrame([], TURNS)))).collect() == []
+    trie = prefix_trie(gather_turns(spark.createDataFrame([], TURNS)))
+    assert trie_report(trie).collect() == repeated_openings(trie).collect() == []
 
 
 def test_the_report_on_a_whole_table_equals_the_plain_trie(spark, sample_dir):
