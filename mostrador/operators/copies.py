@@ -11,14 +11,15 @@ from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mostrador.operators.differences import Baseline, version_differences
 from mostrador.operators.hilbert import along_curve
-from mostrador.operators.joins import lookup
+from mostrador.operators.joins import broadcast_if_small, lookup
 from mostrador.operators.key_ranges import rows_named_by
 from mostrador.operators.layout import clustered, shard_count, sharded
 from mostrador.operators.segments import upsert
-from mostrador.session import checkpoint
+from mostrador.session import checkpoint, rows_per_task
 from mostrador.sources.files import Folder
 from mostrador.sources.shop import Revision, Shop
 from mostrador.sources.tables import Segment
@@ -90,9 +91,9 @@ class Copy:
         """The version that the output's or the input's note names, if its tables can still be compared with."""
         notes = Shop(revision.spark, revision.folder.uri).notes, revision.notes
         versions = (Baseline(*held[self.name]).reopen(revision, *self._tables) for held in notes if self.name in held)
-        return next((earlier for earlier in versions if earlier and self._stored_in(earlier)), None)
+        return next((earlier for earlier in versions if earlier and self._patchable_in(earlier)), None)
 
-    def _stored_in(self, shop: Shop) -> bool:
+    def _patchable_in(self, shop: Shop) -> bool:
         return self.name in shop and all(Folder(shop.spark, path).exists() for path in shop.paths(self.name))
 
     def _patch(self, revision: Revision, earlier: Shop) -> int:
@@ -124,3 +125,28 @@ class Copy:
             return along_curve(rows, self.order, row_id)
         order = dict.fromkeys((*self.partition_by, *self.order, row_id))
         return sharded(rows, shards, *order) if shards else clustered(rows, *order)
+
+
+class BucketedCopy(Copy):
+    """A copy in buckets by the first column of ``order``. Copies with the same key get equally many.
+
+    A bucket is read by a single task, so the rows of a key too large for one are kept in plain files, and so are
+    patches. The copy is built anew if it has such a key, or once its patches have grown to half of its buckets.
+    """
+
+    def store(self, revision: Revision, buckets: int | None = None) -> None:
+        rows, key, overflow = revision[self.source], self.order[0], None
+        agreed = f"buckets_by_{key}"
+        revision.notes[agreed] = buckets = buckets or revision.notes.get(agreed) or shard_count(rows)
+        if key != revision.declared(self.source).id_column:
+            huge = broadcast_if_small(rows.groupBy(key).count().where(F.col("count") > rows_per_task(revision.spark)))
+            if not huge.isEmpty():
+                rows, overflow = (lookup(rows, huge, key, how) for how in ("left_anti", "left_semi"))
+        revision.derive_buckets(self.name, rows, source=self.source, buckets=(key, buckets), overflow=overflow)
+        self.note(revision)
+
+    def _patchable_in(self, shop: Shop) -> bool:
+        if not super()._patchable_in(shop):
+            return False
+        sizes = [segment.size for segment in shop.declared(self.name).segments]
+        return 2 * sum(sizes[1:]) < sizes[0] if sizes else len(shop.paths(self.name)) == 1

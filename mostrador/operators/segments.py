@@ -28,6 +28,7 @@ def upsert(
 
     ``keys`` lists each changed key once. It is needed if a key has several rows, or none because it is deleted.
     ``rows`` are computed once and written as they are; ``arrange`` lays out the rows of segments that are merged.
+    The first segment of a bucketed table holds its buckets, and is never merged.
     """
     paths = revision.paths(name) if name in revision else []
     table = replace(revision.declared(name) if paths else declared, columns=dict(rows.dtypes))
@@ -49,8 +50,8 @@ def upsert(
         revision.adopt(name, replace(table, segments=segments), paths)
 
     write(rows, keys, len(paths))
-    first = len(segments) - 1
-    while first and segments[first - 1].size <= 2 * sum(segment.size for segment in segments[first:]):
+    first, oldest = len(segments) - 1, 1 if table.buckets else 0
+    while first > oldest and segments[first - 1].size <= 2 * sum(segment.size for segment in segments[first:]):
         first -= 1
     if first < len(segments) - 1:
         merged = revision.segments(name, first)

@@ -16,15 +16,15 @@ from mostrador.domain import TODAY
 from mostrador.functions.dates import month_start
 from mostrador.functions.logic import zero_filled
 from mostrador.functions.money import sum_amount
-from mostrador.operators.copies import Copy
-from mostrador.operators.joins import broadcast_if_small, lookup, union_all
-from mostrador.operators.layout import clustered, fetch, shard_count, shard_of, small_row_groups
+from mostrador.operators.copies import BucketedCopy, Copy
+from mostrador.operators.joins import union_all
+from mostrador.operators.key_ranges import rows_named_by
+from mostrador.operators.layout import fetch, shard_count, shard_of, small_row_groups
 from mostrador.operators.ranking import number_within, top
 from mostrador.plans.common import line_totals, summed_line_totals, with_customer, with_line_totals
 from mostrador.plans.search import filters
-from mostrador.session import rows_per_task
 from mostrador.sources import feed
-from mostrador.sources.shop import Revision, Shop
+from mostrador.sources.shop import Shop
 
 BUCKETED_ORDERS, BUCKETED_LINES = "pedidos_por_id", "items_por_pedido"
 
@@ -53,6 +53,11 @@ PRODUCTS_BY_PLACE = replace(
 )
 ORDERS_BY_DATE = _by_date("pedidos_por_fecha", "pedidos")
 LINES_BY_DATE = _by_date(filters.LINES_BY_DATE, "items_pedido", parent="pedidos", inherited=("fecha_pedido",))
+# The lines come first, since the larger table decides the number of buckets.
+JOIN_COPIES = (
+    BucketedCopy(BUCKETED_LINES, "items_pedido", ("pedido_id",)),
+    BucketedCopy(BUCKETED_ORDERS, "pedidos", ("pedido_id",)),
+)
 
 # The copies for the standard filters, and each one's name by its table.
 FILTER_COPIES = PRODUCTS_BY_PRICE, ORDERS_BY_DATE, _by_date("pedidos_completos_por_fecha", "pedidos_completos")
@@ -130,24 +135,26 @@ def order_join_layout(
     one are kept in plain files of the same copy, where any number of tasks can read them.
     """
     shop = Shop(spark, data_dir)
-    lines, overflow = shop["items_pedido"], None
-    alike = "pedido_id", buckets or shard_count(lines)
+    buckets = buckets or shard_count(shop["items_pedido"])
     with shop.revise(out_dir) as revision:
-        revision.derive_buckets(BUCKETED_ORDERS, shop["pedidos"], source="pedidos", buckets=alike)
-        sizes = lines.groupBy("pedido_id").count()
-        huge_orders = broadcast_if_small(sizes.where(F.col("count") > rows_per_task(spark)))
-        if not huge_orders.isEmpty():
-            lines, overflow = (lookup(lines, huge_orders, "pedido_id", how) for how in ("left_anti", "left_semi"))
-        revision.derive_buckets(BUCKETED_LINES, lines, source="items_pedido", buckets=alike, overflow=overflow)
+        for copy in JOIN_COPIES:
+            copy.store(revision, buckets)
     return monthly_sales(revision)
 
 
 def monthly_sales(bucketed: Shop) -> DataFrame:
-    """Orders, lines, units and revenue per month and state, from the copies that ``order_join_layout`` made."""
-    orders = bucketed[BUCKETED_ORDERS].withColumn(filters.MONTH, month_start("fecha_pedido"))
+    """Orders, lines, units and revenue per month and state, from the copies that ``order_join_layout`` made.
+
+    Only the rows outside the buckets are shuffled, as long as the patched ids are few enough to be broadcast.
+    """
+    orders, patched = bucketed.buckets_and_overflow(BUCKETED_ORDERS)
     lines, overflow = bucketed.buckets_and_overflow(BUCKETED_LINES)
-    in_buckets = with_line_totals(orders, lines).withColumn("counted", F.lit(True))
-    sales = union_all([in_buckets, orders.join(line_totals(overflow, "pedido_id"), "pedido_id")])
+    counted = with_line_totals(orders, lines)
+    if len(bucketed.paths(BUCKETED_ORDERS)) > 1:
+        counted = counted.unionByName(with_line_totals(patched, rows_named_by(lines, patched, "pedido_id")))
+    further = bucketed[BUCKETED_ORDERS].join(line_totals(overflow, "pedido_id"), "pedido_id")
+    sales = union_all([counted.withColumn("counted", F.lit(True)), further])
+    sales = sales.withColumn(filters.MONTH, month_start("fecha_pedido"))
     return sales.groupBy(filters.MONTH, "estado").agg(F.count("counted").alias("order_count"), *summed_line_totals())
 
 

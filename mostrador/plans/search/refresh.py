@@ -16,6 +16,7 @@ COPIES = {
     copy.name: copy
     for copy in (
         *layouts.FILTER_COPIES,
+        *layouts.JOIN_COPIES,
         layouts.LINES_BY_DATE,
         layouts.PRODUCTS_BY_ID,
         layouts.PRODUCTS_BY_PLACE,

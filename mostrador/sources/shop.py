@@ -72,17 +72,19 @@ class Shop:
         return (name for name in list(self._declared) if name in self)
 
     def __getitem__(self, name: str) -> DataFrame:
-        if self.declared(name).segments:
-            return self.segments(name)
         if not self.declared(name).buckets:
-            return self._read(name, self.paths(name))
+            return self.segments(name) if self.declared(name).segments else self._read(name, self.paths(name))
         bucketed, overflow = self.buckets_and_overflow(name)
         return bucketed.union(overflow)
 
     def buckets_and_overflow(self, name: str) -> tuple[DataFrame, DataFrame]:
-        """A bucketed table in two: its buckets, and the rows of the keys that are too large for a bucket."""
-        bucketed, *overflow = self.paths(name)
-        return self._read_bucketed(self.declared(name), bucketed), self._read(name, overflow)
+        """A bucketed table in two: its buckets, and the rows that were upserted or whose key is too large for one."""
+        table, (bucketed, *overflow) = self.declared(name), self.paths(name)
+        rows = self._read_bucketed(table, bucketed)
+        if len(table.segments) < 2:
+            return rows, self._read(name, overflow)
+        current = rows.join(self.segment_keys(name, 1), table.segment_key, "left_anti")
+        return current.select(*table.columns), self.segments(name, 1)
 
     def segments(self, name: str, first: int = 0) -> DataFrame:
         """The rows of an upserted table that are not superseded, from its segment number ``first`` on."""

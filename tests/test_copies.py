@@ -1,5 +1,6 @@
 """A patched copy equals a rebuilt one, and costs only the rows that have changed."""
 
+import re
 from datetime import date
 from decimal import Decimal
 from operator import eq, ge
@@ -125,3 +126,21 @@ def test_a_patched_typed_catalogue_finds_new_keys_and_types_and_still_pushes_fil
     assert {test: sorted(column(found(*test), "_id")) for test in expected} == expected
     assert "GreaterThanOrEqual(spec_n,2996.0)" in final_plan(found("n", ge, 2996))
     assert measured(found("n", ge, 2996))[1].rows_read < 300
+
+
+def test_patched_buckets_give_the_report_of_rebuilt_ones_until_the_patches_have_grown(spark, odd_dir, out_dir):
+    def refreshed(share):
+        with Shop(spark, out_dir).revise(out_dir) as revision:
+            sent = setting(one_in(share, "pedido_id"), estado=F.lit("enviado"), fecha_pedido=moment(date(2025, 1, 2)))
+            edit_table(revision, "pedidos", sent, deleting(one_in(17, "pedido_id")))
+            moved = setting(one_in(share, "item_id"), pedido_id=F.col("pedido_id") + 1)
+            edit_table(revision, "items_pedido", moved, deleting(one_in(19, "item_id")))
+        report = refresh_copies(spark, out_dir, out_dir, copies=[copy.name for copy in layouts.JOIN_COPIES])
+        sales = layouts.monthly_sales(Shop(spark, out_dir))
+        planned = sales._jdf.queryExecution().executedPlan().toString()
+        assert re.search(rf"{layouts.BUCKETED_LINES}.*Bucketed: true.*out of 3", planned)
+        assert_same_rows(records(sales), records(layouts.order_join_layout(spark, out_dir)))
+        return set(column(report, "action"))
+
+    layouts.order_join_layout(spark, odd_dir, out_dir, buckets=3)
+    assert [refreshed(share) for share in (11, 1, 13)] == [{"patched"}, {"patched"}, {"built"}]
