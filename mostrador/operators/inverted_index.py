@@ -2,7 +2,7 @@
 
 A row tells how often a product ``uses`` a ``token`` in one ``field``. The table is split into shards by the token's
 hash and sorted, so a lookup reads a few pages of a few shards. On their way there, the postings of each batch of
-products are packed into one row per token, which leaves few rows to shuffle however common a token is.
+products are packed into one row per token, which leaves few rows to shuffle and sort however common a token is.
 """
 
 from __future__ import annotations
@@ -18,6 +18,10 @@ from mostrador.functions.logic import any_of
 from mostrador.operators.layout import shard_of
 from mostrador.sources.shop import Shop
 
+# Spark cannot see that unpacking keeps the order. Unless a task may have a file open for each of its shards, it
+# gathers all its unpacked postings in memory to sort them by shard again.
+WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 _BYTES_PER_BATCH = 4 << 20
 
 
@@ -49,13 +53,16 @@ def _packed(ids: pa.Array, tokens: pa.Array, field: int) -> pa.Table:
 
 
 def arranged(rows: DataFrame, shards: int) -> DataFrame:
-    """Packed postings, or rows of an index, as they are stored. Rebalancing splits the shard of a very common token."""
+    """Packed postings, or rows of an index, as they are stored. Rebalancing splits a shard too large for one task.
+
+    Postings are sorted while still packed. Under ``WRITE_SETTINGS`` they then stream into their files one by one.
+    """
     dealt = rows.hint("rebalance", shards, "token").withColumn("shard", shard_of(F.col("token"), shards))
-    if "holders" in rows.columns:
-        # Sorting the few packed rows first leaves the second sort nothing to move.
-        entry = F.inline(F.arrays_zip("holders", "uses")).alias("producto_id", "uses")
-        dealt = dealt.sortWithinPartitions("shard", "token").select("token", "field", entry, "shard")
-    return dealt.sortWithinPartitions("shard", "token")
+    ordered = dealt.sortWithinPartitions("shard", "token")
+    if "holders" not in rows.columns:
+        return ordered
+    entry = F.inline(F.arrays_zip("holders", "uses")).alias("producto_id", "uses")
+    return ordered.select("token", "field", entry, "shard")
 
 
 def holders_of_all(shop: Shop, name: str, tokens: Sequence[Column], fields: Sequence[int] = (0,)) -> DataFrame:

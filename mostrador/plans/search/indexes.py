@@ -22,7 +22,7 @@ from mostrador.operators.differences import Baseline, differences, unshared_rows
 from mostrador.operators.joins import broadcast_if_small
 from mostrador.operators.layout import shard_count, shard_of, spread
 from mostrador.operators.segments import upsert
-from mostrador.session import checkpoint
+from mostrador.session import by_default, checkpoint
 from mostrador.sources.shop import Revision, Shop
 from mostrador.sources.tables import Table
 
@@ -63,7 +63,7 @@ def with_index(
         if note["files"] == files and [name in held and held.paths(name) for name in tables] == note["paths"]:
             return held
 
-    with shop.revise(out_dir) as revision:
+    with by_default(shop.spark, inverted_index.WRITE_SETTINGS), shop.revise(out_dir) as revision:
         if notes:
             _, note = notes[0]
             for name, declared, paths in zip(tables, note["declared"], note["paths"]):

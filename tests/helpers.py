@@ -121,6 +121,14 @@ def started_jobs(spark):
     ids += context.statusTracker().getJobIdsForGroup(group)
 
 
+def stage_metrics(spark, job_ids):
+    """Spark's summed task metrics for each stage of these jobs."""
+    context = spark.sparkContext
+    stages = {stage for job in job_ids for stage in context.statusTracker().getJobInfo(job).stageIds}
+    known = filter(context.statusTracker().getStageInfo, stages)
+    return [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in known]
+
+
 def data_files(folder):
     return set(Path(folder).rglob("part-*.parquet"))
 

@@ -3,6 +3,7 @@
 import re
 from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +25,7 @@ from tests.helpers import (
     records,
     rows_written,
     settings,
+    stage_metrics,
     started_jobs,
     stored,
     write_in_files,
@@ -123,6 +125,22 @@ def test_a_selective_search_reads_and_checks_few_texts(spark, make_shop, out_dir
     assert reading_dozens.rows_read < 1000 and reading_one.files_read == 1 + bool(renamed) < reading_dozens.files_read
 
 
+def test_postings_reach_their_files_in_order_without_being_held_unpacked(spark, make_shop, out_dir):
+    text = "".join(map(chr, range(0x4E00, 0x4E00 + 1002)))
+    shop = Shop(spark, make_shop(productos=[dict(producto_id=number, nombre=text) for number in range(8000)]))
+    # Memory is taken in large pages, so only a task with many postings shows what they cost.
+    one_task = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m"}
+    with settings(spark, one_task), started_jobs(spark) as ids:
+        substring.with_trigram_index(shop, out_dir)
+    writing = max(stage_metrics(spark, ids), key=lambda stage: stage.outputRecords())
+    assert writing.outputRecords() == 8000 * 1000
+    assert writing.peakExecutionMemory() + writing.memoryBytesSpilled() < 40 * writing.outputRecords()
+    files = [path for path in data_files(out_dir) if substring.TRIGRAM_INDEX in str(path)]
+    tokens = [pq.read_table(path, columns=["token"]) for path in files]
+    assert tokens and all(table == table.sort_by("token") for table in tokens)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_planning_a_word_search_starts_no_job(indexed):
     with started_jobs(indexed.spark) as ids:
         fulltext.search_words(indexed, "teclados inalámbricos")
