@@ -2,13 +2,14 @@
 
 ``edit_table`` first reads just the columns that tell which rows an edit reaches, and notes their files. Only those
 files are read in full and written anew; the new version lists all others where they lie. The keys of an edit are
-computed once into a checkpoint and, if they are few, broadcast, so that the stored table is not shuffled.
+computed once into a checkpoint and, if they are few, broadcast, so that the stored table is not shuffled. If they
+are many, only the rows that they may name are shuffled, and all others go straight from the old files to the new.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.logic import any_of, or_zero
 from mostrador.operators.dml import delete_where, dependants, update_from, update_where
-from mostrador.operators.joins import broadcast_if_small, lookup, union_all
+from mostrador.operators.joins import broadcast_if_small, fits_broadcast, lookup, union_all
 from mostrador.operators.key_ranges import key_ranges
+from mostrador.operators.sieves import sieve
 from mostrador.sources.files import plain_path
 from mostrador.sources.shop import Revision, Shop
 
@@ -26,23 +28,46 @@ _FILE = "_file"
 
 
 class Edit(NamedTuple):
-    """Picks the rows that are ``reached``, and can ``apply`` itself to any rows, leaving all others as they are."""
+    """Picks the rows that are ``reached``, and can ``apply`` itself to any rows, leaving all others as they are.
+
+    An edit by key reaches only rows whose ``column`` has a value of that column of ``keys``.
+    """
 
     reached: Callable[[DataFrame], DataFrame]
     apply: Callable[[DataFrame], DataFrame]
+    keys: DataFrame | None = None
+    column: str | None = None
 
 
 def edit_table(revision: Revision, table: str, *edits: Edit) -> None:
     """Apply ``edits`` in order. Each file is written at most once, however many of them reach it."""
     stored = revision[table]
-    files = stored.inputFiles()
+    files, named = stored.inputFiles(), _possibly_named(stored, edits)
     if len(files) > 1 and not revision.declared(table).segments:
         located = stored.withColumn(_FILE, F.col("_metadata.file_path"))
+        located = located if named is None else located.where(named)
         reached = union_all(edit.reached(located).select(_FILE) for edit in edits)
         files = [file for (file,) in reached.distinct().collect()]
-    revision.replace_files(
-        table, list(map(plain_path, files)), lambda rows: reduce(lambda edited, edit: edit.apply(edited), edits, rows)
-    )
+
+    def edited(rows: DataFrame) -> DataFrame:
+        return reduce(lambda changed, edit: edit.apply(changed), edits, rows)
+
+    def change(rows: DataFrame) -> DataFrame:
+        return edited(rows) if named is None else edited(rows.where(named)).unionByName(rows.where(~named))
+
+    revision.replace_files(table, list(map(plain_path, files)), change)
+
+
+def _possibly_named(stored: DataFrame, edits: Sequence[Edit]) -> Column | None:
+    """A condition that every row meets which ``edits`` reach, or ``None`` if it would save no large shuffle."""
+    if any(edit.keys is None for edit in edits) or fits_broadcast(stored):
+        return None
+    if all(fits_broadcast(edit.keys) for edit in edits):
+        return None
+    keys = defaultdict(list)
+    for edit in edits:
+        keys[edit.column].append(edit.keys.select(edit.column))
+    return any_of(sieve(stored, union_all(parts), column) for column, parts in keys.items())
 
 
 def setting(condition: Column, **values: Column) -> Edit:
@@ -54,7 +79,7 @@ def setting(condition: Column, **values: Column) -> Edit:
 def setting_from(changes: DataFrame, key: str) -> Edit:
     """Give the rows that ``changes`` names, once each, its other columns, nulls included."""
     changes = broadcast_if_small(changes)
-    return Edit(_having(changes, key), lambda rows: update_from(rows, changes, key))
+    return _by_key(changes, key, lambda rows: update_from(rows, changes, key))
 
 
 def redirecting(moves: DataFrame, column: str) -> Edit:
@@ -64,7 +89,7 @@ def redirecting(moves: DataFrame, column: str) -> Edit:
     def apply(rows: DataFrame) -> DataFrame:
         return lookup(rows, moves, column).withColumn(column, F.coalesce("_target", column)).drop("_target")
 
-    return Edit(_having(moves, column), apply)
+    return _by_key(moves, column, apply)
 
 
 def restocking(movements: DataFrame, units: Column) -> Edit:
@@ -75,7 +100,7 @@ def restocking(movements: DataFrame, units: Column) -> Edit:
         moved = products.join(net, "producto_id", "left")
         return moved.withColumn("stock", F.col("stock") + or_zero("_net")).select(*products.columns)
 
-    return Edit(_having(net, "producto_id"), apply)
+    return _by_key(net, "producto_id", apply)
 
 
 def deleting(condition: Column) -> Edit:
@@ -85,7 +110,7 @@ def deleting(condition: Column) -> Edit:
 
 def deleting_keys(keys: DataFrame, column: str) -> Edit:
     """Delete the rows whose ``column`` has a value of that column of ``keys``, which are read several times."""
-    return Edit(_having(keys, column), lambda rows: lookup(rows, keys, column, "left_anti"))
+    return _by_key(keys, column, lambda rows: lookup(rows, keys, column, "left_anti"))
 
 
 def cascade(shop: Shop, ids: Mapping[str, DataFrame], also: Collection[tuple[str, str]] = ()) -> dict[str, list[Edit]]:
@@ -111,6 +136,10 @@ def cascade(shop: Shop, ids: Mapping[str, DataFrame], also: Collection[tuple[str
     return dict(edits)
 
 
-def _having(keys: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+def _by_key(keys: DataFrame, column: str, apply: Callable[[DataFrame], DataFrame]) -> Edit:
     """The ranges of the keys reach the files, so those that lie outside them cost only their footers."""
-    return lambda rows: lookup(rows.where(key_ranges(keys, column)), keys, column, "left_semi")
+
+    def reached(rows: DataFrame) -> DataFrame:
+        return lookup(rows.where(key_ranges(keys, column)), keys, column, "left_semi")
+
+    return Edit(reached, apply, keys, column)

@@ -49,8 +49,26 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     rows, size = measured_checkpoint(rows, F.sum(text_bytes + _FIELD_BYTES * len(rows.columns)))
     if not size:
         return rows.limit(0)
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return F.broadcast(rows) if size <= threshold else rows
+    return F.broadcast(rows) if size <= _broadcast_threshold(rows) else rows
+
+
+def marked_for_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` are, or were merely selected from, rows that carry a broadcast hint."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "ResolvedHint" and "broadcast" in plan.hints().toString()
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast ``rows`` from the start, by their hint or by its estimate of their size."""
+    if marked_for_broadcast(rows):
+        return True
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_threshold(rows)
+
+
+def _broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def flag_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:

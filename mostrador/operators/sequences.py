@@ -49,6 +49,13 @@ def _crowd(key: str) -> Column:
     return F.xxhash64(key).alias("_crowd")
 
 
+def attach(rows: DataFrame, table: DataFrame, key: str, crowds: Crowds | None = None) -> DataFrame:
+    """Like ``lookup``, but if no key is crowded, further joins and windows on ``key`` share this join's shuffle."""
+    if crowds is None or crowds.rows:
+        return lookup(rows, table, key)
+    return rows.join(table, key, "left").select(*rows.columns, *table.drop(key).columns)
+
+
 def split_crowded(
     rows: DataFrame, key: str, order: Sequence[str], crowds: Crowds | None = None
 ) -> tuple[DataFrame, DataFrame | None]:

@@ -15,6 +15,7 @@ from mostrador.operators.edits import Edit, deleting_keys, edit_table
 from mostrador.operators.joins import broadcast_if_small, flag_known, lookup, union_all
 from mostrador.operators.layout import spread
 from mostrador.operators.sequences import look_back
+from mostrador.operators.sieves import narrowed
 from mostrador.plans.catalog.export import product_documents
 from mostrador.session import checkpoint
 from mostrador.sources import feed
@@ -131,7 +132,7 @@ def catalog_apply_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
     and the updates after it shape the end state, and those updates are combined by aggregation.
     """
     shop = Shop(spark, data_dir)
-    decided, final = decide_documents(shop["catalogo"], feed.pending(shop, *DOCUMENT_KINDS))
+    decided, final = decide_documents(shop["catalogo"], checkpoint(feed.pending(shop, *DOCUMENT_KINDS)))
     with shop.revise(out_dir) as revision:
         store_documents(revision, final)
         feed.record(revision, decided, "applied")
@@ -150,6 +151,7 @@ def catalog_apply_changes(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def decide_documents(documents: DataFrame, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``requests`` with their outcomes, and the end state of the documents that they name."""
+    documents = narrowed(documents, requests.selectExpr("producto_id AS _id"), "_id")
     decided = checkpoint(_decide_changes(requests, documents))
     return decided, checkpoint(_final_documents(decided.dropna(subset="_id"), documents))
 

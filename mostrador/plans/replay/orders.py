@@ -11,7 +11,8 @@ from mostrador.domain import CANCELLED, DELIVERED
 from mostrador.functions.logic import or_zero
 from mostrador.functions.money import AMOUNT, line_amount
 from mostrador.operators.joins import broadcast_if_small, flag_known, lookup, union_all
-from mostrador.operators.sequences import Crowds, find_crowds, look_back
+from mostrador.operators.sequences import Crowds, attach, find_crowds, look_back
+from mostrador.operators.sieves import narrowed
 from mostrador.plans import audit
 from mostrador.plans.replay.turns import LINE_KINDS, STATE_KINDS, applied, asks, not_after
 from mostrador.plans.requests import rules
@@ -44,7 +45,8 @@ def find_deletions(shop: Shop, requests: DataFrame) -> Deletions:
         return requests.where(asks(kind)).groupBy(key).agg(F.min("turn").alias("turn"))
 
     def requested(table: str, turns: DataFrame, *kept: str) -> DataFrame:
-        return lookup(shop[table], turns, turns.columns[0], "inner").select(*kept, "turn")
+        key = turns.columns[0]
+        return lookup(narrowed(shop[table], turns, key), turns, key, "inner").select(*kept, "turn")
 
     customers = broadcast_if_small(requested("clientes", first_request("borrar_cliente", "cliente_id"), "cliente_id"))
     causes = first_request("borrar_pedido", "pedido_id"), customers
@@ -69,9 +71,10 @@ def decide_states(shop: Shop, requests: DataFrame, deletions: Deletions) -> tupl
         ]
     )
     crowds = find_crowds(steps, "pedido_id")
-    orders = flag_known(shop["pedidos"], shop["clientes"], "cliente_id", "has_customer")
+    named = union_all(rows.select("pedido_id") for rows in (addressed, deletions.lines))
+    orders = flag_known(narrowed(shop["pedidos"], named, "pedido_id"), shop["clientes"], "cliente_id", "has_customer")
     stored = orders.select("pedido_id", F.struct("estado", "total", "has_customer").alias("stored"))
-    steps = lookup(lookup(steps, stored, "pedido_id"), deletions.orders, "pedido_id")
+    steps = attach(attach(steps, stored, "pedido_id", crowds), deletions.orders, "pedido_id", crowds)
 
     asked, editing, cancelling, found = F.col("estado"), asks("editar_pedido"), asks("cancelar"), F.col("order_found")
     steps = steps.withColumn("order_found", F.col("stored").isNotNull() & not_after("order_gone_at"))
@@ -109,7 +112,8 @@ def trace_totals(shop: Shop, steps: DataFrame, crowds: Crowds, new_lines: DataFr
     additions = steps.where(asks(*LINE_KINDS)).drop("amount").join(amounts, "turn")
     others = steps.where(applied(*STATE_KINDS, "quitar_item") & F.col("order_found"))
     retotalled = steps.where(asks("agregar_item", "quitar_item"))
-    changes = with_line_sum(others.select(*kept).union(additions.select(*kept)), shop["items_pedido"], retotalled)
+    changes = others.select(*kept).union(additions.select(*kept))
+    changes = with_line_sum(changes, shop["items_pedido"], retotalled, crowds)
 
     changes = _look_back(changes, crowds, total={"earlier_amounts": F.col("amount")})
     of_lines = (F.col("ingresos") + or_zero("earlier_amounts") + F.col("amount")).cast(AMOUNT)

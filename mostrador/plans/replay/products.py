@@ -9,6 +9,7 @@ from mostrador.functions.logic import is_true, or_zero
 from mostrador.operators import ledger
 from mostrador.operators.joins import broadcast_if_small, lookup, union_all
 from mostrador.operators.price_guard import follow_prices
+from mostrador.operators.sieves import narrowed
 from mostrador.plans.replay.orders import Deletions
 from mostrador.plans.replay.turns import LINE_KINDS, PRODUCT_KINDS, applied, asks, not_after
 from mostrador.plans.requests import rules
@@ -171,7 +172,7 @@ def _new_line_entries(steps: DataFrame, releases: DataFrame) -> DataFrame:
 def _stored_line_entries(shop: Shop, releases: DataFrame, deletions: Deletions, products: DataFrame) -> DataFrame:
     """What stored lines give back, and when they stop referring to their product, summed per turn and product."""
     removals = deletions.lines.withColumns({"released_at": F.col("turn"), "deleted": F.lit(True)})
-    released = lookup(shop["items_pedido"], releases, "pedido_id", "inner")
+    released = lookup(narrowed(shop["items_pedido"], releases, "pedido_id"), releases, "pedido_id", "inner")
     released = released.join(deletions.lines.select("item_id", F.col("turn").alias("removed_at")), "item_id", "left")
     summed = (
         union_all([released.where(~is_true(F.col("removed_at") < F.col("released_at"))), removals])

@@ -12,7 +12,8 @@ from mostrador.operators.ids import last_used_id, with_new_ids
 from mostrador.operators.joins import broadcast_if_small, flag_known, lookup, union_all
 from mostrador.operators.ledger import allocate_stock
 from mostrador.operators.ranking import number_rows
-from mostrador.operators.sequences import look_back
+from mostrador.operators.sequences import Crowds, attach, look_back
+from mostrador.operators.sieves import narrowed
 from mostrador.operators.validation import require_none
 from mostrador.plans import audit
 from mostrador.plans.common import line_totals
@@ -31,11 +32,12 @@ def with_references(requests: DataFrame, orders: DataFrame, products: DataFrame)
     return found.select(*requests.columns, "stock", orphan.alias("orphan"))
 
 
-def with_line_sum(rows: DataFrame, lines: DataFrame, orders: DataFrame) -> DataFrame:
+def with_line_sum(rows: DataFrame, lines: DataFrame, orders: DataFrame, crowds: Crowds | None = None) -> DataFrame:
     """Add ``ingresos``, the sum of the order's ``lines``. Only the lines of ``orders`` are shuffled and counted."""
-    their_lines = lookup(lines, broadcast_if_small(orders.select("pedido_id").distinct()), "pedido_id", "left_semi")
+    wanted = broadcast_if_small(orders.select("pedido_id").distinct())
+    their_lines = lookup(narrowed(lines, wanted, "pedido_id"), wanted, "pedido_id", "left_semi")
     sums = line_totals(their_lines, "pedido_id").select("pedido_id", "ingresos")
-    return lookup(rows, sums, "pedido_id").withColumn("ingresos", or_zero("ingresos"))
+    return attach(rows, sums, "pedido_id", crowds).withColumn("ingresos", or_zero("ingresos"))
 
 
 def add_order_items(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

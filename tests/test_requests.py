@@ -16,8 +16,8 @@ from mostrador.plans.reports.orders import order_summaries, simple_orders
 from mostrador.plans.requests import deletions, lines, orders, products
 from mostrador.session import ROWS_PER_TASK
 from mostrador.sources.feed import REQUEST_FIELDS
-from tests import one_at_a_time
-from tests.helpers import Tables, assert_same_rows, column, records, settings, stored
+from tests import odd_shop, one_at_a_time
+from tests.helpers import Tables, assert_same_rows, column, records, settings, stage_metrics, started_jobs, stored
 
 GENERATED_IDS = ("item_id", "log_id")
 SEQUENTIAL_JOBS = {
@@ -80,6 +80,21 @@ def test_splitting_hot_keys_changes_no_decision_of_the_replay(spark, odd_dir, ou
         assert_replayed_like_the_model(spark, odd_dir, out_dir)
 
 
+def test_a_replay_too_large_to_broadcast_does_not_shuffle_untouched_rows(spark, make_shop, out_dir):
+    tables, untouched, price = odd_shop.tables(), range(10**7, 10**7 + 20_000), Decimal(1)
+    order, line = dict(tables["pedidos"][0], cliente_id=10**7), dict(cantidad=1, precio_unitario=price, subtotal=price)
+    added = dict(
+        pedidos=[dict(order, pedido_id=number) for number in untouched],
+        items_pedido=[dict(line, item_id=number, pedido_id=number, producto_id=10**7) for number in untouched],
+        catalogo=[dict(_id=number, specs="{}") for number in untouched],
+    )
+    folder = make_shop(**tables | {name: [*tables[name], *rows] for name, rows in added.items()})
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), started_jobs(spark) as ids:
+        assert_replayed_like_the_model(spark, folder, out_dir)
+    assert 0 < max(stage.shuffleWriteRecords() for stage in stage_metrics(spark, ids)) < len(untouched) / 2
+    assert set(untouched) <= {row["_id"] for row in stored(spark, out_dir, "catalogo")}
+
+
 def test_only_transfers_in_doubt_join_the_pools_of_a_replay(spark, make_shop, out_dir):
     # Each even product sends 6 of its 10 units to the next one. Only 0 has nothing that could make this fail.
     asked = [
