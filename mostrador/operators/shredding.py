Sort documents before adding their typed spec columns

Symptom: catalog_typed_layout spent about half of its CPU on deriving the typed columns and flags.
Evidence: The range sort computed them all twice, once to sample its bounds (8 s JVM CPU) and once to shuffle (9 s), on 194,000 documents.
Fix: Derive only the sort keys before the sort, from each document's own keys, and add the wide columns once after it. The copy keeps its columns, values and order.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 994 -> 759 s, shuffle 0.50 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.24 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 310 -> 109 MB; at 6 GB of input CPU 3591 -> 1826 s, shuffle 3.00 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.16 GB, longest task 62 -> 28 s, peak JVM execution memory of a task 688 -> 218 MB; with hot keys, at 1 GB of input CPU 995 -> 739 s, shuffle 0.49 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.23 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 310 -> 109 MB.

@@ -106,17 +106,35 @@ def key_profile(parsed: DataFrame) -> DataFrame:
     )
 
 
-def shred(parsed: DataFrame, json_types: Mapping[str, str]) -> DataFrame:
-    """Add a column and a flag of odd values for each key of ``json_types``, the ``other_keys`` and ``irregular``."""
+def shred(
+    parsed: DataFrame, json_types: Mapping[str, str], arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """Add a column and a flag of odd values for each key of ``json_types``, the ``other_keys`` and ``irregular``.
+
+    ``arrange`` may order the rows, also by those last two. It comes before the many columns and flags, which would
+    widen its shuffle and sort, and be computed a second time when Spark samples the ranges.
+    """
 
     def typed(key: str, json_type: str) -> Column:
         value = specs.typed(spec(key), COLUMN_TYPES[json_type])
         # Adding zero turns -0 into 0, which Parquet's filters would tell apart.
         return value + 0.0 if json_type == "number" else value
 
-    columns = {column_of(key): typed(key, json_type) for key, json_type in json_types.items()}
-    placed = F.array(F.lit(None).cast("string"), *(F.when(F.isnotnull(column_of(key)), key) for key in json_types))
-    filled = F.map_keys(F.map_filter(SPEC, lambda _, token: token.isNotNull()))
-    rows = parsed.withColumns(columns).withColumn(OTHER_KEYS, F.sort_array(F.array_except(filled, placed)))
-    flags = {f"odd_{column_of(key)}": F.array_contains(OTHER_KEYS, key) for key in json_types}
-    return rows.withColumns({**flags, IRREGULAR: F.size(OTHER_KEYS) > 0}).drop(SPEC)
+    rows = arrange(parsed.withColumn(OTHER_KEYS, _other_keys(json_types)).withColumn(IRREGULAR, F.size(OTHER_KEYS) > 0))
+    columns = (typed(key, json_type).alias(column_of(key)) for key, json_type in json_types.items())
+    flags = (F.array_contains(OTHER_KEYS, key).alias(f"odd_{column_of(key)}") for key in json_types)
+    return rows.select(*parsed.drop(SPEC).columns, *columns, OTHER_KEYS, *flags, IRREGULAR)
+
+
+def _other_keys(json_types: Mapping[str, str]) -> Column:
+    """The sorted keys whose value fits no column. The work goes by a document's own keys, not by all columns."""
+
+    def left_over(key: Column, token: Column) -> Column:
+        placed = any_of(
+            key.isin([name for name in json_types if json_types[name] == json_type])
+            & specs.typed(token, sql_type).isNotNull()
+            for json_type, sql_type in COLUMN_TYPES.items()
+        )
+        return token.isNotNull() & ~placed
+
+    return F.sort_array(F.map_keys(F.map_filter(SPEC, left_over)))

@@ -59,7 +59,7 @@ class TypedCopy(Copy):
         common = F.col("typed_count") >= math.ceil(Decimal(str(least_share)) * documents.count())
         profile = checkpoint(key_profile(parsed).withColumn("has_column", common))
         chosen = dict(sorted(profile.where("has_column").select("spec_key", "column_type").collect()))
-        rows = clustered(shred(parsed, chosen), *self.partition_by, *self.order)
+        rows = shred(parsed, chosen, lambda narrow: clustered(narrow, *self.partition_by, *self.order))
         layout = dict(partition_by=self.partition_by, options=small_row_groups(documents))
         revision.derive(self.name, rows, source=self.source, **layout)
         self.note(revision)

@@ -10,6 +10,7 @@ import pytest
 from mostrador import Shop
 from mostrador.domain import TODAY
 from mostrador.operators.hilbert import POSITION, with_position
+from mostrador.operators.layout import clustered
 from mostrador.operators.scans import measured
 from mostrador.operators.shredding import SpecSearch, SpecTest
 from mostrador.operators.validation import IntegrityError
@@ -161,6 +162,27 @@ def test_the_typed_copy_loses_no_array_odd_type_or_rare_key(spark, make_shop, ou
         assert hits == sorted((str(tests), number) for tests, numbers in expected.items() for number in numbers)
 
 
+def test_documents_are_sorted_before_they_get_their_typed_columns(spark, make_shop, out_dir, monkeypatch):
+    shuffled = []
+    monkeypatch.setattr(searches, "clustered", lambda rows, *by: shuffled.extend(rows.columns) or clustered(rows, *by))
+    # Made-up specs, one of them broken on purpose.
+    texts = [(4, '{"n":1,"s":""}')] * 2 + [(None, '{"z":[1],"s":null,"n":"1"}'), (3, None), (2, '{"n":')]
+    texts += [(1, '{"n":2,"s":"y","rare":true}')]
+    folder = make_shop(catalogo=[dict(_id=number, specs=text) for number, text in texts])
+    searches.catalog_typed_layout(spark, folder, out_dir, least_share=Decimal("0.5"))
+    copy = Shop(spark, out_dir)[searches.TYPED_CATALOG]
+    added = ["spec_n", "spec_s", "other_keys", "odd_spec_n", "odd_spec_s", "irregular"]
+    assert copy.columns[-6:] == added
+    assert sorted(copy.select("_id", *added).collect(), key=lambda row: row["_id"] or 0) == [
+        (None, None, None, ["n", "z"], True, False, True),
+        (1, 2.0, "y", ["rare"], False, False, True),
+        (2, None, None, [], False, False, False),
+        (3, None, None, [], False, False, False),
+        *[(4, 1.0, "", [], False, False, False)] * 2,
+    ]
+    assert [name for name in shuffled if name in added] == ["other_keys", "irregular"]
+
+
 @pytest.mark.parametrize(
     "job",
     [
