Keep ordinary orders out of the joins meant for huge ones

Symptom: products_bought_together shuffled 231 MB to read 21 MB of order lines.
Evidence: Every line went through the digests, size and count joins, overlap joins and self-join that only orders of over 32 lines need (80 such orders among 770,000), and every pair carried both product counts.
Fix: Split orders by size first, with the size-bounded Bloom filter and an exact join of its hits. Small orders are grouped once and paired in place, the overlap joins get only rows that can match, and product counts are joined to the surviving pairs. No table gets a broadcast hint.
Effect: at 1 GB of input CPU 788 -> 572 s, shuffle 2.37 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.27 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 805 -> 705 MB; at 6 GB of input CPU 3269 -> 1810 s, shuffle 15.99 -> 4.90 GB, spill 0.61 -> 0.25 GB, read 0.53 -> 1.59 GB, longest task 189 -> 48 s, peak JVM execution memory of a task 3557 -> 806 MB; with hot keys, at 1 GB of input CPU 908 -> 936 s, shuffle 3.07 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.25 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 671 -> 570 MB.

@@ -4,7 +4,9 @@ The direct route lists a basket's pairs, which is quadratic in its size. But a p
 has it too, so a large basket can instead be intersected with the other baskets of its rarer items, and only the
 items in common be paired (after Chiba and Nishizeki, 1985). That saves one huge basket from being expanded
 against itself, and is wasteful when many large baskets overlap. The intersections tell what it would cost, so no
-basket ever costs more than twice its own pairs. Baskets with the same items are paired once, with a weight.
+basket ever costs more than twice its own pairs. Large baskets with the same items are paired once, with a weight.
+
+Most baskets are small and need none of this: each is gathered into one row and paired there.
 """
 
 from __future__ import annotations
@@ -12,21 +14,50 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mostrador.operators.joins import lookup, union_all
+from mostrador.operators.joins import flag_known, lookup, union_all
+from mostrador.operators.sieves import narrowed, sieve
 from mostrador.session import checkpoint
 
 _SMALL_BASKET = 32
 _BLOCK_ITEMS = 256
-_PAIR = ("item", "baskets", "partner", "partner_baskets")
 
 
 def repeated_pairs(memberships: DataFrame) -> DataFrame:
     """From (basket, item) rows: items ``a < b``, their ``baskets_both``, ``baskets_a`` and ``baskets_b``."""
-    members = checkpoint(_sized(memberships.toDF("basket", "item").dropna()))
-    small, large = members.where(F.col("size") <= _SMALL_BASKET), members.where(F.col("size") > _SMALL_BASKET)
-    rare = F.col("baskets") < F.col("size")
+    ungrouped, in_large = _split_by_size(memberships.toDF("basket", "item").dropna())
+    small = checkpoint(ungrouped.groupBy("basket").agg(F.collect_set("item").alias("items")))
+    in_small = small.withColumn("item", F.explode("items"))
+    items = in_small.select("item").union(in_large.select("item"))
+    repeated = checkpoint(items.groupBy("item").agg(F.count("*").alias("baskets")).where("baskets >= 2"))
+    large = checkpoint(_sized(in_large, repeated))
+
+    of_small = in_small.select("item", F.explode("items").alias("partner"), F.lit(1).alias("copies"))
+    of_large = _large_pairs(large, in_small.where(F.size("items") >= 2))
+    pairs = (
+        union_all([of_small.where("item < partner"), of_large])
+        .groupBy(F.least("item", "partner").alias("a"), F.greatest("item", "partner").alias("b"))
+        .agg(F.sum("copies").alias("baskets_both"))
+        .where("baskets_both >= 2")
+    )
+    for end in ("a", "b"):
+        pairs = lookup(pairs, repeated.toDF(end, f"baskets_{end}"), end, "inner")
+    return pairs
+
 
-    elsewhere = members.select("item", F.col("basket").alias("other"))
+def _split_by_size(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of the small baskets, and the distinct rows of all others. A sieve spares most rows the join."""
+    crowded = checkpoint(rows.groupBy("basket").count().where(F.col("count") > _SMALL_BASKET))
+    maybe_large = sieve(rows, crowded, "basket")
+    suspects = checkpoint(flag_known(rows.where(maybe_large).distinct(), crowded, "basket", "large"))
+    cleared, large = (suspects.where(verdict).drop("large") for verdict in ("NOT large", "large"))
+    return rows.where(~maybe_large).union(cleared), large
+
+
+def _large_pairs(large: DataFrame, in_small: DataFrame) -> DataFrame:
+    """The pairs of each large basket, except for some that no other basket has."""
+    rare = F.col("baskets") < F.col("size")
+    members = union_all(rows.select("item", F.col("basket").alias("other")) for rows in (large, in_small))
+    elsewhere = narrowed(members, large.where(rare), "item")
     common = lookup(elsewhere, large.where(rare), "item", "inner").where("other != basket")
     overlaps = checkpoint(common.groupBy("basket", "other").count().where("count >= 2"))
     detours = overlaps.groupBy("basket").agg(F.sum(F.col("count") ** 2).alias("detour"))
@@ -37,26 +68,14 @@ def repeated_pairs(memberships: DataFrame) -> DataFrame:
     routes = checkpoint(routes)
 
     chosen = lookup(overlaps, routes.where("NOT direct"), "basket", "left_semi")
-    shared = lookup(common, chosen.select("basket", "other", _blocks(F.col("count"))), ["basket", "other"], "inner")
-    pairs = union_all(
+    chosen = chosen.select("basket", "other", _blocks(F.col("count")))
+    shared = lookup(narrowed(common, overlaps, "other"), chosen, ["basket", "other"], "inner")
+    return union_all(
         [
-            _pairs(small.withColumn("blocks", F.lit(1)), F.lit(True), "basket"),
             _pairs(lookup(large, routes.where("blocks > 0"), "basket", "inner"), F.col("direct") | ~rare, "basket"),
             _pairs(shared, F.lit(True), "basket", "other").distinct(),
         ]
     )
-    return (
-        pairs.groupBy(*_PAIR)
-        .agg(F.sum("copies").alias("count"))
-        .where("count >= 2")
-        .selectExpr(
-            "least(item, partner) AS a",
-            "greatest(item, partner) AS b",
-            "count AS baskets_both",
-            "if(item < partner, baskets, partner_baskets) AS baskets_a",
-            "if(item < partner, partner_baskets, baskets) AS baskets_b",
-        )
-    )
 
 
 def _blocks(items: Column) -> Column:
@@ -72,17 +91,16 @@ def _pairs(members: DataFrame, leads: Column, *group: str) -> DataFrame:
     every_block = "explode(sequence(0, blocks - 1)) AS block"
     partners = members.selectExpr(*group, "copies", "item AS partner", "baskets AS partner_baskets", every_block)
     rarer = "partner_baskets < baskets OR (partner_baskets = baskets AND partner < item)"
-    return lookup(partners, leaders, [*group, "block"], "inner").where(rarer).select("basket", "copies", *_PAIR)
+    pairs = lookup(partners, leaders, [*group, "block"], "inner").where(rarer)
+    return pairs.select("basket", "copies", "item", "partner")
 
 
-def _sized(memberships: DataFrame) -> DataFrame:
-    """The memberships that can be part of a repeated pair, with the basket's ``size`` and the item's ``baskets``.
+def _sized(members: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The distinct ``members`` whose item is ``repeated``, with the basket's ``size`` and the item's ``baskets``.
 
     One basket stands for all its ``copies``: those of the same size with the same 128-bit digest of their items.
     """
-    members = checkpoint(memberships.distinct())
     digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "item")) for half in range(2))).alias("digest")
     contents = members.groupBy("basket").agg(F.count("*").alias("size"), digest).where("size >= 2")
     merged = contents.groupBy("size", "digest").agg(F.min("basket").alias("basket"), F.count("*").alias("copies"))
-    repeated = members.groupBy("item").agg(F.count("*").alias("baskets")).where("baskets >= 2")
     return lookup(lookup(members, merged.drop("digest"), "basket", "inner"), repeated, "item", "inner")

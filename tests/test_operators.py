@@ -15,7 +15,7 @@ from mostrador.operators.joins import broadcast_if_small, lookup
 from mostrador.operators.price_guard import follow_prices
 from mostrador.operators.ranking import number_rows, number_within
 from mostrador.operators.sequences import SLICE, join_texts, look_back, split_crowded
-from tests.helpers import column, final_plan, settings
+from tests.helpers import column, final_plan, settings, stage_metrics, started_jobs
 
 
 def test_numbers_have_no_gaps_across_ranges(spark, small_tasks):
@@ -133,6 +133,24 @@ def test_a_basket_with_a_third_of_all_rows_is_not_expanded(spark):
     assert repeated_pairs(memberships).collect() == [(0, 1, 2, 4, 4)]
 
 
+@pytest.mark.parametrize("key_type", ["bigint", "string"])
+def test_repeated_pairs_ignore_nulls_and_count_a_repeated_row_once(spark, key_type):
+    rows = [(1, 7), (1, 8)] * 20 + [(2, 7), (2, 7), (2, 8), (2, None), (3, 7), (4, None), (None, 7), (None, 8)]
+    rows += [(basket, item) for basket, size in ((5, 32), (6, 33)) for item in range(100, 100 + size)]
+    memberships = spark.createDataFrame(rows, "basket long, item long").selectExpr(f"{key_type}(basket)", "item")
+    expected = [(7, 8, 2, 3, 2), *((a, b, 2, 2, 2) for a, b in combinations(range(100, 132), 2))]
+    assert sorted(repeated_pairs(memberships).collect()) == expected
+    assert repeated_pairs(memberships.limit(0)).collect() == []
+
+
+def test_small_baskets_are_shuffled_whole_and_not_row_by_row(spark):
+    small = spark.range(40_000).selectExpr("id DIV 4 AS basket", "id % 100 AS item")
+    memberships = small.union(spark.range(40).selectExpr("-1", "id * 4"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), started_jobs(spark) as jobs:
+        assert Counter(column(repeated_pairs(memberships), "baskets_both")) == {400: 150}
+    assert sum(stage.shuffleWriteRecords() for stage in stage_metrics(spark, jobs)) < 40_000
+
+
 @pytest.fixture
 def expanded(monkeypatch):
     """The tables of pairs that are listed before counting."""
