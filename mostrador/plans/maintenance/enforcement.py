@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,11 +10,12 @@ from pyspark.sql import functions as F
 
 from mostrador.functions.logic import any_of, first_reason
 from mostrador.operators.joins import lookup, union_all
+from mostrador.operators.sieves import sieve
 from mostrador.operators.validation import breaks
 from mostrador.session import checkpoint
 from mostrador.sources.schemas import NORMALIZED
 from mostrador.sources.shop import Shop
-from mostrador.sources.tables import Table
+from mostrador.sources.tables import Rule, Table
 
 SUMMARY = "resumen_de_reglas"
 
@@ -41,6 +43,7 @@ def enforce_store_rules(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def _with_reason(stored: DataFrame, table: Table, parents: dict[str, DataFrame]) -> DataFrame:
+    """Add each row's ``reason``. Keys alone tell which rows are in doubt, and only those rows are joined."""
     flaw = first_reason(
         missing_value=breaks(table, "key") | breaks(table, "required"),
         too_long=breaks(table, "length"),
@@ -48,21 +51,45 @@ def _with_reason(stored: DataFrame, table: Table, parents: dict[str, DataFrame])
     )
     rows = stored.withColumn("reason", flaw)
     for rule in (rule for rule in table.rules if rule.name == "unique"):
-        keyed = rows.withColumn("_value", F.struct(*map(F.expr, rule.unique_on)))
-        owners = keyed.where("reason IS NULL").groupBy("_value").agg(F.min(table.id_column).alias("_owner"))
-        rows = _refuse(lookup(keyed, owners, "_value"), duplicate=F.col("_owner") < F.col(table.id_column))
-        rows = rows.drop("_value", "_owner")
-
-    unknown, rejected = [], []
-    for rule in (rule for rule in table.rules if rule.parent):
-        verdict = f"_{rule.column}_rejected"
-        known = parents[rule.parent].select(NORMALIZED[rule.parent].id_column, F.isnotnull("reason"))
-        rows = lookup(rows, known.toDF(rule.column, verdict), rule.column)
-        unknown.append(F.isnotnull(rule.column) & F.isnull(verdict))
-        rejected.append(F.col(verdict))
-    rows = _refuse(rows, unknown_parent=any_of(unknown), rejected_parent=any_of(rejected))
+        rows = _refuse_duplicates(rows, rule, table.id_column)
+    if references := [rule for rule in table.rules if rule.parent]:
+        rows = _refuse_orphans(rows, references, parents)
     return rows.select(*stored.columns, "reason")
 
 
+def _refuse_duplicates(rows: DataFrame, rule: Rule, id_column: str) -> DataFrame:
+    keyed = rows.withColumn("_value", F.struct(*map(F.expr, rule.unique_on))).withColumn("_hash", F.xxhash64("_value"))
+    in_doubt = sieve(keyed, checkpoint(keyed.groupBy("_hash").count().where("count > 1")), "_hash")
+    suspects = keyed.where(in_doubt)
+    owners = suspects.where("reason IS NULL").groupBy("_value").agg(F.min(id_column).alias("_owner"))
+    suspects = _refuse(lookup(suspects, owners, "_value"), duplicate=F.col("_owner") < F.col(id_column))
+    return union_all(part.select(*rows.columns) for part in (keyed.where(~in_doubt), suspects))
+
+
+def _refuse_orphans(rows: DataFrame, references: Sequence[Rule], parents: dict[str, DataFrame]) -> DataFrame:
+    known, in_doubt = {}, {}
+    for rule in references:
+        parent_id = F.col(NORMALIZED[rule.parent].id_column).alias(rule.column)
+        known[rule.column] = parents[rule.parent].select(parent_id, F.isnotnull("reason").alias("rejected"))
+        in_doubt[rule.column] = sieve(rows, _doubtful_keys(rows, known[rule.column], rule.column), rule.column)
+
+    suspect = any_of(F.isnotnull(column) & doubt for column, doubt in in_doubt.items())
+    suspects, unknown, rejected = rows.where(suspect), [], []
+    for column, doubt in in_doubt.items():
+        verdict = f"_{column}_rejected"
+        suspects = lookup(suspects, known[column].where(doubt).toDF(column, verdict), column)
+        unknown.append(F.isnotnull(column) & doubt & F.isnull(verdict))
+        rejected.append(F.col(verdict))
+    suspects = _refuse(suspects, unknown_parent=any_of(unknown), rejected_parent=any_of(rejected))
+    return union_all([rows.where(~suspect), suspects.select(*rows.columns)])
+
+
+def _doubtful_keys(rows: DataFrame, known: DataFrame, column: str) -> DataFrame:
+    """The keys, of ``rows`` or of their ``known`` parents, that no parent has, or several, or a rejected one."""
+    mentions = union_all([rows.select(column), known]).dropna(subset=column).groupBy(column)
+    tally = mentions.agg(F.count("rejected").alias("found"), F.bool_or("rejected").alias("rejected"))
+    return checkpoint(tally.where("found != 1 OR rejected").select(column))
+
+
 def _refuse(rows: DataFrame, **reasons: Column) -> DataFrame:
     return rows.withColumn("reason", F.coalesce("reason", first_reason(**reasons)))

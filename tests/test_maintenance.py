@@ -1,5 +1,6 @@
 """What the housekeeping, schema and loading jobs publish."""
 
+import random
 from collections import Counter
 from decimal import Decimal
 from pathlib import Path
@@ -15,7 +16,17 @@ from mostrador.plans.maintenance.evolution import drop_schema_objects, evolve_st
 from mostrador.plans.maintenance.reviews import load_reviews
 from mostrador.sources.schemas import NORMALIZED, TABLES
 from mostrador.sources.tables import check, key, max_length, references, required, unique
-from tests.helpers import Tables, assert_same_rows, column, records, stored, write_tables
+from tests.helpers import (
+    Tables,
+    assert_same_rows,
+    column,
+    records,
+    settings,
+    stage_metrics,
+    started_jobs,
+    stored,
+    write_tables,
+)
 
 
 @pytest.mark.parametrize("zero_empty", [True, False])
@@ -140,6 +151,50 @@ def test_enforced_tables_and_their_quarantines_add_up_and_pass_a_second_check(sp
         assert summary[name] == (len(kept), rejected[name])
 
 
+def test_enforcement_keeps_sound_rows_out_of_its_shuffles(spark, make_shop, out_dir):
+    # Made-up products, whose random descriptions cannot be compressed much.
+    rng, price = random.Random(5), Decimal(1)
+    products = [
+        dict(producto_id=number, nombre="p", descripcion=rng.randbytes(500).hex(), precio=price, categoria_id=1)
+        for number in range(2000)
+    ]
+    products[7]["categoria_id"] = 2
+    folder = make_shop(categorias=[dict(categoria_id=1, nombre="c")], productos=products)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), started_jobs(spark) as jobs:
+        assert enforcement.enforce_store_rules(spark, folder, out_dir).collect() == [("productos", 7, "unknown_parent")]
+    assert sum(stage.shuffleWriteBytes() for stage in stage_metrics(spark, jobs)) < 100_000
+
+
+def test_enforcement_with_null_references_and_repeated_ids(spark, make_shop, out_dir):
+    # Made-up customers. Number 2 is stored twice, and so is number 3, once without a name.
+    people = [(1, "n", "a"), (2, "n", "b"), (2, "n", "b"), (3, "n", "c"), (3, None, "c"), (4, "n", "A"), (5, "n", None)]
+    homes = [(1, 1), (2, 4)]
+    orders = [(1, 1, None), (2, 2, 1), (3, 3, 1), (4, 1, 9), (5, 1, 2), (6, 4, 9), (7, None, 1), (None, 1, 1)]
+    folder = make_shop(
+        clientes=[dict(cliente_id=number, nombre=name, email=email) for number, name, email in people],
+        direcciones=[dict(direccion_id=number, cliente_id=owner, calle="s", ciudad="c") for number, owner in homes],
+        pedidos=[
+            dict(pedido_id=number, cliente_id=buyer, direccion_entrega_id=home, total=Decimal(1))
+            for number, buyer, home in orders
+        ],
+    )
+    assert Counter(map(tuple, enforcement.enforce_store_rules(spark, folder, out_dir).collect())) == Counter(
+        [
+            ("clientes", 3, "missing_value"),
+            ("clientes", 4, "duplicate"),
+            ("clientes", 5, "missing_value"),
+            ("direcciones", 2, "rejected_parent"),
+            ("pedidos", 3, "rejected_parent"),
+            ("pedidos", 4, "unknown_parent"),
+            ("pedidos", 5, "rejected_parent"),
+            ("pedidos", 6, "unknown_parent"),
+            ("pedidos", 7, "missing_value"),
+            ("pedidos", None, "missing_value"),
+        ]
+    )
+    assert sorted(column(Shop(spark, out_dir)["pedidos"], "pedido_id")) == [1, 2, 2, 3]
+
+
 def test_offering_the_same_customers_again_inserts_and_quarantines_nobody(spark, odd_dir, out_dir):
     with pytest.raises(IntegrityError, match="refused customers"):
         customers.insert_customers_checked(spark, odd_dir, out_dir, strict=True)
