Parse the catalogue once when building and verifying its typed copy

Symptom: catalog_typed_layout parsed the specs of every document twice.
Evidence: Comparing the copy's search answers read and parsed the whole catalogue again, although the parsed documents were still stored; that stage took 5 s of JVM CPU.
Fix: Parse once and hand the result both to the build and to the plain side of the comparison. The written copy is still searched and compared in full before it is published.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 994 -> 759 s, shuffle 0.50 -> 0.49 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.24 GB, longest task 22 -> 20 s, peak JVM execution memory of a task 310 -> 109 MB; at 6 GB of input CPU 3591 -> 1826 s, shuffle 3.00 -> 2.91 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.16 GB, longest task 62 -> 28 s, peak JVM execution memory of a task 688 -> 218 MB; with hot keys, at 1 GB of input CPU 995 -> 739 s, shuffle 0.49 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.23 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 310 -> 109 MB.

@@ -52,10 +52,16 @@ class TypedCopy(Copy):
     among the ``other_keys``, where searches still find them.
     """
 
-    def store(self, revision: Revision, least_share: Decimal = LEAST_SHARE) -> DataFrame:
+    def parse(self, shop: Shop) -> DataFrame:
+        """The source's documents with their specs, parsed once for every step that reads them."""
+        return checkpoint(with_specs(spread(shop[self.source])))
+
+    def store(
+        self, revision: Revision, least_share: Decimal = LEAST_SHARE, parsed: DataFrame | None = None
+    ) -> DataFrame:
         """Write the copy in full, and return the profile of the keys, which tells whether each ``has_column``."""
         documents = revision[self.source]
-        parsed = checkpoint(with_specs(spread(documents)))
+        parsed = self.parse(revision) if parsed is None else parsed
         common = F.col("typed_count") >= math.ceil(Decimal(str(least_share)) * documents.count())
         profile = checkpoint(key_profile(parsed).withColumn("has_column", common))
         chosen = dict(sorted(profile.where("has_column").select("spec_key", "column_type").collect()))
@@ -72,8 +78,11 @@ class TypedCopy(Copy):
 TYPED_COPY = TypedCopy(TYPED_CATALOG, "catalogo", ("categoria", OTHER_KEYS, "_id"), partition_by=(IRREGULAR,))
 
 
-def search_specs(shop: Shop, searches: Mapping[str, SpecSearch]) -> DataFrame:
-    """Each ``search_name`` with its matching documents: from the typed copy, or else by parsing all in one pass."""
+def search_specs(shop: Shop, searches: Mapping[str, SpecSearch], parsed: DataFrame | None = None) -> DataFrame:
+    """Each ``search_name`` with its matching documents: from the typed copy, or else by parsing all in one pass.
+
+    A caller that has ``parsed`` the shop's catalogue already can pass it, to spare that pass the parsing.
+    """
     if TYPED_CATALOG in shop:
         typed = shop[TYPED_CATALOG]
         return union_all(
@@ -81,7 +90,8 @@ def search_specs(shop: Shop, searches: Mapping[str, SpecSearch]) -> DataFrame:
             for name, search in searches.items()
         )
     names = matching_names(**{name: search.on_parsed() for name, search in searches.items()})
-    return with_specs(spread(shop["catalogo"])).select(F.explode(names).alias("search_name"), *_SHOWN)
+    parsed = with_specs(spread(shop["catalogo"])) if parsed is None else parsed
+    return parsed.select(F.explode(names).alias("search_name"), *_SHOWN)
 
 
 def catalog_spec_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +114,9 @@ def catalog_typed_layout(
     if least_share <= 0:
         raise ValueError("Only a share above 0 bounds the number of columns.")
     with Shop(spark, data_dir).revise(out_dir) as revision:
-        profile = TYPED_COPY.store(revision, least_share)
-        answers = (search_specs(tables, STANDARD_SEARCHES) for tables in (revision.without_copies(), revision))
+        parsed = TYPED_COPY.parse(revision)
+        profile = TYPED_COPY.store(revision, least_share, parsed)
+        answers = (search_specs(tables, STANDARD_SEARCHES, parsed) for tables in (revision.without_copies(), revision))
         require_same(*answers, "The typed columns answer a search differently")
     chosen = shredded_keys(revision.declared(TYPED_CATALOG).columns)
     if not chosen:

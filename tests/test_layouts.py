@@ -9,6 +9,7 @@ import pytest
 
 from mostrador import Shop
 from mostrador.domain import TODAY
+from mostrador.operators.documents import with_specs
 from mostrador.operators.hilbert import POSITION, with_position
 from mostrador.operators.layout import clustered
 from mostrador.operators.scans import measured
@@ -183,6 +184,18 @@ def test_documents_are_sorted_before_they_get_their_typed_columns(spark, make_sh
     assert [name for name in shuffled if name in added] == ["other_keys", "irregular"]
 
 
+def test_one_parse_builds_the_typed_copy_and_shows_up_a_lossy_one(spark, make_shop, out_dir, monkeypatch):
+    parses = []
+    monkeypatch.setattr(searches, "with_specs", lambda rows: parses.append(rows) or with_specs(rows))
+    monkeypatch.setattr(searches, "clustered", lambda rows, *by: clustered(rows.where("_id != 1"), *by))
+    # Made-up documents, of which the copy loses the first.
+    folder = make_shop(catalogo=[dict(_id=1, specs='{"ports":["USB-C"]}'), dict(_id=2, specs='{"n":1}'), dict(_id=3)])
+    with pytest.raises(IntegrityError, match="answer a search differently"):
+        searches.catalog_typed_layout(spark, folder, out_dir)
+    assert Shop(spark, out_dir).version == 0
+    assert len(parses) == 1
+
+
 @pytest.mark.parametrize(
     "job",
     [
